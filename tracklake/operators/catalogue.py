@@ -1,0 +1,69 @@
+"""Insert-only maintenance of artists and albums. Names compare exactly, and ids never change."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklake.model import Tables
+from tracklake.operators.ids import assign_ids
+from tracklake.operators.links import ARTIST_LINK
+from tracklake.sources.scratch import Scratch
+
+ARTIST_KEY = ["library_id", "artist_name"]
+ALBUM_KEY = ["library_id", "artist_name", "album_name"]
+
+
+def named_albums(stored: Tables) -> DataFrame:
+    """The stored albums by ``ALBUM_KEY``. Should a name be stored twice, the lowest id counts."""
+    return (
+        stored.album.join(stored.artist, ARTIST_LINK)
+        .groupBy(*ALBUM_KEY)
+        .agg(
+            F.expr("min_by(release_year, album_id) AS release_year"),
+            F.expr("min_by(artist_id, album_id) AS artist_id"),
+            F.expr("min(album_id) AS album_id"),
+        )
+    )
+
+
+def date_albums(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The albums of typed rows, each with its ``release_year`` and whether it ``is_new``.
+
+    A ``known`` album keeps its year, even a null one. A new album takes the greatest year of its
+    rows in the earliest snapshot that shows it.
+    """
+    earliest = "struct(turn, -cast(year AS bigint))"
+    shown = rows.groupBy(*ALBUM_KEY).agg(F.expr(f"min_by(year, {earliest}) AS first_year"))
+    years = known.selectExpr(*ALBUM_KEY, "release_year", "true AS is_known")
+    return shown.join(years, ALBUM_KEY, "left").selectExpr(
+        *ALBUM_KEY,
+        "if(is_known, release_year, first_year) AS release_year",
+        "is_known IS NULL AS is_new",
+    )
+
+
+def new_artists(stored: Tables, names: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows for the ``artist`` table: each ``ARTIST_KEY`` in ``names`` that it lacks."""
+    missing = names.select(*ARTIST_KEY).distinct().join(stored.artist, ARTIST_KEY, "left_anti")
+    return assign_ids(missing, "artist_id", [stored.artist, stored.album, stored.track], scratch)
+
+
+def new_artists_and_albums(
+    stored: Tables, missing_albums: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Rows for the ``artist`` and ``album`` tables that add ``missing_albums``."""
+    albums = assign_ids(
+        missing_albums.select(*ALBUM_KEY, "release_year"),
+        "album_id",
+        [stored.album, stored.track],
+        scratch,
+    )
+    artists = new_artists(stored, albums, scratch)
+    artist_ids = (
+        stored.artist.select(*artists.columns)
+        .union(artists)
+        .groupBy(*ARTIST_KEY)
+        .agg(F.expr("min(artist_id) AS artist_id"))
+    )
+    return artists, albums.join(artist_ids, ARTIST_KEY)

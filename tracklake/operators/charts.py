@@ -115,6 +115,21 @@ def monthly_charts(tables: Tables, rules: ChartRules = DEFAULT_RULES) -> DataFra
     return rank_chart(with_chart_tracks(monthly_play_counts(tables.play), tables), MONTH, rules)
 
 
+def year_and_month_charts(
+    tables: Tables, year: int, months: Sequence[int], rules: ChartRules = DEFAULT_RULES
+) -> DataFrame:
+    """The charts of a year and of some of its months from one scan, told apart by ``view_name``."""
+    month_views = [chart_view_name(year, month) for month in range(1, 13)]
+    wanted = [chart_view_name(year, month) for month in (None, *months)]
+    views = F.array(F.lit(wanted[0]), F.element_at(F.lit(month_views), F.col("month")))
+    counted = (
+        with_chart_tracks(monthly_play_counts(plays_in_period(tables.play, year)), tables)
+        .withColumn("view_name", F.explode(views))
+        .where(F.col("view_name").isin(wanted))
+    )
+    return rank_chart(_summed_over(counted, "view_name"), ["view_name"], rules)
+
+
 def sliding_charts(tables: Tables, weeks: int = 4, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
     """For every Monday, ``chart_date``, each library's chart of the ``weeks`` weeks before it."""
     next_monday = F.next_day(F.to_date("played_at"), "Mon")
@@ -123,10 +138,8 @@ def sliding_charts(tables: Tables, weeks: int = 4, rules: ChartRules = DEFAULT_R
         with_chart_tracks(weekly, tables)
         .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS weeks_later")
         .withColumn("chart_date", F.expr("date_add(week_end, 7 * weeks_later)"))
-        .groupBy(*TRACK_LINK, "chart_date", "itunes_id", "track_name", "album_id", "artist_id")
-        .agg(F.expr("sum(count) AS count"))
     )
-    return rank_chart(counted, ["chart_date"], rules)
+    return rank_chart(_summed_over(counted, "chart_date"), ["chart_date"], rules)
 
 
 def explain_monthly_charts(tables: Tables, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -186,3 +199,8 @@ def chart_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, MONTHLY_ENTRY, "full").where(
         "NOT (old_row_number <=> new_row_number AND old_count <=> new_count)"
     )
+
+
+def _summed_over(counted: DataFrame, period: str) -> DataFrame:
+    track = [*TRACK_LINK, "itunes_id", "track_name", "album_id", "artist_id"]
+    return counted.groupBy(*track, period).agg(F.expr("sum(count) AS count"))

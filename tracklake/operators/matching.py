@@ -1,0 +1,182 @@
+"""Matching one snapshot's rows to the tracks that a library already holds.
+
+A track has two identities, and either may change between snapshots: its external ``itunes_id``,
+and its natural key of name, album, artist and number. Joining on one *or* the other would compare
+every track of a library with every row. Instead tracks and rows are paired by id, and then one
+aggregation settles each natural key, so even a song held a million times costs no more than its
+rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklake.functions.times import time_text
+from tracklake.model import Tables
+from tracklake.operators.catalogue import ALBUM_KEY
+from tracklake.operators.links import described_tracks
+
+# What a row overwrites in the track that takes it, nulls and lower counts included.
+TRACK_VALUES = (
+    "track_name",
+    "artist_name",
+    "album_name",
+    "track_number",
+    "length",
+    "play_count",
+    "last_played",
+    "date_added",
+    "bpm",
+    "loved",
+    "itunes_id",
+)
+_NAMES = ("track_name", "album_name", "artist_name")
+_KEY = ["library_id", "natural_key"]
+_BEST_FIRST = "struct(-cast(sent.play_count AS bigint), sent.itunes_id)"
+
+
+def held_tracks(stored: Tables) -> DataFrame:
+    """Stored tracks as the merge carries them.
+
+    ``track_ref`` follows a track through one import, also while a new one has no ``track_id`` yet.
+    """
+    tracks = described_tracks(stored)
+    seen = "first_seen_at" if "first_seen_at" in tracks.columns else "cast(NULL AS timestamp_ntz)"
+    return tracks.selectExpr(
+        "library_id",
+        "cast(track_id AS string) AS track_ref",
+        "track_id",
+        f"{seen} AS first_seen_at",
+        "album_id",
+        "artist_id",
+        *TRACK_VALUES,
+    )
+
+
+def with_album_fit(rows: DataFrame, albums: DataFrame) -> DataFrame:
+    """Add ``fits_album``: only a row with its album's release year may become a new track."""
+    years = albums.select(*ALBUM_KEY, "release_year")
+    return rows.join(years, ALBUM_KEY).withColumn("fits_album", F.expr("year <=> release_year"))
+
+
+def upsert_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -> DataFrame:
+    """``held_tracks`` after one snapshot per library, whose rows come from ``with_album_fit``.
+
+    A track takes the row with its id, or else the best unclaimed row with its natural key. The best
+    fitting row of a key that no track holds becomes a new track; with ``literal``, only if no track
+    has its three names either. Link ids are null in a track that took a row.
+
+    ``clash`` marks a key that several tracks would share. Such a library's result is incomplete
+    and must be thrown away.
+    """
+    pairs = _pair_by_id(tracks, rows)
+    settled = _settle_by_key(pairs).where("holders > 0 OR best_fitting IS NOT NULL")
+    if literal:
+        names = f"struct({', '.join(f'natural_key.{name}' for name in _NAMES)}) AS names"
+        in_use = pairs.where("held IS NOT NULL").selectExpr("library_id", names, "true AS in_use")
+        settled = (
+            settled.selectExpr("*", names)
+            .join(in_use.distinct(), ["library_id", "names"], "left")
+            .where("holders > 0 OR in_use IS NULL")
+        )
+    taken = F.expr("if(holders = 0, best_fitting, coalesce(own_row, best))")
+    return settled.withColumn("taken", taken).selectExpr(
+        "library_id",
+        "coalesce(holder.track_ref, concat(taken.snapshot_at, ' ', taken.itunes_id)) AS track_ref",
+        "holder.track_id",
+        "if(holders = 0, taken.snapshot_at, holder.first_seen_at) AS first_seen_at",
+        "if(taken IS NULL, holder.album_id, NULL) AS album_id",
+        "if(taken IS NULL, holder.artist_id, NULL) AS artist_id",
+        *(f"if(taken IS NULL, holder.{name}, taken.{name}) AS {name}" for name in TRACK_VALUES),
+        "holders > 1 AS clash",
+    )
+
+
+def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
+    """What ``upsert_tracks`` does with each row, and the ``stored_id`` of the track it updates."""
+    pairs = _pair_by_id(tracks, rows)
+    by_id = (
+        pairs.where("held IS NOT NULL AND sent IS NOT NULL")
+        .groupBy("library_id", "itunes_id")
+        .agg(F.expr("'by_id' AS outcome"), F.expr("min(held.track_id) AS stored_id"))
+    )
+    outcome = F.expr(
+        """CASE WHEN unmatched_id IS NOT NULL AND itunes_id = best.itunes_id THEN 'by_key'
+                WHEN NOT sent.fits_album THEN 'year_mismatch'
+                WHEN holders = 0 AND itunes_id = best_fitting.itunes_id THEN 'insert'
+                ELSE 'duplicate' END"""
+    )
+    others = (
+        pairs.where("held IS NULL")
+        .join(_settle_by_key(pairs), _KEY)
+        .withColumn("outcome", outcome)
+        .withColumn("stored_id", F.expr("if(outcome = 'by_key', unmatched_id, NULL)"))
+    )
+    return by_id.union(others.select(*by_id.columns))
+
+
+def overwritten_values(tracks: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row, with old and new text, for each stored value that ``upsert_tracks`` changes."""
+    pairs = _pair_by_id(tracks, rows.withColumn("fits_album", F.lit(True)))
+    by_key = (
+        pairs.where("sent IS NULL")
+        .join(_settle_by_key(pairs.where("held IS NULL")), _KEY)
+        .selectExpr("library_id", "held", "best AS sent")
+    )
+    updates = pairs.where("held IS NOT NULL AND sent IS NOT NULL").select(*by_key.columns)
+
+    def text(side: str, name: str):
+        is_time = name in ("last_played", "date_added")
+        return time_text(f"{side}.{name}") if is_time else F.expr(f"string({side}.{name})")
+
+    changes = [
+        F.when(
+            F.expr(f"NOT held.{name} <=> sent.{name}"),
+            F.struct(
+                F.expr(f"'{name}' AS column_name"),
+                text("held", name).alias("old_value"),
+                text("sent", name).alias("new_value"),
+            ),
+        )
+        for name in TRACK_VALUES
+    ]
+    return (
+        updates.union(by_key)
+        .select("held.track_id", "library_id", F.inline(F.array(*changes)))
+        .where("column_name IS NOT NULL")
+        .select("track_id", "column_name", "library_id", "old_value", "new_value")
+    )
+
+
+def _pair_by_id(tracks: DataFrame, rows: DataFrame) -> DataFrame:
+    """A ``held`` track, a ``sent`` row or both per id, with the natural key that it ends up with.
+
+    A track with a dangling link has no natural key until a row mends it; it gets one of its own.
+    """
+    held = tracks.selectExpr("library_id", "itunes_id", "struct(* EXCEPT (library_id)) AS held")
+    sent = rows.selectExpr(
+        "library_id",
+        "itunes_id",
+        f"struct(snapshot_at, fits_album, {', '.join(TRACK_VALUES)}) AS sent",
+    )
+    parts = [f"coalesce(sent.{name}, held.{name}) AS {name}" for name in (*_NAMES, "track_number")]
+    dangles = "sent IS NULL AND (held.artist_name IS NULL OR held.album_name IS NULL)"
+    key = f"struct({', '.join(parts)}, if({dangles}, held.track_ref, NULL) AS only_for)"
+    paired = held.join(sent, ["library_id", "itunes_id"], "full")
+    return paired.withColumn("natural_key", F.expr(key))
+
+
+def _settle_by_key(pairs: DataFrame) -> DataFrame:
+    """Per natural key: the tracks that hold it, and the best rows that no track took by id."""
+    facts = {
+        "holders": "count(held)",
+        "holder": "first(held) IGNORE NULLS",
+        "own_row": "first(sent) FILTER (WHERE held IS NOT NULL)",
+        "unmatched_id": "min(held.track_id) FILTER (WHERE sent IS NULL)",
+        "best": f"min_by(sent, {_BEST_FIRST}) FILTER (WHERE held IS NULL)",
+        "best_fitting": (
+            f"min_by(sent, {_BEST_FIRST}) FILTER (WHERE held IS NULL AND sent.fits_album)"
+        ),
+    }
+    return pairs.groupBy(*_KEY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in facts.items()))

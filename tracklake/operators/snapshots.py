@@ -1,0 +1,179 @@
+"""Deciding which delivered snapshots are imported, and in what order."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklake.functions.times import time_literal
+from tracklake.model import (
+    EARLIEST_RELEASE_YEAR,
+    KNOWN_COLUMNS,
+    LATEST_RELEASE_YEAR,
+    MAX_ID_LENGTH,
+)
+from tracklake.operators.ranking import first_rows, number_rows
+from tracklake.operators.staging import music_rows, typed_music
+from tracklake.sources.scratch import Scratch
+
+SNAPSHOT = ["library_id", "snapshot_at", "file_id"]
+NO_FILE = -1
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Snapshots that have come in, whether as rows or as files.
+
+    ``snapshots`` has one row each: the ``SNAPSHOT`` columns, ``received_at``, and the ``problem``
+    of an unreadable file. ``rows`` holds their tracks: the ``SNAPSHOT`` columns, a ``track_key``
+    that only repeats of a row share, the known columns and ``other_tags``.
+    """
+
+    snapshots: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def of_rows(cls, snapshot_tracks: DataFrame) -> Delivery:
+        rows = snapshot_tracks.selectExpr("*", f"{NO_FILE}L AS file_id", "track_id AS track_key")
+        snapshots = rows.groupBy(*SNAPSHOT).agg(
+            F.expr("min(received_at) AS received_at"), F.expr("cast(NULL AS string) AS problem")
+        )
+        return cls(snapshots, rows)
+
+    def staging_rows(self, snapshots: DataFrame) -> DataFrame:
+        """The distinct music rows of ``snapshots``, as the staging table holds them."""
+        return (
+            music_rows(self.rows)
+            .join(snapshots, SNAPSHOT, "left_semi")
+            .select("library_id", "snapshot_at", "track_key", *KNOWN_COLUMNS, "other_tags")
+            .distinct()
+            .drop("track_key")
+        )
+
+
+# Gives each pending snapshot that is to be imported its ``turn`` in its library, from 1.
+ImportOrder = Callable[[DataFrame], DataFrame]
+
+
+def newest_only(pending: DataFrame) -> DataFrame:
+    """Only each library's newest snapshot; of files with one time, the lowest ``file_id``."""
+    newest = first_rows(pending, ["library_id"], [F.desc("snapshot_at"), "file_id"])
+    return newest.selectExpr("*", "1L AS turn")
+
+
+def in_time_order(pending: DataFrame) -> DataFrame:
+    """All snapshots, oldest first; of files with one time, only the lowest ``file_id``."""
+    distinct = pending.groupBy("library_id", "snapshot_at").agg(F.expr("min(file_id) AS file_id"))
+    return number_rows(distinct, ["library_id"], ["snapshot_at"], "turn")
+
+
+def in_arrival_order(pending: DataFrame) -> DataFrame:
+    """All snapshots as they arrived. One that a newer import has overtaken is skipped in turn."""
+    return number_rows(pending, ["library_id"], ["received_at", "file_id", "snapshot_at"], "turn")
+
+
+def import_marks(imported: DataFrame) -> DataFrame:
+    """Each library's ``mark``: the latest ``snapshot_at`` among rows that it has imported."""
+    return imported.groupBy("library_id").agg(F.expr("max(snapshot_at) AS mark"))
+
+
+def queue_snapshots(snapshots: DataFrame, marks: DataFrame, order: ImportOrder) -> DataFrame:
+    """Give every snapshot either a ``turn`` or the ``status`` that says why it gets none."""
+    marked = snapshots.join(marks, "library_id", "left")
+    pending = marked.where("problem IS NULL AND (mark IS NULL OR snapshot_at > mark)")
+    return marked.join(order(pending).select(*SNAPSHOT, "turn"), SNAPSHOT, "left").selectExpr(
+        *SNAPSHOT,
+        "problem",
+        "turn",
+        """CASE WHEN problem IS NOT NULL THEN 'unreadable'
+                WHEN snapshot_at <= mark THEN 'not_pending'
+                WHEN turn IS NULL THEN 'superseded' END AS status""",
+    )
+
+
+def rows_with_shared_ids(rows: DataFrame, snapshot: Sequence[str]) -> DataFrame:
+    """The distinct typed rows whose ``itunes_id`` another row of their snapshot has too."""
+    identified = rows.where("itunes_id IS NOT NULL")
+    shared = identified.groupBy(*snapshot, "itunes_id").count().where("count > 1")
+    return identified.join(shared, [*snapshot, "itunes_id"], "left_semi")
+
+
+def constraint_violations(
+    rows: DataFrame, snapshot: Sequence[str], row_key: str, clock: datetime | None = None
+) -> DataFrame:
+    """One row for each distinct typed row and warehouse ``rule`` that it would break."""
+    rules = F.expr(
+        f"""array(
+            if(track_name IS NULL OR itunes_id IS NULL
+               OR length IS NULL AND find_in_set('total_time', malformed) = 0,
+               'missing_value', NULL),
+            if(malformed <> '', 'malformed_value', NULL),
+            if(char_length(itunes_id) > {MAX_ID_LENGTH}, 'long_id', NULL),
+            if(play_count < 0, 'negative_count', NULL),
+            if(date_added > clock, 'future_date', NULL))"""
+    )
+    on_their_own = (
+        rows.withColumn("clock", time_literal(clock))
+        .withColumn("rule", F.explode(rules))
+        .where("rule IS NOT NULL")
+    )
+    shared = rows_with_shared_ids(rows, snapshot).withColumn("rule", F.lit("shared_id"))
+
+    # Only an album's greatest year is stored, so a lower one may be out of range.
+    album = [*snapshot, "artist_name", "album_name"]
+    out_of_range = f"year NOT BETWEEN {EARLIEST_RELEASE_YEAR} AND {LATEST_RELEASE_YEAR}"
+    bad_years = rows.groupBy(*album).agg(F.expr("max(year) AS year")).where(out_of_range)
+    misdated = (
+        rows.where(out_of_range)
+        .join(bad_years, [*album, "year"], "left_semi")
+        .withColumn("rule", F.lit("year_range"))
+    )
+    columns = [*snapshot, row_key, "rule", "itunes_id AS persistent_id"]
+    return (
+        on_their_own.selectExpr(*columns)
+        .union(shared.selectExpr(*columns))
+        .union(misdated.selectExpr(*columns))
+    )
+
+
+@dataclass(frozen=True)
+class Admission:
+    """A delivery after its checks. In ``queue``, a snapshot that may go on has no ``status``."""
+
+    queue: DataFrame
+    rows: DataFrame
+    violations: DataFrame
+
+    def valid_rows(self) -> DataFrame:
+        invalid = self.violations.select("library_id", "turn").distinct()
+        return self.rows.join(invalid, ["library_id", "turn"], "left_anti")
+
+
+def admit(
+    delivery: Delivery,
+    marks: DataFrame,
+    order: ImportOrder,
+    scratch: Scratch,
+    clock: datetime | None = None,
+) -> Admission:
+    """Queue the pending snapshots, type their music rows and refuse the invalid snapshots."""
+    queue = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
+    turns = queue.where("turn IS NOT NULL").select(*SNAPSHOT, "turn")
+    typed = typed_music(delivery.rows.join(turns, SNAPSHOT), [*SNAPSHOT, "turn", "track_key"])
+    rows = scratch.save(typed, "turn")
+    violations = scratch.save(constraint_violations(rows, [*SNAPSHOT, "turn"], "track_key", clock))
+    return Admission(refuse(queue, violations, "invalid"), rows, violations)
+
+
+def refuse(queue: DataFrame, offenders: DataFrame, status: str) -> DataFrame:
+    """Give ``status`` to the waiting snapshots that have a row in ``offenders``."""
+    refused = offenders.selectExpr(*SNAPSHOT, f"'{status}' AS refusal").distinct()
+    return (
+        queue.join(refused, SNAPSHOT, "left")
+        .withColumn("status", F.expr("coalesce(status, refusal)"))
+        .drop("refusal")
+    )
