@@ -1,4 +1,4 @@
-"""Reading a folder of Parquet tables, each with its declared schema."""
+"""Plain Parquet tables: a data folder read with declared schemas, and tables written by month."""
 
 from __future__ import annotations
 
@@ -29,3 +29,9 @@ def stream_table(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(table_path(data_dir, f"{{{name}}}"))
     )
+
+
+def write_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table with a folder per ``year`` and ``month``, and return it as read back."""
+    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
