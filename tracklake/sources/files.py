@@ -31,6 +31,22 @@ def library_folder() -> Column:
     return F.expr(f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'))")
 
 
+def folder_library(folder: Column) -> Column:
+    """The ``library_id`` that the part of a folder's name after the prefix stands for."""
+    return F.coalesce(F.try_url_decode(folder), folder)
+
+
+def read_library_texts(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The ``library_id``, ``file_name`` and ``text`` of the files whose name matches a glob."""
+    path = rf"/{FOLDER_PREFIX}([^/]*)/([^/]+)\z"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(root).select(
+        folder_library(F.regexp_extract("path", path, 1)).alias("library_id"),
+        F.regexp_extract("path", path, 2).alias("file_name"),
+        F.expr("string(content) AS text"),
+    )
+
+
 def write_library_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     """Write the ``text`` of ``pieces`` to ``<root>/<library folder>/<file_name>`` as UTF-8.
 
