@@ -44,6 +44,8 @@ def assign_ids(rows: DataFrame, column: str, stored: list[DataFrame], scratch: S
 
 def _free_range(column: str, stored: list[DataFrame]) -> tuple[int, int]:
     """The unused ids around 2**62: all ids after the highest, unless some stored id is huge."""
+    if not stored:
+        return 1, _LARGEST_ID
     used = reduce(DataFrame.union, (table.select(column) for table in stored))
     return used.selectExpr(
         f"greatest(max({column}) FILTER (WHERE {column} < {_PIVOT}), 0) + 1",
