@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import messy_data
+from tests.support import write_tables
 from tracklake.operators.ranking import MAX_GROUP_ROWS_SETTING
 
 
@@ -37,6 +39,16 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy():
+    return messy_data.build()
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, messy, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -61,7 +61,9 @@ def bag(rows):
 def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     extra, missing = list(actual - expected), list(expected - actual)
-    assert (extra[:3], missing[:3]) == ([], []), f"{len(extra)} extra, {len(missing)} missing"
+    assert not extra and not missing, (
+        f"{len(extra)} extra, such as {extra[:3]}\n{len(missing)} missing, such as {missing[:3]}"
+    )
 
 
 def run_sql(folder, sql):
@@ -80,5 +82,5 @@ def assert_matches_sql(result, folder, sql):
         (name, _DUCKDB_TYPES.get(str(kind), str(kind).lower()))
         for name, kind, *_ in answer.description
     ]
-    assert result.dtypes == columns
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), answer.fetchall())

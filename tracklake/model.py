@@ -113,5 +113,5 @@ class Tables:
 
     def within(self, libraries: DataFrame) -> Tables:
         """The same tables, cut down to the ``library_id`` values in ``libraries``."""
-        wanted = libraries.select("library_id").distinct()
+        wanted = libraries.select("library_id")
         return Tables(lambda name: self[name].join(wanted, "library_id", "left_semi"))

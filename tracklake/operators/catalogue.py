@@ -2,45 +2,59 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.operators.ids import assign_ids
 from tracklake.operators.links import ARTIST_LINK
+from tracklake.operators.snapshots import TURN
+from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
-ARTIST_KEY = ["library_id", "artist_name"]
-ALBUM_KEY = ["library_id", "artist_name", "album_name"]
+ARTIST_KEY = ["artist_name", "library_id"]
+ALBUM_KEY = ["album_name", *ARTIST_KEY]
 
 
-def named_albums(stored: Tables) -> DataFrame:
-    """The stored albums by ``ALBUM_KEY``. Should a name be stored twice, the lowest id counts."""
-    return (
-        stored.album.join(stored.artist, ARTIST_LINK)
-        .groupBy(*ALBUM_KEY)
-        .agg(
-            F.expr("min_by(release_year, album_id) AS release_year"),
-            F.expr("min_by(artist_id, album_id) AS artist_id"),
-            F.expr("min(album_id) AS album_id"),
-        )
-    )
+@dataclass(frozen=True)
+class ShownAlbums:
+    """The ``stored`` albums by ``ALBUM_KEY``, and the ``missing`` ones that snapshots show.
 
+    ``missing`` has the greatest ``year`` of an album's rows in each ``turn``.
+    """
 
-def date_albums(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The albums of typed rows, each with its ``release_year`` and whether it ``is_new``.
+    stored: DataFrame
+    missing: DataFrame
 
-    A ``known`` album keeps its year, even a null one. A new album takes the greatest year of its
-    rows in the earliest snapshot that shows it.
-    """
-    earliest = "struct(turn, -cast(year AS bigint))"
-    shown = rows.groupBy(*ALBUM_KEY).agg(F.expr(f"min_by(year, {earliest}) AS first_year"))
-    years = known.selectExpr(*ALBUM_KEY, "release_year", "true AS is_known")
-    return shown.join(years, ALBUM_KEY, "left").selectExpr(
-        *ALBUM_KEY,
-        "if(is_known, release_year, first_year) AS release_year",
-        "is_known IS NULL AS is_new",
-    )
+    @classmethod
+    def of(cls, stored: Tables, rows: DataFrame, scratch: Scratch) -> ShownAlbums:
+        """Should a name be stored twice, the album with the lowest id counts."""
+        named = scratch.save(
+            stored.album.join(stored.artist, ARTIST_LINK)
+            .groupBy(*ALBUM_KEY)
+            .agg(
+                F.expr("min_by(release_year, album_id) AS release_year"),
+                F.expr("min_by(artist_id, album_id) AS artist_id"),
+                F.expr("min(album_id) AS album_id"),
+            )
+        )
+        shown = rows.groupBy(*ALBUM_KEY, "turn").agg(F.expr("max(year) AS year"))
+        return cls(named, scratch.save(shown.join(named, ALBUM_KEY, "left_anti")))
+
+    def created(self, snapshots: DataFrame) -> DataFrame:
+        """The albums that ``snapshots`` add, each dated by the first of them that shows it."""
+        return (
+            self.missing.join(snapshots, TURN, "left_semi")
+            .groupBy(*ALBUM_KEY)
+            .agg(F.expr("min_by(year, turn) AS release_year"))
+        )
+
+    def years(self, snapshots: DataFrame) -> DataFrame:
+        """Every album's year after ``snapshots``. A stored one is never revised, even if null."""
+        return self.stored.select(*ALBUM_KEY, "release_year").union(self.created(snapshots))
 
 
 def new_artists(stored: Tables, names: DataFrame, scratch: Scratch) -> DataFrame:
@@ -50,16 +64,14 @@ def new_artists(stored: Tables, names: DataFrame, scratch: Scratch) -> DataFrame
 
 
 def new_artists_and_albums(
-    stored: Tables, missing_albums: DataFrame, scratch: Scratch
+    stored: Tables, created: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """Rows for the ``artist`` and ``album`` tables that add ``missing_albums``."""
-    albums = assign_ids(
-        missing_albums.select(*ALBUM_KEY, "release_year"),
-        "album_id",
-        [stored.album, stored.track],
-        scratch,
+    """Rows for the ``artist`` and ``album`` tables that add the ``created`` albums."""
+    artists, albums = in_parallel(
+        scratch.spark,
+        partial(new_artists, stored, created, scratch),
+        partial(assign_ids, created, "album_id", [stored.album, stored.track], scratch),
     )
-    artists = new_artists(stored, albums, scratch)
     artist_ids = (
         stored.artist.select(*artists.columns)
         .union(artists)

@@ -1,0 +1,184 @@
+"""The one part of an import that has to go snapshot by snapshot: ids that compete for a song.
+
+An external id that never shares a natural key with another can neither take over a track nor make
+one clash, so its whole history can be merged at once. Only the few *contested* ids need their
+library's snapshots in order, and only those snapshots in which their rows differ from the one
+before. Each such *step* is one small join over the next step of every library.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tracklake.model import Tables
+from tracklake.operators.catalogue import ShownAlbums
+from tracklake.operators.links import EXTERNAL_ID
+from tracklake.operators.matching import (
+    NATURAL_KEY,
+    OWNER,
+    held_tracks,
+    reassign_tracks,
+    with_album_fit,
+)
+from tracklake.operators.snapshots import TURN, Admission
+from tracklake.session import in_parallel
+from tracklake.sources.scratch import Scratch
+
+_STEP = ["library_id", "step"]
+_IDENTITY = [*EXTERNAL_ID, *NATURAL_KEY]
+
+
+@dataclass(frozen=True)
+class Settlement:
+    """``queue`` has every snapshot's final ``status``.
+
+    ``handovers`` says from which ``turn`` on a contested id belongs to the track in the ``OWNER``
+    columns, or to none if they are null.
+    """
+
+    queue: DataFrame
+    handovers: DataFrame
+    albums: ShownAlbums
+
+    def imported(self) -> DataFrame:
+        return self.queue.where("status = 'imported'")
+
+    def latest(self) -> DataFrame:
+        """The last imported snapshot of each library that imported any."""
+        return self.imported().groupBy("library_id").agg(
+            F.expr("max(snapshot_at) AS snapshot_at"), F.expr("max_by(file_id, turn) AS file_id")
+        )
+
+
+def settle_contests(
+    stored: Tables, admission: Admission, scratch: Scratch, literal: bool = False
+) -> Settlement:
+    """Decide which snapshots are imported, and which track each contested id belongs to when."""
+    stored = stored.within(admission.candidates())
+    queue, albums, contested = in_parallel(
+        scratch.spark,
+        admission.queue,
+        partial(ShownAlbums.of, stored, admission.rows, scratch),
+        lambda: scratch.save(_contested(stored, admission.rows, literal)),
+    )
+    steps = scratch.save(_with_steps(queue, contested))
+    last_step = steps.selectExpr("coalesce(max(step), 1)").first()[0]
+
+    tracks = contested.where("turn = 0").select(*_IDENTITY, *OWNER)
+    refused = steps.select(*_STEP).limit(0)
+    history = scratch.series()
+    due = None
+    for step in range(1, last_step + 1):
+        if due is None:
+            # Assume that no further snapshot clashes. One that does can change which later ones
+            # are stale and which year a new album gets, so the rows are then worked out again.
+            due = _due_rows(contested, albums, _with_statuses(steps, refused), step)
+            due = scratch.save(due) if step < last_step else due
+        tracks = tracks.join(steps.where(f"step = {step}"), "library_id", "left_semi")
+        moved = reassign_tracks(tracks, due.where(f"step = {step}"), literal)
+        moved = history.save(moved.selectExpr("*", f"{step}L AS step"))
+
+        clashing = moved.where("clash").select(*_STEP)
+        if step == last_step:
+            refused = refused.union(clashing.distinct())
+        elif clashing.isEmpty():
+            tracks = moved.select(*tracks.columns)
+        else:
+            refused, unmoved = in_parallel(
+                scratch.spark,
+                partial(scratch.save, refused.union(clashing.distinct())),
+                partial(scratch.save, tracks.join(clashing, "library_id", "left_semi")),
+            )
+            accepted = moved.join(refused, _STEP, "left_anti")
+            tracks, due = accepted.select(*unmoved.columns).union(unmoved), None
+
+    queue = scratch.save(_with_statuses(steps, refused))
+    return Settlement(queue, _handovers(contested, history.whole(), queue), albums)
+
+
+def _contested(stored: Tables, rows: DataFrame, literal: bool) -> DataFrame:
+    """The stored tracks, as turn 0, and the rows of all ids that ever share a key with another.
+
+    Keys are compared by hash: a collision only sends an id down the slower path.
+    """
+    claims = (
+        held_tracks(stored)
+        .selectExpr(*_IDENTITY, *OWNER, "0L AS turn")
+        .unionByName(
+            rows.select(*_IDENTITY, "turn", "snapshot_at", "year", "play_count"),
+            allowMissingColumns=True,
+        )
+    )
+    key = F.xxhash64("library_id", *(NATURAL_KEY[:-1] if literal else NATURAL_KEY))
+    holders = claims.select(*EXTERNAL_ID, key.alias("key")).distinct()
+    shared_keys = holders.groupBy("key").count().where("count > 1")
+    stored_twice = stored.track.groupBy(*EXTERNAL_ID).count().where("count > 1")
+    ids = holders.join(shared_keys, "key", "left_semi").select(*EXTERNAL_ID)
+    ids = ids.union(stored_twice.select(*EXTERNAL_ID))
+    return claims.join(ids, EXTERNAL_ID, "left_semi").distinct()
+
+
+def _with_steps(queue: DataFrame, contested: DataFrame) -> DataFrame:
+    """Number the ``step`` of each waiting snapshot, and mark the one that ``leads`` it.
+
+    A snapshot with the same contested ids, keys and years as the one before fares as that one does
+    and moves no track. A snapshot that an earlier import may overtake is a step of its own.
+    """
+    fields = ", ".join(("itunes_id", *NATURAL_KEY, "year"))
+    contents = contested.groupBy(*TURN).agg(
+        F.expr(f"sum(DISTINCT cast(xxhash64({fields}) AS decimal(19, 0))) AS content")
+    )
+    in_turn = Window.partitionBy("library_id", "status").orderBy("turn")
+    is_newest = F.col("snapshot_at") > F.max("snapshot_at").over(
+        in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    kind = F.struct("content", F.when(~is_newest, F.col("turn")).alias("may_be_stale"))
+    return (
+        queue.join(contents, TURN, "left")
+        .withColumn("kind", kind)
+        .withColumn("leads", ~F.col("kind").eqNullSafe(F.lag("kind").over(in_turn)))
+        .withColumn("step", F.when(F.isnull("status"), F.count_if("leads").over(in_turn)))
+        .drop("content", "kind")
+    )
+
+
+def _with_statuses(steps: DataFrame, refused: DataFrame) -> DataFrame:
+    """Every snapshot's ``status``, if exactly the steps in ``refused`` clash."""
+    earlier = (
+        Window.partitionBy("library_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    mark = F.max(F.expr("if(status IS NULL AND clash IS NULL, snapshot_at, NULL)")).over(earlier)
+    status = F.expr(
+        """CASE WHEN status IS NOT NULL THEN status
+                WHEN snapshot_at <= mark THEN 'not_pending'
+                WHEN clash THEN 'key_clash'
+                ELSE 'imported' END"""
+    )
+    return (
+        steps.join(refused.selectExpr(*_STEP, "true AS clash"), _STEP, "left")
+        .withColumn("mark", mark)
+        .withColumn("status", status)
+        .drop("mark", "clash")
+    )
+
+
+def _due_rows(contested: DataFrame, albums: ShownAlbums, queue: DataFrame, step: int) -> DataFrame:
+    """The contested rows of the snapshots that lead ``step`` and the steps after it."""
+    imported = queue.where("status = 'imported'")
+    leading = imported.where(f"leads AND step >= {step}").select(*TURN, "step")
+    return with_album_fit(contested.join(leading, TURN), albums.years(imported))
+
+
+def _handovers(contested: DataFrame, history: DataFrame, queue: DataFrame) -> DataFrame:
+    leading = queue.where("status = 'imported' AND leads").select(*_STEP, "turn")
+    moves = history.where("NOT former_id <=> itunes_id").join(leading, _STEP)
+    gained = moves.select(*EXTERNAL_ID, "turn", *OWNER)
+    lost = moves.where("former_id IS NOT NULL").selectExpr(
+        "former_id AS itunes_id", "library_id", "turn"
+    )
+    at_first = contested.selectExpr(*EXTERNAL_ID, "-1L AS turn").distinct()
+    return gained.unionByName(lost.unionByName(at_first), allowMissingColumns=True)

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tracklake.functions.names import folded_spelling
 from tracklake.functions.tags import tag_value
 from tracklake.model import Tables
-from tracklake.operators.links import ARTIST_LINK, with_play_totals
+from tracklake.operators.links import ARTIST_LINK, EXTERNAL_ID, with_play_totals
 from tracklake.operators.ranking import number_rows
 from tracklake.sources.scratch import checkpoint
 
-_EXTERNAL_ID = ["library_id", "itunes_id"]
-
 
 def surplus_copies(staged: DataFrame) -> DataFrame:
     """Every copy of a song but the most played, with its ``copy_rank`` and the copy to keep."""
@@ -42,9 +40,9 @@ def surplus_copies(staged: DataFrame) -> DataFrame:
 def departed_tracks(tables: Tables, playlists: DataFrame) -> DataFrame:
     """Warehouse tracks that staging no longer has, with the plays and playlists that name them."""
     staged = tables.staged_tracks.selectExpr("library_id", "persistent_id AS itunes_id").distinct()
-    listings = playlists.groupBy(*_EXTERNAL_ID).agg(F.expr("count(DISTINCT view_name) AS listings"))
-    departed = tables.track.join(staged, _EXTERNAL_ID, "left_anti")
-    return with_play_totals(departed.join(listings, _EXTERNAL_ID, "left"), tables.play).selectExpr(
+    listings = playlists.groupBy(*EXTERNAL_ID).agg(F.expr("count(DISTINCT view_name) AS listings"))
+    departed = tables.track.join(staged, EXTERNAL_ID, "left_anti")
+    return with_play_totals(departed.join(listings, EXTERNAL_ID, "left"), tables.play).selectExpr(
         "track_id",
         "library_id",
         "itunes_id",

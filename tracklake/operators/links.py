@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tracklake.functions.times import calendar_parts
 from tracklake.model import Tables
 
-TRACK_LINK = ["library_id", "track_id"]
-ARTIST_LINK = ["library_id", "artist_id"]
-ALBUM_LINK = ["library_id", "album_id", "artist_id"]
+# The id comes first because Spark sorts fastest by the first column of a key.
+TRACK_LINK = ["track_id", "library_id"]
+ARTIST_LINK = ["artist_id", "library_id"]
+ALBUM_LINK = ["album_id", *ARTIST_LINK]
+EXTERNAL_ID = ["itunes_id", "library_id"]
 
 
 def linked_tracks(tables: Tables) -> DataFrame:

@@ -9,13 +9,13 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_text
 from tracklake.model import Tables
 from tracklake.operators.catalogue import ALBUM_KEY
-from tracklake.operators.links import described_tracks
+from tracklake.operators.links import EXTERNAL_ID, described_tracks
 
 # What a row overwrites in the track that takes it, nulls and lower counts included.
 TRACK_VALUES = (
@@ -31,41 +31,42 @@ TRACK_VALUES = (
     "loved",
     "itunes_id",
 )
-_NAMES = ("track_name", "album_name", "artist_name")
-_KEY = ["library_id", "natural_key"]
+NATURAL_KEY = ("track_name", "album_name", "artist_name", "track_number")
+
+# What identifies a track during an import. ``track_ref`` does so while a new one has no id yet.
+OWNER = ("track_ref", "track_id", "first_seen_at")
+
+_KEY = ["key_hash", "library_id", "natural_key"]
 _BEST_FIRST = "struct(-cast(sent.play_count AS bigint), sent.itunes_id)"
 
 
-def held_tracks(stored: Tables) -> DataFrame:
-    """Stored tracks as the merge carries them.
+def new_track_ref(snapshot_at: str, itunes_id: str) -> str:
+    """SQL for the ``track_ref`` of the track that a row founds."""
+    return f"concat({itunes_id}, '@', cast({snapshot_at} - date'1970-01-01' AS decimal(19, 6)))"
+
+
+def with_owner(tracks: DataFrame) -> DataFrame:
+    """Give stored tracks the ``OWNER`` columns."""
+    if "first_seen_at" not in tracks.columns:
+        tracks = tracks.selectExpr("*", "cast(NULL AS timestamp_ntz) AS first_seen_at")
+    return tracks.selectExpr("*", "cast(track_id AS string) AS track_ref")
 
-    ``track_ref`` follows a track through one import, also while a new one has no ``track_id`` yet.
-    """
-    tracks = described_tracks(stored)
-    seen = "first_seen_at" if "first_seen_at" in tracks.columns else "cast(NULL AS timestamp_ntz)"
-    return tracks.selectExpr(
-        "library_id",
-        "cast(track_id AS string) AS track_ref",
-        "track_id",
-        f"{seen} AS first_seen_at",
-        "album_id",
-        "artist_id",
-        *TRACK_VALUES,
-    )
+
+def held_tracks(stored: Tables) -> DataFrame:
+    return with_owner(described_tracks(stored)).select("library_id", *OWNER, *TRACK_VALUES)
 
 
 def with_album_fit(rows: DataFrame, albums: DataFrame) -> DataFrame:
-    """Add ``fits_album``: only a row with its album's release year may become a new track."""
-    years = albums.select(*ALBUM_KEY, "release_year")
-    return rows.join(years, ALBUM_KEY).withColumn("fits_album", F.expr("year <=> release_year"))
+    """Add the album's columns and ``fits_album``: only a row with its year may found a track."""
+    return rows.join(albums, ALBUM_KEY).withColumn("fits_album", F.expr("year <=> release_year"))
 
 
-def upsert_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -> DataFrame:
-    """``held_tracks`` after one snapshot per library, whose rows come from ``with_album_fit``.
+def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -> DataFrame:
+    """Each track's id, ``former_id`` and natural key after one snapshot per library.
 
     A track takes the row with its id, or else the best unclaimed row with its natural key. The best
-    fitting row of a key that no track holds becomes a new track; with ``literal``, only if no track
-    has its three names either. Link ids are null in a track that took a row.
+    fitting row of a key that no track holds founds a new track; with ``literal``, only if no track
+    has its three names either.
 
     ``clash`` marks a key that several tracks would share. Such a library's result is incomplete
     and must be thrown away.
@@ -73,29 +74,34 @@ def upsert_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) ->
     pairs = _pair_by_id(tracks, rows)
     settled = _settle_by_key(pairs).where("holders > 0 OR best_fitting IS NOT NULL")
     if literal:
-        names = f"struct({', '.join(f'natural_key.{name}' for name in _NAMES)}) AS names"
+        names = f"struct({', '.join(f'natural_key.{name}' for name in NATURAL_KEY[:-1])}) AS names"
         in_use = pairs.where("held IS NOT NULL").selectExpr("library_id", names, "true AS in_use")
         settled = (
             settled.selectExpr("*", names)
             .join(in_use.distinct(), ["library_id", "names"], "left")
             .where("holders > 0 OR in_use IS NULL")
         )
-    taken = F.expr("if(holders = 0, best_fitting, coalesce(own_row, best))")
-    return settled.withColumn("taken", taken).selectExpr(
+    founded_ref = new_track_ref("best_fitting.snapshot_at", "best_fitting.itunes_id")
+    return settled.selectExpr(
         "library_id",
-        "coalesce(holder.track_ref, concat(taken.snapshot_at, ' ', taken.itunes_id)) AS track_ref",
+        """CASE WHEN holders = 0 THEN best_fitting.itunes_id
+                WHEN unmatched = 0 THEN holder.itunes_id
+                ELSE coalesce(best.itunes_id, holder.itunes_id) END AS itunes_id""",
+        "holder.itunes_id AS former_id",
+        *(f"natural_key.{name}" for name in NATURAL_KEY),
+        f"coalesce(holder.track_ref, {founded_ref}) AS track_ref",
         "holder.track_id",
-        "if(holders = 0, taken.snapshot_at, holder.first_seen_at) AS first_seen_at",
-        "if(taken IS NULL, holder.album_id, NULL) AS album_id",
-        "if(taken IS NULL, holder.artist_id, NULL) AS artist_id",
-        *(f"if(taken IS NULL, holder.{name}, taken.{name}) AS {name}" for name in TRACK_VALUES),
+        "if(holders = 0, best_fitting.snapshot_at, holder.first_seen_at) AS first_seen_at",
         "holders > 1 AS clash",
     )
 
 
 def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
-    """What ``upsert_tracks`` does with each row, and the ``stored_id`` of the track it updates."""
-    pairs = _pair_by_id(tracks, rows)
+    """What an import does with each row, and the ``stored_id`` of the track that it updates."""
+    pairs = _pair_by_id(
+        tracks.select(*EXTERNAL_ID, *NATURAL_KEY, *OWNER),
+        rows.select(*EXTERNAL_ID, *NATURAL_KEY, "play_count", "fits_album"),
+    )
     by_id = (
         pairs.where("held IS NOT NULL AND sent IS NOT NULL")
         .groupBy("library_id", "itunes_id")
@@ -117,8 +123,8 @@ def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def overwritten_values(tracks: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row, with old and new text, for each stored value that ``upsert_tracks`` changes."""
-    pairs = _pair_by_id(tracks, rows.withColumn("fits_album", F.lit(True)))
+    """One row, with old and new text, for each stored value that an import changes."""
+    pairs = _pair_by_id(tracks, rows.selectExpr("library_id", *TRACK_VALUES, "true AS fits_album"))
     by_key = (
         pairs.where("sent IS NULL")
         .join(_settle_by_key(pairs.where("held IS NULL")), _KEY)
@@ -126,7 +132,7 @@ def overwritten_values(tracks: DataFrame, rows: DataFrame) -> DataFrame:
     )
     updates = pairs.where("held IS NOT NULL AND sent IS NOT NULL").select(*by_key.columns)
 
-    def text(side: str, name: str):
+    def text(side: str, name: str) -> Column:
         is_time = name in ("last_played", "date_added")
         return time_text(f"{side}.{name}") if is_time else F.expr(f"string({side}.{name})")
 
@@ -154,17 +160,17 @@ def _pair_by_id(tracks: DataFrame, rows: DataFrame) -> DataFrame:
 
     A track with a dangling link has no natural key until a row mends it; it gets one of its own.
     """
-    held = tracks.selectExpr("library_id", "itunes_id", "struct(* EXCEPT (library_id)) AS held")
-    sent = rows.selectExpr(
-        "library_id",
-        "itunes_id",
-        f"struct(snapshot_at, fits_album, {', '.join(TRACK_VALUES)}) AS sent",
-    )
-    parts = [f"coalesce(sent.{name}, held.{name}) AS {name}" for name in (*_NAMES, "track_number")]
+    held = tracks.selectExpr(*EXTERNAL_ID, "struct(* EXCEPT (library_id)) AS held")
+    sent = rows.selectExpr(*EXTERNAL_ID, "struct(* EXCEPT (library_id)) AS sent")
+    parts = [f"coalesce(sent.{name}, held.{name}) AS {name}" for name in NATURAL_KEY]
     dangles = "sent IS NULL AND (held.artist_name IS NULL OR held.album_name IS NULL)"
     key = f"struct({', '.join(parts)}, if({dangles}, held.track_ref, NULL) AS only_for)"
-    paired = held.join(sent, ["library_id", "itunes_id"], "full")
-    return paired.withColumn("natural_key", F.expr(key))
+    # The hash only gives Spark a number to sort by before it compares the keys themselves.
+    return (
+        held.join(sent, EXTERNAL_ID, "full")
+        .withColumn("natural_key", F.expr(key))
+        .withColumn("key_hash", F.xxhash64("library_id", "natural_key"))
+    )
 
 
 def _settle_by_key(pairs: DataFrame) -> DataFrame:
@@ -172,7 +178,7 @@ def _settle_by_key(pairs: DataFrame) -> DataFrame:
     facts = {
         "holders": "count(held)",
         "holder": "first(held) IGNORE NULLS",
-        "own_row": "first(sent) FILTER (WHERE held IS NOT NULL)",
+        "unmatched": "count_if(sent IS NULL)",
         "unmatched_id": "min(held.track_id) FILTER (WHERE sent IS NULL)",
         "best": f"min_by(sent, {_BEST_FIRST}) FILTER (WHERE held IS NULL)",
         "best_fitting": (

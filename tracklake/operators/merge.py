@@ -1,7 +1,7 @@
-"""Merging queued snapshots into the warehouse tables, all or nothing per snapshot.
+"""Merging the imported snapshots into the warehouse tables, however many, in one pass.
 
-What a snapshot does depends on what the one before it left, so a library's snapshots take turns.
-Each turn is one set of joins over the next snapshot of *every* library.
+Once the contests are settled, a row's track is the last one that its id belonged to. An id that
+never had one founds a track with its first row that fits its album.
 """
 
 from __future__ import annotations
@@ -9,35 +9,29 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators.catalogue import (
-    ALBUM_KEY,
-    date_albums,
-    named_albums,
-    new_artists_and_albums,
-)
+from tracklake.operators.catalogue import new_artists_and_albums
+from tracklake.operators.contests import Settlement
 from tracklake.operators.ids import assign_ids
-from tracklake.operators.matching import held_tracks, upsert_tracks, with_album_fit
-from tracklake.operators.snapshots import SNAPSHOT, Admission
+from tracklake.operators.links import EXTERNAL_ID, TRACK_LINK
+from tracklake.operators.matching import OWNER, new_track_ref, with_album_fit, with_owner
+from tracklake.operators.snapshots import SNAPSHOT, TURN
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
-_TURN = ["library_id", "turn"]
-_TRACK_REF = ["library_id", "track_ref"]
+_TRACK_REF = ["track_ref", "library_id"]
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What an import does to the libraries in ``latest``, which lists their last snapshots.
+    """The new ``artists``, ``albums`` and ``plays``, and the new or overwritten ``tracks``.
 
-    ``artists``, ``albums`` and ``plays`` are new rows; ``tracks`` holds all tracks of those
-    libraries. ``year_mismatches`` are the rows left out for not having their album's year.
+    ``year_mismatches`` are the rows that were left out for not having their album's year.
     """
 
-    latest: DataFrame
     artists: DataFrame
     albums: DataFrame
     tracks: DataFrame
@@ -45,42 +39,52 @@ class Changes:
     year_mismatches: DataFrame
 
     def applied_to(self, stored: Tables) -> Tables:
-        """The four tables of the imported libraries as they are after the import."""
-        before = stored.within(self.latest)
+        """The four tables as they are after the import, without writing anything."""
+
+        def extended(table: DataFrame, rows: DataFrame) -> DataFrame:
+            return table.union(rows.to(table.schema))
+
+        untouched = stored.track.join(self.tracks, TRACK_LINK, "left_anti")
         return Tables.of(
-            artist=before.artist.unionByName(self.artists.select(*before.artist.columns)),
-            album=before.album.unionByName(self.albums.select(*before.album.columns)),
-            track=self.tracks,
-            play=before.play.drop("play_year").unionByName(self.plays, allowMissingColumns=True),
+            artist=extended(stored.artist, self.artists),
+            album=extended(stored.album, self.albums),
+            track=extended(untouched, self.tracks),
+            play=extended(stored.play, self.plays),
         )
 
 
-@dataclass(frozen=True)
-class _Turns:
-    """The end of the last turn. ``tracks`` holds each library's tracks after each of its turns."""
-
-    queue: DataFrame
-    tracks: DataFrame
-    stored_albums: DataFrame
-    new_albums: DataFrame
-
+def merge_rows(
+    stored: Tables, rows: DataFrame, settlement: Settlement, scratch: Scratch, literal: bool = False
+) -> Changes:
+    """What the typed ``rows`` of the imported snapshots do to the ``stored`` tables."""
+    imported = settlement.imported()
+    affected = stored.within(imported)
+    artists, albums = new_artists_and_albums(stored, settlement.albums.created(imported), scratch)
+    linked = with_album_fit(
+        rows.join(imported, TURN, "left_semi"), settlement.albums.stored.unionByName(albums)
+    )
+    placed = scratch.save(_place_rows(linked, affected.track, settlement.handovers))
 
-def merge_snapshots(
-    stored: Tables, admission: Admission, scratch: Scratch, literal: bool = False
-) -> tuple[DataFrame, Changes | None]:
-    """The queue with every snapshot's final ``status``, and the changes if any was imported."""
-    last_turn = admission.queue.where("status IS NULL").selectExpr("max(turn)").first()[0]
-    if last_turn is None:
-        return admission.queue, None
-    turns = _take_turns(stored, admission, last_turn, scratch, literal)
-    if turns.queue.where("status = 'imported'").isEmpty():
-        return turns.queue, None
-    return turns.queue, _changes(stored, admission.rows, turns, scratch, literal)
+    taken = placed.where("track_ref IS NOT NULL")
+    final = taken.where("is_final")
+    inserted = final.where("track_id IS NULL").select(*_TRACK_REF)
+    plays = _new_plays(taken, affected, imported, literal)
+    track_ids, plays = in_parallel(
+        scratch.spark,
+        partial(assign_ids, inserted, "track_id", [stored.track, stored.play], scratch),
+        partial(assign_ids, plays, "play_id", [stored.play], scratch),
+    )
 
+    def with_track_id(table: DataFrame) -> DataFrame:
+        numbered = table.join(track_ids.withColumnRenamed("track_id", "new_id"), _TRACK_REF, "left")
+        return numbered.withColumn("track_id", F.expr("coalesce(track_id, new_id)"))
 
-def unrecorded_plays(seen: DataFrame, stored_plays: DataFrame) -> DataFrame:
-    """The plays in ``seen`` whose track has no stored play at that instant."""
-    return seen.join(stored_plays, ["library_id", "track_id", "played_at"], "left_anti")
+    year_mismatches = placed.where("track_ref IS NULL").selectExpr(
+        *SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id"
+    )
+    return Changes(
+        artists, albums, with_track_id(final), with_track_id(plays), year_mismatches.distinct()
+    )
 
 
 def last_plays(tracks: DataFrame) -> DataFrame:
@@ -88,118 +92,75 @@ def last_plays(tracks: DataFrame) -> DataFrame:
     return tracks.where("last_played IS NOT NULL").withColumnRenamed("last_played", "played_at")
 
 
-def _take_turns(
-    stored: Tables, admission: Admission, last_turn: int, scratch: Scratch, literal: bool
-) -> _Turns:
-    queue = admission.queue
-    tracks = held_tracks(stored.within(queue.where("status IS NULL")))
-    stored_albums = scratch.save(named_albums(stored))
-    new_albums = stored_albums.select(*ALBUM_KEY, "release_year").limit(0)
-    history = scratch.series()
-
-    for turn in range(1, last_turn + 1):
-        skipped = queue.where(f"turn = {turn} AND status IS NOT NULL")
-        rows = admission.rows.where(f"turn = {turn}").join(skipped, "library_id", "left_anti")
-        known_albums = stored_albums.select(*new_albums.columns).union(new_albums)
-        albums = date_albums(rows, known_albums)
-        upserted = upsert_tracks(tracks, with_album_fit(rows, albums), literal)
-        merged = history.save(upserted.selectExpr("*", f"{turn}L AS turn"))
-
-        clashing = merged.where("clash").select("library_id").distinct()
-        added = albums.where("is_new").drop("is_new").join(clashing, "library_id", "left_anti")
-        state = [_close_turn(queue, turn, clashing), new_albums.union(added)]
-        if turn < last_turn:
-            state.append(tracks.join(clashing, "library_id", "left_semi"))
-        queue, new_albums, *restored = in_parallel(
-            scratch.spark, *(partial(scratch.save, table) for table in state)
-        )
-        if restored:
-            tracks = (
-                merged.join(clashing, "library_id", "left_anti")
-                .select(*tracks.columns)
-                .unionByName(restored[0])
-                .join(queue.where("status IS NULL"), "library_id", "left_semi")
-            )
-    return _Turns(queue, history.whole(), stored_albums, new_albums)
-
-
-def _close_turn(queue: DataFrame, turn: int, clashing: DataFrame) -> DataFrame:
-    """Settle the snapshots of ``turn``, and skip waiting ones that an import has overtaken."""
-    verdicts = (
-        queue.where(f"turn = {turn} AND status IS NULL")
-        .join(clashing.withColumn("clash", F.lit(True)), "library_id", "left")
-        .selectExpr("library_id", "if(clash, NULL, snapshot_at) AS mark")
-    )
-    status = F.expr(
-        f"""CASE WHEN status IS NOT NULL THEN status
-                 WHEN turn = {turn} THEN if(mark IS NULL, 'key_clash', 'imported')
-                 WHEN snapshot_at <= mark THEN 'not_pending' END"""
-    )
-    return queue.join(verdicts, "library_id", "left").withColumn("status", status).drop("mark")
+def unrecorded_plays(seen: DataFrame, stored_plays: DataFrame) -> DataFrame:
+    """The plays in ``seen`` whose track has no stored play at that instant."""
+    return seen.join(stored_plays, [*TRACK_LINK, "played_at"], "left_anti")
 
 
-def _changes(
-    stored: Tables, rows: DataFrame, turns: _Turns, scratch: Scratch, literal: bool
-) -> Changes:
-    imported = turns.queue.where("status = 'imported'")
-    latest = imported.groupBy("library_id").agg(
-        F.expr("max(snapshot_at) AS snapshot_at"),
-        F.expr("max_by(file_id, turn) AS file_id"),
-        F.expr("max(turn) AS turn"),
-    )
-    final = turns.tracks.join(latest, _TURN, "left_semi")
-    inserted = final.where("track_id IS NULL").select(*_TRACK_REF)
-    plays = _new_plays(turns.tracks, imported, stored.within(latest).play, literal)
+def _place_rows(rows: DataFrame, stored_tracks: DataFrame, handovers: DataFrame) -> DataFrame:
+    """Add the ``OWNER`` columns to the rows that leave a trace, and drop the others.
 
-    (artists, albums), track_ids, plays = in_parallel(
-        scratch.spark,
-        partial(new_artists_and_albums, stored, turns.new_albums, scratch),
-        partial(assign_ids, inserted, "track_id", [stored.track, stored.play], scratch),
-        partial(assign_ids, plays, "play_id", [stored.play], scratch),
+    Those are a track's first row under an id, each row that shows it with another ``last_played``,
+    its last row, which ``is_final``, and each row that has no track because of its year.
+    """
+    owners = (
+        with_owner(stored_tracks)
+        .selectExpr(*EXTERNAL_ID, "0L AS turn", *OWNER)
+        .unionByName(handovers)
+        .select(*EXTERNAL_ID, "turn", F.struct(*OWNER).alias("handed_to"))
     )
-    all_albums = turns.stored_albums.unionByName(albums)
-    tracks = _fill(final, track_ids, _TRACK_REF, ["track_id"])
-    tracks = _fill(tracks, all_albums, ALBUM_KEY, ["album_id", "artist_id"])
-    year_mismatches = (
-        with_album_fit(rows, all_albums)
-        .where("NOT fits_album")
-        .join(imported, _TURN, "left_semi")
-        .join(turns.tracks, [*_TURN, "itunes_id"], "left_anti")
-        .selectExpr(*SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id")
+    founded = F.expr(
+        f"""if(fits_album,
+               struct({new_track_ref("snapshot_at", "itunes_id")} AS track_ref,
+                      cast(NULL AS bigint) AS track_id, snapshot_at AS first_seen_at),
+               NULL)"""
     )
-    return Changes(
-        latest=latest.select(*SNAPSHOT),
-        artists=artists,
-        albums=albums,
-        tracks=tracks.drop("track_ref", "artist_name", "album_name", "clash", "turn"),
-        plays=_fill(plays, track_ids, _TRACK_REF, ["track_id"]).drop("track_ref"),
-        year_mismatches=year_mismatches,
+    life = Window.partitionBy(*EXTERNAL_ID).orderBy("turn", "is_row")
+    so_far = life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    showing = F.struct("is_row", "last_played")
+    return (
+        rows.drop("artist_name", "album_name")
+        .unionByName(owners, allowMissingColumns=True)
+        .withColumn("is_row", F.isnull("handed_to"))
+        .withColumns(
+            {
+                "owner": F.coalesce(
+                    F.last("handed_to", True).over(so_far), F.first(founded, True).over(so_far)
+                ),
+                "is_final": F.lead("turn").over(life).isNull(),
+                "is_news": ~F.lag(showing).over(life).eqNullSafe(showing),
+            }
+        )
+        .selectExpr("* EXCEPT (owner, handed_to)", "owner.*")
+        .where(
+            """is_row AND if(track_ref IS NULL, NOT fits_album,
+                             is_final OR is_news OR snapshot_at = first_seen_at)"""
+        )
+        .drop("is_row", "is_news", "fits_album", "year", "release_year", "malformed")
     )
 
 
-def _new_plays(
-    history: DataFrame, imported: DataFrame, stored_plays: DataFrame, literal: bool
-) -> DataFrame:
+def _new_plays(taken: DataFrame, stored: Tables, imported: DataFrame, literal: bool) -> DataFrame:
     """The plays that the imports add, each ``seen_at`` the first snapshot that left it showing.
 
-    With ``literal``, a play that any track of the library had at that instant blocks a new one.
+    A stored track that the first import does not overwrite shows its own last play. With
+    ``literal``, a play that any track of the library had at that instant blocks a new one.
     """
+    first_imports = imported.groupBy("library_id").agg(F.expr("min(snapshot_at) AS snapshot_at"))
+    left_as_stored = (
+        with_owner(stored.track)
+        .join(first_imports, "library_id")
+        .join(taken, [*TRACK_LINK, "snapshot_at"], "left_anti")
+    )
+    columns = [*_TRACK_REF, "track_id", "last_played", "snapshot_at"]
     seen = (
-        last_plays(history)
-        .join(imported.select(*_TURN, "snapshot_at"), _TURN)
+        last_plays(taken.select(*columns).union(left_as_stored.select(*columns)))
         .groupBy(*_TRACK_REF, "track_id", "played_at")
         .agg(F.expr("min(snapshot_at) AS seen_at"))
     )
     if not literal:
-        return unrecorded_plays(seen, stored_plays)
-    instant = ["library_id", "played_at"]
-    unblocked = seen.join(stored_plays.select(*instant).distinct(), instant, "left_anti")
+        return unrecorded_plays(seen, stored.play)
+    instant = ["played_at", "library_id"]
+    unblocked = seen.join(stored.play.select(*instant).distinct(), instant, "left_anti")
     first_seen = unblocked.groupBy(*instant).agg(F.expr("min(seen_at) AS seen_at"))
     return unblocked.join(first_seen, [*instant, "seen_at"], "left_semi")
-
-
-def _fill(rows: DataFrame, lookup: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """Fill the nulls in ``columns`` from the row of ``lookup`` with the same ``key``."""
-    found = lookup.select(*key, F.struct(*columns).alias("found"))
-    filled = {column: F.expr(f"coalesce({column}, found.{column})") for column in columns}
-    return rows.join(found, key, "left").withColumns(filled).drop("found")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from enum import Enum
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal
@@ -16,11 +18,11 @@ from tracklake.model import (
     LATEST_RELEASE_YEAR,
     MAX_ID_LENGTH,
 )
-from tracklake.operators.ranking import first_rows, number_rows
 from tracklake.operators.staging import music_rows, typed_music
 from tracklake.sources.scratch import Scratch
 
 SNAPSHOT = ["library_id", "snapshot_at", "file_id"]
+TURN = ["library_id", "turn"]
 NO_FILE = -1
 
 
@@ -44,36 +46,25 @@ class Delivery:
         )
         return cls(snapshots, rows)
 
-    def staging_rows(self, snapshots: DataFrame) -> DataFrame:
-        """The distinct music rows of ``snapshots``, as the staging table holds them."""
+    def music_of(self, snapshots: DataFrame) -> DataFrame:
+        """The music rows of ``snapshots``, still as text and with their repeats."""
         return (
             music_rows(self.rows)
             .join(snapshots, SNAPSHOT, "left_semi")
             .select("library_id", "snapshot_at", "track_key", *KNOWN_COLUMNS, "other_tags")
-            .distinct()
-            .drop("track_key")
         )
 
 
-# Gives each pending snapshot that is to be imported its ``turn`` in its library, from 1.
-ImportOrder = Callable[[DataFrame], DataFrame]
-
-
-def newest_only(pending: DataFrame) -> DataFrame:
-    """Only each library's newest snapshot; of files with one time, the lowest ``file_id``."""
-    newest = first_rows(pending, ["library_id"], [F.desc("snapshot_at"), "file_id"])
-    return newest.selectExpr("*", "1L AS turn")
-
-
-def in_time_order(pending: DataFrame) -> DataFrame:
-    """All snapshots, oldest first; of files with one time, only the lowest ``file_id``."""
-    distinct = pending.groupBy("library_id", "snapshot_at").agg(F.expr("min(file_id) AS file_id"))
-    return number_rows(distinct, ["library_id"], ["snapshot_at"], "turn")
+class ImportOrder(Enum):
+    """Which of a library's pending snapshots are imported, and in what order.
 
+    Of files with one snapshot time, ``NEWEST`` and ``BY_TIME`` take only the lowest ``file_id``.
+    ``BY_ARRIVAL`` tries all, and skips one that an import before it has overtaken.
+    """
 
-def in_arrival_order(pending: DataFrame) -> DataFrame:
-    """All snapshots as they arrived. One that a newer import has overtaken is skipped in turn."""
-    return number_rows(pending, ["library_id"], ["received_at", "file_id", "snapshot_at"], "turn")
+    NEWEST = "newest"
+    BY_TIME = "by-time"
+    BY_ARRIVAL = "by-arrival"
 
 
 def import_marks(imported: DataFrame) -> DataFrame:
@@ -82,24 +73,47 @@ def import_marks(imported: DataFrame) -> DataFrame:
 
 
 def queue_snapshots(snapshots: DataFrame, marks: DataFrame, order: ImportOrder) -> DataFrame:
-    """Give every snapshot either a ``turn`` or the ``status`` that says why it gets none."""
-    marked = snapshots.join(marks, "library_id", "left")
-    pending = marked.where("problem IS NULL AND (mark IS NULL OR snapshot_at > mark)")
-    return marked.join(order(pending).select(*SNAPSHOT, "turn"), SNAPSHOT, "left").selectExpr(
-        *SNAPSHOT,
-        "problem",
-        "turn",
+    """Give every snapshot either its ``turn``, from 1, or the ``status`` that says why it has none.
+
+    The windows see one row per poll, however many tracks a library has.
+    """
+    pending = Window.partitionBy("library_id", "status")
+    if order is ImportOrder.NEWEST:
+        place = F.row_number().over(pending.orderBy(F.desc("snapshot_at"), "file_id"))
+        turn = F.when(place == 1, 1)
+    elif order is ImportOrder.BY_TIME:
+        by_time = pending.orderBy("snapshot_at", "file_id")
+        is_repeat = F.lag("snapshot_at").over(by_time).eqNullSafe(F.col("snapshot_at"))
+        turn = F.when(~is_repeat, F.row_number().over(by_time))
+    else:
+        turn = F.row_number().over(pending.orderBy("received_at", "file_id", "snapshot_at"))
+
+    status = F.expr(
         """CASE WHEN problem IS NOT NULL THEN 'unreadable'
-                WHEN snapshot_at <= mark THEN 'not_pending'
-                WHEN turn IS NULL THEN 'superseded' END AS status""",
+                WHEN snapshot_at <= mark THEN 'not_pending' END"""
+    )
+    return (
+        snapshots.join(marks, "library_id", "left")
+        .withColumn("status", status)
+        .withColumn("turn", F.when(F.isnull("status"), turn).cast("bigint"))
+        .selectExpr(
+            *SNAPSHOT,
+            "problem",
+            "turn",
+            "if(turn IS NULL, coalesce(status, 'superseded'), NULL) AS status",
+        )
     )
 
 
-def rows_with_shared_ids(rows: DataFrame, snapshot: Sequence[str]) -> DataFrame:
-    """The distinct typed rows whose ``itunes_id`` another row of their snapshot has too."""
+def rows_with_shared_ids(rows: DataFrame, snapshot: Sequence[str], row_key: str) -> DataFrame:
+    """The rows whose ``itunes_id`` a row of their snapshot with another ``row_key`` has too."""
     identified = rows.where("itunes_id IS NOT NULL")
-    shared = identified.groupBy(*snapshot, "itunes_id").count().where("count > 1")
-    return identified.join(shared, [*snapshot, "itunes_id"], "left_semi")
+    shared = (
+        identified.groupBy("itunes_id", *snapshot)
+        .agg(F.expr(f"min(xxhash64({row_key})) <> max(xxhash64({row_key})) AS is_shared"))
+        .where("is_shared")
+    )
+    return identified.join(shared, ["itunes_id", *snapshot], "left_semi")
 
 
 def constraint_violations(
@@ -121,7 +135,7 @@ def constraint_violations(
         .withColumn("rule", F.explode(rules))
         .where("rule IS NOT NULL")
     )
-    shared = rows_with_shared_ids(rows, snapshot).withColumn("rule", F.lit("shared_id"))
+    shared = rows_with_shared_ids(rows, snapshot, row_key).withColumn("rule", F.lit("shared_id"))
 
     # Only an album's greatest year is stored, so a lower one may be out of range.
     album = [*snapshot, "artist_name", "album_name"]
@@ -137,36 +151,43 @@ def constraint_violations(
         on_their_own.selectExpr(*columns)
         .union(shared.selectExpr(*columns))
         .union(misdated.selectExpr(*columns))
+        .distinct()
     )
 
 
-@dataclass(frozen=True)
 class Admission:
-    """A delivery after its checks. In ``queue``, a snapshot that may go on has no ``status``."""
+    """A delivery on its way in. ``rows`` are the typed music rows of the snapshots with a turn."""
+
+    def __init__(
+        self,
+        delivery: Delivery,
+        marks: DataFrame,
+        order: ImportOrder,
+        scratch: Scratch,
+        clock: datetime | None = None,
+    ) -> None:
+        self._scratch, self._clock = scratch, clock
+        self._queued = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
+        turns = self.candidates().select(*SNAPSHOT, "turn")
+        self.rows = scratch.save(
+            typed_music(delivery.rows.join(turns, SNAPSHOT), [*SNAPSHOT, "turn", "track_key"])
+        )
 
-    queue: DataFrame
-    rows: DataFrame
-    violations: DataFrame
+    @cached_property
+    def violations(self) -> DataFrame:
+        found = constraint_violations(self.rows, SNAPSHOT, "track_key", self._clock)
+        return self._scratch.save(found)
+
+    def queue(self) -> DataFrame:
+        """Every delivered snapshot. One that is pending, chosen and valid has no ``status`` yet."""
+        return refuse(self._queued, self.violations, "invalid")
+
+    def candidates(self) -> DataFrame:
+        """The snapshots that have a turn, valid or not."""
+        return self._queued.where("turn IS NOT NULL")
 
     def valid_rows(self) -> DataFrame:
-        invalid = self.violations.select("library_id", "turn").distinct()
-        return self.rows.join(invalid, ["library_id", "turn"], "left_anti")
-
-
-def admit(
-    delivery: Delivery,
-    marks: DataFrame,
-    order: ImportOrder,
-    scratch: Scratch,
-    clock: datetime | None = None,
-) -> Admission:
-    """Queue the pending snapshots, type their music rows and refuse the invalid snapshots."""
-    queue = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
-    turns = queue.where("turn IS NOT NULL").select(*SNAPSHOT, "turn")
-    typed = typed_music(delivery.rows.join(turns, SNAPSHOT), [*SNAPSHOT, "turn", "track_key"])
-    rows = scratch.save(typed, "turn")
-    violations = scratch.save(constraint_violations(rows, [*SNAPSHOT, "turn"], "track_key", clock))
-    return Admission(refuse(queue, violations, "invalid"), rows, violations)
+        return self.rows.join(self.violations, SNAPSHOT, "left_anti")
 
 
 def refuse(queue: DataFrame, offenders: DataFrame, status: str) -> DataFrame:

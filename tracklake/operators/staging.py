@@ -19,22 +19,18 @@ def music_rows(rows: DataFrame) -> DataFrame:
 
 
 def typed_music(rows: DataFrame, identity: Sequence[str] = SNAPSHOT_ROW) -> DataFrame:
-    """The distinct music rows under warehouse names and types, with their ``identity`` columns.
+    """The music rows under warehouse names and types, with their ``identity`` columns.
 
-    ``malformed`` names the columns whose text could not be read.
+    ``malformed`` names the columns whose text could not be read. Repeated rows stay.
     """
-    return (
-        music_rows(rows)
-        .select(
-            *identity,
-            F.expr("persistent_id AS itunes_id"),
-            F.expr("name AS track_name"),
-            F.expr("artist AS artist_name"),
-            F.expr("album AS album_name"),
-            *(tag_value(column).alias(tag.name) for column, tag in TYPED_TAGS.items()),
-            malformed_tags().alias("malformed"),
-        )
-        .distinct()
+    return music_rows(rows).select(
+        *identity,
+        F.expr("persistent_id AS itunes_id"),
+        F.expr("name AS track_name"),
+        F.expr("artist AS artist_name"),
+        F.expr("album AS album_name"),
+        *(tag_value(column).alias(tag.name) for column, tag in TYPED_TAGS.items()),
+        malformed_tags().alias("malformed"),
     )
 
 

@@ -7,29 +7,32 @@ leaves the data as it is when run a second time.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators import catalogue
+from tracklake.operators.contests import settle_contests
 from tracklake.operators.ids import assign_ids
-from tracklake.operators.merge import last_plays, merge_snapshots, unrecorded_plays
+from tracklake.operators.links import TRACK_LINK
+from tracklake.operators.merge import last_plays, merge_rows, unrecorded_plays
 from tracklake.operators.ranking import first_rows
 from tracklake.operators.snapshots import (
     SNAPSHOT,
+    Admission,
     Delivery,
     ImportOrder,
-    admit,
-    in_time_order,
-    newest_only,
     queue_snapshots,
     refuse,
     rows_with_shared_ids,
 )
 from tracklake.operators.staging import music_rows
+from tracklake.session import in_parallel
 from tracklake.sources.folders import unique_name
 from tracklake.sources.inbox import file_delivery, read_inbox
 from tracklake.sources.scratch import Scratch
@@ -95,7 +98,20 @@ class ImportRun:
             "status",
         )
         joined = reduce(lambda rows, size: rows.join(size, "library_id", "left"), sizes, newest)
-        return joined.fillna(0, [*counts, "total_play_count"])
+        totals = [*counts, "total_play_count"]
+        return joined.select(*newest.columns, *totals).fillna(0, totals)
+
+    def committing(self) -> AbstractContextManager[Callable[..., None]]:
+        """The log is written last: a snapshot counts as imported only when all else is in place."""
+        log.info("run %s reports to %s.import_log", self.run_id, self.warehouse.schema)
+        return self.warehouse.committing(self.run_id, last="import_log")
+
+    def report_writes(self, snapshots: DataFrame, issues: DataFrame) -> list[Write]:
+        stamp = {"run_id": F.lit(self.run_id)}
+        return [
+            Write("import_log", snapshots.withColumns(stamp)),
+            Write("import_issues", issues.withColumns(stamp)),
+        ]
 
     def _report(self, table: str) -> DataFrame:
         return self.warehouse.read(table).where(F.col("run_id") == self.run_id).drop("run_id")
@@ -104,10 +120,10 @@ class ImportRun:
 def import_inbox(
     warehouse: Warehouse,
     inbox: str,
-    order: ImportOrder = newest_only,
+    order: ImportOrder = ImportOrder.NEWEST,
     rules: ImportRules = DEFAULT_RULES,
 ) -> ImportRun:
-    """Import each library's newest readable XML file, or with ``in_time_order`` all of them."""
+    """Import each library's newest readable XML file, or with ``BY_TIME`` all of them."""
     with Scratch(warehouse.spark) as scratch:
         delivery = file_delivery(read_inbox(warehouse.spark, inbox), scratch)
         return import_delivery(warehouse, delivery, order, rules)
@@ -116,10 +132,10 @@ def import_inbox(
 def import_rows(
     warehouse: Warehouse,
     snapshot_tracks: DataFrame,
-    order: ImportOrder = newest_only,
+    order: ImportOrder = ImportOrder.NEWEST,
     rules: ImportRules = DEFAULT_RULES,
 ) -> ImportRun:
-    """Import each library's newest snapshot of rows, or with ``in_time_order`` all pending ones."""
+    """Import each library's newest snapshot of rows, or with ``BY_TIME`` all pending ones."""
     return import_delivery(warehouse, Delivery.of_rows(snapshot_tracks), order, rules)
 
 
@@ -132,20 +148,31 @@ def import_delivery(
 ) -> ImportRun:
     """Validate the delivery's pending snapshots, merge the sound ones and commit the result."""
     warehouse.finish_interrupted()
-    with Scratch(warehouse.spark) as scratch:
-        admission = admit(delivery, warehouse.marks(), order, scratch, rules.clock)
-        queue, changes = merge_snapshots(warehouse.tables(), admission, scratch, rules.literal)
-        if changes is None:
-            return _commit(warehouse, [], queue, admission.violations, run_id)
-        writes = [
-            Write("artist", changes.artists),
-            Write("album", changes.albums),
-            Write("track", changes.tracks, replacing=changes.latest.select("library_id")),
-            Write("play", changes.plays),
-            warehouse.staging_write(delivery.staging_rows(changes.latest), changes.latest),
-        ]
-        issues = admission.violations.drop("turn").unionByName(changes.year_mismatches)
-        return _commit(warehouse, writes, queue, issues, run_id)
+    run, stored = ImportRun(warehouse, run_id or unique_name()), warehouse.tables()
+    with Scratch(warehouse.spark) as scratch, run.committing() as add:
+        admission = Admission(delivery, warehouse.marks(), order, scratch, rules.clock)
+        settlement = settle_contests(stored, admission, scratch, rules.literal)
+        if settlement.imported().isEmpty():
+            add(*run.report_writes(settlement.queue, admission.violations))
+            return run
+
+        def stage() -> None:
+            latest = settlement.latest()
+            add(warehouse.staging_write(delivery.music_of(latest), latest))
+
+        def normalise() -> None:
+            changes = merge_rows(stored, admission.rows, settlement, scratch, rules.literal)
+            issues = admission.violations.unionByName(changes.year_mismatches)
+            add(
+                Write("artist", changes.artists),
+                Write("album", changes.albums),
+                Write("track", changes.tracks, replacing=changes.tracks.select(*TRACK_LINK)),
+                Write("play", changes.plays),
+                *run.report_writes(settlement.queue, issues),
+            )
+
+        in_parallel(warehouse.spark, stage, normalise)
+    return run
 
 
 def stage_inbox(warehouse: Warehouse, inbox: str) -> ImportRun:
@@ -154,18 +181,22 @@ def stage_inbox(warehouse: Warehouse, inbox: str) -> ImportRun:
     Text is staged as it is. A file is refused only if two of its music rows share a persistent id.
     """
     warehouse.finish_interrupted()
-    with Scratch(warehouse.spark) as scratch:
+    run = ImportRun(warehouse, unique_name())
+    with Scratch(warehouse.spark) as scratch, run.committing() as add:
         delivery = file_delivery(read_inbox(warehouse.spark, inbox), scratch)
         ids = music_rows(delivery.rows).selectExpr(
             *SNAPSHOT, "track_key", "persistent_id", "persistent_id AS itunes_id"
         )
-        shared = rows_with_shared_ids(ids, SNAPSHOT).withColumn("rule", F.lit("shared_id"))
-        queue = queue_snapshots(delivery.snapshots, warehouse.marks(), newest_only)
+        shared = rows_with_shared_ids(ids, SNAPSHOT, "track_key")
+        queue = queue_snapshots(delivery.snapshots, warehouse.marks(), ImportOrder.NEWEST)
         queue = scratch.save(refuse(queue, shared, "invalid").fillna({"status": "staged"}))
         staged = queue.where("status = 'staged'")
         issues = shared.join(queue.where("status = 'invalid'"), SNAPSHOT, "left_semi")
-        write = warehouse.staging_write(delivery.staging_rows(staged), staged)
-        return _commit(warehouse, [write], queue, issues)
+        add(
+            warehouse.staging_write(delivery.music_of(staged), staged),
+            *run.report_writes(queue, issues.withColumn("rule", F.lit("shared_id"))),
+        )
+    return run
 
 
 def extend_artists(
@@ -173,9 +204,9 @@ def extend_artists(
 ) -> None:
     """Add the missing artists of all pending, valid snapshots, without importing their tracks."""
     with Scratch(warehouse.spark) as scratch:
-        rows = _pending_valid_rows(warehouse, snapshot_tracks, scratch, clock)
+        rows = _admit_all(warehouse, snapshot_tracks, scratch, clock).valid_rows()
         artists = catalogue.new_artists(warehouse.tables(), rows, scratch)
-        warehouse.commit(unique_name(), [Write("artist", artists)])
+        warehouse.commit(unique_name(), Write("artist", artists))
 
 
 def extend_albums(
@@ -183,11 +214,12 @@ def extend_albums(
 ) -> None:
     """Add the missing albums of all pending, valid snapshots, and the artists that they need."""
     with Scratch(warehouse.spark) as scratch:
-        rows = _pending_valid_rows(warehouse, snapshot_tracks, scratch, clock)
+        admission = _admit_all(warehouse, snapshot_tracks, scratch, clock)
         stored = warehouse.tables()
-        missing = catalogue.date_albums(rows, catalogue.named_albums(stored)).where("is_new")
-        artists, albums = catalogue.new_artists_and_albums(stored, missing, scratch)
-        warehouse.commit(unique_name(), [Write("artist", artists), Write("album", albums)])
+        shown = catalogue.ShownAlbums.of(stored, admission.rows, scratch)
+        created = shown.created(admission.queue().where("status IS NULL"))
+        artists, albums = catalogue.new_artists_and_albums(stored, created, scratch)
+        warehouse.commit(unique_name(), Write("artist", artists), Write("album", albums))
 
 
 def extend_plays(warehouse: Warehouse) -> None:
@@ -197,31 +229,12 @@ def extend_plays(warehouse: Warehouse) -> None:
     shown = last_plays(stored.track).select("library_id", "track_id", "played_at")
     with Scratch(warehouse.spark) as scratch:
         plays = assign_ids(unrecorded_plays(shown, stored.play), "play_id", [stored.play], scratch)
-        warehouse.commit(unique_name(), [Write("play", plays)])
+        warehouse.commit(unique_name(), Write("play", plays))
 
 
-def _pending_valid_rows(
+def _admit_all(
     warehouse: Warehouse, snapshot_tracks: DataFrame, scratch: Scratch, clock: datetime | None
-) -> DataFrame:
+) -> Admission:
     warehouse.finish_interrupted()
     delivery = Delivery.of_rows(snapshot_tracks)
-    return admit(delivery, warehouse.marks(), in_time_order, scratch, clock).valid_rows()
-
-
-def _commit(
-    warehouse: Warehouse,
-    writes: list[Write],
-    queue: DataFrame,
-    issues: DataFrame,
-    run_id: str | None = None,
-) -> ImportRun:
-    """The log is written last, so a snapshot counts as imported only when all else is in place."""
-    run = ImportRun(warehouse, run_id or unique_name())
-    stamp = {"run_id": F.lit(run.run_id)}
-    warehouse.commit(
-        run.run_id,
-        [*writes, Write("import_issues", issues.withColumns(stamp))],
-        last=Write("import_log", queue.withColumns(stamp)),
-    )
-    log.info("run %s is recorded in %s.import_log", run.run_id, warehouse.schema)
-    return run
+    return Admission(delivery, warehouse.marks(), ImportOrder.BY_TIME, scratch, clock)

@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.operators import charts, matching
-from tracklake.operators.catalogue import date_albums, named_albums
+from tracklake.operators.catalogue import ShownAlbums
+from tracklake.operators.contests import settle_contests
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, track_overview
-from tracklake.operators.merge import merge_snapshots
-from tracklake.operators.snapshots import (
-    Admission,
-    Delivery,
-    admit,
-    import_marks,
-    in_time_order,
-    newest_only,
-)
+from tracklake.operators.merge import merge_rows
+from tracklake.operators.snapshots import Admission, Delivery, ImportOrder, import_marks
 from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.imports import (
     ImportRules,
@@ -165,7 +159,7 @@ def imported_tracks(after: Tables, before: Tables) -> DataFrame:
 def import_snapshot(spark: SparkSession, data_dir: str, rules: ImportRules = RULES) -> DataFrame:
     """Upsert each library's newest snapshot, and return all tracks as they are then stored."""
     stored, warehouse = read_tables(spark, data_dir), working_copy(spark, data_dir)
-    import_rows(warehouse, stored["snapshot_tracks"], newest_only, rules)
+    import_rows(warehouse, stored["snapshot_tracks"], ImportOrder.NEWEST, rules)
     return imported_tracks(warehouse.tables(), stored)
 
 
@@ -184,7 +178,7 @@ IMPORT_SNAPSHOT_LITERAL_WITHOUT_IDS_SQL = _imported_tracks_sql(literal=True)
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first run: create the tables in a new schema and load each library's newest snapshot."""
     warehouse = new_warehouse(spark, table_path(data_dir, "snapshot_tracks"))
-    import_rows(warehouse, read_table(spark, data_dir, "snapshot_tracks"), newest_only, RULES)
+    import_rows(warehouse, read_table(spark, data_dir, "snapshot_tracks"), ImportOrder.NEWEST, RULES)
     return track_overview(warehouse.tables()).select(
         "library_id", "itunes_id", "track_id", "artist_id", "album_id", *_TRACK_DETAILS
     )
@@ -193,7 +187,7 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every pending snapshot in time order, and return the plays that this recovers."""
     warehouse = working_copy(spark, data_dir)
-    import_rows(warehouse, read_table(spark, data_dir, "snapshot_tracks"), in_time_order, RULES)
+    import_rows(warehouse, read_table(spark, data_dir, "snapshot_tracks"), ImportOrder.BY_TIME, RULES)
     after = warehouse.tables()
     added = after.play.where("seen_at IS NOT NULL")
     return added.join(after.track, TRACK_LINK).selectExpr(
@@ -290,15 +284,16 @@ SELECT track_id, library_id, played_at FROM play
 
 def _admit_newest(stored: Tables, scratch: Scratch) -> Admission:
     delivery = Delivery.of_rows(stored["snapshot_tracks"])
-    return admit(delivery, import_marks(stored.staged_tracks), newest_only, scratch, CLOCK)
+    return Admission(delivery, import_marks(stored.staged_tracks), ImportOrder.NEWEST, scratch, CLOCK)
 
 
 def match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: whether each incoming track would update one, be inserted or be lost."""
     stored = read_tables(spark, data_dir)
     with Scratch(spark) as scratch:
-        rows = _admit_newest(stored, scratch).valid_rows()
-        rows = matching.with_album_fit(rows, date_albums(rows, named_albums(stored)))
+        admission = _admit_newest(stored, scratch)
+        years = ShownAlbums.of(stored, admission.rows, scratch).years(admission.candidates())
+        rows = matching.with_album_fit(admission.valid_rows().distinct(), years)
         return checkpoint(matching.match_outcomes(matching.held_tracks(stored), rows))
 
 
@@ -326,7 +321,7 @@ def track_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored track value that the next import would overwrite."""
     stored = read_tables(spark, data_dir)
     with Scratch(spark) as scratch:
-        rows = _admit_newest(stored, scratch).valid_rows()
+        rows = _admit_newest(stored, scratch).valid_rows().distinct()
         return checkpoint(matching.overwritten_values(matching.held_tracks(stored), rows))
 
 
@@ -347,9 +342,10 @@ def chart_changes_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly chart entries, of any month, that the next import would change."""
     stored = read_tables(spark, data_dir)
     with Scratch(spark) as scratch:
-        queue, changes = merge_snapshots(stored, _admit_newest(stored, scratch), scratch)
-        before = stored.within(queue.where("status = 'imported'"))
-        after = changes.applied_to(stored) if changes else before
+        admission = _admit_newest(stored, scratch)
+        settlement = settle_contests(stored, admission, scratch)
+        before = stored.within(settlement.imported())
+        after = merge_rows(stored, admission.rows, settlement, scratch).applied_to(before)
         return checkpoint(
             charts.chart_differences(charts.monthly_charts(before), charts.monthly_charts(after))
         )

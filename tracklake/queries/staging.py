@@ -83,7 +83,7 @@ GROUP BY library_id, column_name
 
 def type_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered music rows as typed values, with the columns that could not be read."""
-    return typed_music(read_table(spark, data_dir, "snapshot_tracks"))
+    return typed_music(read_table(spark, data_dir, "snapshot_tracks")).distinct()
 
 
 TYPE_TRACKS_SQL = f"""
@@ -115,7 +115,7 @@ FROM (SELECT *,
 
 def validate_snapshots(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Every delivered track that would break a constraint and so stop its snapshot's import."""
-    rows = type_tracks(spark, data_dir)
+    rows = typed_music(read_table(spark, data_dir, "snapshot_tracks"))
     return constraint_violations(rows, ["library_id", "snapshot_at"], "track_id", clock)
 
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +98,7 @@ class TableStore:
                 raise ValueError(f"schema {schema} already has other tables named {taken}")
             self._folder.create_text(_LAYOUT, json.dumps({"buckets": buckets}))
         self.buckets: int = json.loads(self._folder.read_text(_LAYOUT))["buckets"]
-        for spec in tables:
-            self._create_table(spec)
+        in_parallel(spark, *(partial(self._create_table, spec) for spec in tables))
         self.finish_interrupted()
 
     def read(self, name: str) -> DataFrame:
@@ -128,7 +129,9 @@ class TableStore:
             raise ValueError(f"schema {self.schema} is already in use")
 
         def fill(name: str) -> None:
-            rows = self._clustered(name, self._shaped(name, tables[name]))
+            rows = self._shaped(name, tables[name])
+            if self._specs[name].partition == BY_LIBRARY:
+                rows = self._clustered(name, rows)
             rows.write.insertInto(self._table(name), overwrite=True)
 
         in_parallel(self.spark, *(partial(fill, name) for name in tables))
@@ -136,27 +139,34 @@ class TableStore:
     def is_committed(self, label: str) -> bool:
         return self._commits.holds(f"{label}.done")
 
-    def commit(self, label: str, writes: Sequence[Write], last: Write | None = None) -> None:
-        """Make all ``writes``, one per table, and after them ``last``. Labels must not repeat."""
-        steps = [writes, [last]] if last else [writes]
+    @contextmanager
+    def committing(self, label: str, last: str | None = None) -> Iterator[Callable[..., None]]:
+        """Give the block a function that takes ``Write``s, and make them all when the block ends.
+
+        There may be one write per table, and that of the table ``last`` is made after the others.
+        The function may be called from several threads. Labels must not repeat.
+        """
         pending = OwnFolder(self.spark, f"{self.location}/_pending", "commit")
-        everything = [write for step in steps for write in step]
+        touched: dict[str, list[int] | None] = {}
+
+        def add(*writes: Write) -> None:
+            jobs = [partial(self._prepare, write, pending) for write in writes]
+            touched.update(zip((write.table for write in writes), in_parallel(self.spark, *jobs)))
+
         try:
-            touched = in_parallel(
-                self.spark, *(partial(self._prepare, write, pending) for write in everything)
-            )
+            yield add
         except BaseException:
             pending.remove()
             raise
-        note = {
-            "folder": pending.name,
-            "steps": [[write.table for write in step] for step in steps],
-            "buckets": {write.table: buckets for write, buckets in zip(everything, touched)},
-        }
+        note = {"folder": pending.name, "buckets": touched, "last": last}
         self._commits.create_text(f"{label}.json", json.dumps(note))
         self._apply(label, note, again=False)
         pending.remove()
 
+    def commit(self, label: str, *writes: Write) -> None:
+        with self.committing(label) as add:
+            add(*writes)
+
     def finish_interrupted(self) -> None:
         """Complete a commit that stopped between or during its table writes."""
         names = set(self._commits.names())
@@ -185,12 +195,14 @@ class TableStore:
 
     def _apply(self, label: str, note: dict, again: bool) -> None:
         folder = f"{self.location}/_pending/{note['folder']}"
-        for step in note["steps"]:
-            jobs = [
-                partial(self.write_table, name, f"{folder}/{name}", note["buckets"][name], again)
-                for name in step
-            ]
-            in_parallel(self.spark, *jobs)
+        jobs = {
+            name: partial(self.write_table, name, f"{folder}/{name}", buckets, again)
+            for name, buckets in note["buckets"].items()
+        }
+        last_job = jobs.pop(note["last"], None)
+        in_parallel(self.spark, *jobs.values())
+        if last_job:
+            last_job()
         self._commits.create_text(f"{label}.done", "")
 
     def _prepare(self, write: Write, pending: Folder) -> list[int] | None:
@@ -232,7 +244,7 @@ class TableStore:
         clause = f"LOCATION {_text_literal(wanted)}" if wanted else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} {clause}")
         described = self.spark.catalog.getDatabase(quoted(self.schema))
-        folder = Folder(self.spark, described.locationUri)
+        folder = Folder(self.spark, unquote(described.locationUri))
         if wanted and wanted != folder.uri:
             raise ValueError(f"schema {self.schema} lies in {folder.uri}, not in {wanted}")
         return folder

@@ -77,7 +77,7 @@ class Warehouse(TableStore):
         return import_marks(staged.select(*columns).union(logged.select(*columns)))
 
     def staging_write(self, rows: DataFrame, libraries: DataFrame) -> Write:
-        """The write that makes ``rows`` the staging of ``libraries``.
+        """The write that makes the distinct ``rows`` the staging of ``libraries``.
 
         Each further key of the rows gets a text column. A key that cannot, because the table is
         full or the name is taken, stays in ``other_tags``.
@@ -95,4 +95,5 @@ class Warehouse(TableStore):
         usable = {name.upper(): name for name, _ in reversed(unseen.collect()) if "${" not in name}
         added = sorted(name for folded, name in usable.items() if folded not in taken)
         self.add_text_columns("staged_tracks", added)
-        return Write("staged_tracks", widen(rows, further + added), libraries.select("library_id"))
+        staged = widen(rows.distinct(), further + added)
+        return Write("staged_tracks", staged, replacing=libraries.select("library_id"))

@@ -51,6 +51,6 @@ def start_upkeep(
             # Even a batch that is already committed must be run, or its state is not stored.
             rows = scratch.save(batch)
             if not store.is_committed(label):
-                store.commit(label, writes_for(rows, scratch))
+                store.commit(label, *writes_for(rows, scratch))
 
     return start_batches(stream, store, name, handle, interval)
