@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from tests import messy_data
 from tests.support import write_tables
 from tracklake.operators.ranking import MAX_GROUP_ROWS_SETTING
+from tracklake.session import RECOMMENDED_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config(map=RECOMMENDED_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

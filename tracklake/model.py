@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from tracklake.operators.joins import lookup
+
 # The player's track keys that always have a staging column, all held as text.
 KNOWN_COLUMNS = (
     "track_id",
@@ -114,4 +116,4 @@ class Tables:
     def within(self, libraries: DataFrame) -> Tables:
         """The same tables, cut down to the ``library_id`` values in ``libraries``."""
         wanted = libraries.select("library_id")
-        return Tables(lambda name: self[name].join(wanted, "library_id", "left_semi"))
+        return Tables(lambda name: lookup(self[name], wanted, "library_id", "left_semi"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.models.logistic import fit_probability
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK, with_play_totals
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import checkpoint
@@ -63,4 +64,4 @@ def _with_features(tables: Tables) -> DataFrame:
         F.expr("max(last_played) AS library_last_played"),
     )
     artists = tracks.groupBy(*ARTIST_LINK).agg(F.expr("avg(counter) AS artist_counter"))
-    return tracks.join(artists, ARTIST_LINK).join(libraries, "library_id")
+    return lookup(lookup(tracks, artists, ARTIST_LINK), libraries, "library_id")

@@ -9,6 +9,7 @@ from tracklake.functions.times import month_index
 from tracklake.model import Tables
 from tracklake.models.logistic import fit_probability
 from tracklake.operators.charts import monthly_play_counts
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK
 from tracklake.sources.scratch import checkpoint
 
@@ -63,7 +64,7 @@ def _cases(tables: Tables, first_month: int, last_month: int) -> DataFrame:
         F.expr("sum(last_quarter) AS library_last_quarter"),
         F.expr("sum(last_month) AS library_last_month"),
     )
-    return tracks.join(libraries, ["library_id", "asked_for"]).selectExpr(
+    return lookup(tracks, libraries, ["library_id", "asked_for"]).selectExpr(
         "library_id",
         "itunes_id",
         "asked_for",

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import lookup
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import checkpoint
 
@@ -27,7 +28,7 @@ def cluster_tastes(staged: DataFrame, clusters: int = 6, restarts: int = 3) -> D
         F.expr("sum(count) AS tracks"), F.expr("min_by(genre, struct(-count, genre)) AS top_genre")
     )
     shares = checkpoint(
-        counts.join(libraries, "library_id").withColumn("share", F.expr("count / tracks"))
+        lookup(counts, libraries, "library_id").withColumn("share", F.expr("count / tracks"))
     )
     labels = _labels(shares, clusters, restarts)
 
@@ -42,10 +43,10 @@ def cluster_tastes(staged: DataFrame, clusters: int = 6, restarts: int = 3) -> D
     origins = means.groupBy("cluster").agg(F.expr("sum(mean * mean) AS from_origin"))
     library = ["library_id", "tracks", "top_genre", "cluster"]
     return (
-        members.join(means, ["cluster", "genre"])
+        lookup(members, means, ["cluster", "genre"])
         .groupBy(*library)
         .agg(F.expr("sum(share * (share - 2 * mean)) AS own"))
-        .join(origins, "cluster")
+        .transform(lookup, origins, "cluster")
         .selectExpr(*library, "greatest(from_origin + own, 0D) AS distance")
     )
 

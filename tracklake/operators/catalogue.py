@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.operators.ids import assign_ids
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK
 from tracklake.operators.snapshots import TURN
 from tracklake.session import in_parallel
@@ -47,7 +48,7 @@ class ShownAlbums:
     def created(self, snapshots: DataFrame) -> DataFrame:
         """The albums that ``snapshots`` add, each dated by the first of them that shows it."""
         return (
-            self.missing.join(snapshots, TURN, "left_semi")
+            lookup(self.missing, snapshots, TURN, "left_semi")
             .groupBy(*ALBUM_KEY)
             .agg(F.expr("min_by(year, turn) AS release_year"))
         )
@@ -78,4 +79,4 @@ def new_artists_and_albums(
         .groupBy(*ARTIST_KEY)
         .agg(F.expr("min(artist_id) AS artist_id"))
     )
-    return artists, albums.join(artist_ids, ARTIST_KEY)
+    return artists, lookup(albums, artist_ids, ARTIST_KEY)

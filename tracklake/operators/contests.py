@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.operators.catalogue import ShownAlbums
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID
 from tracklake.operators.matching import (
     NATURAL_KEY,
@@ -78,22 +79,22 @@ def settle_contests(
             # are stale and which year a new album gets, so the rows are then worked out again.
             due = _due_rows(contested, albums, _with_statuses(steps, refused), step)
             due = scratch.save(due) if step < last_step else due
-        tracks = tracks.join(steps.where(f"step = {step}"), "library_id", "left_semi")
+        tracks = lookup(tracks, steps.where(f"step = {step}"), "library_id", "left_semi")
         moved = reassign_tracks(tracks, due.where(f"step = {step}"), literal)
         moved = history.save(moved.selectExpr("*", f"{step}L AS step"))
 
-        clashing = moved.where("clash").select(*_STEP)
+        clashing = moved.where("clash").select(*_STEP).distinct()
         if step == last_step:
-            refused = refused.union(clashing.distinct())
-        elif clashing.isEmpty():
+            refused = refused.union(clashing)
+        elif moved.where("clash").isEmpty():
             tracks = moved.select(*tracks.columns)
         else:
             refused, unmoved = in_parallel(
                 scratch.spark,
-                partial(scratch.save, refused.union(clashing.distinct())),
-                partial(scratch.save, tracks.join(clashing, "library_id", "left_semi")),
+                partial(scratch.save, refused.union(clashing)),
+                partial(scratch.save, lookup(tracks, clashing, "library_id", "left_semi")),
             )
-            accepted = moved.join(refused, _STEP, "left_anti")
+            accepted = lookup(moved, refused, _STEP, "left_anti")
             tracks, due = accepted.select(*unmoved.columns).union(unmoved), None
 
     queue = scratch.save(_with_statuses(steps, refused))
@@ -117,7 +118,7 @@ def _contested(stored: Tables, rows: DataFrame, literal: bool) -> DataFrame:
     holders = claims.select(*EXTERNAL_ID, key.alias("key")).distinct()
     shared_keys = holders.groupBy("key").count().where("count > 1")
     stored_twice = stored.track.groupBy(*EXTERNAL_ID).count().where("count > 1")
-    ids = holders.join(shared_keys, "key", "left_semi").select(*EXTERNAL_ID)
+    ids = lookup(holders, shared_keys, "key", "left_semi").select(*EXTERNAL_ID)
     ids = ids.union(stored_twice.select(*EXTERNAL_ID))
     return claims.join(ids, EXTERNAL_ID, "left_semi").distinct()
 
@@ -170,12 +171,12 @@ def _due_rows(contested: DataFrame, albums: ShownAlbums, queue: DataFrame, step:
     """The contested rows of the snapshots that lead ``step`` and the steps after it."""
     imported = queue.where("status = 'imported'")
     leading = imported.where(f"leads AND step >= {step}").select(*TURN, "step")
-    return with_album_fit(contested.join(leading, TURN), albums.years(imported))
+    return with_album_fit(lookup(contested, leading, TURN), albums.years(imported))
 
 
 def _handovers(contested: DataFrame, history: DataFrame, queue: DataFrame) -> DataFrame:
     leading = queue.where("status = 'imported' AND leads").select(*_STEP, "turn")
-    moves = history.where("NOT former_id <=> itunes_id").join(leading, _STEP)
+    moves = lookup(history.where("NOT former_id <=> itunes_id"), leading, _STEP)
     gained = moves.select(*EXTERNAL_ID, "turn", *OWNER)
     lost = moves.where("former_id IS NOT NULL").selectExpr(
         "former_id AS itunes_id", "library_id", "turn"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import lookup
 from tracklake.sources.scratch import Scratch
 
 
@@ -28,7 +29,7 @@ def linked_groups(
         .agg(F.expr("min(child) AS parent"), F.expr("max(child) AS highest"))
         .where("parent < highest")
     )
-    links = linking.join(lowest, [*scope, "key"]).where("child <> parent")
+    links = lookup(linking, lowest, [*scope, "key"]).where("child <> parent")
     edges = scratch.save(links.select(*scope, "child", "parent").distinct())
     while not _is_flat(edges, scope):
         edges = scratch.save(_small_star(_large_star(edges, scope), scope))
@@ -54,7 +55,7 @@ def _lowest_parents(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node's children to its lowest parent."""
     above = _lowest_parents(edges, scope).withColumnRenamed("child", "parent")
-    return edges.join(above, [*scope, "parent"], "left").selectExpr(
+    return lookup(edges, above, [*scope, "parent"], "left").selectExpr(
         *scope, "child", "coalesce(lowest, parent) AS parent"
     )
 
@@ -62,7 +63,7 @@ def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node, and its other parents, to its lowest parent."""
     return (
-        edges.join(_lowest_parents(edges, scope), [*scope, "child"])
+        lookup(edges, _lowest_parents(edges, scope), [*scope, "child"])
         .selectExpr(*scope, "if(parent = lowest, child, parent) AS child", "lowest AS parent")
         .distinct()
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.tags import tag_value
 from tracklake.model import KNOWN_COLUMNS
 from tracklake.operators.graphs import linked_groups
+from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_rows
 from tracklake.operators.staging import music_rows
 from tracklake.sources.scratch import Scratch, checkpoint
@@ -63,7 +64,7 @@ def change_feed(rows: DataFrame) -> DataFrame:
     )
     # A sighting gives the change that led to it, and the removal that follows it.
     return (
-        compared.join(snapshot_calendar(rows), _SNAPSHOT)
+        lookup(compared, snapshot_calendar(rows), _SNAPSHOT)
         .selectExpr(
             *_TRACK,
             """stack(2,
@@ -86,7 +87,7 @@ def tag_versions(rows: DataFrame, tags: Sequence[str] = VERSIONED_TAGS) -> DataF
     starts_at = F.when(~earlier.eqNullSafe(unchanged), F.col("snapshot_at"))
     return (
         sightings(rows, tags)
-        .join(snapshot_calendar(rows), _SNAPSHOT)
+        .transform(lookup, snapshot_calendar(rows), _SNAPSHOT)
         .withColumn("starts_at", starts_at)
         .withColumn("valid_from", F.max("starts_at").over(_life_of_track()))
         .groupBy(*_TRACK, "valid_from", *tags)
@@ -141,7 +142,7 @@ def identity_chains(rows: DataFrame, staged: DataFrame) -> DataFrame:
     with Scratch(rows.sparkSession) as scratch:
         ids = checkpoint(linked_groups(scratch.save(keyed), "persistent_id", scratch, ["library_id"]))
     sizes = ids.groupBy("library_id", "root").count()
-    return ids.join(sizes, ["library_id", "root"]).selectExpr(
+    return lookup(ids, sizes, ["library_id", "root"]).selectExpr(
         *_TRACK, "root AS chain_id", "count AS chain_size"
     )
 

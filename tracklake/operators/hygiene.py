@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.names import folded_spelling
 from tracklake.functions.tags import tag_value
 from tracklake.model import Tables
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK, EXTERNAL_ID, with_play_totals
 from tracklake.operators.ranking import number_rows
 from tracklake.sources.scratch import checkpoint
@@ -25,12 +26,12 @@ def surplus_copies(staged: DataFrame) -> DataFrame:
         "struct(-cast(play_count AS bigint), persistent_id IS NULL, persistent_id, track_id)"
     )
     held_twice = rows.groupBy(*song).count().where("count > 1")
-    copies = checkpoint(rows.join(held_twice, song, "left_semi").withColumn("merit", best_first))
+    copies = checkpoint(lookup(rows, held_twice, song, "left_semi").withColumn("merit", best_first))
     kept = copies.groupBy(*song).agg(F.expr("min_by(track_id, merit) AS kept_track_id"))
     return (
         number_rows(copies, song, ["merit"], "copy_rank")
         .where("copy_rank > 1")
-        .join(kept, song)
+        .transform(lookup, kept, song)
         .select(
             "library_id", "track_id", "persistent_id", "play_count", "copy_rank", "kept_track_id"
         )
@@ -84,7 +85,7 @@ def spelling_variants(tables: Tables) -> DataFrame:
         F.expr("count(*) AS spellings"),
         F.expr("min_by(artist_name, struct(-tracks, artist_name)) AS preferred_name"),
     )
-    return artists.join(groups.where("spellings > 1"), name).select(
+    return lookup(artists, groups.where("spellings > 1"), name).select(
         "artist_id",
         "library_id",
         "artist_name",

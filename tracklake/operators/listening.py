@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.times import seconds_between, time_slot
 from tracklake.model import Tables
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import ALBUM_LINK, TRACK_LINK, credited_tracks
 from tracklake.operators.ranking import fold_earlier, has_hot_group, top_rows
 from tracklake.sources.scratch import checkpoint
@@ -73,7 +74,7 @@ def describe_sessions(tables: Tables, gap_seconds: int = SESSION_GAP_SECONDS) ->
     session = ["library_id", "session_number"]
     return (
         heard.withColumn("slot", time_slot("played_at", gap_seconds))
-        .join(slots.select(*session, "slot"), ["library_id", "slot"])
+        .transform(lookup, slots.select(*session, "slot"), ["library_id", "slot"])
         .groupBy(*session, "artist_id")
         .agg(
             F.expr("min(struct(played_at, play_id, itunes_id)) AS opening"),
@@ -122,7 +123,7 @@ def transition_counts(tables: Tables, gap_seconds: int = SESSION_GAP_SECONDS) ->
 def transition_shares(counts: DataFrame) -> DataFrame:
     """Add each transition's ``share`` of all those out of its track."""
     outgoing = counts.groupBy(*TRACK_LINK).agg(F.expr("sum(transitions) AS outgoing"))
-    return counts.join(outgoing, TRACK_LINK).selectExpr(
+    return lookup(counts, outgoing, TRACK_LINK).selectExpr(
         *counts.columns, "transitions / outgoing AS share"
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.times import time_text
 from tracklake.model import Tables
 from tracklake.operators.catalogue import ALBUM_KEY
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, described_tracks
 
 # What a row overwrites in the track that takes it, nulls and lower counts included.
@@ -58,7 +59,7 @@ def held_tracks(stored: Tables) -> DataFrame:
 
 def with_album_fit(rows: DataFrame, albums: DataFrame) -> DataFrame:
     """Add the album's columns and ``fits_album``: only a row with its year may found a track."""
-    return rows.join(albums, ALBUM_KEY).withColumn("fits_album", F.expr("year <=> release_year"))
+    return lookup(rows, albums, ALBUM_KEY).selectExpr("*", "year <=> release_year AS fits_album")
 
 
 def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -> DataFrame:
@@ -78,7 +79,7 @@ def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -
         in_use = pairs.where("held IS NOT NULL").selectExpr("library_id", names, "true AS in_use")
         settled = (
             settled.selectExpr("*", names)
-            .join(in_use.distinct(), ["library_id", "names"], "left")
+            .transform(lookup, in_use.distinct(), ["library_id", "names"], "left")
             .where("holders > 0 OR in_use IS NULL")
         )
     founded_ref = new_track_ref("best_fitting.snapshot_at", "best_fitting.itunes_id")
@@ -115,7 +116,7 @@ def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
     )
     others = (
         pairs.where("held IS NULL")
-        .join(_settle_by_key(pairs), _KEY)
+        .transform(lookup, _settle_by_key(pairs), _KEY)
         .withColumn("outcome", outcome)
         .withColumn("stored_id", F.expr("if(outcome = 'by_key', unmatched_id, NULL)"))
     )
@@ -127,7 +128,7 @@ def overwritten_values(tracks: DataFrame, rows: DataFrame) -> DataFrame:
     pairs = _pair_by_id(tracks, rows.selectExpr("library_id", *TRACK_VALUES, "true AS fits_album"))
     by_key = (
         pairs.where("sent IS NULL")
-        .join(_settle_by_key(pairs.where("held IS NULL")), _KEY)
+        .transform(lookup, _settle_by_key(pairs.where("held IS NULL")), _KEY)
         .selectExpr("library_id", "held", "best AS sent")
     )
     updates = pairs.where("held IS NOT NULL AND sent IS NOT NULL").select(*by_key.columns)

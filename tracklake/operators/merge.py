@@ -16,6 +16,7 @@ from tracklake.model import Tables
 from tracklake.operators.catalogue import new_artists_and_albums
 from tracklake.operators.contests import Settlement
 from tracklake.operators.ids import assign_ids
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, TRACK_LINK
 from tracklake.operators.matching import OWNER, new_track_ref, with_album_fit, with_owner
 from tracklake.operators.snapshots import SNAPSHOT, TURN
@@ -61,7 +62,7 @@ def merge_rows(
     affected = stored.within(imported)
     artists, albums = new_artists_and_albums(stored, settlement.albums.created(imported), scratch)
     linked = with_album_fit(
-        rows.join(imported, TURN, "left_semi"), settlement.albums.stored.unionByName(albums)
+        lookup(rows, imported, TURN, "left_semi"), settlement.albums.stored.unionByName(albums)
     )
     placed = scratch.save(_place_rows(linked, affected.track, settlement.handovers))
 
@@ -149,7 +150,7 @@ def _new_plays(taken: DataFrame, stored: Tables, imported: DataFrame, literal: b
     first_imports = imported.groupBy("library_id").agg(F.expr("min(snapshot_at) AS snapshot_at"))
     left_as_stored = (
         with_owner(stored.track)
-        .join(first_imports, "library_id")
+        .transform(lookup, first_imports, "library_id")
         .join(taken, [*TRACK_LINK, "snapshot_at"], "left_anti")
     )
     columns = [*_TRACK_REF, "track_id", "last_played", "snapshot_at"]
@@ -161,6 +162,6 @@ def _new_plays(taken: DataFrame, stored: Tables, imported: DataFrame, literal: b
     if not literal:
         return unrecorded_plays(seen, stored.play)
     instant = ["played_at", "library_id"]
-    unblocked = seen.join(stored.play.select(*instant).distinct(), instant, "left_anti")
+    unblocked = lookup(seen, stored.play.select(*instant).distinct(), instant, "left_anti")
     first_seen = unblocked.groupBy(*instant).agg(F.expr("min(seen_at) AS seen_at"))
-    return unblocked.join(first_seen, [*instant, "seen_at"], "left_semi")
+    return lookup(unblocked, first_seen, [*instant, "seen_at"], "left_semi")

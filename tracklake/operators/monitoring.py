@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.tags import is_music
 from tracklake.functions.times import seconds_between
+from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import fold_earlier
 from tracklake.sources.scratch import checkpoint
 
@@ -21,7 +22,7 @@ def file_arrivals(parsed: DataFrame, marks: DataFrame) -> DataFrame:
     arrival = ["received_at", "file_id"]
     return (
         fold_earlier(files, ["library_id"], arrival, "sent_before", F.max, F.col("snapshot_at"))
-        .join(marks, "library_id", "left")
+        .transform(lookup, marks, "library_id", "left")
         .selectExpr(
             "file_id",
             "library_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK
 from tracklake.operators.listening import transition_counts, transition_shares
 from tracklake.sources.scratch import Scratch, checkpoint
@@ -32,7 +33,7 @@ def radio_scores(tables: Tables, steps: int = 20, damping: float = 0.85) -> Data
         walkers = moves.where("at_start").selectExpr(*_PLACE, "1D AS mass").distinct()
         for step in range(1, steps + 1):
             walkers = (
-                walkers.join(moves, _PLACE)
+                lookup(moves, walkers, _PLACE)
                 .groupBy(*_NEXT_PLACE)
                 .agg(F.expr("sum(mass * chance)"))
                 .toDF(*_PLACE, "mass")
@@ -43,7 +44,7 @@ def radio_scores(tables: Tables, steps: int = 20, damping: float = 0.85) -> Data
         starting = walkers.where("at_start").selectExpr("library_id", "mass AS starting")
         return checkpoint(
             tracks.join(walkers.where("NOT at_start"), TRACK_LINK, "left")
-            .join(starting, "library_id")
+            .transform(lookup, starting, "library_id")
             .selectExpr("library_id", "itunes_id", "coalesce(mass, 0) + starting * weight AS score")
         )
 
@@ -52,7 +53,7 @@ def _with_start_weight(tracks: DataFrame) -> DataFrame:
     sizes = tracks.groupBy("library_id").agg(
         F.expr("count(*) AS held"), F.expr("count_if(loved) AS favourites")
     )
-    return tracks.join(sizes, "library_id").selectExpr(
+    return lookup(tracks, sizes, "library_id").selectExpr(
         *TRACK_LINK,
         "itunes_id",
         "CASE WHEN favourites = 0 THEN 1 / held WHEN loved THEN 1 / favourites ELSE 0 END AS weight",
@@ -74,7 +75,7 @@ def _moves(tracks: DataFrame, transitions: DataFrame, damping: float) -> DataFra
     from_tracks = onward.unionByName(back)
     # Starting takes no step, so from the start a walker moves as from the track that it starts on.
     from_start = (
-        from_tracks.join(tracks.where("weight > 0"), TRACK_LINK)
+        lookup(from_tracks, tracks.where("weight > 0"), TRACK_LINK)
         .groupBy(*_NEXT_PLACE)
         .agg(F.expr("sum(weight * chance) AS chance"))
         .selectExpr("*", "true AS at_start", "0L AS track_id")

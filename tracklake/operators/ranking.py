@@ -17,6 +17,9 @@ from tracklake.sources.scratch import checkpoint
 MAX_GROUP_ROWS_SETTING = "spark.tracklake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Slices are dealt to tasks by hash, which is only even if there are several for each.
+_SLICES_PER_TASK = 8
+
 Order = Sequence[Column | str]
 
 
@@ -75,9 +78,10 @@ def fold_earlier(
     if not (has_hot_group(rows, keys) if hot is None else hot):
         return rows.withColumn(name, fold(value).over(_earlier(keys, order)))
 
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the slices are fixed before anything depends on them.
     sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order)
+        rows.repartitionByRange(slices, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns(
             {

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.names import match_key
 from tracklake.model import Tables
 from tracklake.operators.graphs import linked_groups
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK, described_tracks
 from tracklake.operators.ranking import first_rows
 from tracklake.sources.scratch import Scratch, checkpoint
@@ -50,7 +51,7 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
         spellings, ["recording_id"], [F.isnull("artist_name"), F.desc("count"), *track[-2:]]
     ).selectExpr("recording_id", "artist_name AS recording_artist", "track_name AS recording_title")
     reach = matched.groupBy("recording_id").agg(F.expr("count(DISTINCT library_id) AS libraries"))
-    return matched.join(usual.join(reach, "recording_id"), "recording_id").select(
+    return lookup(matched, usual.join(reach, "recording_id"), "recording_id").select(
         *track, "recording_id", "recording_artist", "recording_title", "libraries"
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK, credited_tracks
 from tracklake.operators.ranking import top_rows
 from tracklake.session import shuffle_partitions
@@ -40,7 +41,7 @@ def artist_neighbours(
             .select("library_id", "artist_name")
             .distinct()
         )
-        sized = listens.join(_library_sizes(listens), "library_id")
+        sized = lookup(listens, _library_sizes(listens), "library_id")
         artists = scratch.save(_coded_artists(sized, min_shared, codes_per_task))
 
         members = sized.where("bit = 0").join(artists, "artist_name")
@@ -101,7 +102,7 @@ def _library_lists(members: DataFrame, codes_per_list: int) -> DataFrame:
     )
     return (
         members.selectExpr("*", f"explode(sequence(0L, {parts} - 1)) AS part")
-        .join(lists, ["library_id", "part"])
+        .transform(lookup, lists, ["library_id", "part"])
         .selectExpr("code", "shards", "partners", "1 AS weight")
     )
 
@@ -121,7 +122,7 @@ def _large_library_lists(artists: DataFrame, limit: int, min_shared: int) -> Dat
     )
     best = top_rows(offers, ["mask"], [F.desc("overlap"), "code"], limit + 1)
     lists = best.groupBy("mask").agg(F.expr("collect_list(code) AS partners"))
-    return in_large.join(lists, "mask").selectExpr("code", "shards", "partners", "0 AS weight")
+    return lookup(in_large, lists, "mask").selectExpr("code", "shards", "partners", "0 AS weight")
 
 
 def _count_partners(lists: DataFrame) -> DataFrame:

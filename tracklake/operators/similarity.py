@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import credited_tracks
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch, checkpoint
@@ -61,7 +62,7 @@ def _with_original(hashed: DataFrame) -> DataFrame:
     )
     same = ["songs", "fingerprint"]
     originals = contents.groupBy(*same).agg(F.expr("min(library_id) AS original"))
-    return contents.join(originals, same).drop("fingerprint")
+    return lookup(contents, originals, same).drop("fingerprint")
 
 
 def _band_buckets(hashed: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
@@ -83,7 +84,7 @@ def _candidates(buckets: DataFrame, min_similarity: float, libraries_per_block:
         .where("count > 1")
         .selectExpr("bucket", f"count div {libraries_per_block} + 1 AS blocks")
     )
-    members = buckets.join(shared, "bucket")
+    members = lookup(buckets, shared, "bucket")
     others = members.selectExpr(
         "bucket",
         "explode(sequence(0L, blocks - 1)) AS block",

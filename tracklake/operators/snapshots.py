@@ -18,6 +18,7 @@ from tracklake.model import (
     LATEST_RELEASE_YEAR,
     MAX_ID_LENGTH,
 )
+from tracklake.operators.joins import lookup
 from tracklake.operators.staging import music_rows, typed_music
 from tracklake.sources.scratch import Scratch
 
@@ -50,7 +51,7 @@ class Delivery:
         """The music rows of ``snapshots``, still as text and with their repeats."""
         return (
             music_rows(self.rows)
-            .join(snapshots, SNAPSHOT, "left_semi")
+            .transform(lookup, snapshots, SNAPSHOT, "left_semi")
             .select("library_id", "snapshot_at", "track_key", *KNOWN_COLUMNS, "other_tags")
         )
 
@@ -113,7 +114,7 @@ def rows_with_shared_ids(rows: DataFrame, snapshot: Sequence[str], row_key: str)
         .agg(F.expr(f"min(xxhash64({row_key})) <> max(xxhash64({row_key})) AS is_shared"))
         .where("is_shared")
     )
-    return identified.join(shared, ["itunes_id", *snapshot], "left_semi")
+    return lookup(identified, shared, ["itunes_id", *snapshot], "left_semi")
 
 
 def constraint_violations(
@@ -143,7 +144,7 @@ def constraint_violations(
     bad_years = rows.groupBy(*album).agg(F.expr("max(year) AS year")).where(out_of_range)
     misdated = (
         rows.where(out_of_range)
-        .join(bad_years, [*album, "year"], "left_semi")
+        .transform(lookup, bad_years, [*album, "year"], "left_semi")
         .withColumn("rule", F.lit("year_range"))
     )
     columns = [*snapshot, row_key, "rule", "itunes_id AS persistent_id"]
@@ -170,7 +171,7 @@ class Admission:
         self._queued = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
         turns = self.candidates().select(*SNAPSHOT, "turn")
         self.rows = scratch.save(
-            typed_music(delivery.rows.join(turns, SNAPSHOT), [*SNAPSHOT, "turn", "track_key"])
+            typed_music(lookup(delivery.rows, turns, SNAPSHOT), [*SNAPSHOT, "turn", "track_key"])
         )
 
     @cached_property
@@ -187,7 +188,7 @@ class Admission:
         return self._queued.where("turn IS NOT NULL")
 
     def valid_rows(self) -> DataFrame:
-        return self.rows.join(self.violations, SNAPSHOT, "left_anti")
+        return lookup(self.rows, self.violations.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
 
 
 def refuse(queue: DataFrame, offenders: DataFrame, status: str) -> DataFrame:

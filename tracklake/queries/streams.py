@@ -40,10 +40,10 @@ def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, live_tables.STAGING_TABLES, table_path(data_dir, "snapshot_tracks"))
     rows = stream_table(spark, data_dir, "snapshot_tracks")
     live_tables.start_staging(rows, store).awaitTermination()
-    return store.read("staged_tracks").select(*_STAGED_COLUMNS)
+    return store.read("staged_tracks").select(*STAGED_COLUMNS)
 
 
-_STAGED_COLUMNS = (
+STAGED_COLUMNS = (
     "library_id",
     "track_id",
     "snapshot_at",
@@ -58,7 +58,7 @@ _STAGED_COLUMNS = (
 )
 
 STREAM_STAGING_SQL = f"""
-SELECT {", ".join(_STAGED_COLUMNS)}
+SELECT {", ".join(STAGED_COLUMNS)}
 FROM {MUSIC_ROWS_SQL}
 SEMI JOIN (SELECT library_id, max(snapshot_at) AS snapshot_at FROM snapshot_tracks GROUP BY ALL)
     USING (library_id, snapshot_at)

@@ -10,8 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Split a skewed join even when that costs a later shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An import runs more distinct stages than Spark's default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The play feeds keep a state row per play, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -24,6 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import lookup
 from tracklake.session import in_parallel
 from tracklake.sources.folders import Folder, OwnFolder
 
@@ -110,7 +111,8 @@ class TableStore:
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, reading only the buckets of its libraries."""
-        return self.read_buckets(name, self.buckets_of(keys)).join(keys, keys.columns, "left_semi")
+        stored = self.read_buckets(name, self.buckets_of(keys))
+        return lookup(stored, keys, keys.columns, "left_semi")
 
     def buckets_of(self, libraries: DataFrame) -> list[int]:
         if self.buckets == 1:
@@ -211,7 +213,7 @@ class TableStore:
             buckets = self.buckets_of(write.replacing)
             stored = self.read_buckets(write.table, buckets)
             rows = rows.unionByName(
-                stored.join(write.replacing, write.replacing.columns, "left_anti")
+                lookup(stored, write.replacing, write.replacing.columns, "left_anti")
             )
         partition = self._specs[write.table].partition
         self._clustered(write.table, rows).write.parquet(

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklake.model import KNOWN_COLUMNS, SCHEMAS, Tables
 from tracklake.operators import charts, listening
 from tracklake.operators.charts import MONTH, ChartRules
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK
 from tracklake.operators.staging import music_rows
 from tracklake.sources.scratch import Scratch
@@ -46,7 +47,7 @@ def start_staging(
         staged = (
             store.read_matching("staged_tracks", newest)
             .select(*columns)
-            .unionByName(music_rows(rows).join(newest, snapshot, "left_semi"))
+            .unionByName(lookup(music_rows(rows), newest, snapshot, "left_semi"))
             .distinct()
         )
         libraries = newest.select("library_id")
@@ -117,26 +118,37 @@ def start_daily_listening(
 ) -> StreamingQuery:
     """Keep ``daily_listening`` up to date. Plays of one track at one instant are one listen.
 
-    A stream cannot count distinct values, so a track's first play of a day is found by dropping
-    duplicates and is then summed like the listens are.
+    The stream's state only tells which plays are new listens, and which are their track's first of
+    the day. Each batch adds those to the totals in the table.
     """
-    heard = plays.join(tracks.select(*TRACK_LINK, "length"), TRACK_LINK).selectExpr(
-        *TRACK_LINK, "played_at", "cast(played_at AS date) AS play_day", "length"
-    )
     day = ["library_id", "play_day"]
-    listens = heard.dropDuplicates([*TRACK_LINK, "played_at"])
-    first_of_day = heard.dropDuplicates([*TRACK_LINK, "play_day"])
-    totals = (
-        listens.selectExpr(*day, "1 AS listens", "0 AS tracks", "length AS listened_ms")
-        .union(first_of_day.selectExpr(*day, "0", "1", "0L"))
-        .groupBy(*day)
-        .agg(*(F.sum(total).alias(total) for total in ("listens", "tracks", "listened_ms")))
+    heard = plays.where("track_id IS NOT NULL").selectExpr(
+        "track_id", "library_id", "cast(played_at AS date) AS play_day", "played_at"
     )
+    listens = heard.dropDuplicates().selectExpr("track_id", *day, "true AS is_listen")
+    first_of_day = heard.drop("played_at").dropDuplicates().selectExpr("*", "false AS is_listen")
 
-    def writes_for(changed: DataFrame, _: Scratch) -> list[Write]:
-        return [Write("daily_listening", changed, replacing=changed.select(*day))]
+    def writes_for(news: DataFrame, scratch: Scratch) -> list[Write]:
+        added = scratch.save(
+            news.join(tracks, TRACK_LINK)
+            .groupBy(*day)
+            .agg(
+                F.expr("count_if(is_listen) AS listens"),
+                F.expr("count_if(NOT is_listen) AS tracks"),
+                F.expr("sum(if(is_listen, length, 0)) AS listened_ms"),
+            )
+        )
+        days = added.select(*day)
+        totals = (
+            store.read_matching("daily_listening", days)
+            .select(*added.columns)
+            .union(added)
+            .groupBy(*day)
+            .agg(*(F.sum(total).alias(total) for total in ("listens", "tracks", "listened_ms")))
+        )
+        return [Write("daily_listening", totals, replacing=days)]
 
-    return start_upkeep(totals, store, "daily", writes_for, interval)
+    return start_upkeep(listens.union(first_of_day), store, "daily", writes_for, interval)
 
 
 SESSION_TABLES = (
