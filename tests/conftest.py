@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import messy_data
 from tests.support import write_tables
-from tracklake.operators.ranking import MAX_GROUP_ROWS_SETTING
+from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
 from tracklake.session import RECOMMENDED_SETTINGS
 
 

@@ -77,6 +77,39 @@ def build(seed=0):
     return tables
 
 
+def drifting_snapshots(libraries, polls, tracks=12, seed=0):
+    """Rows of ``snapshot_tracks`` in which each poll changes only a little, as real ones do."""
+    chance = random.Random(seed)
+    numbers = itertools.count()
+
+    def edit():
+        return chance.choice(
+            [
+                {"persistent_id": f"P{next(numbers)}"},
+                {"name": f"Song {chance.randrange(4 * tracks)}"},
+                {"album": chance.choice(ALBUMS)},
+                {"year": chance.choice(["2001", "2002"])},
+                {"track_number": chance.choice(["1", "2"])},
+                {"play_count": str(chance.randrange(4))},
+                {"play_date_utc": None},
+                *[{"play_date_utc": str(_moment(chance))}] * 6,
+            ]
+        )
+
+    rows = []
+    for library in range(libraries):
+        held = [track_row(f"P{next(numbers)}", f"Song {n}") | edit() for n in range(tracks)]
+        for poll in range(polls):
+            held = [row | edit() if chance.random() < 0.2 else row for row in held]
+            shown = [row for row in held if chance.random() < 0.9]
+            shown += [track_row("BAD", bpm="fast")] * (chance.random() < 0.1)
+            taken = STAGED_AT + timedelta(hours=2 * poll)
+            stamp = {"library_id": f"lib{library}", "snapshot_at": taken, "received_at": taken}
+            shown = [row | stamp | {"track_id": str(n)} for n, row in enumerate(shown)]
+            rows += shown + shown[: chance.choice([0, 0, 3])]
+    return rows
+
+
 def track_row(persistent_id, name="Song", **tags):
     """A clean music row."""
     row = {"track_id": "1", "artist": "Ana", "album": "One", "year": "2001", "total_time": "1000"}

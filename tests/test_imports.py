@@ -4,8 +4,8 @@ from functools import partial
 import pytest
 
 from tests import brute_force
-from tests.messy_data import library_xml, track_row
-from tests.support import assert_same_rows, at, frame
+from tests.messy_data import drifting_snapshots, library_xml, track_row
+from tests.support import assert_same_rows, at, frame, write_tables
 from tests.warehouses import (
     assert_holds,
     assert_same_contents,
@@ -16,6 +16,7 @@ from tests.warehouses import (
     pending,
     staged_columns,
 )
+from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
 from tracklake.operators.snapshots import ImportOrder
 from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.imports import (
@@ -31,9 +32,11 @@ from tracklake.sources import warehouse as warehouse_module
 
 
 @pytest.mark.parametrize("literal", [False, True])
+@pytest.mark.parametrize("ids_per_task", [1000, 3], ids=["in tasks", "mostly in joins"])
 def test_a_backlog_equals_importing_its_snapshots_one_by_one(
-    spark, tmp_path, messy, messy_dir, literal
+    spark, tmp_path, configure, messy, messy_dir, ids_per_task, literal
 ):
+    configure({MAX_GROUP_ROWS_SETTING: ids_per_task})
     warehouse = open_warehouse(spark, tmp_path, messy_dir)
     rows = frame(spark, "snapshot_tracks", messy["snapshot_tracks"])
     run = import_rows(warehouse, rows, ImportOrder.BY_TIME, replace(RULES, literal=literal))
@@ -46,6 +49,36 @@ def test_a_backlog_equals_importing_its_snapshots_one_by_one(
     assert_holds(warehouse, libraries, messy)
 
 
+@pytest.mark.parametrize("literal", [(False, False), (True, False), (False, True)], ids=str)
+def test_a_long_history_may_be_imported_in_two_runs_under_either_rule(spark, tmp_path, literal):
+    rows = drifting_snapshots(libraries=150, polls=12) + [
+        row | {"library_id": "old"} for row in drifting_snapshots(libraries=1, polls=300, tracks=40)
+    ]
+    warehouse, libraries = open_warehouse(spark, tmp_path), brute_force.stored_libraries({})
+    halfway = at("2019-03-10 14:00:00")
+    for sent, is_literal in zip([[r for r in rows if r["snapshot_at"] < halfway], rows], literal):
+        table, rules = frame(spark, "snapshot_tracks", sent), replace(RULES, literal=is_literal)
+        run = import_rows(warehouse, table, ImportOrder.BY_TIME, rules)
+        statuses = brute_force.import_all(libraries, brute_force.row_snapshots(sent), is_literal)
+        assert set(statuses.values()) >= {"imported", "invalid", "key_clash"}
+        assert logged_statuses(run.snapshots()) == pending(statuses)
+        assert_holds(warehouse, libraries, {})
+
+
+def test_tracks_stored_under_one_external_id_are_not_lost(spark, tmp_path, messy):
+    twins = [
+        track | {"track_id": -track["track_id"], "track_name": "Twin"} for track in messy["track"][::6]
+    ]
+    stored = messy | {"track": messy["track"] + twins}
+    warehouse = open_warehouse(spark, tmp_path, write_tables(tmp_path / "stored", **stored))
+    rows = frame(spark, "snapshot_tracks", messy["snapshot_tracks"])
+    import_rows(warehouse, rows, ImportOrder.BY_TIME, RULES)
+
+    libraries = brute_force.stored_libraries(stored)
+    brute_force.import_all(libraries, brute_force.row_snapshots(messy["snapshot_tracks"]))
+    assert_holds(warehouse, libraries, stored)
+
+
 def test_the_newest_file_is_imported_and_a_second_run_changes_nothing(
     spark, tmp_path, messy, messy_dir
 ):
@@ -85,7 +118,7 @@ def test_the_newest_file_is_imported_and_a_second_run_changes_nothing(
 def test_an_archive_rebuilds_a_warehouse_even_if_the_job_is_stopped(spark, tmp_path, messy):
     inbox = deliver(tmp_path / "inbox", messy["library_files"])
     job = partial(import_inbox, inbox=inbox, order=ImportOrder.BY_TIME, rules=RULES)
-    stopped = open_warehouse(spark, tmp_path)
+    stopped = open_warehouse(spark, tmp_path, write_tables(tmp_path / "empty"))
     stop_between_writes(stopped, job, written={"play", "staged_tracks"})
     assert stopped.read("track").isEmpty() and not stopped.read("play").isEmpty()
     assert stopped.read("import_log").isEmpty()
@@ -98,6 +131,19 @@ def test_an_archive_rebuilds_a_warehouse_even_if_the_job_is_stopped(spark, tmp_p
     assert_holds(warehouse, libraries, {})
 
 
+def test_a_stopped_first_import_is_simply_run_again(spark, tmp_path, messy):
+    rows = frame(spark, "snapshot_tracks", messy["snapshot_tracks"])
+    job = partial(import_rows, snapshot_tracks=rows, rules=RULES)
+    written = {"artist", "play", "staged_tracks"}
+    stop_between_writes(open_warehouse(spark, tmp_path), job, written)
+
+    warehouse, libraries = open_warehouse(spark, tmp_path), brute_force.stored_libraries({})
+    job(warehouse)
+    snapshots = brute_force.row_snapshots(messy["snapshot_tracks"])
+    brute_force.import_all(libraries, brute_force.newest(snapshots))
+    assert_holds(warehouse, libraries, {})
+
+
 def test_tracks_are_followed_through_renames_and_new_ids(spark, tmp_path):
     def snapshot(day, *rows):
         times = {"library_id": "L", "snapshot_at": at(day), "received_at": at(day)}

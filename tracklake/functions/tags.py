@@ -72,12 +72,6 @@ def is_malformed(column: str) -> Column:
     return F.expr(_is_malformed_sql(column))
 
 
-def malformed_tags() -> Column:
-    """The names of a row's malformed columns, sorted and joined with commas."""
-    names = ", ".join(f"if({_is_malformed_sql(tag)}, '{tag}', NULL)" for tag in sorted(TYPED_TAGS))
-    return F.expr(f"concat_ws(',', {names})")
-
-
 def column_name(tag_name: Column) -> Column:
     """The column that a key fills: ``Play Date UTC`` is ``play_date_utc``."""
     return F.replace(F.lower(tag_name), F.lit(" "), F.lit("_"))

@@ -49,6 +49,10 @@ LATEST_RELEASE_YEAR = 2050
 _KNOWN_TEXT = ", ".join(f"`{column}` string" for column in KNOWN_COLUMNS)
 OTHER_TAGS = "other_tags array<struct<tag_name: string, tag_value: string>>"
 
+# What the warehouse notes about a track beyond its values: the snapshot that added it, and an
+# instant that is known to be among its plays, so that an import need not look for it again.
+TRACK_BOOKKEEPING = "first_seen_at timestamp_ntz, recorded_play timestamp_ntz"
+
 SCHEMAS = {
     "artist": "artist_id bigint, library_id string, artist_name string",
     "album": (

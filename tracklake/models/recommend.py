@@ -25,7 +25,7 @@ from tracklake.model import Tables
 from tracklake.operators.ids import assign_ids
 from tracklake.operators.links import TRACK_LINK, credited_tracks
 from tracklake.operators.ranking import top_rows
-from tracklake.session import in_parallel
+from tracklake.session import in_parallel, shuffle_partitions
 from tracklake.sources.scratch import Scratch, checkpoint
 
 # Executors then need no copy of this package.
@@ -173,7 +173,9 @@ def _score(libraries: DataFrame, block: pa.Table, size: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    return libraries.mapInArrow(score, _SCORED)
+    # A library is few bytes but much work, so its bytes must not decide the number of tasks.
+    tasks = shuffle_partitions(libraries.sparkSession)
+    return libraries.repartition(tasks, "library_id").mapInArrow(score, _SCORED)
 
 
 def _highest(scores: np.ndarray, size: int) -> np.ndarray:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators.ids import assign_ids
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK
-from tracklake.operators.snapshots import TURN
+from tracklake.operators.ranking import first_rows
+from tracklake.operators.snapshots import TURN, Admission
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
@@ -20,63 +19,79 @@ ARTIST_KEY = ["artist_name", "library_id"]
 ALBUM_KEY = ["album_name", *ARTIST_KEY]
 
 
-@dataclass(frozen=True)
-class ShownAlbums:
-    """The ``stored`` albums by ``ALBUM_KEY``, and the ``missing`` ones that snapshots show.
+def shown_artists(stored: Tables, admission: Admission, rows: DataFrame) -> DataFrame:
+    """Each artist of the admitted ``rows`` with its stored ``artist_id``, or a new one.
 
-    ``missing`` has the greatest ``year`` of an album's rows in each ``turn``.
+    Should a name be stored twice, its lowest id counts.
     """
+    new_id = admission.new_id_sql("artist_id", [stored.artist, stored.album, stored.track])
+    known = stored.artist.groupBy(*ARTIST_KEY).agg(F.expr("min(artist_id) AS stored_id"))
+    return (
+        rows.groupBy(*ARTIST_KEY)
+        .agg(F.expr("min(serial) AS serial"))
+        .join(known, ARTIST_KEY, "left")
+        .selectExpr(
+            *ARTIST_KEY,
+            f"coalesce(stored_id, {new_id}) AS artist_id",
+            "stored_id IS NULL AS is_new_artist",
+        )
+    )
+
+
+def shown_albums(stored: Tables, admission: Admission, scratch: Scratch) -> DataFrame:
+    """Each album of each ``turn``, as it would be if that turn were the first to import it.
 
-    stored: DataFrame
-    missing: DataFrame
-
-    @classmethod
-    def of(cls, stored: Tables, rows: DataFrame, scratch: Scratch) -> ShownAlbums:
-        """Should a name be stored twice, the album with the lowest id counts."""
-        named = scratch.save(
-            stored.album.join(stored.artist, ARTIST_LINK)
-            .groupBy(*ALBUM_KEY)
-            .agg(
-                F.expr("min_by(release_year, album_id) AS release_year"),
-                F.expr("min_by(artist_id, album_id) AS artist_id"),
-                F.expr("min(album_id) AS album_id"),
-            )
+    A stored album keeps its ids and its year, even a null one. A new album takes the greatest year
+    of its rows.
+    """
+    shown = admission.rows.groupBy(*ALBUM_KEY, "turn").agg(
+        F.expr("max(year) AS year"), F.expr("min(serial) AS serial")
+    )
+    artists, new_id = in_parallel(
+        scratch.spark,
+        partial(shown_artists, stored, admission, admission.rows),
+        partial(admission.new_id_sql, "album_id", [stored.album, stored.track]),
+    )
+    known = (
+        stored.album.join(stored.artist, ARTIST_LINK)
+        .groupBy(*ALBUM_KEY)
+        .agg(
+            F.expr("min(album_id) AS stored_id"),
+            F.expr("min_by(artist_id, album_id) AS stored_artist_id"),
+            F.expr("min_by(release_year, album_id) AS stored_year"),
         )
-        shown = rows.groupBy(*ALBUM_KEY, "turn").agg(F.expr("max(year) AS year"))
-        return cls(named, scratch.save(shown.join(named, ALBUM_KEY, "left_anti")))
-
-    def created(self, snapshots: DataFrame) -> DataFrame:
-        """The albums that ``snapshots`` add, each dated by the first of them that shows it."""
-        return (
-            lookup(self.missing, snapshots, TURN, "left_semi")
-            .groupBy(*ALBUM_KEY)
-            .agg(F.expr("min_by(year, turn) AS release_year"))
+    )
+    return scratch.save(
+        lookup(shown.join(known, ALBUM_KEY, "left"), artists, ARTIST_KEY).selectExpr(
+            *ALBUM_KEY,
+            "turn",
+            f"coalesce(stored_id, {new_id}) AS album_id",
+            "coalesce(stored_artist_id, artist_id) AS artist_id",
+            "if(stored_id IS NULL, year, stored_year) AS release_year",
+            "stored_id IS NULL AS is_new_album",
+            "is_new_artist",
         )
+    )
 
-    def years(self, snapshots: DataFrame) -> DataFrame:
-        """Every album's year after ``snapshots``. A stored one is never revised, even if null."""
-        return self.stored.select(*ALBUM_KEY, "release_year").union(self.created(snapshots))
 
+def imported_albums(shown: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The albums that ``snapshots`` show, each as the first of them leaves it."""
+    showings = lookup(shown, snapshots, TURN, "left_semi")
+    return first_rows(showings, ALBUM_KEY, ["turn"]).drop("turn")
 
-def new_artists(stored: Tables, names: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows for the ``artist`` table: each ``ARTIST_KEY`` in ``names`` that it lacks."""
-    missing = names.select(*ARTIST_KEY).distinct().join(stored.artist, ARTIST_KEY, "left_anti")
-    return assign_ids(missing, "artist_id", [stored.artist, stored.album, stored.track], scratch)
 
+def new_artists(catalogued: DataFrame) -> DataFrame:
+    """The rows that shown artists or imported albums add to the ``artist`` table."""
+    return catalogued.where("is_new_artist").select("artist_id", *ARTIST_KEY).distinct()
 
-def new_artists_and_albums(
-    stored: Tables, created: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Rows for the ``artist`` and ``album`` tables that add the ``created`` albums."""
-    artists, albums = in_parallel(
-        scratch.spark,
-        partial(new_artists, stored, created, scratch),
-        partial(assign_ids, created, "album_id", [stored.album, stored.track], scratch),
-    )
-    artist_ids = (
-        stored.artist.select(*artists.columns)
-        .union(artists)
-        .groupBy(*ARTIST_KEY)
-        .agg(F.expr("min(artist_id) AS artist_id"))
+
+def new_albums(albums: DataFrame) -> DataFrame:
+    """The rows that imported albums add to the ``album`` table."""
+    return albums.where("is_new_album")
+
+
+def with_album(rows: DataFrame, albums: DataFrame) -> DataFrame:
+    """Add the album's ids and ``fits_album``: only a row with its year may found a track."""
+    return lookup(rows, albums, ALBUM_KEY).selectExpr(
+        *rows.columns, "album_id", "artist_id", "year <=> release_year AS fits_album"
     )
-    return artists, lookup(albums, artist_ids, ARTIST_KEY)

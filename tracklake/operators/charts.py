@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import calendar_parts, month_index, time_literal
 from tracklake.model import Tables
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, linked_tracks
-from tracklake.operators.ranking import Order, has_hot_group, number_rows, top_rows
+from tracklake.operators.ranking import Order, number_rows, top_rows
+from tracklake.operators.skew import has_hot_group
 
 MONTH = ("year", "month")
 CHART_COLUMNS = ("row_number", "itunes_id", "count", "track_name")
@@ -122,24 +123,18 @@ def year_and_month_charts(
     month_views = [chart_view_name(year, month) for month in range(1, 13)]
     wanted = [chart_view_name(year, month) for month in (None, *months)]
     views = F.array(F.lit(wanted[0]), F.element_at(F.lit(month_views), F.col("month")))
-    counted = (
-        with_chart_tracks(monthly_play_counts(plays_in_period(tables.play, year)), tables)
-        .withColumn("view_name", F.explode(views))
-        .where(F.col("view_name").isin(wanted))
-    )
-    return rank_chart(_summed_over(counted, "view_name"), ["view_name"], rules)
+    monthly = monthly_play_counts(plays_in_period(tables.play, year))
+    counts = _summed_over(monthly, "view_name", views).where(F.col("view_name").isin(wanted))
+    return rank_chart(with_chart_tracks(counts, tables), ["view_name"], rules)
 
 
 def sliding_charts(tables: Tables, weeks: int = 4, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
     """For every Monday, ``chart_date``, each library's chart of the ``weeks`` weeks before it."""
     next_monday = F.next_day(F.to_date("played_at"), "Mon")
     weekly = play_counts(tables.play.withColumn("week_end", next_monday), ["week_end"])
-    counted = (
-        with_chart_tracks(weekly, tables)
-        .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS weeks_later")
-        .withColumn("chart_date", F.expr("date_add(week_end, 7 * weeks_later)"))
-    )
-    return rank_chart(_summed_over(counted, "chart_date"), ["chart_date"], rules)
+    mondays = F.array(*(F.date_add("week_end", 7 * later) for later in range(weeks)))
+    counts = _summed_over(weekly, "chart_date", mondays)
+    return rank_chart(with_chart_tracks(counts, tables), ["chart_date"], rules)
 
 
 def explain_monthly_charts(tables: Tables, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -201,6 +196,15 @@ def chart_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _summed_over(counted: DataFrame, period: str) -> DataFrame:
-    track = [*TRACK_LINK, "itunes_id", "track_name", "album_id", "artist_id"]
-    return counted.groupBy(*track, period).agg(F.expr("sum(count) AS count"))
+def _summed_over(counts: DataFrame, period: str, periods: Column) -> DataFrame:
+    """Add each count to all the ``periods`` that it lies in.
+
+    Counts are gathered by track first, as the join to their tracks needs them anyway, so that their
+    copies are never shuffled.
+    """
+    return (
+        counts.repartition(*TRACK_LINK)
+        .withColumn(period, F.explode(periods))
+        .groupBy(*TRACK_LINK, period)
+        .agg(F.expr("sum(count) AS count"))
+    )

@@ -2,8 +2,8 @@
 
 An external id that never shares a natural key with another can neither take over a track nor make
 one clash, so its whole history can be merged at once. Only the few *contested* ids need their
-library's snapshots in order, and only those snapshots in which their rows differ from the one
-before. Each such *step* is one small join over the next step of every library.
+library's snapshots in order. Where a count shows that they fit in a task, one task replays them,
+however many snapshots there are. A library with more is replayed by joins, one per snapshot.
 """
 
 from __future__ import annotations
@@ -11,175 +11,146 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators.catalogue import ShownAlbums
+from tracklake.operators.catalogue import ALBUM_KEY, imported_albums, shown_albums, with_album
+from tracklake.operators.contests_in_task import replay_in_tasks
 from tracklake.operators.joins import lookup
-from tracklake.operators.links import EXTERNAL_ID
-from tracklake.operators.matching import (
-    NATURAL_KEY,
-    OWNER,
-    held_tracks,
-    reassign_tracks,
-    with_album_fit,
-)
-from tracklake.operators.snapshots import TURN, Admission
+from tracklake.operators.links import EXTERNAL_ID, described_tracks
+from tracklake.operators.matching import NATURAL_KEY, reassign_tracks
+from tracklake.operators.skew import by_library_size
+from tracklake.operators.snapshots import TURN, Admission, import_marks
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
-_STEP = ["library_id", "step"]
-_IDENTITY = [*EXTERNAL_ID, *NATURAL_KEY]
+# Ids and keys are told apart by hash here. A collision only makes one more id count as contested.
+ID_HASH = "xxhash64(itunes_id, library_id) AS id_hash"
 
 
 @dataclass(frozen=True)
 class Settlement:
-    """``queue`` has every snapshot's final ``status``.
+    """Which snapshots are imported, and what becomes of the contested ids.
 
-    ``handovers`` says from which ``turn`` on a contested id belongs to the track in the ``OWNER``
-    columns, or to none if they are null.
+    ``queue`` has every snapshot's final ``status``, and ``albums`` are their ``shown_albums``.
+    ``sent`` are the typed rows, each with the ``track_id`` of the track that it would found.
+    ``claims`` are those rows, and as turn 0 the stored tracks, of the ``contested_ids``. ``owners``
+    has the ``track_id`` that such an id belongs to after each ``turn``, if any.
     """
 
     queue: DataFrame
-    handovers: DataFrame
-    albums: ShownAlbums
+    albums: DataFrame
+    sent: DataFrame
+    contested_ids: DataFrame
+    claims: DataFrame
+    owners: DataFrame
 
     def imported(self) -> DataFrame:
         return self.queue.where("status = 'imported'")
 
     def latest(self) -> DataFrame:
         """The last imported snapshot of each library that imported any."""
-        return self.imported().groupBy("library_id").agg(
-            F.expr("max(snapshot_at) AS snapshot_at"), F.expr("max_by(file_id, turn) AS file_id")
-        )
+        return self.queue.where("turn = last_turn")
 
 
 def settle_contests(
     stored: Tables, admission: Admission, scratch: Scratch, literal: bool = False
 ) -> Settlement:
     """Decide which snapshots are imported, and which track each contested id belongs to when."""
-    stored = stored.within(admission.candidates())
-    queue, albums, contested = in_parallel(
+    senders = stored.within(admission.candidates())
+    queue, albums, contested_ids, new_id = in_parallel(
         scratch.spark,
         admission.queue,
-        partial(ShownAlbums.of, stored, admission.rows, scratch),
-        lambda: scratch.save(_contested(stored, admission.rows, literal)),
+        partial(shown_albums, stored, admission, scratch),
+        lambda: scratch.save(_contested_ids(senders, admission.rows, literal)),
+        partial(admission.new_id_sql, "track_id", [stored.track, stored.play]),
     )
-    steps = scratch.save(_with_steps(queue, contested))
-    last_step = steps.selectExpr("coalesce(max(step), 1)").first()[0]
-
-    tracks = contested.where("turn = 0").select(*_IDENTITY, *OWNER)
-    refused = steps.select(*_STEP).limit(0)
-    history = scratch.series()
-    due = None
-    for step in range(1, last_step + 1):
-        if due is None:
-            # Assume that no further snapshot clashes. One that does can change which later ones
-            # are stale and which year a new album gets, so the rows are then worked out again.
-            due = _due_rows(contested, albums, _with_statuses(steps, refused), step)
-            due = scratch.save(due) if step < last_step else due
-        tracks = lookup(tracks, steps.where(f"step = {step}"), "library_id", "left_semi")
-        moved = reassign_tracks(tracks, due.where(f"step = {step}"), literal)
-        moved = history.save(moved.selectExpr("*", f"{step}L AS step"))
-
-        clashing = moved.where("clash").select(*_STEP).distinct()
-        if step == last_step:
-            refused = refused.union(clashing)
-        elif moved.where("clash").isEmpty():
-            tracks = moved.select(*tracks.columns)
-        else:
-            refused, unmoved = in_parallel(
-                scratch.spark,
-                partial(scratch.save, refused.union(clashing)),
-                partial(scratch.save, lookup(tracks, clashing, "library_id", "left_semi")),
-            )
-            accepted = lookup(moved, refused, _STEP, "left_anti")
-            tracks, due = accepted.select(*unmoved.columns).union(unmoved), None
-
-    queue = scratch.save(_with_statuses(steps, refused))
-    return Settlement(queue, _handovers(contested, history.whole(), queue), albums)
-
-
-def _contested(stored: Tables, rows: DataFrame, literal: bool) -> DataFrame:
-    """The stored tracks, as turn 0, and the rows of all ids that ever share a key with another.
-
-    Keys are compared by hash: a collision only sends an id down the slower path.
-    """
-    claims = (
-        held_tracks(stored)
-        .selectExpr(*_IDENTITY, *OWNER, "0L AS turn")
-        .unionByName(
-            rows.select(*_IDENTITY, "turn", "snapshot_at", "year", "play_count"),
-            allowMissingColumns=True,
+    sent = admission.rows.selectExpr("* EXCEPT (serial)", f"{new_id} AS track_id")
+    held = described_tracks(senders).selectExpr("* EXCEPT (release_year)", "0L AS turn")
+    everything = held.unionByName(sent, allowMissingColumns=True).selectExpr("*", ID_HASH)
+    claims = scratch.save(everything.join(contested_ids, "id_hash", "left_semi"))
+    claimed_albums = albums.join(claims.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
+    outcomes = scratch.save(
+        by_library_size(
+            [queue.where("status IS NULL"), claims, claimed_albums],
+            sized_by=contested_ids,
+            small=partial(replay_in_tasks, literal=literal),
+            large=partial(_replay_in_joins, literal=literal, scratch=scratch),
         )
     )
-    key = F.xxhash64("library_id", *(NATURAL_KEY[:-1] if literal else NATURAL_KEY))
-    holders = claims.select(*EXTERNAL_ID, key.alias("key")).distinct()
-    shared_keys = holders.groupBy("key").count().where("count > 1")
-    stored_twice = stored.track.groupBy(*EXTERNAL_ID).count().where("count > 1")
-    ids = lookup(holders, shared_keys, "key", "left_semi").select(*EXTERNAL_ID)
-    ids = ids.union(stored_twice.select(*EXTERNAL_ID))
-    return claims.join(ids, EXTERNAL_ID, "left_semi").distinct()
+    owners = outcomes.where("status IS NULL").select(*EXTERNAL_ID, "turn", "track_id")
+    queue = scratch.save(_with_verdicts(queue, outcomes.where("status IS NOT NULL")))
+    return Settlement(queue, albums, sent, contested_ids, claims, owners)
+
+
+def _contested_ids(stored: Tables, rows: DataFrame, literal: bool) -> DataFrame:
+    """The ``library_id`` and ``id_hash`` of each id that ever shares a key, or is stored twice."""
+    key = ", ".join(NATURAL_KEY[:-1] if literal else NATURAL_KEY)
+    hashes = ("library_id", ID_HASH, f"xxhash64(library_id, {key}) AS key_hash")
+    holders = described_tracks(stored).selectExpr(*hashes).union(rows.selectExpr(*hashes)).distinct()
+    shared_keys = holders.groupBy("key_hash").count().where("count > 1")
+    contested = ["library_id", "id_hash"]
+    stored_twice = (
+        stored.track.selectExpr(*hashes[:2]).groupBy(*contested).count().where("count > 1")
+    )
+    sharing = lookup(holders, shared_keys, "key_hash", "left_semi")
+    return sharing.select(*contested).union(stored_twice.select(*contested)).distinct()
+
+
+def _replay_in_joins(
+    waiting: DataFrame, claims: DataFrame, albums: DataFrame, literal: bool, scratch: Scratch
+) -> DataFrame:
+    """The result of ``replay_in_tasks``, for libraries that are too large for one task."""
+    waiting = scratch.save(waiting.select(*TURN, "snapshot_at"))
+    claims, albums = scratch.save(claims), scratch.save(albums)
+    tracks = claims.where("turn = 0").select(*EXTERNAL_ID, *NATURAL_KEY, "track_id")
+    verdicts = waiting.selectExpr("*", "'' AS status").limit(0)
+    owners = scratch.series()
+    for turn in range(1, waiting.selectExpr("coalesce(max(turn), 1)").first()[0] + 1):
+        imported = verdicts.where("status = 'imported'").drop("status")
+        due = (
+            waiting.where(f"turn = {turn}")
+            .join(import_marks(imported), "library_id", "left")
+            .where("mark IS NULL OR snapshot_at > mark")
+            .drop("mark")
+        )
+        rows = (
+            claims.where(f"turn = {turn}")
+            .groupBy(*EXTERNAL_ID, *NATURAL_KEY, "year", "play_count")
+            .agg(F.expr("min(track_id) AS track_id"))
+        )
+        rows = with_album(rows, imported_albums(albums, imported.unionByName(due)))
+        moved = reassign_tracks(tracks, lookup(rows, due, "library_id", "left_semi"), literal)
+        moved = owners.save(moved.selectExpr("*", f"{turn}L AS turn"))
+
+        clashing = moved.where("clash").selectExpr("library_id", "'key_clash' AS status").distinct()
+        judged = due.join(clashing, "library_id", "left").fillna({"status": "imported"})
+        kept = lookup(tracks, clashing, "library_id", "left_semi").unionByName(
+            lookup(moved, clashing, "library_id", "left_anti").select(*tracks.columns)
+        )
+        verdicts, tracks = in_parallel(
+            scratch.spark,
+            partial(scratch.save, verdicts.unionByName(judged)),
+            partial(scratch.save, kept),
+        )
+    owned = owners.whole().select(*EXTERNAL_ID, "turn", "track_id")
+    return owned.unionByName(verdicts.drop("snapshot_at"), allowMissingColumns=True)
 
 
-def _with_steps(queue: DataFrame, contested: DataFrame) -> DataFrame:
-    """Number the ``step`` of each waiting snapshot, and mark the one that ``leads`` it.
+def _with_verdicts(queue: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Complete ``status``, and add each library's ``first_turn`` and ``last_turn`` that imported.
 
-    A snapshot with the same contested ids, keys and years as the one before fares as that one does
-    and moves no track. A snapshot that an earlier import may overtake is a step of its own.
+    A waiting snapshot that got no verdict was overtaken by one imported before it.
     """
-    fields = ", ".join(("itunes_id", *NATURAL_KEY, "year"))
-    contents = contested.groupBy(*TURN).agg(
-        F.expr(f"sum(DISTINCT cast(xxhash64({fields}) AS decimal(19, 0))) AS content")
-    )
-    in_turn = Window.partitionBy("library_id", "status").orderBy("turn")
-    is_newest = F.col("snapshot_at") > F.max("snapshot_at").over(
-        in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    span = (
+        verdicts.where("status = 'imported'")
+        .groupBy("library_id")
+        .agg(F.expr("min(turn) AS first_turn"), F.expr("max(turn) AS last_turn"))
     )
-    kind = F.struct("content", F.when(~is_newest, F.col("turn")).alias("may_be_stale"))
     return (
-        queue.join(contents, TURN, "left")
-        .withColumn("kind", kind)
-        .withColumn("leads", ~F.col("kind").eqNullSafe(F.lag("kind").over(in_turn)))
-        .withColumn("step", F.when(F.isnull("status"), F.count_if("leads").over(in_turn)))
-        .drop("content", "kind")
-    )
-
-
-def _with_statuses(steps: DataFrame, refused: DataFrame) -> DataFrame:
-    """Every snapshot's ``status``, if exactly the steps in ``refused`` clash."""
-    earlier = (
-        Window.partitionBy("library_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    mark = F.max(F.expr("if(status IS NULL AND clash IS NULL, snapshot_at, NULL)")).over(earlier)
-    status = F.expr(
-        """CASE WHEN status IS NOT NULL THEN status
-                WHEN snapshot_at <= mark THEN 'not_pending'
-                WHEN clash THEN 'key_clash'
-                ELSE 'imported' END"""
-    )
-    return (
-        steps.join(refused.selectExpr(*_STEP, "true AS clash"), _STEP, "left")
-        .withColumn("mark", mark)
-        .withColumn("status", status)
-        .drop("mark", "clash")
-    )
-
-
-def _due_rows(contested: DataFrame, albums: ShownAlbums, queue: DataFrame, step: int) -> DataFrame:
-    """The contested rows of the snapshots that lead ``step`` and the steps after it."""
-    imported = queue.where("status = 'imported'")
-    leading = imported.where(f"leads AND step >= {step}").select(*TURN, "step")
-    return with_album_fit(lookup(contested, leading, TURN), albums.years(imported))
-
-
-def _handovers(contested: DataFrame, history: DataFrame, queue: DataFrame) -> DataFrame:
-    leading = queue.where("status = 'imported' AND leads").select(*_STEP, "turn")
-    moves = lookup(history.where("NOT former_id <=> itunes_id"), leading, _STEP)
-    gained = moves.select(*EXTERNAL_ID, "turn", *OWNER)
-    lost = moves.where("former_id IS NOT NULL").selectExpr(
-        "former_id AS itunes_id", "library_id", "turn"
+        queue.join(verdicts.selectExpr(*TURN, "status AS verdict"), TURN, "left")
+        .join(span, "library_id", "left")
+        .withColumn("status", F.expr("coalesce(status, verdict, 'not_pending')"))
+        .drop("verdict")
     )
-    at_first = contested.selectExpr(*EXTERNAL_ID, "-1L AS turn").distinct()
-    return gained.unionByName(lost.unionByName(at_first), allowMissingColumns=True)

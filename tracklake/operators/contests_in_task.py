@@ -1,0 +1,142 @@
+"""Replaying the contested ids of a library inside one task, for libraries that have few of them.
+
+A Spark job per snapshot would take far longer than the handful of rows in it, and an archive holds
+thousands of snapshots per library. The rules are those of ``matching.reassign_tracks``.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator
+from datetime import datetime
+from functools import partial, reduce
+from itertools import batched, groupby
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OUTCOME_DDL = "library_id string, turn bigint, status string, itunes_id string, track_id bigint"
+_OUTCOME = pa.schema(
+    {
+        "library_id": pa.string(),
+        "turn": pa.int64(),
+        "status": pa.string(),
+        "itunes_id": pa.string(),
+        "track_id": pa.int64(),
+    }
+)
+_ROWS_PER_BATCH = 10_000
+
+
+class _Event(NamedTuple):
+    """A waiting ``snapshot``, or an ``album`` or ``claim`` in one. Turn 0 is what is stored."""
+
+    library_id: str
+    turn: int
+    kind: str
+    snapshot_at: datetime
+    itunes_id: str
+    artist_name: str
+    album_name: str
+    track_name: str
+    track_number: int
+    year: int
+    play_count: int
+    track_id: int
+
+    @property
+    def album(self) -> tuple:
+        return self.artist_name, self.album_name
+
+    @property
+    def names(self) -> tuple:
+        return self.artist_name, self.album_name, self.track_name
+
+    @property
+    def key(self) -> tuple:
+        return self.artist_name, self.album_name, self.track_name, self.track_number
+
+
+def replay_in_tasks(
+    waiting: DataFrame, claims: DataFrame, albums: DataFrame, literal: bool
+) -> DataFrame:
+    """Two kinds of row per ``library_id`` and ``turn``.
+
+    One has the ``status`` of a waiting snapshot that nothing overtook: ``imported`` or
+    ``key_clash``. The others have an ``itunes_id`` and the ``track_id`` that took its row.
+    """
+    parts = (
+        waiting.selectExpr("library_id", "turn", "snapshot_at", "'snapshot' AS kind"),
+        albums.selectExpr("*", "release_year AS year", "'album' AS kind"),
+        claims.selectExpr("*", "'claim' AS kind"),
+    )
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        events = (_Event(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        outcomes = (
+            (library_id, *outcome)
+            for library_id, own in groupby(events, key=lambda event: event.library_id)
+            for outcome in _replay_library(own, literal)
+        )
+        for rows in batched(outcomes, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), _OUTCOME)
+
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .select(*_Event._fields)
+        .repartition("library_id")
+        .sortWithinPartitions("library_id", "turn")
+        .mapInArrow(replay, _OUTCOME_DDL)
+    )
+
+
+def _replay_library(events: Iterable[_Event], literal: bool) -> Iterator[tuple]:
+    tracks, years, mark = {}, {}, None
+    for turn, own in groupby(events, key=lambda event: event.turn):
+        found = {"snapshot": [], "album": [], "claim": []}
+        for event in own:
+            found[event.kind].append(event)
+        if turn == 0:
+            tracks = {track.track_id: track for track in found["claim"]}
+        if not found["snapshot"] or (mark and found["snapshot"][0].snapshot_at <= mark):
+            continue
+        years_after = {album.album: album.year for album in found["album"]} | years
+        after = _reassign(tracks, found["claim"], years_after, literal)
+        yield turn, "key_clash" if after is None else "imported", None, None
+        if after is not None:
+            tracks, years, mark = after, years_after, found["snapshot"][0].snapshot_at
+            for track_id, row in tracks.items():
+                if row.turn == turn:
+                    yield turn, None, row.itunes_id, track_id
+
+
+def _reassign(
+    tracks: dict[int, _Event], rows: list[_Event], years: dict[tuple, int], literal: bool
+) -> dict[int, _Event] | None:
+    """The latest row of each ``track_id`` after one snapshot; ``None`` if two would share a key."""
+    by_id = {row.itunes_id: row for row in rows}
+    held_ids = {track.itunes_id for track in tracks.values()}
+    unclaimed = sorted(
+        (row for row in by_id.values() if row.itunes_id not in held_ids),
+        key=lambda row: (-row.play_count, row.itunes_id),
+    )
+    by_key = {row.key: row for row in reversed(unclaimed)}
+    after = {
+        track_id: by_id.get(track.itunes_id) or by_key.get(track.key, track)
+        for track_id, track in tracks.items()
+    }
+    linked = [track for track in after.values() if None not in track.album]
+    keys = {track.key for track in linked}
+    if len(keys) < len(linked):
+        return None
+    blocked = {track.names for track in linked} if literal else set()
+    for row in unclaimed:
+        if row.year == years[row.album] and row.key not in keys and row.names not in blocked:
+            keys.add(row.key)
+            after[row.track_id] = row
+    return after

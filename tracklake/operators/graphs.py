@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.sources.scratch import Scratch
 
 
+def fingerprint(*parts: Column | str) -> Column:
+    """A short ``key`` for non-null ``parts``. With 128 bits, no two keys of any table collide."""
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+
+
 def linked_groups(
     keyed: DataFrame, node: str, scratch: Scratch, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -23,13 +28,15 @@ def linked_groups(
     long chains.
     """
     nodes = keyed.selectExpr(*scope, f"{node} AS child", "key")
-    linking = nodes.where("key IS NOT NULL")
-    lowest = (
-        linking.groupBy(*scope, "key")
+    linking = nodes.where("key IS NOT NULL").withColumn("key_hash", F.xxhash64(*scope, "key"))
+    key = ["key_hash", *scope, "key"]
+    lowest = scratch.save(
+        linking.groupBy(*key)
         .agg(F.expr("min(child) AS parent"), F.expr("max(child) AS highest"))
         .where("parent < highest")
+        .drop("highest")
     )
-    links = lookup(linking, lowest, [*scope, "key"]).where("child <> parent")
+    links = linking.join(lowest, key).where("child <> parent")
     edges = scratch.save(links.select(*scope, "child", "parent").distinct())
     while not _is_flat(edges, scope):
         edges = scratch.save(_small_star(_large_star(edges, scope), scope))

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.tags import tag_value
 from tracklake.model import KNOWN_COLUMNS
-from tracklake.operators.graphs import linked_groups
+from tracklake.operators.graphs import fingerprint, linked_groups
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_rows
+from tracklake.operators.skew import has_hot_group
 from tracklake.operators.staging import music_rows
-from tracklake.sources.scratch import Scratch, checkpoint
+from tracklake.sources.scratch import Scratch, checkpoint, measured
 
 VERSIONED_TAGS = ("name", "artist", "album", "track_number", "year", "loved")
 
 _SNAPSHOT = ["library_id", "snapshot_at"]
 _TRACK = ["library_id", "persistent_id"]
+_TRACK_KEY = ["persistent_id", "library_id"]
 
 
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
@@ -32,14 +34,25 @@ def snapshot_calendar(rows: DataFrame) -> DataFrame:
         "previous_at": F.lag("snapshot_at").over(polls),
         "next_at": F.lead("snapshot_at").over(polls),
     }
-    return rows.select(*_SNAPSHOT).distinct().withColumns(neighbours)
+    return measured(rows.select(*_SNAPSHOT).distinct().withColumns(neighbours))
 
 
 def sightings(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """One music row per snapshot and persistent id: the one with the lowest ``track_id`` text."""
-    identified = music_rows(rows).where("persistent_id IS NOT NULL")
-    wanted = identified.select(*_TRACK, "snapshot_at", "track_id", *tags)
-    return first_rows(wanted, [*_TRACK, "snapshot_at"], ["track_id"]).drop("track_id")
+    """One music row per snapshot and persistent id: the one with the lowest ``track_id`` text.
+
+    As a rule this shares its shuffle with the windows that follow a track. Only if very many rows
+    have one id are they thinned out before it.
+    """
+    identified = rows.where("persistent_id IS NOT NULL")
+    wanted = music_rows(identified).select(*_TRACK, "snapshot_at", "track_id", *tags)
+    if has_hot_group(identified, _TRACK_KEY):
+        return first_rows(wanted, [*_TRACK_KEY, "snapshot_at"], ["track_id"]).drop("track_id")
+    in_order = Window.partitionBy(*_TRACK_KEY).orderBy("snapshot_at", "track_id")
+    return (
+        wanted.withColumn("row_before_at", F.lag("snapshot_at").over(in_order))
+        .where("NOT row_before_at <=> snapshot_at")
+        .drop("track_id", "row_before_at")
+    )
 
 
 def change_feed(rows: DataFrame) -> DataFrame:
@@ -86,8 +99,7 @@ def tag_versions(rows: DataFrame, tags: Sequence[str] = VERSIONED_TAGS) -> DataF
     unchanged = F.struct(F.expr("previous_at AS snapshot_at"), *tags)
     starts_at = F.when(~earlier.eqNullSafe(unchanged), F.col("snapshot_at"))
     return (
-        sightings(rows, tags)
-        .transform(lookup, snapshot_calendar(rows), _SNAPSHOT)
+        lookup(sightings(rows, tags), snapshot_calendar(rows), _SNAPSHOT)
         .withColumn("starts_at", starts_at)
         .withColumn("valid_from", F.max("starts_at").over(_life_of_track()))
         .groupBy(*_TRACK, "valid_from", *tags)
@@ -129,23 +141,25 @@ def identity_chains(rows: DataFrame, staged: DataFrame) -> DataFrame:
     ``chain_id`` is the chain's lowest id, and ``chain_size`` its number of ids.
     """
     tags = [*_TRACK, "name", "album", "artist", "track_number"]
-    key = "if(name IS NULL OR number IS NULL, NULL, struct(name, album, artist, number)) AS key"
+    has_key = F.expr("name IS NOT NULL AND number IS NOT NULL")
+    key = F.when(has_key, fingerprint("name", "album", "artist", "number"))
     keyed = (
         music_rows(rows)
         .select(*tags)
         .union(staged.select(*tags))
         .where("persistent_id IS NOT NULL")
-        .distinct()
         .withColumn("number", tag_value("track_number"))
-        .selectExpr(*_TRACK, key)
+        .select(*_TRACK, key.alias("key"))
+        .distinct()
     )
     with Scratch(rows.sparkSession) as scratch:
-        ids = checkpoint(linked_groups(scratch.save(keyed), "persistent_id", scratch, ["library_id"]))
-    sizes = ids.groupBy("library_id", "root").count()
-    return lookup(ids, sizes, ["library_id", "root"]).selectExpr(
-        *_TRACK, "root AS chain_id", "count AS chain_size"
+        chained = linked_groups(scratch.save(keyed), "persistent_id", scratch, ["library_id"])
+        chained = checkpoint(chained)
+    others = measured(chained.where("persistent_id <> root").groupBy("library_id", "root").count())
+    return lookup(chained, others, ["library_id", "root"], "left").selectExpr(
+        *_TRACK, "root AS chain_id", "coalesce(count, 0) + 1 AS chain_size"
     )
 
 
 def _life_of_track() -> WindowSpec:
-    return Window.partitionBy(*_TRACK).orderBy("snapshot_at")
+    return Window.partitionBy(*_TRACK_KEY).orderBy("snapshot_at")

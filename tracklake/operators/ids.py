@@ -1,53 +1,68 @@
 """Giving new rows 64-bit ids without a shuffle.
 
 Ids are not hashes: among the billions of rows of a large play table, 64-bit hashes would collide.
+Instead each row gets a ``serial``, and its id is that serial added to the first free id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
 _LARGEST_ID = 2**63 - 1
 _PIVOT = 2**62
 
 # The two parts of monotonically_increasing_id().
-_TASK = "shiftright(_row, 33)"
-_PLACE_IN_TASK = f"(_row & {2**33 - 1})"
+_TASK = "shiftright(serial, 33)"
+_PLACE_IN_TASK = f"(serial & {2**33 - 1})"
 
 
-def assign_ids(rows: DataFrame, column: str, stored: list[DataFrame], scratch: Scratch) -> DataFrame:
-    """Add ``column``, with unique ids that no table in ``stored`` has in its column of that name.
+class Numbered(NamedTuple):
+    """``rows`` that each have a ``serial`` of their own, from 0 and below ``span``."""
 
-    Tables that only refer to the id belong in ``stored`` too, or a new row could adopt a dangling
-    link. The rows are saved with their position first, so a retried task cannot change an id.
-    """
-    saved, (first, last) = in_parallel(
-        rows.sparkSession,
-        lambda: scratch.save(rows.withColumn("_row", F.monotonically_increasing_id())),
-        lambda: _free_range(column, stored),
-    )
+    rows: DataFrame
+    span: int
+
+
+def save_numbered(rows: DataFrame, scratch: Scratch) -> Numbered:
+    """Number ``rows``. They are saved with their position, so a retried task changes no serial."""
+    saved = scratch.save(rows.withColumn("serial", F.monotonically_increasing_id()))
     tasks, depth = saved.selectExpr(
         f"coalesce(max({_TASK}) + 1, 0)", f"coalesce(max({_PLACE_IN_TASK}) + 1, 0)"
     ).first()
-    if first + tasks * depth - 1 > last:
-        raise OverflowError(f"too few free values of {column} after {first - 1}")
-    # Tasks take turns, which wastes only as many ids as their sizes differ.
-    new_id = F.expr(f"{first}L + {_PLACE_IN_TASK} * {tasks} + {_TASK}")
-    return saved.withColumn(column, new_id).drop("_row")
+    # Tasks take turns, which wastes only as many serials as their sizes differ.
+    serial = F.expr(f"{_PLACE_IN_TASK} * {tasks} + {_TASK}")
+    return Numbered(saved.withColumn("serial", serial), tasks * depth)
+
 
+def first_free_id(column: str, stored: Sequence[DataFrame], span: int) -> int:
+    """The first of ``span`` ids in a row that no table in ``stored`` has in ``column``.
 
-def _free_range(column: str, stored: list[DataFrame]) -> tuple[int, int]:
-    """The unused ids around 2**62: all ids after the highest, unless some stored id is huge."""
+    Tables that only refer to the id belong in ``stored`` too, or a new row could adopt a dangling
+    link. The ids come from the gap around 2**62, which follows the highest id unless that is huge.
+    """
     if not stored:
-        return 1, _LARGEST_ID
+        return 1
     used = reduce(DataFrame.union, (table.select(column) for table in stored))
-    return used.selectExpr(
+    first, last = used.selectExpr(
         f"greatest(max({column}) FILTER (WHERE {column} < {_PIVOT}), 0) + 1",
         f"coalesce(min({column}) FILTER (WHERE {column} >= {_PIVOT}) - 1, {_LARGEST_ID})",
     ).first()
+    if first + span - 1 > last:
+        raise OverflowError(f"too few free values of {column} after {first - 1}")
+    return first
+
+
+def assign_ids(
+    rows: DataFrame, column: str, stored: Sequence[DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Add ``column``, with unique ids that no table in ``stored`` uses or refers to."""
+    numbered, span = save_numbered(rows, scratch)
+    first = first_free_id(column, stored, span)
+    return numbered.selectExpr("* EXCEPT (serial)", f"{first}L + serial AS {column}")

@@ -1,11 +1,13 @@
 """How each library is listened to: totals, sessions, what follows what, and replay gaps.
 
-No operator orders a library's plays as a whole. They are first reduced per track or per slot of
-time, or cut into stretches of time that are ordered separately.
+No operator orders a large library's plays as a whole. They are first reduced per track or per slot
+of time, or cut into stretches of time that are ordered separately.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from tracklake.functions.times import seconds_between, time_slot
 from tracklake.model import Tables
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import ALBUM_LINK, TRACK_LINK, credited_tracks
-from tracklake.operators.ranking import fold_earlier, has_hot_group, top_rows
-from tracklake.sources.scratch import checkpoint
+from tracklake.operators.ranking import fold_earlier, top_rows
+from tracklake.operators.skew import by_library_size, has_hot_group
+from tracklake.sources.scratch import checkpoint, measured
 
 SESSION_GAP_SECONDS = 30 * 60
 _GAPS_PER_STRETCH = 12
@@ -69,76 +72,61 @@ def number_sessions(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 def describe_sessions(tables: Tables, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per run of plays with no silence longer than the gap."""
-    heard = tables.play.join(tables.track.select(*TRACK_LINK, "artist_id", "itunes_id"), TRACK_LINK)
-    slots = number_sessions(play_spans(heard, gap_seconds), gap_seconds)
-    session = ["library_id", "session_number"]
-    return (
-        heard.withColumn("slot", time_slot("played_at", gap_seconds))
-        .transform(lookup, slots.select(*session, "slot"), ["library_id", "slot"])
-        .groupBy(*session, "artist_id")
-        .agg(
-            F.expr("min(struct(played_at, play_id, itunes_id)) AS opening"),
-            F.expr("max(played_at) AS ended_at"),
-            F.expr("count(*) AS plays"),
-            F.expr("count(DISTINCT track_id) AS tracks"),
-        )
-        .groupBy(*session)
-        .agg(
-            F.expr("min(opening).played_at AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(plays) AS plays"),
-            F.expr("sum(tracks) AS tracks"),
-            F.expr("count(*) AS artists"),
-            F.expr("min(opening).itunes_id AS opening_itunes_id"),
-        )
-    )
 
+    def play_by_play(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+        instants = dict.fromkeys(("started_at", "ended_at"), F.col("played_at"))
+        heard = plays.join(tracks, TRACK_LINK).withColumns(instants)
+        return _session_totals(number_sessions(heard, gap_seconds), fits_in_task=True)
 
-def transition_counts(tables: Tables, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """How many ``transitions`` lead straight from each ``track_id`` to another, ``next_track_id``.
+    def slot_by_slot(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+        heard = plays.join(tracks, TRACK_LINK)
+        slots = number_sessions(play_spans(heard, gap_seconds), gap_seconds)
+        slots = measured(slots.select("library_id", "slot", "session_number"))
+        heard = heard.withColumn("slot", time_slot("played_at", gap_seconds))
+        return _session_totals(lookup(heard, slots, ["library_id", "slot"]), fits_in_task=False)
+
+    tracks = tables.track.select(*TRACK_LINK, "artist_id", "itunes_id")
+    return by_library_size([tables.play, tracks], tables.play, play_by_play, slot_by_slot)
+
+
+def transition_counts(
+    tables: Tables, track: Sequence[str] = ("track_id",), gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
+    """How many ``transitions`` lead straight from each track to another.
+
+    ``track`` names the columns to keep of both tracks; those of the second start with ``next_``.
 
     History is cut into stretches of a few hours. A play within one gap of its stretch's start is
     also lent to the stretch before, so that the last play there can see its follower.
     """
-    in_order = Window.partitionBy("library_id", "stretch").orderBy("played_at", "play_id")
+    in_order = Window.partitionBy("stretch", "library_id").orderBy("played_at", "play_id")
     roles = f"if(slot % {_GAPS_PER_STRETCH} = 0, array(0, 1), array(0))"
+    following = {f"next_{column}": F.lead(column).over(in_order) for column in track}
     return (
-        tables.play.join(tables.track, TRACK_LINK, "left_semi")
+        tables.play.join(tables.track.select("library_id", *track), TRACK_LINK)
         .withColumn("slot", time_slot("played_at", gap_seconds))
         .withColumn("lent", F.explode(F.expr(roles)))
         .withColumn("stretch", F.expr(f"slot div {_GAPS_PER_STRETCH} - lent"))
-        .withColumns(
-            {
-                "next_track_id": F.lead("track_id").over(in_order),
-                "next_at": F.lead("played_at").over(in_order),
-            }
-        )
+        .withColumns({**following, "next_at": F.lead("played_at").over(in_order)})
         .where("lent = 0 AND next_track_id <> track_id")
         .where(f"next_at - played_at <= INTERVAL {gap_seconds} SECONDS")
-        .groupBy(*TRACK_LINK, "next_track_id")
+        .groupBy(*track, "library_id", *following)
         .agg(F.expr("count(*) AS transitions"))
     )
 
 
-def transition_shares(counts: DataFrame) -> DataFrame:
-    """Add each transition's ``share`` of all those out of its track."""
-    outgoing = counts.groupBy(*TRACK_LINK).agg(F.expr("sum(transitions) AS outgoing"))
-    return lookup(counts, outgoing, TRACK_LINK).selectExpr(
-        *counts.columns, "transitions / outgoing AS share"
-    )
-
-
 def usual_followers(tables: Tables, limit: int = 3) -> DataFrame:
-    """For each track, the tracks most often played straight after it."""
-    followers = tables.track.selectExpr(
-        "library_id", "track_id AS next_track_id", "itunes_id AS next_itunes_id"
-    )
-    shares = transition_shares(checkpoint(transition_counts(tables)))
-    named = shares.join(followers, ["library_id", "next_track_id"])
-    return (
-        top_rows(named, TRACK_LINK, [F.desc("transitions"), "next_itunes_id"], limit)
-        .join(tables.track, TRACK_LINK)
-        .select("library_id", "itunes_id", "row_number", "next_itunes_id", "transitions", "share")
+    """For each track, the tracks most often played straight after it, and their ``share``."""
+    counts = checkpoint(transition_counts(tables, ["track_id", "itunes_id"]))
+    outgoing = counts.groupBy(*TRACK_LINK).agg(F.expr("sum(transitions) AS outgoing"))
+    top = top_rows(counts, TRACK_LINK, [F.desc("transitions"), "next_itunes_id"], limit)
+    return top.join(outgoing, TRACK_LINK).selectExpr(
+        "library_id",
+        "itunes_id",
+        "row_number",
+        "next_itunes_id",
+        "transitions",
+        "transitions / outgoing AS share",
     )
 
 
@@ -146,13 +134,15 @@ def replay_gap_quantiles(plays: DataFrame, rank_error: float = 0.001) -> DataFra
     """Per library, the number of ``gaps`` between two plays of a track, and three quantiles."""
     played = plays.where("track_id IS NOT NULL").select(*TRACK_LINK, "played_at")
     hot = has_hot_group(played, TRACK_LINK)
+    if hot:
+        played = played.distinct()
     instants = fold_earlier(
-        played.distinct(), TRACK_LINK, ["played_at"], "before", F.max, F.col("played_at"), hot
+        played, TRACK_LINK, ["played_at"], "before", F.max, F.col("played_at"), hot
     )
     gap = seconds_between("before", "played_at")
     quantiles = F.percentile_approx(gap, [0.1, 0.5, 0.9], int(1 / rank_error))
     return (
-        instants.where("before IS NOT NULL")
+        instants.where("before < played_at")
         .groupBy("library_id")
         .agg(F.expr("count(*) AS gaps"), quantiles.alias("quantiles"))
         .selectExpr(
@@ -163,3 +153,16 @@ def replay_gap_quantiles(plays: DataFrame, rank_error: float = 0.001) -> DataFra
             "quantiles[2] AS p90_seconds",
         )
     )
+
+
+def _session_totals(plays: DataFrame, fits_in_task: bool) -> DataFrame:
+    """Sets are the quicker way to count distinct values, but only a small session's fit in one."""
+    distinct = "bigint(size(collect_set({})))" if fits_in_task else "count(DISTINCT {})"
+    return plays.groupBy("library_id", "session_number").agg(
+        F.expr("min(played_at) AS started_at"),
+        F.expr("max(played_at) AS ended_at"),
+        F.expr("count(*) AS plays"),
+        F.expr(distinct.format("track_id")).alias("tracks"),
+        F.expr(distinct.format("artist_id")).alias("artists"),
+        F.expr("min_by(itunes_id, struct(played_at, play_id)) AS opening_itunes_id"),
+    )

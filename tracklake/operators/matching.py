@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_text
 from tracklake.model import Tables
-from tracklake.operators.catalogue import ALBUM_KEY
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, described_tracks
 
@@ -34,40 +33,20 @@ TRACK_VALUES = (
 )
 NATURAL_KEY = ("track_name", "album_name", "artist_name", "track_number")
 
-# What identifies a track during an import. ``track_ref`` does so while a new one has no id yet.
-OWNER = ("track_ref", "track_id", "first_seen_at")
-
 _KEY = ["key_hash", "library_id", "natural_key"]
 _BEST_FIRST = "struct(-cast(sent.play_count AS bigint), sent.itunes_id)"
 
 
-def new_track_ref(snapshot_at: str, itunes_id: str) -> str:
-    """SQL for the ``track_ref`` of the track that a row founds."""
-    return f"concat({itunes_id}, '@', cast({snapshot_at} - date'1970-01-01' AS decimal(19, 6)))"
-
-
-def with_owner(tracks: DataFrame) -> DataFrame:
-    """Give stored tracks the ``OWNER`` columns."""
-    if "first_seen_at" not in tracks.columns:
-        tracks = tracks.selectExpr("*", "cast(NULL AS timestamp_ntz) AS first_seen_at")
-    return tracks.selectExpr("*", "cast(track_id AS string) AS track_ref")
-
-
 def held_tracks(stored: Tables) -> DataFrame:
-    return with_owner(described_tracks(stored)).select("library_id", *OWNER, *TRACK_VALUES)
-
-
-def with_album_fit(rows: DataFrame, albums: DataFrame) -> DataFrame:
-    """Add the album's columns and ``fits_album``: only a row with its year may found a track."""
-    return lookup(rows, albums, ALBUM_KEY).selectExpr("*", "year <=> release_year AS fits_album")
+    return described_tracks(stored).select("library_id", "track_id", *TRACK_VALUES)
 
 
 def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -> DataFrame:
-    """Each track's id, ``former_id`` and natural key after one snapshot per library.
+    """Each track's ``itunes_id`` and natural key after one snapshot per library.
 
     A track takes the row with its id, or else the best unclaimed row with its natural key. The best
-    fitting row of a key that no track holds founds a new track; with ``literal``, only if no track
-    has its three names either.
+    fitting row of a key that no track holds founds a new track under its own ``track_id``; with
+    ``literal``, only if no track has its three names either.
 
     ``clash`` marks a key that several tracks would share. Such a library's result is incomplete
     and must be thrown away.
@@ -82,17 +61,13 @@ def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -
             .transform(lookup, in_use.distinct(), ["library_id", "names"], "left")
             .where("holders > 0 OR in_use IS NULL")
         )
-    founded_ref = new_track_ref("best_fitting.snapshot_at", "best_fitting.itunes_id")
     return settled.selectExpr(
         "library_id",
         """CASE WHEN holders = 0 THEN best_fitting.itunes_id
                 WHEN unmatched = 0 THEN holder.itunes_id
                 ELSE coalesce(best.itunes_id, holder.itunes_id) END AS itunes_id""",
-        "holder.itunes_id AS former_id",
         *(f"natural_key.{name}" for name in NATURAL_KEY),
-        f"coalesce(holder.track_ref, {founded_ref}) AS track_ref",
-        "holder.track_id",
-        "if(holders = 0, best_fitting.snapshot_at, holder.first_seen_at) AS first_seen_at",
+        "coalesce(holder.track_id, best_fitting.track_id) AS track_id",
         "holders > 1 AS clash",
     )
 
@@ -100,7 +75,7 @@ def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -
 def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
     """What an import does with each row, and the ``stored_id`` of the track that it updates."""
     pairs = _pair_by_id(
-        tracks.select(*EXTERNAL_ID, *NATURAL_KEY, *OWNER),
+        tracks.select(*EXTERNAL_ID, *NATURAL_KEY, "track_id"),
         rows.select(*EXTERNAL_ID, *NATURAL_KEY, "play_count", "fits_album"),
     )
     by_id = (
@@ -165,7 +140,7 @@ def _pair_by_id(tracks: DataFrame, rows: DataFrame) -> DataFrame:
     sent = rows.selectExpr(*EXTERNAL_ID, "struct(* EXCEPT (library_id)) AS sent")
     parts = [f"coalesce(sent.{name}, held.{name}) AS {name}" for name in NATURAL_KEY]
     dangles = "sent IS NULL AND (held.artist_name IS NULL OR held.album_name IS NULL)"
-    key = f"struct({', '.join(parts)}, if({dangles}, held.track_ref, NULL) AS only_for)"
+    key = f"struct({', '.join(parts)}, if({dangles}, held.track_id, NULL) AS only_for)"
     # The hash only gives Spark a number to sort by before it compares the keys themselves.
     return (
         held.join(sent, EXTERNAL_ID, "full")

@@ -1,38 +1,43 @@
 """Merging the imported snapshots into the warehouse tables, however many, in one pass.
 
-Once the contests are settled, a row's track is the last one that its id belonged to. An id that
-never had one founds a track with its first row that fits its album.
+A *sighting* is a track as it is stored or as one snapshot shows it. The sightings of an uncontested
+id are one track, from the first on that is stored or fits its album. Those of a contested id belong
+to the track that the settlement names. A track ends up with the values of its last sighting, and
+each sighting may show a play.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tracklake.model import Tables
-from tracklake.operators.catalogue import new_artists_and_albums
-from tracklake.operators.contests import Settlement
-from tracklake.operators.ids import assign_ids
+from tracklake.model import SCHEMAS, TRACK_BOOKKEEPING, Tables
+from tracklake.operators import catalogue
+from tracklake.operators.contests import ID_HASH, Settlement
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, TRACK_LINK
-from tracklake.operators.matching import OWNER, new_track_ref, with_album_fit, with_owner
 from tracklake.operators.snapshots import SNAPSHOT, TURN
-from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
-_TRACK_REF = ["track_ref", "library_id"]
+_PLAY = [*TRACK_LINK, "played_at"]
+_SIGHTING = (
+    f"{SCHEMAS['track']}, {TRACK_BOOKKEEPING}, "
+    "turn bigint, snapshot_at timestamp_ntz, file_id bigint, track_key string, fits_album boolean"
+)
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The new ``artists``, ``albums`` and ``plays``, and the new or overwritten ``tracks``.
+    """The new ``artists``, ``albums`` and ``plays`` of ``libraries``, and all their ``tracks``.
 
-    ``year_mismatches`` are the rows that were left out for not having their album's year.
+    The plays have no ids yet. ``year_mismatches`` are the rows that were left out for not having
+    their album's year.
     """
 
+    libraries: DataFrame
     artists: DataFrame
     albums: DataFrame
     tracks: DataFrame
@@ -40,51 +45,59 @@ class Changes:
     year_mismatches: DataFrame
 
     def applied_to(self, stored: Tables) -> Tables:
-        """The four tables as they are after the import, without writing anything."""
+        """The four tables of ``libraries`` as the import leaves them, without writing anything."""
+        before = stored.within(self.libraries)
 
         def extended(table: DataFrame, rows: DataFrame) -> DataFrame:
             return table.union(rows.to(table.schema))
 
-        untouched = stored.track.join(self.tracks, TRACK_LINK, "left_anti")
         return Tables.of(
-            artist=extended(stored.artist, self.artists),
-            album=extended(stored.album, self.albums),
-            track=extended(untouched, self.tracks),
-            play=extended(stored.play, self.plays),
+            artist=extended(before.artist, self.artists),
+            album=extended(before.album, self.albums),
+            track=self.tracks.to(before.track.schema),
+            play=extended(before.play, self.plays),
         )
 
 
-def merge_rows(
-    stored: Tables, rows: DataFrame, settlement: Settlement, scratch: Scratch, literal: bool = False
+def merge_snapshots(
+    stored: Tables, settlement: Settlement, scratch: Scratch, literal: bool = False
 ) -> Changes:
-    """What the typed ``rows`` of the imported snapshots do to the ``stored`` tables."""
-    imported = settlement.imported()
-    affected = stored.within(imported)
-    artists, albums = new_artists_and_albums(stored, settlement.albums.created(imported), scratch)
-    linked = with_album_fit(
-        lookup(rows, imported, TURN, "left_semi"), settlement.albums.stored.unionByName(albums)
+    """What the imported snapshots do to the ``stored`` tables."""
+    imported, libraries = settlement.imported(), settlement.latest().select("library_id")
+    albums = scratch.save(catalogue.imported_albums(settlement.albums, imported))
+
+    uncontested = (
+        _sightings(stored.track, settlement.sent, imported, albums)
+        .selectExpr("*", ID_HASH)
+        .join(settlement.contested_ids, "id_hash", "left_anti")
     )
-    placed = scratch.save(_place_rows(linked, affected.track, settlement.handovers))
-
-    taken = placed.where("track_ref IS NOT NULL")
-    final = taken.where("is_final")
-    inserted = final.where("track_id IS NULL").select(*_TRACK_REF)
-    plays = _new_plays(taken, affected, imported, literal)
-    track_ids, plays = in_parallel(
-        scratch.spark,
-        partial(assign_ids, inserted, "track_id", [stored.track, stored.play], scratch),
-        partial(assign_ids, plays, "play_id", [stored.play], scratch),
+    claims = settlement.claims
+    claimed = (
+        claims.where("turn > 0")
+        .drop("track_id", "album_id", "artist_id")
+        .join(settlement.owners, [*EXTERNAL_ID, "turn"], "left")
+    )
+    contested = _sightings(claims.where("turn = 0"), claimed, imported, albums)
+    traces = scratch.save(
+        _traces(uncontested, ["id_hash", *EXTERNAL_ID], F.col("fits_album"))
+        .drop("id_hash")
+        .unionByName(_traces(contested.where("track_id IS NOT NULL"), ["track_id"], F.lit(True)))
     )
 
-    def with_track_id(table: DataFrame) -> DataFrame:
-        numbered = table.join(track_ids.withColumnRenamed("track_id", "new_id"), _TRACK_REF, "left")
-        return numbered.withColumn("track_id", F.expr("coalesce(track_id, new_id)"))
-
-    year_mismatches = placed.where("track_ref IS NULL").selectExpr(
-        *SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id"
+    year_mismatches = (
+        traces.unionByName(contested, allowMissingColumns=True)
+        .where("track_id IS NULL AND NOT fits_album")
+        .selectExpr(*SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id")
     )
     return Changes(
-        artists, albums, with_track_id(final), with_track_id(plays), year_mismatches.distinct()
+        libraries,
+        catalogue.new_artists(albums),
+        catalogue.new_albums(albums),
+        traces.where("is_last AND track_id IS NOT NULL").withColumn(
+            "recorded_play", F.expr(f"if({literal}, NULL, last_played)")
+        ),
+        _new_plays(traces.where("shows_play"), stored.within(libraries).play, literal),
+        year_mismatches.distinct(),
     )
 
 
@@ -93,75 +106,78 @@ def last_plays(tracks: DataFrame) -> DataFrame:
     return tracks.where("last_played IS NOT NULL").withColumnRenamed("last_played", "played_at")
 
 
-def unrecorded_plays(seen: DataFrame, stored_plays: DataFrame) -> DataFrame:
-    """The plays in ``seen`` whose track has no stored play at that instant."""
-    return seen.join(stored_plays, [*TRACK_LINK, "played_at"], "left_anti")
+def unrecorded_plays(seen: DataFrame, stored_plays: DataFrame, same: list[str] = _PLAY) -> DataFrame:
+    """The plays in ``seen`` that no stored play equals in the columns ``same``.
+
+    The history is far larger than ``seen``. Only its years since the oldest play seen are read, and
+    it is the probing side of the join, so it is not shuffled if ``seen`` is small enough to send.
+    """
+    if "play_year" in stored_plays.columns:
+        oldest = seen.selectExpr("year(min(played_at))").scalar()
+        stored_plays = stored_plays.where(F.col("play_year") >= oldest)
+    recorded = lookup(stored_plays.select(*same), seen.select(*same).distinct(), same, "left_semi")
+    return lookup(seen, recorded.distinct(), same, "left_anti")
+
+
+def _sightings(
+    stored_tracks: DataFrame, rows: DataFrame, imported: DataFrame, albums: DataFrame
+) -> DataFrame:
+    """The sightings in importing libraries. A stored track is sighted at the first import."""
+    first_imports = imported.where("turn = first_turn").selectExpr(
+        "library_id", "snapshot_at", "0L AS turn", "true AS fits_album"
+    )
+    held = lookup(stored_tracks.drop("snapshot_at", "turn"), first_imports, "library_id")
+    sent = catalogue.with_album(lookup(rows, imported, TURN, "left_semi"), albums)
+    schema = StructType.fromDDL(_SIGHTING)
+    return held.to(schema).union(sent.withColumn("first_seen_at", F.col("snapshot_at")).to(schema))
 
 
-def _place_rows(rows: DataFrame, stored_tracks: DataFrame, handovers: DataFrame) -> DataFrame:
-    """Add the ``OWNER`` columns to the rows that leave a trace, and drop the others.
+def _traces(sightings: DataFrame, track: list[str], may_found: Column) -> DataFrame:
+    """Follow the sightings that share the columns ``track``, and keep those that leave a trace.
 
-    Those are a track's first row under an id, each row that shows it with another ``last_played``,
-    its last row, which ``is_final``, and each row that has no track because of its year.
+    Those are each one that has no ``track_id`` yet, each one that ``shows_play`` which the one
+    before did not, and the one that ``is_last``.
     """
-    owners = (
-        with_owner(stored_tracks)
-        .selectExpr(*EXTERNAL_ID, "0L AS turn", *OWNER)
-        .unionByName(handovers)
-        .select(*EXTERNAL_ID, "turn", F.struct(*OWNER).alias("handed_to"))
-    )
-    founded = F.expr(
-        f"""if(fits_album,
-               struct({new_track_ref("snapshot_at", "itunes_id")} AS track_ref,
-                      cast(NULL AS bigint) AS track_id, snapshot_at AS first_seen_at),
-               NULL)"""
-    )
-    life = Window.partitionBy(*EXTERNAL_ID).orderBy("turn", "is_row")
+    life = Window.partitionBy(*track).orderBy("turn")
     so_far = life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    showing = F.struct("is_row", "last_played")
+    inherited = ("track_id", "first_seen_at", "recorded_play")
     return (
-        rows.drop("artist_name", "album_name")
-        .unionByName(owners, allowMissingColumns=True)
-        .withColumn("is_row", F.isnull("handed_to"))
-        .withColumns(
+        sightings.withColumns(
             {
-                "owner": F.coalesce(
-                    F.last("handed_to", True).over(so_far), F.first(founded, True).over(so_far)
-                ),
-                "is_final": F.lead("turn").over(life).isNull(),
-                "is_news": ~F.lag(showing).over(life).eqNullSafe(showing),
+                "founder": F.first(F.when(may_found, F.struct(*inherited)), True).over(so_far),
+                "previous_play": F.lag("last_played").over(life),
+                "previous_at": F.lag("snapshot_at").over(life),
+                "next_at": F.lead("snapshot_at").over(life),
             }
         )
-        .selectExpr("* EXCEPT (owner, handed_to)", "owner.*")
-        .where(
-            """is_row AND if(track_ref IS NULL, NOT fits_album,
-                             is_final OR is_news OR snapshot_at = first_seen_at)"""
+        .selectExpr(f"* EXCEPT (founder, {', '.join(inherited)})", "founder.*")
+        .selectExpr(
+            "* EXCEPT (previous_play, previous_at, next_at)",
+            "next_at IS NULL AS is_last",
+            # A sighting that its own snapshot overwrites shows nothing.
+            """track_id IS NOT NULL AND NOT next_at <=> snapshot_at
+               AND NOT last_played <=> recorded_play
+               AND (NOT last_played <=> previous_play
+                    OR snapshot_at <=> previous_at OR snapshot_at <=> first_seen_at)
+               AS shows_play""",
         )
-        .drop("is_row", "is_news", "fits_album", "year", "release_year", "malformed")
+        .where("track_id IS NULL OR shows_play OR is_last")
     )
 
 
-def _new_plays(taken: DataFrame, stored: Tables, imported: DataFrame, literal: bool) -> DataFrame:
-    """The plays that the imports add, each ``seen_at`` the first snapshot that left it showing.
+def _new_plays(showing: DataFrame, stored_plays: DataFrame, literal: bool) -> DataFrame:
+    """The plays that the imports add, each ``seen_at`` the first snapshot that showed it.
 
-    A stored track that the first import does not overwrite shows its own last play. With
-    ``literal``, a play that any track of the library had at that instant blocks a new one.
+    With ``literal``, a play that any track of the library had at that instant blocks a new one.
     """
-    first_imports = imported.groupBy("library_id").agg(F.expr("min(snapshot_at) AS snapshot_at"))
-    left_as_stored = (
-        with_owner(stored.track)
-        .transform(lookup, first_imports, "library_id")
-        .join(taken, [*TRACK_LINK, "snapshot_at"], "left_anti")
-    )
-    columns = [*_TRACK_REF, "track_id", "last_played", "snapshot_at"]
-    seen = (
-        last_plays(taken.select(*columns).union(left_as_stored.select(*columns)))
-        .groupBy(*_TRACK_REF, "track_id", "played_at")
+    instant = ["played_at", "library_id"]
+    shown = last_plays(showing).select(*_PLAY, "snapshot_at")
+    plays = (
+        unrecorded_plays(shown, stored_plays, instant if literal else _PLAY)
+        .groupBy(*_PLAY)
         .agg(F.expr("min(snapshot_at) AS seen_at"))
     )
     if not literal:
-        return unrecorded_plays(seen, stored.play)
-    instant = ["played_at", "library_id"]
-    unblocked = lookup(seen, stored.play.select(*instant).distinct(), instant, "left_anti")
-    first_seen = unblocked.groupBy(*instant).agg(F.expr("min(seen_at) AS seen_at"))
-    return lookup(unblocked, first_seen, [*instant, "seen_at"], "left_semi")
+        return plays
+    first_seen = plays.groupBy(*instant).agg(F.expr("min(seen_at) AS seen_at"))
+    return lookup(plays, first_seen, [*instant, "seen_at"], "left_semi")

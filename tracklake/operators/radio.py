@@ -2,82 +2,135 @@
 
 from __future__ import annotations
 
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK
-from tracklake.operators.listening import transition_counts, transition_shares
+from tracklake.operators.listening import transition_counts
+from tracklake.operators.skew import by_library_size
 from tracklake.sources.scratch import Scratch, checkpoint
 
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STEPS_PER_SAVE = 5
 
 # A walker is at a track or, with ``at_start`` and track 0, about to start again.
-_PLACE = ["library_id", "at_start", "track_id"]
-_NEXT_PLACE = ["library_id", "next_at_start", "next_track_id"]
+_PLACE = ["track_id", "library_id", "at_start"]
+_NEXT_PLACE = ["next_track_id", "library_id", "next_at_start"]
 
 
 def radio_scores(tables: Tables, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank over each library's transitions. A library's scores add up to 1.
 
     A walker starts on a loved track, or on any if none is loved. It follows a transition with the
-    chance ``damping``; otherwise, or at a dead end, it starts again. Starting again is modelled as
-    one extra place per library, which makes a step a single join and sum, with no library-wide
-    total to hand back to every track.
+    chance ``damping``; otherwise, or at a dead end, it starts again. A library whose graph fits in
+    a task takes all its steps there. A larger one takes each step as a join.
     """
     with Scratch(tables.track.sparkSession) as scratch:
-        tracks = scratch.save(_with_start_weight(tables.track))
-        moves = scratch.save(_moves(tracks, scratch.save(transition_counts(tables)), damping))
-
-        walkers = moves.where("at_start").selectExpr(*_PLACE, "1D AS mass").distinct()
-        for step in range(1, steps + 1):
-            walkers = (
-                lookup(moves, walkers, _PLACE)
-                .groupBy(*_NEXT_PLACE)
-                .agg(F.expr("sum(mass * chance)"))
-                .toDF(*_PLACE, "mass")
-            )
-            if step % _STEPS_PER_SAVE == 0 or step == steps:
-                walkers = scratch.save(walkers)
-
-        starting = walkers.where("at_start").selectExpr("library_id", "mass AS starting")
-        return checkpoint(
-            tracks.join(walkers.where("NOT at_start"), TRACK_LINK, "left")
-            .transform(lookup, starting, "library_id")
-            .selectExpr("library_id", "itunes_id", "coalesce(mass, 0) + starting * weight AS score")
+        tracks = tables.track.select(*TRACK_LINK, "itunes_id", "loved")
+        transitions = scratch.save(transition_counts(tables))
+        scores = by_library_size(
+            [tracks, transitions],
+            sized_by=tracks.select("library_id").union(transitions.select("library_id")),
+            small=partial(_walk_in_tasks, steps=steps, damping=damping),
+            large=partial(_walk_in_joins, steps=steps, damping=damping, scratch=scratch),
+        )
+        return checkpoint(scores)
+
+
+def _walk_in_tasks(
+    tracks: DataFrame, transitions: DataFrame, steps: int, damping: float
+) -> DataFrame:
+    def walk(nodes: pa.Table, edges: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("track_id")
+        sources, targets = (
+            np.searchsorted(nodes["track_id"].to_numpy(), edges[end].to_numpy())
+            for end in ("track_id", "next_track_id")
         )
+        counts, loved = edges["transitions"].to_numpy(), nodes["loved"].to_numpy()
+        outgoing = np.bincount(sources, counts, len(nodes))
+        shares = counts / outgoing[sources]
+        score = start = loved / loved.sum() if loved.any() else np.full(len(nodes), 1 / len(nodes))
+        for _ in range(steps):
+            inflow = np.bincount(targets, score[sources] * shares, len(nodes))
+            stranded = score[outgoing == 0].sum()
+            score = (1 - damping) * start + damping * (inflow + start * stranded)
+        return nodes.select(["library_id", "itunes_id"]).append_column("score", pa.array(score))
+
+    graphs = tracks.groupBy("library_id").cogroup(transitions.groupBy("library_id"))
+    return graphs.applyInArrow(walk, "library_id string, itunes_id string, score double")
+
+
+def _walk_in_joins(
+    tracks: DataFrame, transitions: DataFrame, steps: int, damping: float, scratch: Scratch
+) -> DataFrame:
+    """Starting again is one extra place per library, which makes a step a single join and sum."""
+    tracks = scratch.save(_with_start_weight(tracks))
+    moves = _moves(tracks, scratch.save(_moves_from_tracks(tracks, transitions, damping)), scratch)
+
+    walkers = moves.where("at_start").selectExpr(*_PLACE, "1D AS mass").distinct()
+    for step in range(1, steps + 1):
+        walkers = (
+            lookup(moves, walkers, _PLACE)
+            .groupBy(*_NEXT_PLACE)
+            .agg(F.expr("sum(mass * chance)"))
+            .toDF(*_PLACE, "mass")
+        )
+        if step % _STEPS_PER_SAVE == 0 or step == steps:
+            walkers = scratch.save(walkers)
+
+    starting = walkers.where("at_start").selectExpr("library_id", "mass AS starting")
+    return (
+        tracks.join(walkers.where("NOT at_start"), TRACK_LINK, "left")
+        .transform(lookup, starting, "library_id")
+        .selectExpr("library_id", "itunes_id", "coalesce(mass, 0) + starting * weight AS score")
+    )
 
 
 def _with_start_weight(tracks: DataFrame) -> DataFrame:
     sizes = tracks.groupBy("library_id").agg(
         F.expr("count(*) AS held"), F.expr("count_if(loved) AS favourites")
     )
+    weight = "CASE WHEN favourites = 0 THEN 1 / held WHEN loved THEN 1 / favourites ELSE 0 END"
     return lookup(tracks, sizes, "library_id").selectExpr(
-        *TRACK_LINK,
-        "itunes_id",
-        "CASE WHEN favourites = 0 THEN 1 / held WHEN loved THEN 1 / favourites ELSE 0 END AS weight",
+        *TRACK_LINK, "itunes_id", f"{weight} AS weight"
     )
 
 
-def _moves(tracks: DataFrame, transitions: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of each move from one place to the next."""
-    onward = transition_shares(transitions).selectExpr(
-        *TRACK_LINK, "false AS next_at_start", "next_track_id", f"{damping}D * share AS chance"
+def _moves_from_tracks(tracks: DataFrame, transitions: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move from a track to the next place."""
+    outgoing = transitions.groupBy(*TRACK_LINK).agg(F.expr("sum(transitions) AS outgoing"))
+    onward = lookup(transitions, outgoing, TRACK_LINK).selectExpr(
+        *TRACK_LINK,
+        "false AS next_at_start",
+        "next_track_id",
+        f"{damping}D * transitions / outgoing AS chance",
     )
-    leads_on = transitions.selectExpr(*TRACK_LINK, "true AS leads_on").distinct()
-    back = tracks.join(leads_on, TRACK_LINK, "left").selectExpr(
+    back = tracks.join(outgoing, TRACK_LINK, "left").selectExpr(
         *TRACK_LINK,
         "true AS next_at_start",
         "0L AS next_track_id",
-        f"if(leads_on, 1 - {damping}D, 1D) AS chance",
+        f"if(outgoing IS NULL, 1D, 1 - {damping}D) AS chance",
     )
-    from_tracks = onward.unionByName(back)
-    # Starting takes no step, so from the start a walker moves as from the track that it starts on.
-    from_start = (
+    return onward.unionByName(back)
+
+
+def _moves(tracks: DataFrame, from_tracks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Starting takes no step, so from the start a walker moves as from the track it starts on."""
+    from_start = scratch.save(
         lookup(from_tracks, tracks.where("weight > 0"), TRACK_LINK)
         .groupBy(*_NEXT_PLACE)
         .agg(F.expr("sum(weight * chance) AS chance"))
-        .selectExpr("*", "true AS at_start", "0L AS track_id")
     )
-    return from_tracks.selectExpr("*", "false AS at_start").unionByName(from_start)
+    return from_tracks.selectExpr("*", "false AS at_start").unionByName(
+        from_start.selectExpr("*", "true AS at_start", "0L AS track_id")
+    )

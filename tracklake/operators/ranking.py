@@ -11,23 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracklake.operators.skew import has_hot_group, salt
 from tracklake.session import shuffle_partitions
 from tracklake.sources.scratch import checkpoint
 
-MAX_GROUP_ROWS_SETTING = "spark.tracklake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
-
 # Slices are dealt to tasks by hash, which is only even if there are several for each.
 _SLICES_PER_TASK = 8
 
 Order = Sequence[Column | str]
 
 
-def salt(rows: DataFrame) -> Column:
-    """A repeatable number that spreads a group's distinct rows over all shuffle partitions."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-
-
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "row_number"
 ) -> DataFrame:
@@ -52,12 +45,6 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. This runs a job."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
-
-
 def fold_earlier(
     rows: DataFrame,
     keys: Sequence[str],

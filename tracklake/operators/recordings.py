@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.names import match_key
 from tracklake.model import Tables
-from tracklake.operators.graphs import linked_groups
+from tracklake.operators.graphs import fingerprint, linked_groups
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK, described_tracks
 from tracklake.operators.ranking import first_rows
@@ -32,15 +32,13 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
     """
     track = [*TRACK_LINK, "itunes_id", "artist_name", "track_name"]
     with Scratch(tables.track.sparkSession) as scratch:
-        folded = described_tracks(tables).select(
-            *track,
-            "track_number",
-            "length",
-            match_key("artist_name").alias("artist"),
-            match_key("track_name").alias("title"),
-            match_key("album_name").alias("album"),
+        folded = Tables.of(
+            artist=tables.artist.withColumn("artist", match_key("artist_name")),
+            album=tables.album.withColumn("album", match_key("album_name")),
+            track=tables.track.withColumn("title", match_key("track_name")),
         )
-        folded = scratch.save(folded)
+        clues = ("artist", "album", "title", "track_number", "length")
+        folded = scratch.save(described_tracks(folded).select(*track, *clues))
         roots = linked_groups(_match_keys(folded, tolerance_ms), "track_id", scratch)
         matched = checkpoint(
             folded.join(roots, "track_id").selectExpr(*track, "root AS recording_id")
@@ -67,10 +65,11 @@ def _match_keys(tracks: DataFrame, tolerance_ms: int) -> DataFrame:
         ("artist", "album", "track_number", "nullif(greatest(length, 0), 0)"),
         ("title", "album", "track_number", "nullif(greatest(length, 0), 0)"),
     ]
-    keys = ", ".join(
-        f"""if({first} <> '' AND {second} <> '' AND {length} IS NOT NULL,
-               struct({rule} AS rule, {first} AS first, {second} AS second, {number} AS number,
-                      bigint({length}) AS length), NULL)"""
+    keys = [
+        F.when(
+            F.expr(f"{first} <> '' AND {second} <> '' AND {length} IS NOT NULL"),
+            fingerprint(F.lit(rule), first, second, F.expr(number), F.expr(length)),
+        )
         for rule, (first, second, number, length) in enumerate(rules)
-    )
-    return tracks.selectExpr("track_id", f"explode(array({keys})) AS key")
+    ]
+    return tracks.select("track_id", F.explode(F.array(*keys)).alias("key"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -11,15 +11,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.times import time_literal
-from tracklake.model import (
-    EARLIEST_RELEASE_YEAR,
-    KNOWN_COLUMNS,
-    LATEST_RELEASE_YEAR,
-    MAX_ID_LENGTH,
-)
+from tracklake.model import KNOWN_COLUMNS
+from tracklake.operators.ids import first_free_id, save_numbered
 from tracklake.operators.joins import lookup
 from tracklake.operators.staging import music_rows, typed_music
+from tracklake.operators.validation import constraint_violations
 from tracklake.sources.scratch import Scratch
 
 SNAPSHOT = ["library_id", "snapshot_at", "file_id"]
@@ -38,6 +34,7 @@ class Delivery:
 
     snapshots: DataFrame
     rows: DataFrame
+    may_repeat_rows: bool = True
 
     @classmethod
     def of_rows(cls, snapshot_tracks: DataFrame) -> Delivery:
@@ -49,11 +46,8 @@ class Delivery:
 
     def music_of(self, snapshots: DataFrame) -> DataFrame:
         """The music rows of ``snapshots``, still as text and with their repeats."""
-        return (
-            music_rows(self.rows)
-            .transform(lookup, snapshots, SNAPSHOT, "left_semi")
-            .select("library_id", "snapshot_at", "track_key", *KNOWN_COLUMNS, "other_tags")
-        )
+        music = lookup(music_rows(self.rows), snapshots, SNAPSHOT, "left_semi")
+        return music.select("library_id", "snapshot_at", *KNOWN_COLUMNS, "other_tags")
 
 
 class ImportOrder(Enum):
@@ -106,58 +100,11 @@ def queue_snapshots(snapshots: DataFrame, marks: DataFrame, order: ImportOrder)
     )
 
 
-def rows_with_shared_ids(rows: DataFrame, snapshot: Sequence[str], row_key: str) -> DataFrame:
-    """The rows whose ``itunes_id`` a row of their snapshot with another ``row_key`` has too."""
-    identified = rows.where("itunes_id IS NOT NULL")
-    shared = (
-        identified.groupBy("itunes_id", *snapshot)
-        .agg(F.expr(f"min(xxhash64({row_key})) <> max(xxhash64({row_key})) AS is_shared"))
-        .where("is_shared")
-    )
-    return lookup(identified, shared, ["itunes_id", *snapshot], "left_semi")
-
-
-def constraint_violations(
-    rows: DataFrame, snapshot: Sequence[str], row_key: str, clock: datetime | None = None
-) -> DataFrame:
-    """One row for each distinct typed row and warehouse ``rule`` that it would break."""
-    rules = F.expr(
-        f"""array(
-            if(track_name IS NULL OR itunes_id IS NULL
-               OR length IS NULL AND find_in_set('total_time', malformed) = 0,
-               'missing_value', NULL),
-            if(malformed <> '', 'malformed_value', NULL),
-            if(char_length(itunes_id) > {MAX_ID_LENGTH}, 'long_id', NULL),
-            if(play_count < 0, 'negative_count', NULL),
-            if(date_added > clock, 'future_date', NULL))"""
-    )
-    on_their_own = (
-        rows.withColumn("clock", time_literal(clock))
-        .withColumn("rule", F.explode(rules))
-        .where("rule IS NOT NULL")
-    )
-    shared = rows_with_shared_ids(rows, snapshot, row_key).withColumn("rule", F.lit("shared_id"))
-
-    # Only an album's greatest year is stored, so a lower one may be out of range.
-    album = [*snapshot, "artist_name", "album_name"]
-    out_of_range = f"year NOT BETWEEN {EARLIEST_RELEASE_YEAR} AND {LATEST_RELEASE_YEAR}"
-    bad_years = rows.groupBy(*album).agg(F.expr("max(year) AS year")).where(out_of_range)
-    misdated = (
-        rows.where(out_of_range)
-        .transform(lookup, bad_years, [*album, "year"], "left_semi")
-        .withColumn("rule", F.lit("year_range"))
-    )
-    columns = [*snapshot, row_key, "rule", "itunes_id AS persistent_id"]
-    return (
-        on_their_own.selectExpr(*columns)
-        .union(shared.selectExpr(*columns))
-        .union(misdated.selectExpr(*columns))
-        .distinct()
-    )
-
-
 class Admission:
-    """A delivery on its way in. ``rows`` are the typed music rows of the snapshots with a turn."""
+    """A delivery on its way in.
+
+    ``rows`` are the typed music rows of the snapshots that have a turn, each with a ``serial``.
+    """
 
     def __init__(
         self,
@@ -170,13 +117,16 @@ class Admission:
         self._scratch, self._clock = scratch, clock
         self._queued = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
         turns = self.candidates().select(*SNAPSHOT, "turn")
-        self.rows = scratch.save(
-            typed_music(lookup(delivery.rows, turns, SNAPSHOT), [*SNAPSHOT, "turn", "track_key"])
-        )
+        typed = typed_music(lookup(delivery.rows, turns, SNAPSHOT), [*turns.columns, "track_key"])
+        self.rows, self._span = save_numbered(typed, scratch)
+
+    def new_id_sql(self, column: str, stored: Sequence[DataFrame]) -> str:
+        """SQL that turns a ``serial`` into an id that no table in ``stored`` has in ``column``."""
+        return f"{first_free_id(column, stored, self._span)}L + serial"
 
     @cached_property
     def violations(self) -> DataFrame:
-        found = constraint_violations(self.rows, SNAPSHOT, "track_key", self._clock)
+        found = constraint_violations(self.rows, SNAPSHOT, "track_key", self._scratch, self._clock)
         return self._scratch.save(found)
 
     def queue(self) -> DataFrame:
@@ -188,7 +138,8 @@ class Admission:
         return self._queued.where("turn IS NOT NULL")
 
     def valid_rows(self) -> DataFrame:
-        return lookup(self.rows, self.violations.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+        invalid = self.violations.select(*SNAPSHOT).distinct()
+        return lookup(self.rows, invalid, SNAPSHOT, "left_anti")
 
 
 def refuse(queue: DataFrame, offenders: DataFrame, status: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.tags import TYPED_TAGS, column_name, is_music, malformed_tags, tag_value
+from tracklake.functions.tags import TYPED_TAGS, column_name, is_music, tag_value
 from tracklake.model import KNOWN_COLUMNS
 
 SNAPSHOT_ROW = ("library_id", "snapshot_at", "track_id")
@@ -23,15 +23,21 @@ def typed_music(rows: DataFrame, identity: Sequence[str] = SNAPSHOT_ROW) -> Data
 
     ``malformed`` names the columns whose text could not be read. Repeated rows stay.
     """
-    return music_rows(rows).select(
+    typed = music_rows(rows).select(
         *identity,
         F.expr("persistent_id AS itunes_id"),
         F.expr("name AS track_name"),
         F.expr("artist AS artist_name"),
         F.expr("album AS album_name"),
         *(tag_value(column).alias(tag.name) for column, tag in TYPED_TAGS.items()),
-        malformed_tags().alias("malformed"),
+        *(F.expr(f"{column} IS NOT NULL AS has_{column}") for column in TYPED_TAGS),
     )
+    unread = ", ".join(
+        f"if(has_{column} AND {tag.name} IS NULL, '{column}', NULL)"
+        for column, tag in sorted(TYPED_TAGS.items())
+    )
+    values = typed.columns[: -len(TYPED_TAGS)]
+    return typed.selectExpr(*values, f"concat_ws(',', {unread}) AS malformed")
 
 
 def column_usage(rows: DataFrame) -> DataFrame:

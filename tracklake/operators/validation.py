@@ -1,0 +1,78 @@
+"""Finding the incoming rows that would break a warehouse constraint."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklake.functions.times import time_literal
+from tracklake.model import EARLIEST_RELEASE_YEAR, LATEST_RELEASE_YEAR, MAX_ID_LENGTH
+from tracklake.operators.joins import lookup
+from tracklake.sources.scratch import Scratch
+
+# The rules that a typed row can break on its own, each with the test for breaking it.
+_ROW_RULES = {
+    "missing_value": (
+        "track_name IS NULL OR itunes_id IS NULL "
+        "OR length IS NULL AND find_in_set('total_time', malformed) = 0"
+    ),
+    "malformed_value": "malformed <> ''",
+    "long_id": f"char_length(itunes_id) > {MAX_ID_LENGTH}",
+    "negative_count": "play_count < 0",
+    "future_date": "date_added > clock",
+}
+
+
+def constraint_violations(
+    rows: DataFrame,
+    snapshot: Sequence[str],
+    row_key: str,
+    scratch: Scratch,
+    clock: datetime | None = None,
+) -> DataFrame:
+    """One row for each distinct typed row and ``rule`` that it breaks.
+
+    ``snapshot`` names the columns that tell snapshots apart, and ``row_key`` the one that only a
+    row's repeats share with it.
+    """
+    broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in _ROW_RULES.items())
+    on_their_own = (
+        rows.withColumn("clock", time_literal(clock))
+        .selectExpr("*", f"explode(array({broken})) AS rule")
+        .where("rule IS NOT NULL")
+    )
+
+    def report(offenders: DataFrame, rule: str) -> DataFrame:
+        columns = (*snapshot, row_key, f"{rule} AS rule", "itunes_id AS persistent_id")
+        return offenders.selectExpr(*columns)
+
+    return (
+        report(on_their_own, "rule")
+        .union(report(rows_with_shared_ids(rows, snapshot, row_key, scratch), "'shared_id'"))
+        .union(report(_misdated_rows(rows, snapshot), "'year_range'"))
+        .distinct()
+    )
+
+
+def rows_with_shared_ids(
+    rows: DataFrame, snapshot: Sequence[str], row_key: str, scratch: Scratch
+) -> DataFrame:
+    """The rows whose ``itunes_id`` a row of their snapshot with another ``row_key`` has too."""
+    identified = rows.where("itunes_id IS NOT NULL")
+    shared = scratch.save(
+        identified.groupBy("itunes_id", *snapshot)
+        .agg(F.expr(f"min(xxhash64({row_key})) <> max(xxhash64({row_key})) AS is_shared"))
+        .where("is_shared")
+    )
+    return lookup(identified, shared, ["itunes_id", *snapshot], "left_semi")
+
+
+def _misdated_rows(rows: DataFrame, snapshot: Sequence[str]) -> DataFrame:
+    """Only an album's greatest year is stored, so only that one has to be in range."""
+    album = [*snapshot, "artist_name", "album_name"]
+    out_of_range = f"year NOT BETWEEN {EARLIEST_RELEASE_YEAR} AND {LATEST_RELEASE_YEAR}"
+    bad_years = rows.groupBy(*album).agg(F.expr("max(year) AS year")).where(out_of_range)
+    return lookup(rows.where(out_of_range), bad_years, [*album, "year"], "left_semi")

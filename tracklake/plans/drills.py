@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
+from pyspark.sql import DataFrame
+
 from tracklake.sources.warehouse import Warehouse
 
 
@@ -16,10 +18,10 @@ class _StoppingWarehouse(Warehouse):
         self._written = written
         super().__init__(warehouse.spark, warehouse.schema, warehouse.location)
 
-    def write_table(self, name: str, folder: str, buckets: list[int] | None, again: bool) -> None:
+    def write_table(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         if name not in self._written:
             raise _Stopped(name)
-        super().write_table(name, folder, buckets, again)
+        super().write_table(name, rows, overwrite)
 
 
 def stop_between_writes(

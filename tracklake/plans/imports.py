@@ -7,7 +7,6 @@ leaves the data as it is when run a second time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,11 +15,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.model import Tables
 from tracklake.operators import catalogue
 from tracklake.operators.contests import settle_contests
 from tracklake.operators.ids import assign_ids
-from tracklake.operators.links import TRACK_LINK
-from tracklake.operators.merge import last_plays, merge_rows, unrecorded_plays
+from tracklake.operators.merge import last_plays, merge_snapshots, unrecorded_plays
 from tracklake.operators.ranking import first_rows
 from tracklake.operators.snapshots import (
     SNAPSHOT,
@@ -29,14 +28,14 @@ from tracklake.operators.snapshots import (
     ImportOrder,
     queue_snapshots,
     refuse,
-    rows_with_shared_ids,
 )
 from tracklake.operators.staging import music_rows
+from tracklake.operators.validation import rows_with_shared_ids
 from tracklake.session import in_parallel
 from tracklake.sources.folders import unique_name
 from tracklake.sources.inbox import file_delivery, read_inbox
 from tracklake.sources.scratch import Scratch
-from tracklake.sources.store import Write
+from tracklake.sources.store import AddWrites, Write
 from tracklake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -101,7 +100,7 @@ class ImportRun:
         totals = [*counts, "total_play_count"]
         return joined.select(*newest.columns, *totals).fillna(0, totals)
 
-    def committing(self) -> AbstractContextManager[Callable[..., None]]:
+    def committing(self) -> AbstractContextManager[AddWrites]:
         """The log is written last: a snapshot counts as imported only when all else is in place."""
         log.info("run %s reports to %s.import_log", self.run_id, self.warehouse.schema)
         return self.warehouse.committing(self.run_id, last="import_log")
@@ -157,18 +156,21 @@ def import_delivery(
             return run
 
         def stage() -> None:
-            latest = settlement.latest()
-            add(warehouse.staging_write(delivery.music_of(latest), latest))
+            add(warehouse.staging_write(delivery, settlement.latest()))
 
         def normalise() -> None:
-            changes = merge_rows(stored, admission.rows, settlement, scratch, rules.literal)
+            changes = merge_snapshots(stored, settlement, scratch, rules.literal)
             issues = admission.violations.unionByName(changes.year_mismatches)
-            add(
+            writes = [
                 Write("artist", changes.artists),
                 Write("album", changes.albums),
-                Write("track", changes.tracks, replacing=changes.tracks.select(*TRACK_LINK)),
-                Write("play", changes.plays),
+                Write("track", changes.tracks, replacing=changes.libraries),
                 *run.report_writes(settlement.queue, issues),
+            ]
+            in_parallel(
+                warehouse.spark,
+                lambda: add(_play_write(changes.plays, stored, scratch)),
+                partial(add, *writes),
             )
 
         in_parallel(warehouse.spark, stage, normalise)
@@ -187,13 +189,13 @@ def stage_inbox(warehouse: Warehouse, inbox: str) -> ImportRun:
         ids = music_rows(delivery.rows).selectExpr(
             *SNAPSHOT, "track_key", "persistent_id", "persistent_id AS itunes_id"
         )
-        shared = rows_with_shared_ids(ids, SNAPSHOT, "track_key")
+        shared = rows_with_shared_ids(ids, SNAPSHOT, "track_key", scratch)
         queue = queue_snapshots(delivery.snapshots, warehouse.marks(), ImportOrder.NEWEST)
         queue = scratch.save(refuse(queue, shared, "invalid").fillna({"status": "staged"}))
         staged = queue.where("status = 'staged'")
         issues = shared.join(queue.where("status = 'invalid'"), SNAPSHOT, "left_semi")
         add(
-            warehouse.staging_write(delivery.music_of(staged), staged),
+            warehouse.staging_write(delivery, staged),
             *run.report_writes(queue, issues.withColumn("rule", F.lit("shared_id"))),
         )
     return run
@@ -204,9 +206,9 @@ def extend_artists(
 ) -> None:
     """Add the missing artists of all pending, valid snapshots, without importing their tracks."""
     with Scratch(warehouse.spark) as scratch:
-        rows = _admit_all(warehouse, snapshot_tracks, scratch, clock).valid_rows()
-        artists = catalogue.new_artists(warehouse.tables(), rows, scratch)
-        warehouse.commit(unique_name(), Write("artist", artists))
+        admission = _admit_all(warehouse, snapshot_tracks, scratch, clock)
+        shown = catalogue.shown_artists(warehouse.tables(), admission, admission.valid_rows())
+        warehouse.commit(unique_name(), Write("artist", catalogue.new_artists(shown)))
 
 
 def extend_albums(
@@ -215,11 +217,17 @@ def extend_albums(
     """Add the missing albums of all pending, valid snapshots, and the artists that they need."""
     with Scratch(warehouse.spark) as scratch:
         admission = _admit_all(warehouse, snapshot_tracks, scratch, clock)
-        stored = warehouse.tables()
-        shown = catalogue.ShownAlbums.of(stored, admission.rows, scratch)
-        created = shown.created(admission.queue().where("status IS NULL"))
-        artists, albums = catalogue.new_artists_and_albums(stored, created, scratch)
-        warehouse.commit(unique_name(), Write("artist", artists), Write("album", albums))
+        queue, shown = in_parallel(
+            warehouse.spark,
+            admission.queue,
+            partial(catalogue.shown_albums, warehouse.tables(), admission, scratch),
+        )
+        albums = catalogue.imported_albums(shown, queue.where("status IS NULL"))
+        warehouse.commit(
+            unique_name(),
+            Write("artist", catalogue.new_artists(albums)),
+            Write("album", catalogue.new_albums(albums)),
+        )
 
 
 def extend_plays(warehouse: Warehouse) -> None:
@@ -228,8 +236,12 @@ def extend_plays(warehouse: Warehouse) -> None:
     stored = warehouse.tables()
     shown = last_plays(stored.track).select("library_id", "track_id", "played_at")
     with Scratch(warehouse.spark) as scratch:
-        plays = assign_ids(unrecorded_plays(shown, stored.play), "play_id", [stored.play], scratch)
-        warehouse.commit(unique_name(), Write("play", plays))
+        plays = unrecorded_plays(shown, stored.play)
+        warehouse.commit(unique_name(), _play_write(plays, stored, scratch))
+
+
+def _play_write(plays: DataFrame, stored: Tables, scratch: Scratch) -> Write:
+    return Write("play", assign_ids(plays, "play_id", [stored.play], scratch))
 
 
 def _admit_all(

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators import charts, matching
-from tracklake.operators.catalogue import ShownAlbums
+from tracklake.operators import catalogue, charts, matching
 from tracklake.operators.contests import settle_contests
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, track_overview
-from tracklake.operators.merge import merge_rows
+from tracklake.operators.merge import merge_snapshots
 from tracklake.operators.snapshots import Admission, Delivery, ImportOrder, import_marks
 from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.imports import (
@@ -25,12 +24,12 @@ from tracklake.plans.imports import (
 )
 from tracklake.queries.charts import ALL_MONTHLY_CHARTS_SQL, chart_sql
 from tracklake.queries.staging import MUSIC_ROWS_SQL, TYPE_TRACKS_SQL, VALIDATE_SNAPSHOTS_SQL
-from tracklake.queries.workspace import CLOCK, RULES, new_warehouse, working_copy
+from tracklake.queries.workspace import CLOCK, RULES, catalogue_copy, new_warehouse, working_copy
+from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch, checkpoint
 from tracklake.sources.tables import read_table, read_tables, table_path
 from tracklake.sources.warehouse import Warehouse
 
-_CATALOGUE_TABLES = ("artist", "album", "track", "staged_tracks")
 _TRACK_DETAILS = (
     "track_name",
     "artist_name",
@@ -202,8 +201,10 @@ def replay_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an import after its tracks but before its plays, restart it, and return the history."""
-    rows, stopped = read_table(spark, data_dir, "snapshot_tracks"), working_copy(spark, data_dir)
-    job = partial(import_rows, snapshot_tracks=rows, rules=RULES)
+    stored = read_tables(spark, data_dir)
+    stopped = new_warehouse(spark, table_path(data_dir, "staged_tracks"))
+    stopped.adopt(stored)
+    job = partial(import_rows, snapshot_tracks=stored["snapshot_tracks"], rules=RULES)
     stop_between_writes(stopped, job, written={"artist", "album", "track"})
 
     reopened = Warehouse(spark, stopped.schema, stopped.location)
@@ -228,7 +229,7 @@ GROUP BY library_id, itunes_id, played_at
 def merge_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist table after adding the new names of all pending, valid snapshots."""
     stored = read_tables(spark, data_dir)
-    warehouse = working_copy(spark, data_dir, _CATALOGUE_TABLES)
+    warehouse = catalogue_copy(spark, data_dir)
     extend_artists(warehouse, stored["snapshot_tracks"], CLOCK)
     return with_stored_id(warehouse.tables().artist, stored.artist, "artist_id").select(
         "library_id", "artist_name", "artist_id", "stored_id"
@@ -246,7 +247,7 @@ FULL JOIN (SELECT DISTINCT library_id, artist_name FROM typed) USING (library_id
 def merge_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums after adding the new ones of all pending, valid snapshots."""
     stored = read_tables(spark, data_dir)
-    warehouse = working_copy(spark, data_dir, _CATALOGUE_TABLES)
+    warehouse = catalogue_copy(spark, data_dir)
     extend_albums(warehouse, stored["snapshot_tracks"], CLOCK)
     after = warehouse.tables()
     albums = after.album.join(after.artist, ARTIST_LINK)
@@ -292,8 +293,10 @@ def match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_tables(spark, data_dir)
     with Scratch(spark) as scratch:
         admission = _admit_newest(stored, scratch)
-        years = ShownAlbums.of(stored, admission.rows, scratch).years(admission.candidates())
-        rows = matching.with_album_fit(admission.valid_rows().distinct(), years)
+        valid, albums = in_parallel(
+            spark, admission.valid_rows, partial(catalogue.shown_albums, stored, admission, scratch)
+        )
+        rows = catalogue.with_album(valid.drop("serial", "turn").distinct(), albums)
         return checkpoint(matching.match_outcomes(matching.held_tracks(stored), rows))
 
 
@@ -321,7 +324,7 @@ def track_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored track value that the next import would overwrite."""
     stored = read_tables(spark, data_dir)
     with Scratch(spark) as scratch:
-        rows = _admit_newest(stored, scratch).valid_rows().distinct()
+        rows = _admit_newest(stored, scratch).valid_rows().drop("serial").distinct()
         return checkpoint(matching.overwritten_values(matching.held_tracks(stored), rows))
 
 
@@ -344,8 +347,8 @@ def chart_changes_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         admission = _admit_newest(stored, scratch)
         settlement = settle_contests(stored, admission, scratch)
-        before = stored.within(settlement.imported())
-        after = merge_rows(stored, admission.rows, settlement, scratch).applied_to(before)
+        changes = merge_snapshots(stored, settlement, scratch)
+        before, after = stored.within(changes.libraries), changes.applied_to(stored)
         return checkpoint(
             charts.chart_differences(charts.monthly_charts(before), charts.monthly_charts(after))
         )

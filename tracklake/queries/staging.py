@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.functions.tags import screening_verdict
 from tracklake.model import KNOWN_COLUMNS
 from tracklake.operators.monitoring import file_arrivals
-from tracklake.operators.snapshots import constraint_violations, import_marks
+from tracklake.operators.snapshots import import_marks
 from tracklake.operators.staging import SNAPSHOT_ROW, column_usage, typed_music
+from tracklake.operators.validation import constraint_violations
 from tracklake.queries.workspace import CLOCK
 from tracklake.session import on_all_cores
 from tracklake.sources.plist import parse_library_files, with_track_columns
+from tracklake.sources.scratch import Scratch, checkpoint
 from tracklake.sources.tables import read_table
 
 MUSIC_ROWS_SQL = """(
@@ -116,7 +118,9 @@ FROM (SELECT *,
 def validate_snapshots(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Every delivered track that would break a constraint and so stop its snapshot's import."""
     rows = typed_music(read_table(spark, data_dir, "snapshot_tracks"))
-    return constraint_violations(rows, ["library_id", "snapshot_at"], "track_id", clock)
+    snapshot = ["library_id", "snapshot_at"]
+    with Scratch(spark) as scratch:
+        return checkpoint(constraint_violations(rows, snapshot, "track_id", scratch, clock))
 
 
 VALIDATE_SNAPSHOTS_SQL = f"""

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tracklake.operators.snapshots import import_marks
 from tracklake.plans.imports import ImportRules
 from tracklake.sources.scratch import new_folder
 from tracklake.sources.store import TableSpec, TableStore, buckets_for
@@ -28,7 +29,20 @@ def working_copy(
 ) -> Warehouse:
     """A new warehouse that starts from the stored tables in ``data_dir``."""
     warehouse = new_warehouse(spark, table_path(data_dir, "staged_tracks"))
-    warehouse.adopt(read_tables(spark, data_dir), names)
+    stored = read_tables(spark, data_dir)
+    warehouse.start_from({name: stored[name] for name in names})
+    return warehouse
+
+
+def catalogue_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A working copy for jobs that only add artists and albums: of staging, just the times."""
+    warehouse = new_warehouse(spark, table_path(data_dir, "track"))
+    stored = read_tables(spark, data_dir)
+    log = import_marks(stored.staged_tracks).selectExpr(
+        "library_id", "mark AS snapshot_at", "'imported' AS status"
+    )
+    tables = {name: stored[name] for name in ("artist", "album", "track")}
+    warehouse.start_from(tables | {"import_log": log})
     return warehouse
 
 

@@ -1,12 +1,15 @@
-"""Publishing the warehouse to a relational database over JDBC, and reading it from there."""
+"""Publishing the warehouse to a relational database over JDBC, and reading from there."""
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,8 +17,12 @@ from tracklake.model import NORMALISED_TABLES, SCHEMAS, Tables
 from tracklake.session import in_parallel, is_local
 from tracklake.sources.folders import unique_name
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tracklake.jdbc.url"
 
+_WRITE_ATTEMPTS = 3
+
 # Derby cannot compare its unlimited text type, so the columns that playlists join on get its
 # longest comparable one.
 _DERBY_JOIN_COLUMNS = ("library_id", "itunes_id")
@@ -26,8 +33,8 @@ _DERBY_LONGEST_TEXT = "varchar(32672)"
 class Database:
     """A schema in a database that all executors can reach.
 
-    ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. Each table is written
-    and read over at most ``connections`` connections.
+    ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. Each table is
+    written and read over at most ``connections`` connections.
     """
 
     url: str = field(repr=False)
@@ -36,8 +43,7 @@ class Database:
     connections: int = 8
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", self.schema, re.ASCII):
-            raise ValueError(f"not a plain schema name: {self.schema!r}")
+        _check_plain(self.schema, "schema")
 
     def publish(self, tables: Tables) -> None:
         """Make the four tables equal to ``tables``, creating the schema and tables if absent.
@@ -46,53 +52,74 @@ class Database:
         """
         spark = tables.track.sparkSession
         self._create_schema(spark)
-        in_parallel(spark, *(partial(self._write, name, tables[name]) for name in NORMALISED_TABLES))
+        in_parallel(spark, *(partial(self._copy, name, tables[name]) for name in NORMALISED_TABLES))
 
     def tables(self, spark: SparkSession) -> Tables:
         """The four tables, each read in ranges of its id."""
-        return Tables(partial(self._read, spark))
-
-    def _options(self, table: str) -> dict[str, str]:
-        tuning = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return {**tuning, **self.properties, "url": self.url, "dbtable": table}
+        return Tables(lambda name: self._read(spark, name, f"{name}_id"))
+
+    def playlist(self, spark: SparkSession, view: str) -> DataFrame:
+        """A table or view that a user keeps in the database, read in ranges of ``row_number``."""
+        _check_plain(view, "view")
+        return self._read(spark, view, "row_number")
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement in the database, such as ``CREATE VIEW``."""
+        with closing(self._connect(spark)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _copy(self, name: str, rows: DataFrame) -> None:
+        """An executor that is lost just after it commits has its rows written twice; so count."""
+        spark, expected = rows.sparkSession, rows.count()
+        counting = f"(SELECT count(*) AS copied FROM {self.schema}.{name}) counting"
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(name, rows)
+            (copied,) = self._load(spark, counting).first()
+            if copied == expected:
+                return
+            log.warning("%s has %d rows instead of %d; writing it again", name, copied, expected)
+        raise RuntimeError(f"could not publish exactly the {expected} rows of {name}")
 
     def _write(self, name: str, rows: DataFrame) -> None:
         columns = StructType.fromDDL(SCHEMAS[name]).names
         writer = rows.select(*columns).write.format("jdbc").mode("overwrite")
         if self.url.startswith("jdbc:derby:"):
-            types = [f"{key} {_DERBY_LONGEST_TEXT}" for key in _DERBY_JOIN_COLUMNS if key in columns]
-            writer = writer.option("createTableColumnTypes", ", ".join(types))
+            keys = [key for key in _DERBY_JOIN_COLUMNS if key in columns]
+            types = ", ".join(f"{key} {_DERBY_LONGEST_TEXT}" for key in keys)
+            writer = writer.option("createTableColumnTypes", types)
         options = self._options(f"{self.schema}.{name}")
         writer.options(truncate=True, numPartitions=self.connections, **options).save()
 
-    def _read(self, spark: SparkSession, name: str) -> DataFrame:
-        def load(table: str, **ranges: object) -> DataFrame:
-            return spark.read.format("jdbc").options(**self._options(table), **ranges).load()
-
-        table, key = f"{self.schema}.{name}", f"{name}_id"
+    def _read(self, spark: SparkSession, name: str, key: str) -> DataFrame:
+        table = f"{self.schema}.{name}"
         bounds = f'(SELECT min("{key}") AS low, max("{key}") AS high FROM {table}) bounds'
-        low, high = load(bounds).first()
+        low, high = self._load(spark, bounds).first()
         if low == high:
-            return load(table)
-        return load(
-            table, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+            return self._load(spark, table)
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._load(spark, table, partitionColumn=key, **ranges)
+
+    def _load(self, spark: SparkSession, table: str, **ranges: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._options(table), **ranges).load()
+
+    def _options(self, table: str) -> dict[str, str]:
+        tuning = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        return {**tuning, **self.properties, "url": self.url, "dbtable": table}
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        java = spark._jvm.java
+        login = java.util.Properties()
+        login.putAll(dict(self.properties))
+        return java.sql.DriverManager.getConnection(self.url, login)
 
     def _create_schema(self, spark: SparkSession) -> None:
         """Spark's JDBC writer creates tables, but not the schema that they go in."""
-        jvm = spark._jvm
-        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(self._options(self.schema)))
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        try:
+        with closing(self._connect(spark)) as connection:
             schemas = connection.getMetaData().getSchemas()
             while schemas.next():
                 if schemas.getString(1).lower() == self.schema.lower():
                     return
-            connection.createStatement().executeUpdate(f"CREATE SCHEMA {self.schema}")
-        finally:
-            connection.close()
+        self.execute(spark, f"CREATE SCHEMA {self.schema}")
 
 
 def session_database(spark: SparkSession, schema: str = "music") -> Database:
@@ -109,3 +136,8 @@ def session_database(spark: SparkSession, schema: str = "music") -> Database:
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(f"jdbc:derby:memory:tracklake_{unique_name()};create=true", schema)
+
+
+def _check_plain(name: str, kind: str) -> None:
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"not a plain {kind} name: {name!r}")

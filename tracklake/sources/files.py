@@ -1,6 +1,7 @@
-"""Named files in one folder per library, written and listed by the executors.
+"""Named files in one folder per library, listed, read and written by the executors.
 
-Spark's own writers cannot choose a file's name, and its readers pass over empty files.
+Spark's own writers cannot choose a file's name. Its readers gather the whole listing in one place,
+which millions of folders outgrow, and pass over empty files.
 """
 
 from __future__ import annotations
@@ -8,15 +9,16 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby, pairwise
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import compute, fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.session import shuffle_partitions
 from tracklake.sources.folders import Folder
 
 # Executors then need no copy of this package.
@@ -25,28 +27,63 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FOLDER_PREFIX = "library_id="
 MAX_FILE_NAME_BYTES = 255
 
+_LISTED = "folder string, file_name string, size bigint, modified_micros bigint"
+_FILES_PER_BATCH = 10_000
 
-def library_folder() -> Column:
-    """The name of a library's folder. Whatever ``library_id`` holds, it is one path segment."""
-    return F.expr(f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'))")
 
+def list_library_files(spark: SparkSession, root: str, endings: Sequence[str]) -> DataFrame:
+    """The files with one of ``endings`` that lie directly in a library's folder.
 
-def folder_library(folder: Column) -> Column:
-    """The ``library_id`` that the part of a folder's name after the prefix stands for."""
-    return F.coalesce(F.try_url_decode(folder), folder)
-
-
-def read_library_texts(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The ``library_id``, ``file_name`` and ``text`` of the files whose name matches a glob."""
-    path = rf"/{FOLDER_PREFIX}([^/]*)/([^/]+)\z"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(root).select(
-        folder_library(F.regexp_extract("path", path, 1)).alias("library_id"),
-        F.regexp_extract("path", path, 2).alias("file_name"),
-        F.expr("string(content) AS text"),
+    Each has its ``library_id``, ``folder``, ``file_name``, ``size`` and ``modified_micros``.
+    """
+    root, endings = Folder(spark, root).uri, tuple(endings)
+
+    def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(root)
+        entries = files.get_file_info(fs.FileSelector(base))
+        names = (entry.base_name for entry in entries if not entry.is_file)
+        return _in_batches({"folder": name} for name in names if name.startswith(FOLDER_PREFIX))
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(root)
+        return _in_batches(
+            {
+                "folder": folder,
+                "file_name": entry.base_name,
+                "size": entry.size,
+                "modified_micros": entry.mtime_ns // 1000,
+            }
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+            if entry.is_file and entry.base_name.endswith(endings)
+        )
+
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_folders, "folder string")
+        .repartition(shuffle_partitions(spark), "folder")
+        .mapInArrow(list_files, _LISTED)
+        .withColumn("library_id", folder_library(F.col("folder")))
     )
 
 
+def with_content(listed: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's binary ``content``. A library's files are spread over all tasks."""
+    spark = listed.sparkSession
+    root = Folder(spark, root).uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(root)
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            path = f"{base}/{file['folder'][0]}/{file['file_name'][0]}"
+            with files.open_input_stream(path, compression=None) as stream:
+                yield file.append_column("content", pa.array([stream.read()]))
+
+    spread = listed.repartition(shuffle_partitions(spark), "folder", "file_name")
+    return spread.mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
+
+
 def write_library_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> int:
     """Write the ``text`` of ``pieces`` to ``<root>/<library folder>/<file_name>`` as UTF-8.
 
@@ -58,51 +95,31 @@ def write_library_files(pieces: DataFrame, root: str, order: Sequence[str] = ())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(root)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        runs = (run for batch in batches for run in _text_by_path(batch))
         written = 0
-        for (folder, name), group in groupby(rows, key=lambda row: row[:2]):
-            _write_file(files, f"{base}/{folder}", name, (row[2] for row in group))
+        for path, own in groupby(runs, key=lambda run: run[0]):
+            folder, _, name = path.partition("/")
+            _write_file(files, f"{base}/{folder}", name, (text for _, text in own))
             written += 1
         yield pa.record_batch({"files": [written]})
 
+    # Whatever a library's id holds, its folder is one path segment.
+    path = f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'), '/', file_name)"
+    file = ["library_id", "file_name"]
     return (
-        pieces.withColumn("folder", library_folder())
-        .repartition("folder", "file_name")
-        .sortWithinPartitions("folder", "file_name", *order)
-        .select("folder", "file_name", "text")
+        pieces.repartition(*file)
+        .sortWithinPartitions(F.xxhash64(*file), *file, *order)
+        .selectExpr(f"{path} AS path", "text")
         .mapInArrow(write, "files bigint")
         .selectExpr("coalesce(sum(files), 0)")
         .first()[0]
     )
 
 
-def empty_library_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``modified_micros`` of every file of length 0 in a library folder."""
-    root = Folder(spark, root).uri
-
-    def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
-        names = [
-            entry.base_name
-            for entry in files.get_file_info(fs.FileSelector(base))
-            if not entry.is_file and entry.base_name.startswith(FOLDER_PREFIX)
-        ]
-        yield pa.record_batch({"folder": pa.array(names, pa.string())})
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
-        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}")):
-                if entry.is_file and entry.size == 0:
-                    path = f"{root}/{folder}/{entry.base_name}"
-                    yield pa.record_batch({"path": [path], "micros": [entry.mtime_ns // 1000]})
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_folders, "folder string")
-        .repartition(spark.sparkContext.defaultParallelism, "folder")
-        .mapInArrow(list_files, "path string, modified_micros bigint")
-    )
+def folder_library(folder: Column) -> Column:
+    """The ``library_id`` that a folder's name stands for."""
+    encoded = F.substr(folder, F.lit(len(FOLDER_PREFIX) + 1))
+    return F.coalesce(F.try_url_decode(encoded), encoded)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -112,12 +129,23 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
 
 
+def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, _FILES_PER_BATCH))
+
+
+def _text_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+    runs = compute.run_end_encode(batch["path"])
+    bounds = pairwise([0, *runs.run_ends.to_pylist()])
+    for path, (start, end) in zip(runs.values.to_pylist(), bounds):
+        yield path, "".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
+
+
 def _write_file(files: fs.FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"not a file name: {name!r}")
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+    with files.open_output_stream(draft, compression=None) as stream:
         for text in texts:
             stream.write(text.encode())
     files.move(draft, f"{folder}/{name}")

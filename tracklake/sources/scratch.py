@@ -34,6 +34,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Write out a table that is usually small, for a plan that is handed back to the caller.
+
+    Spark then knows its true size before it plans a join, and does not first shuffle the other
+    side only to find that this one can be broadcast. Like a checkpoint, the files stay.
+    """
+    return Scratch(rows.sparkSession).save(rows)
+
+
 class Scratch:
     """A job's own folder of intermediate Parquet tables.
 
@@ -53,9 +62,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        path = f"{self._folder.uri}/{unique_name()}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return write_and_read(rows, f"{self._folder.uri}/{unique_name()}", self.spark)
 
     def series(self) -> Series:
         return Series(self.spark, f"{self._folder.uri}/{unique_name()}")
@@ -65,13 +72,16 @@ class Series:
     """Tables of one schema that a loop saves one by one and then reads as a whole."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._reader = spark.read.option("recursiveFileLookup", True)
-        self._path = path
+        self._spark, self._path = spark, path
 
     def save(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._path}/{unique_name()}"
-        rows.write.parquet(path)
-        return self._reader.schema(rows.schema).parquet(path)
+        return write_and_read(rows, f"{self._path}/{unique_name()}", self._spark)
 
     def whole(self) -> DataFrame:
-        return self._reader.parquet(self._path)
+        return self._spark.read.parquet(self._path, recursiveFileLookup=True)
+
+
+def write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return them as ``spark`` reads them back."""
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

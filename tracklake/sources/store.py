@@ -8,15 +8,16 @@ partitioned by a hash bucket of ``library_id``, and a commit goes in two steps:
 2. It is inserted into the tables, and the note is marked as done.
 
 A job that stops in step 1 has changed nothing. Step 2 can be repeated, and whoever opens the store
-next does so. A store has one writer at a time.
+next does so. The first commit has no rows to endanger, so it writes straight to the tables; until
+it is done the store counts as new. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -29,13 +30,13 @@ from tracklake.session import in_parallel
 from tracklake.sources.folders import Folder, OwnFolder
 
 BUCKET = "library_bucket"
+BY_LIBRARY = (BUCKET, "pmod(xxhash64(library_id), {buckets})")
 DEFAULT_BUCKETS = 64
+
 _MAX_BUCKETS = 4096
 _BYTES_PER_BUCKET = 1 << 30
 _LAYOUT = "_layout.json"
 
-BY_LIBRARY = (BUCKET, "pmod(xxhash64(library_id), {buckets})")
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -60,16 +61,15 @@ class Write:
     replacing: DataFrame | None = None
 
 
+AddWrites = Callable[..., None]
+
+
 def buckets_for(spark: SparkSession, path: str) -> int:
     """A bucket count that suits a table about as large as the data at ``path``."""
     size = Folder(spark, path).size_in_bytes()
     return min(max(math.ceil(size / _BYTES_PER_BUCKET), 1), _MAX_BUCKETS)
 
 
-def quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 class TableStore:
     """The ``tables`` of one ``schema``, created if absent.
 
@@ -91,69 +91,112 @@ class TableStore:
         self._specs = {spec.name: spec for spec in tables}
         self._folder = self._create_schema(location)
         self.location = self._folder.uri
+        self.buckets = self._claim_folder(buckets)
         self._commits = Folder(spark, f"{self.location}/_commits")
-
-        if not self._folder.holds(_LAYOUT):
-            taken = [name for name in self._specs if spark.catalog.tableExists(self._table(name))]
-            if taken:
-                raise ValueError(f"schema {schema} already has other tables named {taken}")
-            self._folder.create_text(_LAYOUT, json.dumps({"buckets": buckets}))
-        self.buckets: int = json.loads(self._folder.read_text(_LAYOUT))["buckets"]
+        self._is_new = not any(name.endswith(".done") for name in self._commits.names())
+        self._initial: dict[str, DataFrame] = {}
         in_parallel(spark, *(partial(self._create_table, spec) for spec in tables))
         self.finish_interrupted()
 
     def read(self, name: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self._table(name))
-        return self.spark.table(self._table(name))
-
-    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
-        return self.read(name).where(F.col(BUCKET).isin(buckets))
+        if not self._is_new:
+            self.spark.catalog.refreshTable(self._table(name))
+            return self.spark.table(self._table(name))
+        if name in self._initial:
+            return self._shaped(name, self._initial[name])
+        return self.spark.table(self._table(name)).limit(0)
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, reading only the buckets of its libraries."""
-        stored = self.read_buckets(name, self.buckets_of(keys))
+        stored = self.read(name)
+        if not self._is_new:
+            stored = stored.where(F.col(BUCKET).isin(self._buckets_of(keys)))
         return lookup(stored, keys, keys.columns, "left_semi")
 
-    def buckets_of(self, libraries: DataFrame) -> list[int]:
-        if self.buckets == 1:
-            return [0]
-        numbers = libraries.selectExpr(self._partition_sql(BY_LIBRARY)).distinct()
-        return [number for (number,) in numbers.collect()]
-
     def add_text_columns(self, name: str, columns: Sequence[str]) -> None:
         if columns:
-            added = ", ".join(f"{quoted(column)} string" for column in columns)
+            added = ", ".join(f"{_quoted(column)} string" for column in columns)
             self.spark.sql(f"ALTER TABLE {self._table(name)} ADD COLUMNS ({added})")
 
-    def load(self, tables: dict[str, DataFrame]) -> None:
-        """Fill tables of a store that has no commit yet. If this is stopped, run it again."""
-        if self._commits.names():
+    def start_from(self, tables: Mapping[str, DataFrame]) -> None:
+        """Give a new store the rows of ``tables``, to be written once, with its first commit."""
+        if not self._is_new:
             raise ValueError(f"schema {self.schema} is already in use")
+        self._initial = dict(tables)
 
-        def fill(name: str) -> None:
-            rows = self._shaped(name, tables[name])
-            if self._specs[name].partition == BY_LIBRARY:
-                rows = self._clustered(name, rows)
-            rows.write.insertInto(self._table(name), overwrite=True)
-
-        in_parallel(self.spark, *(partial(fill, name) for name in tables))
+    def load(self, tables: Mapping[str, DataFrame]) -> None:
+        """Fill a new store with ``tables``. If this is stopped, run it again."""
+        self.start_from(tables)
+        self.commit("load")
 
     def is_committed(self, label: str) -> bool:
         return self._commits.holds(f"{label}.done")
 
-    @contextmanager
-    def committing(self, label: str, last: str | None = None) -> Iterator[Callable[..., None]]:
-        """Give the block a function that takes ``Write``s, and make them all when the block ends.
+    def committing(self, label: str, last: str | None = None) -> AbstractContextManager[AddWrites]:
+        """Give the block a function that takes ``Write``s, which all count when the block ends.
 
         There may be one write per table, and that of the table ``last`` is made after the others.
         The function may be called from several threads. Labels must not repeat.
         """
+        return self._first_commit(label, last) if self._is_new else self._later_commit(label, last)
+
+    def commit(self, label: str, *writes: Write) -> None:
+        with self.committing(label) as add:
+            add(*writes)
+
+    def finish_interrupted(self) -> None:
+        """Complete a commit that stopped between or during its table writes."""
+        names = set(self._commits.names())
+        for name in sorted(names):
+            label = name.removesuffix(".json")
+            if label != name and f"{label}.done" not in names:
+                self._apply(label, json.loads(self._commits.read_text(name)), again=True)
+
+    def write_table(self, name: str, rows: DataFrame, overwrite: bool) -> None:
+        """Append ``rows``, or let them replace the partitions in which they have any."""
+        rows.write.insertInto(self._table(name), overwrite)
+
+    @contextmanager
+    def _first_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
+        # An earlier attempt may have left rows behind.
+        for name in filter(self._has_files, self._specs):
+            self._empty(name)
+        unwritten = {name: self.read(name) for name in self._initial}
+
+        def fill(names: Iterable[str]) -> None:
+            contents = {name: self._clustered(name, unwritten.pop(name)) for name in list(names)}
+            jobs = [partial(self.write_table, name, rows, False) for name, rows in contents.items()]
+            in_parallel(self.spark, *jobs)
+
+        def add(*writes: Write) -> None:
+            for write in writes:
+                unwritten[write.table] = self._merged(write, self.read(write.table))
+            fill(write.table for write in writes if write.table != last)
+
+        yield add
+        fill(unwritten.keys() - {last})
+        fill(unwritten)
+        self._commits.create_text(f"{label}.done", "")
+        self._is_new = False
+
+    @contextmanager
+    def _later_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
         pending = OwnFolder(self.spark, f"{self.location}/_pending", "commit")
         touched: dict[str, list[int] | None] = {}
 
+        def save(write: Write) -> None:
+            name, partition = write.table, self._specs[write.table].partition
+            if write.replacing is None:
+                touched[name], rows = None, self._shaped(name, write.rows)
+            else:
+                touched[name] = self._buckets_of(write.replacing)
+                rows = self._merged(write, self.read(name).where(F.col(BUCKET).isin(touched[name])))
+            self._clustered(name, rows).write.parquet(
+                f"{pending.uri}/{name}", partitionBy=partition and partition[0]
+            )
+
         def add(*writes: Write) -> None:
-            jobs = [partial(self._prepare, write, pending) for write in writes]
-            touched.update(zip((write.table for write in writes), in_parallel(self.spark, *jobs)))
+            in_parallel(self.spark, *(partial(save, write) for write in writes))
 
         try:
             yield add
@@ -165,61 +208,48 @@ class TableStore:
         self._apply(label, note, again=False)
         pending.remove()
 
-    def commit(self, label: str, *writes: Write) -> None:
-        with self.committing(label) as add:
-            add(*writes)
-
-    def finish_interrupted(self) -> None:
-        """Complete a commit that stopped between or during its table writes."""
-        names = set(self._commits.names())
-        for name in sorted(names):
-            label = name.removesuffix(".json")
-            if label != name and f"{label}.done" not in names:
-                self._apply(label, json.loads(self._commits.read_text(name)), again=True)
-
-    def write_table(self, name: str, folder: str, buckets: list[int] | None, again: bool) -> None:
-        """Append the rows saved in ``folder``, or let them replace ``buckets``."""
-        table, stored = self._table(name), self.read(name)
-        rows = self.spark.read.schema(stored.schema).parquet(folder)
-        if buckets is None:
-            (rows.subtract(stored) if again else rows).write.insertInto(table)
-            return
-        rows.write.insertInto(table, overwrite=True)
-        # A dynamic overwrite leaves alone a partition for which it has no rows.
-        filled = set(Folder(self.spark, folder).names())
-        for bucket in buckets:
-            if f"{BUCKET}={bucket}" not in filled:
-                nulls = ", ".join("NULL" for _ in stored.columns[:-1])
-                self.spark.sql(
-                    f"INSERT OVERWRITE {table} PARTITION ({BUCKET} = {bucket}) "
-                    f"SELECT {nulls} WHERE false"
-                )
-
     def _apply(self, label: str, note: dict, again: bool) -> None:
-        folder = f"{self.location}/_pending/{note['folder']}"
-        jobs = {
-            name: partial(self.write_table, name, f"{folder}/{name}", buckets, again)
-            for name, buckets in note["buckets"].items()
-        }
-        last_job = jobs.pop(note["last"], None)
-        in_parallel(self.spark, *jobs.values())
-        if last_job:
-            last_job()
+        def insert(name: str) -> None:
+            folder = Folder(self.spark, f"{self.location}/_pending/{note['folder']}/{name}")
+            stored, buckets = self.read(name), note["buckets"][name]
+            rows = self.spark.read.schema(stored.schema).parquet(folder.uri)
+            if buckets is None:
+                self.write_table(name, rows.subtract(stored) if again else rows, False)
+                return
+            self.write_table(name, rows, True)
+            self._empty(name, {f"{BUCKET}={bucket}" for bucket in buckets} - set(folder.names()))
+
+        names = note["buckets"].keys()
+        for group in (names - {note["last"]}, names & {note["last"]}):
+            in_parallel(self.spark, *(partial(insert, name) for name in group))
         self._commits.create_text(f"{label}.done", "")
 
-    def _prepare(self, write: Write, pending: Folder) -> list[int] | None:
-        rows, buckets = self._shaped(write.table, write.rows), None
+    def _merged(self, write: Write, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows as the write leaves them."""
         if write.replacing is not None:
-            buckets = self.buckets_of(write.replacing)
-            stored = self.read_buckets(write.table, buckets)
-            rows = rows.unionByName(
-                lookup(stored, write.replacing, write.replacing.columns, "left_anti")
-            )
-        partition = self._specs[write.table].partition
-        self._clustered(write.table, rows).write.parquet(
-            f"{pending.uri}/{write.table}", partitionBy=partition and partition[0]
-        )
-        return buckets
+            stored = lookup(stored, write.replacing, write.replacing.columns, "left_anti")
+        return self._shaped(write.table, write.rows).unionByName(stored)
+
+    def _empty(self, name: str, partitions: Iterable[str] | None = None) -> None:
+        """Overwrite a table, or its ``partitions`` such as ``play_year=2019``, with no rows."""
+        table = self._table(name)
+        stored = self.spark.table(table)
+        if self._specs[name].partition is None:
+            targets, width = [table], len(stored.columns)
+        else:
+            if partitions is None:
+                partitions = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+            targets = [f"{table} PARTITION ({partition})" for partition in partitions]
+            width = len(stored.columns) - 1
+        nothing = f"SELECT {', '.join(['NULL'] * width)} WHERE false"
+        for target in targets:
+            self.spark.sql(f"INSERT OVERWRITE {target} {nothing}")
+
+    def _buckets_of(self, libraries: DataFrame) -> list[int]:
+        if self.buckets == 1:
+            return [0]
+        numbers = libraries.selectExpr(self._partition_sql(BY_LIBRARY)).distinct()
+        return [number for (number,) in numbers.collect()]
 
     def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those that it lacks are null."""
@@ -229,33 +259,49 @@ class TableStore:
         return rows.to(self.spark.table(self._table(name)).schema)
 
     def _clustered(self, name: str, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; unlike a repartition this splits hot ones."""
-        partition = self._specs[name].partition
-        if partition is None or (partition == BY_LIBRARY and self.buckets == 1):
+        """Gather each bucket's rows into few files; unlike a repartition this splits a hot one."""
+        if self._specs[name].partition != BY_LIBRARY or self.buckets == 1:
             return rows
-        return rows.hint("rebalance", partition[0])
+        return rows.hint("rebalance", BUCKET)
 
     def _partition_sql(self, partition: tuple[str, str]) -> str:
         return f"cast({partition[1].format(buckets=self.buckets)} AS int)"
 
     def _table(self, name: str) -> str:
-        return f"{quoted(self.schema)}.{name}"
+        return f"{_quoted(self.schema)}.{name}"
+
+    def _has_files(self, name: str) -> bool:
+        path = f"{self.location}/{name}"
+        return self._folder.holds(name) and Folder(self.spark, path).size_in_bytes() > 0
 
     def _create_schema(self, location: str | None) -> Folder:
         wanted = location and Folder(self.spark, location).uri
         clause = f"LOCATION {_text_literal(wanted)}" if wanted else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} {clause}")
-        described = self.spark.catalog.getDatabase(quoted(self.schema))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema)} {clause}")
+        described = self.spark.catalog.getDatabase(_quoted(self.schema))
         folder = Folder(self.spark, unquote(described.locationUri))
         if wanted and wanted != folder.uri:
             raise ValueError(f"schema {self.schema} lies in {folder.uri}, not in {wanted}")
         return folder
 
+    def _claim_folder(self, buckets: int) -> int:
+        """Mark the folder as a store's, unless the names are taken, and return its bucket count."""
+        if not self._folder.holds(_LAYOUT):
+            taken = [
+                name
+                for name in self._specs
+                if self._folder.holds(name) or self.spark.catalog.tableExists(self._table(name))
+            ]
+            if taken:
+                raise ValueError(f"schema {self.schema} already has other tables named {taken}")
+            self._folder.create_text(_LAYOUT, json.dumps({"buckets": buckets}))
+        return json.loads(self._folder.read_text(_LAYOUT))["buckets"]
+
     def _create_table(self, spec: TableSpec) -> None:
         table, path = self._table(spec.name), f"{self.location}/{spec.name}"
         if self.spark.catalog.tableExists(table):
             return
-        has_files = self._folder.holds(spec.name) and Folder(self.spark, path).size_in_bytes() > 0
+        has_files = self._has_files(spec.name)
         partitioned = f"PARTITIONED BY ({spec.partition[0]} int)" if spec.partition else ""
         self.spark.sql(
             f"CREATE TABLE {table} ({spec.columns}) USING parquet "
@@ -264,11 +310,15 @@ class TableStore:
         )
         if has_files and spec.partition:
             self.spark.catalog.recoverPartitions(table)
-        if has_files and spec.gains_columns:
+        if has_files and spec.gains_columns and not self._is_new:
             declared = set(self.spark.table(table).columns)
             found = self.spark.read.option("mergeSchema", True).parquet(path).columns
             self.add_text_columns(spec.name, [name for name in found if name not in declared])
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.model import KNOWN_COLUMNS, NORMALISED_TABLES, OTHER_TAGS, SCHEMAS, Tables
-from tracklake.operators.snapshots import import_marks
+from tracklake.model import (
+    KNOWN_COLUMNS,
+    NORMALISED_TABLES,
+    OTHER_TAGS,
+    SCHEMAS,
+    TRACK_BOOKKEEPING,
+    Tables,
+)
+from tracklake.operators.snapshots import Delivery, import_marks
 from tracklake.operators.staging import further_columns, widen
 from tracklake.sources.store import (
     BUCKET,
@@ -30,7 +35,7 @@ _RUN_SNAPSHOT = "run_id string, library_id string, snapshot_at timestamp_ntz, fi
 _TABLES = (
     TableSpec("artist", SCHEMAS["artist"]),
     TableSpec("album", SCHEMAS["album"]),
-    TableSpec("track", f"{SCHEMAS['track']}, first_seen_at timestamp_ntz", BY_LIBRARY),
+    TableSpec("track", f"{SCHEMAS['track']}, {TRACK_BOOKKEEPING}", BY_LIBRARY),
     TableSpec(
         "play", f"{SCHEMAS['play']}, seen_at timestamp_ntz", ("play_year", "year(played_at)")
     ),
@@ -65,9 +70,9 @@ class Warehouse(TableStore):
         """The tables as they are now. Ask again after an import."""
         return Tables(self.read)
 
-    def adopt(self, stored: Tables, names: Sequence[str] = DATA_TABLES) -> None:
+    def adopt(self, stored: Tables) -> None:
         """Start a new warehouse from a copy of existing tables, keeping all their ids."""
-        self.load({name: stored[name] for name in names})
+        self.load({name: stored[name] for name in DATA_TABLES})
 
     def marks(self) -> DataFrame:
         """Each library's last imported snapshot time, even if that snapshot held no music."""
@@ -76,24 +81,28 @@ class Warehouse(TableStore):
         staged = self.read("staged_tracks")
         return import_marks(staged.select(*columns).union(logged.select(*columns)))
 
-    def staging_write(self, rows: DataFrame, libraries: DataFrame) -> Write:
-        """The write that makes the distinct ``rows`` the staging of ``libraries``.
+    def staging_write(self, delivery: Delivery, snapshots: DataFrame) -> Write:
+        """The write that makes one delivered snapshot per library that library's staging.
 
         Each further key of the rows gets a text column. A key that cannot, because the table is
         full or the name is taken, stays in ``other_tags``.
         """
+        rows = delivery.music_of(snapshots)
+        self._add_staging_columns(rows)
+        further = [c for c in self.read("staged_tracks").columns if c not in _FIXED_STAGING_COLUMNS]
+        staged = widen(rows.distinct() if delivery.may_repeat_rows else rows, further)
+        return Write("staged_tracks", staged, replacing=snapshots.select("library_id"))
+
+    def _add_staging_columns(self, rows: DataFrame) -> None:
         columns = self.read("staged_tracks").columns
-        further = [name for name in columns if name not in _FIXED_STAGING_COLUMNS]
         unseen = (
             further_columns(rows)
             .where(~F.col("column_name").isin("", *columns))
             .orderBy(F.desc("count"), "column_name")
-            .limit(MAX_FURTHER_COLUMNS - len(further))
+            .limit(MAX_FURTHER_COLUMNS - len(columns) + len(_FIXED_STAGING_COLUMNS))
         )
         # Spark takes names that differ only in case for one column, and expands "${" in DDL.
         taken = {name.upper() for name in columns}
         usable = {name.upper(): name for name, _ in reversed(unseen.collect()) if "${" not in name}
         added = sorted(name for folded, name in usable.items() if folded not in taken)
         self.add_text_columns("staged_tracks", added)
-        staged = widen(rows.distinct(), further + added)
-        return Write("staged_tracks", staged, replacing=libraries.select("library_id"))

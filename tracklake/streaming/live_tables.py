@@ -86,7 +86,7 @@ def start_monthly_charts(
     """
 
     def writes_for(counts: DataFrame, scratch: Scratch) -> list[Write]:
-        risen = counts.where(f"count >= {rules.min_plays}")
+        risen = scratch.save(counts.where(f"count >= {rules.min_plays}"))
         months = risen.select("library_id", *MONTH).distinct()
         played = charts.with_chart_tracks(risen, tables)
         resting = (
@@ -130,7 +130,8 @@ def start_daily_listening(
 
     def writes_for(news: DataFrame, scratch: Scratch) -> list[Write]:
         added = scratch.save(
-            news.join(tracks, TRACK_LINK)
+            scratch.save(news)
+            .join(tracks, TRACK_LINK)
             .groupBy(*day)
             .agg(
                 F.expr("count_if(is_listen) AS listens"),
@@ -172,9 +173,9 @@ def start_sessions(
     the table itself is the state, and each batch's spans of plays are merged into it.
     """
 
-    def writes_for(batch: DataFrame, _: Scratch) -> list[Write]:
-        libraries = batch.select("library_id").distinct()
-        spans = listening.play_spans(batch, gap_seconds).drop("slot")
+    def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
+        spans = scratch.save(listening.play_spans(batch, gap_seconds).drop("slot"))
+        libraries = spans.select("library_id").distinct()
         stored = store.read_matching("sessions", libraries).select(*spans.columns)
         sessions = (
             listening.number_sessions(spans.union(stored), gap_seconds)

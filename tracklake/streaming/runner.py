@@ -44,13 +44,17 @@ def start_upkeep(
     writes_for: Callable[[DataFrame, Scratch], Sequence[Write]],
     interval: str | None,
 ) -> StreamingQuery:
-    """Commit the ``writes_for`` each batch's rows exactly once."""
+    """Commit the ``writes_for`` each batch's rows exactly once.
+
+    Every action on a batch runs it again, so ``writes_for`` should save a stateful one first.
+    """
 
     def handle(batch: DataFrame, label: str) -> None:
+        if store.is_committed(label):
+            # The batch must still be run, or its state is not stored.
+            batch.write.format("noop").mode("append").save()
+            return
         with Scratch(store.spark) as scratch:
-            # Even a batch that is already committed must be run, or its state is not stored.
-            rows = scratch.save(batch)
-            if not store.is_committed(label):
-                store.commit(label, *writes_for(rows, scratch))
+            store.commit(label, *writes_for(batch, scratch))
 
     return start_batches(stream, store, name, handle, interval)
