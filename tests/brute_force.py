@@ -175,6 +175,10 @@ def row_snapshots(snapshot_tracks):
     return [(*key, -1, list(grouped[key].values())) for key in sorted(grouped)]
 
 
+def _text(value):
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def file_snapshots(library_files):
     """``(library_id, snapshot_at, file_id, rows)`` for each readable file, in order of arrival."""
     snapshots = []
@@ -185,10 +189,7 @@ def file_snapshots(library_files):
         except (ExpatError, KeyError):
             continue
         rows = [
-            {
-                key.lower().replace(" ", "_"): str(value).lower() if type(value) is bool else str(value)
-                for key, value in track.items()
-            }
+            {key.lower().replace(" ", "_"): _text(value) for key, value in track.items()}
             for track in tracks
         ]
         snapshot_at = library.get("Date", file["modified_at"])
@@ -214,6 +215,15 @@ def import_all(libraries, snapshots, literal=False):
     }
 
 
+def stage_all(libraries, snapshots):
+    """Let each pending snapshot without a shared id replace its library's staging, and no more."""
+    for library_id, snapshot_at, _, rows in snapshots:
+        music = [row | {"snapshot_at": snapshot_at} for row in rows if is_music(row)]
+        ids = [row["persistent_id"] for row in music if "persistent_id" in row]
+        if snapshot_at > libraries[library_id].mark and len(set(ids)) == len(ids):
+            libraries[library_id].staging = music
+
+
 def track_rows(libraries, columns):
     """Every track as a tuple of ``columns``, which may also name the totals of its plays."""
     return [
@@ -234,10 +244,10 @@ def track_rows(libraries, columns):
 def play_rows(libraries):
     """``(library_id, itunes_id, played_at, track_name, stored_id, seen_at)`` for every play."""
     return [
-        (library_id, track["itunes_id"], played_at, track["track_name"], track["stored_id"], seen_at)
+        (library_id, track["itunes_id"], played, track["track_name"], track["stored_id"], seen)
         for library_id, library in libraries.items()
         for track in library.tracks
-        for played_at, seen_at in track["plays"]
+        for played, seen in track["plays"]
     ]
 
 

@@ -164,7 +164,9 @@ def _add_stored(rows, chance, ids):
                 "track_id": next(ids),
                 "track_name": chance.choice(TITLES[:3]),
                 "length": chance.choice([0, 1000, 1_200_000, 1_800_000, 3_600_001]),
-                "album_id": album["album_id"] if chance.random() < 0.9 else link("album", "album_id"),
+                "album_id": (
+                    album["album_id"] if chance.random() < 0.9 else link("album", "album_id")
+                ),
                 "artist_id": album["artist_id"],
                 "play_count": chance.randint(-1, 2),
                 "last_played": chance.choice([None, _moment(chance)]),
@@ -184,7 +186,8 @@ def _add_stored(rows, chance, ids):
             }
         )
     rows["staged_tracks"] = [
-        row | {"snapshot_at": STAGED_AT, "track_id": row["track_id"] + chance.choice(["x", *[""] * 20])}
+        row
+        | {"snapshot_at": STAGED_AT, "track_id": row["track_id"] + chance.choice(["x", *[""] * 20])}
         for row in _snapshot(chance, faults=0.15)
         if None not in (row["artist"], row["album"], row["year"])
     ]

@@ -17,7 +17,8 @@ def test_from_library_files_to_playlist_files(spark, tmp_path):
 
     def run(job, **options):
         options |= {"schema": f"test_{unique_name()}", "location": tmp_path / "warehouse"}
-        return main([job, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+        flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
+        return main([job, *flags])
 
     out = tmp_path / "out"
     assert run("refresh", inbox=tmp_path / "inbox", order="by-time", out=out) == 0

@@ -20,6 +20,37 @@ def test_every_value_survives_being_published_twice(spark, messy):
         assert_same_rows(published[name].collect(), tables[name].collect())
 
 
+def test_a_table_that_a_retried_task_doubled_is_written_again(spark, monkeypatch, messy):
+    write, doubled = Database._write, []
+
+    def write_with_one_retry(database, name, rows):
+        if name == "play" and not doubled:
+            doubled.append(name)
+            rows = rows.union(rows.limit(5))
+        write(database, name, rows)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_retry)
+    database = session_database(spark)
+    database.publish(Tables(lambda name: frame(spark, name, messy[name])))
+    assert doubled and database.tables(spark).play.count() == len(messy["play"])
+
+
+def test_a_view_in_the_database_is_a_playlist_and_outlives_publishing(spark, messy):
+    tables = Tables(lambda name: frame(spark, name, messy[name]))
+    database = session_database(spark)
+    database.publish(tables)
+    database.execute(
+        spark,
+        """CREATE VIEW music.by_tempo AS
+           SELECT "library_id", "itunes_id", "bpm" AS "row_number" FROM music.track""",
+    )
+    database.publish(tables)
+    assert_same_rows(
+        database.playlist(spark, "by_tempo").collect(),
+        tables.track.select("library_id", "itunes_id", "bpm").collect(),
+    )
+
+
 def test_a_cluster_gets_no_private_database(spark, monkeypatch):
     monkeypatch.setattr(database_module, "is_local", lambda _: False)
     with pytest.raises(ValueError, match="all executors"):

@@ -117,7 +117,8 @@ def test_an_illegal_character_outside_free_text_fails_an_xml_document(spark, tmp
 
 def test_locations_are_decoded_like_the_standard_library_does(spark):
     # Deliberately corrupt escapes, made up for the test.
-    parts = "%20 %25 %2B %41 %80 %90 %9f %A0 %bf %C0 %C3 %E0 %e2 %ED %F0 %F4 %FF % %4 + é 🎶 x".split()
+    parts = "%20 %25 %2B %41 %80 %90 %9f %A0 %bf %C0 %C3 %E0 %e2 %ED %F0 %F4 %FF".split()
+    parts += "% %4 + é 🎶 x".split()
     chance = random.Random(0)
     urls = ["".join(chance.choices(parts, k=chance.randint(0, 6))) for _ in range(20_000)]
     rows = frame(spark, "url string", zip(urls)).select("url", percent_decoded("url")).collect()

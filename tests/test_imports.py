@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.messy_data import drifting_snapshots, library_xml, track_row
-from tests.support import assert_same_rows, at, frame, write_tables
+from tests.support import assert_same_rows, at, frame, table_rows, write_tables
 from tests.warehouses import (
     assert_holds,
     assert_same_contents,
@@ -27,8 +27,11 @@ from tracklake.plans.imports import (
     import_rows,
     stage_inbox,
 )
+from tracklake.queries.dry_runs import snapshot_verdicts
+from tracklake.queries.imports import create_warehouse, replay_play_history
 from tracklake.queries.workspace import RULES
 from tracklake.sources import warehouse as warehouse_module
+from tracklake.sources.warehouse import DATA_TABLES
 
 
 @pytest.mark.parametrize("literal", [False, True])
@@ -65,9 +68,41 @@ def test_a_long_history_may_be_imported_in_two_runs_under_either_rule(spark, tmp
         assert_holds(warehouse, libraries, {})
 
 
+def test_the_sample_backlog_is_judged_and_replayed_as_one_by_one(spark, data_dir):
+    stored = {name: table_rows(data_dir, name) for name in DATA_TABLES}
+    libraries = brute_force.stored_libraries(stored)
+    snapshots = brute_force.row_snapshots(table_rows(data_dir, "snapshot_tracks"))
+    statuses = brute_force.import_all(libraries, snapshots)
+
+    verdicts = snapshot_verdicts(spark, data_dir).collect()
+    assert {(row.library_id, row.snapshot_at, -1): row.status for row in verdicts} == statuses
+    assert all((row.violations > 0) == (row.status == "invalid") for row in verdicts)
+    added = [play for play in brute_force.play_rows(libraries) if play[-1]]
+    assert_same_rows(replay_play_history(spark, data_dir).collect(), added)
+
+
+def test_a_first_run_gives_one_id_to_each_track_artist_and_album(spark, messy, messy_dir):
+    libraries = brute_force.stored_libraries({})
+    snapshots = brute_force.row_snapshots(messy["snapshot_tracks"])
+    brute_force.import_all(libraries, brute_force.newest(snapshots))
+
+    created = create_warehouse(spark, messy_dir)
+    values = created.drop("track_id", "artist_id", "album_id")
+    assert_same_rows(values.collect(), brute_force.track_rows(libraries, values.columns))
+    rows = created.collect()
+    for column, names in {
+        "track_id": ["itunes_id"],
+        "artist_id": ["artist_name"],
+        "album_id": ["artist_name", "album_name"],
+    }.items():
+        pairs = {(row[column], (row.library_id, *(row[name] for name in names))) for row in rows}
+        assert [len(set(side)) for side in zip(*pairs)] == [len(pairs)] * 2
+
+
 def test_tracks_stored_under_one_external_id_are_not_lost(spark, tmp_path, messy):
     twins = [
-        track | {"track_id": -track["track_id"], "track_name": "Twin"} for track in messy["track"][::6]
+        track | {"track_id": -track["track_id"], "track_name": "Twin"}
+        for track in messy["track"][::6]
     ]
     stored = messy | {"track": messy["track"] + twins}
     warehouse = open_warehouse(spark, tmp_path, write_tables(tmp_path / "stored", **stored))
@@ -202,13 +237,8 @@ def test_staging_alone_is_replaced_per_library(spark, tmp_path, messy, messy_dir
     stage_inbox(warehouse, deliver(tmp_path / "inbox", messy["library_files"]))
 
     libraries = brute_force.stored_libraries(messy)
-    for library_id, snapshot_at, _, rows in brute_force.newest(
-        brute_force.file_snapshots(messy["library_files"])
-    ):
-        music = [row | {"snapshot_at": snapshot_at} for row in rows if brute_force.is_music(row)]
-        ids = [row["persistent_id"] for row in music if "persistent_id" in row]
-        if snapshot_at > libraries[library_id].mark and len(set(ids)) == len(ids):
-            libraries[library_id].staging = music
+    snapshots = brute_force.file_snapshots(messy["library_files"])
+    brute_force.stage_all(libraries, brute_force.newest(snapshots))
     assert_same_rows(staged_columns(warehouse).collect(), brute_force.staging_rows(libraries))
 
 

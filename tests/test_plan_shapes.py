@@ -6,7 +6,15 @@ import pytest
 
 from tests.warehouses import open_warehouse
 from tracklake.operators.charts import period_chart
-from tracklake.queries import across_libraries, audits, charts, history, listening, playlists, staging
+from tracklake.queries import (
+    across_libraries,
+    audits,
+    charts,
+    history,
+    listening,
+    playlists,
+    staging,
+)
 
 TOP_K_QUERIES = [
     charts.monthly_chart,
@@ -42,7 +50,9 @@ def plan_of(as_on_a_cluster, configure, capsys):
 
 
 @pytest.mark.parametrize("query", TOP_K_QUERIES + OTHER_QUERIES)
-def test_nothing_is_crossed_broadcast_sent_to_one_task_or_to_python(spark, data_dir, plan_of, query):
+def test_nothing_is_crossed_broadcast_sent_to_one_task_or_to_python(
+    spark, data_dir, plan_of, query
+):
     plan = plan_of(query(spark, data_dir))
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 

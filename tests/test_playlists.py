@@ -5,6 +5,8 @@ from tracklake.model import Tables
 from tracklake.operators import charts
 from tracklake.plans.user_playlists import register_playlists
 from tracklake.queries.charts import monthly_chart
+from tracklake.queries.export_sql import for_every_library_sql, m3u_sql
+from tracklake.queries.exports import export_user_playlists
 from tracklake.queries.playlists import define_playlist_views
 from tracklake.sources.tables import read_tables
 from tracklake.sources.views import read_playlist
@@ -34,7 +36,9 @@ def test_a_track_cut_by_its_album_still_uses_an_artist_slot(spark):
     ]
     tables = Tables.of(
         artist=frame(spark, "artist", [(1, "L", "P"), (2, "L", "R")]),
-        album=frame(spark, "album", {(album, "L", "", artist) for artist, album, *_ in cases.values()}),
+        album=frame(
+            spark, "album", {(album, "L", "", artist) for artist, album, *_ in cases.values()}
+        ),
         track=frame(spark, "track", tracks),
         play=frame(spark, "play", [*plays, (0, "L", ord("i"), at("2020-01-01"))]),
     )
@@ -67,6 +71,33 @@ def test_usable_views_return_their_own_rows(spark, data_dir):
     assert_same_rows([row for row in rows if row.status == "ok"], expected)
 
 
+def test_every_usable_view_becomes_a_file_in_every_library(spark, tmp_path, data_dir):
+    manifest = export_user_playlists(spark, data_dir, str(tmp_path)).collect()
+    usable = {row.view_name for row in manifest}
+    views = {row["view_name"]: row["sql_text"] for row in table_rows(data_dir, "view_definitions")}
+    assert len(usable) == len(views) - 3
+
+    listed = for_every_library_sql("track", {name: views[name] for name in usable})
+    expected = run_sql(
+        data_dir,
+        f"""WITH {listed} SELECT library_id, view_name, charted, entries, document
+            FROM ({m3u_sql("requests", "listings")})""",
+    )
+
+    def text(row):
+        folder = tmp_path / f"library_id={row.library_id}"
+        return row.file_name and (folder / row.file_name).read_bytes().decode()
+
+    assert_same_rows(
+        [(row.library_id, row.view_name, row.charted, row.entries, text(row)) for row in manifest],
+        expected.fetchall(),
+    )
+
+
+def test_without_a_usable_view_nothing_is_exported(spark, tmp_path, messy_dir):
+    assert export_user_playlists(spark, messy_dir, str(tmp_path)).isEmpty()
+
+
 def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
     good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
     into_folder = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet"
@@ -76,7 +107,7 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
         "My `Mix`": (f"{good}; ", "ok"),
         "mix": (f"{good} -- a comment", "ok"),
         "MIX": (f"{good} WHERE false", "empty"),
-        "unnamed_extra": ("SELECT library_id, itunes_id, 1 AS ROW_NUMBER, bpm + 1 FROM track", "ok"),
+        "unnamed_extra": (good.replace("bpm AS row_number", "1 AS ROW_NUMBER, bpm + 1"), "ok"),
         "repeated_extra": (good.replace(" FROM", ", loved, loved FROM"), "ok"),
         "text_number": (good.replace("bpm", "'1'"), "missing_column"),
         "fails_when_run": (good.replace("bpm", "1 div (length - length)"), "invalid"),
@@ -87,7 +118,8 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
         "writes": (f"WITH t AS ({good}) {into_folder} SELECT * FROM t", "invalid"),
         "blank": ("", "invalid"),
     }
-    definitions = frame(spark, "view_definitions", [(name, sql) for name, (sql, _) in views.items()])
+    texts = [(name, sql) for name, (sql, _) in views.items()]
+    definitions = frame(spark, "view_definitions", texts)
     rows = register_playlists(read_tables(spark, messy_dir), definitions).collect()
     assert {row.view_name: row.status for row in rows} == {
         name: status for name, (_, status) in views.items()

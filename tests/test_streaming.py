@@ -65,7 +65,8 @@ def test_a_live_table_ends_up_as_in_batch_despite_failures(
     source, specs, start, sql = LIVE_TABLES[table]
 
     def run():
-        store = TableStore(spark, f"test_{unique_name()}", specs, str(tmp_path / "store"), buckets=3)
+        schema = f"test_{unique_name()}"
+        store = TableStore(spark, schema, specs, str(tmp_path / "store"), buckets=3)
         stream = stream_table(spark, str(tmp_path), source)
         start(stream, read_tables(spark, messy_dir), store).awaitTermination()
         return store
@@ -99,7 +100,7 @@ def test_the_bounded_feed_forgets_old_plays_without_repeating_them(spark, tmp_pa
 
     def send(*plays):
         times = {"library_id": "L", "snapshot_at": newest, "received_at": newest}
-        rows = [track_row(track, play_date_utc=str(played_at)) | times for track, played_at in plays]
+        rows = [track_row(track, play_date_utc=str(played)) | times for track, played in plays]
         add_rows(tmp_path, "snapshot_tracks", rows)
         stream = stream_table(spark, str(tmp_path), "snapshot_tracks")
         query = start_play_feed(stream, str(tmp_path / "feed"), "7 days")

@@ -45,7 +45,7 @@ def assert_same_contents(actual, expected):
 
 
 def assert_holds(warehouse, libraries, stored):
-    """The warehouse equals the brute-force ``libraries``, and kept or avoided all ``stored`` ids."""
+    """The warehouse equals the brute-force ``libraries``, and kept or avoided all stored ids."""
     tables = contents(warehouse)
     for name in ("artist", "album", "track", "play"):
         ids = [row[f"{name}_id"] for row in tables[name]]
@@ -59,8 +59,10 @@ def assert_holds(warehouse, libraries, stored):
     assert_same_rows(*(brute_force.track_rows(side, columns) for side in (found, libraries)))
     assert_same_rows(*map(brute_force.staging_rows, (found, libraries)))
     for library_id, library in libraries.items():
-        assert (found[library_id].artists, found[library_id].years) == (library.artists, library.years)
+        assert found[library_id].artists == library.artists
+        assert found[library_id].years == library.years
 
+    origin = ["library_id", "itunes_id", "first_seen_at", "stored_id"]
     stored_ids = {row["track_id"] for row in stored.get("track", [])}
     assert_same_rows(
         [
@@ -68,19 +70,22 @@ def assert_holds(warehouse, libraries, stored):
             for row in tables["track"]
             for track_id in [row["track_id"] if row["track_id"] in stored_ids else None]
         ],
-        brute_force.track_rows(libraries, ["library_id", "itunes_id", "first_seen_at", "stored_id"]),
+        brute_force.track_rows(libraries, origin),
     )
     external_ids = {row["track_id"]: row["itunes_id"] for row in tables["track"]}
     added = [row for row in tables["play"] if row["seen_at"]]
     assert len(tables["play"]) - len(added) == len(stored.get("play", []))
     assert_same_rows(
-        [(p["library_id"], external_ids[p["track_id"]], p["played_at"], p["seen_at"]) for p in added],
+        [
+            (play["library_id"], external_ids[play["track_id"]], play["played_at"], play["seen_at"])
+            for play in added
+        ],
         [(*play[:3], play[-1]) for play in brute_force.play_rows(libraries) if play[-1]],
     )
 
 
 def logged_statuses(log):
-    """The statuses of the snapshots that were readable and chosen, keyed as the brute force does."""
+    """The statuses of the readable and chosen snapshots, keyed as the brute force does."""
     rows = log.where("status NOT IN ('unreadable', 'superseded', 'not_pending')").collect()
     return {(row.library_id, row.snapshot_at, row.file_id): row.status for row in rows}
 

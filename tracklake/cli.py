@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -21,19 +21,19 @@ from tracklake.session import build_session
 from tracklake.sources.database import Database
 from tracklake.sources.store import DEFAULT_BUCKETS
 from tracklake.sources.tables import read_tables
-from tracklake.sources.views import define_playlist, expose_tables
+from tracklake.sources.views import define_playlist, expose_tables, offer_playlist
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming.imports import start_import, start_import_and_refresh
 
-Job = Callable[[Warehouse, argparse.Namespace], int | None]
+_INBOX_HELP = "holds library_id=<id>/<name>.xml"
 
 
-def adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def adopt(warehouse: Warehouse, args: Namespace) -> None:
     """Fill a new warehouse from a folder of existing Parquet tables."""
     warehouse.adopt(read_tables(warehouse.spark, args.data_dir))
 
 
-def run_import(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def run_import(warehouse: Warehouse, args: Namespace) -> None:
     """Import library snapshots, from XML files or from a table of rows."""
     order, rules = ImportOrder(args.order), _rules(args)
     if args.inbox:
@@ -44,25 +44,27 @@ def run_import(warehouse: Warehouse, args: argparse.Namespace) -> None:
     run.snapshots().groupBy("status").count().orderBy("status").show()
 
 
-def export(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write one playlist for every library: a standing one, a catalog view, or a query."""
-    tables = warehouse.tables()
+def export(warehouse: Warehouse, args: Namespace) -> None:
+    """Write one playlist for every library: a standing one, a view or a query."""
+    spark, tables = warehouse.spark, warehouse.tables()
     expose_tables(tables)
     if args.sql_file:
-        define_playlist(warehouse.spark, args.view, args.sql_file.read_text(encoding="utf-8"))
+        define_playlist(spark, args.view, args.sql_file.read_text(encoding="utf-8"))
+    elif args.url:
+        offer_playlist(_database(args).playlist(spark, args.view), args.view)
     elif args.view in _standing(args).titles():
         _standing(args).offer_views(tables)
-    options = XmlOptions(music_folder=args.music_folder, library_persistent_id=args.library_id)
+    options = XmlOptions(None, args.music_folder, args.library_persistent_id, args.literal)
     _show(export_view(tables, args.view, args.name, args.out, args.format, options))
 
 
-def refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Run one whole cycle: an import, and then the standing playlists of every library."""
     run_import(warehouse, args)
     _show(refresh_playlists(warehouse.tables(), args.out, _standing(args)))
 
 
-def watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Import XML files as they arrive; with --out, refresh the changed libraries' playlists too."""
     pace = {"files_per_batch": args.files_per_batch, "interval": args.interval}
     if args.out:
@@ -74,7 +76,7 @@ def watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
+def audit(warehouse: Warehouse, args: Namespace) -> int:
     """Write all constraint breaches to a new table, and exit with 1 if there are any."""
     all_breaches(warehouse.tables(), args.clock).write.parquet(args.out)
     breaches = warehouse.spark.read.parquet(args.out)
@@ -83,11 +85,9 @@ def audit(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return 0 if breaches.isEmpty() else 1
 
 
-def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Copy the four tables to a database. TRACKLAKE_DB_USER and TRACKLAKE_DB_PASSWORD log in."""
-    login = {key: os.environ.get(f"TRACKLAKE_DB_{key.upper()}") for key in ("user", "password")}
-    properties = {key: value for key, value in login.items() if value is not None}
-    Database(args.url, args.db_schema, properties).publish(warehouse.tables())
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy artist, album, track and play to a relational database."""
+    _database(args).publish(warehouse.tables())
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -98,65 +98,106 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.job(warehouse, args) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tracklake")
-    jobs = parser.add_subparsers(required=True, metavar="job")
-
-    def add(name: str, job: Job) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tracklake")
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job, add_options in (
+        ("adopt", adopt, _adopt_options),
+        ("import", run_import, _import_options),
+        ("export", export, _export_options),
+        ("refresh", refresh, _refresh_options),
+        ("watch", watch, _watch_options),
+        ("audit", audit, _audit_options),
+        ("publish", publish, _database_options),
+    ):
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--schema", required=True, help="the warehouse's Spark schema")
         command.add_argument("--location", help="its folder, if not the catalog's default")
         command.add_argument(
             "--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a new warehouse"
         )
-        return command
-
-    adopting, importing = add("adopt", adopt), add("import", run_import)
-    exporting, refreshing = add("export", export), add("refresh", refresh)
-    watching, auditing = add("watch", watch), add("audit", audit)
-    publishing = add("publish", publish)
-
-    adopting.add_argument("--data-dir", required=True, help="holds <table>.parquet for each table")
-    for command in (importing, refreshing):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--inbox", help="holds library_id=<id>/<name>.xml")
-        source.add_argument("--rows", help="a Parquet table shaped like snapshot_tracks")
-        orders = [order.value for order in ImportOrder]
-        command.add_argument("--order", choices=orders, default=ImportOrder.NEWEST.value)
-    for command in (importing, refreshing, watching):
-        command.add_argument("--literal", action="store_true", help="use the wider existence tests")
-    for command in (importing, refreshing, watching, auditing):
-        command.add_argument("--clock", type=datetime.fromisoformat, help="now, for future dates")
-    for command in (exporting, refreshing, watching):
-        command.add_argument("--out", required=command is not watching, help="playlist folder")
-        command.add_argument("--year", type=int, default=DEFAULT_PLAYLISTS.year)
-        command.add_argument("--months", type=int, nargs="*", default=DEFAULT_PLAYLISTS.months)
-
-    exporting.add_argument("--view", default="year_2019")
-    exporting.add_argument("--name", default="Top 2019", help="title and file name")
-    exporting.add_argument("--format", choices=list(FILE_ENDINGS), default=DEFAULT_FORMAT)
-    exporting.add_argument("--sql-file", type=Path, help="a query that defines the view")
-    exporting.add_argument("--music-folder", default=DEFAULT_XML_OPTIONS.music_folder)
-    exporting.add_argument(
-        "--library-persistent-id",
-        dest="library_id",
-        default=DEFAULT_XML_OPTIONS.library_persistent_id,
-    )
-    watching.add_argument("--inbox", required=True, help="holds library_id=<id>/<name>.xml")
-    watching.add_argument("--interval", help="such as '2 hours'; by default, catch up and end")
-    watching.add_argument("--files-per-batch", type=int)
-    auditing.add_argument("--out", required=True, help="a new folder for the report")
-    publishing.add_argument("--url", required=True, help="a JDBC URL")
-    publishing.add_argument("--db-schema", default="music")
+        add_options(command)
     return parser
 
 
-def _rules(args: argparse.Namespace) -> ImportRules:
+def _adopt_options(command: ArgumentParser) -> None:
+    command.add_argument("--data-dir", required=True, help="holds <table>.parquet for each table")
+
+
+def _import_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--inbox", help=_INBOX_HELP)
+    source.add_argument("--rows", help="a Parquet table shaped like snapshot_tracks")
+    orders = [order.value for order in ImportOrder]
+    command.add_argument("--order", choices=orders, default=ImportOrder.NEWEST.value)
+    _rule_options(command)
+
+
+def _export_options(command: ArgumentParser) -> None:
+    command.add_argument("--view", default="year_2019")
+    command.add_argument("--name", default="Top 2019", help="title and file name")
+    command.add_argument("--format", choices=list(FILE_ENDINGS), default=DEFAULT_FORMAT)
+    command.add_argument("--sql-file", type=Path, help="a query that defines the view")
+    command.add_argument("--music-folder", default=DEFAULT_XML_OPTIONS.music_folder)
+    command.add_argument(
+        "--library-persistent-id", default=DEFAULT_XML_OPTIONS.library_persistent_id
+    )
+    command.add_argument("--literal", action="store_true", help="any compilation text is true")
+    _playlist_options(command)
+    _database_options(command, required=False)
+
+
+def _refresh_options(command: ArgumentParser) -> None:
+    _import_options(command)
+    _playlist_options(command)
+
+
+def _watch_options(command: ArgumentParser) -> None:
+    command.add_argument("--inbox", required=True, help=_INBOX_HELP)
+    command.add_argument("--interval", help="such as '2 hours'; by default, catch up and end")
+    command.add_argument("--files-per-batch", type=int)
+    _rule_options(command)
+    _playlist_options(command, required=False)
+
+
+def _audit_options(command: ArgumentParser) -> None:
+    command.add_argument("--out", required=True, help="a new folder for the report")
+    _clock_option(command)
+
+
+def _rule_options(command: ArgumentParser) -> None:
+    command.add_argument("--literal", action="store_true", help="use the wider existence tests")
+    _clock_option(command)
+
+
+def _clock_option(command: ArgumentParser) -> None:
+    command.add_argument("--clock", type=datetime.fromisoformat, help="now, for future dates")
+
+
+def _playlist_options(command: ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--out", required=required, help="the folder for playlist files")
+    command.add_argument("--year", type=int, default=DEFAULT_PLAYLISTS.year)
+    command.add_argument("--months", type=int, nargs="*", default=DEFAULT_PLAYLISTS.months)
+
+
+def _database_options(command: ArgumentParser, required: bool = True) -> None:
+    login = "TRACKLAKE_DB_USER and TRACKLAKE_DB_PASSWORD log in"
+    command.add_argument("--url", required=required, help=f"a database's JDBC URL; {login}")
+    command.add_argument("--db-schema", default="music")
+
+
+def _database(args: Namespace) -> Database:
+    login = {key: os.environ.get(f"TRACKLAKE_DB_{key.upper()}") for key in ("user", "password")}
+    properties = {key: value for key, value in login.items() if value is not None}
+    return Database(args.url, args.db_schema, properties)
+
+
+def _rules(args: Namespace) -> ImportRules:
     return ImportRules(args.clock, args.literal)
 
 
-def _standing(args: argparse.Namespace) -> StandingPlaylists:
+def _standing(args: Namespace) -> StandingPlaylists:
     return StandingPlaylists(args.year, tuple(args.months))
 
 

@@ -51,7 +51,9 @@ def recommend_unheard(
         best = listens.selectExpr("*", "0D AS score").limit(0)
         if not listens.isEmpty():
             libraries, artists = _factorise(listens, rank, listens_per_part, scratch)
-            best = _best_unheard(best, libraries, artists, listens, size, artists_per_block, scratch)
+            best = _best_unheard(
+                best, libraries, artists, listens, size, artists_per_block, scratch
+            )
         ranked = _top(best, size).select("library_id", "row_number", "artist_name", "score")
         return checkpoint(ranked)
 
@@ -167,11 +169,10 @@ def _score(libraries: DataFrame, block: pa.Table, size: int) -> DataFrame:
                 scores = factors @ np.array(library["factors"])
                 scores[[places[name] for name in library["heard"] or ()]] = -np.inf
                 rows += [
-                    {"library_id": library["library_id"], "artist_name": names[at], "score": scores[at]}
-                    for at in _highest(scores, size)
+                    (library["library_id"], names[at], scores[at]) for at in _highest(scores, size)
                 ]
             if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                yield pa.record_batch(list(zip(*rows)), ["library_id", "artist_name", "score"])
 
     # A library is few bytes but much work, so its bytes must not decide the number of tasks.
     tasks = shuffle_partitions(libraries.sparkSession)
@@ -181,7 +182,8 @@ def _score(libraries: DataFrame, block: pa.Table, size: int) -> DataFrame:
 def _highest(scores: np.ndarray, size: int) -> np.ndarray:
     """The places of the ``size`` highest finite scores; of equal ones, the first."""
     size = min(size, len(scores))
-    contenders = np.flatnonzero((scores >= np.partition(scores, -size)[-size]) & np.isfinite(scores))
+    bar = np.partition(scores, -size)[-size]
+    contenders = np.flatnonzero((scores >= bar) & np.isfinite(scores))
     return contenders[np.argsort(-scores[contenders], kind="stable")[:size]]
 
 

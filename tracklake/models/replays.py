@@ -24,7 +24,9 @@ _FEATURES = {
 }
 
 
-def replay_probabilities(tables: Tables, year: int, month: int, training_months: int = 2) -> DataFrame:
+def replay_probabilities(
+    tables: Tables, year: int, month: int, training_months: int = 2
+) -> DataFrame:
     """For each track played before a month, the ``probability`` that it is played in that month.
 
     The model learns from the same question asked of the ``training_months`` before. It sees only

@@ -88,7 +88,8 @@ def _contested_ids(stored: Tables, rows: DataFrame, literal: bool) -> DataFrame:
     """The ``library_id`` and ``id_hash`` of each id that ever shares a key, or is stored twice."""
     key = ", ".join(NATURAL_KEY[:-1] if literal else NATURAL_KEY)
     hashes = ("library_id", ID_HASH, f"xxhash64(library_id, {key}) AS key_hash")
-    holders = described_tracks(stored).selectExpr(*hashes).union(rows.selectExpr(*hashes)).distinct()
+    held, sent = described_tracks(stored).selectExpr(*hashes), rows.selectExpr(*hashes)
+    holders = held.union(sent).distinct()
     shared_keys = holders.groupBy("key_hash").count().where("count > 1")
     contested = ["library_id", "id_hash"]
     stored_twice = (

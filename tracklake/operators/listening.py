@@ -20,13 +20,15 @@ from tracklake.operators.skew import by_library_size, has_hot_group
 from tracklake.sources.scratch import checkpoint, measured
 
 SESSION_GAP_SECONDS = 30 * 60
-_GAPS_PER_STRETCH = 12
+_GAPS_PER_STRETCH = 48
+_PLAY_ORDER = ["played_at", "play_id"]
 
 
 def listening_totals(tables: Tables) -> DataFrame:
     """Plays, distinct tracks and listening time by library, year and artist, with subtotals."""
     tracks = credited_tracks(tables).join(tables.album, ALBUM_LINK, "left_semi")
     first_year = F.min("year").over(Window.partitionBy(*TRACK_LINK))
+    grain = "elt(bit_count(grouping_id()) + 1, 'artist', 'year', 'library', 'all')"
     # With one row per track and year, distinct tracks can be summed: over several years, a track
     # counts only in its first.
     return (
@@ -36,7 +38,7 @@ def listening_totals(tables: Tables) -> DataFrame:
         .join(tracks, TRACK_LINK)
         .rollup("library_id", "year", "artist_name")
         .agg(
-            F.expr("elt(bit_count(grouping_id()) + 1, 'artist', 'year', 'library', 'all') AS grain"),
+            F.expr(f"{grain} AS grain"),
             F.expr("sum(count) AS plays"),
             F.expr("if(grouping(year) = 0, count(*), count_if(is_first_year)) AS tracks"),
             F.expr("sum(count * length) AS listened_ms"),
@@ -95,22 +97,22 @@ def transition_counts(
     """How many ``transitions`` lead straight from each track to another.
 
     ``track`` names the columns to keep of both tracks; those of the second start with ``next_``.
-
-    History is cut into stretches of a few hours. A play within one gap of its stretch's start is
-    also lent to the stretch before, so that the last play there can see its follower.
     """
-    in_order = Window.partitionBy("stretch", "library_id").orderBy("played_at", "play_id")
-    roles = f"if(slot % {_GAPS_PER_STRETCH} = 0, array(0, 1), array(0))"
-    following = {f"next_{column}": F.lead(column).over(in_order) for column in track}
+    heard = tables.play.join(tables.track.select("library_id", *track), TRACK_LINK).select(
+        "library_id", "played_at", "play_id", F.struct(*track).alias("track")
+    )
+    stretch_seconds = _GAPS_PER_STRETCH * gap_seconds
+    stretches = tables.play.withColumn("stretch", time_slot("played_at", stretch_seconds))
+    if has_hot_group(stretches, ["stretch", "library_id"]):
+        play = F.struct(*_PLAY_ORDER, "track")
+        paired = fold_earlier(heard, ["library_id"], _PLAY_ORDER, "before", F.max, play, hot=True)
+    else:
+        paired = _with_play_before(heard, gap_seconds)
     return (
-        tables.play.join(tables.track.select("library_id", *track), TRACK_LINK)
-        .withColumn("slot", time_slot("played_at", gap_seconds))
-        .withColumn("lent", F.explode(F.expr(roles)))
-        .withColumn("stretch", F.expr(f"slot div {_GAPS_PER_STRETCH} - lent"))
-        .withColumns({**following, "next_at": F.lead("played_at").over(in_order)})
-        .where("lent = 0 AND next_track_id <> track_id")
-        .where(f"next_at - played_at <= INTERVAL {gap_seconds} SECONDS")
-        .groupBy(*track, "library_id", *following)
+        paired.where("before.track.track_id <> track.track_id")
+        .where(f"played_at - before.played_at <= INTERVAL {gap_seconds} SECONDS")
+        .selectExpr("library_id", "before.track.*", *(f"track.{c} AS next_{c}" for c in track))
+        .groupBy(*track, "library_id", *(f"next_{column}" for column in track))
         .agg(F.expr("count(*) AS transitions"))
     )
 
@@ -155,6 +157,23 @@ def replay_gap_quantiles(plays: DataFrame, rank_error: float = 0.001) -> DataFra
     )
 
 
+def _with_play_before(plays: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add the play ``before`` each one, which is certain to be found if it is within the gap.
+
+    History is cut into stretches of about a day that are ordered separately. A play within one gap
+    of its stretch's end is also lent to the next, so that the first play there can see it.
+    """
+    in_order = Window.partitionBy("stretch", "library_id").orderBy(*_PLAY_ORDER)
+    roles = f"if((slot + 1) % {_GAPS_PER_STRETCH} = 0, array(0, 1), array(0))"
+    return (
+        plays.withColumn("slot", time_slot("played_at", gap_seconds))
+        .withColumn("lent", F.explode(F.expr(roles)))
+        .withColumn("stretch", F.expr(f"slot div {_GAPS_PER_STRETCH} + lent"))
+        .withColumn("before", F.lag(F.struct("played_at", "track")).over(in_order))
+        .where("lent = 0")
+    )
+
+
 def _session_totals(plays: DataFrame, fits_in_task: bool) -> DataFrame:
     """Sets are the quicker way to count distinct values, but only a small session's fit in one."""
     distinct = "bigint(size(collect_set({})))" if fits_in_task else "count(DISTINCT {})"

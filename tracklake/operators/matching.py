@@ -16,6 +16,7 @@ from tracklake.functions.times import time_text
 from tracklake.model import Tables
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, described_tracks
+from tracklake.sources.scratch import Scratch
 
 # What a row overwrites in the track that takes it, nulls and lower counts included.
 TRACK_VALUES = (
@@ -48,8 +49,8 @@ def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -
     fitting row of a key that no track holds founds a new track under its own ``track_id``; with
     ``literal``, only if no track has its three names either.
 
-    ``clash`` marks a key that several tracks would share. Such a library's result is incomplete
-    and must be thrown away.
+    Rows must be distinct. ``clash`` marks a key that several tracks would share. Such a library's
+    result is incomplete and must be thrown away.
     """
     pairs = _pair_by_id(tracks, rows)
     settled = _settle_by_key(pairs).where("holders > 0 OR best_fitting IS NOT NULL")
@@ -72,11 +73,18 @@ def reassign_tracks(tracks: DataFrame, rows: DataFrame, literal: bool = False) -
     )
 
 
-def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
-    """What an import does with each row, and the ``stored_id`` of the track that it updates."""
-    pairs = _pair_by_id(
-        tracks.select(*EXTERNAL_ID, *NATURAL_KEY, "track_id"),
-        rows.select(*EXTERNAL_ID, *NATURAL_KEY, "play_count", "fits_album"),
+def match_outcomes(tracks: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """What an import does with each distinct row, and the ``stored_id`` of the track it updates."""
+    pairs = scratch.save(
+        _pair_by_id(
+            tracks.select(*EXTERNAL_ID, *NATURAL_KEY, "track_id"),
+            rows.select(*EXTERNAL_ID, *NATURAL_KEY, "play_count", "fits_album"),
+        ).selectExpr(
+            *_KEY,
+            "itunes_id",
+            "if(held IS NULL, NULL, struct(held.track_id)) AS held",
+            "if(sent IS NULL, NULL, struct(itunes_id, sent.play_count, sent.fits_album)) AS sent",
+        )
     )
     by_id = (
         pairs.where("held IS NOT NULL AND sent IS NOT NULL")
@@ -89,13 +97,14 @@ def match_outcomes(tracks: DataFrame, rows: DataFrame) -> DataFrame:
                 WHEN holders = 0 AND itunes_id = best_fitting.itunes_id THEN 'insert'
                 ELSE 'duplicate' END"""
     )
+    unclaimed = pairs.where("held IS NULL")
+    rivals = lookup(pairs, scratch.save(unclaimed.select("key_hash").distinct()), "key_hash")
     others = (
-        pairs.where("held IS NULL")
-        .transform(lookup, _settle_by_key(pairs), _KEY)
+        lookup(unclaimed, _settle_by_key(rivals), _KEY)
         .withColumn("outcome", outcome)
         .withColumn("stored_id", F.expr("if(outcome = 'by_key', unmatched_id, NULL)"))
     )
-    return by_id.union(others.select(*by_id.columns))
+    return by_id.union(others.select(*by_id.columns).distinct())
 
 
 def overwritten_values(tracks: DataFrame, rows: DataFrame) -> DataFrame:
@@ -128,6 +137,7 @@ def overwritten_values(tracks: DataFrame, rows: DataFrame) -> DataFrame:
         .select("held.track_id", "library_id", F.inline(F.array(*changes)))
         .where("column_name IS NOT NULL")
         .select("track_id", "column_name", "library_id", "old_value", "new_value")
+        .distinct()
     )
 
 

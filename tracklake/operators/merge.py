@@ -8,6 +8,7 @@ each sighting may show a play.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ from tracklake.operators.links import EXTERNAL_ID, TRACK_LINK
 from tracklake.operators.snapshots import SNAPSHOT, TURN
 from tracklake.sources.scratch import Scratch
 
-_PLAY = [*TRACK_LINK, "played_at"]
+_PLAY = (*TRACK_LINK, "played_at")
 _SIGHTING = (
     f"{SCHEMAS['track']}, {TRACK_BOOKKEEPING}, "
     "turn bigint, snapshot_at timestamp_ntz, file_id bigint, track_key string, fits_album boolean"
@@ -106,7 +107,9 @@ def last_plays(tracks: DataFrame) -> DataFrame:
     return tracks.where("last_played IS NOT NULL").withColumnRenamed("last_played", "played_at")
 
 
-def unrecorded_plays(seen: DataFrame, stored_plays: DataFrame, same: list[str] = _PLAY) -> DataFrame:
+def unrecorded_plays(
+    seen: DataFrame, stored_plays: DataFrame, same: Sequence[str] = _PLAY
+) -> DataFrame:
     """The plays in ``seen`` that no stored play equals in the columns ``same``.
 
     The history is far larger than ``seen``. Only its years since the oldest play seen are read, and

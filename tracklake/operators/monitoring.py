@@ -1,4 +1,4 @@
-"""Watching the deliveries: what came late, twice, broken or not at all."""
+"""Watching the deliveries: what came late, twice, broken or not at all, and what that costs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.tags import is_music
 from tracklake.functions.times import seconds_between
+from tracklake.model import Tables
 from tracklake.operators.joins import lookup
+from tracklake.operators.links import with_play_totals
 from tracklake.operators.ranking import fold_earlier
 from tracklake.sources.scratch import checkpoint
 
@@ -64,3 +66,25 @@ def poll_history(rows: DataFrame, poll_seconds: int = 7200) -> DataFrame:
             "first_arrival_since < arrived_at AS overtaken",
         )
     )
+
+
+def recorded_share(tables: Tables) -> DataFrame:
+    """Per library, how much of what its player ``counted`` the play history has ``recorded``.
+
+    A track counts with no more plays than its counter shows, since a counter can be reset.
+    ``tracks_behind`` were last played after their newest recorded play. ``coverage`` is null where
+    nothing was counted.
+    """
+    is_behind = "coalesce(last_played > latest_play, last_played IS NOT NULL)"
+    return (
+        with_play_totals(tables.track, tables.play)
+        .withColumn("counter", F.expr("greatest(play_count, 0)"))
+        .groupBy("library_id")
+        .agg(
+            F.expr("count(*) AS tracks"),
+            F.expr("sum(counter) AS counted"),
+            F.expr("sum(least(plays, counter)) AS recorded"),
+            F.expr(f"count_if({is_behind}) AS tracks_behind"),
+        )
+        .withColumn("coverage", F.expr("try_divide(recorded, counted)"))
+    )

@@ -32,7 +32,7 @@ def artist_neighbours(
     codes_per_list: int = 4096,
     codes_per_task: int = 20_000_000,
 ) -> DataFrame:
-    """Each artist's ``limit`` partners by ``shared_libraries``, with their Jaccard ``similarity``."""
+    """Each artist's ``limit`` partners by ``shared_libraries``, with Jaccard ``similarity``."""
     with Scratch(tables.play.sparkSession) as scratch:
         listens = scratch.save(
             credited_tracks(tables)
@@ -54,6 +54,7 @@ def artist_neighbours(
         others = artists.selectExpr(
             "code AS partner", "artist_name AS related_name", "libraries AS related_libraries"
         )
+        in_either = "libraries + related_libraries - shared_libraries"
         return checkpoint(
             best.join(artists, "code")
             .join(others, "partner")
@@ -62,7 +63,7 @@ def artist_neighbours(
                 "row_number",
                 "related_name",
                 "shared_libraries",
-                "shared_libraries / (libraries + related_libraries - shared_libraries) AS similarity",
+                f"shared_libraries / ({in_either}) AS similarity",
             )
         )
 
@@ -126,11 +127,11 @@ def _large_library_lists(artists: DataFrame, limit: int, min_shared: int) -> Dat
 
 
 def _count_partners(lists: DataFrame) -> DataFrame:
-    own_share = "if(shards = 1, partners, filter(partners, code -> pmod(hash(code), shards) = shard))"
+    own_share = "filter(partners, code -> pmod(hash(code), shards) = shard)"
     in_large = f"bit_count(code & partner & {_MASK})"
     return (
         lists.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
-        .selectExpr("code", "shard", "weight", f"{own_share} AS partners")
+        .selectExpr("code", "shard", "weight", f"if(shards = 1, partners, {own_share}) AS partners")
         .repartition(shuffle_partitions(lists.sparkSession), "code", "shard")
         .selectExpr("code", "shard", "weight", "explode(partners) AS partner")
         .where("partner <> code")

@@ -66,7 +66,7 @@ def _with_original(hashed: DataFrame) -> DataFrame:
 
 
 def _band_buckets(hashed: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """A ``bucket`` per library and band. Minima combine before the shuffle, even a huge library's."""
+    """A ``bucket`` per library and band. Even a huge library's minima combine map-side."""
     minima = ", ".join(f"min(xxhash64(song, band, {index}))" for index in range(hashes_per_band))
     return (
         hashed.selectExpr("*", f"explode(sequence(1, {bands})) AS band")

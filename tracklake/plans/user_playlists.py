@@ -1,15 +1,20 @@
-"""Registering users' SQL playlists, where one bad definition must not stop the others."""
+"""Users' SQL playlists, where one bad definition must not stop the others."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.model import Tables
+from tracklake.operators.documents import DEFAULT_FORMAT
+from tracklake.plans.exports import Export, export_for_libraries
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import checkpoint
 from tracklake.sources.views import (
@@ -22,50 +27,75 @@ from tracklake.sources.views import (
 
 log = logging.getLogger(__name__)
 
-_RESULT = (
+_REPORT = (
     "view_name string, status string, library_id string, itunes_id string, row_number bigint, "
     "error string"
 )
 
 
+@dataclass(frozen=True)
+class _View:
+    name: str
+    status: str
+    entries: DataFrame | None = None
+    error: str | None = None
+
+
 def register_playlists(tables: Tables, definitions: DataFrame) -> DataFrame:
     """Define a view per ``view_name`` and ``sql_text``, run it, and return all entries.
 
     Entries have the ``status`` ``ok``. A view without any gives one row whose status is ``empty``,
     ``missing_column`` or ``invalid``, the last two with an ``error``.
-
-    Definitions are program text that Spark has to plan, so they are fetched; their rows never are.
     """
-    spark = definitions.sparkSession
-    expose_tables(tables)
-    checks = [
-        partial(_register, spark, name, sql_text)
-        for name, sql_text in definitions.select("view_name", "sql_text").collect()
-    ]
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, in_parallel(spark, *checks), spark.createDataFrame([], _RESULT).limit(0))
+    return _report(definitions.sparkSession, _register_all(tables, definitions))
+
 
+def export_definitions(
+    tables: Tables, definitions: DataFrame, out_dir: str, file_format: str = DEFAULT_FORMAT
+) -> Export:
+    """Give every library a playlist file for each usable definition, named after its view."""
+    usable = [view for view in _register_all(tables, definitions) if view.error is None]
+    entries = _report(definitions.sparkSession, usable).where("status = 'ok'")
+    titles = {view.name: view.name for view in usable}
+    return export_for_libraries(tables, entries, titles, out_dir, file_format)
 
-def _register(spark: SparkSession, name: str, sql_text: str) -> DataFrame:
-    def labelled(rows: DataFrame, status: str) -> DataFrame:
-        return rows.withColumns({"view_name": F.lit(name), "status": F.lit(status)})
 
-    def unusable(status: str, error: Exception) -> DataFrame:
-        message = str(error).strip().splitlines()[0]
-        log.warning("playlist %r is unusable: %s", name, message)
-        return labelled(spark.range(1).select(F.lit(message).alias("error")), status)
+def _register_all(tables: Tables, definitions: DataFrame) -> list[_View]:
+    """Definitions are program text that Spark has to plan, so they are fetched; no entry is."""
+    spark = definitions.sparkSession
+    expose_tables(tables)
+    texts = definitions.select("view_name", "sql_text").collect()
+    return in_parallel(spark, *(partial(_register, spark, name, sql) for name, sql in texts))
 
+
+def _register(spark: SparkSession, name: str, sql_text: str) -> _View:
     try:
         define_playlist(spark, name, sql_text)
         try:
             entries = checkpoint(read_playlist(spark, name))
         except NotAPlaylist as error:
+            # A query that also fails when it is run is invalid.
             read_view(spark, name).write.format("noop").mode("append").save()
-            return unusable("missing_column", error)
+            return _unusable(name, "missing_column", error)
     except UnknownException:
         raise
     except PySparkException as error:
-        return unusable("invalid", error)
-    if entries.isEmpty():
-        return labelled(spark.range(1).select(), "empty")
-    return labelled(entries, "ok")
+        return _unusable(name, "invalid", error)
+    return _View(name, "empty") if entries.isEmpty() else _View(name, "ok", entries)
+
+
+def _unusable(name: str, status: str, error: Exception) -> _View:
+    message = str(error).strip().splitlines()[0]
+    log.warning("playlist %r is unusable: %s", name, message)
+    return _View(name, status, error=message)
+
+
+def _report(spark: SparkSession, views: Sequence[_View]) -> DataFrame:
+    schema, one_row = StructType.fromDDL(_REPORT), spark.range(1, numPartitions=1)
+
+    def rows(view: _View) -> DataFrame:
+        labels = {"view_name": view.name, "status": view.status, "error": view.error}
+        entries = one_row if view.entries is None else view.entries
+        return entries.withColumns({name: F.lit(text) for name, text in labels.items()}).to(schema)
+
+    return reduce(DataFrame.union, map(rows, views), one_row.limit(0).to(schema))

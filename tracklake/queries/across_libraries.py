@@ -24,7 +24,8 @@ def global_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 GLOBAL_CHART_SQL = f"""
 SELECT year, month,
        row_number() OVER (PARTITION BY year, month
-                          ORDER BY libraries DESC, plays DESC, artist_name, track_name) AS row_number,
+                          ORDER BY libraries DESC, plays DESC, artist_name, track_name)
+           AS row_number,
        artist_name, track_name, libraries, plays
 FROM (SELECT year(played_at)::INT AS year, month(played_at)::INT AS month, artist_name, track_name,
              count(DISTINCT library_id) AS libraries, count(*) AS plays
@@ -42,7 +43,8 @@ def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 RELATED_ARTISTS_SQL = f"""
 WITH listens AS (
     SELECT *, count(*) OVER (PARTITION BY artist_name) AS libraries
-    FROM (SELECT DISTINCT library_id, artist_name FROM {CREDITED_PLAYS_SQL} WHERE artist_name <> ''))
+    FROM (SELECT DISTINCT library_id, artist_name
+          FROM {CREDITED_PLAYS_SQL} WHERE artist_name <> ''))
 SELECT a.artist_name,
        row_number() OVER (PARTITION BY a.artist_name
                           ORDER BY count(*) DESC, b.artist_name) AS row_number,

@@ -93,7 +93,12 @@ CHECK_REFERENCES_SQL = _breaches_sql(
         ("album", "artist", "artist_id", f"NOT {_has_parent_sql('artist')}"),
         ("track", "artist", "artist_id", f"NOT {_has_parent_sql('artist')}"),
         ("track", "album", "album_id", f"NOT {_has_parent_sql('album')}"),
-        ("track", "album_artist", "album_id", _has_parent_sql("album", "p.artist_id <> t.artist_id")),
+        (
+            "track",
+            "album_artist",
+            "album_id",
+            _has_parent_sql("album", "p.artist_id <> t.artist_id"),
+        ),
         ("play", "track", "track_id", f"track_id IS NOT NULL AND NOT {_has_parent_sql('track')}"),
     ],
 )
@@ -107,7 +112,7 @@ def check_ranges(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) ->
 CHECK_RANGES_SQL = _breaches_sql(
     "bad_value",
     [
-        ("album", "release_year", "release_year::VARCHAR", "release_year NOT BETWEEN 1900 AND 2050"),
+        ("album", "release_year", "release_year::TEXT", "release_year NOT BETWEEN 1900 AND 2050"),
         ("track", "play_count", "play_count::VARCHAR", "play_count < 0"),
         (
             "track",

@@ -14,6 +14,7 @@ from tracklake.operators import documents
 from tracklake.operators.snapshots import Delivery
 from tracklake.plans.exports import Export, export_requests, export_view
 from tracklake.plans.refresh import run_cycle
+from tracklake.plans.user_playlists import export_definitions
 from tracklake.queries.charts import (
     MONTHLY_CHART_SQL,
     YEARLY_CHART_SQL,
@@ -21,91 +22,13 @@ from tracklake.queries.charts import (
     monthly_chart,
     yearly_chart,
 )
-from tracklake.queries.imports import imported_sql
+from tracklake.queries.export_sql import ILLEGAL_SQL, for_every_library_sql, m3u_sql, xml_sql
+from tracklake.queries.import_sql import imported_sql
 from tracklake.queries.playlists import middle_played_sql, most_played_sql
-from tracklake.queries.staging import integer_sql
 from tracklake.queries.workspace import RULES, working_copy
 from tracklake.sources.scratch import new_folder
 from tracklake.sources.tables import read_table, read_tables
 
-_ILLEGAL_SQL = r"'[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]'"
-_ENTRY_ORDER_SQL = "ORDER BY row_number NULLS LAST, itunes_id, track_id"
-
-# DuckDB's decoder fails on invalid UTF-8. So a location is cut into encoded characters, the
-# beginnings of such characters, other escapes and plain text, and these are decoded one by one.
-_BYTE = "%[89AB][0-9A-F]"
-_TWO_OF_THREE = f"(?:%E0%[AB][0-9A-F]|%ED%[89][0-9A-F]|%E[1-9ABCEF]{_BYTE})"
-_TWO_OF_FOUR = f"(?:%F0%[9AB][0-9A-F]|%F4%8[0-9A-F]|%F[123]{_BYTE})"
-_CHARACTER = (
-    f"%[0-7][0-9A-F]|%(?:C[2-9A-F]|D[0-9A-F]){_BYTE}|{_TWO_OF_THREE}{_BYTE}"
-    f"|{_TWO_OF_FOUR}{_BYTE}{_BYTE}"
-)
-_TOKEN = f"(?is){_CHARACTER}|{_TWO_OF_THREE}|{_TWO_OF_FOUR}(?:{_BYTE})?|%[0-9A-F]{{2}}|%|[^%]+"
-_PATH_SQL = f"""replace(array_to_string([
-    CASE WHEN regexp_full_match(token, '(?i){_CHARACTER}') THEN url_decode(token)
-         WHEN regexp_matches(token, '^%.') THEN chr(65533) ELSE token END
-    FOR token IN regexp_extract_all(location, '{_TOKEN}')], ''), 'file://', '')"""
-
-
-def _m3u_sql(requests: str, playlists: str, staged: str = "staged_tracks") -> str:
-    """SQL that adds ``charted``, ``entries`` and ``document`` to each row of ``requests``."""
-    return rf"""
-    SELECT r.*, coalesce(listed, 0) AS charted, if(broken, NULL, coalesce(n, 0)) AS entries,
-           if(broken, NULL, '#EXTM3U' || chr(10) || coalesce(body, '')) AS document
-    FROM {requests} r
-    LEFT JOIN (SELECT library_id, view_name, count(*) AS listed FROM {playlists} GROUP BY ALL)
-        USING (library_id, view_name)
-    LEFT JOIN (
-        SELECT library_id, view_name, count(*) AS n, bool_or(lines IS NULL) AS broken,
-               string_agg(lines, '' {_ENTRY_ORDER_SQL}) AS body
-        FROM {playlists}
-        JOIN (SELECT library_id, persistent_id AS itunes_id, track_id,
-                     '#EXTINF:' || round_even({integer_sql("total_time", "BIGINT")} / 1000, 0)::BIGINT
-                     || ',' || regexp_replace(name || ' - ' || artist, '[\r\n]', ' ', 'g') || chr(10)
-                     || regexp_replace({_PATH_SQL}, '[\r\n]', ' ', 'g') || chr(10) AS lines
-              FROM {staged} WHERE location IS NOT NULL) USING (library_id, itunes_id)
-        GROUP BY library_id, view_name) USING (library_id, view_name)"""
-
-
-def _xml_sql(requests: str, playlists: str) -> str:
-    """SQL that adds ``charted``, ``entries``, ``track_ids`` and ``renders`` to ``requests``."""
-    uncleaned = ", ".join(
-        key.lower().replace(" ", "_")
-        for key in RECORD_KEYS
-        if key not in (*FREE_TEXT_KEYS, "Kind", "Compilation")
-    )
-    return f"""
-    SELECT r.*, coalesce(listed, 0) AS charted, coalesce(n, 0) AS entries,
-           coalesce(ids, '') AS track_ids,
-           NOT (coalesce(broken, false) OR regexp_matches(playlist_name, {_ILLEGAL_SQL})) AS renders
-    FROM {requests} r
-    LEFT JOIN (SELECT library_id, view_name, count(*) AS listed FROM {playlists} GROUP BY ALL)
-        USING (library_id, view_name)
-    LEFT JOIN (
-        SELECT library_id, view_name, count(*) AS n,
-               string_agg(track_id, ',' {_ENTRY_ORDER_SQL}) AS ids,
-               bool_or({integer_sql("track_id", "BIGINT")} IS NULL
-                       OR regexp_matches(concat({uncleaned}), {_ILLEGAL_SQL})) AS broken
-        FROM (FROM {playlists}
-              JOIN (SELECT *, persistent_id AS itunes_id FROM staged_tracks)
-                  USING (library_id, itunes_id)
-              QUALIFY row_number() OVER (PARTITION BY library_id, view_name, track_id
-                                         {_ENTRY_ORDER_SQL}) = 1)
-        GROUP BY library_id, view_name) USING (library_id, view_name)"""
-
-
-def _for_every_library_sql(tracks: str, playlists: dict[str, str]) -> str:
-    """Common table expressions for the ``requests`` and ``listings`` of playlists given by name."""
-    listings = " UNION ALL ".join(
-        f"SELECT library_id, '{name}' AS view_name, itunes_id, row_number FROM ({sql})"
-        for name, sql in playlists.items()
-    )
-    return f"""
-    listings AS ({listings}),
-    requests AS (
-        SELECT *, view_name AS playlist_name
-        FROM (SELECT DISTINCT library_id, unnest({list(playlists)}) AS view_name FROM {tracks}))"""
-
 
 def _export_requested(
     spark: SparkSession,
@@ -136,10 +59,10 @@ def export_playlists(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-_M3U_REQUESTS_SQL = _m3u_sql(
+_M3U_REQUESTS_SQL = m3u_sql(
     "(FROM export_requests WHERE coalesce(file_format, 'M3U') = 'M3U')", "playlist_rows"
 )
-_XML_REQUESTS_SQL = _xml_sql("(FROM export_requests WHERE file_format = 'XML')", "playlist_rows")
+_XML_REQUESTS_SQL = xml_sql("(FROM export_requests WHERE file_format = 'XML')", "playlist_rows")
 
 EXPORT_PLAYLISTS_SQL = rf"""
 WITH rendered AS (
@@ -204,9 +127,9 @@ def export_default_playlist(
 
 
 EXPORT_DEFAULT_PLAYLIST_SQL = f"""
-WITH {_for_every_library_sql("track", {"Top 2019": YEARLY_CHART_SQL})}
+WITH {for_every_library_sql("track", {"Top 2019": YEARLY_CHART_SQL})}
 SELECT library_id, playlist_name, charted, entries, document
-FROM ({_m3u_sql("requests", "listings")})
+FROM ({m3u_sql("requests", "listings")})
 """
 
 
@@ -223,12 +146,23 @@ def export_monthly_chart_xml(
 
 
 EXPORT_MONTHLY_CHART_XML_WITHOUT_DOCUMENT_SQL = f"""
-WITH {_for_every_library_sql("track", {"January 2019": MONTHLY_CHART_SQL})}
+WITH {for_every_library_sql("track", {"January 2019": MONTHLY_CHART_SQL})}
 SELECT library_id, playlist_name, charted, entries, track_ids
-FROM ({_xml_sql("requests", "listings")})
+FROM ({xml_sql("requests", "listings")})
 """
 
 
+def export_user_playlists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """From SQL to file: every usable view as an M3U playlist per library. Returns the manifest."""
+    tables = read_tables(spark, data_dir)
+    export = export_definitions(tables, tables["view_definitions"], _folder(spark, out_dir))
+    return export.manifest.select(
+        "library_id", "view_name", "status", "file_name", "charted", "entries"
+    )
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One whole cycle: import the newest snapshots, then export the seven standing playlists."""
     delivery = Delivery.of_rows(read_table(spark, data_dir, "snapshot_tracks"))
@@ -249,9 +183,9 @@ _STANDING_PLAYLISTS_SQL = {
 }
 
 SCHEDULED_REFRESH_SQL = f"""
-WITH {imported_sql()}, {_for_every_library_sql("tracks", _STANDING_PLAYLISTS_SQL)}
+WITH {imported_sql()}, {for_every_library_sql("tracks", _STANDING_PLAYLISTS_SQL)}
 SELECT library_id, playlist_name, charted, entries, document
-FROM ({_m3u_sql("requests", "listings", "staging")})
+FROM ({m3u_sql("requests", "listings", "staging")})
 """
 
 
@@ -284,7 +218,7 @@ def _record_value_sql(key: str) -> str:
     if key == "Compilation":
         return "if(compilation = 'true', 'true', 'false')"
     column = f'"{key.lower().replace(" ", "_")}"'
-    return f"regexp_replace({column}, {_ILLEGAL_SQL}, '?', 'g')" if key in FREE_TEXT_KEYS else column
+    return f"regexp_replace({column}, {ILLEGAL_SQL}, '?', 'g')" if key in FREE_TEXT_KEYS else column
 
 
 XML_TRACK_RECORDS_SQL = rf"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.model import KNOWN_COLUMNS
 from tracklake.operators import history
-from tracklake.operators.monitoring import poll_history
+from tracklake.operators.monitoring import poll_history, recorded_share
 from tracklake.queries.staging import MUSIC_ROWS_SQL, integer_sql, time_sql
 from tracklake.sources.tables import read_table, read_tables
 
@@ -99,7 +99,8 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLLING_GAPS_SQL = """
 WITH snapshots AS (
-    SELECT library_id, snapshot_at, count(*) AS track_rows, sum(copies - 1)::BIGINT AS repeated_rows,
+    SELECT library_id, snapshot_at, count(*) AS track_rows,
+           sum(copies - 1)::BIGINT AS repeated_rows,
            min(received_at) AS arrived_at,
            (epoch_us(snapshot_at) - epoch_us(lag(snapshot_at) OVER (
                PARTITION BY library_id ORDER BY snapshot_at))) // 1000000 AS gap_seconds
@@ -114,6 +115,24 @@ FROM snapshots s
 """
 
 
+def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a library's listening the history holds, and so how far to trust its charts."""
+    return recorded_share(read_tables(spark, data_dir))
+
+
+HISTORY_COVERAGE_SQL = """
+SELECT library_id, count(*) AS tracks, sum(counter)::BIGINT AS counted,
+       sum(least(plays, counter))::BIGINT AS recorded,
+       count(last_played) FILTER (plays = 0 OR last_played > latest_play) AS tracks_behind,
+       recorded / nullif(counted, 0) AS coverage
+FROM (SELECT library_id, track_id, last_played, greatest(play_count, 0) AS counter,
+             count(play_id) AS plays, max(played_at) AS latest_play
+      FROM track LEFT JOIN play USING (library_id, track_id)
+      GROUP BY ALL)
+GROUP BY library_id
+"""
+
+
 def track_identity_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The external ids that one song has had through re-adds, renames and duplicates."""
     tables = read_tables(spark, data_dir)

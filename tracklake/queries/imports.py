@@ -1,4 +1,4 @@
-"""Imports of the delivered snapshot rows into a working copy, and dry runs of them."""
+"""Imports of the delivered snapshot rows into a working copy of the stored tables."""
 
 from __future__ import annotations
 
@@ -9,11 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators import catalogue, charts, matching
-from tracklake.operators.contests import settle_contests
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, track_overview
-from tracklake.operators.merge import merge_snapshots
-from tracklake.operators.snapshots import Admission, Delivery, ImportOrder, import_marks
+from tracklake.operators.snapshots import ImportOrder
 from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.imports import (
     ImportRules,
@@ -22,11 +19,8 @@ from tracklake.plans.imports import (
     extend_plays,
     import_rows,
 )
-from tracklake.queries.charts import ALL_MONTHLY_CHARTS_SQL, chart_sql
-from tracklake.queries.staging import MUSIC_ROWS_SQL, TYPE_TRACKS_SQL, VALIDATE_SNAPSHOTS_SQL
+from tracklake.queries.import_sql import PENDING_SQL, imported_sql, imported_tracks_sql
 from tracklake.queries.workspace import CLOCK, RULES, catalogue_copy, new_warehouse, working_copy
-from tracklake.session import in_parallel
-from tracklake.sources.scratch import Scratch, checkpoint
 from tracklake.sources.tables import read_table, read_tables, table_path
 from tracklake.sources.warehouse import Warehouse
 
@@ -45,103 +39,6 @@ _TRACK_DETAILS = (
     "plays",
 )
 
-_PENDING_SQL = f"""
-    marks AS (SELECT library_id, max(snapshot_at) AS mark FROM staged_tracks GROUP BY library_id),
-    pending AS (
-        SELECT DISTINCT library_id, snapshot_at
-        FROM snapshot_tracks
-        LEFT JOIN marks USING (library_id)
-        ANTI JOIN ({VALIDATE_SNAPSHOTS_SQL}) USING (library_id, snapshot_at)
-        WHERE mark IS NULL OR snapshot_at > mark),
-    typed AS (FROM ({TYPE_TRACKS_SQL}) SEMI JOIN pending USING (library_id, snapshot_at)),
-    stored_albums AS (FROM album JOIN artist USING (library_id, artist_id))"""
-
-_KEY_SQL = "library_id, track_name, album_name, artist_name, track_number"
-_BEST_OF_KEY_SQL = (
-    f"row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY play_count DESC, itunes_id) = 1"
-)
-
-_MATCHED_SQL = f"""{_PENDING_SQL},
-    chosen AS (
-        SELECT library_id, max(snapshot_at) AS snapshot_at FROM snapshot_tracks GROUP BY library_id
-        INTERSECT FROM pending),
-    sent AS (
-        SELECT t.*, if(a.album_id IS NOT NULL, a.release_year, max(year) OVER (
-                   PARTITION BY library_id, artist_name, album_name)) AS release_year
-        FROM typed t
-        SEMI JOIN chosen USING (library_id, snapshot_at)
-        LEFT JOIN stored_albums a USING (library_id, artist_name, album_name)),
-    held AS (
-        FROM track
-        LEFT JOIN artist USING (library_id, artist_id)
-        LEFT JOIN album USING (library_id, album_id, artist_id)),
-    by_id AS (
-        SELECT h.track_id AS stored_id, s.* FROM held h JOIN sent s USING (library_id, itunes_id)),
-    best_unclaimed AS (
-        FROM sent ANTI JOIN held USING (library_id, itunes_id) QUALIFY {_BEST_OF_KEY_SQL}),
-    by_key AS (
-        SELECT h.track_id AS stored_id, s.*
-        FROM (FROM held ANTI JOIN sent USING (library_id, itunes_id)) h
-        JOIN best_unclaimed s USING ({_KEY_SQL})),
-    taken AS (FROM by_id UNION ALL FROM by_key)"""
-
-
-def imported_sql(literal: bool = False) -> str:
-    """Common table expressions for the ``tracks``, ``plays`` and ``staging`` after an import."""
-    values = f"library_id, itunes_id, {', '.join(_TRACK_DETAILS[:-1])}"
-    held_key = _KEY_SQL.removesuffix(", track_number") if literal else _KEY_SQL
-    same_track = "true" if literal else "p.track_id = t.stored_id"
-    return f"""{_MATCHED_SQL},
-    updated AS (
-        SELECT stored_id, {values} FROM taken
-        UNION ALL
-        SELECT track_id, {values} FROM held WHERE track_id NOT IN (SELECT stored_id FROM taken)),
-    merged AS (
-        FROM updated
-        UNION ALL
-        SELECT NULL, {values}
-        FROM sent
-        ANTI JOIN taken USING (library_id, itunes_id)
-        ANTI JOIN updated USING ({held_key})
-        WHERE year = release_year
-        QUALIFY {_BEST_OF_KEY_SQL}),
-    imported AS (
-        FROM chosen WHERE library_id NOT IN (
-            SELECT library_id FROM merged WHERE artist_name IS NOT NULL AND album_name IS NOT NULL
-            GROUP BY {_KEY_SQL} HAVING count(*) > 1)),
-    tracks AS (
-        FROM merged SEMI JOIN imported USING (library_id)
-        UNION ALL
-        SELECT track_id, {values} FROM held ANTI JOIN imported USING (library_id)),
-    plays AS (
-        SELECT t.library_id, t.itunes_id, p.played_at, false AS is_new
-        FROM play p JOIN tracks t ON p.library_id = t.library_id AND p.track_id = t.stored_id
-        UNION ALL
-        SELECT t.library_id, t.itunes_id, t.last_played, true
-        FROM tracks t SEMI JOIN imported USING (library_id)
-        WHERE t.last_played IS NOT NULL AND NOT EXISTS (
-            FROM play p
-            WHERE p.library_id = t.library_id AND p.played_at = t.last_played AND {same_track})),
-    linked_plays AS (
-        SELECT library_id, itunes_id, track_name, itunes_id AS track_id, artist_name AS artist_id,
-               [artist_name, album_name] AS album_id,
-               year(played_at)::INT AS year, month(played_at)::INT AS month
-        FROM plays JOIN tracks USING (library_id, itunes_id)
-        WHERE artist_name IS NOT NULL AND album_name IS NOT NULL),
-    staging AS (
-        FROM staged_tracks ANTI JOIN imported USING (library_id)
-        UNION ALL BY NAME
-        FROM {MUSIC_ROWS_SQL} SEMI JOIN imported USING (library_id, snapshot_at))"""
-
-
-def _imported_tracks_sql(literal: bool) -> str:
-    return f"""
-    WITH {imported_sql(literal)},
-    counts AS (SELECT library_id, itunes_id, count(*) AS n FROM plays GROUP BY ALL)
-    SELECT library_id, itunes_id, stored_id, {", ".join(_TRACK_DETAILS[:-1])},
-           coalesce(n, 0) AS plays
-    FROM tracks LEFT JOIN counts USING (library_id, itunes_id)"""
-
 
 def with_stored_id(rows: DataFrame, before: DataFrame, column: str) -> DataFrame:
     """Add ``stored_id``: the row's id if the table ``before`` had it, and null for a new row."""
@@ -163,7 +60,7 @@ def import_snapshot(spark: SparkSession, data_dir: str, rules: ImportRules = RUL
 
 
 # New ids are arbitrary, so SQL for an import leaves out the id columns.
-IMPORT_SNAPSHOT_WITHOUT_IDS_SQL = _imported_tracks_sql(literal=False)
+IMPORT_SNAPSHOT_WITHOUT_IDS_SQL = imported_tracks_sql(literal=False)
 
 
 def import_snapshot_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +68,14 @@ def import_snapshot_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_snapshot(spark, data_dir, replace(RULES, literal=True))
 
 
-IMPORT_SNAPSHOT_LITERAL_WITHOUT_IDS_SQL = _imported_tracks_sql(literal=True)
+IMPORT_SNAPSHOT_LITERAL_WITHOUT_IDS_SQL = imported_tracks_sql(literal=True)
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first run: create the tables in a new schema and load each library's newest snapshot."""
     warehouse = new_warehouse(spark, table_path(data_dir, "snapshot_tracks"))
-    import_rows(warehouse, read_table(spark, data_dir, "snapshot_tracks"), ImportOrder.NEWEST, RULES)
+    rows = read_table(spark, data_dir, "snapshot_tracks")
+    import_rows(warehouse, rows, ImportOrder.NEWEST, RULES)
     return track_overview(warehouse.tables()).select(
         "library_id", "itunes_id", "track_id", "artist_id", "album_id", *_TRACK_DETAILS
     )
@@ -186,7 +84,8 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_play_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every pending snapshot in time order, and return the plays that this recovers."""
     warehouse = working_copy(spark, data_dir)
-    import_rows(warehouse, read_table(spark, data_dir, "snapshot_tracks"), ImportOrder.BY_TIME, RULES)
+    rows = read_table(spark, data_dir, "snapshot_tracks")
+    import_rows(warehouse, rows, ImportOrder.BY_TIME, RULES)
     after = warehouse.tables()
     added = after.play.where("seen_at IS NOT NULL")
     return added.join(after.track, TRACK_LINK).selectExpr(
@@ -237,7 +136,7 @@ def merge_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_ARTISTS_WITHOUT_IDS_SQL = f"""
-WITH {_PENDING_SQL}
+WITH {PENDING_SQL}
 SELECT library_id, artist_name, artist_id AS stored_id
 FROM artist
 FULL JOIN (SELECT DISTINCT library_id, artist_name FROM typed) USING (library_id, artist_name)
@@ -257,7 +156,7 @@ def merge_albums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_ALBUMS_WITHOUT_IDS_SQL = f"""
-WITH {_PENDING_SQL}
+WITH {PENDING_SQL}
 SELECT library_id, artist_name, album_name, release_year, album_id AS stored_id FROM stored_albums
 UNION ALL
 SELECT library_id, artist_name, album_name, first(year ORDER BY snapshot_at, year DESC), NULL
@@ -281,85 +180,3 @@ SELECT track_id, library_id, last_played AS played_at FROM track WHERE last_play
 EXCEPT
 SELECT track_id, library_id, played_at FROM play
 """
-
-
-def _admit_newest(stored: Tables, scratch: Scratch) -> Admission:
-    delivery = Delivery.of_rows(stored["snapshot_tracks"])
-    return Admission(delivery, import_marks(stored.staged_tracks), ImportOrder.NEWEST, scratch, CLOCK)
-
-
-def match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: whether each incoming track would update one, be inserted or be lost."""
-    stored = read_tables(spark, data_dir)
-    with Scratch(spark) as scratch:
-        admission = _admit_newest(stored, scratch)
-        valid, albums = in_parallel(
-            spark, admission.valid_rows, partial(catalogue.shown_albums, stored, admission, scratch)
-        )
-        rows = catalogue.with_album(valid.drop("serial", "turn").distinct(), albums)
-        return checkpoint(matching.match_outcomes(matching.held_tracks(stored), rows))
-
-
-MATCH_TRACKS_SQL = f"""
-WITH {_MATCHED_SQL},
-left_over AS (FROM sent ANTI JOIN taken USING (library_id, itunes_id)),
-inserted AS (
-    SELECT library_id, itunes_id, true AS inserted
-    FROM left_over ANTI JOIN taken USING ({_KEY_SQL})
-    WHERE year = release_year
-    QUALIFY {_BEST_OF_KEY_SQL})
-SELECT library_id, itunes_id, 'by_id' AS outcome, min(stored_id) AS stored_id
-FROM by_id GROUP BY library_id, itunes_id
-UNION ALL
-SELECT library_id, itunes_id, 'by_key', min(stored_id) FROM by_key GROUP BY library_id, itunes_id
-UNION ALL
-SELECT library_id, itunes_id,
-       CASE WHEN year IS DISTINCT FROM release_year THEN 'year_mismatch'
-            WHEN inserted THEN 'insert' ELSE 'duplicate' END, NULL
-FROM left_over LEFT JOIN inserted USING (library_id, itunes_id)
-"""
-
-
-def track_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored track value that the next import would overwrite."""
-    stored = read_tables(spark, data_dir)
-    with Scratch(spark) as scratch:
-        rows = _admit_newest(stored, scratch).valid_rows().drop("serial").distinct()
-        return checkpoint(matching.overwritten_values(matching.held_tracks(stored), rows))
-
-
-TRACK_UPDATE_AUDIT_SQL = f"WITH {_MATCHED_SQL}" + " UNION ALL ".join(
-    f"""
-    SELECT h.track_id, '{name}' AS column_name, h.library_id,
-           {text.format(f"h.{name}")} AS old_value, {text.format(f"t.{name}")} AS new_value
-    FROM held h JOIN taken t ON t.stored_id = h.track_id
-    WHERE h.{name} IS DISTINCT FROM t.{name}"""
-    for name, text in (
-        dict.fromkeys(matching.TRACK_VALUES, "{}::VARCHAR")
-        | dict.fromkeys(("last_played", "date_added"), "strftime({}, '%Y-%m-%d %H:%M:%S')")
-    ).items()
-)
-
-
-def chart_changes_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly chart entries, of any month, that the next import would change."""
-    stored = read_tables(spark, data_dir)
-    with Scratch(spark) as scratch:
-        admission = _admit_newest(stored, scratch)
-        settlement = settle_contests(stored, admission, scratch)
-        changes = merge_snapshots(stored, settlement, scratch)
-        before, after = stored.within(changes.libraries), changes.applied_to(stored)
-        return checkpoint(
-            charts.chart_differences(charts.monthly_charts(before), charts.monthly_charts(after))
-        )
-
-
-CHART_CHANGES_AFTER_IMPORT_SQL = f"""
-WITH {imported_sql()},
-old_charts AS ({ALL_MONTHLY_CHARTS_SQL}),
-new_charts AS ({chart_sql("linked_plays", "library_id, year, month")})
-SELECT library_id, year, month, itunes_id, o.row_number AS old_row_number, o.count AS old_count,
-       n.row_number AS new_row_number, n.count AS new_count
-FROM old_charts o FULL JOIN new_charts n USING (library_id, year, month, itunes_id)
-WHERE o.row_number IS DISTINCT FROM n.row_number OR o.count IS DISTINCT FROM n.count
-"""

@@ -26,7 +26,7 @@ MUSIC_ROWS_SQL = """(
 
 
 def integer_sql(text: str, sql_type: str = "INT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '-?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def time_sql(text: str) -> str:

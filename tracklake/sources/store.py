@@ -238,7 +238,8 @@ class TableStore:
             targets, width = [table], len(stored.columns)
         else:
             if partitions is None:
-                partitions = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+                listed = self.spark.sql(f"SHOW PARTITIONS {table}")
+                partitions = [row.partition for row in listed.collect()]
             targets = [f"{table} PARTITION ({partition})" for partition in partitions]
             width = len(stored.columns) - 1
         nothing = f"SELECT {', '.join(['NULL'] * width)} WHERE false"

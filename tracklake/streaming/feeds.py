@@ -40,7 +40,10 @@ def first_shown_plays(snapshot_rows: DataFrame, lateness: str | None = None) ->
 
 
 def start_play_feed(
-    snapshot_rows: DataFrame, feed_dir: str, lateness: str | None = None, interval: str | None = None
+    snapshot_rows: DataFrame,
+    feed_dir: str,
+    lateness: str | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append new plays to the feed in ``feed_dir``, carrying on from where it last stopped."""
     plays = first_shown_plays(snapshot_rows, lateness)
