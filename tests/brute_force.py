@@ -21,7 +21,7 @@ def is_music(row):
     )
 
 
-def _integer(text, default=None, bits=32):
+def integer(text, default=None, bits=32):
     if text is None:
         return default
     if not re.fullmatch("-?[0-9]+", text) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
@@ -29,7 +29,7 @@ def _integer(text, default=None, bits=32):
     return int(text)
 
 
-def _time(text):
+def instant(text):
     if text is not None and str(datetime.strptime(text, "%Y-%m-%d %H:%M:%S")) != text:
         raise ValueError(text)
     return text and datetime.fromisoformat(text)
@@ -44,13 +44,13 @@ def _valid_rows(music):
                 "track_name": row.get("name"),
                 "artist_name": row["artist"],
                 "album_name": row["album"],
-                "year": _integer(row["year"]),
-                "length": _integer(row.get("total_time"), bits=64),
-                "play_count": _integer(row.get("play_count"), 0),
-                "track_number": _integer(row.get("track_number"), 1),
-                "bpm": _integer(row.get("bpm")),
-                "last_played": _time(row.get("play_date_utc")),
-                "date_added": _time(row.get("date_added")),
+                "year": integer(row["year"]),
+                "length": integer(row.get("total_time"), bits=64),
+                "play_count": integer(row.get("play_count"), 0),
+                "track_number": integer(row.get("track_number"), 1),
+                "bpm": integer(row.get("bpm")),
+                "last_played": instant(row.get("play_date_utc")),
+                "date_added": instant(row.get("date_added")),
                 "loved": [None, "false", "true"].index(row.get("loved")) == 2,
             }
             for row in music

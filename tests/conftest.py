@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.sql.ui.explainMode", "simple")
         .config(map=RECOMMENDED_SETTINGS)
         .getOrCreate()

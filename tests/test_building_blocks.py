@@ -12,6 +12,7 @@ from tracklake.operators.graphs import linked_groups
 from tracklake.operators.ids import assign_ids
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import fold_earlier, number_rows, top_rows
+from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING, by_library_size, has_hot_group
 from tracklake.sources.scratch import Scratch
 
 
@@ -72,6 +73,24 @@ def test_joining_totals_back_splits_a_hot_key(configure, lopsided):
     assert _largest_share(joined) < 0.2 < 0.5 <= _largest_share(plain)
 
 
+def test_only_a_group_above_the_limit_counts_as_hot(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 500})
+    rows = spark.range(90_000).selectExpr("id % 9000 AS even", "if(id < 900, -1, id) AS lopsided")
+    assert has_hot_group(rows, ["lopsided"]) and not has_hot_group(rows, ["even"])
+
+
+def test_each_library_takes_the_way_that_suits_its_size(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 2})
+    rows = frame(spark, "library_id string", zip("aabbbc"))
+    ways = by_library_size(
+        [rows.union(frame(spark, "library_id string", [("uncounted",)])).distinct()],
+        sized_by=rows,
+        small=lambda own: own.withColumn("way", F.lit("small")),
+        large=lambda own: own.withColumn("way", F.lit("large")),
+    )
+    assert dict(ways.collect()) == {"a": "small", "b": "large", "c": "small", "uncounted": "small"}
+
+
 def test_new_ids_avoid_stored_ones_and_waste_few(spark):
     stored = frame(spark, "id bigint", [(5,), (None,), (-(2**63),), (2**63 - 1,)])
     dangling = frame(spark, "id bigint", [(90,)])

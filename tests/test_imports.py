@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from functools import partial
 
@@ -146,8 +147,21 @@ def test_the_newest_file_is_imported_and_a_second_run_changes_nothing(
     ]
     assert_same_rows(run.summary().collect(), expected)
 
-    import_inbox(warehouse, inbox, rules=RULES)
+    again = import_inbox(warehouse, inbox, rules=RULES)
     assert_same_contents(contents(warehouse), after)
+    imported = {file_id for file_id, _, status in fates.values() if status == "imported"}
+    assert imported.isdisjoint(row.file_id for row in again.snapshots().collect())
+
+
+def test_a_file_that_the_player_overwrites_is_read_again(spark, tmp_path):
+    file = tmp_path / "inbox" / "library_id=me" / "Library.xml"
+    file.parent.mkdir(parents=True)
+    warehouse = open_warehouse(spark, tmp_path)
+    for day in (1, 2):
+        file.write_text(library_xml([track_row("A", play_date_utc=f"1970-01-0{day} 00:00:00")]))
+        os.utime(file, (86_400 * day, 86_400 * day))
+        import_inbox(warehouse, str(tmp_path / "inbox"))
+    assert sorted(play.played_at.day for play in warehouse.read("play").collect()) == [1, 2]
 
 
 def test_an_archive_rebuilds_a_warehouse_even_if_the_job_is_stopped(spark, tmp_path, messy):
@@ -159,6 +173,10 @@ def test_an_archive_rebuilds_a_warehouse_even_if_the_job_is_stopped(spark, tmp_p
     assert stopped.read("import_log").isEmpty()
 
     warehouse = open_warehouse(spark, tmp_path)
+    assert warehouse.read("track").isEmpty(), "a reader must not touch a commit in progress"
+    with pytest.raises(RuntimeError, match="finished first"):
+        warehouse.commit("too early")
+    warehouse.finish_interrupted()
     libraries = brute_force.stored_libraries({})
     snapshots = brute_force.by_time(brute_force.file_snapshots(messy["library_files"]))
     statuses = brute_force.import_all(libraries, snapshots)

@@ -53,6 +53,11 @@ def test_on_messy_data_planned_as_on_a_cluster(
     _check(spark, messy_dir, query, sql, left_out)
 
 
+@pytest.mark.parametrize(("query", "sql", "left_out"), QUICK_CASES)
+def test_on_messy_data_with_no_group_too_large(spark, messy_dir, query, sql, left_out):
+    _check(spark, messy_dir, query, sql, left_out)
+
+
 @pytest.mark.parametrize(("query", "sql", "left_out"), QUICK_CASES)
 def test_on_the_sample_tables(spark, data_dir, query, sql, left_out):
     _check(spark, data_dir, query, sql, left_out)

@@ -50,6 +50,14 @@ def test_a_commit_that_fails_while_preparing_changes_nothing(spark, tmp_path, st
     assert reopened.read("events").isEmpty() and not reopened.is_committed("first")
 
 
+def test_a_store_opened_while_new_notices_a_first_commit_by_another_job(spark, tmp_path):
+    early = _open(spark, tmp_path)
+    other = TableStore(spark, early.schema, TABLES)
+    other.commit("first", Write("events", frame(spark, COLUMNS, ROWS[:5])))
+    early.commit("second", Write("events", frame(spark, COLUMNS, ROWS[5:])))
+    assert_same_rows(early.read("events").collect(), ROWS)
+
+
 def test_a_store_does_not_take_over_what_is_not_its_own(spark, tmp_path, store):
     with pytest.raises(ValueError, match="lies in"):
         TableStore(spark, store.schema, TABLES, str(tmp_path / "elsewhere"))

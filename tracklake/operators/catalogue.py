@@ -19,12 +19,13 @@ ARTIST_KEY = ["artist_name", "library_id"]
 ALBUM_KEY = ["album_name", *ARTIST_KEY]
 
 
-def shown_artists(stored: Tables, admission: Admission, rows: DataFrame) -> DataFrame:
-    """Each artist of the admitted ``rows`` with its stored ``artist_id``, or a new one.
+def shown_artists(stored: Tables, admission: Admission, only_valid: bool = False) -> DataFrame:
+    """Each artist of the admitted rows with its stored ``artist_id``, or a new one.
 
     Should a name be stored twice, its lowest id counts.
     """
     new_id = admission.new_id_sql("artist_id", [stored.artist, stored.album, stored.track])
+    rows = admission.valid_rows() if only_valid else admission.rows
     known = stored.artist.groupBy(*ARTIST_KEY).agg(F.expr("min(artist_id) AS stored_id"))
     return (
         rows.groupBy(*ARTIST_KEY)
@@ -44,14 +45,14 @@ def shown_albums(stored: Tables, admission: Admission, scratch: Scratch) -> Data
     A stored album keeps its ids and its year, even a null one. A new album takes the greatest year
     of its rows.
     """
-    shown = admission.rows.groupBy(*ALBUM_KEY, "turn").agg(
-        F.expr("max(year) AS year"), F.expr("min(serial) AS serial")
-    )
     artists, new_id = in_parallel(
         scratch.spark,
-        partial(shown_artists, stored, admission, admission.rows),
+        partial(shown_artists, stored, admission),
         partial(admission.new_id_sql, "album_id", [stored.album, stored.track]),
     )
+    shown = admission.rows.groupBy(*ALBUM_KEY, "turn").agg(
+        F.expr("max(year) AS year"), F.expr("min(serial) AS serial")
+    )
     known = (
         stored.album.join(stored.artist, ARTIST_LINK)
         .groupBy(*ALBUM_KEY)

@@ -34,7 +34,7 @@ class Settlement:
     """Which snapshots are imported, and what becomes of the contested ids.
 
     ``queue`` has every snapshot's final ``status``, and ``albums`` are their ``shown_albums``.
-    ``sent`` are the typed rows, each with the ``track_id`` of the track that it would found.
+    ``sent`` are the valid rows, each with the ``track_id`` of the track that it would found.
     ``claims`` are those rows, and as turn 0 the stored tracks, of the ``contested_ids``. ``owners``
     has the ``track_id`` that such an id belongs to after each ``turn``, if any.
     """
@@ -59,17 +59,24 @@ def settle_contests(
 ) -> Settlement:
     """Decide which snapshots are imported, and which track each contested id belongs to when."""
     senders = stored.within(admission.candidates())
-    queue, albums, contested_ids, new_id = in_parallel(
+
+    def find_contested() -> tuple[DataFrame, DataFrame]:
+        held = scratch.save(described_tracks(senders).drop("release_year"))
+        return held, scratch.save(_contested_ids(held, admission.rows, literal))
+
+    valid_rows, albums, (held, contested_ids), new_id = in_parallel(
         scratch.spark,
-        admission.queue,
+        admission.valid_rows,
         partial(shown_albums, stored, admission, scratch),
-        lambda: scratch.save(_contested_ids(senders, admission.rows, literal)),
+        find_contested,
         partial(admission.new_id_sql, "track_id", [stored.track, stored.play]),
     )
-    sent = admission.rows.selectExpr("* EXCEPT (serial)", f"{new_id} AS track_id")
-    held = described_tracks(senders).selectExpr("* EXCEPT (release_year)", "0L AS turn")
+    sent = valid_rows.selectExpr("* EXCEPT (serial)", f"{new_id} AS track_id")
+    held = held.selectExpr("*", "0L AS turn")
     everything = held.unionByName(sent, allowMissingColumns=True).selectExpr("*", ID_HASH)
     claims = scratch.save(everything.join(contested_ids, "id_hash", "left_semi"))
+
+    queue = admission.queue()
     claimed_albums = albums.join(claims.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
     outcomes = scratch.save(
         by_library_size(
@@ -84,17 +91,14 @@ def settle_contests(
     return Settlement(queue, albums, sent, contested_ids, claims, owners)
 
 
-def _contested_ids(stored: Tables, rows: DataFrame, literal: bool) -> DataFrame:
+def _contested_ids(held: DataFrame, rows: DataFrame, literal: bool) -> DataFrame:
     """The ``library_id`` and ``id_hash`` of each id that ever shares a key, or is stored twice."""
     key = ", ".join(NATURAL_KEY[:-1] if literal else NATURAL_KEY)
     hashes = ("library_id", ID_HASH, f"xxhash64(library_id, {key}) AS key_hash")
-    held, sent = described_tracks(stored).selectExpr(*hashes), rows.selectExpr(*hashes)
-    holders = held.union(sent).distinct()
+    holders = held.selectExpr(*hashes).union(rows.selectExpr(*hashes)).distinct()
     shared_keys = holders.groupBy("key_hash").count().where("count > 1")
     contested = ["library_id", "id_hash"]
-    stored_twice = (
-        stored.track.selectExpr(*hashes[:2]).groupBy(*contested).count().where("count > 1")
-    )
+    stored_twice = held.selectExpr(*hashes).groupBy(*contested).count().where("count > 1")
     sharing = lookup(holders, shared_keys, "key_hash", "left_semi")
     return sharing.select(*contested).union(stored_twice.select(*contested)).distinct()
 

@@ -7,12 +7,13 @@ Instead each row gets a ``serial``, and its id is that serial added to the first
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
 _LARGEST_ID = 2**63 - 1
@@ -30,6 +31,20 @@ class Numbered(NamedTuple):
     span: int
 
 
+class FreeIds(NamedTuple):
+    """The unused values of ``column`` from ``first`` to ``last``."""
+
+    column: str
+    first: int
+    last: int
+
+    def sql_for(self, numbered: Numbered) -> str:
+        """SQL that turns each ``serial`` of the rows into one of these ids."""
+        if self.first + numbered.span - 1 > self.last:
+            raise OverflowError(f"too few free values of {self.column} after {self.first - 1}")
+        return f"{self.first}L + serial"
+
+
 def save_numbered(rows: DataFrame, scratch: Scratch) -> Numbered:
     """Number ``rows``. They are saved with their position, so a retried task changes no serial."""
     saved = scratch.save(rows.withColumn("serial", F.monotonically_increasing_id()))
@@ -41,28 +56,27 @@ def save_numbered(rows: DataFrame, scratch: Scratch) -> Numbered:
     return Numbered(saved.withColumn("serial", serial), tasks * depth)
 
 
-def first_free_id(column: str, stored: Sequence[DataFrame], span: int) -> int:
-    """The first of ``span`` ids in a row that no table in ``stored`` has in ``column``.
+def free_ids(column: str, stored: Sequence[DataFrame]) -> FreeIds:
+    """A range of ids that no table in ``stored`` has in ``column``.
 
     Tables that only refer to the id belong in ``stored`` too, or a new row could adopt a dangling
-    link. The ids come from the gap around 2**62, which follows the highest id unless that is huge.
+    link. The range is the gap around 2**62, which follows the highest id unless that is huge.
     """
     if not stored:
-        return 1
+        return FreeIds(column, 1, _LARGEST_ID)
     used = reduce(DataFrame.union, (table.select(column) for table in stored))
-    first, last = used.selectExpr(
+    bounds = used.selectExpr(
         f"greatest(max({column}) FILTER (WHERE {column} < {_PIVOT}), 0) + 1",
         f"coalesce(min({column}) FILTER (WHERE {column} >= {_PIVOT}) - 1, {_LARGEST_ID})",
-    ).first()
-    if first + span - 1 > last:
-        raise OverflowError(f"too few free values of {column} after {first - 1}")
-    return first
+    )
+    return FreeIds(column, *bounds.first())
 
 
 def assign_ids(
     rows: DataFrame, column: str, stored: Sequence[DataFrame], scratch: Scratch
 ) -> DataFrame:
     """Add ``column``, with unique ids that no table in ``stored`` uses or refers to."""
-    numbered, span = save_numbered(rows, scratch)
-    first = first_free_id(column, stored, span)
-    return numbered.selectExpr("* EXCEPT (serial)", f"{first}L + serial AS {column}")
+    numbered, free = in_parallel(
+        scratch.spark, partial(save_numbered, rows, scratch), partial(free_ids, column, stored)
+    )
+    return numbered.rows.selectExpr("* EXCEPT (serial)", f"{free.sql_for(numbered)} AS {column}")

@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.model import KNOWN_COLUMNS
-from tracklake.operators.ids import first_free_id, save_numbered
+from tracklake.operators.ids import Numbered, free_ids, save_numbered
 from tracklake.operators.joins import lookup
+from tracklake.operators.links import EXTERNAL_ID
+from tracklake.operators.skew import has_hot_group
 from tracklake.operators.staging import music_rows, typed_music
 from tracklake.operators.validation import constraint_violations
+from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 
 SNAPSHOT = ["library_id", "snapshot_at", "file_id"]
@@ -101,10 +105,7 @@ def queue_snapshots(snapshots: DataFrame, marks: DataFrame, order: ImportOrder)
 
 
 class Admission:
-    """A delivery on its way in.
-
-    ``rows`` are the typed music rows of the snapshots that have a turn, each with a ``serial``.
-    """
+    """A delivery on its way in. Each part of it is worked out and saved when it is first used."""
 
     def __init__(
         self,
@@ -114,15 +115,22 @@ class Admission:
         scratch: Scratch,
         clock: datetime | None = None,
     ) -> None:
-        self._scratch, self._clock = scratch, clock
+        self._delivery, self._scratch, self._clock = delivery, scratch, clock
         self._queued = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
-        turns = self.candidates().select(*SNAPSHOT, "turn")
-        typed = typed_music(lookup(delivery.rows, turns, SNAPSHOT), [*turns.columns, "track_key"])
-        self.rows, self._span = save_numbered(typed, scratch)
+        # Jobs that run side by side must all get the same serials.
+        self._lock = Lock()
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed music rows of the snapshots that have a turn, each with a ``serial``."""
+        with self._lock:
+            return self._numbered.rows
 
     def new_id_sql(self, column: str, stored: Sequence[DataFrame]) -> str:
         """SQL that turns a ``serial`` into an id that no table in ``stored`` has in ``column``."""
-        return f"{first_free_id(column, stored, self._span)}L + serial"
+        free = free_ids(column, stored)
+        with self._lock:
+            return free.sql_for(self._numbered)
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -138,8 +146,22 @@ class Admission:
         return self._queued.where("turn IS NOT NULL")
 
     def valid_rows(self) -> DataFrame:
-        invalid = self.violations.select(*SNAPSHOT).distinct()
-        return lookup(self.rows, invalid, SNAPSHOT, "left_anti")
+        """The ``rows`` of valid snapshots. Repeats stay, unless one row's would fill a task."""
+        invalid, is_flooded = in_parallel(
+            self._scratch.spark,
+            lambda: self.violations.select(*SNAPSHOT).distinct(),
+            lambda: self._delivery.may_repeat_rows and has_hot_group(self.rows, EXTERNAL_ID),
+        )
+        valid = lookup(self.rows, invalid, SNAPSHOT, "left_anti")
+        if not is_flooded:
+            return valid
+        return valid.groupBy(*valid.drop("serial").columns).agg(F.expr("min(serial) AS serial"))
+
+    @cached_property
+    def _numbered(self) -> Numbered:
+        turns = self.candidates().select(*SNAPSHOT, "turn")
+        chosen = lookup(self._delivery.rows, turns, SNAPSHOT)
+        return save_numbered(typed_music(chosen, [*turns.columns, "track_key"]), self._scratch)
 
 
 def refuse(queue: DataFrame, offenders: DataFrame, status: str) -> DataFrame:

@@ -73,7 +73,7 @@ class ImportRun:
         return self._report("import_issues")
 
     def summary(self) -> DataFrame:
-        """Per delivering library: the fate of its newest snapshot, and the size of its tables."""
+        """Per library: the fate of the newest snapshot looked at, and the size of its tables."""
         tables = self.warehouse.tables()
         counts = {
             "staged": tables.staged_tracks,
@@ -122,9 +122,14 @@ def import_inbox(
     order: ImportOrder = ImportOrder.NEWEST,
     rules: ImportRules = DEFAULT_RULES,
 ) -> ImportRun:
-    """Import each library's newest readable XML file, or with ``BY_TIME`` all of them."""
+    """Import each library's newest readable XML file, or with ``BY_TIME`` all of them.
+
+    A file that an earlier run imported, or found stale, can never be pending and is not read again.
+    """
+    warehouse.finish_interrupted()
+    settled = warehouse.read("import_log").where("status IN ('imported', 'not_pending')")
     with Scratch(warehouse.spark) as scratch:
-        delivery = file_delivery(read_inbox(warehouse.spark, inbox), scratch)
+        delivery = file_delivery(read_inbox(warehouse.spark, inbox, known=settled), scratch)
         return import_delivery(warehouse, delivery, order, rules)
 
 
@@ -207,7 +212,7 @@ def extend_artists(
     """Add the missing artists of all pending, valid snapshots, without importing their tracks."""
     with Scratch(warehouse.spark) as scratch:
         admission = _admit_all(warehouse, snapshot_tracks, scratch, clock)
-        shown = catalogue.shown_artists(warehouse.tables(), admission, admission.valid_rows())
+        shown = catalogue.shown_artists(warehouse.tables(), admission, only_valid=True)
         warehouse.commit(unique_name(), Write("artist", catalogue.new_artists(shown)))
 
 

@@ -7,9 +7,9 @@ partitioned by a hash bucket of ``library_id``, and a commit goes in two steps:
    ``_pending``, and a note in ``_commits`` says where it is.
 2. It is inserted into the tables, and the note is marked as done.
 
-A job that stops in step 1 has changed nothing. Step 2 can be repeated, and whoever opens the store
-next does so. The first commit has no rows to endanger, so it writes straight to the tables; until
-it is done the store counts as new. A store has one writer at a time.
+A job that stops in step 1 has changed nothing. Step 2 can be repeated, and the next job that writes
+starts by doing so. The first commit has no rows to endanger, so it writes straight to the tables;
+until it is done the store counts as new. A store has one writer at a time, and any readers.
 """
 
 from __future__ import annotations
@@ -93,10 +93,9 @@ class TableStore:
         self.location = self._folder.uri
         self.buckets = self._claim_folder(buckets)
         self._commits = Folder(spark, f"{self.location}/_commits")
-        self._is_new = not any(name.endswith(".done") for name in self._commits.names())
+        self._known_in_use = False
         self._initial: dict[str, DataFrame] = {}
         in_parallel(spark, *(partial(self._create_table, spec) for spec in tables))
-        self.finish_interrupted()
 
     def read(self, name: str) -> DataFrame:
         if not self._is_new:
@@ -138,6 +137,8 @@ class TableStore:
         There may be one write per table, and that of the table ``last`` is made after the others.
         The function may be called from several threads. Labels must not repeat.
         """
+        if self._unfinished():
+            raise RuntimeError(f"schema {self.schema} has a commit that must be finished first")
         return self._first_commit(label, last) if self._is_new else self._later_commit(label, last)
 
     def commit(self, label: str, *writes: Write) -> None:
@@ -145,17 +146,26 @@ class TableStore:
             add(*writes)
 
     def finish_interrupted(self) -> None:
-        """Complete a commit that stopped between or during its table writes."""
-        names = set(self._commits.names())
-        for name in sorted(names):
-            label = name.removesuffix(".json")
-            if label != name and f"{label}.done" not in names:
-                self._apply(label, json.loads(self._commits.read_text(name)), again=True)
+        """Complete a commit that stopped half-way. A writer calls this before it reads."""
+        for label in self._unfinished():
+            self._apply(label, json.loads(self._commits.read_text(f"{label}.json")), again=True)
 
     def write_table(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         """Append ``rows``, or let them replace the partitions in which they have any."""
         rows.write.insertInto(self._table(name), overwrite)
 
+    @property
+    def _is_new(self) -> bool:
+        """Looked up until it is false, as another job may have made the first commit meanwhile."""
+        if not self._known_in_use:
+            self._known_in_use = any(name.endswith(".done") for name in self._commits.names())
+        return not self._known_in_use
+
+    def _unfinished(self) -> list[str]:
+        names = set(self._commits.names())
+        noted = [name.removesuffix(".json") for name in sorted(names) if name.endswith(".json")]
+        return [label for label in noted if f"{label}.done" not in names]
+
     @contextmanager
     def _first_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
         # An earlier attempt may have left rows behind.
@@ -177,7 +187,6 @@ class TableStore:
         fill(unwritten.keys() - {last})
         fill(unwritten)
         self._commits.create_text(f"{label}.done", "")
-        self._is_new = False
 
     @contextmanager
     def _later_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:

@@ -50,7 +50,7 @@ _TABLES = (
 
 
 class Warehouse(TableStore):
-    """Opens the warehouse in ``schema``, creating what is absent and finishing a stopped import.
+    """Opens the warehouse in ``schema``, creating what is absent.
 
     ``track.first_seen_at`` and ``play.seen_at`` name the snapshot that added the row.
     ``import_log`` has the status of each snapshot that a run looked at, and ``import_issues`` the
