@@ -17,8 +17,8 @@ from tests.warehouses import (
     pending,
     staged_columns,
 )
+from tracklake.operators.importing.snapshots import ImportOrder
 from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
-from tracklake.operators.snapshots import ImportOrder
 from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.imports import (
     extend_albums,

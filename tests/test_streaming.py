@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.messy_data import track_row
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, at
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, at, run_sql
 from tests.warehouses import assert_holds, deliver, logged_statuses, open_warehouse, pending
 from tracklake.plans.exports import exported_playlists
 from tracklake.plans.refresh import refresh_playlists
@@ -116,6 +116,15 @@ def test_the_bounded_feed_forgets_old_plays_without_repeating_them(spark, tmp_pa
     )
 
 
+def test_the_bounded_feed_holds_every_play_of_the_last_week(spark, data_dir):
+    not_after_snapshot = f"{streams.STREAM_PLAYS_SQL} AND played_at <= snapshot_at"
+    shown = set(run_sql(data_dir, not_after_snapshot).fetchall())
+    since = max(played_at for *_, played_at in shown) - timedelta(days=7)
+    feed = streams.stream_recent_plays(spark, data_dir).collect()
+    assert len(set(feed)) == len(feed)
+    assert {play for play in shown if play[-1] > since} <= set(feed) <= shown
+
+
 def test_the_standing_import_and_refresh_survive_stops(
     spark, tmp_path, monkeypatch, messy, messy_dir
 ):

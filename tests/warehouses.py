@@ -7,7 +7,7 @@ from urllib.parse import quote
 from tests import brute_force
 from tests.support import assert_same_rows
 from tracklake.model import KNOWN_COLUMNS
-from tracklake.operators.matching import TRACK_VALUES
+from tracklake.operators.importing.matching import TRACK_VALUES
 from tracklake.sources.folders import unique_name
 from tracklake.sources.tables import read_tables
 from tracklake.sources.warehouse import DATA_TABLES, Warehouse

@@ -12,8 +12,8 @@ from pathlib import Path
 from tracklake.functions.playlist_xml import DEFAULT_XML_OPTIONS, XmlOptions
 from tracklake.model import SCHEMAS
 from tracklake.operators.documents import DEFAULT_FORMAT, FILE_ENDINGS
+from tracklake.operators.importing.snapshots import ImportOrder
 from tracklake.operators.quality import all_breaches
-from tracklake.operators.snapshots import ImportOrder
 from tracklake.plans.exports import Export, export_view
 from tracklake.plans.imports import ImportRules, import_inbox, import_rows
 from tracklake.plans.refresh import DEFAULT_PLAYLISTS, StandingPlaylists, refresh_playlists
@@ -94,7 +94,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), args.schema, args.location, args.buckets)
+    spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    warehouse = Warehouse(spark, args.schema, args.location, args.buckets)
     return args.job(warehouse, args) or 0
 
 
@@ -117,6 +118,9 @@ def _parser() -> ArgumentParser:
         command.add_argument(
             "--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a new warehouse"
         )
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         add_options(command)
     return parser
 

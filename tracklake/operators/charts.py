@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.times import calendar_parts, month_index, time_literal
 from tracklake.model import Tables
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, linked_tracks
 from tracklake.operators.ranking import Order, number_rows, top_rows
 from tracklake.operators.skew import has_hot_group
+from tracklake.sources.scratch import measured
 
 MONTH = ("year", "month")
 CHART_COLUMNS = ("row_number", "itunes_id", "count", "track_name")
@@ -108,7 +110,10 @@ def period_chart(
 ) -> DataFrame:
     """Each library's chart for one month, or for the whole year if no month is given."""
     counts = play_counts(plays_in_period(tables.play, year, month))
-    return rank_chart(with_chart_tracks(counts, tables), (), rules)
+    # One period plays few of all tracks, so only those have their links checked.
+    played = counts.join(tables.track, TRACK_LINK)
+    linked = linked_tracks(Tables.of(track=played, artist=tables.artist, album=tables.album))
+    return rank_chart(linked, (), rules)
 
 
 def monthly_charts(tables: Tables, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
@@ -140,14 +145,16 @@ def sliding_charts(tables: Tables, weeks: int = 4, rules: ChartRules = DEFAULT_R
 def explain_monthly_charts(tables: Tables, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
     """Every track played in a month, with its ranks and the ``verdict`` of that month's chart."""
     counted = with_chart_tracks(monthly_play_counts(tables.play), tables)
-    places = rank_chart(counted, MONTH, rules).select(*MONTHLY_ENTRY, "row_number")
+    chart, merit = ["library_id", *MONTH], "struct(-count AS fewer, itunes_id)"
+    last_places = rank_chart(counted, MONTH, rules).where(f"row_number = {rules.size}")
+    cut_offs = measured(last_places.selectExpr(*chart, f"{merit} AS cut_off"))
 
     # No month of an artist or album has more rows than that artist has tracks.
     hot = has_hot_group(tables.track, ARTIST_LINK)
     artist = [*ARTIST_LINK, *MONTH]
     ranked = number_rows(counted, artist, most_played_first(), "artist_rank", hot)
     ranked = number_rows(ranked, [*artist, "album_id"], most_played_first(), "album_rank", hot)
-    return ranked.join(places, MONTHLY_ENTRY, "left").selectExpr(
+    return lookup(ranked, cut_offs, chart, "left").selectExpr(
         *MONTHLY_ENTRY,
         "count",
         "album_rank",
@@ -155,7 +162,7 @@ def explain_monthly_charts(tables: Tables, rules: ChartRules = DEFAULT_RULES) ->
         f"""CASE WHEN album_rank > {rules.per_album} THEN 'album_cap'
                  WHEN artist_rank > {rules.per_artist} THEN 'artist_cap'
                  WHEN count < {rules.min_plays} THEN 'too_few'
-                 WHEN row_number IS NULL THEN 'over_limit'
+                 WHEN {merit} > cut_off THEN 'over_limit'
                  ELSE 'charted' END AS verdict""",
     )
 

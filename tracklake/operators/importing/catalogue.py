@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
+from tracklake.operators.importing.snapshots import TURN, Admission
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK
 from tracklake.operators.ranking import first_rows
-from tracklake.operators.snapshots import TURN, Admission
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 

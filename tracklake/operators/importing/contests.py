@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators.catalogue import ALBUM_KEY, imported_albums, shown_albums, with_album
-from tracklake.operators.contests_in_task import replay_in_tasks
+from tracklake.operators.importing.catalogue import (
+    ALBUM_KEY,
+    imported_albums,
+    shown_albums,
+    with_album,
+)
+from tracklake.operators.importing.contests_in_task import replay_in_tasks
+from tracklake.operators.importing.matching import NATURAL_KEY, reassign_tracks
+from tracklake.operators.importing.snapshots import TURN, Admission, import_marks
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, described_tracks
-from tracklake.operators.matching import NATURAL_KEY, reassign_tracks
 from tracklake.operators.skew import by_library_size
-from tracklake.operators.snapshots import TURN, Admission, import_marks
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.model import SCHEMAS, TRACK_BOOKKEEPING, Tables
-from tracklake.operators import catalogue
-from tracklake.operators.contests import ID_HASH, Settlement
+from tracklake.operators.importing import catalogue
+from tracklake.operators.importing.contests import ID_HASH, Settlement
+from tracklake.operators.importing.snapshots import SNAPSHOT, TURN
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, TRACK_LINK
-from tracklake.operators.snapshots import SNAPSHOT, TURN
 from tracklake.sources.scratch import Scratch
 
 _PLAY = (*TRACK_LINK, "played_at")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tracklake.model import KNOWN_COLUMNS
 from tracklake.operators.ids import Numbered, free_ids, save_numbered
+from tracklake.operators.importing.validation import constraint_violations
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID
 from tracklake.operators.skew import has_hot_group
 from tracklake.operators.staging import music_rows, typed_music
-from tracklake.operators.validation import constraint_violations
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
 

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators import catalogue
-from tracklake.operators.contests import settle_contests
 from tracklake.operators.ids import assign_ids
-from tracklake.operators.merge import last_plays, merge_snapshots, unrecorded_plays
-from tracklake.operators.ranking import first_rows
-from tracklake.operators.snapshots import (
+from tracklake.operators.importing import catalogue
+from tracklake.operators.importing.contests import settle_contests
+from tracklake.operators.importing.merge import last_plays, merge_snapshots, unrecorded_plays
+from tracklake.operators.importing.snapshots import (
     SNAPSHOT,
     Admission,
     Delivery,
@@ -29,8 +28,9 @@ from tracklake.operators.snapshots import (
     queue_snapshots,
     refuse,
 )
+from tracklake.operators.importing.validation import rows_with_shared_ids
+from tracklake.operators.ranking import first_rows
 from tracklake.operators.staging import music_rows
-from tracklake.operators.validation import rows_with_shared_ids
 from tracklake.session import in_parallel
 from tracklake.sources.folders import unique_name
 from tracklake.sources.inbox import file_delivery, read_inbox

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
-from tracklake.operators import catalogue, charts, matching
-from tracklake.operators.contests import settle_contests
-from tracklake.operators.merge import merge_snapshots
-from tracklake.operators.snapshots import SNAPSHOT, Admission, Delivery, ImportOrder, import_marks
+from tracklake.operators import charts
+from tracklake.operators.importing import catalogue, matching
+from tracklake.operators.importing.contests import settle_contests
+from tracklake.operators.importing.merge import merge_snapshots
+from tracklake.operators.importing.snapshots import (
+    SNAPSHOT,
+    Admission,
+    Delivery,
+    ImportOrder,
+    import_marks,
+)
 from tracklake.queries.charts import ALL_MONTHLY_CHARTS_SQL, chart_sql
 from tracklake.queries.import_sql import BEST_OF_KEY_SQL, KEY_SQL, MATCHED_SQL, imported_sql
 from tracklake.queries.workspace import CLOCK

@@ -11,7 +11,7 @@ from tracklake.functions.playlist_xml import (
     XmlOptions,
 )
 from tracklake.operators import documents
-from tracklake.operators.snapshots import Delivery
+from tracklake.operators.importing.snapshots import Delivery
 from tracklake.plans.exports import Export, export_requests, export_view
 from tracklake.plans.refresh import run_cycle
 from tracklake.plans.user_playlists import export_definitions

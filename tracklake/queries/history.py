@@ -145,14 +145,19 @@ WITH RECURSIVE keyed AS (
            {integer_sql("coalesce(track_number, '1')")} AS number
     FROM (FROM {MUSIC_ROWS_SQL} UNION ALL BY NAME FROM staged_tracks)
     WHERE persistent_id IS NOT NULL),
+held AS (
+    SELECT library_id, persistent_id,
+           if(name IS NULL OR number IS NULL, persistent_id, min(persistent_id) OVER (
+               PARTITION BY library_id, name, album, artist, number)) AS lowest
+    FROM keyed),
 links AS (
-    SELECT DISTINCT library_id, a.persistent_id AS other, b.persistent_id AS further
-    FROM keyed a JOIN keyed b USING (library_id, name, album, artist, number)),
+    SELECT library_id, persistent_id, lowest AS further FROM held
+    UNION
+    SELECT library_id, lowest, persistent_id FROM held),
 reach AS (
-    SELECT library_id, persistent_id, persistent_id AS other FROM keyed
+    SELECT library_id, lowest AS persistent_id, lowest FROM held
     UNION
-    SELECT library_id, persistent_id, further FROM reach JOIN links USING (library_id, other))
-SELECT library_id, persistent_id, min(other) AS chain_id, count(*) AS chain_size
-FROM reach
-GROUP BY library_id, persistent_id
+    SELECT library_id, further, lowest FROM reach JOIN links USING (library_id, persistent_id))
+SELECT *, count(*) OVER (PARTITION BY library_id, chain_id) AS chain_size
+FROM (SELECT library_id, persistent_id, min(lowest) AS chain_id FROM reach GROUP BY ALL)
 """

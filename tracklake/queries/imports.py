@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
+from tracklake.operators.importing.snapshots import ImportOrder
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, track_overview
-from tracklake.operators.snapshots import ImportOrder
 from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.imports import (
     ImportRules,

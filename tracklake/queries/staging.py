@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.tags import screening_verdict
 from tracklake.model import KNOWN_COLUMNS
+from tracklake.operators.importing.snapshots import import_marks
+from tracklake.operators.importing.validation import constraint_violations
 from tracklake.operators.monitoring import file_arrivals
-from tracklake.operators.snapshots import import_marks
 from tracklake.operators.staging import SNAPSHOT_ROW, column_usage, typed_music
-from tracklake.operators.validation import constraint_violations
 from tracklake.queries.workspace import CLOCK
 from tracklake.session import on_all_cores
 from tracklake.sources.plist import parse_library_files, with_track_columns

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tracklake.operators.snapshots import import_marks
+from tracklake.operators.importing.snapshots import import_marks
 from tracklake.plans.imports import ImportRules
 from tracklake.sources.scratch import new_folder
 from tracklake.sources.store import TableSpec, TableStore, buckets_for

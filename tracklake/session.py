@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
+    # An unattended job should not serve a web page unless someone asks for it.
+    "spark.ui.enabled": "false",
     # An import runs more distinct stages than Spark's default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the call site of every column expression takes longer than building it.
@@ -21,9 +23,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "tracklake") -> SparkSession:
-    """A session with the recommended settings; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, and ``settings`` on top of them."""
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("tracklake").config(map=chosen).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

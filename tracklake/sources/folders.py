@@ -23,6 +23,9 @@ class Folder:
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         if not self._files.exists(self._path):
             return []
@@ -61,7 +64,7 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self.name = f"{purpose}_{unique_name()}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._files.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -311,6 +311,7 @@ class TableStore:
         table, path = self._table(spec.name), f"{self.location}/{spec.name}"
         if self.spark.catalog.tableExists(table):
             return
+        Folder(self.spark, path).create()
         has_files = self._has_files(spec.name)
         partitioned = f"PARTITIONED BY ({spec.partition[0]} int)" if spec.partition else ""
         self.spark.sql(

@@ -13,7 +13,7 @@ from tracklake.model import (
     TRACK_BOOKKEEPING,
     Tables,
 )
-from tracklake.operators.snapshots import Delivery, import_marks
+from tracklake.operators.importing.snapshots import Delivery, import_marks
 from tracklake.operators.staging import further_columns, widen
 from tracklake.sources.store import (
     BUCKET,
