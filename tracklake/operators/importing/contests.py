@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
@@ -153,14 +153,16 @@ def _with_verdicts(queue: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     A waiting snapshot that got no verdict was overtaken by one imported before it.
     """
-    span = (
-        verdicts.where("status = 'imported'")
-        .groupBy("library_id")
-        .agg(F.expr("min(turn) AS first_turn"), F.expr("max(turn) AS last_turn"))
-    )
+    library = Window.partitionBy("library_id")
+    imported_turn = F.expr("if(verdict = 'imported', turn, NULL)")
     return (
         queue.join(verdicts.selectExpr(*TURN, "status AS verdict"), TURN, "left")
-        .join(span, "library_id", "left")
-        .withColumn("status", F.expr("coalesce(status, verdict, 'not_pending')"))
+        .withColumns(
+            {
+                "status": F.expr("coalesce(status, verdict, 'not_pending')"),
+                "first_turn": F.min(imported_turn).over(library),
+                "last_turn": F.max(imported_turn).over(library),
+            }
+        )
         .drop("verdict")
     )

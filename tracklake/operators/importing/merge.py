@@ -64,41 +64,26 @@ def merge_snapshots(
     stored: Tables, settlement: Settlement, scratch: Scratch, literal: bool = False
 ) -> Changes:
     """What the imported snapshots do to the ``stored`` tables."""
-    imported, libraries = settlement.imported(), settlement.latest().select("library_id")
-    albums = scratch.save(catalogue.imported_albums(settlement.albums, imported))
-
-    uncontested = (
-        _sightings(stored.track, settlement.sent, imported, albums)
-        .selectExpr("*", ID_HASH)
-        .join(settlement.contested_ids, "id_hash", "left_anti")
-    )
-    claims = settlement.claims
-    claimed = (
-        claims.where("turn > 0")
-        .drop("track_id", "album_id", "artist_id")
-        .join(settlement.owners, [*EXTERNAL_ID, "turn"], "left")
-    )
-    contested = _sightings(claims.where("turn = 0"), claimed, imported, albums)
+    albums = scratch.save(catalogue.imported_albums(settlement.albums, settlement.imported()))
     traces = scratch.save(
-        _traces(uncontested, ["id_hash", *EXTERNAL_ID], F.col("fits_album"))
-        .drop("id_hash")
-        .unionByName(_traces(contested.where("track_id IS NOT NULL"), ["track_id"], F.lit(True)))
+        _uncontested_traces(stored, settlement, albums).unionByName(
+            _contested_traces(settlement, albums), allowMissingColumns=True
+        )
     )
-
-    year_mismatches = (
-        traces.unionByName(contested, allowMissingColumns=True)
-        .where("track_id IS NULL AND NOT fits_album")
-        .selectExpr(*SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id")
+    # Under the literal rule another track's play can block this one's, which is then not recorded.
+    tracks = traces.where("is_last AND track_id IS NOT NULL").withColumn(
+        "recorded_play", F.when(F.lit(not literal), F.col("last_played"))
+    )
+    year_mismatches = traces.where("track_id IS NULL").selectExpr(
+        *SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id"
     )
     return Changes(
-        libraries,
-        catalogue.new_artists(albums),
-        catalogue.new_albums(albums),
-        traces.where("is_last AND track_id IS NOT NULL").withColumn(
-            "recorded_play", F.expr(f"if({literal}, NULL, last_played)")
-        ),
-        _new_plays(traces.where("shows_play"), stored.within(libraries).play, literal),
-        year_mismatches.distinct(),
+        libraries=settlement.latest().select("library_id"),
+        artists=catalogue.new_artists(albums),
+        albums=catalogue.new_albums(albums),
+        tracks=tracks,
+        plays=_new_plays(traces.where("shows_play"), stored.play, literal),
+        year_mismatches=year_mismatches.distinct(),
     )
 
 
@@ -122,6 +107,29 @@ def unrecorded_plays(
     return lookup(seen, recorded.distinct(), same, "left_anti")
 
 
+def _uncontested_traces(stored: Tables, settlement: Settlement, albums: DataFrame) -> DataFrame:
+    sightings = (
+        _sightings(stored.track, settlement.sent, settlement.imported(), albums)
+        .selectExpr("*", ID_HASH)
+        .join(settlement.contested_ids, "id_hash", "left_anti")
+    )
+    # With the hash among its keys, the window can share the join's shuffle.
+    return _traces(sightings, ["id_hash", *EXTERNAL_ID], F.col("fits_album")).drop("id_hash")
+
+
+def _contested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
+    """A row that no track took leaves a trace only if it lacks its album's year."""
+    rows = (
+        settlement.claims.where("turn > 0")
+        .drop("track_id", "album_id", "artist_id")
+        .join(settlement.owners, [*EXTERNAL_ID, "turn"], "left")
+    )
+    sightings = _sightings(settlement.claims.where("turn = 0"), rows, settlement.imported(), albums)
+    taken = _traces(sightings.where("track_id IS NOT NULL"), ["track_id"], F.lit(True))
+    misfits = sightings.where("track_id IS NULL AND NOT fits_album")
+    return taken.unionByName(misfits, allowMissingColumns=True)
+
+
 def _sightings(
     stored_tracks: DataFrame, rows: DataFrame, imported: DataFrame, albums: DataFrame
 ) -> DataFrame:

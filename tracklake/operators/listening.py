@@ -88,7 +88,9 @@ def describe_sessions(tables: Tables, gap_seconds: int = SESSION_GAP_SECONDS) ->
         return _session_totals(lookup(heard, slots, ["library_id", "slot"]), fits_in_task=False)
 
     tracks = tables.track.select(*TRACK_LINK, "artist_id", "itunes_id")
-    return by_library_size([tables.play, tracks], tables.play, play_by_play, slot_by_slot)
+    return by_library_size(
+        [tables.play, tracks], sized_by=tables.play, small=play_by_play, large=slot_by_slot
+    )
 
 
 def transition_counts(
