@@ -50,6 +50,45 @@ def test_a_commit_that_fails_while_preparing_changes_nothing(spark, tmp_path, st
     assert reopened.read("events").isEmpty() and not reopened.is_committed("first")
 
 
+@pytest.mark.parametrize("table", ["events", "state"])
+@pytest.mark.parametrize("is_first", [True, False], ids=["first commit", "later commit"])
+def test_files_that_a_killed_write_left_behind_double_no_row(
+    spark, tmp_path, monkeypatch, table, is_first
+):
+    def die_with_one_task_finished(_, name, rows, overwrite):
+        task_folder = tmp_path / name / "_temporary" / "0" / "task_1_0000_m_000000"
+        rows.where("value < 9").write.parquet(
+            str(task_folder), partitionBy=BUCKET if name == "state" else None
+        )
+        raise OSError("a failure made up for the test")
+
+    store, write = _open(spark, tmp_path), Write(table, frame(spark, COLUMNS, ROWS))
+    if not is_first:
+        store.load({})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(TableStore, "write_table", die_with_one_task_finished)
+        store.commit("stopped", write)
+
+    store.finish_interrupted()
+    if not store.is_committed("stopped"):
+        store.commit("again", write)
+    assert_same_rows(store.read(table).drop(BUCKET).collect(), ROWS)
+
+
+def test_a_column_added_for_a_stopped_commit_survives_a_restart(
+    spark, tmp_path, monkeypatch, store
+):
+    store.add_text_columns("state", ["mood"])
+    rows = frame(spark, f"{COLUMNS}, mood string", [("L0", 1, "calm")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(TableStore, "write_table", lambda *_, **__: 1 / 0)
+        store.commit("stopped", Write("state", rows, replacing=rows.select("library_id")))
+
+    reopened = _open(spark, tmp_path)
+    reopened.finish_interrupted()
+    assert reopened.read("state").where("library_id = 'L0'").drop(BUCKET).first() == rows.first()
+
+
 def test_a_store_opened_while_new_notices_a_first_commit_by_another_job(spark, tmp_path):
     early = _open(spark, tmp_path)
     other = TableStore(spark, early.schema, TABLES)

@@ -27,7 +27,7 @@ def _fail(*_):
 
 
 def _fail_after(function):
-    return lambda *args: _fail(function(*args))
+    return lambda *args, **options: _fail(function(*args, **options))
 
 
 LIVE_TABLES = {

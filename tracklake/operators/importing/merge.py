@@ -77,12 +77,14 @@ def merge_snapshots(
     year_mismatches = traces.where("track_id IS NULL").selectExpr(
         *SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id"
     )
+    # Saved on their own, the few plays of a routine import have a size that Spark can check.
+    shown = scratch.save(last_plays(traces.where("shows_play")).select(*_PLAY, "snapshot_at"))
     return Changes(
         libraries=settlement.latest().select("library_id"),
         artists=catalogue.new_artists(albums),
         albums=catalogue.new_albums(albums),
         tracks=tracks,
-        plays=_new_plays(traces.where("shows_play"), stored.play, literal),
+        plays=_new_plays(shown, stored.play, literal),
         year_mismatches=year_mismatches.distinct(),
     )
 
@@ -98,7 +100,7 @@ def unrecorded_plays(
     """The plays in ``seen`` that no stored play equals in the columns ``same``.
 
     The history is far larger than ``seen``. Only its years since the oldest play seen are read, and
-    it is the probing side of the join, so it is not shuffled if ``seen`` is small enough to send.
+    it is the probing side of the join, so it is not shuffled if ``seen`` can be broadcast.
     """
     if "play_year" in stored_plays.columns:
         oldest = seen.selectExpr("year(min(played_at))").scalar()
@@ -176,13 +178,12 @@ def _traces(sightings: DataFrame, track: list[str], may_found: Column) -> DataFr
     )
 
 
-def _new_plays(showing: DataFrame, stored_plays: DataFrame, literal: bool) -> DataFrame:
+def _new_plays(shown: DataFrame, stored_plays: DataFrame, literal: bool) -> DataFrame:
     """The plays that the imports add, each ``seen_at`` the first snapshot that showed it.
 
     With ``literal``, a play that any track of the library had at that instant blocks a new one.
     """
     instant = ["played_at", "library_id"]
-    shown = last_plays(showing).select(*_PLAY, "snapshot_at")
     plays = (
         unrecorded_plays(shown, stored_plays, instant if literal else _PLAY)
         .groupBy(*_PLAY)

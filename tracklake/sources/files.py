@@ -25,8 +25,8 @@ from tracklake.sources.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLDER_PREFIX = "library_id="
-MAX_FILE_NAME_BYTES = 255
 
+_MAX_NAME_BYTES = 255
 _LISTED = "folder string, file_name string, size bigint, modified_micros bigint"
 _FILES_PER_BATCH = 10_000
 
@@ -103,19 +103,27 @@ def write_library_files(pieces: DataFrame, root: str, order: Sequence[str] = ())
             written += 1
         yield pa.record_batch({"files": [written]})
 
-    # Whatever a library's id holds, its folder is one path segment.
-    path = f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'), '/', file_name)"
     file = ["library_id", "file_name"]
     return (
         pieces.repartition(*file)
         .sortWithinPartitions(F.xxhash64(*file), *file, *order)
-        .selectExpr(f"{path} AS path", "text")
+        .select(F.concat_ws("/", library_folder(), "file_name").alias("path"), "text")
         .mapInArrow(write, "files bigint")
         .selectExpr("coalesce(sum(files), 0)")
         .first()[0]
     )
 
 
+def library_folder() -> Column:
+    """The name of a library's folder. Whatever ``library_id`` holds, it is one path segment."""
+    return F.expr(f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'))")
+
+
+def is_storable_name(name: Column) -> Column:
+    """Whether file systems take ``name`` for a file or folder."""
+    return (F.octet_length(name) <= _MAX_NAME_BYTES) & ~name.contains("\0")
+
+
 def folder_library(folder: Column) -> Column:
     """The ``library_id`` that a folder's name stands for."""
     encoded = F.substr(folder, F.lit(len(FOLDER_PREFIX) + 1))

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def is_empty(self) -> bool:
+        files, path = self._files, self._path
+        return not (files.exists(path) and files.listStatusIterator(path).hasNext())
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 

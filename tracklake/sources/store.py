@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.session import in_parallel
-from tracklake.sources.folders import Folder, OwnFolder
+from tracklake.sources.folders import Folder, OwnFolder, unique_name
 
 BUCKET = "library_bucket"
 BY_LIBRARY = (BUCKET, "pmod(xxhash64(library_id), {buckets})")
@@ -45,7 +45,6 @@ class TableSpec:
     name: str
     columns: str
     partition: tuple[str, str] | None = None
-    gains_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -113,9 +112,10 @@ class TableStore:
         return lookup(stored, keys, keys.columns, "left_semi")
 
     def add_text_columns(self, name: str, columns: Sequence[str]) -> None:
+        """Widen a table, and note that for a later session that has to declare it again."""
         if columns:
-            added = ", ".join(f"{_quoted(column)} string" for column in columns)
-            self.spark.sql(f"ALTER TABLE {self._table(name)} ADD COLUMNS ({added})")
+            self._column_notes(name).create_text(f"{unique_name()}.json", json.dumps(list(columns)))
+            self.spark.sql(f"ALTER TABLE {self._table(name)} ADD COLUMNS ({_text_ddl(columns)})")
 
     def start_from(self, tables: Mapping[str, DataFrame]) -> None:
         """Give a new store the rows of ``tables``, to be written once, with its first commit."""
@@ -170,6 +170,7 @@ class TableStore:
     def _first_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
         # An earlier attempt may have left rows behind.
         for name in filter(self._has_files, self._specs):
+            self._absorb_leftovers(name)
             self._empty(name)
         unwritten = {name: self.read(name) for name in self._initial}
 
@@ -220,13 +221,17 @@ class TableStore:
     def _apply(self, label: str, note: dict, again: bool) -> None:
         def insert(name: str) -> None:
             folder = Folder(self.spark, f"{self.location}/_pending/{note['folder']}/{name}")
-            stored, buckets = self.read(name), note["buckets"][name]
-            rows = self.spark.read.schema(stored.schema).parquet(folder.uri)
-            if buckets is None:
-                self.write_table(name, rows.subtract(stored) if again else rows, False)
-                return
-            self.write_table(name, rows, True)
-            self._empty(name, {f"{BUCKET}={bucket}" for bucket in buckets} - set(folder.names()))
+            rows = self.spark.read.schema(self.read(name).schema).parquet(folder.uri)
+            buckets = note["buckets"][name]
+            if buckets is not None:
+                self.write_table(name, rows, overwrite=True)
+                replaced = {f"{BUCKET}={bucket}" for bucket in buckets}
+                self._empty(name, replaced - set(folder.names()))
+            elif again:
+                self._absorb_leftovers(name)
+                self.write_table(name, rows.subtract(self.read(name)), overwrite=False)
+            else:
+                self.write_table(name, rows, overwrite=False)
 
         names = note["buckets"].keys()
         for group in (names - {note["last"]}, names & {note["last"]}):
@@ -239,6 +244,16 @@ class TableStore:
             stored = lookup(stored, write.replacing, write.replacing.columns, "left_anti")
         return self._shaped(write.table, write.rows).unionByName(stored)
 
+    def _absorb_leftovers(self, name: str) -> None:
+        """Make the finished tasks of a killed append count now, and not with the next write.
+
+        Hadoop's committer moves all finished task files into a table, even those of another job.
+        """
+        table = self._table(name)
+        self.spark.table(table).limit(0).write.insertInto(table)
+        if self._specs[name].partition:
+            self.spark.catalog.recoverPartitions(table)
+
     def _empty(self, name: str, partitions: Iterable[str] | None = None) -> None:
         """Overwrite a table, or its ``partitions`` such as ``play_year=2019``, with no rows."""
         table = self._table(name)
@@ -281,8 +296,7 @@ class TableStore:
         return f"{_quoted(self.schema)}.{name}"
 
     def _has_files(self, name: str) -> bool:
-        path = f"{self.location}/{name}"
-        return self._folder.holds(name) and Folder(self.spark, path).size_in_bytes() > 0
+        return not Folder(self.spark, f"{self.location}/{name}").is_empty()
 
     def _create_schema(self, location: str | None) -> Folder:
         wanted = location and Folder(self.spark, location).uri
@@ -312,19 +326,27 @@ class TableStore:
         if self.spark.catalog.tableExists(table):
             return
         Folder(self.spark, path).create()
-        has_files = self._has_files(spec.name)
+        columns = ", ".join(filter(None, [spec.columns, _text_ddl(self._added_columns(spec.name))]))
         partitioned = f"PARTITIONED BY ({spec.partition[0]} int)" if spec.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {table} ({spec.columns}) USING parquet "
+            f"CREATE TABLE {table} ({columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
             f"LOCATION {_text_literal(path)}"
         )
-        if has_files and spec.partition:
+        if spec.partition and self._has_files(spec.name):
             self.spark.catalog.recoverPartitions(table)
-        if has_files and spec.gains_columns and not self._is_new:
-            declared = set(self.spark.table(table).columns)
-            found = self.spark.read.option("mergeSchema", True).parquet(path).columns
-            self.add_text_columns(spec.name, [name for name in found if name not in declared])
+
+    def _column_notes(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/_columns/{name}")
+
+    def _added_columns(self, name: str) -> Iterable[str]:
+        notes = self._column_notes(name)
+        texts = [notes.read_text(note) for note in notes.names() if note.endswith(".json")]
+        return dict.fromkeys(column for text in texts for column in json.loads(text))
+
+
+def _text_ddl(columns: Iterable[str]) -> str:
+    return ", ".join(f"{_quoted(column)} string" for column in columns)
 
 
 def _quoted(identifier: str) -> str:

@@ -39,9 +39,7 @@ _TABLES = (
     TableSpec(
         "play", f"{SCHEMAS['play']}, seen_at timestamp_ntz", ("play_year", "year(played_at)")
     ),
-    TableSpec(
-        "staged_tracks", f"{SCHEMAS['staged_tracks']}, {OTHER_TAGS}", BY_LIBRARY, gains_columns=True
-    ),
+    TableSpec("staged_tracks", f"{SCHEMAS['staged_tracks']}, {OTHER_TAGS}", BY_LIBRARY),
     TableSpec("import_log", f"{_RUN_SNAPSHOT}, status string, problem string"),
     TableSpec(
         "import_issues", f"{_RUN_SNAPSHOT}, track_key string, persistent_id string, rule string"
