@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tests import brute_force
-from tests.messy_data import drifting_snapshots, library_xml, track_row
+from tests.messy_data import STAGED_AT, drifting_snapshots, library_xml, track_row
 from tests.support import assert_same_rows, at, frame, table_rows, write_tables
 from tests.warehouses import (
     assert_holds,
@@ -115,6 +115,20 @@ def test_tracks_stored_under_one_external_id_are_not_lost(spark, tmp_path, messy
     assert_holds(warehouse, libraries, stored)
 
 
+def test_a_large_library_skips_files_that_earlier_arrivals_overtook(
+    spark, tmp_path, as_on_a_cluster, messy, messy_dir
+):
+    warehouse = open_warehouse(spark, tmp_path, messy_dir)
+    inbox = deliver(tmp_path / "inbox", messy["library_files"])
+    run = import_inbox(warehouse, inbox, ImportOrder.BY_ARRIVAL, RULES)
+
+    libraries = brute_force.stored_libraries(messy)
+    statuses = brute_force.import_all(libraries, brute_force.file_snapshots(messy["library_files"]))
+    assert max(time for _, time, _ in statuses.keys() - pending(statuses).keys()) > STAGED_AT
+    assert logged_statuses(run.snapshots()) == pending(statuses)
+    assert_holds(warehouse, libraries, messy)
+
+
 def test_the_newest_file_is_imported_and_a_second_run_changes_nothing(
     spark, tmp_path, messy, messy_dir
 ):

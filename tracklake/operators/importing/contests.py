@@ -151,18 +151,22 @@ def _replay_in_joins(
 def _with_verdicts(queue: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Complete ``status``, and add each library's ``first_turn`` and ``last_turn`` that imported.
 
-    A waiting snapshot that got no verdict was overtaken by one imported before it.
+    A snapshot that an earlier turn has overtaken is stale even if it is also invalid, just as it
+    would be in a later run.
     """
     library = Window.partitionBy("library_id")
+    earlier = library.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     imported_turn = F.expr("if(verdict = 'imported', turn, NULL)")
+    status = F.expr("if(snapshot_at <= mark, 'not_pending', coalesce(status, verdict))")
     return (
         queue.join(verdicts.selectExpr(*TURN, "status AS verdict"), TURN, "left")
         .withColumns(
             {
-                "status": F.expr("coalesce(status, verdict, 'not_pending')"),
+                "mark": F.max(F.expr("if(verdict = 'imported', snapshot_at, NULL)")).over(earlier),
                 "first_turn": F.min(imported_turn).over(library),
                 "last_turn": F.max(imported_turn).over(library),
             }
         )
-        .drop("verdict")
+        .withColumn("status", status)
+        .drop("verdict", "mark")
     )
