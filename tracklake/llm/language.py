@@ -66,7 +66,7 @@ class LanguageModel:
 
 def fit_languages(
     examples: DataFrame,
-    dimensions: int = 4096,
+    dimensions: int = 2048,
     documents_per_language: int = 5000,
     max_languages: int = 2000,
 ) -> LanguageModel:
@@ -121,10 +121,12 @@ def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
     counts = np.bincount(cells, minlength=len(texts) * len(distinct))
     counts = counts.reshape(len(texts), len(distinct))
     negative, total = np.zeros((len(texts), dimensions), np.float32), np.zeros((len(texts), 1))
+    vectors = _bind(distinct, dimensions)
     for start in range(0, len(distinct), _GRAMS_AT_ONCE):
         block = slice(start, start + _GRAMS_AT_ONCE)
         weights = np.frexp(counts[:, block].astype(np.float32))[1].astype(np.float32)
-        negative += weights @ _bind(distinct[block], dimensions).astype(np.float32)
+        bits = np.unpackbits(vectors[block], axis=1, count=dimensions)
+        negative += weights @ bits.astype(np.float32)
         total += weights.sum(1, keepdims=True)
     return _unit_rows(total - 2 * negative)
 
@@ -148,12 +150,13 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
-    """The trigrams' vectors. On bits, the product of signs is exclusive or."""
-    bound = np.zeros((len(grams), dimensions), np.uint8)
+    """The trigrams' vectors as packed bits, on which the product of signs is exclusive or."""
+    bound = np.zeros((len(grams), -(-dimensions // 8)), np.uint8)
     for turns in range(_GRAM):
         at_place = (grams >> turns * _LETTER_BITS) % (1 << _LETTER_BITS)
         letters, which = np.unique(at_place, return_inverse=True)
-        bound ^= np.roll(letter_vectors(letters, dimensions), turns, axis=1)[which]
+        rotated = np.roll(letter_vectors(letters, dimensions), turns, axis=1)
+        bound ^= np.packbits(rotated, axis=1)[which]
     return bound
 
 

@@ -20,7 +20,6 @@ from tracklake.llm.texts import (
     SpanHasher,
     code_points,
     enclosed,
-    letter_runs,
     map_characters,
     small_letter,
     with_text_results,
@@ -149,7 +148,7 @@ def _kind(character: str) -> int:
 
 def _word_measures(letters: np.ndarray, hashes: SpanHasher, bounds: np.ndarray) -> list[np.ndarray]:
     """Per line: no word at all, word length, and the shares of short, doubled and reused words."""
-    starts, ends = letter_runs(letters)
+    starts, ends = ragged.nonzero_runs(letters)
     offsets = np.searchsorted(starts, bounds)
     words = (ragged.owners(offsets) << 32) | (hashes(starts, ends) >> 32).astype(np.int64)
     count = np.maximum(np.diff(offsets), 1)

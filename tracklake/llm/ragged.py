@@ -1,4 +1,4 @@
-"""Many sequences held in one flat array: sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
+"""Many sequences in one flat array: sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 
 from __future__ import annotations
 
@@ -56,6 +56,12 @@ def run_offsets(starts: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts), len(starts))
 
 
+def nonzero_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of non-zero values start and end."""
+    edges = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. For integers this is several times faster than ``unique``."""
     ordered = np.sort(values)

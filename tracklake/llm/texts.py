@@ -100,12 +100,6 @@ def small_letter(character: str) -> int:
     return ord(character.lower()[0]) if character.isalpha() else 0
 
 
-def letter_runs(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of non-zero values start and end."""
-    edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Random-looking 64-bit numbers that depend only on ``values``: the SplitMix64 finaliser."""
     bits = values.astype(np.uint64) + 0x9E3779B97F4A7C15
@@ -120,11 +114,11 @@ class SpanHasher:
     _BASE = 0x9E3779B97F4A7C15
 
     def __init__(self, values: np.ndarray) -> None:
-        self._powers = np.full(len(values) + 1, self._BASE, np.uint64).cumprod()
+        powers = np.full(len(values), self._BASE, np.uint64).cumprod()
         self._prefixes = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values.view(np.uint64) * self._powers[:-1], out=self._prefixes[1:])
+        np.cumsum(values.view(np.uint64) * powers, out=self._prefixes[1:])
+        # Dividing a span's sum by its first power makes the hash independent of its position.
+        self._inverses = np.full(len(values), pow(self._BASE, -1, 2**64), np.uint64).cumprod()
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        # Shifting every span to the same power makes its hash independent of its position.
-        shift = self._powers[len(self._powers) - 1 - starts]
-        return scramble((self._prefixes[ends] - self._prefixes[starts]) * shift)
+        return scramble((self._prefixes[ends] - self._prefixes[starts]) * self._inverses[starts])
