@@ -31,6 +31,9 @@ _STEM_LETTERS = 5
 # The G statistic that one in a thousand terms reaches by chance.
 _SIGNIFICANT = 10.83
 
+# Examples hide this share of their terms, because new texts hold toxic words that no example had.
+_DROPOUT = 1 / 3
+
 
 @dataclass(frozen=True)
 class Features:
@@ -102,7 +105,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``: the probability that the text is toxic.
+    """Add ``score``, from 0 to 1: how likely the text is toxic.
 
     A null or empty text, like any without a known term, gets the model's base rate. Texts of any
     length are scored whole, and each row on its own, repeated or not. Other columns are kept, unless
@@ -134,18 +137,25 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_machine(
     terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, rank: int, max_terms: int
 ) -> ToxicityModel:
-    """Minimise the logistic loss, with an L2 penalty that fades as the examples grow in number."""
+    """Minimise the logistic loss, with an L2 penalty that fades as the examples grow in number.
+
+    Toxic examples are rare, and weigh the square root of the odds against them.
+    """
     known, scales = _choose_terms(terms, np.repeat(labels == 1, np.diff(offsets)), max_terms)
-    factors = np.random.default_rng(0).normal(0, 0.01, (len(known), rank))
+    random = np.random.default_rng(0)
+    factors = random.normal(0, 0.01, (len(known), rank))
     model = ToxicityModel(known, scales, np.zeros(1), np.zeros(len(known)), factors)
     examples = model.features(terms, offsets)
     penalty = np.where(scales > 0, 0.03, 1.0) / max(len(labels), 1)
+    emphasis = np.where(labels, np.sqrt(((1 - labels).sum() + 1) / (labels.sum() + 1)), 1.0)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
         entries, batch_offsets = ragged.pick(examples.offsets, batch)
+        shown = random.random(len(entries)) > _DROPOUT
+        entries, batch_offsets = entries[shown], ragged.offsets_of(ragged.sums(shown, batch_offsets))
         rows = Features(examples.columns[entries], examples.values[entries], batch_offsets)
         log_odds, summed = model.log_odds(rows)
-        errors = (sigmoid(log_odds) - labels[batch]) / len(batch)
+        errors = (sigmoid(log_odds) - labels[batch]) * emphasis[batch] / len(batch)
         text = ragged.owners(batch_offsets)
         pulls = errors[text] * rows.values
 
@@ -158,7 +168,7 @@ def fit_machine(
         return [errors.sum(), by_term(pulls) + penalty * model.weights, of_factors]
 
     parameters = [model.bias, model.weights, factors]
-    descend(parameters, gradients, len(labels), steps=500, batch_size=128, rate=0.1)
+    descend(parameters, gradients, len(labels), steps=400, batch_size=128, rate=0.15)
     return model
 
 
@@ -178,7 +188,7 @@ def _choose_terms(
         for seen, expected in ((toxic, share), (total - toxic, 1 - share))
     )
     excess = np.maximum(toxic / total - share, 0) / (1 - share)
-    scales = excess * (1 - _SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT))
+    scales = excess * np.sqrt(1 - _SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT))
     kept = np.sort(np.lexsort((-total, -scales))[:max_terms])
     kept = kept[total[kept] > 1]
     return distinct[kept], scales[kept]
