@@ -172,10 +172,8 @@ _EMAIL = r"[0-9A-Za-z][\w.%+-]{0,63}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}
 _IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"
 _CARD = r"4\d{12}|\d{14,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
 _DATE = r"\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4}"
-_PHONE = (
-    r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-    r"|\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
-)
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_INTERNATIONAL_PHONE = r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
@@ -185,5 +183,6 @@ FORMATS = (
     Format("ssn", _pattern(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("ip", _pattern(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("date", _pattern(_DATE, after=rf"(?:{_AFTER}|(?=T\d))"), _date),
-    Format("phone", _pattern(_PHONE), _phone),
+    Format("phone", _pattern(_NORTH_AMERICAN_PHONE), _phone),
+    Format("phone", _pattern(_INTERNATIONAL_PHONE), _phone),
 )
