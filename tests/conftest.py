@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from tests.support import write_tables
 from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
 from tracklake.session import RECOMMENDED_SETTINGS
 
+SECONDS_BETWEEN_LOSSES = 1.5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -79,3 +82,20 @@ def as_on_a_cluster(configure):
             MAX_GROUP_ROWS_SETTING: "1",
         }
     )
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Make all shuffle output vanish again and again, as it does with a lost executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose():
+        while not finished.wait(SECONDS_BETWEEN_LOSSES):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

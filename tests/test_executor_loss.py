@@ -1,30 +1,10 @@
 """Jobs that write, run while their shuffle output keeps vanishing as with a lost executor."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql
 from tracklake.queries import exports, imports, listening, playlists, streams
 
-SECONDS_BETWEEN_LOSSES = 1.5
-
-
-@pytest.fixture
-def losing_executors(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose():
-        while not finished.wait(SECONDS_BETWEEN_LOSSES):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     ("query", "sql"),
