@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, bag, run_sql, write_tables
+from tests.support import assert_same_rows, at, bag, frame, run_sql, write_tables
 from tracklake.model import Tables
-from tracklake.models import tastes
 from tracklake.models.loved import loved_probabilities
 from tracklake.models.recommend import recommend_unheard
 from tracklake.models.replays import replay_probabilities
+from tracklake.models.tastes import cluster_tastes
 from tracklake.queries import across_libraries, predictions
 from tracklake.queries.across_libraries import ALL_SIMILAR_LIBRARIES_SQL, CREDITED_PLAYS_SQL
 from tracklake.queries.listening import approx_replay_gaps
@@ -93,7 +93,7 @@ def test_recommendations_beat_popularity_on_later_plays(spark, large_data_dir):
 
 def test_scoring_artists_in_blocks_gives_the_same_recommendations(spark, data_dir):
     def recommend(artists_per_block):
-        tables, sizes = read_tables(spark, data_dir), (artists_per_block, 20)
+        tables, sizes = read_tables(spark, data_dir), (artists_per_block, 20, artists_per_block // 10)
         return recommend_unheard(tables, at("2019-01-01"), 10, 4, *sizes).collect()
 
     whole, in_blocks = sorted(recommend(1000)), sorted(recommend(120))
@@ -138,11 +138,7 @@ def test_replay_predictions_beat_the_overall_share_and_ignore_the_future(spark,
     assert [row.probability for row in blind] == pytest.approx(probability, abs=1e-6)
 
 
-@pytest.mark.parametrize("own_dimensions", [128, 5])
-def test_taste_clusters_explain_much_of_the_variance(
-    spark, monkeypatch, large_data_dir, own_dimensions
-):
-    monkeypatch.setattr(tastes, "_OWN_DIMENSIONS", own_dimensions)
+def test_taste_clusters_explain_much_of_the_variance(spark, large_data_dir):
     staged = read_tables(spark, large_data_dir).staged_tracks.select("library_id", "genre")
     counts = staged.toPandas().groupby(["library_id", "genre"]).size().unstack(fill_value=0)
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -157,6 +153,18 @@ def test_taste_clusters_explain_much_of_the_variance(
     assert distances.sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_even_the_rarest_of_many_genres_tell_tastes_apart(spark):
+    rows = [(f"L{n}", f"common {genre}") for n in range(6) for genre in range(400)]
+    rows += [(f"L{n}", f"rare {n}") for n in range(6)]
+    clusters = cluster_tastes(frame(spark, "library_id string, genre string", rows)).collect()
+    assert sorted(row.cluster for row in clusters) == list(range(6))
+
+
+def test_a_single_library_is_its_own_cluster(spark):
+    staged = frame(spark, "library_id string, genre string", [("L", genre) for genre in "abb"])
+    assert_same_rows(cluster_tastes(staged).collect(), [("L", 3, "b", 0, 0.0)])
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,30 +1,31 @@
 """Recommending unheard artists from a matrix factorisation of who listens to whom.
 
 A score is the dot product of a library's and an artist's factors, so it cannot exceed the product
-of their norms. Artists are therefore scored in blocks of bounded size, longest factors first, and a
-library drops out as soon as no remaining artist can reach its list. The lists are exact, and most
-libraries never meet the long tail.
+of their norms. Artists are therefore cut into blocks of bounded size, longest factors first. Every
+library meets the first block, and then only the blocks that could still reach its list. The lists
+are exact, and most libraries never meet the long tail.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal
 from tracklake.model import Tables
 from tracklake.operators.ids import assign_ids
+from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK, credited_tracks
-from tracklake.operators.ranking import top_rows
+from tracklake.operators.ranking import number_all_rows, top_rows
 from tracklake.session import in_parallel, shuffle_partitions
 from tracklake.sources.scratch import Scratch, checkpoint
 
@@ -32,6 +33,7 @@ from tracklake.sources.scratch import Scratch, checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LISTENS_PER_ALS_BLOCK = 2_000_000
+_SCORES_AT_ONCE = 4_000_000
 _SCORED = "library_id string, artist_name string, score double"
 
 
@@ -42,6 +44,7 @@ def recommend_unheard(
     rank: int = 32,
     artists_per_block: int = 50_000,
     listens_per_part: int = 500_000,
+    libraries_per_block: int = 50_000,
 ) -> DataFrame:
     """Each library's ``size`` best artists among those that only others played before a time."""
     played = tables.play.where(F.col("played_at") < time_literal(learn_before))
@@ -51,9 +54,8 @@ def recommend_unheard(
         best = listens.selectExpr("*", "0D AS score").limit(0)
         if not listens.isEmpty():
             libraries, artists = _factorise(listens, rank, listens_per_part, scratch)
-            best = _best_unheard(
-                best, libraries, artists, listens, size, artists_per_block, scratch
-            )
+            blocks = (artists_per_block, libraries_per_block)
+            best = _best_unheard(libraries, artists, listens, size, *blocks, scratch)
         ranked = _top(best, size).select("library_id", "row_number", "artist_name", "score")
         return checkpoint(ranked)
 
@@ -113,78 +115,91 @@ def _factorise(
 
 
 def _best_unheard(
-    best: DataFrame,
     libraries: DataFrame,
     artists: DataFrame,
     listens: DataFrame,
     size: int,
     artists_per_block: int,
+    libraries_per_block: int,
     scratch: Scratch,
 ) -> DataFrame:
-    remaining = artists
-    while True:
-        block = remaining.orderBy(F.desc("norm"), "artist_name").limit(artists_per_block)
-        fetched = block.toArrow()
-        if fetched.num_rows == 0:
-            return best
-        heard = (
-            listens.join(block, "artist_name", "left_semi")
-            .groupBy("library_id")
-            .agg(F.expr("collect_list(artist_name) AS heard"))
-        )
-        scored = _score(libraries.join(heard, "library_id", "left"), fetched, size)
-        if fetched.num_rows < artists_per_block:
-            return best.union(scored)
-        best = scratch.save(_top(best.union(scored), size).drop("row_number"))
-
-        norm, name = (fetched[column][-1].as_py() for column in ("norm", "artist_name"))
-        remaining = artists.where(
-            (F.col("norm") < norm) | ((F.col("norm") == norm) & (F.col("artist_name") > name))
-        )
-        bars = best.groupBy("library_id").agg(
-            F.expr(f"if(count(*) = {size}, min(score), NULL) AS bar")
-        )
-        libraries = scratch.save(
-            libraries.join(bars, "library_id", "left")
-            .where(F.isnull("bar") | (F.col("bar") <= F.col("norm") * norm))
-            .drop("bar")
-        )
-        if libraries.isEmpty():
-            return best
+    placed = number_all_rows(artists, [F.desc("norm"), "artist_name"], "place")
+    artists = scratch.save(placed.selectExpr("*", f"(place - 1) div {artists_per_block} AS block"))
+    heard = scratch.save(
+        lookup(listens, artists.select("artist_name", "block", "place"), "artist_name")
+        .groupBy("library_id", "block")
+        .agg(F.expr("collect_list(place) AS heard"))
+    )
+    groups = libraries.count() // libraries_per_block + 1
+    libraries = libraries.selectExpr("*", f"pmod(xxhash64(library_id), {groups}) AS library_group")
+
+    def score(meetings: DataFrame) -> DataFrame:
+        return _score(meetings.join(heard, ["library_id", "block"], "left"), artists, size)
+
+    first = scratch.save(score(libraries.selectExpr("*", "0L AS block")))
+    bars = first.groupBy("library_id").agg(F.expr(f"if(count(*) = {size}, min(score), NULL) AS bar"))
+    tops = artists.where("block > 0").groupBy("block").agg(F.expr("max(norm) AS norm"))
+    tops = F.lit([norm for _, norm in sorted(tops.collect())]).cast("array<double>")
+    in_reach = F.filter(tops, lambda top: F.isnull("bar") | (F.col("bar") <= F.col("norm") * top))
+    further = (
+        libraries.join(bars, "library_id", "left")
+        .withColumn("last_block", F.size(in_reach))
+        .where("last_block > 0")
+        .selectExpr("*", "explode(sequence(1L, last_block)) AS block")
+    )
+    return first.union(score(scratch.save(further)))
 
 
-def _score(libraries: DataFrame, block: pa.Table, size: int) -> DataFrame:
-    """Each library's best artists of one block, leaving out those that it has ``heard``."""
-    block = block.sort_by("artist_name")
-    shared = libraries.sparkSession.sparkContext.broadcast(
-        (block["artist_name"].to_pylist(), np.array(block["factors"].to_pylist()))
+def _score(meetings: DataFrame, artists: DataFrame, size: int) -> DataFrame:
+    """Each library's best artists of each ``block`` that it meets, but for those it has ``heard``.
+
+    A block of artists is sent once to each group of libraries of which any meets it.
+    """
+    tile = ["block", "library_group"]
+    offers = lookup(artists, meetings.select(*tile).distinct(), "block")
+    # A tile is few bytes but much work, so its bytes must not decide the number of tasks.
+    tasks = shuffle_partitions(meetings.sparkSession)
+
+    def tiles(rows: DataFrame, *columns: str) -> GroupedData:
+        # Fresh aliases keep the two sides apart, which both stem from the meetings.
+        own = rows.select(*(F.col(name).alias(name) for name in (*tile, *columns)))
+        return own.repartition(tasks, *tile).groupBy(*tile)
+
+    def score_tile(libraries: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("artist_name")
+        factors, places = _matrix(block).T, block["place"].combine_chunks()
+        winners = []
+        for some in libraries.to_batches(_SCORES_AT_ONCE // len(block) + 1):
+            scores, heard = _matrix(some) @ factors, some["heard"]
+            listeners = np.repeat(np.arange(len(some)), heard.value_lengths().fill_null(0))
+            scores[listeners, pc.index_in(heard.flatten(), places).to_numpy()] = -np.inf
+            library, artist = _highest(scores, size)
+            columns = {
+                "library_id": some["library_id"].take(library),
+                "artist_name": block["artist_name"].take(artist),
+                "score": scores[library, artist],
+            }
+            winners.append(pa.table(columns))
+        return pa.concat_tables(winners)
+
+    return (
+        tiles(meetings, "library_id", "factors", "heard")
+        .cogroup(tiles(offers, "artist_name", "factors", "place"))
+        .applyInArrow(score_tile, _SCORED)
     )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, factors = shared.value
-        places = {name: place for place, name in enumerate(names)}
-        for batch in batches:
-            rows = []
-            for library in batch.to_pylist():
-                scores = factors @ np.array(library["factors"])
-                scores[[places[name] for name in library["heard"] or ()]] = -np.inf
-                rows += [
-                    (library["library_id"], names[at], scores[at]) for at in _highest(scores, size)
-                ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["library_id", "artist_name", "score"])
-
-    # A library is few bytes but much work, so its bytes must not decide the number of tasks.
-    tasks = shuffle_partitions(libraries.sparkSession)
-    return libraries.repartition(tasks, "library_id").mapInArrow(score, _SCORED)
-
-
-def _highest(scores: np.ndarray, size: int) -> np.ndarray:
-    """The places of the ``size`` highest finite scores; of equal ones, the first."""
-    size = min(size, len(scores))
-    bar = np.partition(scores, -size)[-size]
-    contenders = np.flatnonzero((scores >= bar) & np.isfinite(scores))
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:size]]
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["factors"]).to_numpy().reshape(len(rows), -1)
+
+
+def _highest(scores: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``size`` highest finite scores; of equal ones, the first."""
+    size = min(size, scores.shape[1])
+    bar = np.partition(scores, -size, axis=1)[:, [-size]]
+    above, tied = scores > bar, scores == bar
+    tied &= tied.cumsum(1, dtype=np.int32) <= size - above.sum(1, keepdims=True)
+    return np.nonzero((above | tied) & np.isfinite(scores))
 
 
 def _top(scored: DataFrame, size: int) -> DataFrame:

@@ -5,23 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.operators.joins import lookup
+from tracklake.operators.ranking import number_all_rows
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import checkpoint
 
-# Genres are free text. The commonest get a dimension each, and all others share a few by hash.
-_OWN_DIMENSIONS = 128
-_SHARED_DIMENSIONS = 32
-
 
 def cluster_tastes(staged: DataFrame, clusters: int = 6, restarts: int = 3) -> DataFrame:
     """Each library's k-means ``cluster``, learned from its share of tracks in each genre.
 
-    ``distance`` is the squared distance to the cluster's mean profile, exact over all genres.
+    ``distance`` is the squared distance to the cluster's mean profile.
     """
     counts = staged.where("genre IS NOT NULL").groupBy("library_id", "genre").count()
     libraries = counts.groupBy("library_id").agg(
@@ -52,29 +50,33 @@ def cluster_tastes(staged: DataFrame, clusters: int = 6, restarts: int = 3) -> D
 
 
 def _labels(shares: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    weights = shares.groupBy("genre").agg(F.expr("sum(share) AS weight"))
-    common = [row.genre for row in weights.orderBy(F.desc("weight"), "genre").take(_OWN_DIMENSIONS)]
-    if not common:
+    """Every genre has a dimension of its own. Genres are free text, so the profiles are sparse."""
+    genres = checkpoint(number_all_rows(shares.select("genre").distinct(), ["genre"], "place"))
+    width = genres.count()
+    if not width:
         return shares.selectExpr("library_id", "0 AS cluster")
 
-    own = F.nullif(F.array_position(F.lit(common), F.col("genre")), F.lit(0))
-    shared = F.expr(f"{_OWN_DIMENSIONS + 1} + pmod(xxhash64(genre), {_SHARED_DIMENSIONS})")
-    width = len(common) + (_SHARED_DIMENSIONS if len(common) == _OWN_DIMENSIONS else 0)
-    dense = F.expr(f"transform(sequence(1L, {width}), d -> coalesce(profile[d], 0D))")
     profiles = checkpoint(
-        shares.groupBy("library_id", "tracks", F.coalesce(own, shared).alias("dimension"))
-        .agg(F.expr("sum(count) / tracks AS share"))
+        lookup(shares, genres, "genre")
         .groupBy("library_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS profile"))
-        .select("library_id", array_to_vector(dense).alias("features"))
+        .agg(F.expr("sort_array(collect_list(struct(int(place - 1) AS index, share))) AS profile"))
+        .select("library_id", _sparse(width, "profile.index", "profile.share").alias("features"))
     )
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
+    # The block solver fails if there are fewer distinct profiles than clusters.
     fits = [
-        partial(KMeans(k=clusters, seed=seed, predictionCol="cluster").fit, profiles)
+        partial(KMeans(k=clusters, seed=seed, predictionCol="cluster", solver="row").fit, profiles)
         for seed in range(restarts)
     ]
     best = max(in_parallel(shares.sparkSession, *fits), key=merit)
     return checkpoint(best.transform(profiles).select("library_id", "cluster"))
+
+
+def _sparse(size: int, indices: str, values: str) -> Column:
+    """A sparse vector. SQL has no function that builds one, but it can read one from JSON."""
+    stored = f"struct(0Y AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    text = F.to_json(F.expr(f"struct({stored} AS vector)"))
+    return F.from_json(text, StructType().add("vector", VectorUDT())).vector

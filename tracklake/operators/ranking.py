@@ -104,5 +104,10 @@ def number_rows(
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
+def number_all_rows(rows: DataFrame, order: Order, name: str = "row_number") -> DataFrame:
+    """Number the rows of a whole table from 1, however large it is."""
+    return number_rows(rows.withColumn("_table", F.lit(0)), ["_table"], order, name).drop("_table")
+
+
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
