@@ -1,10 +1,16 @@
 from itertools import combinations
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import assert_matches_sql, assert_same_rows, at, frame
 from tracklake.model import Tables
+from tracklake.operators import related
 from tracklake.operators.recordings import match_recordings
 from tracklake.operators.related import artist_neighbours
 from tracklake.operators.similarity import alike_libraries
+from tracklake.queries import across_libraries
 from tracklake.queries.across_libraries import RELATED_ARTISTS_SQL
 from tracklake.sources.tables import read_tables
 
@@ -26,23 +32,58 @@ def test_related_artists_stay_exact_when_lists_and_artists_are_split(spark, larg
     assert_matches_sql(split, large_data_dir, RELATED_ARTISTS_SQL)
 
 
-def test_huge_libraries_do_not_become_pairs(spark):
-    """Three libraries with the same 30,000 artists would make 2.7 billion pairs."""
-    rows = spark.range(90_000).selectExpr(
-        "string(id % 3) AS library_id",
-        "id AS track_id",
-        "id AS artist_id",
-        "format_string('%05d', id div 3) AS artist_name",
+def _listening(listens):
+    """Tables from rows of ``library`` and ``artist`` numbers."""
+    rows = listens.selectExpr(
+        "string(library) AS library_id",
+        "artist AS track_id",
+        "artist AS artist_id",
+        "format_string('%05d', artist) AS artist_name",
     )
-    tables = Tables.of(artist=rows.drop("track_id"), track=rows.drop("artist_name"), play=rows)
-    related = artist_neighbours(tables)
-    assert related.count() == 300_000
+    return Tables.of(artist=rows.drop("track_id"), track=rows.drop("artist_name"), play=rows)
+
+
+@pytest.fixture
+def pairs_met(monkeypatch):
+    """How many partners each counting step looks at."""
+    counts, count_partners = [], related._count_partners
+
+    def counting(lists):
+        counts.append(lists.select(F.sum(F.size("partners"))).first()[0])
+        return count_partners(lists)
+
+    monkeypatch.setattr(related, "_count_partners", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("libraries", "artists"), [(3, 30_000), (50, 4000)])
+def test_libraries_with_the_same_artists_do_not_become_pairs(spark, pairs_met, libraries, artists):
+    rows = spark.range(libraries * artists)
+    listens = rows.selectExpr(f"id % {libraries} AS library", f"id div {libraries} AS artist")
+    found = artist_neighbours(_listening(listens))
+    assert found.count() == 10 * artists and sum(pairs_met) < 100
     assert_same_rows(
-        related.where("artist_name = '00003'").drop("artist_name", "row_number").collect(),
-        [(f"{number:05d}", 3, 1.0) for number in range(11) if number != 3],
+        found.where("artist_name = '00003'").drop("artist_name", "row_number").collect(),
+        [(f"{number:05d}", libraries, 1.0) for number in range(11) if number != 3],
     )
 
 
+def test_the_long_tails_of_large_libraries_are_not_paired(spark, pairs_met):
+    random = np.random.default_rng(0)
+    popularity = random.permutation(np.minimum(1200 / np.arange(1, 12_001), 0.95))
+    hears = (random.random((50, len(popularity))) < popularity).astype(int)
+    listens = frame(spark, "library bigint, artist bigint", np.argwhere(hears).tolist())
+    found = artist_neighbours(_listening(listens)).where("artist_name < '00300'")
+    assert sum(pairs_met) < 0.2 * (hears.sum(1) ** 2).sum()
+
+    expected = []
+    for artist, shared in enumerate(hears.T[:300] @ hears):
+        shared[artist] = 0
+        best = np.argsort(-shared, kind="stable")[:10]
+        expected += [(f"{artist:05d}", f"{n:05d}", shared[n]) for n in best if shared[n] >= 2]
+    assert_same_rows(found.drop("row_number", "similarity").collect(), expected)
+
+
 def test_copies_of_a_library_pair_with_each_other_and_with_its_neighbours(spark):
     songs = {name: range(10) for name in "acd"} | {"b": range(9), "e": range(9), "z": range(8, 30)}
     tracks = [(key, "A", "B", str(song), 1, 1) for key, held in songs.items() for song in held]
@@ -73,6 +114,14 @@ def test_recordings_are_matched_across_spellings_but_not_across_versions(spark):
         [("Cover Band", "Covers", "Rock & Roll", 3, 200_000)],
         [("!!!", "One", "🎶", 1, 1000), ("!!!", "Two", "🎶", 2, 1000)],
         [("!!!", "One", "🚗", 2, 1000)],
+        [("Ana", "Hues", "Blue", 1, 5000), ("Ana", "Hues", "Blue - 2011 Remaster", 1, 5000)],
+        [("Ana", "Hues", "Blue (Live)", 1, 5000), ("Ana", "X", "Blue (Live, 2011 Remaster)", 1, 5000)],
+        [("Little", "Hits", "Sail", 1, 7000), ("Little ft. Ana", "More", "Sail", 2, 7000)],
+        [("Little Feat", "Hits", "Sail", 1, 7000), ("Little Feat feat. Ana", "X", "Sail", 2, 7000)],
+        [("Ana", "Letters", "Alpha", 1, 9000)],
+        [("Ana", "Letters", "Omega", 1, 9000)],
+        [("Ana", "Parts", "Movement 1", 1, 9000)],
+        [("Ana", "Parts", "Movement 2", 1, 9000)],
         [("", "", "Track 1", 1, 1000)],
         [("", "", "Track 1", 1, 1000)],
     ]
@@ -85,3 +134,17 @@ def test_recordings_are_matched_across_spellings_but_not_across_versions(spark):
         expected += [(first, copies[0][0], copies[0][2], len(copies))] * len(copies)
         first += len(copies)
     assert [row[-4:] for row in rows] == expected
+
+
+def test_the_recording_chart_pools_spellings_but_not_namesakes(spark, monkeypatch):
+    tracks = [
+        ("a", "Ana", "One", "Song", 1, 200_000),
+        ("a", "Ana", "Hits", "Song", 5, 200_000),
+        ("b", "ANA", "One", "Song (Remastered)", 1, 200_500),
+        ("c", "Ana", "Long Cuts", "Song", 1, 420_000),
+    ]
+    monkeypatch.setattr(across_libraries, "read_tables", lambda *_: _tables(spark, tracks))
+    assert_same_rows(
+        across_libraries.global_recording_chart(spark, "").collect(),
+        [(2019, 1, 1, "Ana", "Song", 0, 2, 3), (2019, 1, 2, "Ana", "Song", 3, 1, 1)],
+    )

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 # Notes that say who joined in or which release a file came from, but not that it sounds different.
 # "Live", "Remix" and the like are not among them.
-_GUEST = r"(?:feat|ft|featuring)\b"
+_GUEST_MARK = r"(?:feat|ft|featuring)\b"
+_GUEST = rf"{_GUEST_MARK}\.?+\s*+(?!{_GUEST_MARK}|and\b)[^\s()\[\]&+,-]"
 _RELEASE = (
-    r"\b(?:remaster(?:ed)?|explicit|clean|deluxe|expanded|anniversary|bonus track"
-    r"|(?:album|single|lp) version|mono|stereo)\b"
+    r"\b(?:(?:\d{4}|\d+(?:st|nd|rd|th)|digital(?:ly)?|super)\s+)*"
+    r"(?:remaster(?:ed)?|explicit|clean|deluxe|expanded|anniversary|bonus track"
+    r"|(?:album|single|lp) version|mono|stereo)"
+    r"(?:\s+(?:\d{4}|edition|version))*\b"
 )
 _NOTES = (
     rf"[(\[]\s*{_GUEST}[^()\[\]]*[)\]]",
-    rf"[(\[](?=[^()\[\]]*{_RELEASE})[^()\[\]]*[)\]]",
-    rf"\s-\s(?=[^-]*{_RELEASE})[^-]*$",
+    rf"{_RELEASE}(?=[^()\[\]]*[)\]])",
+    rf"(?={_RELEASE})(?<=\s-\s.{{0,80}}){_RELEASE}",
     rf"\s{_GUEST}[^(\[-]*",
 )
 _ACCENT = r"\p{InCombiningDiacriticalMarks}"

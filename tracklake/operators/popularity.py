@@ -6,6 +6,8 @@ name as a few partial counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,16 @@ from tracklake.operators.ranking import top_rows
 from tracklake.sources.scratch import checkpoint
 
 
-def song_charts(plays: DataFrame, named_tracks: DataFrame, size: int = 50) -> DataFrame:
+def song_charts(
+    plays: DataFrame,
+    named_tracks: DataFrame,
+    song: Sequence[str] = ("artist_name", "track_name"),
+    size: int = 50,
+) -> DataFrame:
     """Each month's top songs by the number of libraries that played them, then by plays.
 
-    A song is the ``artist_name`` and ``track_name`` that ``named_tracks`` gives a track.
+    The columns ``song`` of ``named_tracks`` say which tracks are one song, and break ties.
     """
-    song = ["artist_name", "track_name"]
     totals = (
         monthly_play_counts(plays)
         .join(named_tracks, TRACK_LINK)

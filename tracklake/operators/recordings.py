@@ -3,8 +3,8 @@
 Two tracks are the same recording if, by ``match_key``, they have
 
 * the same artist and title, and nearly the same length, on any album; or
-* the same album, track number and exact length, and either the same artist or the same title,
-  which catches a misspelt or extended title or artist.
+* the same album, track number and exact length, and either the same artist and nearly the same
+  title or the other way round, which catches a misspelling.
 
 Matches carry over: tracks that match a third one are the same recording too.
 """
@@ -22,6 +22,8 @@ from tracklake.operators.links import TRACK_LINK, described_tracks
 from tracklake.operators.ranking import first_rows
 from tracklake.sources.scratch import Scratch, checkpoint
 
+_MAX_TYPOS = 3
+
 
 def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
     """Every track with its ``recording_id``, which is the lowest ``track_id`` of the recording.
@@ -39,7 +41,12 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
         )
         clues = ("artist", "album", "title", "track_number", "length")
         folded = scratch.save(described_tracks(folded).select(*track, *clues))
-        roots = linked_groups(_match_keys(folded, tolerance_ms), "track_id", scratch)
+        keys = (
+            _length_keys(folded, tolerance_ms)
+            .union(_spelling_keys(folded, "title", same="artist"))
+            .union(_spelling_keys(folded, "artist", same="title"))
+        )
+        roots = linked_groups(scratch.save(keys), "track_id", scratch)
         matched = checkpoint(
             folded.join(roots, "track_id").selectExpr(*track, "root AS recording_id")
         )
@@ -54,22 +61,33 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
     )
 
 
-def _match_keys(tracks: DataFrame, tolerance_ms: int) -> DataFrame:
-    """The ``key`` of each rule for each track; null where a name that it needs is missing."""
+def _length_keys(tracks: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Keys that the tracks of one artist, title and nearly one length share. Null without names."""
     # Two grids, half a cell apart: lengths within the tolerance share a cell in one of them.
-    cell = f"floor(length / {2 * tolerance_ms})"
-    shifted_cell = f"floor(length / {2 * tolerance_ms} + 0.5)"
-    rules = [
-        ("artist", "title", "0", cell),
-        ("artist", "title", "0", shifted_cell),
-        ("artist", "album", "track_number", "nullif(greatest(length, 0), 0)"),
-        ("title", "album", "track_number", "nullif(greatest(length, 0), 0)"),
-    ]
     keys = [
         F.when(
-            F.expr(f"{first} <> '' AND {second} <> '' AND {length} IS NOT NULL"),
-            fingerprint(F.lit(rule), first, second, F.expr(number), F.expr(length)),
+            F.expr("artist <> '' AND title <> '' AND length IS NOT NULL"),
+            fingerprint(
+                F.lit(shift), "artist", "title", F.floor(F.col("length") / (2 * tolerance_ms) + shift)
+            ),
         )
-        for rule, (first, second, number, length) in enumerate(rules)
+        for shift in (0.0, 0.5)
     ]
     return tracks.select("track_id", F.explode(F.array(*keys)).alias("key"))
+
+
+def _spelling_keys(tracks: DataFrame, name: str, same: str) -> DataFrame:
+    """A key for the tracks at one place of an album whose ``name`` is near the commonest one there.
+
+    Names that differ in a number, or in more than a third of their letters, are not near.
+    """
+    place = [same, "album", "track_number", "length"]
+    placed = tracks.where("artist <> '' AND title <> '' AND album <> '' AND length > 0")
+    usual = first_rows(placed.groupBy(*place, name).count(), place, [F.desc("count"), name])
+    allowed = f"least(greatest(length({name}), length(usual)) div 3, {_MAX_TYPOS})"
+    return (
+        lookup(placed, usual.selectExpr(*place, f"{name} AS usual"), place)
+        .where(f"levenshtein({name}, usual, {_MAX_TYPOS}) BETWEEN 0 AND {allowed}")
+        .where(F.regexp_replace(name, r"\D", "") == F.regexp_replace("usual", r"\D", ""))
+        .select("track_id", fingerprint(F.lit(name), *place).alias("key"))
+    )

@@ -2,11 +2,14 @@
 
 The counts are exact, yet a library is never joined to itself:
 
-* The few largest libraries, whose pairs of artists would outnumber all others, become one bit each
-  in an artist's code. What two artists share there is a bit count.
-* Any other library is sent to each of its artists as compact lists of codes. The task that owns an
-  artist counts its partners and keeps the best, so no row per pair is ever shuffled or stored.
-* The partners of an artist with too much work for one task are split among several.
+* Artists with the same set of libraries have the same counts, so one of them stands for all.
+* The few largest libraries become one bit each in an artist's code. What two artists share there is
+  a bit count.
+* Any other library is cut into lists of codes, its most popular artists first. An artist first meets
+  only the leading list of each of its libraries. That sets a bar, and it then meets only the lists
+  in which someone has enough libraries to reach the bar.
+* The task that owns an artist counts its partners and keeps the best, so no row per pair is shuffled
+  or stored. The partners of an artist with too much work for one task are split among several.
 """
 
 from __future__ import annotations
@@ -17,22 +20,27 @@ from pyspark.sql import functions as F
 from tracklake.model import Tables
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK, credited_tracks
-from tracklake.operators.ranking import top_rows
+from tracklake.operators.ranking import number_rows, top_rows
 from tracklake.session import shuffle_partitions
 from tracklake.sources.scratch import Scratch, checkpoint
 
 _LARGE_LIBRARIES = 8
 _MASK = (1 << _LARGE_LIBRARIES) - 1
 
+# So many lists of a library share a join key; a library with more is spread over several tasks.
+_LISTS_PER_PART = 16
+
 
 def artist_neighbours(
     tables: Tables,
     limit: int = 10,
     min_shared: int = 2,
-    codes_per_list: int = 4096,
+    codes_per_list: int = 128,
     codes_per_task: int = 20_000_000,
 ) -> DataFrame:
     """Each artist's ``limit`` partners by ``shared_libraries``, with Jaccard ``similarity``."""
+    # An artist is among its own best partners until the very end, so all lists are one longer.
+    keep = limit + 1
     with Scratch(tables.play.sparkSession) as scratch:
         listens = scratch.save(
             credited_tracks(tables)
@@ -41,33 +49,76 @@ def artist_neighbours(
             .select("library_id", "artist_name")
             .distinct()
         )
-        sized = lookup(listens, _library_sizes(listens), "library_id")
-        artists = scratch.save(_coded_artists(sized, min_shared, codes_per_task))
-
-        members = sized.where("bit = 0").join(artists, "artist_name")
-        lists = _library_lists(members, codes_per_list).unionByName(
-            _large_library_lists(artists, limit, min_shared)
-        )
-        partners = _count_partners(lists).where(f"shared_libraries >= {min_shared}")
-        best = top_rows(partners, ["code"], [F.desc("shared_libraries"), "partner"], limit)
-
-        others = artists.selectExpr(
-            "code AS partner", "artist_name AS related_name", "libraries AS related_libraries"
-        )
-        in_either = "libraries + related_libraries - shared_libraries"
+        artists = scratch.save(_audiences(listens).where(f"libraries >= {min_shared}"))
+        firsts = scratch.save(top_rows(artists, ["audience"], ["artist_name"], keep))
+        standing_in = listens.join(firsts.where("row_number = 1"), "artist_name")
+        sizes = (codes_per_list, codes_per_task)
+        related = _related_audiences(scratch.save(standing_in), keep, min_shared, *sizes, scratch)
+
+        names = firsts.selectExpr("audience AS related_audience", "artist_name AS related_name")
+        order = [F.desc("shared_libraries"), "related_name"]
+        lists = top_rows(lookup(related, names, "related_audience"), ["audience"], order, keep)
+        partners = lookup(artists, lists, "audience").where("artist_name <> related_name")
         return checkpoint(
-            best.join(artists, "code")
-            .join(others, "partner")
-            .selectExpr(
+            top_rows(partners, ["artist_name"], order, limit).selectExpr(
                 "artist_name",
                 "row_number",
                 "related_name",
                 "shared_libraries",
-                f"shared_libraries / ({in_either}) AS similarity",
+                "shared_libraries / (libraries + related_libraries - shared_libraries) similarity",
             )
         )
 
 
+def _audiences(listens: DataFrame) -> DataFrame:
+    """Each artist's number of ``libraries``, and a 128-bit hash of their set as its ``audience``."""
+    halves = "bit_xor(xxhash64(library_id)) AS high, bit_xor(xxhash64(1, library_id)) AS low"
+    return listens.groupBy("artist_name").agg(
+        F.expr("count(*) AS libraries"), F.expr(f"struct({halves}) AS audience")
+    )
+
+
+def _related_audiences(
+    listens: DataFrame,
+    keep: int,
+    min_shared: int,
+    codes_per_list: int,
+    codes_per_task: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Each audience's ``keep`` best, itself included, from the listens of each one's first artist."""
+    sized = lookup(listens, _library_sizes(listens), "library_id")
+    artists = scratch.save(_coded_artists(sized, codes_per_task))
+    members = sized.where("bit = 0").select("library_id", "size", "artist_name")
+    members = scratch.save(members.join(artists, "artist_name").drop("artist_name", "audience"))
+    lists = scratch.save(_library_lists(members, codes_per_list))
+    from_large = scratch.save(_large_library_lists(artists, keep, min_shared))
+
+    def best_of(met: DataFrame) -> DataFrame:
+        met = met.selectExpr("code", "shards", "partners", "1 AS weight").unionByName(from_large)
+        partners = _count_partners(met).where(f"shared_libraries >= {min_shared}")
+        return top_rows(partners, ["code"], [F.desc("shared_libraries"), "partner"], keep)
+
+    # A partner that is missing from some leading lists is undercounted, so the bar is never too high.
+    bars = best_of(lookup(members, lists.where("list = 0"), "library_id"))
+    bars = bars.where(f"row_number = {keep}").selectExpr(
+        "code", "struct(-shared_libraries AS fewer, partner AS code) AS bar"
+    )
+    at_best = "struct(-least(libraries, most_libraries) AS fewer, lowest_code AS code)"
+    last_part = f"(size - 1) div {codes_per_list * _LISTS_PER_PART}"
+    in_reach = (
+        lookup(members, scratch.save(bars), "code", "left")
+        .selectExpr("*", f"explode(sequence(0L, {last_part})) AS part")
+        .transform(lookup, lists, ["library_id", "part"])
+        .where(f"bar IS NULL OR {at_best} <= bar")
+    )
+    others = artists.selectExpr(
+        "code AS partner", "audience AS related_audience", "libraries AS related_libraries"
+    )
+    best = best_of(in_reach).join(artists.select("code", "audience"), "code").join(others, "partner")
+    return best.select("audience", "related_audience", "related_libraries", "shared_libraries")
+
+
 def _library_sizes(listens: DataFrame) -> DataFrame:
     """Each library's ``size`` in artists, and its ``bit`` if it is one of the largest, else 0."""
     sizes = listens.groupBy("library_id").agg(F.expr("count(*) AS size"))
@@ -78,16 +129,15 @@ def _library_sizes(listens: DataFrame) -> DataFrame:
     return sizes.withColumn("bit", bit)
 
 
-def _coded_artists(listens: DataFrame, min_shared: int, codes_per_task: int) -> DataFrame:
-    """The artists that can have a partner. A ``code`` sorts like the name and ends in the bits."""
+def _coded_artists(listens: DataFrame, codes_per_task: int) -> DataFrame:
+    """Give each artist a ``code``, which sorts like its name and ends in its bits."""
     return (
-        listens.groupBy("artist_name")
+        listens.groupBy("artist_name", "audience")
         .agg(
             F.expr("count(*) AS libraries"),
             F.expr("bit_or(bit) AS mask"),
             F.expr(f"sum(if(bit = 0, size, 0)) div {codes_per_task} + 1 AS shards"),
         )
-        .where(f"libraries >= {min_shared}")
         .orderBy("artist_name")
         .selectExpr(
             "*", f"shiftleft(monotonically_increasing_id(), {_LARGE_LIBRARIES}) | mask AS code"
@@ -96,32 +146,32 @@ def _coded_artists(listens: DataFrame, min_shared: int, codes_per_task: int) ->
 
 
 def _library_lists(members: DataFrame, codes_per_list: int) -> DataFrame:
-    """For each artist, the ``partners`` in each of its ordinary libraries."""
-    parts = f"(size div {codes_per_list} + 1)"
-    lists = members.groupBy("library_id", F.expr(f"pmod(xxhash64(code), {parts}) AS part")).agg(
-        F.expr("collect_list(code) AS partners")
-    )
+    """The ordinary libraries as lists of ``partners``, with the best that each list can offer."""
     return (
-        members.selectExpr("*", f"explode(sequence(0L, {parts} - 1)) AS part")
-        .transform(lookup, lists, ["library_id", "part"])
-        .selectExpr("code", "shards", "partners", "1 AS weight")
+        number_rows(members, ["library_id"], [F.desc("libraries"), "code"])
+        .groupBy("library_id", F.expr(f"(row_number - 1) div {codes_per_list} AS list"))
+        .agg(
+            F.expr("collect_list(code) AS partners"),
+            F.expr("max(libraries) AS most_libraries"),
+            F.expr("min(code) AS lowest_code"),
+        )
+        .withColumn("part", F.expr(f"list div {_LISTS_PER_PART}"))
     )
 
 
-def _large_library_lists(artists: DataFrame, limit: int, min_shared: int) -> DataFrame:
+def _large_library_lists(artists: DataFrame, keep: int, min_shared: int) -> DataFrame:
     """For each artist, the only ``partners`` that large libraries alone could put on its list.
 
-    They depend only on its bits, so they are found once per pattern. One more than ``limit`` is
-    kept, because the artist itself may be among them.
+    They depend only on its bits, so they are found once per pattern.
     """
     in_large = artists.where(f"bit_count(mask) >= {min_shared}")
     offers = (
-        top_rows(in_large, ["mask"], ["code"], limit + 1)
+        top_rows(in_large, ["mask"], ["code"], keep)
         .selectExpr("code", f"explode(sequence(0, {_MASK})) AS mask")
         .withColumn("overlap", F.expr("bit_count(code & mask)"))
         .where(f"overlap >= {min_shared}")
     )
-    best = top_rows(offers, ["mask"], [F.desc("overlap"), "code"], limit + 1)
+    best = top_rows(offers, ["mask"], [F.desc("overlap"), "code"], keep)
     lists = best.groupBy("mask").agg(F.expr("collect_list(code) AS partners"))
     return lookup(in_large, lists, "mask").selectExpr("code", "shards", "partners", "0 AS weight")
 
@@ -134,7 +184,6 @@ def _count_partners(lists: DataFrame) -> DataFrame:
         .selectExpr("code", "shard", "weight", f"if(shards = 1, partners, {own_share}) AS partners")
         .repartition(shuffle_partitions(lists.sparkSession), "code", "shard")
         .selectExpr("code", "shard", "weight", "explode(partners) AS partner")
-        .where("partner <> code")
         .groupBy("code", "shard", "partner")
         .agg(F.expr(f"sum(weight) + {in_large} AS shared_libraries"))
     )

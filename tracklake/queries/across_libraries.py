@@ -101,9 +101,10 @@ def match_songs_across_libraries(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def global_recording_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``global_chart`` with every recording counted under its most common spelling."""
+    """``global_chart`` by ``recording_id``, each recording shown in its most common spelling."""
     tables = read_tables(spark, data_dir)
     named = match_recordings(tables).selectExpr(
-        *TRACK_LINK, "recording_artist AS artist_name", "recording_title AS track_name"
+        *TRACK_LINK, "recording_id", "recording_artist artist_name", "recording_title track_name"
     )
-    return popularity.song_charts(tables.play, named.where("artist_name IS NOT NULL"))
+    song = ["artist_name", "track_name", "recording_id"]
+    return popularity.song_charts(tables.play, named.where("artist_name IS NOT NULL"), song)
