@@ -2,7 +2,7 @@ import os
 import threading
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import messy_data
 from tests.support import write_tables
@@ -99,3 +99,24 @@ def losing_executors(spark):
     yield
     finished.set()
     thread.join()
+
+
+@pytest.fixture
+def written_plans(spark, configure, monkeypatch):
+    """Gathers the physical plan of everything that is written or checkpointed during the test."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans = []
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(DataFrameWriter, "insertInto", lambda writer: writer._df)
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    return plans

@@ -77,8 +77,11 @@ def build(seed=0):
     return tables
 
 
-def drifting_snapshots(libraries, polls, tracks=12, seed=0):
-    """Rows of ``snapshot_tracks`` in which each poll changes only a little, as real ones do."""
+def drifting_snapshots(libraries, polls, tracks=12, seed=0, calm=0):
+    """Rows of ``snapshot_tracks`` in which each poll changes only a little, as real ones do.
+
+    ``calm`` is the share of those changes that is left out.
+    """
     chance = random.Random(seed)
     numbers = itertools.count()
 
@@ -100,8 +103,8 @@ def drifting_snapshots(libraries, polls, tracks=12, seed=0):
     for library in range(libraries):
         held = [track_row(f"P{next(numbers)}", f"Song {n}") | edit() for n in range(tracks)]
         for poll in range(polls):
-            held = [row | edit() if chance.random() < 0.2 else row for row in held]
-            shown = [row for row in held if chance.random() < 0.9]
+            held = [row | edit() if chance.random() < 0.2 * (1 - calm) else row for row in held]
+            shown = [row for row in held if chance.random() < 0.9 + 0.1 * calm]
             shown += [track_row("BAD", bpm="fast")] * (chance.random() < 0.1)
             taken = STAGED_AT + timedelta(hours=2 * poll)
             stamp = {"library_id": f"lib{library}", "snapshot_at": taken, "received_at": taken}

@@ -1,6 +1,7 @@
 import plistlib
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 from urllib.parse import quote_plus, unquote
 
 import pytest
@@ -11,6 +12,8 @@ from tracklake.functions.m3u import percent_decoded
 from tracklake.functions.playlist_xml import XmlOptions
 from tracklake.plans.exports import export_requests
 from tracklake.queries.exports import XML_TRACK_RECORDS_SQL, xml_track_records
+from tracklake.sources import files
+from tracklake.sources.scratch import Scratch
 from tracklake.sources.tables import read_tables
 
 OPTIONS = XmlOptions(at("2019-05-01 12:00:00"), "file:///R&B/", "00000000000000AB")
@@ -20,7 +23,7 @@ OPTIONS = XmlOptions(at("2019-05-01 12:00:00"), "file:///R&B/", "00000000000000A
 def exported(spark, messy_dir, tmp_path_factory):
     out_dir, tables = tmp_path_factory.mktemp("playlists"), read_tables(spark, messy_dir)
     inputs = (tables["export_requests"], tables["playlist_rows"], tables.staged_tracks)
-    return export_requests(*inputs, str(out_dir), OPTIONS), out_dir
+    return export_requests(*inputs, str(out_dir), OPTIONS, keep_in=Scratch(spark)), out_dir
 
 
 def _export(spark, out_dir, tracks, names=("Mix",), file_format=None):
@@ -109,6 +112,21 @@ def test_a_name_that_no_file_can_have_fails_alone(spark, tmp_path):
     assert_same_rows(statuses, [(0, "failed"), (1, "failed"), (2, "written")])
 
 
+@pytest.mark.parametrize(
+    ("root", "expected"),
+    {
+        "file:/out": [True, False, False, True],
+        "hdfs://cluster/out": [True, False, False, False],
+        "s3a://bucket/out": [True, True, False, True],
+    }.items(),
+)
+def test_a_name_fails_only_where_the_store_cannot_hold_it(spark, monkeypatch, root, expected):
+    monkeypatch.setattr(files, "Folder", lambda _, path: SimpleNamespace(uri=path))
+    names = [("L", name) for name in ("x" * 255, "é" * 128, "x" * 1020, "a: b")]
+    rows = frame(spark, "library_id string, file_name string", names)
+    assert [fits for (fits,) in rows.select(files.can_hold(spark, root)).collect()] == expected
+
+
 def test_an_illegal_character_outside_free_text_fails_an_xml_document(spark, tmp_path):
     export = _export(spark, tmp_path, [track_row("A", location="\x02")], file_format="XML")
     (row,) = export.documents().collect()

@@ -1,4 +1,5 @@
 import os
+import re
 from dataclasses import replace
 from functools import partial
 
@@ -17,6 +18,7 @@ from tests.warehouses import (
     pending,
     staged_columns,
 )
+from tracklake.operators.importing import contests
 from tracklake.operators.importing.snapshots import ImportOrder
 from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
 from tracklake.plans.drills import stop_between_writes
@@ -31,16 +33,15 @@ from tracklake.plans.imports import (
 from tracklake.queries.dry_runs import snapshot_verdicts
 from tracklake.queries.imports import create_warehouse, replay_play_history
 from tracklake.queries.workspace import RULES
-from tracklake.sources import warehouse as warehouse_module
 from tracklake.sources.warehouse import DATA_TABLES
 
 
 @pytest.mark.parametrize("literal", [False, True])
-@pytest.mark.parametrize("ids_per_task", [1000, 3], ids=["in tasks", "mostly in joins"])
+@pytest.mark.parametrize("rows_per_task", [1000, 25], ids=["in tasks", "partly in joins"])
 def test_a_backlog_equals_importing_its_snapshots_one_by_one(
-    spark, tmp_path, configure, messy, messy_dir, ids_per_task, literal
+    spark, tmp_path, configure, messy, messy_dir, rows_per_task, literal
 ):
-    configure({MAX_GROUP_ROWS_SETTING: ids_per_task})
+    configure({MAX_GROUP_ROWS_SETTING: rows_per_task})
     warehouse = open_warehouse(spark, tmp_path, messy_dir)
     rows = frame(spark, "snapshot_tracks", messy["snapshot_tracks"])
     run = import_rows(warehouse, rows, ImportOrder.BY_TIME, replace(RULES, literal=literal))
@@ -69,6 +70,73 @@ def test_a_long_history_may_be_imported_in_two_runs_under_either_rule(spark, tmp
         assert_holds(warehouse, libraries, {})
 
 
+@pytest.mark.parametrize("literal", [False, True])
+def test_a_long_backlog_of_contests_reaches_its_task_folded(
+    spark, tmp_path, configure, monkeypatch, literal
+):
+    rows = drifting_snapshots(libraries=4, polls=250, tracks=40, calm=0.97)
+    rows += [
+        row | {"persistent_id": f"copy {row['persistent_id']}", "track_id": f"+{row['track_id']}"}
+        for row in rows
+    ]
+    sent, replay = [], contests.replay_in_tasks
+
+    def counting(events, literal):
+        sent.extend(size for _, size in events.groupBy("library_id").count().collect())
+        return replay(events, literal)
+
+    configure({MAX_GROUP_ROWS_SETTING: 1500})
+    monkeypatch.setattr(contests, "replay_in_tasks", counting)
+    monkeypatch.delattr(contests, "_replay_in_joins")
+    warehouse, rules = open_warehouse(spark, tmp_path), replace(RULES, literal=literal)
+    run = import_rows(warehouse, frame(spark, "snapshot_tracks", rows), ImportOrder.BY_TIME, rules)
+    assert len(sent) == 4 and max(sent) <= 1500 < len(rows) / 40
+
+    libraries = brute_force.stored_libraries({})
+    statuses = brute_force.import_all(libraries, brute_force.row_snapshots(rows), literal)
+    assert set(statuses.values()) >= {"imported", "invalid", "key_clash"}
+    assert logged_statuses(run.snapshots()) == statuses
+    assert_holds(warehouse, libraries, {})
+
+
+def test_an_import_of_one_library_costs_only_what_it_changes(
+    spark, tmp_path, messy_dir, written_plans
+):
+    warehouse, context = open_warehouse(spark, tmp_path, messy_dir), spark.sparkContext
+
+    def scans_of_import(day):
+        times = {"library_id": "new", "snapshot_at": at(day), "received_at": at(day)}
+        rows = [track_row("A", play_date_utc=f"{day} 00:00:00") | times]
+        written_plans.clear()
+        context.setJobGroup(day, "one import")
+        import_rows(warehouse, frame(spark, "snapshot_tracks", rows))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        print("JOBS", len(context.statusTracker().getJobIdsForGroup(day)))
+        scan = rf"FileScan parquet \S+{warehouse.schema}\.(\w+).*?PartitionFilters: \[(.*?)\]"
+        return re.findall(scan, "".join(written_plans))
+
+    first, second = scans_of_import("2019-02-01"), scans_of_import("2019-03-01")
+    assert "play" not in dict(first) and {"play", "track", "artist"} <= dict(second).keys()
+    for table, partitions in first + second:
+        own = r"IN \(201900,201903\)" if table == "play" else r"library_bucket#\d+ = \d"
+        assert re.search(own, partitions), table
+    assert warehouse.read("play").where("library_id = 'new'").count() == 2
+
+
+def test_ids_stay_unique_if_the_note_of_free_ids_is_cut_short(spark, tmp_path, messy, messy_dir):
+    warehouse = open_warehouse(spark, tmp_path, messy_dir)
+    notes = list(tmp_path.glob("*/_free_ids/*.json"))
+    assert len(notes) == 4
+    for note in notes:
+        note.write_text(note.read_text()[:-4])
+    import_rows(warehouse, frame(spark, "snapshot_tracks", messy["snapshot_tracks"]), rules=RULES)
+
+    libraries = brute_force.stored_libraries(messy)
+    snapshots = brute_force.row_snapshots(messy["snapshot_tracks"])
+    brute_force.import_all(libraries, brute_force.newest(snapshots))
+    assert_holds(warehouse, libraries, messy)
+
+
 def test_the_sample_backlog_is_judged_and_replayed_as_one_by_one(spark, data_dir):
     stored = {name: table_rows(data_dir, name) for name in DATA_TABLES}
     libraries = brute_force.stored_libraries(stored)
@@ -165,6 +233,10 @@ def test_the_newest_file_is_imported_and_a_second_run_changes_nothing(
     assert_same_contents(contents(warehouse), after)
     imported = {file_id for file_id, _, status in fates.values() if status == "imported"}
     assert imported.isdisjoint(row.file_id for row in again.snapshots().collect())
+    assert_same_rows(
+        again.summary().collect(),
+        [(*row[:3], row[3].replace("imported", "not_pending"), *row[4:]) for row in expected],
+    )
 
 
 def test_a_file_that_the_player_overwrites_is_read_again(spark, tmp_path):
@@ -274,7 +346,7 @@ def test_staging_alone_is_replaced_per_library(spark, tmp_path, messy, messy_dir
     assert_same_rows(staged_columns(warehouse).collect(), brute_force.staging_rows(libraries))
 
 
-def test_further_keys_become_columns_while_there_is_room(spark, tmp_path, monkeypatch):
+def test_every_further_key_becomes_a_column_of_its_libraries(spark, tmp_path):
     def stage(library_id, **tags):
         other_tags = [{"tag_name": key, "tag_value": value} for key, value in tags.items()]
         times = dict.fromkeys(("modified_at", "received_at"), at("2019-01-01"))
@@ -282,15 +354,14 @@ def test_further_keys_become_columns_while_there_is_room(spark, tmp_path, monkey
         file = {"file_id": 1, "library_id": library_id, "xml_text": text, **times}
         stage_inbox(open_warehouse(spark, tmp_path), deliver(tmp_path / library_id, [file]))
 
-    monkeypatch.setattr(warehouse_module, "MAX_FURTHER_COLUMNS", 2)
-    stage("first", **{"Mood.Tag `(x)`": "calm", "Library ID": "mine"})
-    stage("second", **{"Disc Number": "2", "Rating": "80"})
+    stage("first", **{f"Junk {number}": str(number) for number in range(1100)})
+    stage("second", **{"Mood.Tag `(x)`": "calm", "Library ID": "mine", "${Disc}": "2", "": "blank"})
 
-    rows = contents(open_warehouse(spark, tmp_path))["staged_tracks"]
-    assert {
-        row["library_id"]: (row["mood.tag_`(x)`"], row["disc_number"], row["other_tags"])
-        for row in rows
-    } == {
-        "first": ("calm", None, [{"tag_name": "Library ID", "tag_value": "mine"}]),
-        "second": (None, "2", [{"tag_name": "Rating", "tag_value": "80"}]),
-    }
+    warehouse = open_warehouse(spark, tmp_path)
+    first, second = warehouse.staging().toArrow().sort_by("library_id").to_pylist()
+    own = {"mood.tag_`(x)`": "calm", "library_id_": "mine", "${disc}": "2", "_": "blank"}
+    assert all(first[f"junk_{number}"] == str(number) for number in range(1100))
+    assert own.items() <= second.items() and second["junk_7"] is None
+
+    alone = warehouse.staging(frame(spark, "library_id string", [("second",)]))
+    assert set(alone.columns) == {*staged_columns(warehouse).columns, *own}

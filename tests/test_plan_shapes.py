@@ -6,11 +6,14 @@ import pytest
 
 from tests.warehouses import open_warehouse
 from tracklake.operators.charts import period_chart
+from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
 from tracklake.queries import (
     across_libraries,
     audits,
     charts,
+    exports,
     history,
+    imports,
     listening,
     playlists,
     staging,
@@ -29,7 +32,6 @@ OTHER_QUERIES = [
     charts.chart_cut_reasons,
     playlists.middle_tracks,
     playlists.tempo_playlist,
-    staging.validate_snapshots,
     staging.discover_columns,
     audits.check_references,
     history.snapshot_changes,
@@ -57,6 +59,25 @@ def test_nothing_is_crossed_broadcast_sent_to_one_task_or_to_python(
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [staging.validate_snapshots, imports.replay_play_history, exports.export_playlists]
+)
+def test_no_step_of_a_job_is_crossed_broadcast_or_sent_to_one_task(
+    spark, as_on_a_cluster, configure, written_plans, messy_dir, query
+):
+    configure({MAX_GROUP_ROWS_SETTING: 1000})
+    query(spark, messy_dir)
+    plans = "".join(written_plans)
+    assert "SortMergeJoin" in plans
+    assert not re.search("Cartesian|Broadcast|SinglePartition|EvalPython", plans)
+
+
+def test_an_export_judges_its_requests_without_reading_their_text(spark, written_plans, messy_dir):
+    exports.export_playlists(spark, messy_dir)
+    (manifest,) = (plan for plan in written_plans if "superseded" in plan)
+    assert "renders:boolean" in manifest and "text:string" not in manifest
+
+
 @pytest.mark.parametrize("query", TOP_K_QUERIES)
 def test_top_lists_are_cut_before_their_shuffle(spark, data_dir, plan_of, query):
     below_last_shuffle = plan_of(query(spark, data_dir)).split("Exchange")[1].splitlines()[1]
@@ -66,6 +87,6 @@ def test_top_lists_are_cut_before_their_shuffle(spark, data_dir, plan_of, query)
 def test_a_chart_reads_only_its_period_and_columns(spark, tmp_path, messy_dir, plan_of):
     tables = open_warehouse(spark, tmp_path, messy_dir).tables()
     (scan,) = re.findall(r"FileScan parquet \S+\.play\[.*", plan_of(period_chart(tables, 2019, 1)))
-    assert re.search(r"PartitionFilters: \[.*play_year#\d+ = 2019", scan)
+    assert re.search(r"PartitionFilters: \[.*play_period#\d+ IN \(201900,201901\)", scan)
     assert "GreaterThanOrEqual(played_at" in scan and "LessThan(played_at" in scan
     assert "play_id" not in scan

@@ -1,6 +1,9 @@
 """Charts and user-defined playlists on hand-worked cases."""
 
-from tests.support import assert_same_rows, at, frame, run_sql, table_rows
+import pytest
+
+from tests.support import assert_same_rows, at, frame, run_sql, table_rows, write_tables
+from tracklake.failures import SPARK_ERRORS
 from tracklake.model import Tables
 from tracklake.operators import charts
 from tracklake.plans.user_playlists import register_playlists
@@ -101,6 +104,7 @@ def test_without_a_usable_view_nothing_is_exported(spark, tmp_path, messy_dir):
 def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
     good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
     into_folder = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet"
+    in_a_cte = f"WITH t AS (FROM parquet.`{messy_dir}/play.parquet`) FROM t"
     # Hostile and broken definitions, made up for the test.
     views = {
         "track": (f"{good} WHERE false", "empty"),
@@ -117,6 +121,15 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
         "two_statements": (f"{good}; DROP VIEW track", "invalid"),
         "writes": (f"WITH t AS ({good}) {into_folder} SELECT * FROM t", "invalid"),
         "blank": ("", "invalid"),
+        "bad_regex": (f"{good} WHERE track_name RLIKE '(Live'", "invalid"),
+        "many_rows": (good.replace("bpm", "(SELECT bpm FROM track)"), "invalid"),
+        "other_files": (good.replace("track", f"parquet.`{messy_dir}/track.parquet`"), "invalid"),
+        "hidden_files": (f"{good} WHERE EXISTS ({in_a_cte})", "invalid"),
+        "other_view": (good.replace("track", "mix"), "invalid"),
+        "java": (f"{good} WHERE reflect('java.lang.Math', 'abs', 1) = '1'", "invalid"),
+        "try_java": (f"{good} WHERE try_reflect('java.lang.Math', 'abs', 1) = '1'", "invalid"),
+        "script": ("SELECT TRANSFORM (bpm) USING 'cat' AS (x) FROM track", "invalid"),
+        "own_values": (f"WITH v(n) AS (VALUES 1, 2) {good} WHERE 1 IN (SELECT n FROM v)", "ok"),
     }
     texts = [(name, sql) for name, (sql, _) in views.items()]
     definitions = frame(spark, "view_definitions", texts)
@@ -127,3 +140,20 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
     assert all(bool(row.error) == (row.status not in ("ok", "empty")) for row in rows)
     assert not (tmp_path / "out").exists()
     assert read_playlist(spark, "My `Mix`").count() == spark.table("track").count() > 0
+
+
+def test_an_unusable_text_leaves_the_old_view_in_place(spark, messy, messy_dir):
+    good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
+    for text in (good, "SELECT 1", f"{good} WHERE 1 div (length - length) = 1"):
+        definitions = frame(spark, "view_definitions", [("kept", text)])
+        register_playlists(read_tables(spark, messy_dir), definitions)
+        assert len(read_playlist(spark, "kept").collect()) == len(messy["track"])
+
+
+def test_a_failing_store_is_not_blamed_on_the_view(spark, tmp_path):
+    tables = read_tables(spark, write_tables(tmp_path))
+    # A deliberately corrupt table, made up for the test.
+    next(tmp_path.glob("track.parquet/*")).write_text("no Parquet at all")
+    text = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
+    with pytest.raises(SPARK_ERRORS):
+        register_playlists(tables, frame(spark, "view_definitions", [("sound", text)]))

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame
 from tracklake.sources import scratch as scratch_module
-from tracklake.sources.folders import unique_name
+from tracklake.sources.folders import Folder, unique_name
 from tracklake.sources.scratch import Scratch, shared_folder
 from tracklake.sources.store import BUCKET, BY_LIBRARY, TableSpec, TableStore, Write
 
@@ -75,18 +75,21 @@ def test_files_that_a_killed_write_left_behind_double_no_row(
     assert_same_rows(store.read(table).drop(BUCKET).collect(), ROWS)
 
 
-def test_a_column_added_for_a_stopped_commit_survives_a_restart(
-    spark, tmp_path, monkeypatch, store
-):
-    store.add_text_columns("state", ["mood"])
-    rows = frame(spark, f"{COLUMNS}, mood string", [("L0", 1, "calm")])
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(TableStore, "write_table", lambda *_, **__: 1 / 0)
-        store.commit("stopped", Write("state", rows, replacing=rows.select("library_id")))
+def test_a_commit_does_not_list_all_earlier_ones(spark, monkeypatch, store):
+    for number in range(20):
+        store.commit(f"earlier {number}")
+    listed, names_in = [], Folder.__iter__
 
-    reopened = _open(spark, tmp_path)
+    def counting(folder):
+        for name in names_in(folder):
+            listed.append(name)
+            yield name
+
+    monkeypatch.setattr(Folder, "__iter__", counting)
+    reopened = TableStore(spark, store.schema, TABLES)
     reopened.finish_interrupted()
-    assert reopened.read("state").where("library_id = 'L0'").drop(BUCKET).first() == rows.first()
+    reopened.commit("next")
+    assert sum(name.endswith(".done") for name in listed) == 1
 
 
 def test_a_store_opened_while_new_notices_a_first_commit_by_another_job(spark, tmp_path):

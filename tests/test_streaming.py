@@ -1,5 +1,6 @@
 """Every stream gets its input in shuffled waves, and is stopped and restarted between them."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.messy_data import track_row
+from tests.messy_data import library_xml, track_row
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, at, run_sql
 from tests.warehouses import assert_holds, deliver, logged_statuses, open_warehouse, pending
 from tracklake.plans.exports import exported_playlists
-from tracklake.plans.refresh import refresh_playlists
+from tracklake.plans.refresh import PlaylistList, refresh_playlists
 from tracklake.queries import streams
 from tracklake.queries.workspace import RULES
 from tracklake.sources.folders import unique_name
+from tracklake.sources.scratch import Scratch
 from tracklake.sources.store import BUCKET, TableStore
 from tracklake.sources.tables import read_tables, stream_table
 from tracklake.streaming import imports as streaming_imports
@@ -156,9 +158,49 @@ def test_the_standing_import_and_refresh_survive_stops(
 
     changed = {library for (library, _, _), status in statuses.items() if status == "imported"}
     columns = ("library_id", "playlist_name", "charted", "entries", "document")
-    in_batch = refresh_playlists(warehouse.tables(), str(tmp_path / "batch")).documents()
+    export = refresh_playlists(warehouse.tables(), str(tmp_path / "batch"), keep_in=Scratch(spark))
+    in_batch = export.documents()
     expected = [row for row in in_batch.select(*columns).collect() if row.library_id in changed]
     written = exported_playlists(spark, out_dir).select(*columns, "snapshot_at").collect()
     assert len(written) == 7 * len(changed)
     assert all(row.snapshot_at == libraries[row.library_id].mark for row in written)
     assert_same_rows([row[:-1] for row in written if libraries[row.library_id].tracks], expected)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_batches_and_modification_times_do_not_change_the_import(
+    spark, tmp_path, monkeypatch, files_per_batch
+):
+    inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
+    by_plays = """SELECT library_id, itunes_id, 1 AS row_number
+                  FROM play JOIN track USING (library_id, track_id)"""
+    open_warehouse(spark, tmp_path).views.save("heard", by_plays)
+    whole_listings, list_inbox = [], streaming_imports.list_inbox
+
+    def listing(spark, inbox, folders):
+        whole_listings.append(folders is None)
+        return list_inbox(spark, inbox, folders)
+
+    def send(*days):
+        for day in days:
+            time = at(f"2019-01-0{day} 12:00:00")
+            text = library_xml([track_row("A", play_date_utc=str(time), location=f"/{day}")], time)
+            times = {"modified_at": time, "received_at": time}
+            deliver(inbox, [{"file_id": day, "library_id": "a b%", "xml_text": text, **times}])
+            # The later a file arrives, the older it looks, by more than a week.
+            (path,) = inbox.glob(f"*/{day}_*")
+            os.utime(path, (10**6 * (9 - day),) * 2)
+        warehouse, wanted = open_warehouse(spark, tmp_path), PlaylistList(None, {"Heard": "heard"})
+        streaming_imports.start_import_and_refresh(
+            warehouse, str(inbox), str(out_dir), RULES, wanted, files_per_batch
+        ).awaitTermination()
+        return warehouse
+
+    monkeypatch.setattr(streaming_imports, "list_inbox", listing)
+    send(1, 2, 3)
+    warehouse = send(4)
+    assert sorted(play.played_at.day for play in warehouse.read("play").collect()) == [1, 2, 3, 4]
+    assert [row.status for row in warehouse.read("import_log").collect()] == ["imported"] * 4
+    (playlist,) = out_dir.glob("*/Heard.m3u8")
+    assert playlist.read_text() == "#EXTM3U\n" + "#EXTINF:1,Song - Ana\n/4\n" * 4
+    assert sum(whole_listings) == 2 <= len(whole_listings)

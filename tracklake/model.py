@@ -83,6 +83,14 @@ SCHEMAS = {
 
 NORMALISED_TABLES = ("artist", "album", "track", "play")
 
+# Each id column, and the tables that have it as their own id or as a link.
+ID_HOLDERS = {
+    "artist_id": ("artist", "album", "track"),
+    "album_id": ("album", "track"),
+    "track_id": ("track", "play"),
+    "play_id": ("play",),
+}
+
 
 class Tables:
     """One state of the warehouse. Each table is looked up by name when it is first used."""

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.functions.periods import partitions_of_months
 from tracklake.functions.times import calendar_parts, month_index, time_literal
 from tracklake.model import Tables
 from tracklake.operators.joins import lookup
@@ -57,8 +58,8 @@ def plays_in_period(plays: DataFrame, year: int, month: int | None = None) -> Da
     """The plays of one calendar year or month, as a range that reaches the scan."""
     start = datetime(year, 1 if month is None else month, 1)
     end = datetime(year + 1, 1, 1) if month in (None, 12) else datetime(year, month + 1, 1)
-    if "play_year" in plays.columns:
-        plays = plays.where(f"play_year = {start.year}")
+    months = range(1, 13) if month is None else [month]
+    plays = partitions_of_months(plays, [(year, month) for month in months])
     played_at = F.col("played_at")
     return plays.where((played_at >= time_literal(start)) & (played_at < time_literal(end)))
 

@@ -6,14 +6,14 @@ Instead each row gets a ``serial``, and its id is that serial added to the first
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.session import in_parallel
+from tracklake.model import ID_HOLDERS, Tables
 from tracklake.sources.scratch import Scratch
 
 _LARGEST_ID = 2**63 - 1
@@ -45,6 +45,10 @@ class FreeIds(NamedTuple):
         return f"{self.first}L + serial"
 
 
+# Sets ids of a column aside for numbered rows, and gives the SQL that turns a serial into one.
+ReserveIds = Callable[[str, Numbered], str]
+
+
 def save_numbered(rows: DataFrame, scratch: Scratch) -> Numbered:
     """Number ``rows``. They are saved with their position, so a retried task changes no serial."""
     saved = scratch.save(rows.withColumn("serial", F.monotonically_increasing_id()))
@@ -72,11 +76,23 @@ def free_ids(column: str, stored: Sequence[DataFrame]) -> FreeIds:
     return FreeIds(column, *bounds.first())
 
 
+def unused_by(stored: Tables) -> ReserveIds:
+    """Ids for a dry run, which looks for them in the ``stored`` tables and keeps no record."""
+
+    def reserve(column: str, numbered: Numbered) -> str:
+        return free_ids(column, [stored[name] for name in ID_HOLDERS[column]]).sql_for(numbered)
+
+    return reserve
+
+
+def with_ids(rows: DataFrame, column: str, reserve: ReserveIds, scratch: Scratch) -> DataFrame:
+    numbered = save_numbered(rows, scratch)
+    return numbered.rows.selectExpr("* EXCEPT (serial)", f"{reserve(column, numbered)} AS {column}")
+
+
 def assign_ids(
     rows: DataFrame, column: str, stored: Sequence[DataFrame], scratch: Scratch
 ) -> DataFrame:
     """Add ``column``, with unique ids that no table in ``stored`` uses or refers to."""
-    numbered, free = in_parallel(
-        scratch.spark, partial(save_numbered, rows, scratch), partial(free_ids, column, stored)
-    )
-    return numbered.rows.selectExpr("* EXCEPT (serial)", f"{free.sql_for(numbered)} AS {column}")
+    free = free_ids(column, stored)
+    return with_ids(rows, column, lambda _, numbered: free.sql_for(numbered), scratch)

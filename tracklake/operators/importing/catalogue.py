@@ -24,7 +24,7 @@ def shown_artists(stored: Tables, admission: Admission, only_valid: bool = False
 
     Should a name be stored twice, its lowest id counts.
     """
-    new_id = admission.new_id_sql("artist_id", [stored.artist, stored.album, stored.track])
+    new_id = admission.new_id_sql("artist_id")
     rows = admission.valid_rows() if only_valid else admission.rows
     known = stored.artist.groupBy(*ARTIST_KEY).agg(F.expr("min(artist_id) AS stored_id"))
     return (
@@ -48,7 +48,7 @@ def shown_albums(stored: Tables, admission: Admission, scratch: Scratch) -> Data
     artists, new_id = in_parallel(
         scratch.spark,
         partial(shown_artists, stored, admission),
-        partial(admission.new_id_sql, "album_id", [stored.album, stored.track]),
+        partial(admission.new_id_sql, "album_id"),
     )
     shown = admission.rows.groupBy(*ALBUM_KEY, "turn").agg(
         F.expr("max(year) AS year"), F.expr("min(serial) AS serial")

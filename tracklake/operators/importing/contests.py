@@ -2,8 +2,9 @@
 
 An external id that never shares a natural key with another can neither take over a track nor make
 one clash, so its whole history can be merged at once. Only the few *contested* ids need their
-library's snapshots in order. Where a count shows that they fit in a task, one task replays them,
-however many snapshots there are. A library with more is replayed by joins, one per snapshot.
+library's snapshots in order. Where a count shows that their rows fit in a task, one task replays
+them, however many snapshots there are. If they do not, rows that say the same as in the snapshot
+before are folded together first. Only a library with too many even then is replayed by joins.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracklake.model import Tables
@@ -22,6 +23,7 @@ from tracklake.operators.importing.catalogue import (
     with_album,
 )
 from tracklake.operators.importing.contests_in_task import replay_in_tasks
+from tracklake.operators.importing.events import contest_events, fold_unchanged
 from tracklake.operators.importing.matching import NATURAL_KEY, reassign_tracks
 from tracklake.operators.importing.snapshots import TURN, Admission, import_marks
 from tracklake.operators.joins import lookup
@@ -34,22 +36,30 @@ from tracklake.sources.scratch import Scratch
 ID_HASH = "xxhash64(itunes_id, library_id) AS id_hash"
 
 
+@dataclass(frozen=True)
+class Contests:
+    """The contested ``ids``. Their ``claims`` are their valid rows, and as turn 0 their tracks.
+
+    ``owners`` has the ``track_id`` that such an id belongs to after each ``turn``, if any.
+    """
+
+    ids: DataFrame
+    claims: DataFrame
+    owners: DataFrame
+
+
 @dataclass(frozen=True)
 class Settlement:
-    """Which snapshots are imported, and what becomes of the contested ids.
+    """Which snapshots are imported, and the outcome of the ``contests``, if there are any.
 
     ``queue`` has every snapshot's final ``status``, and ``albums`` are their ``shown_albums``.
     ``sent`` are the valid rows, each with the ``track_id`` of the track that it would found.
-    ``claims`` are those rows, and as turn 0 the stored tracks, of the ``contested_ids``. ``owners``
-    has the ``track_id`` that such an id belongs to after each ``turn``, if any.
     """
 
     queue: DataFrame
     albums: DataFrame
     sent: DataFrame
-    contested_ids: DataFrame
-    claims: DataFrame
-    owners: DataFrame
+    contests: Contests | None
 
     def imported(self) -> DataFrame:
         return self.queue.where("status = 'imported'")
@@ -63,37 +73,60 @@ def settle_contests(
     stored: Tables, admission: Admission, scratch: Scratch, literal: bool = False
 ) -> Settlement:
     """Decide which snapshots are imported, and which track each contested id belongs to when."""
-    senders = stored.within(admission.candidates())
+    tracks = stored.within(admission.candidates()).track
+    senders = Tables.of(track=tracks, artist=stored.artist, album=stored.album)
 
-    def find_contested() -> tuple[DataFrame, DataFrame]:
+    def find_contested() -> tuple[DataFrame, DataFrame | None]:
         held = scratch.save(described_tracks(senders).drop("release_year"))
-        return held, scratch.save(_contested_ids(held, admission.rows, literal))
+        ids = scratch.save(_contested_ids(held, admission.rows, literal))
+        return held, None if ids.isEmpty() else ids
 
     valid_rows, albums, (held, contested_ids), new_id = in_parallel(
         scratch.spark,
         admission.valid_rows,
         partial(shown_albums, stored, admission, scratch),
         find_contested,
-        partial(admission.new_id_sql, "track_id", [stored.track, stored.play]),
+        partial(admission.new_id_sql, "track_id"),
     )
     sent = valid_rows.selectExpr("* EXCEPT (serial)", f"{new_id} AS track_id")
+    queue = admission.queue()
+    if contested_ids is None:
+        return Settlement(scratch.save(_completed(_unopposed(queue))), albums, sent, None)
+
     held = held.selectExpr("*", "0L AS turn")
     everything = held.unionByName(sent, allowMissingColumns=True).selectExpr("*", ID_HASH)
     claims = scratch.save(everything.join(contested_ids, "id_hash", "left_semi"))
-
-    queue = admission.queue()
-    claimed_albums = albums.join(claims.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
-    outcomes = scratch.save(
-        by_library_size(
-            [queue.where("status IS NULL"), claims, claimed_albums],
-            sized_by=contested_ids,
-            small=partial(replay_in_tasks, literal=literal),
-            large=partial(_replay_in_joins, literal=literal, scratch=scratch),
-        )
+    outcomes = scratch.save(_replay(queue.where("status IS NULL"), claims, albums, literal, scratch))
+    verdicts = outcomes.where("status IS NOT NULL").selectExpr(*TURN, "status AS verdict")
+    queue = scratch.save(_completed(queue.join(verdicts, TURN, "left")))
+    owners = (
+        outcomes.where("status IS NULL")
+        .repartition(*EXTERNAL_ID)
+        .selectExpr(*EXTERNAL_ID, "explode(sequence(turn, last_turn)) AS turn", "track_id")
     )
-    owners = outcomes.where("status IS NULL").select(*EXTERNAL_ID, "turn", "track_id")
-    queue = scratch.save(_with_verdicts(queue, outcomes.where("status IS NOT NULL")))
-    return Settlement(queue, albums, sent, contested_ids, claims, owners)
+    return Settlement(queue, albums, sent, Contests(contested_ids, claims, owners))
+
+
+def _replay(
+    waiting: DataFrame, claims: DataFrame, albums: DataFrame, literal: bool, scratch: Scratch
+) -> DataFrame:
+    """The result of ``replay_in_tasks``, each library taking the cheapest way that it fits."""
+    claimed = albums.join(claims.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
+    albums = scratch.save(lookup(claimed, waiting, TURN, "left_semi"))
+
+    def in_tasks(events: DataFrame, *_: DataFrame) -> DataFrame:
+        return replay_in_tasks(events, literal)
+
+    def in_joins(_: DataFrame, *tables: DataFrame) -> DataFrame:
+        return _replay_in_joins(*tables, literal, scratch)
+
+    def folded_first(events: DataFrame, *tables: DataFrame) -> DataFrame:
+        folded = scratch.save(fold_unchanged(scratch.save(events)))
+        return by_library_size([folded, *tables], folded, small=in_tasks, large=in_joins)
+
+    events = contest_events(waiting, claims, albums)
+    tables = [events, waiting, claims, albums]
+    return by_library_size(tables, events, small=in_tasks, large=folded_first)
 
 
 def _contested_ids(held: DataFrame, rows: DataFrame, literal: bool) -> DataFrame:
@@ -144,25 +177,36 @@ def _replay_in_joins(
             partial(scratch.save, verdicts.unionByName(judged)),
             partial(scratch.save, kept),
         )
-    owned = owners.whole().select(*EXTERNAL_ID, "turn", "track_id")
+    owned = owners.whole().selectExpr(*EXTERNAL_ID, "turn", "turn AS last_turn", "track_id")
     return owned.unionByName(verdicts.drop("snapshot_at"), allowMissingColumns=True)
 
 
-def _with_verdicts(queue: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Complete ``status``, and add each library's ``first_turn`` and ``last_turn`` that imported.
+def _unopposed(queue: DataFrame) -> DataFrame:
+    """Add each ``verdict`` where nothing can clash: a snapshot imports unless it was overtaken."""
+    newest_before = F.max(F.expr("if(status IS NULL, snapshot_at, NULL)")).over(_earlier_turns())
+    imports = F.isnull("status") & (F.isnull(newest_before) | (F.col("snapshot_at") > newest_before))
+    return queue.withColumn("verdict", F.when(imports, "imported"))
+
+
+def _earlier_turns() -> WindowSpec:
+    turns = Window.partitionBy("library_id").orderBy("turn")
+    return turns.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _completed(queue: DataFrame) -> DataFrame:
+    """Turn ``verdict`` into ``status``, and add each library's imported ``first_turn``, ``last_turn``.
 
     A snapshot that an earlier turn has overtaken is stale even if it is also invalid, just as it
     would be in a later run.
     """
     library = Window.partitionBy("library_id")
-    earlier = library.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    imported_at = F.expr("if(verdict = 'imported', snapshot_at, NULL)")
     imported_turn = F.expr("if(verdict = 'imported', turn, NULL)")
     status = F.expr("if(snapshot_at <= mark, 'not_pending', coalesce(status, verdict))")
     return (
-        queue.join(verdicts.selectExpr(*TURN, "status AS verdict"), TURN, "left")
-        .withColumns(
+        queue.withColumns(
             {
-                "mark": F.max(F.expr("if(verdict = 'imported', snapshot_at, NULL)")).over(earlier),
+                "mark": F.max(imported_at).over(_earlier_turns()),
                 "first_turn": F.min(imported_turn).over(library),
                 "last_turn": F.max(imported_turn).over(library),
             }

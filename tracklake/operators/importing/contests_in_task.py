@@ -1,30 +1,32 @@
-"""Replaying the contested ids of a library inside one task, for libraries that have few of them.
+"""Replaying the contested ids of a library inside one task, for libraries with few enough events.
 
 A Spark job per snapshot would take far longer than the handful of rows in it, and an archive holds
-thousands of snapshots per library. The rules are those of ``matching.reassign_tracks``.
+thousands of snapshots per library. The rules are those of ``matching.reassign_tracks``. Importing
+the same rows again changes nothing, so each turn looks only at the songs whose claims have changed.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from functools import partial, reduce
 from itertools import batched, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUTCOME_DDL = "library_id string, turn bigint, status string, itunes_id string, track_id bigint"
 _OUTCOME = pa.schema(
     {
         "library_id": pa.string(),
         "turn": pa.int64(),
+        "last_turn": pa.int64(),
         "status": pa.string(),
         "itunes_id": pa.string(),
         "track_id": pa.int64(),
@@ -34,10 +36,9 @@ _ROWS_PER_BATCH = 10_000
 
 
 class _Event(NamedTuple):
-    """A waiting ``snapshot``, or an ``album`` or ``claim`` in one. Turn 0 is what is stored."""
-
     library_id: str
     turn: int
+    last_turn: int
     kind: str
     snapshot_at: datetime
     itunes_id: str
@@ -46,7 +47,7 @@ class _Event(NamedTuple):
     track_name: str
     track_number: int
     year: int
-    play_count: int
+    rank: int
     track_id: int
 
     @property
@@ -54,7 +55,7 @@ class _Event(NamedTuple):
         return self.artist_name, self.album_name
 
     @property
-    def names(self) -> tuple:
+    def song(self) -> tuple:
         return self.artist_name, self.album_name, self.track_name
 
     @property
@@ -62,81 +63,136 @@ class _Event(NamedTuple):
         return self.artist_name, self.album_name, self.track_name, self.track_number
 
 
-def replay_in_tasks(
-    waiting: DataFrame, claims: DataFrame, albums: DataFrame, literal: bool
-) -> DataFrame:
-    """Two kinds of row per ``library_id`` and ``turn``.
+def replay_in_tasks(events: DataFrame, literal: bool) -> DataFrame:
+    """Two kinds of row per ``library_id``.
 
-    One has the ``status`` of a waiting snapshot that nothing overtook: ``imported`` or
-    ``key_clash``. The others have an ``itunes_id`` and the ``track_id`` that took its row.
+    One has the ``turn`` and ``status`` of a waiting snapshot that nothing overtook: ``imported`` or
+    ``key_clash``. The others have an ``itunes_id`` and the ``track_id`` that takes its rows from
+    ``turn`` to ``last_turn``.
     """
-    parts = (
-        waiting.selectExpr("library_id", "turn", "snapshot_at", "'snapshot' AS kind"),
-        albums.selectExpr("*", "release_year AS year", "'album' AS kind"),
-        claims.selectExpr("*", "'claim' AS kind"),
-    )
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        events = (_Event(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (_Event(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
         outcomes = (
             (library_id, *outcome)
-            for library_id, own in groupby(events, key=lambda event: event.library_id)
-            for outcome in _replay_library(own, literal)
+            for library_id, own in groupby(rows, key=lambda event: event.library_id)
+            for outcome in _Library(literal).replay(own)
         )
-        for rows in batched(outcomes, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), _OUTCOME)
+        for some in batched(outcomes, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), _OUTCOME)
 
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .select(*_Event._fields)
+        events.select(*_Event._fields)
         .repartition("library_id")
-        .sortWithinPartitions("library_id", "turn")
-        .mapInArrow(replay, _OUTCOME_DDL)
+        .sortWithinPartitions("library_id", "turn", "kind")
+        .mapInArrow(replay, from_arrow_schema(_OUTCOME))
     )
 
 
-def _replay_library(events: Iterable[_Event], literal: bool) -> Iterator[tuple]:
-    tracks, years, mark = {}, {}, None
-    for turn, own in groupby(events, key=lambda event: event.turn):
-        found = {"snapshot": [], "album": [], "claim": []}
-        for event in own:
-            found[event.kind].append(event)
-        if turn == 0:
-            tracks = {track.track_id: track for track in found["claim"]}
-        if not found["snapshot"] or (mark and found["snapshot"][0].snapshot_at <= mark):
-            continue
-        years_after = {album.album: album.year for album in found["album"]} | years
-        after = _reassign(tracks, found["claim"], years_after, literal)
-        yield turn, "key_clash" if after is None else "imported", None, None
-        if after is not None:
-            tracks, years, mark = after, years_after, found["snapshot"][0].snapshot_at
-            for track_id, row in tracks.items():
-                if row.turn == turn:
-                    yield turn, None, row.itunes_id, track_id
-
-
-def _reassign(
-    tracks: dict[int, _Event], rows: list[_Event], years: dict[tuple, int], literal: bool
-) -> dict[int, _Event] | None:
-    """The latest row of each ``track_id`` after one snapshot; ``None`` if two would share a key."""
-    by_id = {row.itunes_id: row for row in rows}
-    held_ids = {track.itunes_id for track in tracks.values()}
-    unclaimed = sorted(
-        (row for row in by_id.values() if row.itunes_id not in held_ids),
-        key=lambda row: (-row.play_count, row.itunes_id),
-    )
-    by_key = {row.key: row for row in reversed(unclaimed)}
-    after = {
-        track_id: by_id.get(track.itunes_id) or by_key.get(track.key, track)
-        for track_id, track in tracks.items()
-    }
-    linked = [track for track in after.values() if None not in track.album]
-    keys = {track.key for track in linked}
-    if len(keys) < len(linked):
-        return None
-    blocked = {track.names for track in linked} if literal else set()
-    for row in unclaimed:
-        if row.year == years[row.album] and row.key not in keys and row.names not in blocked:
-            keys.add(row.key)
-            after[row.track_id] = row
-    return after
+class _Library:
+    """The tracks as the last import left them, and the rows of the snapshot whose turn it is."""
+
+    def __init__(self, literal: bool) -> None:
+        self.literal = literal
+        self.tracks: dict[int, _Event] = {}
+        self.tracks_of_id: dict[str, set[int]] = defaultdict(set)
+        self.tracks_of_song: dict[tuple, set[int]] = defaultdict(set)
+        self.years: dict[tuple, int] = {}
+
+        self.rows: dict[str, _Event] = {}
+        self.ids_of_song: dict[tuple, set[str]] = defaultdict(set)
+        self.new_years: dict[tuple, int] = {}
+
+        self.changed_songs: set[tuple] = set()
+        self.clashing: tuple[int, ...] = ()
+
+    def replay(self, events: Iterable[_Event]) -> Iterator[tuple]:
+        """Events come by turn, and a turn's snapshot comes last."""
+        ending, mark = defaultdict(list), None
+        for event in events:
+            if event.turn == 0:
+                self._hold(event.track_id, event)
+                self.changed_songs.add(event.song)
+            elif event.kind != "snapshot":
+                self._begin(event)
+                ending[event.last_turn].append(event)
+            else:
+                if mark is None or event.snapshot_at > mark:
+                    yield from self._import(event.turn)
+                    mark = mark if self.clashing else event.snapshot_at
+                for ended in ending.pop(event.turn, ()):
+                    self._end(ended)
+
+    def _begin(self, event: _Event) -> None:
+        if event.kind == "claim":
+            self.rows[event.itunes_id] = event
+            self.ids_of_song[event.song].add(event.itunes_id)
+            self._note_change(event)
+        elif event.album not in self.years:
+            self.new_years[event.album] = event.year
+
+    def _end(self, event: _Event) -> None:
+        if event.kind == "claim":
+            self.rows.pop(event.itunes_id, None)
+            self.ids_of_song[event.song].discard(event.itunes_id)
+            self._note_change(event)
+        else:
+            self.new_years.pop(event.album, None)
+
+    def _note_change(self, claim: _Event) -> None:
+        holders = self.tracks_of_id[claim.itunes_id]
+        self.changed_songs.update([claim.song], (self.tracks[holder].song for holder in holders))
+
+    def _hold(self, track_id: int, row: _Event) -> None:
+        if before := self.tracks.get(track_id):
+            self.tracks_of_id[before.itunes_id].remove(track_id)
+            self.tracks_of_song[before.song].remove(track_id)
+        self.tracks[track_id] = row
+        self.tracks_of_id[row.itunes_id].add(track_id)
+        self.tracks_of_song[row.song].add(track_id)
+
+    def _import(self, turn: int) -> Iterator[tuple]:
+        # A clash tends to last for many snapshots, so the pair that clashed is tried first.
+        self.clashing = self._clash(self.clashing) or self._clash(self._changed_tracks())
+        yield turn, turn, "key_clash" if self.clashing else "imported", None, None
+        if self.clashing:
+            return
+        self.years.update(self.new_years)
+        for track_id, row in self._reassigned().items():
+            if row is not self.tracks.get(track_id):
+                self._hold(track_id, row)
+                yield turn, row.last_turn, None, row.itunes_id, track_id
+        self.new_years.clear()
+        self.changed_songs.clear()
+
+    def _changed_tracks(self) -> list[int]:
+        return [track_id for song in self.changed_songs for track_id in self.tracks_of_song[song]]
+
+    def _clash(self, track_ids: Iterable[int]) -> tuple[int, ...]:
+        """Two of the tracks that would share a natural key, if there are any."""
+        holders = {}
+        for track_id in track_ids:
+            track = self.tracks[track_id]
+            after = self.rows.get(track.itunes_id, track)
+            if None not in after.album and holders.setdefault(after.key, track_id) != track_id:
+                return holders[after.key], track_id
+        return ()
+
+    def _reassigned(self) -> dict[int, _Event]:
+        """The latest row of each track of the changed songs, new tracks included."""
+        ids = (itunes_id for song in self.changed_songs for itunes_id in self.ids_of_song[song])
+        unclaimed = sorted(
+            (self.rows[itunes_id] for itunes_id in ids if not self.tracks_of_id[itunes_id]),
+            key=lambda row: (row.rank, row.itunes_id),
+        )
+        by_key, after = {row.key: row for row in reversed(unclaimed)}, {}
+        for track_id in self._changed_tracks():
+            track = self.tracks[track_id]
+            after[track_id] = self.rows.get(track.itunes_id) or by_key.get(track.key, track)
+        keys = {track.key for track in after.values()}
+        blocked = {track.song for track in after.values()} if self.literal else set()
+        for row in unclaimed:
+            if row.year == self.years[row.album] and row.key not in keys and row.song not in blocked:
+                keys.add(row.key)
+                after[row.track_id] = row
+        return after

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklake.functions.periods import PLAY_PERIOD, partitions_of_months
 from tracklake.model import SCHEMAS, TRACK_BOOKKEEPING, Tables
 from tracklake.operators.importing import catalogue
 from tracklake.operators.importing.contests import ID_HASH, Settlement
@@ -26,7 +27,8 @@ from tracklake.sources.scratch import Scratch
 _PLAY = (*TRACK_LINK, "played_at")
 _SIGHTING = (
     f"{SCHEMAS['track']}, {TRACK_BOOKKEEPING}, "
-    "turn bigint, snapshot_at timestamp_ntz, file_id bigint, track_key string, fits_album boolean"
+    "turn bigint, snapshot_at timestamp_ntz, file_id bigint, track_key string, "
+    "fits_album boolean, is_stored boolean"
 )
 
 
@@ -65,11 +67,10 @@ def merge_snapshots(
 ) -> Changes:
     """What the imported snapshots do to the ``stored`` tables."""
     albums = scratch.save(catalogue.imported_albums(settlement.albums, settlement.imported()))
-    traces = scratch.save(
-        _uncontested_traces(stored, settlement, albums).unionByName(
-            _contested_traces(settlement, albums), allowMissingColumns=True
-        )
-    )
+    traces = _uncontested_traces(stored, settlement, albums)
+    if settlement.contests:
+        traces = traces.unionByName(_contested_traces(settlement, albums), allowMissingColumns=True)
+    traces = scratch.save(traces)
     # Under the literal rule another track's play can block this one's, which is then not recorded.
     tracks = traces.where("is_last AND track_id IS NOT NULL").withColumn(
         "recorded_play", F.when(F.lit(not literal), F.col("last_played"))
@@ -78,7 +79,8 @@ def merge_snapshots(
         *SNAPSHOT, "track_key", "'year_mismatch' AS rule", "itunes_id AS persistent_id"
     )
     # Saved on their own, the few plays of a routine import have a size that Spark can check.
-    shown = scratch.save(last_plays(traces.where("shows_play")).select(*_PLAY, "snapshot_at"))
+    shown = last_plays(traces.where("shows_play"))
+    shown = scratch.save(shown.select(*_PLAY, "snapshot_at", "is_stored"))
     return Changes(
         libraries=settlement.latest().select("library_id"),
         artists=catalogue.new_artists(albums),
@@ -95,38 +97,41 @@ def last_plays(tracks: DataFrame) -> DataFrame:
 
 
 def unrecorded_plays(
-    seen: DataFrame, stored_plays: DataFrame, same: Sequence[str] = _PLAY
+    seen: DataFrame, stored_plays: DataFrame, same: Sequence[str] = _PLAY, doubtful: str = "true"
 ) -> DataFrame:
     """The plays in ``seen`` that no stored play equals in the columns ``same``.
 
-    The history is far larger than ``seen``. Only its years since the oldest play seen are read, and
-    it is the probing side of the join, so it is not shuffled if ``seen`` can be broadcast.
+    Only the ``doubtful`` ones are looked for. The history is far larger, so just their months of it
+    are read, and it is the probing side of the join: it is not shuffled if they can be broadcast.
     """
-    if "play_year" in stored_plays.columns:
-        oldest = seen.selectExpr("year(min(played_at))").scalar()
-        stored_plays = stored_plays.where(F.col("play_year") >= oldest)
-    recorded = lookup(stored_plays.select(*same), seen.select(*same).distinct(), same, "left_semi")
+    sought = seen.where(doubtful).select(*same)
+    if PLAY_PERIOD in stored_plays.columns:
+        months = sought.select(F.year("played_at"), F.month("played_at")).distinct().collect()
+        if not months:
+            return seen
+        stored_plays = partitions_of_months(stored_plays, months)
+    recorded = lookup(stored_plays.select(*same), sought.distinct(), same, "left_semi")
     return lookup(seen, recorded.distinct(), same, "left_anti")
 
 
 def _uncontested_traces(stored: Tables, settlement: Settlement, albums: DataFrame) -> DataFrame:
-    sightings = (
-        _sightings(stored.track, settlement.sent, settlement.imported(), albums)
-        .selectExpr("*", ID_HASH)
-        .join(settlement.contested_ids, "id_hash", "left_anti")
-    )
+    sightings = _sightings(stored.track, settlement.sent, settlement.imported(), albums)
+    sightings = sightings.selectExpr("*", ID_HASH)
+    if settlement.contests:
+        sightings = sightings.join(settlement.contests.ids, "id_hash", "left_anti")
     # With the hash among its keys, the window can share the join's shuffle.
     return _traces(sightings, ["id_hash", *EXTERNAL_ID], F.col("fits_album")).drop("id_hash")
 
 
 def _contested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
     """A row that no track took leaves a trace only if it lacks its album's year."""
+    claims = settlement.contests.claims
     rows = (
-        settlement.claims.where("turn > 0")
+        claims.where("turn > 0")
         .drop("track_id", "album_id", "artist_id")
-        .join(settlement.owners, [*EXTERNAL_ID, "turn"], "left")
+        .join(settlement.contests.owners, [*EXTERNAL_ID, "turn"], "left")
     )
-    sightings = _sightings(settlement.claims.where("turn = 0"), rows, settlement.imported(), albums)
+    sightings = _sightings(claims.where("turn = 0"), rows, settlement.imported(), albums)
     taken = _traces(sightings.where("track_id IS NOT NULL"), ["track_id"], F.lit(True))
     misfits = sightings.where("track_id IS NULL AND NOT fits_album")
     return taken.unionByName(misfits, allowMissingColumns=True)
@@ -137,7 +142,7 @@ def _sightings(
 ) -> DataFrame:
     """The sightings in importing libraries. A stored track is sighted at the first import."""
     first_imports = imported.where("turn = first_turn").selectExpr(
-        "library_id", "snapshot_at", "0L AS turn", "true AS fits_album"
+        "library_id", "snapshot_at", "0L AS turn", "true AS fits_album", "true AS is_stored"
     )
     held = lookup(stored_tracks.drop("snapshot_at", "turn"), first_imports, "library_id")
     sent = catalogue.with_album(lookup(rows, imported, TURN, "left_semi"), albums)
@@ -153,7 +158,7 @@ def _traces(sightings: DataFrame, track: list[str], may_found: Column) -> DataFr
     """
     life = Window.partitionBy(*track).orderBy("turn")
     so_far = life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inherited = ("track_id", "first_seen_at", "recorded_play")
+    inherited = ("track_id", "first_seen_at", "recorded_play", "is_stored")
     return (
         sightings.withColumns(
             {
@@ -182,10 +187,12 @@ def _new_plays(shown: DataFrame, stored_plays: DataFrame, literal: bool) -> Data
     """The plays that the imports add, each ``seen_at`` the first snapshot that showed it.
 
     With ``literal``, a play that any track of the library had at that instant blocks a new one.
+    Otherwise only the track's own can, and a new track has none.
     """
     instant = ["played_at", "library_id"]
+    same, doubtful = (instant, "true") if literal else (_PLAY, "is_stored")
     plays = (
-        unrecorded_plays(shown, stored_plays, instant if literal else _PLAY)
+        unrecorded_plays(shown, stored_plays, same, doubtful)
         .groupBy(*_PLAY)
         .agg(F.expr("min(snapshot_at) AS seen_at"))
     )

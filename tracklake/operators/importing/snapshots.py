@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -13,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.model import KNOWN_COLUMNS
-from tracklake.operators.ids import Numbered, free_ids, save_numbered
+from tracklake.operators.ids import Numbered, ReserveIds, save_numbered
 from tracklake.operators.importing.validation import constraint_violations
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID
-from tracklake.operators.skew import has_hot_group
+from tracklake.operators.skew import has_hot_group, max_group_rows
 from tracklake.operators.staging import music_rows, typed_music
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
@@ -111,11 +110,13 @@ class Admission:
         self,
         delivery: Delivery,
         marks: DataFrame,
+        reserve_ids: ReserveIds,
         order: ImportOrder,
         scratch: Scratch,
         clock: datetime | None = None,
     ) -> None:
         self._delivery, self._scratch, self._clock = delivery, scratch, clock
+        self._reserve_ids = reserve_ids
         self._queued = scratch.save(queue_snapshots(delivery.snapshots, marks, order))
         # Jobs that run side by side must all get the same serials.
         self._lock = Lock()
@@ -123,14 +124,11 @@ class Admission:
     @property
     def rows(self) -> DataFrame:
         """The typed music rows of the snapshots that have a turn, each with a ``serial``."""
-        with self._lock:
-            return self._numbered.rows
+        return self._numbered_once().rows
 
-    def new_id_sql(self, column: str, stored: Sequence[DataFrame]) -> str:
-        """SQL that turns a ``serial`` into an id that no table in ``stored`` has in ``column``."""
-        free = free_ids(column, stored)
-        with self._lock:
-            return free.sql_for(self._numbered)
+    def new_id_sql(self, column: str) -> str:
+        """SQL that turns a ``serial`` into an unused value of the id ``column``."""
+        return self._reserve_ids(column, self._numbered_once())
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -139,7 +137,7 @@ class Admission:
 
     def queue(self) -> DataFrame:
         """Every delivered snapshot. One that is pending, chosen and valid has no ``status`` yet."""
-        return refuse(self._queued, self.violations, "invalid")
+        return self._queued if self._all_valid else refuse(self._queued, self.violations, "invalid")
 
     def candidates(self) -> DataFrame:
         """The snapshots that have a turn, valid or not."""
@@ -147,16 +145,28 @@ class Admission:
 
     def valid_rows(self) -> DataFrame:
         """The ``rows`` of valid snapshots. Repeats stay, unless one row's would fill a task."""
-        invalid, is_flooded = in_parallel(
-            self._scratch.spark,
-            lambda: self.violations.select(*SNAPSHOT).distinct(),
-            lambda: self._delivery.may_repeat_rows and has_hot_group(self.rows, EXTERNAL_ID),
+        all_valid, is_flooded = in_parallel(
+            self._scratch.spark, lambda: self._all_valid, self._is_flooded
         )
-        valid = lookup(self.rows, invalid, SNAPSHOT, "left_anti")
+        invalid = self.violations.select(*SNAPSHOT).distinct()
+        valid = self.rows if all_valid else lookup(self.rows, invalid, SNAPSHOT, "left_anti")
         if not is_flooded:
             return valid
         return valid.groupBy(*valid.drop("serial").columns).agg(F.expr("min(serial) AS serial"))
 
+    def _is_flooded(self) -> bool:
+        could_fill_a_task = self._numbered_once().span > max_group_rows(self._scratch.spark)
+        may_be = self._delivery.may_repeat_rows and could_fill_a_task
+        return may_be and has_hot_group(self.rows, EXTERNAL_ID)
+
+    @cached_property
+    def _all_valid(self) -> bool:
+        return self.violations.isEmpty()
+
+    def _numbered_once(self) -> Numbered:
+        with self._lock:
+            return self._numbered
+
     @cached_property
     def _numbered(self) -> Numbered:
         turns = self.candidates().select(*SNAPSHOT, "turn")

@@ -31,7 +31,7 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     counters = _COUNTERS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(counters))).count()
     (excess,) = counts.selectExpr(f"coalesce(max(count) - sum(count) div {counters}, 0)").first()
-    return excess > _max_group_rows(rows.sparkSession)
+    return excess > max_group_rows(rows.sparkSession)
 
 
 def by_library_size(
@@ -45,7 +45,7 @@ def by_library_size(
     ``small`` gets the libraries whose rows in ``sized_by`` are counted to fit in one task, and so
     may work library by library. ``large`` gets the others, if there are any.
     """
-    limit = _max_group_rows(sized_by.sparkSession)
+    limit = max_group_rows(sized_by.sparkSession)
     oversized = sized_by.groupBy("library_id").count().where(f"count > {limit}")
     if oversized.isEmpty():
         return small(*tables)
@@ -57,5 +57,5 @@ def by_library_size(
     return small(*shares("left_anti")).unionByName(large(*shares("left_semi")))
 
 
-def _max_group_rows(spark: SparkSession) -> int:
+def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

@@ -70,30 +70,24 @@ def column_usage(rows: DataFrame) -> DataFrame:
     )
 
 
-def further_columns(rows: DataFrame) -> DataFrame:
-    """The ``column_name`` and ``count`` of the keys in ``other_tags``."""
-    spellings = rows.selectExpr("explode(other_tags.tag_name) AS tag_name").dropna()
-    return (
-        spellings.groupBy("tag_name")
-        .count()
-        .groupBy(column_name(F.col("tag_name")).alias("column_name"))
-        .agg(F.expr("sum(count) AS count"))
-    )
+def widen(rows: DataFrame) -> DataFrame:
+    """Replace ``other_tags`` with a text column for every key that any of ``rows`` has.
 
-
-def widen(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Move the keys that fill ``columns`` out of ``other_tags`` and into text columns."""
-    if not columns:
-        return rows
-    names, values, moved = F.col("_tag names"), F.col("_tag values"), F.lit(list(columns))
-    listed = rows.withColumns(
-        {
-            "_tag names": F.transform("other_tags.tag_name", column_name),
-            "_tag values": F.col("other_tags.tag_value"),
-        }
-    )
-    filled = {
-        column: F.get(values, F.array_position(names, column).cast("int") - 1) for column in columns
+    A column whose name is empty or taken, in any case, gets underscores added to it.
+    """
+    spellings = rows.selectExpr("explode(other_tags.tag_name) AS tag_name").dropna().distinct()
+    keys = spellings.select(column_name(F.col("tag_name"))).distinct()
+    fixed = rows.drop("other_tags").columns
+    taken, further = {name.upper() for name in ("", *fixed)}, []
+    for (key,) in sorted(keys.collect()):
+        name = key
+        while name.upper() in taken:
+            name += "_"
+        taken.add(name.upper())
+        place = F.array_position("tag_keys", key).cast("int")
+        further.append(F.get("tag_values", place - 1).alias(name))
+    tags = {
+        "tag_keys": F.transform("other_tags.tag_name", column_name),
+        "tag_values": F.col("other_tags.tag_value"),
     }
-    left = F.filter("other_tags", lambda _, index: ~F.array_contains(moved, names[index]))
-    return listed.withColumns({**filled, "other_tags": left}).drop("_tag names", "_tag values")
+    return rows.withColumns(tags).select(*fixed, *further)

@@ -7,16 +7,16 @@ leaves the data as it is when run a second time.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.model import Tables
-from tracklake.operators.ids import assign_ids
+from tracklake.operators.ids import with_ids
 from tracklake.operators.importing import catalogue
 from tracklake.operators.importing.contests import settle_contests
 from tracklake.operators.importing.merge import last_plays, merge_snapshots, unrecorded_plays
@@ -33,8 +33,8 @@ from tracklake.operators.ranking import first_rows
 from tracklake.operators.staging import music_rows
 from tracklake.session import in_parallel
 from tracklake.sources.folders import unique_name
-from tracklake.sources.inbox import file_delivery, read_inbox
-from tracklake.sources.scratch import Scratch
+from tracklake.sources.inbox import FILE_KEY, file_delivery, list_inbox, read_inbox
+from tracklake.sources.scratch import Scratch, leaving_nothing
 from tracklake.sources.store import AddWrites, Write
 from tracklake.sources.warehouse import Warehouse
 
@@ -59,10 +59,14 @@ DEFAULT_RULES = ImportRules()
 
 @dataclass(frozen=True)
 class ImportRun:
-    """The reports of one run, as the warehouse holds them."""
+    """The reports of one run, as the warehouse holds them.
+
+    ``settled`` gives the ``SNAPSHOT`` columns of the files that the run had no need to read again.
+    """
 
     warehouse: Warehouse
     run_id: str
+    settled: Callable[[], DataFrame] | None = None
 
     def snapshots(self) -> DataFrame:
         """The ``status`` of every snapshot that the run looked at."""
@@ -73,7 +77,7 @@ class ImportRun:
         return self._report("import_issues")
 
     def summary(self) -> DataFrame:
-        """Per library: the fate of the newest snapshot looked at, and the size of its tables."""
+        """Per library: the fate of its newest snapshot in this run, and the size of its tables."""
         tables = self.warehouse.tables()
         counts = {
             "staged": tables.staged_tracks,
@@ -89,8 +93,11 @@ class ImportRun:
             )
             for name, table in counts.items()
         ]
-        newest_first = [F.desc_nulls_last("snapshot_at"), "file_id"]
-        newest = first_rows(self.snapshots(), ["library_id"], newest_first).selectExpr(
+        fates = self.snapshots().selectExpr(*SNAPSHOT, "status", "true AS was_read")
+        if self.settled:
+            fates = fates.union(self.settled().selectExpr(*SNAPSHOT, "'not_pending'", "false"))
+        newest_first = [F.desc_nulls_last("snapshot_at"), "file_id", F.desc("was_read")]
+        newest = first_rows(fates, ["library_id"], newest_first).selectExpr(
             "library_id",
             "if(status = 'unreadable', NULL, file_id) AS file_id",
             "snapshot_at",
@@ -105,11 +112,13 @@ class ImportRun:
         log.info("run %s reports to %s.import_log", self.run_id, self.warehouse.schema)
         return self.warehouse.committing(self.run_id, last="import_log")
 
-    def report_writes(self, snapshots: DataFrame, issues: DataFrame) -> list[Write]:
+    def report_writes(
+        self, snapshots: DataFrame, issues: DataFrame, buckets: list[int] | None = None
+    ) -> list[Write]:
         stamp = {"run_id": F.lit(self.run_id)}
         return [
-            Write("import_log", snapshots.withColumns(stamp)),
-            Write("import_issues", issues.withColumns(stamp)),
+            Write("import_log", snapshots.withColumns(stamp), buckets=buckets),
+            Write("import_issues", issues.withColumns(stamp), buckets=buckets),
         ]
 
     def _report(self, table: str) -> DataFrame:
@@ -126,11 +135,18 @@ def import_inbox(
 
     A file that an earlier run imported, or found stale, can never be pending and is not read again.
     """
+    spark = warehouse.spark
+
+    def logged() -> DataFrame:
+        return warehouse.read("import_log").where("status IN ('imported', 'not_pending')")
+
+    def settled() -> DataFrame:
+        return logged().join(list_inbox(spark, inbox), FILE_KEY, "left_semi")
+
     warehouse.finish_interrupted()
-    settled = warehouse.read("import_log").where("status IN ('imported', 'not_pending')")
-    with Scratch(warehouse.spark) as scratch:
-        delivery = file_delivery(read_inbox(warehouse.spark, inbox, known=settled), scratch)
-        return import_delivery(warehouse, delivery, order, rules)
+    with Scratch(spark) as scratch:
+        delivery = file_delivery(read_inbox(spark, inbox, known=logged()), scratch)
+        return replace(import_delivery(warehouse, delivery, order, rules), settled=settled)
 
 
 def import_rows(
@@ -150,35 +166,42 @@ def import_delivery(
     rules: ImportRules = DEFAULT_RULES,
     run_id: str | None = None,
 ) -> ImportRun:
-    """Validate the delivery's pending snapshots, merge the sound ones and commit the result."""
+    """Validate the delivery's pending snapshots, merge the sound ones and commit the result.
+
+    Only the buckets of the libraries that delivered are read, and those that import rewritten.
+    """
     warehouse.finish_interrupted()
-    run, stored = ImportRun(warehouse, run_id or unique_name()), warehouse.tables()
-    with Scratch(warehouse.spark) as scratch, run.committing() as add:
-        admission = Admission(delivery, warehouse.marks(), order, scratch, rules.clock)
+    spark, run = warehouse.spark, ImportRun(warehouse, run_id or unique_name())
+    sending = warehouse.buckets_of(delivery.snapshots)
+    stored = warehouse.tables(sending)
+    with leaving_nothing(spark) as scratch, run.committing() as add:
+        marks = stored["import_marks"]
+        admission = Admission(delivery, marks, warehouse.reserve_ids, order, scratch, rules.clock)
         settlement = settle_contests(stored, admission, scratch, rules.literal)
         if settlement.imported().isEmpty():
-            add(*run.report_writes(settlement.queue, admission.violations))
+            add(*run.report_writes(settlement.queue, admission.violations, sending))
             return run
+        buckets = warehouse.buckets_of(settlement.latest()) if len(sending) > 1 else sending
 
         def stage() -> None:
-            add(warehouse.staging_write(delivery, settlement.latest()))
+            add(*warehouse.staging_writes(delivery, settlement.latest(), buckets))
 
         def normalise() -> None:
             changes = merge_snapshots(stored, settlement, scratch, rules.literal)
             issues = admission.violations.unionByName(changes.year_mismatches)
             writes = [
-                Write("artist", changes.artists),
-                Write("album", changes.albums),
-                Write("track", changes.tracks, replacing=changes.libraries),
-                *run.report_writes(settlement.queue, issues),
+                Write("artist", changes.artists, buckets=buckets),
+                Write("album", changes.albums, buckets=buckets),
+                Write("track", changes.tracks, changes.libraries, buckets),
+                *run.report_writes(settlement.queue, issues, sending),
             ]
             in_parallel(
-                warehouse.spark,
-                lambda: add(_play_write(changes.plays, stored, scratch)),
+                spark,
+                lambda: add(_play_write(changes.plays, warehouse, scratch)),
                 partial(add, *writes),
             )
 
-        in_parallel(warehouse.spark, stage, normalise)
+        in_parallel(spark, stage, normalise)
     return run
 
 
@@ -195,12 +218,13 @@ def stage_inbox(warehouse: Warehouse, inbox: str) -> ImportRun:
             *SNAPSHOT, "track_key", "persistent_id", "persistent_id AS itunes_id"
         )
         shared = rows_with_shared_ids(ids, SNAPSHOT, "track_key", scratch)
-        queue = queue_snapshots(delivery.snapshots, warehouse.marks(), ImportOrder.NEWEST)
+        marks = warehouse.read("import_marks")
+        queue = queue_snapshots(delivery.snapshots, marks, ImportOrder.NEWEST)
         queue = scratch.save(refuse(queue, shared, "invalid").fillna({"status": "staged"}))
         staged = queue.where("status = 'staged'")
         issues = shared.join(queue.where("status = 'invalid'"), SNAPSHOT, "left_semi")
         add(
-            warehouse.staging_write(delivery, staged),
+            *warehouse.staging_writes(delivery, staged),
             *run.report_writes(queue, issues.withColumn("rule", F.lit("shared_id"))),
         )
     return run
@@ -242,16 +266,16 @@ def extend_plays(warehouse: Warehouse) -> None:
     shown = last_plays(stored.track).select("library_id", "track_id", "played_at")
     with Scratch(warehouse.spark) as scratch:
         plays = unrecorded_plays(shown, stored.play)
-        warehouse.commit(unique_name(), _play_write(plays, stored, scratch))
+        warehouse.commit(unique_name(), _play_write(plays, warehouse, scratch))
 
 
-def _play_write(plays: DataFrame, stored: Tables, scratch: Scratch) -> Write:
-    return Write("play", assign_ids(plays, "play_id", [stored.play], scratch))
+def _play_write(plays: DataFrame, warehouse: Warehouse, scratch: Scratch) -> Write:
+    return Write("play", with_ids(plays, "play_id", warehouse.reserve_ids, scratch))
 
 
 def _admit_all(
     warehouse: Warehouse, snapshot_tracks: DataFrame, scratch: Scratch, clock: datetime | None
 ) -> Admission:
     warehouse.finish_interrupted()
-    delivery = Delivery.of_rows(snapshot_tracks)
-    return Admission(delivery, warehouse.marks(), ImportOrder.BY_TIME, scratch, clock)
+    delivery, marks = Delivery.of_rows(snapshot_tracks), warehouse.read("import_marks")
+    return Admission(delivery, marks, warehouse.reserve_ids, ImportOrder.BY_TIME, scratch, clock)

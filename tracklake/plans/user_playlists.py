@@ -7,23 +7,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklake.failures import SPARK_ERRORS, is_cluster_failure, root_message
 from tracklake.model import Tables
 from tracklake.operators.documents import DEFAULT_FORMAT
 from tracklake.plans.exports import Export, export_for_libraries
 from tracklake.session import in_parallel
-from tracklake.sources.scratch import checkpoint
+from tracklake.sources.folders import unique_name
+from tracklake.sources.scratch import leaving_nothing, measured
 from tracklake.sources.views import (
     NotAPlaylist,
+    OutOfBounds,
     define_playlist,
+    drop_playlist,
     expose_tables,
+    offer_playlist,
     read_playlist,
     read_view,
 )
+from tracklake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +39,11 @@ _REPORT = (
 
 
 @dataclass(frozen=True)
-class _View:
+class View:
+    """A definition that has been tried. It is usable unless it has an ``error``."""
+
     name: str
+    sql_text: str
     status: str
     entries: DataFrame | None = None
     error: str | None = None
@@ -45,57 +53,97 @@ def register_playlists(tables: Tables, definitions: DataFrame) -> DataFrame:
     """Define a view per ``view_name`` and ``sql_text``, run it, and return all entries.
 
     Entries have the ``status`` ``ok``. A view without any gives one row whose status is ``empty``,
-    ``missing_column`` or ``invalid``, the last two with an ``error``.
+    ``missing_column`` or ``invalid``. The last two come with an ``error``, and replace no view.
+    """
+    return view_rows(definitions.sparkSession, try_definitions(tables, definitions))
+
+
+def save_playlists(warehouse: Warehouse, definitions: DataFrame) -> dict[str, str]:
+    """Keep the usable definitions with the warehouse, and return the error of each other one.
+
+    A definition is run before it replaces the saved view of its name.
     """
-    return _report(definitions.sparkSession, _register_all(tables, definitions))
+    with leaving_nothing(warehouse.spark):
+        views = try_definitions(warehouse.tables(), definitions)
+    for view in views:
+        if not view.error:
+            warehouse.views.save(view.name, view.sql_text)
+    return {view.name: view.error for view in views if view.error}
+
+
+def describe_saved_playlists(warehouse: Warehouse) -> DataFrame:
+    """Each saved view's ``sql_text``, and the ``view_rows`` and ``libraries`` that it gives now."""
+    tables = warehouse.tables()
+    saved = tables["view_definitions"]
+    sizes = (
+        register_playlists(tables, saved)
+        .groupBy("view_name")
+        .agg(
+            F.expr("count_if(status = 'ok') AS view_rows"),
+            F.expr("count(DISTINCT library_id) AS libraries"),
+        )
+    )
+    return saved.join(sizes, "view_name")
 
 
 def export_definitions(
     tables: Tables, definitions: DataFrame, out_dir: str, file_format: str = DEFAULT_FORMAT
 ) -> Export:
     """Give every library a playlist file for each usable definition, named after its view."""
-    usable = [view for view in _register_all(tables, definitions) if view.error is None]
-    entries = _report(definitions.sparkSession, usable).where("status = 'ok'")
-    titles = {view.name: view.name for view in usable}
-    return export_for_libraries(tables, entries, titles, out_dir, file_format)
+    spark = definitions.sparkSession
+    with leaving_nothing(spark):
+        usable = [view for view in try_definitions(tables, definitions) if not view.error]
+        entries = view_rows(spark, usable).where("status = 'ok'")
+        views = {view.name: view.name for view in usable}
+        return export_for_libraries(tables, entries, views, out_dir, file_format)
 
 
-def _register_all(tables: Tables, definitions: DataFrame) -> list[_View]:
-    """Definitions are program text that Spark has to plan, so they are fetched; no entry is."""
+def try_definitions(tables: Tables, definitions: DataFrame) -> list[View]:
+    """Run each definition, and make the usable ones views of this session.
+
+    Definitions are program text that Spark has to plan, so they are fetched; no entry is.
+    """
     spark = definitions.sparkSession
     expose_tables(tables)
     texts = definitions.select("view_name", "sql_text").collect()
-    return in_parallel(spark, *(partial(_register, spark, name, sql) for name, sql in texts))
-
-
-def _register(spark: SparkSession, name: str, sql_text: str) -> _View:
-    try:
-        define_playlist(spark, name, sql_text)
-        try:
-            entries = checkpoint(read_playlist(spark, name))
-        except NotAPlaylist as error:
-            # A query that also fails when it is run is invalid.
-            read_view(spark, name).write.format("noop").mode("append").save()
-            return _unusable(name, "missing_column", error)
-    except UnknownException:
-        raise
-    except PySparkException as error:
-        return _unusable(name, "invalid", error)
-    return _View(name, "empty") if entries.isEmpty() else _View(name, "ok", entries)
-
+    return in_parallel(spark, *(partial(_try, spark, name, sql) for name, sql in texts))
 
-def _unusable(name: str, status: str, error: Exception) -> _View:
-    message = str(error).strip().splitlines()[0]
-    log.warning("playlist %r is unusable: %s", name, message)
-    return _View(name, status, error=message)
 
-
-def _report(spark: SparkSession, views: Sequence[_View]) -> DataFrame:
+def view_rows(spark: SparkSession, views: Sequence[View]) -> DataFrame:
+    """The entries of all ``views``, and one row for each view without any."""
     schema, one_row = StructType.fromDDL(_REPORT), spark.range(1, numPartitions=1)
 
-    def rows(view: _View) -> DataFrame:
+    def rows(view: View) -> DataFrame:
         labels = {"view_name": view.name, "status": view.status, "error": view.error}
         entries = one_row if view.entries is None else view.entries
         return entries.withColumns({name: F.lit(text) for name, text in labels.items()}).to(schema)
 
     return reduce(DataFrame.union, map(rows, views), one_row.limit(0).to(schema))
+
+
+def _try(spark: SparkSession, name: str, sql_text: str) -> View:
+    """The text is tried under a name of its own, so that a bad one leaves the old view in place."""
+
+    def unusable(status: str, error: Exception) -> View:
+        log.warning("playlist %r is unusable: %s", name, root_message(error))
+        return View(name, sql_text, status, error=root_message(error))
+
+    trial = f"trial_{unique_name()}"
+    try:
+        define_playlist(spark, trial, sql_text)
+        try:
+            entries = measured(read_playlist(spark, trial))
+        except NotAPlaylist as error:
+            # A query that also fails when it is run is invalid.
+            read_view(spark, trial).write.format("noop").mode("append").save()
+            return unusable("missing_column", error)
+        offer_playlist(read_view(spark, trial), name)
+    except (OutOfBounds, *SPARK_ERRORS) as error:
+        if is_cluster_failure(error):
+            raise
+        return unusable("invalid", error)
+    finally:
+        drop_playlist(spark, trial)
+    if entries.isEmpty():
+        return View(name, sql_text, "empty")
+    return View(name, sql_text, "ok", entries)

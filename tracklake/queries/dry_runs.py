@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklake.model import Tables
 from tracklake.operators import charts
+from tracklake.operators.ids import unused_by
 from tracklake.operators.importing import catalogue, matching
 from tracklake.operators.importing.contests import settle_contests
 from tracklake.operators.importing.merge import merge_snapshots
@@ -29,7 +30,8 @@ from tracklake.sources.tables import read_tables
 
 def _admit(stored: Tables, scratch: Scratch, order: ImportOrder = ImportOrder.NEWEST) -> Admission:
     delivery = Delivery.of_rows(stored["snapshot_tracks"])
-    return Admission(delivery, import_marks(stored.staged_tracks), order, scratch, CLOCK)
+    marks = import_marks(stored.staged_tracks)
+    return Admission(delivery, marks, unused_by(stored), order, scratch, CLOCK)
 
 
 def snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tracklake.queries.export_sql import ILLEGAL_SQL, for_every_library_sql, m3u
 from tracklake.queries.import_sql import imported_sql
 from tracklake.queries.playlists import middle_played_sql, most_played_sql
 from tracklake.queries.workspace import RULES, working_copy
-from tracklake.sources.scratch import new_folder
+from tracklake.sources.scratch import Scratch, new_folder
 from tracklake.sources.tables import read_table, read_tables
 
 
@@ -36,6 +36,7 @@ def _export_requested(
     out_dir: str | None,
     options: XmlOptions = DEFAULT_XML_OPTIONS,
     only_format: str | None = None,
+    keep_in: Scratch | None = None,
 ) -> Export:
     tables = read_tables(spark, data_dir)
     return export_requests(
@@ -45,6 +46,7 @@ def _export_requested(
         _folder(spark, out_dir),
         options,
         only_format,
+        keep_in,
     )
 
 
@@ -69,23 +71,27 @@ WITH rendered AS (
     SELECT request_id, '.m3u8' AS ending, entries
     FROM ({_M3U_REQUESTS_SQL}) WHERE document IS NOT NULL
     UNION ALL
-    SELECT request_id, '.xml', entries FROM ({_XML_REQUESTS_SQL}) WHERE renders)
+    SELECT request_id, '.xml', entries FROM ({_XML_REQUESTS_SQL}) WHERE renders),
+on_a_local_disk AS (
+    SELECT request_id, ending, entries,
+           replace(replace(replace(playlist_name, '%', '%25'), '/', '%2F'), '\', '%5C') || ending
+               AS file_name
+    FROM export_requests JOIN rendered USING (request_id)
+    WHERE strlen(file_name) <= 255 AND NOT contains(file_name, chr(0)))
 SELECT request_id, library_id, coalesce(file_format, 'M3U') AS file_format,
        CASE WHEN file_format NOT IN ('M3U', 'XML') THEN 'unsupported_format'
             WHEN ending IS NULL THEN 'failed'
             WHEN request_id < max(request_id) OVER (PARTITION BY library_id, playlist_name, ending)
             THEN 'superseded'
             ELSE 'written' END AS status,
-       replace(replace(replace(playlist_name, '%', '%25'), '/', '%2F'), '\', '%5C') || ending
-           AS file_name,
-       entries
-FROM export_requests LEFT JOIN rendered USING (request_id)
+       file_name, entries
+FROM export_requests LEFT JOIN on_a_local_disk USING (request_id)
 """
 
 
 def export_m3u(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the playlists requested as M3U, and return each with its text."""
-    export = _export_requested(spark, data_dir, out_dir, only_format="M3U")
+    export = _export_requested(spark, data_dir, out_dir, only_format="M3U", keep_in=Scratch(spark))
     return export.documents().select(
         "request_id", "library_id", "playlist_name", "entries", "document"
     )
@@ -103,7 +109,7 @@ def export_xml(
     options: XmlOptions = DEFAULT_XML_OPTIONS,
 ) -> DataFrame:
     """Write the playlists requested as XML, and return each with its text."""
-    export = _export_requested(spark, data_dir, out_dir, options, only_format="XML")
+    export = _export_requested(spark, data_dir, out_dir, options, "XML", Scratch(spark))
     return export.documents().select(
         "request_id", "library_id", "playlist_name", "entries", "track_ids", "document"
     )
@@ -120,7 +126,7 @@ def export_default_playlist(
     """From play history to file: each library's 2019 chart as the M3U playlist ``Top 2019``."""
     yearly_chart(spark, data_dir, 2019)
     tables, folder = read_tables(spark, data_dir), _folder(spark, out_dir)
-    export = export_view(tables, "year_2019", "Top 2019", folder)
+    export = export_view(tables, "year_2019", "Top 2019", folder, keep_in=Scratch(spark))
     return export.documents().select(
         "library_id", "playlist_name", "charted", "entries", "document"
     )
@@ -139,7 +145,7 @@ def export_monthly_chart_xml(
     """From play history to file: each library's chart as the XML playlist ``January 2019``."""
     monthly_chart(spark, data_dir, 2019, 1)
     tables, folder = read_tables(spark, data_dir), _folder(spark, out_dir)
-    export = export_view(tables, "jan_2019", "January 2019", folder, "XML")
+    export = export_view(tables, "jan_2019", "January 2019", folder, "XML", keep_in=Scratch(spark))
     return export.documents().select(
         "library_id", "playlist_name", "charted", "entries", "track_ids", "document"
     )
@@ -166,7 +172,8 @@ def export_user_playlists(
 def scheduled_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One whole cycle: import the newest snapshots, then export the seven standing playlists."""
     delivery = Delivery.of_rows(read_table(spark, data_dir, "snapshot_tracks"))
-    _, export = run_cycle(working_copy(spark, data_dir), delivery, _folder(spark, out_dir), RULES)
+    warehouse, folder = working_copy(spark, data_dir), _folder(spark, out_dir)
+    _, export = run_cycle(warehouse, delivery, folder, RULES, keep_in=Scratch(spark))
     return export.documents().select(
         "library_id", "playlist_name", "charted", "entries", "document"
     )

@@ -38,11 +38,8 @@ def catalogue_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A working copy for jobs that only add artists and albums: of staging, just the times."""
     warehouse = new_warehouse(spark, table_path(data_dir, "track"))
     stored = read_tables(spark, data_dir)
-    log = import_marks(stored.staged_tracks).selectExpr(
-        "library_id", "mark AS snapshot_at", "'imported' AS status"
-    )
     tables = {name: stored[name] for name in ("artist", "album", "track")}
-    warehouse.start_from(tables | {"import_log": log})
+    warehouse.start_from(tables | {"import_marks": import_marks(stored.staged_tracks)})
     return warehouse
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,6 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     All of them have ended by the time this returns or raises.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]

@@ -10,7 +10,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import compute, fs
@@ -26,13 +26,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLDER_PREFIX = "library_id="
 
-_MAX_NAME_BYTES = 255
+# The longest file name on a local disk, and the longest whole path in the common object stores.
+_MAX_LOCAL_NAME_BYTES = 255
+_MAX_OBJECT_KEY_BYTES = 1024
+
 _LISTED = "folder string, file_name string, size bigint, modified_micros bigint"
 _FILES_PER_BATCH = 10_000
 
 
-def list_library_files(spark: SparkSession, root: str, endings: Sequence[str]) -> DataFrame:
-    """The files with one of ``endings`` that lie directly in a library's folder.
+def list_library_files(
+    spark: SparkSession, root: str, endings: Sequence[str], folders: DataFrame | None = None
+) -> DataFrame:
+    """The files with one of ``endings`` directly in any library's folder, or in the ``folders``.
 
     Each has its ``library_id``, ``folder``, ``file_name``, ``size`` and ``modified_micros``.
     """
@@ -59,10 +64,12 @@ def list_library_files(spark: SparkSession, root: str, endings: Sequence[str]) -
             if entry.is_file and entry.base_name.endswith(endings)
         )
 
+    if folders is None:
+        folders = spark.range(1, numPartitions=1).mapInArrow(list_folders, "folder string")
     return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_folders, "folder string")
+        folders.select("folder")
         .repartition(shuffle_partitions(spark), "folder")
+        .distinct()
         .mapInArrow(list_files, _LISTED)
         .withColumn("library_id", folder_library(F.col("folder")))
     )
@@ -119,9 +126,21 @@ def library_folder() -> Column:
     return F.expr(f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'))")
 
 
-def is_storable_name(name: Column) -> Column:
-    """Whether file systems take ``name`` for a file or folder."""
-    return (F.octet_length(name) <= _MAX_NAME_BYTES) & ~name.contains("\0")
+def can_hold(spark: SparkSession, root: str) -> Column:
+    """Whether the store of ``root`` can hold a file called ``file_name`` in a library's folder."""
+    target = urlsplit(quote(Folder(spark, root).uri, safe=":/@"))
+    folder, name = library_folder(), F.col("file_name")
+    longest = F.greatest(F.octet_length(folder), F.octet_length(name))
+    if target.scheme == "file":
+        fits = longest <= _MAX_LOCAL_NAME_BYTES
+    elif target.scheme in ("hdfs", "viewfs"):
+        hadoop = spark._jsc.hadoopConfiguration()
+        limit = hadoop.getInt("dfs.namenode.fs-limits.max-component-length", _MAX_LOCAL_NAME_BYTES)
+        fits = (F.lit(limit == 0) | (longest <= limit)) & ~name.contains(":")
+    else:
+        key = F.concat_ws("/", F.lit(unquote(target.path).strip("/") or None), folder, name)
+        fits = F.octet_length(key) <= _MAX_OBJECT_KEY_BYTES
+    return fits & ~name.contains("\0")
 
 
 def folder_library(folder: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -26,14 +27,18 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def __iter__(self) -> Iterator[str]:
+        """The names in the folder, in any order, fetched only as they are needed."""
+        if self._files.exists(self._path):
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
     def names(self) -> list[str]:
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(self)
 
     def is_empty(self) -> bool:
-        files, path = self._files, self._path
-        return not (files.exists(path) and files.listStatusIterator(path).hasNext())
+        return not any(self)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
@@ -52,14 +57,18 @@ class Folder:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         if self.holds(name):
             raise FileExistsError(f"{self.uri}/{name}")
-        draft = self._to_path(self._path, f".{unique_name()}.tmp")
-        stream = self._files.create(draft, False)
+        draft = f".{unique_name()}.tmp"
+        self.write_text(draft, text)
+        if not self._files.rename(*(self._to_path(self._path, part) for part in (draft, name))):
+            raise OSError(f"could not create {self.uri}/{name}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write or rewrite a small file in place. A stop in the middle may leave it cut short."""
+        stream = self._files.create(self._to_path(self._path, name), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._to_path(self._path, name)):
-            raise OSError(f"could not create {self.uri}/{name}")
 
 
 class OwnFolder(Folder):

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.session import is_local
 from tracklake.sources.folders import OwnFolder, unique_name
 
+_ENCLOSING_JOB: ContextVar[Scratch | None] = ContextVar("enclosing_job", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,6 +33,8 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is handed back to the caller or read twice."""
+    if _ENCLOSING_JOB.get():
+        return measured(rows)
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -40,7 +47,18 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark then knows its true size before it plans a join, and does not first shuffle the other
     side only to find that this one can be broadcast. Like a checkpoint, the files stay.
     """
-    return Scratch(rows.sparkSession).save(rows)
+    return (_ENCLOSING_JOB.get() or Scratch(rows.sparkSession)).save(rows)
+
+
+@contextmanager
+def leaving_nothing(spark: SparkSession) -> Iterator[Scratch]:
+    """The scratch folder of a job that hands back no plan. Even its checkpoints go there."""
+    with Scratch(spark) as scratch:
+        token = _ENCLOSING_JOB.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _ENCLOSING_JOB.reset(token)
 
 
 class Scratch:

@@ -4,8 +4,8 @@ Parquet tables have no ``UPDATE`` and no transactions. So a table whose rows get
 partitioned by a hash bucket of ``library_id``, and a commit goes in two steps:
 
 1. Everything to be written, including the untouched libraries of touched buckets, is saved under
-   ``_pending``, and a note in ``_commits`` says where it is.
-2. It is inserted into the tables, and the note is marked as done.
+   ``_pending``, and then a note beside it says that it is complete.
+2. It is inserted into the tables, and the commit is marked as done in ``_commits``.
 
 A job that stops in step 1 has changed nothing. Step 2 can be repeated, and the next job that writes
 starts by doing so. The first commit has no rows to endanger, so it writes straight to the tables;
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.session import in_parallel
-from tracklake.sources.folders import Folder, OwnFolder, unique_name
+from tracklake.sources.folders import Folder, OwnFolder
 
 BUCKET = "library_bucket"
 BY_LIBRARY = (BUCKET, "pmod(xxhash64(library_id), {buckets})")
@@ -36,6 +36,7 @@ DEFAULT_BUCKETS = 64
 _MAX_BUCKETS = 4096
 _BYTES_PER_BUCKET = 1 << 30
 _LAYOUT = "_layout.json"
+_NOTE = "_note.json"
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,14 @@ class Write:
     """Rows to add to a table; columns that the table lacks are left out.
 
     Stored rows that match a row of ``replacing`` in all its columns are dropped. Those columns must
-    include ``library_id``, and the table must be partitioned ``BY_LIBRARY``.
+    include ``library_id``, and the table must be partitioned ``BY_LIBRARY``. A caller that knows
+    all the ``buckets`` that the write touches saves some jobs by naming them.
     """
 
     table: str
     rows: DataFrame
     replacing: DataFrame | None = None
+    buckets: list[int] | None = None
 
 
 AddWrites = Callable[..., None]
@@ -92,6 +95,7 @@ class TableStore:
         self.location = self._folder.uri
         self.buckets = self._claim_folder(buckets)
         self._commits = Folder(spark, f"{self.location}/_commits")
+        self._pending = Folder(spark, f"{self.location}/_pending")
         self._known_in_use = False
         self._initial: dict[str, DataFrame] = {}
         in_parallel(spark, *(partial(self._create_table, spec) for spec in tables))
@@ -104,18 +108,23 @@ class TableStore:
             return self._shaped(name, self._initial[name])
         return self.spark.table(self._table(name)).limit(0)
 
+    def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """The rows in ``buckets``. A table that is not stored by bucket gives all its rows."""
+        stored = self.read(name)
+        if self._is_new or self._specs[name].partition != BY_LIBRARY:
+            return stored
+        return stored.where(F.col(BUCKET).isin(*buckets))
+
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, reading only the buckets of its libraries."""
-        stored = self.read(name)
-        if not self._is_new:
-            stored = stored.where(F.col(BUCKET).isin(self._buckets_of(keys)))
+        stored = self.read_buckets(name, self.buckets_of(keys))
         return lookup(stored, keys, keys.columns, "left_semi")
 
-    def add_text_columns(self, name: str, columns: Sequence[str]) -> None:
-        """Widen a table, and note that for a later session that has to declare it again."""
-        if columns:
-            self._column_notes(name).create_text(f"{unique_name()}.json", json.dumps(list(columns)))
-            self.spark.sql(f"ALTER TABLE {self._table(name)} ADD COLUMNS ({_text_ddl(columns)})")
+    def buckets_of(self, libraries: DataFrame) -> list[int]:
+        if self.buckets == 1:
+            return [0]
+        numbers = libraries.selectExpr(self._partition_sql(BY_LIBRARY)).distinct()
+        return [number for (number,) in numbers.collect()]
 
     def start_from(self, tables: Mapping[str, DataFrame]) -> None:
         """Give a new store the rows of ``tables``, to be written once, with its first commit."""
@@ -147,8 +156,8 @@ class TableStore:
 
     def finish_interrupted(self) -> None:
         """Complete a commit that stopped half-way. A writer calls this before it reads."""
-        for label in self._unfinished():
-            self._apply(label, json.loads(self._commits.read_text(f"{label}.json")), again=True)
+        for note in self._unfinished():
+            self._apply(note, again=True)
 
     def write_table(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         """Append ``rows``, or let them replace the partitions in which they have any."""
@@ -158,13 +167,14 @@ class TableStore:
     def _is_new(self) -> bool:
         """Looked up until it is false, as another job may have made the first commit meanwhile."""
         if not self._known_in_use:
-            self._known_in_use = any(name.endswith(".done") for name in self._commits.names())
+            self._known_in_use = any(name.endswith(".done") for name in self._commits)
         return not self._known_in_use
 
-    def _unfinished(self) -> list[str]:
-        names = set(self._commits.names())
-        noted = [name.removesuffix(".json") for name in sorted(names) if name.endswith(".json")]
-        return [label for label in noted if f"{label}.done" not in names]
+    def _unfinished(self) -> list[dict]:
+        """The notes of commits that are not done. Only stopped jobs leave anything to look at."""
+        paths = (f"{folder}/{_NOTE}" for folder in self._pending.names())
+        notes = map(json.loads, map(self._pending.read_text, filter(self._pending.holds, paths)))
+        return [note for note in notes if not self.is_committed(note["label"])]
 
     @contextmanager
     def _first_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
@@ -191,7 +201,7 @@ class TableStore:
 
     @contextmanager
     def _later_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
-        pending = OwnFolder(self.spark, f"{self.location}/_pending", "commit")
+        pending = OwnFolder(self.spark, self._pending.uri, "commit")
         touched: dict[str, list[int] | None] = {}
 
         def save(write: Write) -> None:
@@ -199,11 +209,11 @@ class TableStore:
             if write.replacing is None:
                 touched[name], rows = None, self._shaped(name, write.rows)
             else:
-                touched[name] = self._buckets_of(write.replacing)
-                rows = self._merged(write, self.read(name).where(F.col(BUCKET).isin(touched[name])))
-            self._clustered(name, rows).write.parquet(
-                f"{pending.uri}/{name}", partitionBy=partition and partition[0]
-            )
+                touched[name] = write.buckets or self.buckets_of(write.replacing)
+                rows = self._merged(write, self.read_buckets(name, touched[name]))
+            if len(write.buckets or ()) != 1:
+                rows = self._clustered(name, rows)
+            rows.write.parquet(f"{pending.uri}/{name}", partitionBy=partition and partition[0])
 
         def add(*writes: Write) -> None:
             in_parallel(self.spark, *(partial(save, write) for write in writes))
@@ -213,14 +223,14 @@ class TableStore:
         except BaseException:
             pending.remove()
             raise
-        note = {"folder": pending.name, "buckets": touched, "last": last}
-        self._commits.create_text(f"{label}.json", json.dumps(note))
-        self._apply(label, note, again=False)
+        note = {"label": label, "folder": pending.name, "buckets": touched, "last": last}
+        pending.create_text(_NOTE, json.dumps(note))
+        self._apply(note, again=False)
         pending.remove()
 
-    def _apply(self, label: str, note: dict, again: bool) -> None:
+    def _apply(self, note: dict, again: bool) -> None:
         def insert(name: str) -> None:
-            folder = Folder(self.spark, f"{self.location}/_pending/{note['folder']}/{name}")
+            folder = Folder(self.spark, f"{self._pending.uri}/{note['folder']}/{name}")
             rows = self.spark.read.schema(self.read(name).schema).parquet(folder.uri)
             buckets = note["buckets"][name]
             if buckets is not None:
@@ -230,13 +240,13 @@ class TableStore:
             elif again:
                 self._absorb_leftovers(name)
                 self.write_table(name, rows.subtract(self.read(name)), overwrite=False)
-            else:
+            elif not self._specs[name].partition or any("=" in entry for entry in folder):
                 self.write_table(name, rows, overwrite=False)
 
         names = note["buckets"].keys()
         for group in (names - {note["last"]}, names & {note["last"]}):
             in_parallel(self.spark, *(partial(insert, name) for name in group))
-        self._commits.create_text(f"{label}.done", "")
+        self._commits.create_text(f"{note['label']}.done", "")
 
     def _merged(self, write: Write, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows as the write leaves them."""
@@ -255,7 +265,7 @@ class TableStore:
             self.spark.catalog.recoverPartitions(table)
 
     def _empty(self, name: str, partitions: Iterable[str] | None = None) -> None:
-        """Overwrite a table, or its ``partitions`` such as ``play_year=2019``, with no rows."""
+        """Overwrite a table, or its ``partitions`` such as ``library_bucket=7``, with no rows."""
         table = self._table(name)
         stored = self.spark.table(table)
         if self._specs[name].partition is None:
@@ -284,10 +294,9 @@ class TableStore:
         return rows.to(self.spark.table(self._table(name)).schema)
 
     def _clustered(self, name: str, rows: DataFrame) -> DataFrame:
-        """Gather each bucket's rows into few files; unlike a repartition this splits a hot one."""
-        if self._specs[name].partition != BY_LIBRARY or self.buckets == 1:
-            return rows
-        return rows.hint("rebalance", BUCKET)
+        """Gather each partition's rows into few files; unlike a repartition this splits a hot one."""
+        partition = self._specs[name].partition
+        return rows.hint("rebalance", partition[0]) if partition and self.buckets > 1 else rows
 
     def _partition_sql(self, partition: tuple[str, str]) -> str:
         return f"cast({partition[1].format(buckets=self.buckets)} AS int)"
@@ -310,6 +319,7 @@ class TableStore:
 
     def _claim_folder(self, buckets: int) -> int:
         """Mark the folder as a store's, unless the names are taken, and return its bucket count."""
+        partitions = {name: list(spec.partition or ()) for name, spec in self._specs.items()}
         if not self._folder.holds(_LAYOUT):
             taken = [
                 name
@@ -318,36 +328,27 @@ class TableStore:
             ]
             if taken:
                 raise ValueError(f"schema {self.schema} already has other tables named {taken}")
-            self._folder.create_text(_LAYOUT, json.dumps({"buckets": buckets}))
-        return json.loads(self._folder.read_text(_LAYOUT))["buckets"]
+            layout = {"buckets": buckets, "partitions": partitions}
+            self._folder.create_text(_LAYOUT, json.dumps(layout))
+        layout = json.loads(self._folder.read_text(_LAYOUT))
+        if layout.get("partitions") != partitions:
+            raise ValueError(f"{self.location} holds other tables, or partitions them otherwise")
+        return layout["buckets"]
 
     def _create_table(self, spec: TableSpec) -> None:
         table, path = self._table(spec.name), f"{self.location}/{spec.name}"
         if self.spark.catalog.tableExists(table):
             return
         Folder(self.spark, path).create()
-        columns = ", ".join(filter(None, [spec.columns, _text_ddl(self._added_columns(spec.name))]))
         partitioned = f"PARTITIONED BY ({spec.partition[0]} int)" if spec.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"CREATE TABLE {table} ({spec.columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
             f"LOCATION {_text_literal(path)}"
         )
         if spec.partition and self._has_files(spec.name):
             self.spark.catalog.recoverPartitions(table)
 
-    def _column_notes(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.location}/_columns/{name}")
-
-    def _added_columns(self, name: str) -> Iterable[str]:
-        notes = self._column_notes(name)
-        texts = [notes.read_text(note) for note in notes.names() if note.endswith(".json")]
-        return dict.fromkeys(column for text in texts for column in json.loads(text))
-
-
-def _text_ddl(columns: Iterable[str]) -> str:
-    return ", ".join(f"{_quoted(column)} string" for column in columns)
-
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Mapping
+from threading import Lock
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tracklake.functions.periods import PLAY_PERIOD, PLAY_PERIOD_SQL
 from tracklake.model import (
-    KNOWN_COLUMNS,
+    ID_HOLDERS,
     NORMALISED_TABLES,
     OTHER_TAGS,
     SCHEMAS,
     TRACK_BOOKKEEPING,
     Tables,
 )
+from tracklake.operators.ids import FreeIds, Numbered, free_ids
 from tracklake.operators.importing.snapshots import Delivery, import_marks
-from tracklake.operators.staging import further_columns, widen
+from tracklake.operators.staging import widen
+from tracklake.sources.saved_views import SavedViews
 from tracklake.sources.store import (
     BUCKET,
     BY_LIBRARY,
@@ -26,24 +33,18 @@ from tracklake.sources.store import (
 
 DATA_TABLES = (*NORMALISED_TABLES, "staged_tracks")
 
-# Senders choose their keys, so their number has no bound, but a table's width must have one.
-MAX_FURTHER_COLUMNS = 1000
-
-_FIXED_STAGING_COLUMNS = {"library_id", "snapshot_at", *KNOWN_COLUMNS, "other_tags", BUCKET}
 _RUN_SNAPSHOT = "run_id string, library_id string, snapshot_at timestamp_ntz, file_id bigint"
+_ISSUE = "track_key string, persistent_id string, rule string"
 
 _TABLES = (
-    TableSpec("artist", SCHEMAS["artist"]),
-    TableSpec("album", SCHEMAS["album"]),
+    TableSpec("artist", SCHEMAS["artist"], BY_LIBRARY),
+    TableSpec("album", SCHEMAS["album"], BY_LIBRARY),
     TableSpec("track", f"{SCHEMAS['track']}, {TRACK_BOOKKEEPING}", BY_LIBRARY),
-    TableSpec(
-        "play", f"{SCHEMAS['play']}, seen_at timestamp_ntz", ("play_year", "year(played_at)")
-    ),
+    TableSpec("play", f"{SCHEMAS['play']}, seen_at timestamp_ntz", (PLAY_PERIOD, PLAY_PERIOD_SQL)),
     TableSpec("staged_tracks", f"{SCHEMAS['staged_tracks']}, {OTHER_TAGS}", BY_LIBRARY),
-    TableSpec("import_log", f"{_RUN_SNAPSHOT}, status string, problem string"),
-    TableSpec(
-        "import_issues", f"{_RUN_SNAPSHOT}, track_key string, persistent_id string, rule string"
-    ),
+    TableSpec("import_marks", "library_id string, mark timestamp_ntz", BY_LIBRARY),
+    TableSpec("import_log", f"{_RUN_SNAPSHOT}, status string, problem string", BY_LIBRARY),
+    TableSpec("import_issues", f"{_RUN_SNAPSHOT}, {_ISSUE}", BY_LIBRARY),
 )
 
 
@@ -51,8 +52,9 @@ class Warehouse(TableStore):
     """Opens the warehouse in ``schema``, creating what is absent.
 
     ``track.first_seen_at`` and ``play.seen_at`` name the snapshot that added the row.
+    ``import_marks`` has each library's last imported snapshot time, even if that held no music.
     ``import_log`` has the status of each snapshot that a run looked at, and ``import_issues`` the
-    rows that made one invalid or were dropped from it.
+    rows that made one invalid or were dropped from it. ``views`` are the users' saved playlists.
     """
 
     def __init__(
@@ -63,44 +65,76 @@ class Warehouse(TableStore):
         buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, schema, _TABLES, location, buckets)
+        self.views = SavedViews(spark, f"{self.location}/_views")
+        self._id_locks = {column: Lock() for column in ID_HOLDERS}
+
+    def tables(self, buckets: Collection[int] | None = None) -> Tables:
+        """The tables as they are now, whole or in some ``buckets``. Ask again after an import."""
+
+        def load(name: str) -> DataFrame:
+            if name == "view_definitions":
+                return self.views.definitions()
+            stored = self.read(name) if buckets is None else self.read_buckets(name, buckets)
+            return stored.drop(BUCKET)
 
-    def tables(self) -> Tables:
-        """The tables as they are now. Ask again after an import."""
-        return Tables(self.read)
+        return Tables(load)
+
+    def staging(self, libraries: DataFrame | None = None) -> DataFrame:
+        """The staged tracks of ``libraries``, or of all, with a text column for each of their keys.
+
+        Senders choose their keys, so the stored table holds the further ones as a list. That way
+        one library's thousand keys widen nobody else's rows.
+        """
+        if libraries is None:
+            staged = self.read("staged_tracks")
+        else:
+            staged = self.read_matching("staged_tracks", libraries.select("library_id"))
+        return widen(staged.drop(BUCKET))
+
+    def start_from(self, tables: Mapping[str, DataFrame]) -> None:
+        """Staged rows bring their libraries' marks with them."""
+        if "staged_tracks" in tables:
+            tables = {"import_marks": import_marks(tables["staged_tracks"]), **tables}
+        super().start_from(tables)
 
     def adopt(self, stored: Tables) -> None:
         """Start a new warehouse from a copy of existing tables, keeping all their ids."""
         self.load({name: stored[name] for name in DATA_TABLES})
+        for column in ID_HOLDERS:
+            self._note_free_ids(self._free_ids(column))
 
-    def marks(self) -> DataFrame:
-        """Each library's last imported snapshot time, even if that snapshot held no music."""
-        logged = self.read("import_log").where("status = 'imported'")
-        columns = ("library_id", "snapshot_at")
-        staged = self.read("staged_tracks")
-        return import_marks(staged.select(*columns).union(logged.select(*columns)))
-
-    def staging_write(self, delivery: Delivery, snapshots: DataFrame) -> Write:
-        """The write that makes one delivered snapshot per library that library's staging.
+    def reserve_ids(self, column: str, numbered: Numbered) -> str:
+        """Set unused ids aside, and return the SQL that turns each ``serial`` into one.
 
-        Each further key of the rows gets a text column. A key that cannot, because the table is
-        full or the name is taken, stays in ``other_tags``.
+        The range that is left is noted before any row is written, so that later imports need not
+        look through the tables for it. A stopped import only wastes its ids.
         """
-        rows = delivery.music_of(snapshots)
-        self._add_staging_columns(rows)
-        further = [c for c in self.read("staged_tracks").columns if c not in _FIXED_STAGING_COLUMNS]
-        staged = widen(rows.distinct() if delivery.may_repeat_rows else rows, further)
-        return Write("staged_tracks", staged, replacing=snapshots.select("library_id"))
-
-    def _add_staging_columns(self, rows: DataFrame) -> None:
-        columns = self.read("staged_tracks").columns
-        unseen = (
-            further_columns(rows)
-            .where(~F.col("column_name").isin("", *columns))
-            .orderBy(F.desc("count"), "column_name")
-            .limit(MAX_FURTHER_COLUMNS - len(columns) + len(_FIXED_STAGING_COLUMNS))
-        )
-        # Spark takes names that differ only in case for one column, and expands "${" in DDL.
-        taken = {name.upper() for name in columns}
-        usable = {name.upper(): name for name, _ in reversed(unseen.collect()) if "${" not in name}
-        added = sorted(name for folded, name in usable.items() if folded not in taken)
-        self.add_text_columns("staged_tracks", added)
+        with self._id_locks[column]:
+            free = self._free_ids(column)
+            sql = free.sql_for(numbered)
+            self._note_free_ids(free._replace(first=free.first + numbered.span))
+        return sql
+
+    def staging_writes(
+        self, delivery: Delivery, snapshots: DataFrame, buckets: list[int] | None = None
+    ) -> list[Write]:
+        """The writes that make one delivered snapshot per library its staging and its mark."""
+        rows, libraries = delivery.music_of(snapshots), snapshots.select("library_id")
+        staged = rows.distinct() if delivery.may_repeat_rows else rows
+        marks = snapshots.selectExpr("library_id", "snapshot_at AS mark")
+        return [
+            Write("staged_tracks", staged, libraries, buckets),
+            Write("import_marks", marks, libraries, buckets),
+        ]
+
+    def _free_ids(self, column: str) -> FreeIds:
+        """The noted range. If the note is missing or was cut short, the tables tell."""
+        try:
+            return FreeIds(*json.loads(self._folder.read_text(f"_free_ids/{column}.json")))
+        except (Py4JJavaError, json.JSONDecodeError):
+            return free_ids(column, [self.read(name) for name in ID_HOLDERS[column]])
+
+    def _note_free_ids(self, free: FreeIds) -> None:
+        # Until its first commit a warehouse may yet start from other tables, with other ids.
+        if not self._is_new:
+            self._folder.write_text(f"_free_ids/{free.column}.json", json.dumps(free))
