@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,37 +43,35 @@ UNIQUE_KEYS = {
 
 _REQUIRED_TAGS = ("name", "total_time", "persistent_id")
 
+# For each rule's name, the condition that breaks it and the value to report.
+Rules = dict[str, tuple[Column, Column]]
+
 
 def column_breaches(tables: Tables) -> DataFrame:
     """Missing required values, unreadable text and over-long ids, with the ``bad_value``."""
-
-    def long_id(column: str) -> dict[str, tuple[Column, Column]]:
-        return {"long_id": (F.expr(f"char_length({column}) > {MAX_ID_LENGTH}"), F.col(column))}
-
     staging_rules = {
         **{f"null_{tag}": (F.isnull(tag), F.col(tag)) for tag in _REQUIRED_TAGS},
         **{f"malformed_{tag}": (is_malformed(tag), F.col(tag)) for tag in TYPED_TAGS},
-        **long_id("persistent_id"),
+        **_long_id("persistent_id"),
     }
     return _union(
         [
             _row_breaches(tables, "staged_tracks", staging_rules),
-            _row_breaches(tables, "track", long_id("itunes_id")),
+            _row_breaches(tables, "track", _long_id("itunes_id")),
         ]
     )
 
 
 def range_breaches(tables: Tables, clock: datetime | None = None) -> DataFrame:
     """Release years out of range, negative counts and dates added after ``clock``."""
-    years = f"release_year NOT BETWEEN {EARLIEST_RELEASE_YEAR} AND {LATEST_RELEASE_YEAR}"
-    album_rules = {"release_year": (F.expr(years), F.expr("string(release_year)"))}
-    track_rules = {
-        "play_count": (F.expr("play_count < 0"), F.expr("string(play_count)")),
-        "date_added": (F.col("date_added") > time_literal(clock), time_text("date_added")),
-    }
-    return _union(
-        [_row_breaches(tables, "album", album_rules), _row_breaches(tables, "track", track_rules)]
-    )
+    rules = _range_rules(clock)
+    return _union(_row_breaches(tables, table, rules[table]) for table in rules)
+
+
+def has_bad_value(table: str, clock: datetime | None = None) -> Column:
+    """Whether a row of ``album`` or ``track`` is a range or column breach on its own."""
+    rules = _range_rules(clock)[table] | (_long_id("itunes_id") if table == "track" else {})
+    return reduce(or_, (broken for broken, _ in rules.values()))
 
 
 def repeated_keys(tables: Tables) -> DataFrame:
@@ -133,8 +132,23 @@ def all_breaches(tables: Tables, clock: datetime | None = None) -> DataFrame:
     )
 
 
-def _row_breaches(tables: Tables, table: str, rules: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """Check all ``rules``, each a condition and the value to report, in one scan."""
+def _long_id(column: str) -> Rules:
+    return {"long_id": (F.expr(f"char_length({column}) > {MAX_ID_LENGTH}"), F.col(column))}
+
+
+def _range_rules(clock: datetime | None) -> dict[str, Rules]:
+    years = f"release_year NOT BETWEEN {EARLIEST_RELEASE_YEAR} AND {LATEST_RELEASE_YEAR}"
+    return {
+        "album": {"release_year": (F.expr(years), F.expr("string(release_year)"))},
+        "track": {
+            "play_count": (F.expr("play_count < 0"), F.expr("string(play_count)")),
+            "date_added": (F.col("date_added") > time_literal(clock), time_text("date_added")),
+        },
+    }
+
+
+def _row_breaches(tables: Tables, table: str, rules: Rules) -> DataFrame:
+    """Check all ``rules`` in one scan."""
     found = [
         F.when(broken, F.struct(F.expr(f"'{rule}' AS rule"), value.alias("bad_value")))
         for rule, (broken, value) in rules.items()

@@ -1,4 +1,4 @@
-"""Audits of the stored tables."""
+"""Audits of the stored tables, and their repair."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators import quality
+from tracklake.plans.repair import repair_into
 from tracklake.queries.staging import integer_sql, time_sql
-from tracklake.queries.workspace import CLOCK
-from tracklake.sources.tables import read_tables
+from tracklake.queries.workspace import CLOCK, new_warehouse
+from tracklake.sources.tables import read_tables, table_path
 
 
 def _breaches_sql(detail: str, rules: list[tuple[str, str, str, str]]) -> str:
@@ -122,3 +123,40 @@ CHECK_RANGES_SQL = _breaches_sql(
         ),
     ],
 )
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Copy the tables to a sound warehouse, and return each row that was set aside or changed."""
+    target = new_warehouse(spark, table_path(data_dir, "track"))
+    return repair_into(target, read_tables(spark, data_dir), clock).actions
+
+
+REPAIR_WAREHOUSE_SQL = """
+WITH albums AS (
+    SELECT *, CASE WHEN release_year NOT BETWEEN 1900 AND 2050 THEN 'bad_value'
+                   WHEN artist_name IS NULL THEN 'orphan' END AS action
+    FROM album LEFT JOIN artist USING (library_id, artist_id)),
+checked AS (
+    SELECT *, CASE WHEN play_count < 0 OR date_added > TIMESTAMP '2019-06-01'
+                        OR length(itunes_id) > 16 THEN 'bad_value'
+                   WHEN album_name IS NULL THEN 'orphan' END AS set_aside
+    FROM track LEFT JOIN (FROM albums WHERE action IS NULL)
+        USING (library_id, album_id, artist_id)),
+tracks AS (
+    SELECT library_id, track_id, first(track_id) OVER (
+               PARTITION BY library_id, track_name, album_name, artist_name, track_number
+               ORDER BY play_count DESC, itunes_id, track_id) AS heir
+    FROM checked WHERE set_aside IS NULL),
+plays AS (
+    SELECT *, min(play_id) OVER (PARTITION BY library_id, heir, played_at) AS first_id
+    FROM play LEFT JOIN tracks USING (library_id, track_id) WHERE track_id IS NOT NULL)
+SELECT 'album' AS table_name, album_id AS row_id, library_id, action, NULL::BIGINT AS kept_id
+FROM albums WHERE action IS NOT NULL
+UNION ALL SELECT 'track', track_id, library_id, set_aside, NULL FROM checked WHERE set_aside NOTNULL
+UNION ALL SELECT 'track', track_id, library_id, 'merged', heir FROM tracks WHERE heir <> track_id
+UNION ALL SELECT 'play', play_id, library_id, 'orphan', NULL FROM plays WHERE heir IS NULL
+UNION ALL SELECT 'play', play_id, library_id, 'merged', first_id
+FROM plays WHERE heir IS NOT NULL AND play_id > first_id
+UNION ALL SELECT 'play', play_id, library_id, 'moved', heir
+FROM plays WHERE heir <> track_id AND play_id = first_id
+"""
