@@ -21,13 +21,20 @@ def test_from_library_files_to_playlist_files(spark, tmp_path):
         return main([job, *flags])
 
     out = tmp_path / "out"
-    assert run("refresh", inbox=tmp_path / "inbox", order="by-time", out=out) == 0
+    assert run("save-view", view="mine", sql_file=tmp_path / "all.sql") == 0
+    assert run("save-view", view="mine", sql_file=folder / "day 1.xml") == 1
+    inbox = tmp_path / "inbox"
+    assert run("refresh", inbox=inbox, order="by-time", out=out, playlist="My=Mix=mine") == 0
+    spark.catalog.dropTempView("mine")
+    assert run("export", view="mine", name="By name", out=out) == 0
     assert run("export", view="jan_2019", name="Winter", out=out) == 0
     assert run("export", view="all", sql_file=tmp_path / "all.sql", format="XML", out=out) == 0
     assert run("audit", out=tmp_path / "audit") == 0
+    assert run("repair", to_schema=f"test_{unique_name()}", to_location=tmp_path / "sound") == 0
 
     files = {path.name: path.read_bytes() for path in (out / "library_id=me").iterdir()}
-    assert len(files) == 9
+    assert len(files) == 11
+    assert files["My=Mix.m3u8"] == files["By name.m3u8"] == files["January 2019.m3u8"]
     assert files["January 2019.m3u8"] == b"#EXTM3U\n#EXTINF:1,Song - Ana\n/a.mp3\n"
     assert files["Winter.m3u8"] == files["January 2019.m3u8"]
     assert files["February 2019.m3u8"] == b"#EXTM3U\n"

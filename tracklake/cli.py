@@ -14,9 +14,11 @@ from tracklake.model import SCHEMAS
 from tracklake.operators.documents import DEFAULT_FORMAT, FILE_ENDINGS
 from tracklake.operators.importing.snapshots import ImportOrder
 from tracklake.operators.quality import all_breaches
-from tracklake.plans.exports import Export, export_view
+from tracklake.plans.exports import Export, export_view, offer_saved_view
 from tracklake.plans.imports import ImportRules, import_inbox, import_rows
-from tracklake.plans.refresh import DEFAULT_PLAYLISTS, StandingPlaylists, refresh_playlists
+from tracklake.plans.refresh import PlaylistList, StandingPlaylists, refresh_playlists
+from tracklake.plans.repair import repair_into
+from tracklake.plans.user_playlists import save_playlists
 from tracklake.session import build_session
 from tracklake.sources.database import Database
 from tracklake.sources.store import DEFAULT_BUCKETS
@@ -44,24 +46,37 @@ def run_import(warehouse: Warehouse, args: Namespace) -> None:
     run.snapshots().groupBy("status").count().orderBy("status").show()
 
 
+def save_view(warehouse: Warehouse, args: Namespace) -> int:
+    """Check a playlist's SQL and keep it with the warehouse. Exit with 1 if it is refused."""
+    definition = [(args.view, args.sql_file.read_text(encoding="utf-8"))]
+    definitions = warehouse.spark.createDataFrame(definition, SCHEMAS["view_definitions"])
+    return 1 if save_playlists(warehouse, definitions) else 0
+
+
+def list_views(warehouse: Warehouse, args: Namespace) -> None:
+    """Print the saved playlist views."""
+    for name, sql_text in warehouse.views.definitions().collect():
+        print(f"-- {name}\n{sql_text}\n")
+
+
 def export(warehouse: Warehouse, args: Namespace) -> None:
-    """Write one playlist for every library: a standing one, a view or a query."""
+    """Write one playlist for every library: a saved or standing one, a view or a query."""
     spark, tables = warehouse.spark, warehouse.tables()
     expose_tables(tables)
     if args.sql_file:
         define_playlist(spark, args.view, args.sql_file.read_text(encoding="utf-8"))
     elif args.url:
         offer_playlist(_database(args).playlist(spark, args.view), args.view)
-    elif args.view in _standing(args).titles():
+    elif not offer_saved_view(tables, args.view) and args.view in _standing(args).titles():
         _standing(args).offer_views(tables)
     options = XmlOptions(None, args.music_folder, args.library_persistent_id, args.literal)
     _show(export_view(tables, args.view, args.name, args.out, args.format, options))
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
-    """Run one whole cycle: an import, and then the standing playlists of every library."""
+    """Run one whole cycle: an import, and then the playlists of every library."""
     run_import(warehouse, args)
-    _show(refresh_playlists(warehouse.tables(), args.out, _standing(args)))
+    _show(refresh_playlists(warehouse.tables(), args.out, _playlists(args)))
 
 
 def watch(warehouse: Warehouse, args: Namespace) -> None:
@@ -69,7 +84,7 @@ def watch(warehouse: Warehouse, args: Namespace) -> None:
     pace = {"files_per_batch": args.files_per_batch, "interval": args.interval}
     if args.out:
         query = start_import_and_refresh(
-            warehouse, args.inbox, args.out, _rules(args), _standing(args), **pace
+            warehouse, args.inbox, args.out, _rules(args), _playlists(args), **pace
         )
     else:
         query = start_import(warehouse, args.inbox, _rules(args), **pace)
@@ -85,6 +100,16 @@ def audit(warehouse: Warehouse, args: Namespace) -> int:
     return 0 if breaches.isEmpty() else 1
 
 
+def repair(warehouse: Warehouse, args: Namespace) -> int:
+    """Copy the warehouse without its bad and repeated rows. Exit with 1 if breaches remain."""
+    target = Warehouse(warehouse.spark, args.to_schema, args.to_location, warehouse.buckets)
+    done = repair_into(target, warehouse.tables(), args.clock, ["staged_tracks", "import_marks"])
+    for name, sql_text in warehouse.views.definitions().collect():
+        target.views.save(name, sql_text)
+    done.actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+    return 0 if done.breaches.isEmpty() else 1
+
+
 def publish(warehouse: Warehouse, args: Namespace) -> None:
     """Copy artist, album, track and play to a relational database."""
     _database(args).publish(warehouse.tables())
@@ -105,10 +130,13 @@ def _parser() -> ArgumentParser:
     for name, job, add_options in (
         ("adopt", adopt, _adopt_options),
         ("import", run_import, _import_options),
+        ("save-view", save_view, _save_view_options),
+        ("views", list_views, lambda _: None),
         ("export", export, _export_options),
         ("refresh", refresh, _refresh_options),
         ("watch", watch, _watch_options),
         ("audit", audit, _audit_options),
+        ("repair", repair, _repair_options),
         ("publish", publish, _database_options),
     ):
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -138,6 +166,11 @@ def _import_options(command: ArgumentParser) -> None:
     _rule_options(command)
 
 
+def _save_view_options(command: ArgumentParser) -> None:
+    command.add_argument("--view", required=True)
+    command.add_argument("--sql-file", required=True, type=Path, help="the query of the view")
+
+
 def _export_options(command: ArgumentParser) -> None:
     command.add_argument("--view", default="year_2019")
     command.add_argument("--name", default="Top 2019", help="title and file name")
@@ -154,7 +187,7 @@ def _export_options(command: ArgumentParser) -> None:
 
 def _refresh_options(command: ArgumentParser) -> None:
     _import_options(command)
-    _playlist_options(command)
+    _cycle_options(command)
 
 
 def _watch_options(command: ArgumentParser) -> None:
@@ -162,7 +195,7 @@ def _watch_options(command: ArgumentParser) -> None:
     command.add_argument("--interval", help="such as '2 hours'; by default, catch up and end")
     command.add_argument("--files-per-batch", type=int)
     _rule_options(command)
-    _playlist_options(command, required=False)
+    _cycle_options(command, required=False)
 
 
 def _audit_options(command: ArgumentParser) -> None:
@@ -170,6 +203,12 @@ def _audit_options(command: ArgumentParser) -> None:
     _clock_option(command)
 
 
+def _repair_options(command: ArgumentParser) -> None:
+    command.add_argument("--to-schema", required=True, help="the new warehouse's Spark schema")
+    command.add_argument("--to-location", help="its folder, if not the catalog's default")
+    _clock_option(command)
+
+
 def _rule_options(command: ArgumentParser) -> None:
     command.add_argument("--literal", action="store_true", help="use the wider existence tests")
     _clock_option(command)
@@ -181,8 +220,16 @@ def _clock_option(command: ArgumentParser) -> None:
 
 def _playlist_options(command: ArgumentParser, required: bool = True) -> None:
     command.add_argument("--out", required=required, help="the folder for playlist files")
-    command.add_argument("--year", type=int, default=DEFAULT_PLAYLISTS.year)
-    command.add_argument("--months", type=int, nargs="*", default=DEFAULT_PLAYLISTS.months)
+    command.add_argument("--year", type=int, default=StandingPlaylists.year)
+    command.add_argument("--months", type=int, nargs="*", default=StandingPlaylists.months)
+
+
+def _cycle_options(command: ArgumentParser, required: bool = True) -> None:
+    _playlist_options(command, required)
+    command.add_argument(
+        "--playlist", action="append", default=[], metavar="NAME=VIEW", help="export a saved view"
+    )
+    command.add_argument("--only-saved", action="store_true", help="leave out the standing ones")
 
 
 def _database_options(command: ArgumentParser, required: bool = True) -> None:
@@ -205,5 +252,11 @@ def _standing(args: Namespace) -> StandingPlaylists:
     return StandingPlaylists(args.year, tuple(args.months))
 
 
+def _playlists(args: Namespace) -> PlaylistList:
+    pairs = (playlist.rpartition("=") for playlist in args.playlist)
+    saved = {name or view: view for name, _, view in pairs}
+    return PlaylistList(None if args.only_saved else _standing(args), saved)
+
+
 def _show(done: Export) -> None:
     done.manifest.groupBy("playlist_name", "status").count().orderBy("playlist_name").show()
