@@ -23,6 +23,7 @@ from tracklake.llm.texts import (
     clean_text,
     code_points,
     enclosed,
+    in_pieces,
     map_characters,
     scramble,
     small_letter,
@@ -114,12 +115,7 @@ def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
     A trigram weighs the bit length of its count, so that one repeated word cannot drown the others.
     The sums are whole numbers, and so do not depend on which texts share a slice.
     """
-    grams, text = _trigrams(texts)
-    grams = pa.array(grams).dictionary_encode()
-    distinct = grams.dictionary.to_numpy()
-    cells = text * len(distinct) + grams.indices.to_numpy()
-    counts = np.bincount(cells, minlength=len(texts) * len(distinct))
-    counts = counts.reshape(len(texts), len(distinct))
+    distinct, counts = _trigram_counts(texts)
     negative, total = np.zeros((len(texts), dimensions), np.float32), np.zeros((len(texts), 1))
     vectors = _bind(distinct, dimensions)
     for start in range(0, len(distinct), _GRAMS_AT_ONCE):
@@ -137,6 +133,28 @@ def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), axis=1, count=dimensions)
 
 
+def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams, and a row of their counts per text."""
+    found, tallies, last_letter = [], [], 0
+    for piece in in_pieces(texts, " "):
+        grams, text = _trigrams(piece)
+        if len(grams):
+            first, last = (grams[[0, -1]] >> _LETTER_BITS) % (1 << _LETTER_BITS)
+            if last_letter:
+                across_the_cut = last_letter << 2 * _LETTER_BITS | first
+                grams, text = np.append(grams, across_the_cut), np.append(text, 0)
+            last_letter = last
+        encoded = pa.array(grams).dictionary_encode()
+        found.append(encoded.dictionary.to_numpy())
+        shape = len(piece), len(found[-1])
+        cells = text * shape[1] + encoded.indices.to_numpy()
+        tallies.append(np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape))
+    if len(found) == 1:
+        return found[0], tallies[0]
+    distinct, columns = np.unique(np.concatenate(found), return_inverse=True)
+    return distinct, np.bincount(columns, np.hstack(tallies)[0])[None]
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every trigram as one number, and its text. Whatever lies between words is one blank, 0."""
     points, offsets = code_points(enclosed(texts, " ", " "))

@@ -20,6 +20,7 @@ from tracklake.llm.texts import (
     SpanHasher,
     code_points,
     enclosed,
+    in_pieces,
     map_characters,
     small_letter,
     with_text_results,
@@ -102,6 +103,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def describe_lines(texts: pa.Array) -> Lines:
     """Measure every line. No measure depends on a list of words, so all languages are served."""
+    pieces, hashes = zip(*map(_measure_lines, in_pieces(texts, "\n")))
+    lengths = np.concatenate([piece.lengths for piece in pieces])
+    distinct = np.unique_all(np.concatenate(hashes))
+    repeated = (distinct.counts[distinct.inverse_indices] > 1) & (lengths > 0)
+    shapes = np.column_stack([np.concatenate([piece.shapes for piece in pieces]), repeated])
+    return Lines(shapes, lengths, sum(piece.offsets for piece in pieces))
+
+
+def _measure_lines(texts: pa.Array) -> tuple[Lines, np.ndarray]:
+    """What each line shows on its own, and a hash that it shares with its text's equal lines."""
     points, text_offsets = code_points(enclosed(texts, "", "\n"))
     bounds = np.append(0, np.flatnonzero(points == ord("\n")) + 1)
     offsets = np.searchsorted(bounds, text_offsets)
@@ -116,18 +127,16 @@ def describe_lines(texts: pa.Array) -> Lines:
     letters = map_characters(points, small_letter)
     hashes = SpanHasher(letters)
     line_hashes = hashes(bounds[:-1], bounds[1:]) + ragged.owners(offsets).astype(np.uint64)
-    _, line_numbers, occurrences = np.unique(line_hashes, return_inverse=True, return_counts=True)
     shapes = np.column_stack(
         [
             np.sqrt(counts / np.diff(bounds)[:, None]),
             np.log1p(lengths),
             kinds[bounds[:-1]] == _CAPITAL,
             kinds[last] == _STOP,
-            (occurrences[line_numbers] > 1) & (lengths > 0),
             *_word_measures(letters, hashes, bounds),
         ]
     )
-    return Lines(shapes.astype(np.float32), lengths, offsets)
+    return Lines(shapes.astype(np.float32), lengths, offsets), line_hashes
 
 
 def _kind(character: str) -> int:

@@ -19,6 +19,7 @@ from tracklake.llm.texts import (
     SpanHasher,
     code_points,
     enclosed,
+    in_pieces,
     map_characters,
     small_letter,
     with_text_results,
@@ -120,6 +121,13 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Terms are the words in lower case and their first letters, which stand in for a stemmer in any
     language: they let a rare form of a word profit from the others.
     """
+    held = ragged.distinct(np.concatenate([_held_terms(piece) for piece in in_pieces(texts, " ")]))
+    offsets = np.searchsorted(held, np.arange(len(texts) + 1) << _TERM_BITS)
+    return (held & (1 << _TERM_BITS) - 1).astype(np.int32), offsets
+
+
+def _held_terms(texts: pa.Array) -> np.ndarray:
+    """One number for each text and distinct term of it, the text in the high bits."""
     points, offsets = code_points(enclosed(texts, "", " "))
     letters = map_characters(points, small_letter)
     starts, ends = ragged.nonzero_runs(letters)
@@ -129,9 +137,7 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.append(starts, starts[longer]), np.append(ends, starts[longer] + _STEM_LETTERS)
     )
     terms = (hashes >> 64 - _TERM_BITS).astype(np.int64)
-    held = ragged.distinct((np.append(text, text[longer]) << _TERM_BITS) | terms)
-    offsets = np.searchsorted(held, np.arange(len(texts) + 1) << _TERM_BITS)
-    return (held & (1 << _TERM_BITS) - 1).astype(np.int32), offsets
+    return ragged.distinct((np.append(text, text[longer]) << _TERM_BITS) | terms)
 
 
 def fit_machine(
