@@ -32,29 +32,33 @@ def labelled_sample(
     is no example. Documents are taken whole, in the order of a hash of their id, so the sample does
     not depend on partitioning. Executors run ``featurise``; no text leaves them.
     """
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_documents)
-    )
-    examples = (
-        docs.select("doc_id", clean_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .selectExpr("xxhash64(doc_id, text) AS turn", "octet_length(text) AS size", "label", "text")
     )
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.save(examples)
-        examples = examples.where(F.col("size") <= max_bytes)
+        chosen = _lowest_hashes(scratch.save(usable), max_documents)
+        examples = scratch.save(
+            docs.select("doc_id", clean_text().alias("text"))
+            .join(F.broadcast(chosen), "doc_id")
+            .selectExpr("xxhash64(doc_id, text) turn", "octet_length(text) size", "label", "text")
+        ).where(F.col("size") <= max_bytes)
         last_turn = _last_turn(examples, max_documents, max_bytes)
         sample = featurise(examples.where(F.col("turn") <= F.lit(last_turn))).drop("text", "size")
         return sample.toArrow().sort_by("turn")
 
 
+def _lowest_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """A threshold first lets about twice ``count`` through, so that no task gathers many more."""
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot <= share * 2.0**63).orderBy(lot).limit(count)
+
+
 def _last_turn(examples: DataFrame, max_documents: int, max_bytes: int) -> int | None:
     turns = examples.groupBy("turn").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     first = turns.orderBy("turn").limit(max_documents).toArrow()
