@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, documents, odd_documents, prose, write_corpus
@@ -83,12 +82,7 @@ def test_texts_are_read_once_and_not_shuffled(spark, data_dir, capsys, query):
     assert "struct<doc_id:bigint,text:string>" in plan
 
 
-def test_no_step_of_the_mix_runs_python(spark, data_dir, capsys, monkeypatch):
-    write = DataFrameWriter.parquet
-    monkeypatch.setattr(
-        DataFrameWriter, "parquet", lambda self, path: (self._df.explain(), write(self, path))
-    )
-    queries.source_mix(spark, data_dir).explain()
-    plans = capsys.readouterr().out
-    assert plans.count("Physical Plan") > 4
-    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plans)
+def test_no_step_of_the_mix_runs_python(spark, data_dir, tmp_path, written_plans):
+    queries.source_mix(spark, data_dir).write.parquet(str(tmp_path / "mix"))
+    assert len(written_plans) > 4
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(written_plans))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.columns import spare_name
 from tracklake.operators.joins import lookup
-from tracklake.operators.ranking import number_rows
+from tracklake.operators.ranking import number_all_rows
 from tracklake.sources.scratch import Scratch, measured
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -106,8 +106,8 @@ def plan_mix(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle``, over and over, to the sources in order with null last."""
-    sources = docs.select("source").distinct().withColumn("everything", F.lit(0))
-    numbered = number_rows(sources, ["everything"], [F.col("source").asc_nulls_last()], "place")
+    sources = docs.select("source").distinct()
+    numbered = number_all_rows(sources, [F.col("source").asc_nulls_last()], "place")
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 

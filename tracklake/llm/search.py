@@ -21,6 +21,7 @@ from tracklake.llm import ragged
 from tracklake.operators.ranking import top_rows
 
 _NO_SCORE = np.iinfo(np.int64).min
+_TILED = ("vec_id", "vector", "shard", "block")
 _QUERIES_AT_ONCE = 256
 _VECTORS_AT_ONCE = 4096
 
@@ -101,7 +102,8 @@ def top_k_search(
     shards = max(_parts(vectors, shard_values), math.ceil(cores / blocks))
 
     def tiles(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        tiled = rows.select("vec_id", "vector", shard.alias("shard"), block.alias("block"))
+        # Fresh names keep the two sides apart when the queries are some of the vectors.
+        tiled = rows.select("vec_id", "vector", shard, block).toDF(*_TILED)
         return tiled.repartition(shards * blocks, "shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
