@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from tests import messy_data
 from tests.support import write_tables
 from tracklake.operators.skew import MAX_GROUP_ROWS_SETTING
+from tracklake.plans.imports import ONE_TASK_BYTES_SETTING
 from tracklake.session import RECOMMENDED_SETTINGS
 
 SECONDS_BETWEEN_LOSSES = 1.5
@@ -80,6 +81,7 @@ def as_on_a_cluster(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             MAX_GROUP_ROWS_SETTING: "1",
+            ONE_TASK_BYTES_SETTING: "0",
         }
     )
 

@@ -68,10 +68,9 @@ def assert_same_rows(actual, expected):
 
 def run_sql(folder, sql):
     database = duckdb.connect()
-    for name in SCHEMAS:
-        table = Path(folder) / f"{name}.parquet"
+    for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
     return database.execute(sql)
 
 

@@ -115,7 +115,10 @@ def test_recordings_are_matched_across_spellings_but_not_across_versions(spark):
         [("!!!", "One", "🎶", 1, 1000), ("!!!", "Two", "🎶", 2, 1000)],
         [("!!!", "One", "🚗", 2, 1000)],
         [("Ana", "Hues", "Blue", 1, 5000), ("Ana", "Hues", "Blue - 2011 Remaster", 1, 5000)],
-        [("Ana", "Hues", "Blue (Live)", 1, 5000), ("Ana", "X", "Blue (Live, 2011 Remaster)", 1, 5000)],
+        [
+            ("Ana", "Hues", "Blue (Live)", 1, 5000),
+            ("Ana", "On Stage", "Blue (Live, 2011 Remaster)", 1, 5000),
+        ],
         [("Little", "Hits", "Sail", 1, 7000), ("Little ft. Ana", "More", "Sail", 2, 7000)],
         [("Little Feat", "Hits", "Sail", 1, 7000), ("Little Feat feat. Ana", "X", "Sail", 2, 7000)],
         [("Ana", "Letters", "Alpha", 1, 9000)],

@@ -93,7 +93,8 @@ def test_recommendations_beat_popularity_on_later_plays(spark, large_data_dir):
 
 def test_scoring_artists_in_blocks_gives_the_same_recommendations(spark, data_dir):
     def recommend(artists_per_block):
-        tables, sizes = read_tables(spark, data_dir), (artists_per_block, 20, artists_per_block // 10)
+        tables = read_tables(spark, data_dir)
+        sizes = (artists_per_block, 20, artists_per_block // 10)
         return recommend_unheard(tables, at("2019-01-01"), 10, 4, *sizes).collect()
 
     whole, in_blocks = sorted(recommend(1000)), sorted(recommend(120))

@@ -73,7 +73,8 @@ def test_cycles_survive_a_view_that_breaks_and_leave_no_intermediate_files(
     spark, tmp_path, configure
 ):
     configure({MAX_GROUP_ROWS_SETTING: 1})
-    warehouse, shared = open_warehouse(spark, tmp_path), Path(spark.conf.get("spark.checkpoint.dir"))
+    warehouse = open_warehouse(spark, tmp_path)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("*"))
     brittle = EVERYTHING.replace("track_number", "1 div (2 - track_number)")
     views = [("top_500", EVERYTHING), ("brittle", brittle)]
@@ -82,9 +83,7 @@ def test_cycles_survive_a_view_that_breaks_and_leave_no_intermediate_files(
 
     for size, odd in ((1, ("written", 1)), (2, ("failed", None))):
         stamp = {"library_id": "L", "snapshot_at": at(f"2019-01-0{size}")}
-        rows = [
-            track_row(n, track_id=n, track_number=n, location=n) | stamp for n in "12"[:size]
-        ]
+        rows = [track_row(n, track_id=n, track_number=n, location=n) | stamp for n in "12"[:size]]
         delivery = Delivery.of_rows(frame(spark, "snapshot_tracks", rows))
         _, export = run_cycle(warehouse, delivery, str(tmp_path / "out"), wanted=wanted)
         done = {row.playlist_name: (row.status, row.entries) for row in export.manifest.collect()}

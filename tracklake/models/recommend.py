@@ -137,7 +137,8 @@ def _best_unheard(
         return _score(meetings.join(heard, ["library_id", "block"], "left"), artists, size)
 
     first = scratch.save(score(libraries.selectExpr("*", "0L AS block")))
-    bars = first.groupBy("library_id").agg(F.expr(f"if(count(*) = {size}, min(score), NULL) AS bar"))
+    bar = F.expr(f"if(count(*) = {size}, min(score), NULL) AS bar")
+    bars = first.groupBy("library_id").agg(bar)
     tops = artists.where("block > 0").groupBy("block").agg(F.expr("max(norm) AS norm"))
     tops = F.lit([norm for _, norm in sorted(tops.collect())]).cast("array<double>")
     in_reach = F.filter(tops, lambda top: F.isnull("bar") | (F.col("bar") <= F.col("norm") * top))
@@ -194,7 +195,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _highest(scores: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``size`` highest finite scores; of equal ones, the first."""
+    """Where each row's ``size`` highest finite scores lie; of equal ones, the first."""
     size = min(size, scores.shape[1])
     bar = np.partition(scores, -size, axis=1)[:, [-size]]
     above, tied = scores > bar, scores == bar

@@ -35,18 +35,33 @@ from tracklake.sources.scratch import Scratch
 # Ids and keys are told apart by hash here. A collision only makes one more id count as contested.
 ID_HASH = "xxhash64(itunes_id, library_id) AS id_hash"
 
+# Rows meet their owners era by era, so that an id's many turns are not all compared to each other.
+_TURNS_PER_ERA = 256
+
 
 @dataclass(frozen=True)
 class Contests:
     """The contested ``ids``. Their ``claims`` are their valid rows, and as turn 0 their tracks.
 
-    ``owners`` has the ``track_id`` that such an id belongs to after each ``turn``, if any.
+    ``owners`` has the ``track_id`` that such an id belongs to from ``turn`` to ``last_turn``.
     """
 
     ids: DataFrame
     claims: DataFrame
     owners: DataFrame
 
+    def owned_rows(self) -> DataFrame:
+        """The claims of all snapshots, each with the ``track_id`` that takes it, if any."""
+        eras = f"sequence(turn div {_TURNS_PER_ERA}, last_turn div {_TURNS_PER_ERA})"
+        owners = self.owners.selectExpr("struct(*) AS owner", f"explode({eras}) AS era")
+        takes = F.expr(
+            f"""itunes_id = owner.itunes_id AND library_id = owner.library_id
+                AND turn div {_TURNS_PER_ERA} = era
+                AND turn BETWEEN owner.turn AND owner.last_turn"""
+        )
+        rows = self.claims.where("turn > 0").join(owners, takes, "left")
+        return rows.withColumn("track_id", F.col("owner.track_id")).drop("owner", "era")
+
 
 @dataclass(frozen=True)
 class Settlement:
@@ -95,15 +110,18 @@ def settle_contests(
 
     held = held.selectExpr("*", "0L AS turn")
     everything = held.unionByName(sent, allowMissingColumns=True).selectExpr("*", ID_HASH)
-    claims = scratch.save(everything.join(contested_ids, "id_hash", "left_semi"))
-    outcomes = scratch.save(_replay(queue.where("status IS NULL"), claims, albums, literal, scratch))
+    contested = everything.join(contested_ids, "id_hash", "left_semi")
+    waiting = queue.where("status IS NULL")
+    claimed = albums.join(contested.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
+    claims, claimed = in_parallel(
+        scratch.spark,
+        partial(scratch.save, contested),
+        partial(scratch.save, lookup(claimed, waiting, TURN, "left_semi")),
+    )
+    outcomes = scratch.save(_replay(waiting, claims, claimed, literal, scratch))
     verdicts = outcomes.where("status IS NOT NULL").selectExpr(*TURN, "status AS verdict")
     queue = scratch.save(_completed(queue.join(verdicts, TURN, "left")))
-    owners = (
-        outcomes.where("status IS NULL")
-        .repartition(*EXTERNAL_ID)
-        .selectExpr(*EXTERNAL_ID, "explode(sequence(turn, last_turn)) AS turn", "track_id")
-    )
+    owners = outcomes.where("status IS NULL").drop("status")
     return Settlement(queue, albums, sent, Contests(contested_ids, claims, owners))
 
 
@@ -111,8 +129,6 @@ def _replay(
     waiting: DataFrame, claims: DataFrame, albums: DataFrame, literal: bool, scratch: Scratch
 ) -> DataFrame:
     """The result of ``replay_in_tasks``, each library taking the cheapest way that it fits."""
-    claimed = albums.join(claims.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
-    albums = scratch.save(lookup(claimed, waiting, TURN, "left_semi"))
 
     def in_tasks(events: DataFrame, *_: DataFrame) -> DataFrame:
         return replay_in_tasks(events, literal)
@@ -133,8 +149,9 @@ def _contested_ids(held: DataFrame, rows: DataFrame, literal: bool) -> DataFrame
     """The ``library_id`` and ``id_hash`` of each id that ever shares a key, or is stored twice."""
     key = ", ".join(NATURAL_KEY[:-1] if literal else NATURAL_KEY)
     hashes = ("library_id", ID_HASH, f"xxhash64(library_id, {key}) AS key_hash")
-    holders = held.selectExpr(*hashes).union(rows.selectExpr(*hashes)).distinct()
-    shared_keys = holders.groupBy("key_hash").count().where("count > 1")
+    holders = held.selectExpr(*hashes).union(rows.selectExpr(*hashes))
+    is_shared = F.expr("min(id_hash) < max(id_hash) AS is_shared")
+    shared_keys = holders.groupBy("key_hash").agg(is_shared).where("is_shared")
     contested = ["library_id", "id_hash"]
     stored_twice = held.selectExpr(*hashes).groupBy(*contested).count().where("count > 1")
     sharing = lookup(holders, shared_keys, "key_hash", "left_semi")
@@ -184,8 +201,8 @@ def _replay_in_joins(
 def _unopposed(queue: DataFrame) -> DataFrame:
     """Add each ``verdict`` where nothing can clash: a snapshot imports unless it was overtaken."""
     newest_before = F.max(F.expr("if(status IS NULL, snapshot_at, NULL)")).over(_earlier_turns())
-    imports = F.isnull("status") & (F.isnull(newest_before) | (F.col("snapshot_at") > newest_before))
-    return queue.withColumn("verdict", F.when(imports, "imported"))
+    is_newest = F.isnull(newest_before) | (F.col("snapshot_at") > newest_before)
+    return queue.withColumn("verdict", F.when(F.isnull("status") & is_newest, "imported"))
 
 
 def _earlier_turns() -> WindowSpec:
@@ -194,7 +211,7 @@ def _earlier_turns() -> WindowSpec:
 
 
 def _completed(queue: DataFrame) -> DataFrame:
-    """Turn ``verdict`` into ``status``, and add each library's imported ``first_turn``, ``last_turn``.
+    """Complete ``status``, and add each library's ``first_turn`` and ``last_turn`` that imported.
 
     A snapshot that an earlier turn has overtaken is stale even if it is also invalid, just as it
     would be in a later run.

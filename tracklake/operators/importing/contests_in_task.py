@@ -192,7 +192,8 @@ class _Library:
         keys = {track.key for track in after.values()}
         blocked = {track.song for track in after.values()} if self.literal else set()
         for row in unclaimed:
-            if row.year == self.years[row.album] and row.key not in keys and row.song not in blocked:
+            fits_album = row.year == self.years[row.album]
+            if fits_album and row.key not in keys and row.song not in blocked:
                 keys.add(row.key)
                 after[row.track_id] = row
         return after

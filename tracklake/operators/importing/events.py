@@ -1,8 +1,8 @@
 """What a task must know to replay a library's contested ids, in as few rows as possible.
 
 An event holds from its ``turn`` to its ``last_turn``. Its ``kind`` is a waiting ``snapshot``, an
-``album`` that is shown with a ``year``, or a ``claim``. Turn 0 is what is stored. Among the claims to
-one natural key, the lowest ``rank`` and then the lowest ``itunes_id`` is the best.
+``album`` that is shown with a ``year``, or a ``claim``. Turn 0 is what is stored. Among the claims
+to one natural key, the lowest ``rank`` and then the lowest ``itunes_id`` is the best.
 """
 
 from __future__ import annotations

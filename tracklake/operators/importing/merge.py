@@ -125,13 +125,9 @@ def _uncontested_traces(stored: Tables, settlement: Settlement, albums: DataFram
 
 def _contested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
     """A row that no track took leaves a trace only if it lacks its album's year."""
-    claims = settlement.contests.claims
-    rows = (
-        claims.where("turn > 0")
-        .drop("track_id", "album_id", "artist_id")
-        .join(settlement.contests.owners, [*EXTERNAL_ID, "turn"], "left")
-    )
-    sightings = _sightings(claims.where("turn = 0"), rows, settlement.imported(), albums)
+    held = settlement.contests.claims.where("turn = 0")
+    rows = settlement.contests.owned_rows().drop("album_id", "artist_id")
+    sightings = _sightings(held, rows, settlement.imported(), albums)
     taken = _traces(sightings.where("track_id IS NOT NULL"), ["track_id"], F.lit(True))
     misfits = sightings.where("track_id IS NULL AND NOT fits_album")
     return taken.unionByName(misfits, allowMissingColumns=True)

@@ -64,12 +64,11 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
 def _length_keys(tracks: DataFrame, tolerance_ms: int) -> DataFrame:
     """Keys that the tracks of one artist, title and nearly one length share. Null without names."""
     # Two grids, half a cell apart: lengths within the tolerance share a cell in one of them.
+    cells = F.col("length") / (2 * tolerance_ms)
     keys = [
         F.when(
             F.expr("artist <> '' AND title <> '' AND length IS NOT NULL"),
-            fingerprint(
-                F.lit(shift), "artist", "title", F.floor(F.col("length") / (2 * tolerance_ms) + shift)
-            ),
+            fingerprint(F.lit(shift), "artist", "title", F.floor(cells + shift)),
         )
         for shift in (0.0, 0.5)
     ]

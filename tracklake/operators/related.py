@@ -5,11 +5,12 @@ The counts are exact, yet a library is never joined to itself:
 * Artists with the same set of libraries have the same counts, so one of them stands for all.
 * The few largest libraries become one bit each in an artist's code. What two artists share there is
   a bit count.
-* Any other library is cut into lists of codes, its most popular artists first. An artist first meets
-  only the leading list of each of its libraries. That sets a bar, and it then meets only the lists
-  in which someone has enough libraries to reach the bar.
-* The task that owns an artist counts its partners and keeps the best, so no row per pair is shuffled
-  or stored. The partners of an artist with too much work for one task are split among several.
+* Any other library is cut into lists of codes, its most popular artists first. An artist first
+  meets only the leading list of each of its libraries. That sets a bar, and it then meets only the
+  lists in which someone has enough libraries to reach the bar.
+* The task that owns an artist counts its partners and keeps the best, so no row per pair is
+  shuffled or stored. The partners of an artist with too much work for one task are split among
+  several.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def artist_neighbours(
 
 
 def _audiences(listens: DataFrame) -> DataFrame:
-    """Each artist's number of ``libraries``, and a 128-bit hash of their set as its ``audience``."""
+    """Each artist's number of ``libraries``, and as ``audience`` a 128-bit hash of their set."""
     halves = "bit_xor(xxhash64(library_id)) AS high, bit_xor(xxhash64(1, library_id)) AS low"
     return listens.groupBy("artist_name").agg(
         F.expr("count(*) AS libraries"), F.expr(f"struct({halves}) AS audience")
@@ -86,7 +87,7 @@ def _related_audiences(
     codes_per_task: int,
     scratch: Scratch,
 ) -> DataFrame:
-    """Each audience's ``keep`` best, itself included, from the listens of each one's first artist."""
+    """Each audience's ``keep`` best, itself included, from the listens of their stand-ins."""
     sized = lookup(listens, _library_sizes(listens), "library_id")
     artists = scratch.save(_coded_artists(sized, codes_per_task))
     members = sized.where("bit = 0").select("library_id", "size", "artist_name")
@@ -99,7 +100,7 @@ def _related_audiences(
         partners = _count_partners(met).where(f"shared_libraries >= {min_shared}")
         return top_rows(partners, ["code"], [F.desc("shared_libraries"), "partner"], keep)
 
-    # A partner that is missing from some leading lists is undercounted, so the bar is never too high.
+    # A partner missing from some leading lists is undercounted, so the bar is never too high.
     bars = best_of(lookup(members, lists.where("list = 0"), "library_id"))
     bars = bars.where(f"row_number = {keep}").selectExpr(
         "code", "struct(-shared_libraries AS fewer, partner AS code) AS bar"
@@ -115,7 +116,7 @@ def _related_audiences(
     others = artists.selectExpr(
         "code AS partner", "audience AS related_audience", "libraries AS related_libraries"
     )
-    best = best_of(in_reach).join(artists.select("code", "audience"), "code").join(others, "partner")
+    best = best_of(in_reach).join(artists, "code").join(others, "partner")
     return best.select("audience", "related_audience", "related_libraries", "shared_libraries")
 
 

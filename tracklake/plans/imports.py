@@ -40,6 +40,10 @@ from tracklake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# An import's intermediate tables of up to this size are not worth a shuffle.
+ONE_TASK_BYTES_SETTING = "spark.tracklake.oneTaskBytes"
+DEFAULT_ONE_TASK_BYTES = 512 * 1024
+
 
 @dataclass(frozen=True)
 class ImportRules:
@@ -174,7 +178,8 @@ def import_delivery(
     spark, run = warehouse.spark, ImportRun(warehouse, run_id or unique_name())
     sending = warehouse.buckets_of(delivery.snapshots)
     stored = warehouse.tables(sending)
-    with leaving_nothing(spark) as scratch, run.committing() as add:
+    one_task_bytes = int(spark.conf.get(ONE_TASK_BYTES_SETTING, str(DEFAULT_ONE_TASK_BYTES)))
+    with leaving_nothing(spark, one_task_bytes) as scratch, run.committing() as add:
         marks = stored["import_marks"]
         admission = Admission(delivery, marks, warehouse.reserve_ids, order, scratch, rules.clock)
         settlement = settle_contests(stored, admission, scratch, rules.literal)

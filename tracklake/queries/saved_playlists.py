@@ -33,7 +33,7 @@ def save_playlist_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_user_playlists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """One cycle for saved views: import the newest snapshots, then export every view by its name."""
+    """One cycle for saved views: import the newest snapshots, then export each view by name."""
     definitions = read_table(spark, data_dir, "view_definitions")
     warehouse = working_copy(spark, data_dir)
     warehouse.commit("load")
@@ -46,8 +46,9 @@ def refresh_user_playlists(
     with Scratch(later.spark) as texts:
         _, export = run_cycle(later, delivery, folder, RULES, PlaylistList(None, names), texts)
         playlist = ["library_id", "playlist_name"]
-        rows = export.manifest.join(export.documents().select(*playlist, "document"), playlist, "left")
-        return Scratch(spark).save(rows.select(*playlist, "status", "charted", "entries", "document"))
+        statuses = export.manifest.select(*playlist, "status", "charted", "entries")
+        documents = export.documents().select(*playlist, "document")
+        return Scratch(spark).save(statuses.join(documents, playlist, "left"))
 
 
 def _in_a_later_session(warehouse: Warehouse) -> Warehouse:

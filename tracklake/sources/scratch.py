@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.session import is_local
-from tracklake.sources.folders import OwnFolder, unique_name
+from tracklake.sources.folders import Folder, OwnFolder, unique_name
 
 _ENCLOSING_JOB: ContextVar[Scratch | None] = ContextVar("enclosing_job", default=None)
 
@@ -51,9 +51,9 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def leaving_nothing(spark: SparkSession) -> Iterator[Scratch]:
+def leaving_nothing(spark: SparkSession, one_task_bytes: int = 0) -> Iterator[Scratch]:
     """The scratch folder of a job that hands back no plan. Even its checkpoints go there."""
-    with Scratch(spark) as scratch:
+    with Scratch(spark, one_task_bytes) as scratch:
         token = _ENCLOSING_JOB.set(scratch)
         try:
             yield scratch
@@ -66,10 +66,13 @@ class Scratch:
 
     Unlike a checkpoint, a written table has a true size and can be read by column, which keeps the
     plans of a loop cheap. As a context manager it removes the folder when the job ends.
+
+    A table of at most ``one_task_bytes`` is read back as a single partition, so that grouping it
+    takes no shuffle. That suits jobs which never multiply the rows of such a table.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, one_task_bytes: int = 0) -> None:
+        self.spark, self._one_task_bytes = spark, one_task_bytes
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
@@ -80,7 +83,10 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        return write_and_read(rows, f"{self._folder.uri}/{unique_name()}", self.spark)
+        path = f"{self._folder.uri}/{unique_name()}"
+        saved, limit = write_and_read(rows, path, self.spark), self._one_task_bytes
+        is_tiny = limit and Folder(self.spark, path).size_in_bytes() <= limit
+        return saved.coalesce(1) if is_tiny else saved
 
     def series(self) -> Series:
         return Series(self.spark, f"{self._folder.uri}/{unique_name()}")

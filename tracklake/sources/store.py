@@ -294,7 +294,7 @@ class TableStore:
         return rows.to(self.spark.table(self._table(name)).schema)
 
     def _clustered(self, name: str, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; unlike a repartition this splits a hot one."""
+        """Gather each partition into few files; unlike a repartition this splits a hot one."""
         partition = self._specs[name].partition
         return rows.hint("rebalance", partition[0]) if partition and self.buckets > 1 else rows
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from threading import Lock
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,7 @@ from tracklake.sources.store import (
     BUCKET,
     BY_LIBRARY,
     DEFAULT_BUCKETS,
+    AddWrites,
     TableSpec,
     TableStore,
     Write,
@@ -67,6 +69,7 @@ class Warehouse(TableStore):
         super().__init__(spark, schema, _TABLES, location, buckets)
         self.views = SavedViews(spark, f"{self.location}/_views")
         self._id_locks = {column: Lock() for column in ID_HOLDERS}
+        self._left_by_first_commit: dict[str, FreeIds] = {}
 
     def tables(self, buckets: Collection[int] | None = None) -> Tables:
         """The tables as they are now, whole or in some ``buckets``. Ask again after an import."""
@@ -96,6 +99,15 @@ class Warehouse(TableStore):
         if "staged_tracks" in tables:
             tables = {"import_marks": import_marks(tables["staged_tracks"]), **tables}
         super().start_from(tables)
+        self._left_by_first_commit.clear()
+
+    @contextmanager
+    def committing(self, label: str, last: str | None = None) -> Iterator[AddWrites]:
+        is_first = self._is_new
+        with super().committing(label, last) as add:
+            yield add
+        for free in self._left_by_first_commit.values() if is_first else ():
+            self._note_free_ids(free)
 
     def adopt(self, stored: Tables) -> None:
         """Start a new warehouse from a copy of existing tables, keeping all their ids."""
@@ -136,5 +148,7 @@ class Warehouse(TableStore):
 
     def _note_free_ids(self, free: FreeIds) -> None:
         # Until its first commit a warehouse may yet start from other tables, with other ids.
-        if not self._is_new:
+        if self._is_new:
+            self._left_by_first_commit[free.column] = free
+        else:
             self._folder.write_text(f"_free_ids/{free.column}.json", json.dumps(free))
