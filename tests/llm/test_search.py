@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpus import SCHEMAS, assert_matches_sql, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.llm.corpus import SCHEMAS, with_clashing_columns
+from tests.support import assert_matches_sql, assert_same_rows, frame
 from tracklake.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from tracklake.llm.search import SortedLists, quantise, top_k_search
 
@@ -31,6 +31,13 @@ def test_each_query_stops_with_the_exact_answer(dimensions, spread):
             assert sorted(zip(best, scores)) == sorted(_brute_force(own, by_number, 5))
 
 
+def test_huge_vectors_are_scored_exactly_as_far_as_64_bits_reach():
+    vectors = np.array([[3, 1], [2**60 + 1, 0], [2**61, 5], [-(2**61), 0]])
+    best, scores = SortedLists(vectors).top_k(vectors[:2], np.arange(2), 3)
+    assert dict(zip(best[0], scores[0])) == {1: 3 * 2**60 + 3, 2: 3 * 2**61 + 5, 3: -3 * 2**61}
+    assert dict(zip(best[1], scores[1])) == {0: 3 * 2**60 + 3, 2: 2**63 - 1, 3: 1 - 2**63}
+
+
 def test_the_bound_spares_most_vectors_in_few_dimensions():
     vectors = np.random.default_rng(0).normal(0, 300, (50_000, 3)).astype(np.int64)
     lists = SortedLists(vectors)

@@ -2,8 +2,8 @@
 
 A shard of the vectors keeps a sorted list per dimension. A query reads each list from the end that
 suits its sign and scores every vector it meets. No unseen vector can beat the score made of the
-values where the lists stand, so the query stops once its k-th best is above that bound (Fagin, Lotem
-and Naor, "Optimal Aggregation Algorithms for Middleware", 2001).
+values where the lists stand, so the query stops once its k-th best is above that bound (Fagin,
+Lotem and Naor, "Optimal Aggregation Algorithms for Middleware", 2001).
 
 Every block of queries meets every shard in a task of its own, and the shards' winners are merged.
 """
@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 from tracklake.llm import ragged
 from tracklake.operators.ranking import top_rows
 
-_NO_SCORE = np.iinfo(np.int64).min
+_MAX_SCORE = 2**63 - 1
+_NO_SCORE = -_MAX_SCORE - 1
 _TILED = ("vec_id", "vector", "shard", "block")
 _QUERIES_AT_ONCE = 256
 _VECTORS_AT_ONCE = 4096
 
 
 class SortedLists:
-    """One shard: its ``vectors``, and for each dimension their numbers from lowest to highest."""
+    """One shard: its ``vectors``, and for each dimension their numbers from lowest to highest.
+
+    ``scored`` counts the inner products that searches have needed so far.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
@@ -55,27 +59,28 @@ class SortedLists:
                 numbers = met[start : start + _VECTORS_AT_ONCE]
                 new = _inner_products(asking, self.vectors[numbers])
                 new[own[active, None] == numbers] = _NO_SCORE
-                best[active], scores[active] = _keep_best(best[active], scores[active], numbers, new)
+                kept = _keep_best(best[active], scores[active], numbers, new)
+                best[active], scores[active] = kept
             self.scored += len(met) * len(active)
             if seen.all():
                 break
             highest, lowest = self.vectors[self.lists[[-1 - depth, depth]], np.arange(dimensions)]
-            terms = asking * np.where(asking >= 0, highest, lowest)
+            terms = asking.astype(object) * np.where(asking >= 0, highest, lowest)
+            bound = np.maximum(terms.sum(1), -_MAX_SCORE)
             # A tie with the bound goes on, because an unseen vector may have a lower number.
-            active = active[scores[active].min(1) <= terms.sum(1, dtype=object)]
+            active = active[scores[active].min(1) <= bound]
         return np.where(scores == _NO_SCORE, -1, best), scores
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``: the floor of ``scale`` times each component of ``embedding``.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the vector
-    is so long (2 ** 31) that a score could leave 64 bits. Of rows with one id, the greatest counts.
+    A row takes no part if its id or vector is null, or a component is null, not finite or too large
+    for 64 bits once scaled. Of rows with one id, only the greatest vector counts.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, part: total + part * part)
     return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
+        embeddings.where(F.isnotnull("vec_id") & F.forall(scaled, lambda x: F.abs(x) < 2.0**63))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max("embedding").alias("embedding"))
         .select("vec_id", F.transform(scaled, lambda part: F.floor(part)).alias("vector"))
@@ -93,9 +98,10 @@ def top_k_search(
 
     Both tables are as ``quantise`` gives them; other columns are ignored. A query never finds the
     vector with its own id, and gets all others if there are fewer than ``k``. Ties go to the lower
-    ``vec_id``. A shorter vector, even an empty one, is filled up with zeros. If either table is
-    empty, so is the result. A task holds about ``shard_values`` components of vectors and
-    ``block_values`` of queries, both dealt by id so that copies of a vector spread out.
+    ``vec_id``. A shorter vector, even an empty one, is filled up with zeros. A score beyond 64 bits
+    stops at their end. If either table is empty, so is the result. A task holds about
+    ``shard_values`` components of vectors and ``block_values`` of queries, both dealt by id so that
+    copies of a vector spread out.
     """
     blocks = _parts(queries, block_values)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -157,10 +163,13 @@ def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact products. Floating point is much faster, and exact while no sum can pass 2 ** 53."""
-    if int(np.abs(queries).sum(1).max()) * int(np.abs(vectors).max()) < 2**53:
-        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
-    return queries @ vectors.T
+    """Exact products. Floating point is much faster, and exact while no sum can reach 2 ** 53."""
+    left, right = queries.astype(np.float64), vectors.astype(np.float64)
+    products = left @ right.T
+    if np.abs(left).sum(1).max() * np.abs(right).max() < 2**52:
+        return products.astype(np.int64)
+    saturated = np.where(products > 0, _MAX_SCORE, -_MAX_SCORE)
+    return np.where(np.abs(products) < 2.0**63, queries @ vectors.T, saturated)
 
 
 def _keep_best(
