@@ -3,11 +3,10 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, frame
+from tests.support import arrow_table, frame
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -87,12 +86,3 @@ def write_corpus(folder, **tables):
         rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
         pq.write_table(arrow_table(schema, rows), Path(folder) / f"{name}.parquet")
     return str(folder)
-
-
-def assert_matches_sql(result, folder, sql):
-    database = duckdb.connect()
-    for name in SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    answer = database.execute(sql)
-    assert result.columns == [column[0] for column in answer.description]
-    assert_same_rows(result.collect(), answer.fetchall())

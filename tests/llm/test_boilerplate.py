@@ -1,11 +1,5 @@
-from tests.llm.corpus import (
-    VERY_LONG,
-    assert_matches_sql,
-    documents,
-    results_on_odd_rows,
-    with_clashing_columns,
-)
-from tests.support import assert_same_rows
+from tests.llm.corpus import VERY_LONG, documents, results_on_odd_rows, with_clashing_columns
+from tests.support import assert_matches_sql, assert_same_rows
 from tracklake.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from tracklake.llm.queries import LINE_DEDUP_SQL, line_dedup
 

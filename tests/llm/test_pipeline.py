@@ -64,7 +64,8 @@ def test_odd_rows(spark, tmp_path, name, kept):
 
 def test_without_language_labels_only_texts_without_letters_go(spark):
     docs = documents(spark, [prose(1), "1984", None])
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [0]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [0]
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -1,6 +1,5 @@
 import random
 import re
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -49,7 +48,8 @@ def _clustered_fingerprints():
     chance = random.Random(0)
     centre, walker, *values = (chance.getrandbits(64) for _ in range(300))
     for _ in range(900):
-        values.append(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))))
+        flipped = chance.sample(range(64), chance.randint(0, 4))
+        values.append(centre ^ sum(1 << bit for bit in flipped))
     values += [chance.getrandbits(16) << 48 for _ in range(120)]
     for _ in range(80):
         walker ^= sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 2, 2, 2, 3])))
@@ -97,7 +97,8 @@ def test_odd_rows(spark):
     docs = odd_documents(spark).unionByName(nameless_copy, allowMissingColumns=True)
     groups = near_duplicate_groups(docs).selectExpr("doc_id", "fingerprint = 0", "component_id")
     alone = [(key, False, key) for key in (3, 4, 5, 6, 50, 50, None)]
-    assert_same_rows(groups.collect(), [*((key, True, 0) for key in range(3)), *alone, (None, 0, 50)])
+    wordless = [(key, True, 0) for key in range(3)]
+    assert_same_rows(groups.collect(), [*wordless, *alone, (None, False, 50)])
 
     kept = drop_near_duplicates(docs).drop("text").collect()
     assert_same_rows([row[:1] for row in kept], zip([0, 3, 4, 5, 6, 50, None]))

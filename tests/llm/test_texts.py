@@ -8,6 +8,7 @@ from tracklake.llm.language import text_profiles
 from tracklake.llm.quality import describe_lines
 from tracklake.llm.toxicity import hashed_terms
 
+TEXTS = [f"{prose(1, lines=5)}\n\n{'12 ' * 30}é\n" * 2, "1 \n" * 20]
 FEATURES = {
     "lines": lambda text: vars(describe_lines(text)).values(),
     "terms": hashed_terms,
@@ -16,7 +17,7 @@ FEATURES = {
 
 
 @pytest.mark.parametrize("name", FEATURES)
-@pytest.mark.parametrize("text", [f"{prose(1, lines=5)}\n\n{'12 ' * 30}é\n" * 2, "1 \n" * 20], ids=len)
+@pytest.mark.parametrize("text", TEXTS, ids=len)
 def test_taking_a_text_in_pieces_changes_no_feature(monkeypatch, name, text):
     whole = FEATURES[name](pa.array([text]))
     monkeypatch.setattr(texts, "_PIECE_CHARACTERS", 7)

@@ -31,9 +31,9 @@ def library_count(model_path):
 
 @pytest.mark.parametrize("alphabet", ["ab", " a", "-=*. \r\n", "the▁ ", "é😀͸ 1s", "aeinrst"])
 def test_runs_and_tied_ranks_merge_as_in_the_library(vocabulary, library_count, alphabet):
-    chance = random.Random(alphabet)
+    chance, runs = random.Random(alphabet), [1, 1, 1, 2, 3, 17, 70]
     texts = [
-        "".join(chance.choice(alphabet) * chance.choice([1, 1, 1, 2, 3, 17, 70]) for _ in range(size))
+        "".join(chance.choice(alphabet) * chance.choice(runs) for _ in range(size))
         for size in range(40)
         for _ in range(12)
     ]

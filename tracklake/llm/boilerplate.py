@@ -62,8 +62,8 @@ def remove_boilerplate(
     """Cut the lines on ``min_sites`` or more sites out of ``text``, and add ``n_removed``.
 
     Lines end at line feeds, and compare without the spaces, tabs and carriage returns around them.
-    Blank lines are never boilerplate. Every row comes back, repeated or not: a null or empty text as
-    it was, and one made only of boilerplate as empty. Texts and lines may have any length. Other
+    Blank lines are never boilerplate. Every row comes back, repeated or not: a null or empty text
+    as it was, and one made only of boilerplate as empty. Texts and lines may have any length. Other
     columns are kept, unless one is named ``n_removed``.
 
     Only hashes and positions are shuffled to decide. Texts move at most once, to meet the decision.

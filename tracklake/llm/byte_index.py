@@ -49,7 +49,8 @@ def linked_fingerprints(
                 for left, right in close_pairs(members, offsets, masks, max_distance):
                     roots = _unite(roots, left, right)
                 linked = np.bincount(roots)[roots] > 1
-                yield pa.record_batch({"fingerprint": members[linked], "key": members[roots[linked]]})
+                links = {"fingerprint": members[linked], "key": members[roots[linked]]}
+                yield pa.record_batch(links)
 
     return (
         _shard_entries(fingerprints, max_distance, shard_size, scratch)

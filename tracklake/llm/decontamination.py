@@ -141,8 +141,9 @@ def find_contamination(
     - ``contaminated``: whether some words, and at least ``min_percent`` of them, are hit.
 
     A null or empty text has no words. Texts of any length are indexed whole, and each row is judged
-    on its own, repeated or not. An empty benchmark hits nothing. The benchmark is measured, and goes
-    to the tasks in blocks of about ``block_bytes``, each of which takes a pass over the documents.
+    on its own, repeated or not. An empty benchmark hits nothing. The benchmark is measured, and
+    goes to the tasks in blocks of about ``block_bytes``, each of which takes a pass over the
+    documents.
     """
     earlier_items = spare_name(docs, "earlier_items")
     marked = docs.withColumns(
@@ -206,7 +207,7 @@ def _composed(
 def _merged(
     starts: np.ndarray, ends: np.ndarray, earlier: pa.Array, origins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge ranges of the shard with ``earlier`` spans: first words, end words and their offsets."""
+    """Merge ranges of the shard with ``earlier`` spans: first words, end words and offsets."""
     shift = np.repeat(origins[:-1], earlier.value_lengths().to_numpy())
     starts = np.append(starts, earlier.flatten().field("first_word").to_numpy() + shift)
     ends = np.append(ends, earlier.flatten().field("end_word").to_numpy() + shift)

@@ -46,7 +46,7 @@ class Mix:
         )
 
     def draw(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:
-        """The mix for one of the planned budgets: each of ``docs`` once per ``epoch`` that takes it.
+        """The mix for a planned budget: each of ``docs`` once per ``epoch`` that takes it.
 
         Other columns are kept, unless one is named ``epoch``.
         """
@@ -76,8 +76,8 @@ def plan_mix(
     others. Whole documents are taken, so a source misses its target by half a document at most.
     Mixes are nested: a larger budget takes every document at least as often as a smaller one.
 
-    Words are runs of anything but ASCII white space; a null or empty text has none. A null source is
-    a source. Rows with one ``doc_id``, null included, all count and are taken equally often. The
+    Words are runs of anything but ASCII white space; a null or empty text has none. A null source
+    is a source. Rows with one ``doc_id``, null included, all count and are taken equally often. The
     same ``seed`` gives the same mix, and an empty table an empty one. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
@@ -150,7 +150,7 @@ def _thresholds(
 
     Each pass divides only the boundary buckets of the last, until they hold one document.
     """
-    searching = wanted.where("missing > 0").selectExpr("budget", "origin", "missing", "0L AS parent")
+    searching = wanted.selectExpr("budget", "origin", "missing", "0L AS parent")
     lots = sizes.where("size > 0").selectExpr("origin", "lot", "size", "0L AS parent")
     running = Window.partitionBy("budget", "origin").orderBy("bucket")
     boundaries = scratch.series()

@@ -58,10 +58,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the lowest id in its group.
 
-    Fingerprints link if they differ in ``max_distance`` bits or fewer. ``shard_size`` only tunes the
-    index; it changes no result. Null, empty and blank texts have fingerprint 0 and link like any
-    other. Texts of any length are read whole. Repeated rows all come back. A null id is lowest only
-    in a group that has no other. An empty table gives no rows, and other columns are ignored.
+    Fingerprints link if they differ in ``max_distance`` bits or fewer. ``shard_size`` only tunes
+    the index; it changes no result. Null, empty and blank texts have fingerprint 0 and link like
+    any other. Texts of any length are read whole. Repeated rows all come back. A null id is lowest
+    only in a group that has no other. An empty table gives no rows, and other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance, shard_size)
     return members.selectExpr("own.doc_id", "fingerprint", "first.doc_id AS component_id")

@@ -47,7 +47,7 @@ class Features:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known ``terms`` in order, and for each a scale, weight and factor vector."""
+    """The hashes of the known ``terms`` in order, each with a scale, weight and factor vector."""
 
     terms: np.ndarray
     scales: np.ndarray
@@ -67,7 +67,8 @@ class ToxicityModel:
         known = np.append(self.terms, -1)[columns] == terms
         columns, counts = columns[known], ragged.sums(known, offsets)
         shared = np.repeat(np.maximum(np.diff(offsets), 1) ** -0.5, counts)
-        return Features(columns, np.maximum(self.scales[columns], shared), ragged.offsets_of(counts))
+        values = np.maximum(self.scales[columns], shared)
+        return Features(columns, values, ragged.offsets_of(counts))
 
     def log_odds(self, rows: Features) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log odds, and the sum of its terms' vectors.
@@ -109,8 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the text is toxic.
 
     A null or empty text, like any without a known term, gets the model's base rate. Texts of any
-    length are scored whole, and each row on its own, repeated or not. Other columns are kept, unless
-    one has that name.
+    length are scored whole, and each row on its own, repeated or not. Other columns are kept,
+    unless one has that name.
     """
     return with_text_results(docs, model.score, "score double")
 
@@ -158,7 +159,7 @@ def fit_machine(
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
         entries, batch_offsets = ragged.pick(examples.offsets, batch)
         shown = random.random(len(entries)) > _DROPOUT
-        entries, batch_offsets = entries[shown], ragged.offsets_of(ragged.sums(shown, batch_offsets))
+        entries, batch_offsets = entries[shown], ragged.offsets_of(shown)[batch_offsets]
         rows = Features(examples.columns[entries], examples.values[entries], batch_offsets)
         log_odds, summed = model.log_odds(rows)
         errors = (sigmoid(log_odds) - labels[batch]) * emphasis[batch] / len(batch)
