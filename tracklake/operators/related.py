@@ -147,9 +147,13 @@ def _coded_artists(listens: DataFrame, codes_per_task: int) -> DataFrame:
 
 
 def _library_lists(members: DataFrame, codes_per_list: int) -> DataFrame:
-    """The ordinary libraries as lists of ``partners``, with the best that each list can offer."""
+    """The ordinary libraries as lists of ``partners``, with the best that each list can offer.
+
+    Artists of like popularity come by name, so that lists which could only tie are passed over too.
+    """
+    popularity = F.floor(F.log2("libraries"))
     return (
-        number_rows(members, ["library_id"], [F.desc("libraries"), "code"])
+        number_rows(members, ["library_id"], [popularity.desc(), "code"])
         .groupBy("library_id", F.expr(f"(row_number - 1) div {codes_per_list} AS list"))
         .agg(
             F.expr("collect_list(code) AS partners"),
