@@ -35,6 +35,7 @@ def _export(spark, out_dir, tracks, names=("Mix",), file_format=None):
         frame(spark, "playlist_rows", entries),
         frame(spark, "staged_tracks", staged),
         str(out_dir),
+        keep_in=Scratch(spark),
     )
 
 

@@ -240,7 +240,7 @@ class TableStore:
             elif again:
                 self._absorb_leftovers(name)
                 self.write_table(name, rows.subtract(self.read(name)), overwrite=False)
-            elif not self._specs[name].partition or any("=" in entry for entry in folder):
+            elif name == note["last"] or self._may_hold_rows(name, folder):
                 self.write_table(name, rows, overwrite=False)
 
         names = note["buckets"].keys()
@@ -248,6 +248,9 @@ class TableStore:
             in_parallel(self.spark, *(partial(insert, name) for name in group))
         self._commits.create_text(f"{note['label']}.done", "")
 
+    def _may_hold_rows(self, name: str, saved: Folder) -> bool:
+        return not self._specs[name].partition or any("=" in entry for entry in saved)
+
     def _merged(self, write: Write, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows as the write leaves them."""
         if write.replacing is not None:
