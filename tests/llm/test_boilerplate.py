@@ -1,3 +1,5 @@
+import time
+
 from tests.llm.corpus import VERY_LONG, documents, results_on_odd_rows, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows
 from tracklake.llm.boilerplate import boilerplate_lines, remove_boilerplate
@@ -22,6 +24,14 @@ def test_only_lines_on_enough_sites_go(spark, as_on_a_cluster):
     assert_same_rows(rows, [(case[0], *case[3:]) for case in cases])
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    docs = documents(spark, [(f"Cookies!\n{VERY_LONG}", None, "a"), ("Cookies!", None, "b")])
+    cut = remove_boilerplate(docs, min_sites=2)
+    started = time.monotonic()
+    assert [row.text for row in cut.where("text <> ''").collect()] == [VERY_LONG]
+    assert time.monotonic() - started < 30
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     """Line ``n`` is on ``n`` sites, and the sketch errs by about a tenth."""
     spreads = [10, *range(190, 210), 2000]

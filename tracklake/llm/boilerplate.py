@@ -69,25 +69,31 @@ def remove_boilerplate(
     Only hashes and positions are shuffled to decide. Texts move at most once, to meet the decision.
     """
     boilerplate = boilerplate_lines(docs, min_sites, site, sketch_bits)
-    key, cut, lines = (spare_name(docs, name) for name in ("document", "cut", "lines"))
+    key, cut = spare_name(docs, "document"), spare_name(docs, "cut")
     cuts = measured(
         lookup(_hashed_lines(docs, document_key().alias(key)), boilerplate, _LINE_HASH, "left_semi")
         .groupBy(key)
         .agg(F.collect_set("position").alias(cut))
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-    remainder = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
     affected = F.col(cut).isNotNull()
     return (
         docs.withColumn(key, document_key())
         .join(cuts, key, "left")
-        .withColumn(lines, F.when(affected, F.split("text", "\n")))
-        .withColumn("text", F.when(affected, remainder).otherwise(F.col("text")))
+        .withColumn("text", F.when(affected, _without_lines(cut)).otherwise(F.col("text")))
         .withColumn("n_removed", F.when(affected, F.size(cut)).otherwise(0).cast("bigint"))
-        .drop(key, cut, lines)
+        .drop(key, cut)
     )
 
 
+def _without_lines(positions: str) -> Column:
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    # As the argument of a lambda the text is split once. A column might be inlined for every line.
+    return F.transform(F.array(F.split("text", "\n")), remainder)[0]
+
+
 def _hashed_lines(docs: DataFrame, owner: Column) -> DataFrame:
     """``owner``, ``position`` and the hash of every line that is not blank."""
     return (
