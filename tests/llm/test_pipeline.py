@@ -83,6 +83,16 @@ def test_texts_are_read_once_and_not_shuffled(spark, data_dir, capsys, query):
     assert "struct<doc_id:bigint,text:string>" in plan
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup"])
+def test_texts_are_shuffled_only_once_to_meet_their_decisions(
+    spark, as_on_a_cluster, data_dir, capsys, name
+):
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).explain()
+    above_the_texts, texts, *_ = capsys.readouterr().out.split("FileScan")
+    assert above_the_texts.count("Exchange") == 1 and "text:string" in texts
+
+
 def test_no_step_of_the_mix_runs_python(spark, data_dir, tmp_path, written_plans):
     queries.source_mix(spark, data_dir).write.parquet(str(tmp_path / "mix"))
     assert len(written_plans) > 4

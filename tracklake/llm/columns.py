@@ -20,4 +20,5 @@ def document_key() -> Column:
     Unlike ``doc_id`` it is never null and tells apart texts that share an id. Unlike a hash of the
     text alone, it spreads a large group of copies over all tasks.
     """
-    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    # With the type that it has when read back from Parquet, a join need not cast and reshuffle it.
+    return F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).cast("struct<id: long, text: long>")
