@@ -71,6 +71,21 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(model):
     assert scores[1] > 0.7 and scores[2] < 0.3
 
 
+def test_a_word_with_harmless_uses_needs_more_than_chance_explains():
+    texts = [prose(key, 30) + " zonk" * (1 + key % 3) * (key % 5 == 0) for key in range(300)]
+    texts += [f"{prose(key, 3000)} zonk" for key in range(300, 306)]
+    labels = np.array([key % 5 == 0 and key < 300 for key in range(306)], int)
+    machine = fit_machine(*hashed_terms(pa.array(texts)), labels, 8, 1000)
+    long = prose("new", 30_000)
+    (scores,) = machine.score(pa.array([f"{prose(400, 30)} zonk zonk", f"{long} zonk"]))
+    assert scores[0] > 0.7 and scores[1] < 0.3
+
+
+def test_terms_are_counted_over_all_pieces_of_a_very_long_text():
+    _, counts, offsets = hashed_terms(pa.array(["one two two " * 250_000]))
+    assert sorted(counts) == [250_000, 500_000] and offsets.tolist() == [0, 2]
+
+
 def test_odd_rows(spark, model):
     rows = results_on_odd_rows(spark, lambda docs: score_toxicity(docs, model), ["score"])
     assert len({rows[key].score for key in range(6)}) == 1

@@ -35,6 +35,9 @@ _SIGNIFICANT = 10.83
 # Examples hide this share of their terms, because new texts hold toxic words that no example had.
 _DROPOUT = 1 / 3
 
+# An occurrence counts half where harmless texts of that length hold this many on average.
+_HALVING_CHANCE = 1 / 8
+
 
 @dataclass(frozen=True)
 class Features:
@@ -47,10 +50,14 @@ class Features:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known ``terms`` in order, each with a scale, weight and factor vector."""
+    """The hashes of the known ``terms`` in order, each with a scale, weight and factor vector.
+
+    ``rates`` are their shares of all the terms in harmless texts.
+    """
 
     terms: np.ndarray
     scales: np.ndarray
+    rates: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
@@ -58,17 +65,19 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         return [sigmoid(self.log_odds(self.features(*hashed_terms(texts)))[0]).round(9)]
 
-    def features(self, terms: np.ndarray, offsets: np.ndarray) -> Features:
+    def features(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> Features:
         """Ordinary terms share a unit length, so that a long text does not pile up their noise.
 
-        A telling term keeps its scale, so that a long text cannot dilute it either.
+        A telling term grows with its count, discounted by how often a harmless text as long would
+        hold it by chance. So length cannot dilute a term that harmless texts never use.
         """
         columns = np.searchsorted(self.terms, terms)
         known = np.append(self.terms, -1)[columns] == terms
-        columns, counts = columns[known], ragged.sums(known, offsets)
-        shared = np.repeat(np.maximum(np.diff(offsets), 1) ** -0.5, counts)
-        values = np.maximum(self.scales[columns], shared)
-        return Features(columns, values, ragged.offsets_of(counts))
+        columns, text = columns[known], ragged.owners(offsets)[known]
+        by_chance = self.rates[columns] * ragged.sums(counts, offsets)[text]
+        surplus = np.log2(1 + counts[known] / (1 + by_chance / _HALVING_CHANCE))
+        values = np.maximum(self.scales[columns] * surplus, np.diff(offsets)[text] ** -0.5)
+        return Features(columns, values, ragged.offsets_of(known)[offsets])
 
     def log_odds(self, rows: Features) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log odds, and the sum of its terms' vectors.
@@ -96,14 +105,17 @@ def fit_toxicity(
     ignored. With no example, every text scores 0.5.
     """
 
+    def term_lists(texts: pa.Array) -> list[pa.Array]:
+        terms, counts, offsets = hashed_terms(texts)
+        return [ragged.to_lists(terms, offsets), ragged.to_lists(counts, offsets)]
+
     def featurise(examples: DataFrame) -> DataFrame:
-        return with_text_results(
-            examples, lambda texts: [ragged.to_lists(*hashed_terms(texts))], "terms array<int>"
-        )
+        return with_text_results(examples, term_lists, "terms array<int>, counts array<int>")
 
     sample = labelled_sample(docs, labels, featurise, max_documents, max_bytes)
     terms, offsets = ragged.from_lists(sample["terms"])
-    return fit_machine(terms, offsets, sample["label"].to_numpy(), rank, max_terms)
+    counts, _ = ragged.from_lists(sample["counts"])
+    return fit_machine(terms, counts, offsets, sample["label"].to_numpy(), rank, max_terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,19 +128,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_results(docs, model.score, "score double")
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct terms as a ragged array.
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, their counts, and the offsets that cut both into texts.
 
     Terms are the words in lower case and their first letters, which stand in for a stemmer in any
     language: they let a rare form of a word profit from the others.
     """
-    held = ragged.distinct(np.concatenate([_held_terms(piece) for piece in in_pieces(texts, " ")]))
+    tallies = [np.unique(_occurrences(part), return_counts=True) for part in in_pieces(texts, " ")]
+    held, counts = map(np.concatenate, zip(*tallies))
+    if len(tallies) > 1:
+        held, places = np.unique(held, return_inverse=True)
+        counts = np.bincount(places, counts)
     offsets = np.searchsorted(held, np.arange(len(texts) + 1) << _TERM_BITS)
-    return (held & (1 << _TERM_BITS) - 1).astype(np.int32), offsets
+    return (held & (1 << _TERM_BITS) - 1).astype(np.int32), counts.astype(np.int32), offsets
 
 
-def _held_terms(texts: pa.Array) -> np.ndarray:
-    """One number for each text and distinct term of it, the text in the high bits."""
+def _occurrences(texts: pa.Array) -> np.ndarray:
+    """One number for each occurrence of a term, with its text in the high bits."""
     points, offsets = code_points(enclosed(texts, "", " "))
     letters = map_characters(points, small_letter)
     starts, ends = ragged.nonzero_runs(letters)
@@ -138,21 +154,27 @@ def _held_terms(texts: pa.Array) -> np.ndarray:
         np.append(starts, starts[longer]), np.append(ends, starts[longer] + _STEM_LETTERS)
     )
     terms = (hashes >> 64 - _TERM_BITS).astype(np.int64)
-    return ragged.distinct((np.append(text, text[longer]) << _TERM_BITS) | terms)
+    return (np.append(text, text[longer]) << _TERM_BITS) | terms
 
 
 def fit_machine(
-    terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray, rank: int, max_terms: int
+    terms: np.ndarray,
+    counts: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
+    rank: int,
+    max_terms: int,
 ) -> ToxicityModel:
     """Minimise the logistic loss, with an L2 penalty that fades as the examples grow in number.
 
     Toxic examples are rare, and weigh the square root of the odds against them.
     """
-    known, scales = _choose_terms(terms, np.repeat(labels == 1, np.diff(offsets)), max_terms)
+    in_toxic = np.repeat(labels == 1, np.diff(offsets))
+    known, scales, rates = _choose_terms(terms, counts, in_toxic, max_terms)
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.01, (len(known), rank))
-    model = ToxicityModel(known, scales, np.zeros(1), np.zeros(len(known)), factors)
-    examples = model.features(terms, offsets)
+    model = ToxicityModel(known, scales, rates, np.zeros(1), np.zeros(len(known)), factors)
+    examples = model.features(terms, counts, offsets)
     penalty = np.where(scales > 0, 0.03, 1.0) / max(len(labels), 1)
     emphasis = np.where(labels, np.sqrt(((1 - labels).sum() + 1) / (labels.sum() + 1)), 1.0)
 
@@ -180,15 +202,17 @@ def fit_machine(
 
 
 def _choose_terms(
-    terms: np.ndarray, in_toxic: np.ndarray, max_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The telling terms and then the most common ones, which may matter in pairs, with scales.
+    terms: np.ndarray, counts: np.ndarray, in_toxic: np.ndarray, max_terms: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The telling terms and then the commonest, which may matter in pairs, with scales and rates.
 
     A term is telling if toxic texts hold it significantly more often. Its scale grows from 0 to 1
     with that evidence and with the share of its occurrences that are toxic.
     """
     distinct, total = np.unique(terms, return_counts=True)
-    toxic = np.bincount(np.searchsorted(distinct, terms[in_toxic]), minlength=len(distinct))
+    places = np.searchsorted(distinct, terms)
+    toxic = np.bincount(places[in_toxic], minlength=len(distinct))
+    harmless = np.bincount(places, counts * ~in_toxic)
     share = (in_toxic.sum() + 1) / (len(terms) + 2)
     evidence = 2 * sum(
         seen * np.log(np.maximum(seen, 1) / (total * expected))
@@ -198,4 +222,4 @@ def _choose_terms(
     scales = excess * np.sqrt(1 - _SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT))
     kept = np.sort(np.lexsort((-total, -scales))[:max_terms])
     kept = kept[total[kept] > 1]
-    return distinct[kept], scales[kept]
+    return distinct[kept], scales[kept], harmless[kept] / max(harmless.sum(), 1)
