@@ -1,13 +1,13 @@
-"""Token counts under a SentencePiece BPE vocabulary, by rank-synchronous array merging.
+"""Token counts under a BPE vocabulary: SentencePiece, or byte-level.
 
-Texts are cut into pre-tokens that no piece can span. The distinct pre-tokens of a batch lie in one
-ragged array of symbols. In each pass, every one of them applies its own lowest-rank pair, and those
-with no pair left drop out with their count of surviving symbols.
+Texts are cut into pre-tokens that no piece can span. The distinct pre-tokens of a batch are merged
+together in one ragged array, and a text's count is the sum of their surviving symbols.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from pathlib import PurePath
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from tracklake.llm import ragged
+from tracklake.llm.bpe import Merges
+from tracklake.llm.byte_vocabulary import ByteVocabulary, load_rank_file, load_tokenizer_json
 from tracklake.llm.texts import (
     MEGABYTE,
     byte_strings,
@@ -27,27 +29,21 @@ from tracklake.llm.texts import (
 )
 
 _SPACE_MARK = "▁"
-_NO_MERGE = np.iinfo(np.int32).max
 
 # Texts that come out differently if a model normalises, trims spaces or lacks byte fallback.
 _PROBES = ("Counting isn't guesswork.", "  two  spaces ", "ﬁ ① Ａ\t\r\n", "\U0001f9ea͸͹ 1984")
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A BPE vocabulary as arrays.
+class PieceVocabulary:
+    """A SentencePiece BPE vocabulary.
 
-    ``pairs`` holds ``left * size + right`` in order, for all symbols that join into a piece, with
-    that piece in ``results`` and its rank in ``ranks``. A character without a piece is the last
-    symbol, which joins nothing and costs a token per byte. ``space_run`` is the length of the
-    pieces into which long runs of spaces fall, or 0.
+    A character without a piece is the last symbol, which joins nothing and costs a token per byte.
+    ``space_run`` is the length of the pieces into which long runs of spaces fall, or 0.
     """
 
     characters: dict[str, int]
-    size: int
-    pairs: np.ndarray
-    ranks: np.ndarray
-    results: np.ndarray
+    merges: Merges
     space_run: int = 0
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -74,71 +70,38 @@ class Vocabulary:
 
     def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         points, offsets = code_points(pre_tokens)
-        unknown = self.size - 1
+        unknown = self.merges.size - 1
         symbols = map_characters(points, lambda character: self.characters.get(character, unknown))
         further_bytes = (points >= 0x80).astype(np.int32) + (points >= 0x800) + (points >= 0x10000)
         fallback = ragged.sums(further_bytes * (symbols == unknown), offsets)
-        return self._surviving_symbols(symbols.astype(np.int32), np.diff(offsets)) + fallback
-
-    def _surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge all sequences to the end. ``ranks[i]`` is that of symbols ``i`` and ``i + 1``."""
-        survivors, active = lengths.copy(), np.arange(len(lengths))
-        ranks = self._rank(symbols, np.roll(symbols, -1))
-        while len(active):
-            offsets = ragged.offsets_of(lengths)
-            ranks[offsets[1:] - 1] = _NO_MERGE
-            lowest = np.minimum.reduceat(ranks, offsets[:-1])
-            merging = lowest < _NO_MERGE
-            stays = np.repeat(merging, lengths)
-            at = np.flatnonzero((ranks == np.repeat(lowest, lengths)) & stays)
-            at = self._safe_together(symbols, ranks, at, offsets)
-
-            symbols[at] = self.results[self._find(symbols[at], symbols[at + 1])]
-            stays[at + 1] = False
-            fresh = np.zeros(len(symbols), bool)
-            fresh[at] = True
-            lengths = (lengths - np.diff(np.searchsorted(at, offsets)))[merging]
-            active = active[merging]
-            survivors[active] = lengths
-
-            symbols, ranks, fresh = symbols[stays], ranks[stays], fresh[stays]
-            changed = np.flatnonzero(fresh[:-1] | fresh[1:])
-            ranks[changed] = self._rank(symbols[changed], symbols[changed + 1])
-        return survivors
-
-    def _safe_together(
-        self, symbols: np.ndarray, ranks: np.ndarray, at: np.ndarray, offsets: np.ndarray
-    ) -> np.ndarray:
-        """Those lowest-rank pairs that merging one at a time, leftmost first, would apply next.
-
-        Taking them in one pass bounds the passes by the vocabulary instead of a word's length. Of
-        overlapping pairs every second one applies. A sequence waits after a merge whose result
-        forms a pair of no higher rank, because that pair may come first.
-        """
-        overlaps = ragged.run_offsets(ragged.run_starts(at - np.arange(len(at))))
-        at = at[ragged.places(overlaps) % 2 == 0]
-        leading = ragged.run_starts(np.searchsorted(offsets, at, "right"))
-        followed = np.flatnonzero(~leading[1:])
-        here = at[followed]
-        result = self.results[self._find(symbols[here], symbols[here + 1])]
-        before = np.where(np.roll(here, 1) == here - 2, np.roll(result, 1), symbols[here - 1])
-        next_rank = np.minimum(self._rank(before, result), self._rank(result, symbols[here + 2]))
-        waits = np.zeros(len(at), np.int64)
-        waits[followed + 1] = next_rank <= ranks[here]
-        waits = waits.cumsum()
-        return at[waits == np.maximum.accumulate(waits * leading)]
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.ranks[self._find(left, right)]
-
-    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Where each pair is listed. The last entry stands for all pairs that are not."""
-        wanted = left.astype(np.int64) * self.size + right
-        found = np.searchsorted(self.pairs, wanted)
-        return np.where(self.pairs[found] == wanted, found, -1)
-
-
-def load_vocabulary(model_path: str) -> Vocabulary:
+        return self.merges.surviving_symbols(symbols.astype(np.int32), np.diff(offsets)) + fallback
+
+
+def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
+    """Add ``n_tokens``: the length of the text's encoding, with no special tokens around it.
+
+    ``model_path`` is any file that ``load_vocabulary`` reads; only the machine that starts the job
+    needs it. Special strings are treated as that file's library does by default: a ``.json`` file's
+    added tokens count one each, and in the other kinds strings such as ``<s>`` are ordinary text.
+
+    A null or empty text has 0 tokens. Texts and words of any length are counted whole, and each row
+    on its own, repeated or not. Other columns are kept, unless one has that name.
+    """
+    vocabulary = load_vocabulary(model_path)
+    return with_text_results(
+        docs, lambda texts: [vocabulary.count(texts)], "n_tokens bigint", slice_bytes=8 * MEGABYTE
+    )
+
+
+def load_vocabulary(model_path: str) -> PieceVocabulary | ByteVocabulary:
+    """Read a SentencePiece ``.model``, a ``.tiktoken`` rank file or a byte-level ``.json``."""
+    loaders = {".model": _load_pieces, ".tiktoken": load_rank_file, ".json": load_tokenizer_json}
+    if not (load := loaders.get(PurePath(model_path).suffix)):
+        raise ValueError(f"{model_path} ends in none of {', '.join(loaders)}")
+    return load(model_path)
+
+
+def _load_pieces(model_path: str) -> PieceVocabulary:
     """Read a SentencePiece BPE model that has byte fallback and leaves its input unnormalised.
 
     Other kinds of model would be miscounted, and are refused with a ``ValueError``.
@@ -149,21 +112,9 @@ def load_vocabulary(model_path: str) -> Vocabulary:
         for number in range(len(model))
         if not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
     }
-    size = len(model) + 1
-    merges = sorted(
-        (pieces[piece[:cut]] * size + pieces[piece[cut:]], number)
-        for piece, number in pieces.items()
-        for cut in range(1, len(piece))
-        if piece[:cut] in pieces and piece[cut:] in pieces
-    )
-    pairs, results = np.array(merges).T
-    _, ranks = np.unique([-model.get_score(number) for _, number in merges], return_inverse=True)
-    vocabulary = Vocabulary(
+    vocabulary = PieceVocabulary(
         characters={piece: number for piece, number in pieces.items() if len(piece) == 1},
-        size=size,
-        pairs=np.append(pairs, size * size),
-        ranks=np.append(ranks, _NO_MERGE).astype(np.int32),
-        results=np.append(results, size - 1).astype(np.int32),
+        merges=Merges.of_pieces(pieces, lambda number: -model.get_score(number), len(model) + 1),
     )
     expected = [len(tokens) for tokens in model.encode(list(_PROBES), num_threads=1)]
     spans_words = any(" " in piece[1:] and piece.strip(" ") for piece in pieces)
@@ -172,19 +123,6 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     return replace(vocabulary, space_run=_space_run(model, pieces))
 
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``n_tokens``: the length of the text's SentencePiece encoding, without special tokens.
-
-    Strings such as ``<s>`` are ordinary text. A null or empty text has 0 tokens. Texts and words of
-    any length are counted whole, and each row on its own, repeated or not. Other columns are kept,
-    unless one has that name. Only the machine that starts the job reads ``model_path``.
-    """
-    vocabulary = load_vocabulary(model_path)
-    return with_text_results(
-        docs, lambda texts: [vocabulary.count(texts)], "n_tokens bigint", slice_bytes=8 * MEGABYTE
-    )
-
-
 def _space_run(model: sentencepiece.SentencePieceProcessor, pieces: dict[str, int]) -> int:
     """The length of the longest piece of spaces, if every long run of them starts with that piece.
 
