@@ -23,6 +23,12 @@ VALUES = {
     "BE68 5390 0754 7034": "iban",
     "078-05-1120": "ssn",
     "192.0.2.17": "ip",
+    "2001:db8::8a2e:370:7334": "ip",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ip",
+    "February 29, 1984": "date",
+    "3rd of May 1990": "date",
+    "Sep. 21st, 2001": "date",
+    "07-Mar-1975": "date",
     "1984-02-29": "date",
     "29.02.1984": "date",
     "2/9/1984": "date",
@@ -34,7 +40,8 @@ VALUES = {
 }
 HARMLESS = """
     4111111111111112, DE89370400440532013001, 000-12-3456, 256.1.1.1, 1.2.3.4.5, 01.2.3.4,
-    2019-02-30, 1492-10-12, Version 2.0, 3.14159265358979, x4111111111111111, 1,000,000, a@b, 1984
+    2019-02-30, 1492-10-12, Version 2.0, 3.14159265358979, x4111111111111111, 1,000,000, a@b, 1984,
+    February 30, 2019, May 1984, 2th May 1990, 2019:10:30, 2001::db8::1, std::vector, 12:30:45
 """
 
 
@@ -88,6 +95,10 @@ def test_one_value_stays_linked_across_layouts():
     assert _pseudonym("4111 1111 1111 1111").replace(" ", "") == _pseudonym("4111111111111111")
     assert _pseudonym("29.02.1984").split(".")[::-1] == _pseudonym("1984-02-29").split("-")
     assert _pseudonym("+1 (202) 555-0143")[-8:] == _pseudonym("202-555-0143")[-8:]
+    day = date.fromisoformat(_pseudonym("1984-02-29"))
+    assert _pseudonym("29 Feb 1984") == f"{day:%d %b %Y}"
+    address = ipaddress.ip_address("2001:db8::a2e:70:7304")
+    assert ipaddress.ip_address(_pseudonym(str(address))).exploded == _pseudonym(address.exploded)
     assert _pseudonym("JO@Example.com").lower() == _pseudonym("jo@example.com")
 
 

@@ -41,6 +41,9 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     with a wrong check digit, or a day that does not exist, is left alone. A text keeps its length.
     A null or empty one stays as it is, with no spans. Texts of any length are read whole, and each
     row on its own, repeated or not. Other columns are kept, unless one is named ``pii_spans``.
+
+    Addresses are IPv4, or public IPv6. Dates are in digits, or have an English month name. As the
+    layout stays, a month that is spelled out still shows the length of its name.
     """
     return _rewrite_texts(docs, Permutation.from_secret(secret))
 

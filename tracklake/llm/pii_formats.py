@@ -11,18 +11,27 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from datetime import date
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 from tracklake.llm.feistel import Permutation
 
 _FIRST_DAY, _END_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
 
+# The English months. Their first three letters are their short names.
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+
 # The octets of an IP address that have one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 # A value is not part of a longer word, number, decimal or dotted version.
 _BEFORE, _AFTER = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?![0-9A-Za-z]|\.\d)"
 
+_DATE_FIELD = re.compile("[0-9]+|[A-Za-z]+")
+
 
 class Format(NamedTuple):
     kind: str
@@ -46,8 +55,7 @@ def _email(text: str, permute: Permutation) -> str:
     """The domain stays, and so does the place of every capital, digit and sign."""
     name, domain = text.split("@")
     image = _permute_characters(f"email {domain.lower()}", name.lower(), permute)
-    cased = (new.upper() if old.isupper() else new for old, new in zip(name, image))
-    return f"{''.join(cased)}@{domain}"
+    return f"{_cased_like(name, image)}@{domain}"
 
 
 def _iban(text: str, permute: Permutation) -> str | None:
@@ -90,6 +98,22 @@ def _ip_address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, _permute_choices("ip", octets, choices, permute)))
 
 
+def _ipv6_address(text: str, permute: Permutation) -> str | None:
+    """The first digit stays. So do leading zeros, so that all spellings of an address agree."""
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    small, choices = text.lower(), [text[0]]
+    for place, old in enumerate(small[1:], 1):
+        leads = not small[:place].rpartition(":")[2].strip("0")
+        if old == ":" or (leads and old == "0"):
+            choices.append(old)
+        else:
+            choices.append("abcdef" if old.isalpha() else string.digits[int(leads) :])
+    return _cased_like(text, _permute_choices("ipv6", small, choices, permute))
+
+
 def _date(text: str, permute: Permutation) -> str | None:
     """Any day from 1900 to 2099 that the same layout can show and that reads back as itself."""
     if not (reading := _read_date(text)):
@@ -117,11 +141,45 @@ def _read_date(text: str) -> tuple[int, tuple[str, ...]] | None:
         order = ("month", "day", "year")
     else:
         order = ("day", "month", "year")
+    day = _day_number(**dict(zip(order, map(int, fields))))
+    return None if day is None else (day, order)
+
+
+def _worded_date(text: str, permute: Permutation) -> str | None:
+    """Any day from 1900 to 2099 whose month has a name as long, and whose day as many digits."""
+    day, year = re.findall(r"\d+", text)
+    (month,) = re.findall("[A-Z][a-z]+", text)
+    names = _SHORT_MONTHS if month in _SHORT_MONTHS else _MONTHS
+    if (number := _day_number(int(year), names.index(month) + 1, int(day))) is None:
+        return None
+
+    def fits(candidate: int) -> bool:
+        other = date.fromordinal(_FIRST_DAY + candidate)
+        return len(names[other.month - 1]) == len(month) and len(str(other.day)) <= len(day)
+
+    image = date.fromordinal(_FIRST_DAY + permute("date", number, _END_DAY - _FIRST_DAY, fits))
+    fields = {
+        day: str(image.day).zfill(len(day)),
+        month: names[image.month - 1],
+        year: str(image.year),
+        _ordinal_ending(int(day)): _ordinal_ending(image.day),
+        "of": "of",
+    }
+    if not set(_DATE_FIELD.findall(text)) <= fields.keys():
+        return None
+    return _DATE_FIELD.sub(lambda field: fields[field[0]], text)
+
+
+def _day_number(year: int, month: int, day: int) -> int | None:
     try:
-        day = date(**dict(zip(order, map(int, fields)))).toordinal()
+        ordinal = date(year, month, day).toordinal()
     except ValueError:
         return None
-    return (day - _FIRST_DAY, order) if _FIRST_DAY <= day < _END_DAY else None
+    return ordinal - _FIRST_DAY if _FIRST_DAY <= ordinal < _END_DAY else None
+
+
+def _ordinal_ending(day: int) -> str:
+    return "th" if 10 < day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
 
 
 def _phone(text: str, permute: Permutation) -> str:
@@ -141,6 +199,10 @@ def _refill(layout: str, characters: str) -> str:
     return "".join(next(supply) if old.isalnum() else old for old in layout)
 
 
+def _cased_like(layout: str, characters: Sequence[str]) -> str:
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(layout, characters))
+
+
 def _permute_characters(domain: str, text: str, permute: Permutation) -> str:
     """Permute among the texts that have digits, small letters and signs in the same places."""
     choices = [
@@ -172,17 +234,22 @@ _EMAIL = r"[0-9A-Za-z][\w.%+-]{0,63}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}
 _IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"
 _CARD = r"4\d{12}|\d{14,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
 _DATE = r"\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4}"
+_DAY, _MONTH = r"\d\d?(?:st|nd|rd|th)?", rf"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})\.?"
+_WORDED_DATE = rf"(?:{_DAY}(?: of |[ -]){_MONTH}|{_MONTH} {_DAY}),?[ -]\d{{4}}"
+_PUBLIC_IPV6 = r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
     Format("email", _pattern(_EMAIL, r"(?<![0-9A-Za-z])", ""), _email),
+    Format("ip", _pattern(_PUBLIC_IPV6), _ipv6_address),
     Format("iban", _pattern(_IBAN), _iban),
     Format("card", _pattern(_CARD, _BEFORE + r"(?<!\+)"), _card),
     Format("ssn", _pattern(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("ip", _pattern(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("date", _pattern(_DATE, after=rf"(?:{_AFTER}|(?=T\d))"), _date),
+    Format("date", _pattern(_WORDED_DATE), _worded_date),
     Format("phone", _pattern(_NORTH_AMERICAN_PHONE), _phone),
     Format("phone", _pattern(_INTERNATIONAL_PHONE), _phone),
 )
