@@ -120,6 +120,19 @@ def test_an_import_of_one_library_costs_only_what_it_changes(
     assert warehouse.read("play").where("library_id = 'new'").count() == 2
 
 
+def test_an_import_of_one_row_takes_few_jobs(spark, tmp_path, messy_dir):
+    warehouse, context = open_warehouse(spark, tmp_path, messy_dir), spark.sparkContext
+    times = {"library_id": "new", "snapshot_at": at("2019-02-01"), "received_at": at("2019-02-01")}
+    rows = [track_row("A", play_date_utc="2019-01-31 00:00:00") | times]
+    context.setLocalProperty("spark.jobGroup.id", "one row")
+    try:
+        import_rows(warehouse, frame(spark, "snapshot_tracks", rows))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert warehouse.read("play").where("library_id = 'new'").count() == 1
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one row")) <= 54
+
+
 def test_ids_stay_unique_if_the_note_of_free_ids_is_cut_short(spark, tmp_path, messy, messy_dir):
     warehouse = open_warehouse(spark, tmp_path, messy_dir)
     notes = list(tmp_path.glob("*/_free_ids/*.json"))

@@ -123,6 +123,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert set(shared.iterdir()) == before
 
 
+@pytest.mark.parametrize(
+    ("size", "tasks", "counted"), [(0, 4, 0), (7, 1, 7), (7, 2, None), (100_000, 1, None)]
+)
+def test_only_a_tiny_table_from_one_task_is_counted_by_its_footer(spark, size, tasks, counted):
+    with Scratch(spark, one_task_bytes=10_000) as scratch:
+        saved, count = scratch.save_counted(spark.range(size, numPartitions=tasks))
+        assert (saved.count(), count) == (size, counted)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

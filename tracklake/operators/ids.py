@@ -51,7 +51,9 @@ ReserveIds = Callable[[str, Numbered], str]
 
 def save_numbered(rows: DataFrame, scratch: Scratch) -> Numbered:
     """Number ``rows``. They are saved with their position, so a retried task changes no serial."""
-    saved = scratch.save(rows.withColumn("serial", F.monotonically_increasing_id()))
+    saved, count = scratch.save_counted(rows.withColumn("serial", F.monotonically_increasing_id()))
+    if count is not None:
+        return Numbered(saved.withColumn("serial", F.expr(_PLACE_IN_TASK)), count)
     tasks, depth = saved.selectExpr(
         f"coalesce(max({_TASK}) + 1, 0)", f"coalesce(max({_PLACE_IN_TASK}) + 1, 0)"
     ).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,8 @@ class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
@@ -46,6 +48,19 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def rows_of_only_file(self) -> int | None:
+        """If the folder holds just one Parquet file, the number of rows that its footer states."""
+        names = list(islice((name for name in self if name.endswith(".parquet")), 2))
+        if len(names) != 1:
+            return None
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = inputs.fromPath(self._to_path(self._path, names[0]), self._files.getConf())
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:

@@ -68,7 +68,8 @@ class Scratch:
     plans of a loop cheap. As a context manager it removes the folder when the job ends.
 
     A table of at most ``one_task_bytes`` is read back as a single partition, so that grouping it
-    takes no shuffle. That suits jobs which never multiply the rows of such a table.
+    takes no shuffle. That suits jobs which never multiply the rows of such a table. If it turns out
+    empty, Spark is told so, and leaves out the joins with it.
     """
 
     def __init__(self, spark: SparkSession, one_task_bytes: int = 0) -> None:
@@ -83,10 +84,16 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
+        return self.save_counted(rows)[0]
+
+    def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
+        """As ``save``, with the number of rows if the table is tiny and one task wrote it all."""
         path = f"{self._folder.uri}/{unique_name()}"
         saved, limit = write_and_read(rows, path, self.spark), self._one_task_bytes
-        is_tiny = limit and Folder(self.spark, path).size_in_bytes() <= limit
-        return saved.coalesce(1) if is_tiny else saved
+        if not limit or (folder := Folder(self.spark, path)).size_in_bytes() > limit:
+            return saved, None
+        count = folder.rows_of_only_file()
+        return saved.limit(0) if count == 0 else saved.coalesce(1), count
 
     def series(self) -> Series:
         return Series(self.spark, f"{self._folder.uri}/{unique_name()}")

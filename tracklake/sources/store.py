@@ -283,12 +283,6 @@ class TableStore:
         for target in targets:
             self.spark.sql(f"INSERT OVERWRITE {target} {nothing}")
 
-    def _buckets_of(self, libraries: DataFrame) -> list[int]:
-        if self.buckets == 1:
-            return [0]
-        numbers = libraries.selectExpr(self._partition_sql(BY_LIBRARY)).distinct()
-        return [number for (number,) in numbers.collect()]
-
     def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those that it lacks are null."""
         partition = self._specs[name].partition
