@@ -47,6 +47,10 @@ class Features:
     values: np.ndarray
     offsets: np.ndarray
 
+    def only(self, shown: np.ndarray) -> Features:
+        offsets = ragged.offsets_of(shown)[self.offsets]
+        return Features(self.columns[shown], self.values[shown], offsets)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -174,18 +178,16 @@ def fit_machine(
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.01, (len(known), rank))
     model = ToxicityModel(known, scales, rates, np.zeros(1), np.zeros(len(known)), factors)
-    examples = model.features(terms, counts, offsets)
     penalty = np.where(scales > 0, 0.03, 1.0) / max(len(labels), 1)
     emphasis = np.where(labels, np.sqrt(((1 - labels).sum() + 1) / (labels.sum() + 1)), 1.0)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        entries, batch_offsets = ragged.pick(examples.offsets, batch)
-        shown = random.random(len(entries)) > _DROPOUT
-        entries, batch_offsets = entries[shown], ragged.offsets_of(shown)[batch_offsets]
-        rows = Features(examples.columns[entries], examples.values[entries], batch_offsets)
+        entries, batch_offsets = ragged.pick(offsets, batch)
+        rows = model.features(terms[entries], counts[entries], batch_offsets)
+        rows = rows.only(random.random(len(rows.columns)) > _DROPOUT)
         log_odds, summed = model.log_odds(rows)
         errors = (sigmoid(log_odds) - labels[batch]) * emphasis[batch] / len(batch)
-        text = ragged.owners(batch_offsets)
+        text = ragged.owners(rows.offsets)
         pulls = errors[text] * rows.values
 
         def by_term(values: np.ndarray) -> np.ndarray:
