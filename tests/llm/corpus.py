@@ -27,7 +27,7 @@ CLASHING_NAMES = """
     _result _result_ _document _cut _lines _place _changed _epoch _earlier_items _key row own first
     position line site hash_high count turn size label origin lot weight passes threshold key root
     mask shard block vector rank score line_scores lang_pred n_tokens n_removed n_words n_hit spans
-    item_ids cut_text contaminated fingerprint pii_spans epoch odd.name
+    item_ids cut_text contaminated fingerprint pii_spans epoch odd.name owner positions lines
 """.split()
 
 

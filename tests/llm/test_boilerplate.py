@@ -1,6 +1,9 @@
 import time
+from functools import partial
 
-from tests.llm.corpus import VERY_LONG, documents, results_on_odd_rows, with_clashing_columns
+import pytest
+
+from tests.llm.corpus import VERY_LONG, documents, prose, results_on_odd_rows, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows
 from tracklake.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from tracklake.llm.queries import LINE_DEDUP_SQL, line_dedup
@@ -24,6 +27,25 @@ def test_only_lines_on_enough_sites_go(spark, as_on_a_cluster):
     assert_same_rows(rows, [(case[0], *case[3:]) for case in cases])
 
 
+def test_an_article_on_many_sites_can_be_kept_once(spark, as_on_a_cluster):
+    article, nameless = f"{prose(1, 20, lines=3)}\r\n \t\n\nCookies!\nCookies!", prose(2, 60)
+    # Id, source, text, the text afterwards and the lines removed.
+    cases = [
+        (1, "a", f"Own words\n{article}", "Own words\n \t\n", 5),
+        (2, "b", article, article, 0),
+        (2, "b", article, article, 0),
+        (3, "c", article, " \t\n", 5),
+        (None, "d", article, " \t\n", 5),
+        (4, "a", "Cookies!", "", 1),
+        *((None, source, nameless, nameless, 0) for source in "abc"),
+    ]
+    texts = [(text, None, source) for _, source, text, *_ in cases]
+    docs = with_clashing_columns(documents(spark, texts, [case[0] for case in cases]))
+    cut = remove_boilerplate(docs, min_sites=3, article_bytes=100)
+    rows = cut.select("doc_id", "text", "n_removed").collect()
+    assert_same_rows(rows, [(case[0], *case[3:]) for case in cases])
+
+
 def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
     docs = documents(spark, [(f"Cookies!\n{VERY_LONG}", None, "a"), ("Cookies!", None, "b")])
     cut = remove_boilerplate(docs, min_sites=2)
@@ -43,8 +65,10 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     assert [1400 < row.sites < 2600 for row in found if not row.exact] == [True]
 
 
-def test_odd_rows(spark):
-    rows = results_on_odd_rows(spark, remove_boilerplate, ["n_removed"])
+@pytest.mark.parametrize("article_bytes", [None, 100])
+def test_odd_rows(spark, article_bytes):
+    operator = partial(remove_boilerplate, article_bytes=article_bytes)
+    rows = results_on_odd_rows(spark, operator, ["n_removed"])
     assert [rows[0].text, rows[1].text, rows[6].text] == [None, "", VERY_LONG]
     assert {row.n_removed for row in rows.values()} == {0}
 

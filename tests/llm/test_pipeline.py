@@ -43,6 +43,13 @@ def test_every_stage_takes_effect_while_executors_are_lost(spark, tmp_path, losi
         assert sum(row.source == f"s{source}" for row in rows) == round(30 * weight / 16)
 
 
+def test_an_article_that_every_source_carries_is_not_lost(spark):
+    article = prose("article", 30, lines=4)
+    docs = documents(spark, [(article, "north", f"s{number}") for number in range(8)])
+    kept = corpus_pipeline.remove_shared_lines(spark, docs, "")
+    assert_same_rows(kept.select("doc_id", "text").collect(), [(0, article)])
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     {

@@ -23,6 +23,8 @@ _LINE_HASH = ["hash_high", "hash_low"]
 # An estimate decides only if it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
 
+_FILLED_LINE = r"[^ \t\r\n][^\n]*"
+
 
 def boilerplate_lines(
     docs: DataFrame, min_sites: int, site: str = "source", sketch_bits: int = 12
@@ -57,7 +59,11 @@ def boilerplate_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 5, site: str = "source", sketch_bits: int = 12
+    docs: DataFrame,
+    min_sites: int = 5,
+    site: str = "source",
+    sketch_bits: int = 12,
+    article_bytes: int | None = None,
 ) -> DataFrame:
     """Cut the lines on ``min_sites`` or more sites out of ``text``, and add ``n_removed``.
 
@@ -66,25 +72,48 @@ def remove_boilerplate(
     as it was, and one made only of boilerplate as empty. Texts and lines may have any length. Other
     columns are kept, unless one is named ``n_removed``.
 
+    An article that many sites carry word for word has only shared lines, and would vanish from them
+    all. Given ``article_bytes``, such a text of at least that size stays whole under its lowest
+    ``doc_id``. A null id is lowest only if the text has no other.
+
     Only hashes and positions are shuffled to decide. Texts move at most once, to meet the decision.
     """
     boilerplate = boilerplate_lines(docs, min_sites, site, sketch_bits)
     key, cut = spare_name(docs, "document"), spare_name(docs, "cut")
-    cuts = measured(
-        lookup(_hashed_lines(docs, document_key().alias(key)), boilerplate, _LINE_HASH, "left_semi")
-        .groupBy(key)
-        .agg(F.collect_set("position").alias(cut))
-    )
+    if article_bytes is None:
+        cuts = _cuts(docs, boilerplate, document_key())
+    else:
+        cuts = _cuts_sparing_articles(docs, boilerplate, article_bytes)
     affected = F.col(cut).isNotNull()
     return (
         docs.withColumn(key, document_key())
-        .join(cuts, key, "left")
+        .join(cuts.toDF(key, cut), key, "left")
         .withColumn("text", F.when(affected, _without_lines(cut)).otherwise(F.col("text")))
         .withColumn("n_removed", F.when(affected, F.size(cut)).otherwise(0).cast("bigint"))
         .drop(key, cut)
     )
 
 
+def _cuts(docs: DataFrame, boilerplate: DataFrame, owner: Column) -> DataFrame:
+    """Each ``owner`` of boilerplate lines, and their ``positions``."""
+    return measured(
+        lookup(_hashed_lines(docs, owner.alias("owner")), boilerplate, _LINE_HASH, "left_semi")
+        .groupBy("owner")
+        .agg(F.collect_set("position").alias("positions"))
+    )
+
+
+def _cuts_sparing_articles(docs: DataFrame, boilerplate: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``_cuts`` by document key, but for the first copy of each long text that they empty."""
+    is_long = F.octet_length("text") >= min_bytes
+    lines = F.when(is_long, F.regexp_count("text", F.lit(_FILLED_LINE)))
+    owner = F.struct(document_key().alias("key"), "doc_id", lines.alias("lines"))
+    cuts = _cuts(docs, boilerplate, owner).select("owner.*", "positions")
+    first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id"))
+    spared = cuts.where("size(positions) = lines").groupBy("key.text").agg(first.alias("key"))
+    return cuts.join(spared, "key", "left_anti").select("key", "positions")
+
+
 def _without_lines(positions: str) -> Column:
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
