@@ -58,6 +58,7 @@ class SortedLists:
             for start in range(0, len(met), _VECTORS_AT_ONCE):
                 numbers = met[start : start + _VECTORS_AT_ONCE]
                 new = _inner_products(asking, self.vectors[numbers])
+                numbers, new = _contenders(numbers, new, scores[active].min(1))
                 new[own[active, None] == numbers] = _NO_SCORE
                 kept = _keep_best(best[active], scores[active], numbers, new)
                 best[active], scores[active] = kept
@@ -172,12 +173,26 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.where(np.abs(products) < 2.0**63, queries @ vectors.T, saturated)
 
 
+def _contenders(
+    numbers: np.ndarray, scores: np.ndarray, kth_best: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the numbers and scores that reach its ``kth_best``, filled up to one width.
+
+    Choosing among scores costs far more than computing them, and soon very few are worth it.
+    """
+    query, column = np.divmod(np.flatnonzero(scores >= kth_best[:, None]), len(numbers))
+    counts = np.bincount(query, minlength=len(scores))
+    filled = np.arange(counts.max()) < counts[:, None]
+    kept_numbers, kept_scores = np.full(filled.shape, -1), np.full(filled.shape, _NO_SCORE)
+    kept_numbers[filled], kept_scores[filled] = numbers[column], scores[query, column]
+    return kept_numbers, kept_scores
+
+
 def _keep_best(
     best: np.ndarray, best_scores: np.ndarray, numbers: np.ndarray, new_scores: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     k = best.shape[1]
-    numbers = np.hstack([best, np.broadcast_to(numbers, new_scores.shape)])
-    scores = np.hstack([best_scores, new_scores])
+    numbers, scores = np.hstack([best, numbers]), np.hstack([best_scores, new_scores])
     kth = np.partition(scores, -k, axis=1)[:, [-k]]
     precedence = np.where(scores == kth, numbers, np.where(scores > kth, -2, 2**62))
     kept = np.argpartition(precedence, k - 1, axis=1)[:, :k]
