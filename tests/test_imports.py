@@ -114,6 +114,7 @@ def test_an_import_of_one_library_costs_only_what_it_changes(
 
     first, second = scans_of_import("2019-02-01"), scans_of_import("2019-03-01")
     assert "play" not in dict(first) and {"play", "track", "artist"} <= dict(second).keys()
+    assert [table for table, _ in second].count("track") == 2, "once to merge, once to rewrite"
     for table, partitions in first + second:
         own = r"IN \(201900,201903\)" if table == "play" else r"library_bucket#\d+ = \d"
         assert re.search(own, partitions), table
@@ -130,7 +131,7 @@ def test_an_import_of_one_row_takes_few_jobs(spark, tmp_path, messy_dir):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert warehouse.read("play").where("library_id = 'new'").count() == 1
-    assert 0 < len(context.statusTracker().getJobIdsForGroup("one row")) <= 54
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one row")) <= 52
 
 
 def test_ids_stay_unique_if_the_note_of_free_ids_is_cut_short(spark, tmp_path, messy, messy_dir):

@@ -68,11 +68,13 @@ class Settlement:
     """Which snapshots are imported, and the outcome of the ``contests``, if there are any.
 
     ``queue`` has every snapshot's final ``status``, and ``albums`` are their ``shown_albums``.
-    ``sent`` are the valid rows, each with the ``track_id`` of the track that it would found.
+    ``held`` are the stored tracks of the libraries that have a turn. ``sent`` are the valid rows,
+    each with the ``track_id`` of the track that it would found.
     """
 
     queue: DataFrame
     albums: DataFrame
+    held: DataFrame
     sent: DataFrame
     contests: Contests | None
 
@@ -106,10 +108,10 @@ def settle_contests(
     sent = valid_rows.selectExpr("* EXCEPT (serial)", f"{new_id} AS track_id")
     queue = admission.queue()
     if contested_ids is None:
-        return Settlement(scratch.save(_completed(_unopposed(queue))), albums, sent, None)
+        return Settlement(scratch.save(_completed(_unopposed(queue))), albums, held, sent, None)
 
-    held = held.selectExpr("*", "0L AS turn")
-    everything = held.unionByName(sent, allowMissingColumns=True).selectExpr("*", ID_HASH)
+    at_start = held.selectExpr("*", "0L AS turn")
+    everything = at_start.unionByName(sent, allowMissingColumns=True).selectExpr("*", ID_HASH)
     contested = everything.join(contested_ids, "id_hash", "left_semi")
     waiting = queue.where("status IS NULL")
     claimed = albums.join(contested.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "left_semi")
@@ -122,7 +124,7 @@ def settle_contests(
     verdicts = outcomes.where("status IS NOT NULL").selectExpr(*TURN, "status AS verdict")
     queue = scratch.save(_completed(queue.join(verdicts, TURN, "left")))
     owners = outcomes.where("status IS NULL").drop("status")
-    return Settlement(queue, albums, sent, Contests(contested_ids, claims, owners))
+    return Settlement(queue, albums, held, sent, Contests(contested_ids, claims, owners))
 
 
 def _replay(

@@ -67,7 +67,7 @@ def merge_snapshots(
 ) -> Changes:
     """What the imported snapshots do to the ``stored`` tables."""
     albums = scratch.save(catalogue.imported_albums(settlement.albums, settlement.imported()))
-    traces = _uncontested_traces(stored, settlement, albums)
+    traces = _uncontested_traces(settlement, albums)
     if settlement.contests:
         traces = traces.unionByName(_contested_traces(settlement, albums), allowMissingColumns=True)
     traces = scratch.save(traces)
@@ -114,8 +114,8 @@ def unrecorded_plays(
     return lookup(seen, recorded.distinct(), same, "left_anti")
 
 
-def _uncontested_traces(stored: Tables, settlement: Settlement, albums: DataFrame) -> DataFrame:
-    sightings = _sightings(stored.track, settlement.sent, settlement.imported(), albums)
+def _uncontested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
+    sightings = _sightings(settlement.held, settlement.sent, settlement.imported(), albums)
     sightings = sightings.selectExpr("*", ID_HASH)
     if settlement.contests:
         sightings = sightings.join(settlement.contests.ids, "id_hash", "left_anti")
