@@ -18,6 +18,9 @@ QUERIES = [
     queries.document_languages,
     queries.nearest_vectors,
     queries.pseudonymised_texts,
+    queries.filter_interactions,
+    queries.ranked_documents,
+    queries.repeated_passages,
     corpus_pipeline.run,
 ]
 

@@ -22,19 +22,10 @@ from pyspark.sql import functions as F
 from tracklake.llm import ragged
 from tracklake.llm.columns import spare_name
 from tracklake.llm.fm_index import FMIndex
-from tracklake.llm.texts import (
-    MEGABYTE,
-    byte_strings,
-    clean_text,
-    enclosed,
-    utf8,
-    with_text_results,
-)
+from tracklake.llm.texts import MEGABYTE, clean_text, with_text_results
+from tracklake.llm.words import Words
 from tracklake.sources.scratch import measured
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_FOLDED = bytes(0 if byte in _SEPARATORS else byte for byte in range(256)).lower()
-
 # A word that no item has, and the gap between documents, share a symbol that no window holds.
 _OTHER, _FIRST_WORD = 1, 2
 
@@ -43,28 +34,6 @@ _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>
 _FOUND = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, cut_text string"
 
 
-@dataclass(frozen=True)
-class Words:
-    """The words of some texts, cut into texts by ``offsets``, and where they lie in ``data``."""
-
-    data: bytes
-    text_offsets: np.ndarray
-    spellings: pa.Array
-    starts: np.ndarray
-    ends: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        data, text_offsets = utf8(enclosed(texts, "", " "))
-        starts, ends = ragged.nonzero_runs(np.frombuffer(data.translate(_FOLDED), np.uint8))
-        spellings = byte_strings(
-            data.translate(_FOLDED, _SEPARATORS), ragged.offsets_of(ends - starts)
-        )
-        offsets = np.searchsorted(starts, text_offsets)
-        return cls(data, text_offsets, spellings, starts, ends, offsets)
-
-
 @dataclass(frozen=True)
 class Windows:
     """A block of the benchmark. A window is the ``lengths[i]`` symbols before ``ends[i]``."""
@@ -112,8 +81,8 @@ class Windows:
         ends = starts + np.repeat(self.lengths[examples], counts)
 
         holders = np.searchsorted(origins, starts, "right") - 1
-        text_phrases = _grouped(holders, ragged.owners(ragged.offsets_of(counts)), len(texts))
-        phrase_items = _grouped(phrases, self.items[found], len(examples))
+        text_phrases = ragged.grouped(holders, ragged.owners(ragged.offsets_of(counts)), len(texts))
+        phrase_items = ragged.grouped(phrases, self.items[found], len(examples))
         items, item_offsets = _composed(text_phrases, phrase_items)
         item_ids = ragged.to_lists(self.item_ids.take(items), item_offsets)
 
@@ -189,19 +158,14 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
 
 
-def _grouped(groups: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each of ``count`` groups, as a ragged array."""
-    pairs = ragged.distinct(groups << 32 | values)
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(count + 1) << 32)
-
-
 def _composed(
     outer: tuple[np.ndarray, np.ndarray], inner: tuple[np.ndarray, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each ``outer`` group, the distinct values of the ``inner`` groups that it lists."""
     (listed, outer_offsets), (values, inner_offsets) = outer, inner
     entries, offsets = ragged.pick(inner_offsets, listed)
-    return _grouped(ragged.owners(offsets[outer_offsets]), values[entries], len(outer_offsets) - 1)
+    groups = ragged.owners(offsets[outer_offsets])
+    return ragged.grouped(groups, values[entries], len(outer_offsets) - 1)
 
 
 def _merged(

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.boilerplate import remove_boilerplate
 from tracklake.llm.decontamination import find_contamination
+from tracklake.llm.filter_audit import audit_filters, text_measures
 from tracklake.llm.language import fit_languages, identify_languages
+from tracklake.llm.lexical_search import rank_documents
 from tracklake.llm.mixing import cyclic_weights, plan_mix
 from tracklake.llm.pii import pseudonymise
 from tracklake.llm.quality import fit_quality, score_quality
+from tracklake.llm.repeats import find_repeats
 from tracklake.llm.search import quantise, top_k_search
 from tracklake.llm.simhash import near_duplicate_groups
 from tracklake.llm.tokens import count_tokens
@@ -30,6 +33,16 @@ MIN_BOILERPLATE_SITES = 5
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 WEIGHT_CYCLE = (5, 2, 1)
 CONTEXT_TOKENS = 4096
+REPEAT_BYTES = 50
+
+# The audited filters, each with the ``text_measures`` for which it removes a document.
+AUDITED_FILTERS = {
+    "A": "n_words < 50",
+    "B": "100 * n_distinct_words < 65 * n_words",
+    "C": "100 * n_capitals > 5 * n_characters",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
 
 SECRET_SETTING = "spark.tracklake.pii.secret"
 
@@ -199,6 +212,112 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.selectExpr("doc_id", "text", "bigint(size(pii_spans)) AS n_pii", "pii_spans")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes in each of their orders, good or toxic.
+
+    They remove (A) short, (B) repetitive and (C) shouting texts, (D) symbols and (E) exact copies.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    kinds = labels.agg(F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic"))
+    audit = audit_filters(
+        text_measures(docs).join(kinds, "doc_id", "left"),
+        {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()},
+        part=F.col("source"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    return audit.steps(separator="").drop("filter")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+        string_split(filter_order, '')[:step - 1] AS earlier
+    FROM orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, list_filter([
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ], lambda name: name <> '') AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT gone AND NOT fails) AS kept,
+        count(*) FILTER (NOT gone AND fails) AS removed,
+        count(*) FILTER (gone AND fails) AS redundant,
+        count(*) FILTER (failed = [letter]) AS unique_fails,
+        count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+        count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost
+    FROM (
+        SELECT *, list_has_any(failed, earlier) AS gone, list_contains(failed, letter) AS fails
+        FROM judged, steps
+    ) GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the fifty documents that its terms score highest."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return rank_documents(docs, read_corpus_table(spark, data_dir, "benchmark"), k=50)
+
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, term, count(*) AS tf FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM (
+            SELECT false AS is_item, doc_id AS id, text FROM documents
+            UNION ALL SELECT true, item_id, text FROM benchmark
+        )
+    ) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS docs, sum(tf) AS total FROM terms WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+        50 + (50 * sum(tf) OVER (PARTITION BY id) * docs) // total AS m,
+        floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w
+    FROM terms, corpus WHERE NOT is_item
+), scores AS (
+    SELECT id AS item_id, doc_id,
+        sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM postings JOIN (SELECT id, term FROM terms WHERE is_item) USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that a lower id also holds."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_repeats(docs, REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", f"{column} AS label")
 

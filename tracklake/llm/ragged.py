@@ -86,3 +86,9 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
+def grouped(groups: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 32-bit values of each of ``count`` groups in order, and their offsets."""
+    pairs = distinct(groups << 32 | values)
+    return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(count + 1) << 32)
