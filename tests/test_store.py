@@ -1,3 +1,4 @@
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -52,27 +53,48 @@ def test_a_commit_that_fails_while_preparing_changes_nothing(spark, tmp_path, st
 
 @pytest.mark.parametrize("table", ["events", "state"])
 @pytest.mark.parametrize("is_first", [True, False], ids=["first commit", "later commit"])
-def test_files_that_a_killed_write_left_behind_double_no_row(
+def test_a_commit_that_is_killed_again_and_again_loses_and_doubles_no_row(
     spark, tmp_path, monkeypatch, table, is_first
 ):
-    def die_with_one_task_finished(_, name, rows, overwrite):
-        task_folder = tmp_path / name / "_temporary" / "0" / "task_1_0000_m_000000"
-        rows.where("value < 9").write.parquet(
-            str(task_folder), partitionBy=BUCKET if name == "state" else None
-        )
-        raise OSError("a failure made up for the test")
-
-    store, write = _open(spark, tmp_path), Write(table, frame(spark, COLUMNS, ROWS))
+    move, lives = Folder.move, []
+
+    def move_one_file_and_die(*arguments):
+        lives.pop()
+        move(*arguments)
+
+    store, rows = _open(spark, tmp_path), frame(spark, COLUMNS, ROWS).repartition(3)
     if not is_first:
-        store.load({})
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(TableStore, "write_table", die_with_one_task_finished)
+        store.load({"state": rows.selectExpr("library_id", "-1 AS value")})
+    write = Write(table, rows, rows.select("library_id") if table == "state" else None)
+    monkeypatch.setattr(Folder, "move", move_one_file_and_die)
+    lives.append("for the note")
+    with pytest.raises(IndexError):
         store.commit("stopped", write)
-
-    store.finish_interrupted()
-    if not store.is_committed("stopped"):
-        store.commit("again", write)
-    assert_same_rows(store.read(table).drop(BUCKET).collect(), ROWS)
+    while not store.is_committed("stopped"):
+        lives.append("for one more file")
+        with suppress(IndexError):
+            store.finish_interrupted()
+    for reader in (store, _open(spark, tmp_path)):
+        assert_same_rows(reader.read(table).drop(BUCKET).collect(), ROWS)
+
+
+def test_rows_are_written_once_and_replaced_files_are_kept(spark, tmp_path, store, written_plans):
+    rows = frame(spark, COLUMNS, [(name, -1) for name, _ in ROWS])
+    store.commit("first", Write("state", rows, rows.select("library_id")), Write("events", rows))
+    assert len(written_plans) == 2 and "_pending" not in "".join(written_plans)
+    assert_same_rows(store.read("state").drop(BUCKET).collect(), rows.collect())
+    (replaced,) = tmp_path.glob("_replaced/*/state")
+    assert_same_rows(spark.read.parquet(str(replaced)).drop(BUCKET).collect(), ROWS)
+
+
+def test_a_load_that_was_stopped_while_publishing_is_run_again(spark, tmp_path, monkeypatch):
+    tables = {"state": frame(spark, COLUMNS, ROWS)}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(TableStore, "publish", lambda *_: 1 / 0)
+        _open(spark, tmp_path).load(tables)
+    store = _open(spark, tmp_path)
+    store.load(tables)
+    assert_same_rows(store.read("state").drop(BUCKET).collect(), ROWS)
 
 
 def test_a_commit_does_not_list_all_earlier_ones(spark, monkeypatch, store):

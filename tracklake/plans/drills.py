@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
-
 from tracklake.sources.warehouse import Warehouse
 
 
@@ -18,10 +16,10 @@ class _StoppingWarehouse(Warehouse):
         self._written = written
         super().__init__(warehouse.spark, warehouse.schema, warehouse.location)
 
-    def write_table(self, name: str, rows: DataFrame, overwrite: bool) -> None:
+    def publish(self, name: str, commit: str, buckets: Collection[int]) -> None:
         if name not in self._written:
             raise _Stopped(name)
-        super().write_table(name, rows, overwrite)
+        super().publish(name, commit, buckets)
 
 
 def stop_between_writes(

@@ -57,13 +57,12 @@ def repair_into(
         judged = judge_rows(stored, scratch, clock)
         sound = {name: judged[name].where("action IS NULL OR action = 'moved'") for name in _JUDGED}
         sound["play"] = sound["play"].withColumn("track_id", F.coalesce("kept_id", "track_id"))
-        target.start_from(sound | {name: stored[name] for name in ("artist", *carried_over)})
         actions, *quarantine = in_parallel(
             spark,
             partial(keep, "actions", _actions(judged)),
             *(partial(keep, name, judged[name].where("action <> 'moved'")) for name in _JUDGED),
         )
-        target.commit("load")
+        target.load(sound | {name: stored[name] for name in ("artist", *carried_over)})
 
     audit = all_breaches(target.tables(), clock).where("table_name <> 'staged_tracks'")
     breaches = keep("breaches", audit)

@@ -19,7 +19,7 @@ class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,8 +45,25 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+    def size_in_bytes(self, name: str = ".") -> int:
+        return self._files.getContentSummary(self._to_path(self._path, name)).getLength()
+
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Move a file to a folder of the same file system. An existing file is an error."""
+        if target.holds(new_name):
+            raise FileExistsError(f"{target.uri}/{new_name}")
+        paths = self._to_path(self._path, name), self._to_path(target._path, new_name)
+        if not self._files.rename(*paths):
+            raise OSError(f"could not create {target.uri}/{new_name}")
+
+    def move_parts(self, target: str, prefix: str = "", sparing: str | tuple[()] = ()) -> None:
+        """Move the Parquet files that do not start with ``sparing``, and ``prefix`` their names."""
+        parts = [n for n in self if n.endswith(".parquet") and not n.startswith(sparing)]
+        if parts:
+            folder = Folder(self._spark, target)
+            folder.create()
+            for name in parts:
+                self.move(name, folder, f"{prefix}-{name}" if prefix else name)
 
     def rows_of_only_file(self) -> int | None:
         """If the folder holds just one Parquet file, the number of rows that its footer states."""
@@ -70,12 +87,9 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        if self.holds(name):
-            raise FileExistsError(f"{self.uri}/{name}")
         draft = f".{unique_name()}.tmp"
         self.write_text(draft, text)
-        if not self._files.rename(*(self._to_path(self._path, part) for part in (draft, name))):
-            raise OSError(f"could not create {self.uri}/{name}")
+        self.move(draft, self, name)
 
     def write_text(self, name: str, text: str) -> None:
         """Write or rewrite a small file in place. A stop in the middle may leave it cut short."""

@@ -5,19 +5,20 @@ partitioned by a hash bucket of ``library_id``, and a commit goes in two steps:
 
 1. Everything to be written, including the untouched libraries of touched buckets, is saved under
    ``_pending``, and then a note beside it says that it is complete.
-2. It is inserted into the tables, and the commit is marked as done in ``_commits``.
+2. Its files are moved into the tables, and the commit is marked as done in ``_commits``. The files
+   that they replace go to ``_replaced``, where the store leaves them.
 
-A job that stops in step 1 has changed nothing. Step 2 can be repeated, and the next job that writes
-starts by doing so. The first commit has no rows to endanger, so it writes straight to the tables;
-until it is done the store counts as new. A store has one writer at a time, and any readers.
+So each row is written once. A job that stops in step 1 has changed nothing. Step 2 can be repeated,
+and the next job that writes starts by doing so. Until its first commit is done, the store counts as
+new. A store has one writer at a time, and any readers.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -37,6 +38,10 @@ _MAX_BUCKETS = 4096
 _BYTES_PER_BUCKET = 1 << 30
 _LAYOUT = "_layout.json"
 _NOTE = "_note.json"
+_LOAD = "load"
+
+# Files are sorted by library, so a reader of a few libraries skips all other row groups and pages.
+_FINE_GRAINED = {"parquet.block.row.count.limit": 250_000, "parquet.page.row.count.limit": 2_000}
 
 
 @dataclass(frozen=True)
@@ -101,7 +106,7 @@ class TableStore:
         in_parallel(spark, *(partial(self._create_table, spec) for spec in tables))
 
     def read(self, name: str) -> DataFrame:
-        if not self._is_new:
+        if not self.is_new:
             self.spark.catalog.refreshTable(self._table(name))
             return self.spark.table(self._table(name))
         if name in self._initial:
@@ -111,7 +116,7 @@ class TableStore:
     def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
         """The rows in ``buckets``. A table that is not stored by bucket gives all its rows."""
         stored = self.read(name)
-        if self._is_new or self._specs[name].partition != BY_LIBRARY:
+        if self.is_new or self._specs[name].partition != BY_LIBRARY:
             return stored
         return stored.where(F.col(BUCKET).isin(*buckets))
 
@@ -128,19 +133,21 @@ class TableStore:
 
     def start_from(self, tables: Mapping[str, DataFrame]) -> None:
         """Give a new store the rows of ``tables``, to be written once, with its first commit."""
-        if not self._is_new:
+        if not self.is_new:
             raise ValueError(f"schema {self.schema} is already in use")
         self._initial = dict(tables)
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Fill a new store with ``tables``. If this is stopped, run it again."""
-        self.start_from(tables)
-        self.commit("load")
+        if _LOAD not in self.finish_interrupted():
+            self.start_from(tables)
+            self.commit(_LOAD)
 
     def is_committed(self, label: str) -> bool:
         return self._commits.holds(f"{label}.done")
 
-    def committing(self, label: str, last: str | None = None) -> AbstractContextManager[AddWrites]:
+    @contextmanager
+    def committing(self, label: str, last: str | None = None) -> Iterator[AddWrites]:
         """Give the block a function that takes ``Write``s, which all count when the block ends.
 
         There may be one write per table, and that of the table ``last`` is made after the others.
@@ -148,23 +155,61 @@ class TableStore:
         """
         if self._unfinished():
             raise RuntimeError(f"schema {self.schema} has a commit that must be finished first")
-        return self._first_commit(label, last) if self._is_new else self._later_commit(label, last)
+        pending = OwnFolder(self.spark, self._pending.uri, "commit")
+        replaced: dict[str, list[int]] = {}
+
+        def add(*writes: Write) -> None:
+            buckets = in_parallel(self.spark, *(partial(self._save, w, pending) for w in writes))
+            replaced.update(zip((write.table for write in writes), buckets))
+
+        try:
+            yield add
+            untouched = self._initial.keys() - replaced.keys() if self.is_new else ()
+            add(*(Write(name, self.read(name).limit(0)) for name in untouched))
+        except BaseException:
+            pending.remove()
+            raise
+        note = {"label": label, "folder": pending.name, "buckets": replaced, "last": last}
+        pending.create_text(_NOTE, json.dumps(note))
+        self._apply(note)
+        pending.remove()
 
     def commit(self, label: str, *writes: Write) -> None:
         with self.committing(label) as add:
             add(*writes)
 
-    def finish_interrupted(self) -> None:
-        """Complete a commit that stopped half-way. A writer calls this before it reads."""
-        for note in self._unfinished():
-            self._apply(note, again=True)
+    def finish_interrupted(self) -> list[str]:
+        """Complete and name any commit that stopped half-way. A writer does so before it reads."""
+        notes = self._unfinished()
+        for note in notes:
+            self._apply(note)
+        return [note["label"] for note in notes]
 
-    def write_table(self, name: str, rows: DataFrame, overwrite: bool) -> None:
-        """Append ``rows``, or let them replace the partitions in which they have any."""
-        rows.write.insertInto(self._table(name), overwrite)
+    def publish(self, name: str, commit: str, buckets: Collection[int]) -> None:
+        """Move the files that ``commit`` saved into the table, in place of those in ``buckets``.
+
+        They take the commit's name, by which a second attempt tells them from the old ones.
+        """
+        saved, live = f"{self._pending.uri}/{commit}/{name}", f"{self.location}/{name}"
+        if self._specs[name].partition is None:
+            Folder(self.spark, saved).move_parts(live, prefix=commit)
+            return
+        replaced = {f"{BUCKET}={bucket}" for bucket in buckets}
+        filled = {entry for entry in Folder(self.spark, saved) if "=" in entry}
+
+        def swap(partition: str) -> None:
+            if partition in replaced:
+                kept = f"{self.location}/_replaced/{commit}/{name}/{partition}"
+                Folder(self.spark, f"{live}/{partition}").move_parts(kept, sparing=commit)
+            Folder(self.spark, f"{saved}/{partition}").move_parts(f"{live}/{partition}", commit)
+
+        in_parallel(self.spark, *(partial(swap, partition) for partition in filled | replaced))
+        if filled:
+            added = " ".join("PARTITION ({} = '{}')".format(*part.split("=")) for part in filled)
+            self.spark.sql(f"ALTER TABLE {self._table(name)} ADD IF NOT EXISTS {added}")
 
     @property
-    def _is_new(self) -> bool:
+    def is_new(self) -> bool:
         """Looked up until it is false, as another job may have made the first commit meanwhile."""
         if not self._known_in_use:
             self._known_in_use = any(name.endswith(".done") for name in self._commits)
@@ -176,113 +221,38 @@ class TableStore:
         notes = map(json.loads, map(self._pending.read_text, filter(self._pending.holds, paths)))
         return [note for note in notes if not self.is_committed(note["label"])]
 
-    @contextmanager
-    def _first_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
-        # An earlier attempt may have left rows behind.
-        for name in filter(self._has_files, self._specs):
-            self._absorb_leftovers(name)
-            self._empty(name)
-        unwritten = {name: self.read(name) for name in self._initial}
-
-        def fill(names: Iterable[str]) -> None:
-            contents = {name: self._clustered(name, unwritten.pop(name)) for name in list(names)}
-            jobs = [partial(self.write_table, name, rows, False) for name, rows in contents.items()]
-            in_parallel(self.spark, *jobs)
-
-        def add(*writes: Write) -> None:
-            for write in writes:
-                unwritten[write.table] = self._merged(write, self.read(write.table))
-            fill(write.table for write in writes if write.table != last)
-
-        yield add
-        fill(unwritten.keys() - {last})
-        fill(unwritten)
-        self._commits.create_text(f"{label}.done", "")
-
-    @contextmanager
-    def _later_commit(self, label: str, last: str | None) -> Iterator[AddWrites]:
-        pending = OwnFolder(self.spark, self._pending.uri, "commit")
-        touched: dict[str, list[int] | None] = {}
-
-        def save(write: Write) -> None:
-            name, partition = write.table, self._specs[write.table].partition
-            if write.replacing is None:
-                touched[name], rows = None, self._shaped(name, write.rows)
-            else:
-                touched[name] = write.buckets or self.buckets_of(write.replacing)
-                rows = self._merged(write, self.read_buckets(name, touched[name]))
-            if len(write.buckets or ()) != 1:
-                rows = self._clustered(name, rows)
-            rows.write.parquet(f"{pending.uri}/{name}", partitionBy=partition and partition[0])
-
-        def add(*writes: Write) -> None:
-            in_parallel(self.spark, *(partial(save, write) for write in writes))
-
-        try:
-            yield add
-        except BaseException:
-            pending.remove()
-            raise
-        note = {"label": label, "folder": pending.name, "buckets": touched, "last": last}
-        pending.create_text(_NOTE, json.dumps(note))
-        self._apply(note, again=False)
-        pending.remove()
-
-    def _apply(self, note: dict, again: bool) -> None:
-        def insert(name: str) -> None:
-            folder = Folder(self.spark, f"{self._pending.uri}/{note['folder']}/{name}")
-            rows = self.spark.read.schema(self.read(name).schema).parquet(folder.uri)
-            buckets = note["buckets"][name]
-            if buckets is not None:
-                self.write_table(name, rows, overwrite=True)
-                replaced = {f"{BUCKET}={bucket}" for bucket in buckets}
-                self._empty(name, replaced - set(folder.names()))
-            elif again:
-                self._absorb_leftovers(name)
-                self.write_table(name, rows.subtract(self.read(name)), overwrite=False)
-            elif name == note["last"] or self._may_hold_rows(name, folder):
-                self.write_table(name, rows, overwrite=False)
-
-        names = note["buckets"].keys()
-        for group in (names - {note["last"]}, names & {note["last"]}):
-            in_parallel(self.spark, *(partial(insert, name) for name in group))
+    def _save(self, write: Write, pending: Folder) -> list[int]:
+        """Save the files that the write brings, and return the buckets whose files they replace."""
+        name, partition = write.table, self._specs[write.table].partition
+        rows, replaced = self._shaped(name, write.rows), []
+        if self.is_new:
+            rows = self._merged(write, self.read(name))
+        elif write.replacing is not None:
+            replaced = write.buckets or self.buckets_of(write.replacing)
+            rows = self._merged(write, self.read_buckets(name, replaced))
+        if partition:
+            if self.buckets > 1 and (self.is_new or len(write.buckets or ()) != 1):
+                rows = _clustered(rows, partition[0])
+            rows = rows.sortWithinPartitions(partition[0], "library_id")
+        writer = rows.write.options(**_FINE_GRAINED)
+        writer.parquet(f"{pending.uri}/{name}", partitionBy=partition and partition[0])
+        return replaced
+
+    def _apply(self, note: dict) -> None:
+        jobs = {
+            name: partial(self.publish, name, note["folder"], buckets or ())
+            for name, buckets in note["buckets"].items()
+        }
+        for group in (jobs.keys() - {note["last"]}, jobs.keys() & {note["last"]}):
+            in_parallel(self.spark, *map(jobs.get, group))
         self._commits.create_text(f"{note['label']}.done", "")
 
-    def _may_hold_rows(self, name: str, saved: Folder) -> bool:
-        return not self._specs[name].partition or any("=" in entry for entry in saved)
-
     def _merged(self, write: Write, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows as the write leaves them."""
         if write.replacing is not None:
             stored = lookup(stored, write.replacing, write.replacing.columns, "left_anti")
         return self._shaped(write.table, write.rows).unionByName(stored)
 
-    def _absorb_leftovers(self, name: str) -> None:
-        """Make the finished tasks of a killed append count now, and not with the next write.
-
-        Hadoop's committer moves all finished task files into a table, even those of another job.
-        """
-        table = self._table(name)
-        self.spark.table(table).limit(0).write.insertInto(table)
-        if self._specs[name].partition:
-            self.spark.catalog.recoverPartitions(table)
-
-    def _empty(self, name: str, partitions: Iterable[str] | None = None) -> None:
-        """Overwrite a table, or its ``partitions`` such as ``library_bucket=7``, with no rows."""
-        table = self._table(name)
-        stored = self.spark.table(table)
-        if self._specs[name].partition is None:
-            targets, width = [table], len(stored.columns)
-        else:
-            if partitions is None:
-                listed = self.spark.sql(f"SHOW PARTITIONS {table}")
-                partitions = [row.partition for row in listed.collect()]
-            targets = [f"{table} PARTITION ({partition})" for partition in partitions]
-            width = len(stored.columns) - 1
-        nothing = f"SELECT {', '.join(['NULL'] * width)} WHERE false"
-        for target in targets:
-            self.spark.sql(f"INSERT OVERWRITE {target} {nothing}")
-
     def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those that it lacks are null."""
         partition = self._specs[name].partition
@@ -290,11 +260,6 @@ class TableStore:
             rows = rows.withColumn(partition[0], F.expr(self._partition_sql(partition)))
         return rows.to(self.spark.table(self._table(name)).schema)
 
-    def _clustered(self, name: str, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; unlike a repartition this splits a hot one."""
-        partition = self._specs[name].partition
-        return rows.hint("rebalance", partition[0]) if partition and self.buckets > 1 else rows
-
     def _partition_sql(self, partition: tuple[str, str]) -> str:
         return f"cast({partition[1].format(buckets=self.buckets)} AS int)"
 
@@ -339,14 +304,20 @@ class TableStore:
         Folder(self.spark, path).create()
         partitioned = f"PARTITIONED BY ({spec.partition[0]} int)" if spec.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {table} ({spec.columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
+            f"CREATE TABLE {table} ({spec.columns}) USING parquet {partitioned} "
             f"LOCATION {_text_literal(path)}"
         )
         if spec.partition and self._has_files(spec.name):
             self.spark.catalog.recoverPartitions(table)
 
 
+def _clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """Gather each library's rows into few files. Unlike a repartition, this splits a hot one."""
+    if partition == BUCKET:
+        return rows.hint("rebalance", BUCKET)
+    return rows.repartitionByRange(partition, "library_id", rows.columns[0])
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
