@@ -1,3 +1,4 @@
+import hashlib
 import plistlib
 import random
 from collections import defaultdict
@@ -26,7 +27,7 @@ def exported(spark, messy_dir, tmp_path_factory):
     return export_requests(*inputs, str(out_dir), OPTIONS, keep_in=Scratch(spark)), out_dir
 
 
-def _export(spark, out_dir, tracks, names=("Mix",), file_format=None):
+def _export(spark, out_dir, tracks, names=("Mix",), file_format=None, **options):
     staged = [row | {"library_id": "L"} for row in tracks]
     entries = [("L", "mix", row["persistent_id"], place) for place, row in enumerate(tracks)]
     requests = [(number, "L", name, "mix", file_format) for number, name in enumerate(names)]
@@ -36,6 +37,7 @@ def _export(spark, out_dir, tracks, names=("Mix",), file_format=None):
         frame(spark, "staged_tracks", staged),
         str(out_dir),
         keep_in=Scratch(spark),
+        **options,
     )
 
 
@@ -56,6 +58,31 @@ def test_exactly_the_winning_documents_are_on_disk_in_their_library_folders(expo
     assert statuses == {"written", "superseded", "failed", "unsupported_format"}
 
 
+def test_unchanged_files_are_left_alone_only_on_request(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    tracks = [track_row(f"P{n}", track_id=str(n), location=f"/é{n}") for n in range(9)]
+    names = ("Same", "Edited", "Cut", "Longer", "Lost")
+    paths = {name: tmp_path / "library_id=L" / f"{name}.m3u8" for name in names}
+
+    def rewritten(**options):
+        inodes = {name: path.stat().st_ino for name, path in paths.items() if path.exists()}
+        manifest = _export(spark, tmp_path, tracks, names, **options).manifest.collect()
+        on_disk = {hashlib.sha256(path.read_bytes()).hexdigest() for path in paths.values()}
+        assert len(on_disk) == 1 and {row.digest for row in manifest} == on_disk
+        new = {name for name, path in paths.items() if path.stat().st_ino != inodes.get(name)}
+        assert {row.playlist_name for row in manifest if row.rewritten} == new
+        return new
+
+    assert rewritten(only_changed=True) == set(names)
+    text = paths["Same"].read_text()
+    for name, edited in zip(names[1:], (text.replace("7", "x"), text[:-5], text * 2)):
+        paths[name].write_text(edited)
+    paths["Lost"].unlink()
+    assert rewritten(only_changed=True) == set(names) - {"Same"}
+    assert rewritten(only_changed=True) == set()
+    assert rewritten() == set(names)
+
+
 def test_xml_documents_parse_back_to_their_values(exported, messy_dir):
     records = defaultdict(list)
     values = run_sql(messy_dir, f"{XML_TRACK_RECORDS_SQL} ORDER BY position").fetchall()

@@ -6,13 +6,13 @@ from tests.support import assert_same_rows, at, frame, run_sql, table_rows, writ
 from tracklake.failures import SPARK_ERRORS
 from tracklake.model import Tables
 from tracklake.operators import charts
-from tracklake.plans.user_playlists import register_playlists
+from tracklake.plans.user_playlists import VIEW_SECONDS_SETTING, register_playlists
 from tracklake.queries.charts import monthly_chart
 from tracklake.queries.export_sql import for_every_library_sql, m3u_sql
 from tracklake.queries.exports import export_user_playlists
 from tracklake.queries.playlists import define_playlist_views
 from tracklake.sources.tables import read_tables
-from tracklake.sources.views import read_playlist
+from tracklake.sources.views import define_playlist, read_playlist
 
 
 def test_a_track_cut_by_its_album_still_uses_an_artist_slot(spark):
@@ -122,6 +122,11 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
         "writes": (f"WITH t AS ({good}) {into_folder} SELECT * FROM t", "invalid"),
         "blank": ("", "invalid"),
         "bad_regex": (f"{good} WHERE track_name RLIKE '(Live'", "invalid"),
+        "bad_url": (f"{good} WHERE parse_url(track_name, 'HOST') IS NULL", "invalid"),
+        "bad_xml": (f"{good} WHERE xpath_boolean(track_name, 'a')", "invalid"),
+        "bad_charset": (f"{good} WHERE encode(track_name, track_name) IS NULL", "invalid"),
+        "not_parquet": (good.replace("track", f"parquet.`{__file__}`"), "invalid"),
+        "too_deep": (good.replace("bpm", "(" * 20_000 + "1" + ")" * 20_000), "invalid"),
         "many_rows": (good.replace("bpm", "(SELECT bpm FROM track)"), "invalid"),
         "other_files": (good.replace("track", f"parquet.`{messy_dir}/track.parquet`"), "invalid"),
         "hidden_files": (f"{good} WHERE EXISTS ({in_a_cte})", "invalid"),
@@ -142,6 +147,30 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
     assert read_playlist(spark, "My `Mix`").count() == spark.table("track").count() > 0
 
 
+def test_a_view_cannot_read_the_environment_or_the_settings(spark, messy_dir):
+    variables = ["${env:PATH}", "${system:java.home}", "${spark.checkpoint.dir}"]
+    texts = [(v, f"SELECT 'L' library_id, '{v}' itunes_id, 1 row_number") for v in variables]
+    definitions = frame(spark, "view_definitions", texts)
+    rows = register_playlists(read_tables(spark, messy_dir), definitions).collect()
+    assert sorted(row.itunes_id for row in rows) == sorted(variables)
+    assert [read_playlist(spark, name).first().itunes_id for name in variables] == variables
+    define_playlist(spark, "direct", texts[0][1])
+    assert read_playlist(spark, "direct").first().itunes_id == variables[0]
+    assert spark.conf.get("spark.sql.variable.substitute") == "true"
+
+
+def test_a_view_that_never_ends_is_cancelled_alone(spark, configure, messy_dir):
+    good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
+    endless = f"{good} WHERE bpm < (SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1))"
+    configure({VIEW_SECONDS_SETTING: 8})
+    definitions = frame(spark, "view_definitions", [("good", good), ("endless", endless)])
+    rows = register_playlists(read_tables(spark, messy_dir), definitions).collect()
+    assert {(row.view_name, row.status, row.error) for row in rows} == {
+        ("good", "ok", None),
+        ("endless", "invalid", "it ran for more than 8 seconds"),
+    }
+
+
 def test_an_unusable_text_leaves_the_old_view_in_place(spark, messy, messy_dir):
     good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
     for text in (good, "SELECT 1", f"{good} WHERE 1 div (length - length) = 1"):

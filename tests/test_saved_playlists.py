@@ -62,7 +62,9 @@ def test_only_a_usable_text_replaces_a_saved_view(spark, tmp_path):
 
     odd_name, loved = "Mix/" * 100, f"{EVERYTHING} WHERE loved"
     assert save(("mix", EVERYTHING), ("MIX", EVERYTHING), (odd_name, EVERYTHING)) == {}
-    assert "row_number" in save(("mix", loved), ("MIX", "FROM track"))["MIX"]
+    bad_url = "SELECT 'L' library_id, parse_url('a b', 'HOST') itunes_id, 1 row_number"
+    errors = save(("url", bad_url), ("mix", loved), ("MIX", "FROM track"))
+    assert errors.keys() == {"url", "MIX"} and "row_number" in errors["MIX"]
     assert_same_rows(
         open_warehouse(spark.newSession(), tmp_path).views.definitions().collect(),
         [("mix", loved), ("MIX", EVERYTHING), (odd_name, EVERYTHING)],
@@ -76,7 +78,7 @@ def test_cycles_survive_a_view_that_breaks_and_leave_no_intermediate_files(
     warehouse = open_warehouse(spark, tmp_path)
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("*"))
-    brittle = EVERYTHING.replace("track_number", "1 div (2 - track_number)")
+    brittle = f"{EVERYTHING} WHERE parse_url(space(track_number - 1), 'HOST') IS NULL"
     views = [("top_500", EVERYTHING), ("brittle", brittle)]
     save_playlists(warehouse, frame(spark, "view_definitions", views))
     wanted = PlaylistList(saved={"A/B": "top_500", "Again": "top_500", "Odd": "brittle", "No": "x"})

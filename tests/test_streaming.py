@@ -22,6 +22,7 @@ from tracklake.sources.tables import read_tables, stream_table
 from tracklake.streaming import imports as streaming_imports
 from tracklake.streaming import live_tables
 from tracklake.streaming.feeds import read_play_feed, start_play_feed
+from tracklake.streaming.imports import ListedInbox, start_import_and_refresh
 
 
 def _fail(*_):
@@ -74,7 +75,7 @@ def test_a_live_table_ends_up_as_in_batch_despite_failures(
         return store
 
     # The first run dies after writing its tables, the second after finishing its whole commit.
-    for wave, step in enumerate(["write_table", "commit"]):
+    for wave, step in enumerate(["publish", "commit"]):
         add_rows(tmp_path, source, messy[source][wave::3])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(TableStore, step, _fail_after(getattr(TableStore, step)))
@@ -136,8 +137,7 @@ def test_the_standing_import_and_refresh_survive_stops(
 
     def run():
         warehouse = open_warehouse(spark, tmp_path)
-        query = streaming_imports.start_import_and_refresh(warehouse, inbox, out_dir, RULES)
-        query.awaitTermination()
+        start_import_and_refresh(warehouse, ListedInbox(inbox), out_dir, RULES).awaitTermination()
         return warehouse
 
     deliver(inbox, files[: len(files) // 2])
@@ -158,7 +158,7 @@ def test_the_standing_import_and_refresh_survive_stops(
 
     changed = {library for (library, _, _), status in statuses.items() if status == "imported"}
     columns = ("library_id", "playlist_name", "charted", "entries", "document")
-    export = refresh_playlists(warehouse.tables(), str(tmp_path / "batch"), keep_in=Scratch(spark))
+    export = refresh_playlists(warehouse, str(tmp_path / "batch"), keep_in=Scratch(spark))
     in_batch = export.documents()
     expected = [row for row in in_batch.select(*columns).collect() if row.library_id in changed]
     written = exported_playlists(spark, out_dir).select(*columns, "snapshot_at").collect()
@@ -191,9 +191,8 @@ def test_batches_and_modification_times_do_not_change_the_import(
             (path,) = inbox.glob(f"*/{day}_*")
             os.utime(path, (10**6 * (9 - day),) * 2)
         warehouse, wanted = open_warehouse(spark, tmp_path), PlaylistList(None, {"Heard": "heard"})
-        streaming_imports.start_import_and_refresh(
-            warehouse, str(inbox), str(out_dir), RULES, wanted, files_per_batch
-        ).awaitTermination()
+        listed = ListedInbox(str(inbox), files_per_batch)
+        start_import_and_refresh(warehouse, listed, str(out_dir), RULES, wanted).awaitTermination()
         return warehouse
 
     monkeypatch.setattr(streaming_imports, "list_inbox", listing)

@@ -8,6 +8,10 @@ from pyspark.errors import PySparkException
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# The SQLSTATE classes that blame a statement or its data: unsupported feature, cardinality, data,
+# constraint, syntax or access rule, program limit, and an error that the query raises itself.
+_OWN_FAULT = ("0A", "21", "22", "23", "42", "54", "P0")
+
 # The exceptions of storage, network, shuffle and memory, by the start of their class names.
 _INFRASTRUCTURE = (
     "java.io.",
@@ -26,9 +30,14 @@ _INFRASTRUCTURE = (
 
 
 def is_cluster_failure(error: Exception) -> bool:
-    """Whether the same query might well succeed on a healthy cluster."""
+    """Whether the same query might well succeed on a healthy cluster.
+
+    The outermost cause that takes a side decides, so a malformed URL is no network failure.
+    """
     causes = _java_causes(error)
     for cause in causes:
+        if "getSqlState" in dir(cause) and (cause.getSqlState() or "").startswith(_OWN_FAULT):
+            return False
         name = cause.getClass().getName()
         if name.startswith(_INFRASTRUCTURE):
             return True

@@ -80,6 +80,15 @@ class ImportRun:
         """The rows that broke a ``rule``, or were dropped for their album's year."""
         return self._report("import_issues")
 
+    def changed_libraries(self, senders: DataFrame) -> DataFrame:
+        """Those of ``senders`` whose last import is this run's, with its ``snapshot_at``.
+
+        Unlike the log, the marks that this reads do not grow with the number of runs.
+        """
+        marks = self.warehouse.read_matching("import_marks", senders.select("library_id"))
+        own = marks.where(F.col("run_id") == self.run_id)
+        return own.selectExpr("library_id", "mark AS snapshot_at")
+
     def summary(self) -> DataFrame:
         """Per library: the fate of its newest snapshot in this run, and the size of its tables."""
         tables = self.warehouse.tables()
@@ -172,12 +181,12 @@ def import_delivery(
 ) -> ImportRun:
     """Validate the delivery's pending snapshots, merge the sound ones and commit the result.
 
-    Only the buckets of the libraries that delivered are read, and those that import rewritten.
+    Only the libraries that delivered are read, and the buckets of those that import rewritten.
     """
     warehouse.finish_interrupted()
     spark, run = warehouse.spark, ImportRun(warehouse, run_id or unique_name())
-    sending = warehouse.buckets_of(delivery.snapshots)
-    stored = warehouse.tables(sending)
+    senders = None if warehouse.is_new else warehouse.select(delivery.snapshots)
+    sending, stored = senders.buckets if senders else [], warehouse.tables(senders)
     one_task_bytes = int(spark.conf.get(ONE_TASK_BYTES_SETTING, str(DEFAULT_ONE_TASK_BYTES)))
     with leaving_nothing(spark, one_task_bytes) as scratch, run.committing() as add:
         marks = stored["import_marks"]
@@ -189,7 +198,7 @@ def import_delivery(
         buckets = warehouse.buckets_of(settlement.latest()) if len(sending) > 1 else sending
 
         def stage() -> None:
-            add(*warehouse.staging_writes(delivery, settlement.latest(), buckets))
+            add(*warehouse.staging_writes(delivery, settlement.latest(), run.run_id, buckets))
 
         def normalise() -> None:
             changes = merge_snapshots(stored, settlement, scratch, rules.literal)
@@ -229,7 +238,7 @@ def stage_inbox(warehouse: Warehouse, inbox: str) -> ImportRun:
         staged = queue.where("status = 'staged'")
         issues = shared.join(queue.where("status = 'invalid'"), SNAPSHOT, "left_semi")
         add(
-            *warehouse.staging_writes(delivery, staged),
+            *warehouse.staging_writes(delivery, staged, run.run_id),
             *run.report_writes(queue, issues.withColumn("rule", F.lit("shared_id"))),
         )
     return run

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,23 +15,26 @@ from tracklake.failures import SPARK_ERRORS, is_cluster_failure, root_message
 from tracklake.model import Tables
 from tracklake.operators.documents import DEFAULT_FORMAT
 from tracklake.plans.exports import Export, export_for_libraries
-from tracklake.session import in_parallel
+from tracklake.session import OutOfTime, in_parallel, time_limit
 from tracklake.sources.folders import unique_name
 from tracklake.sources.scratch import leaving_nothing, measured
+from tracklake.sources.user_sql import RefusedQuery, UserQuery
 from tracklake.sources.views import (
     NotAPlaylist,
-    OutOfBounds,
-    define_playlist,
+    as_playlist,
     drop_playlist,
     expose_tables,
     offer_playlist,
     read_playlist,
     read_view,
 )
-from tracklake.sources.warehouse import Warehouse
+from tracklake.sources.warehouse import Selection, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A view that runs for longer than this is cancelled and counts as invalid. By default none is.
+VIEW_SECONDS_SETTING = "spark.tracklake.viewSeconds"
+
 _REPORT = (
     "view_name string, status string, library_id string, itunes_id string, row_number bigint, "
     "error string"
@@ -73,10 +76,9 @@ def save_playlists(warehouse: Warehouse, definitions: DataFrame) -> dict[str, st
 
 def describe_saved_playlists(warehouse: Warehouse) -> DataFrame:
     """Each saved view's ``sql_text``, and the ``view_rows`` and ``libraries`` that it gives now."""
-    tables = warehouse.tables()
-    saved = tables["view_definitions"]
+    saved = warehouse.views.definitions()
     sizes = (
-        register_playlists(tables, saved)
+        register_playlists(warehouse.tables(), saved)
         .groupBy("view_name")
         .agg(
             F.expr("count_if(status = 'ok') AS view_rows"),
@@ -106,7 +108,27 @@ def try_definitions(tables: Tables, definitions: DataFrame) -> list[View]:
     spark = definitions.sparkSession
     expose_tables(tables)
     texts = definitions.select("view_name", "sql_text").collect()
-    return in_parallel(spark, *(partial(_try, spark, name, sql) for name, sql in texts))
+    return _judge_all(spark, texts, partial(_register, tables))
+
+
+def run_saved_views(
+    warehouse: Warehouse, names: Iterable[str], selection: Selection | None = None
+) -> list[View]:
+    """Run those of ``names`` that are saved, for all libraries or for a ``selection``.
+
+    A view reads only the selected libraries' part of a table, unless it compares libraries there.
+    """
+    everyone, own = warehouse.tables(), warehouse.tables(selection)
+
+    def entries(_: str, sql_text: str) -> DataFrame:
+        query = UserQuery(sql_text, everyone)
+        if selection is None:
+            return measured(as_playlist(query.over(everyone)))
+        whole = query.tables_across_libraries()
+        tables = Tables(lambda name: everyone[name] if name in whole else own[name])
+        return measured(selection.of(as_playlist(query.over(tables))))
+
+    return _judge_all(warehouse.spark, warehouse.views.texts(set(names)).items(), entries)
 
 
 def view_rows(spark: SparkSession, views: Sequence[View]) -> DataFrame:
@@ -121,29 +143,40 @@ def view_rows(spark: SparkSession, views: Sequence[View]) -> DataFrame:
     return reduce(DataFrame.union, map(rows, views), one_row.limit(0).to(schema))
 
 
-def _try(spark: SparkSession, name: str, sql_text: str) -> View:
+def _register(tables: Tables, name: str, sql_text: str) -> DataFrame:
     """The text is tried under a name of its own, so that a bad one leaves the old view in place."""
-
-    def unusable(status: str, error: Exception) -> View:
-        log.warning("playlist %r is unusable: %s", name, root_message(error))
-        return View(name, sql_text, status, error=root_message(error))
-
-    trial = f"trial_{unique_name()}"
+    spark, trial = tables.track.sparkSession, f"trial_{unique_name()}"
+    offer_playlist(UserQuery(sql_text, tables).over(tables), trial)
     try:
-        define_playlist(spark, trial, sql_text)
-        try:
-            entries = measured(read_playlist(spark, trial))
-        except NotAPlaylist as error:
-            # A query that also fails when it is run is invalid.
-            read_view(spark, trial).write.format("noop").mode("append").save()
-            return unusable("missing_column", error)
+        entries = measured(read_playlist(spark, trial))
         offer_playlist(read_view(spark, trial), name)
-    except (OutOfBounds, *SPARK_ERRORS) as error:
-        if is_cluster_failure(error):
-            raise
-        return unusable("invalid", error)
+        return entries
+    except NotAPlaylist:
+        # A query that also fails when it is run is invalid.
+        read_view(spark, trial).write.format("noop").mode("append").save()
+        raise
     finally:
         drop_playlist(spark, trial)
-    if entries.isEmpty():
-        return View(name, sql_text, "empty")
-    return View(name, sql_text, "ok", entries)
+
+
+def _judge_all(
+    spark: SparkSession, texts: Iterable[tuple[str, str]], run: Callable[[str, str], DataFrame]
+) -> list[View]:
+    """``run`` each name and text. Only a failure of the cluster gets past its own view."""
+    seconds = float(spark.conf.get(VIEW_SECONDS_SETTING, "0"))
+
+    def judge(name: str, sql_text: str) -> View:
+        try:
+            with time_limit(spark, seconds):
+                entries = run(name, sql_text)
+        except (NotAPlaylist, RefusedQuery, OutOfTime, *SPARK_ERRORS) as error:
+            if is_cluster_failure(error):
+                raise
+            log.warning("playlist %r is unusable: %s", name, root_message(error))
+            status = "missing_column" if isinstance(error, NotAPlaylist) else "invalid"
+            return View(name, sql_text, status, error=root_message(error))
+        if entries.isEmpty():
+            return View(name, sql_text, "empty")
+        return View(name, sql_text, "ok", entries)
+
+    return in_parallel(spark, *(partial(judge, name, sql_text) for name, sql_text in texts))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -54,3 +57,35 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         inheriting = map(inheritable_thread_target(spark), jobs)
         running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
+
+
+class OutOfTime(Exception):
+    """Spark jobs were cancelled for outlasting their ``time_limit``."""
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs of the block, and of no other thread, once ``seconds`` have passed."""
+    if not seconds:
+        yield
+        return
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    ended, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query runs many jobs, and the time may be up between two of them.
+        while not ended.wait(1 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set():
+            raise OutOfTime(f"it ran for more than {seconds:g} seconds") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)

@@ -2,14 +2,19 @@
 
 Spark's own writers cannot choose a file's name. Its readers gather the whole listing in one place,
 which millions of folders outgrow, and pass over empty files.
+
+A library's folder lies in the root, or on a *shelf*: a folder ``shelf=<any name>`` in the root. One
+task has to read a folder's names, so it is shelves that let many libraries be found in parallel.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
@@ -20,18 +25,23 @@ from pyspark.sql import functions as F
 
 from tracklake.session import shuffle_partitions
 from tracklake.sources.folders import Folder
+from tracklake.sources.scratch import Scratch
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLDER_PREFIX = "library_id="
+SHELF_PREFIX = "shelf="
+FILE_PATH = ["folder", "file_name"]
 
 # The longest file name on a local disk, and the longest whole path in the common object stores.
 _MAX_LOCAL_NAME_BYTES = 255
 _MAX_OBJECT_KEY_BYTES = 1024
 
-_LISTED = "folder string, file_name string, size bigint, modified_micros bigint"
+_FACTS = "size bigint, modified_micros bigint"
+_WRITTEN = "folder string, file_name string, digest string, rewritten boolean"
 _FILES_PER_BATCH = 10_000
+_COPIED_AT_ONCE = 1 << 20
 
 
 def list_library_files(
@@ -43,14 +53,8 @@ def list_library_files(
     """
     root, endings = Folder(spark, root).uri, tuple(endings)
 
-    def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
-        entries = files.get_file_info(fs.FileSelector(base))
-        names = (entry.base_name for entry in entries if not entry.is_file)
-        return _in_batches({"folder": name} for name in names if name.startswith(FOLDER_PREFIX))
-
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = open_store(root)
         return _in_batches(
             {
                 "folder": folder,
@@ -64,66 +68,134 @@ def list_library_files(
             if entry.is_file and entry.base_name.endswith(endings)
         )
 
-    if folders is None:
-        folders = spark.range(1, numPartitions=1).mapInArrow(list_folders, "folder string")
     return (
-        folders.select("folder")
+        (list_library_folders(spark, root) if folders is None else folders.select("folder"))
         .repartition(shuffle_partitions(spark), "folder")
         .distinct()
-        .mapInArrow(list_files, _LISTED)
-        .withColumn("library_id", folder_library(F.col("folder")))
+        .mapInArrow(list_files, f"folder string, file_name string, {_FACTS}")
+        .withColumn("library_id", folder_library())
     )
 
 
+def list_library_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Each library's ``folder``, as a path from ``root``. The shelves are spread over all tasks."""
+    root = Folder(spark, root).uri
+
+    def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = open_store(root)
+
+        def found_in(folder: str) -> Iterable[str]:
+            if folder.startswith(FOLDER_PREFIX):
+                return [folder]
+            wanted = FOLDER_PREFIX if folder else (FOLDER_PREFIX, SHELF_PREFIX)
+            names = _folders_in(files, f"{base}/{folder}")
+            return (f"{folder}/{name}".lstrip("/") for name in names if name.startswith(wanted))
+
+        folders = (folder for batch in batches for folder in batch["folder"].to_pylist())
+        return _in_batches({"folder": found} for folder in folders for found in found_in(folder))
+
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS folder")
+    return (
+        top.mapInArrow(look_inside, "folder string")
+        .repartition(shuffle_partitions(spark), "folder")
+        .mapInArrow(look_inside, "folder string")
+    )
+
+
+def look_up_files(named: DataFrame, root: str) -> DataFrame:
+    """Add to each ``folder`` and ``file_name`` what a listing would. A missing file has no size."""
+    spark = named.sparkSession
+    root = Folder(spark, root).uri
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = open_store(root)
+        for batch in batches:
+            paths = zip(*(batch[part].to_pylist() for part in FILE_PATH))
+            found = files.get_file_info([f"{base}/{folder}/{name}" for folder, name in paths])
+            sizes = pa.array([entry.size if entry.is_file else None for entry in found], pa.int64())
+            times = pa.array([(entry.mtime_ns or 0) // 1000 for entry in found], pa.int64())
+            yield batch.append_column("size", sizes).append_column("modified_micros", times)
+
+    spread = named.repartition(shuffle_partitions(spark), *FILE_PATH)
+    found = spread.mapInArrow(look_up, f"{named.schema.toDDL()}, {_FACTS}")
+    return found.withColumn("library_id", folder_library())
+
+
 def with_content(listed: DataFrame, root: str) -> DataFrame:
     """Add each listed file's binary ``content``. A library's files are spread over all tasks."""
     spark = listed.sparkSession
     root = Folder(spark, root).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = open_store(root)
         for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            path = f"{base}/{file['folder'][0]}/{file['file_name'][0]}"
-            with files.open_input_stream(path, compression=None) as stream:
-                yield file.append_column("content", pa.array([stream.read()]))
+            path, content = f"{base}/{file['folder'][0]}/{file['file_name'][0]}", None
+            if file["size"][0].is_valid:
+                with files.open_input_stream(path, compression=None) as stream:
+                    content = stream.read()
+            yield file.append_column("content", pa.array([content], pa.binary()))
 
-    spread = listed.repartition(shuffle_partitions(spark), "folder", "file_name")
+    spread = listed.repartition(shuffle_partitions(spark), *FILE_PATH)
     return spread.mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
 
 
-def write_library_files(pieces: DataFrame, root: str, order: Sequence[str] = ()) -> int:
+def write_library_files(
+    pieces: DataFrame,
+    root: str,
+    scratch: Scratch,
+    order: Sequence[str] = (),
+    only_changed: bool = False,
+    shelves: int = 0,
+) -> DataFrame:
     """Write the ``text`` of ``pieces`` to ``<root>/<library folder>/<file_name>`` as UTF-8.
 
     A file's pieces are sorted by ``order`` and streamed to it, so it need not fit in memory. It is
     written under a hidden name and then renamed, which replaces the file of an earlier run or a
-    retried task in one step. Returns the number of files.
+    retried task in one step. With ``only_changed``, a file that already has the text is left alone.
+    The file itself is compared, so one that was edited or lost meanwhile is still put right.
+
+    Returns each file's ``library_id``, ``folder``, ``file_name``, SHA-256 ``digest`` and whether it
+    was ``rewritten``, saved in ``scratch``. A retried task does not count what it wrote before.
     """
     root = Folder(pieces.sparkSession, root).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = open_store(root)
+
+        def write_one(path: str, runs: Iterable[tuple[str, str]]) -> dict:
+            (folder, _, name), digest = path.partition("\0"), hashlib.sha256()
+            chunks = _digested((text.encode() for _, text in runs), digest)
+            rewritten = _write_file(files, f"{base}/{folder}", name, chunks, only_changed)
+            facts = {"digest": digest.hexdigest(), "rewritten": rewritten}
+            return {"folder": folder, "file_name": name} | facts
+
         runs = (run for batch in batches for run in _text_by_path(batch))
-        written = 0
-        for path, own in groupby(runs, key=lambda run: run[0]):
-            folder, _, name = path.partition("/")
-            _write_file(files, f"{base}/{folder}", name, (text for _, text in own))
-            written += 1
-        yield pa.record_batch({"files": [written]})
+        return _in_batches(write_one(*file) for file in groupby(runs, key=lambda run: run[0]))
 
     file = ["library_id", "file_name"]
-    return (
+    return scratch.save(
         pieces.repartition(*file)
         .sortWithinPartitions(F.xxhash64(*file), *file, *order)
-        .select(F.concat_ws("/", library_folder(), "file_name").alias("path"), "text")
-        .mapInArrow(write, "files bigint")
-        .selectExpr("coalesce(sum(files), 0)")
-        .first()[0]
+        .select(F.concat_ws("\0", library_folder(shelves), "file_name").alias("path"), "text")
+        .mapInArrow(write, _WRITTEN)
+        .withColumn("library_id", folder_library())
     )
 
 
-def library_folder() -> Column:
-    """The name of a library's folder. Whatever ``library_id`` holds, it is one path segment."""
-    return F.expr(f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'))")
+def library_folder(shelves: int = 0) -> Column:
+    """A library's folder, on one of so many ``shelves``. Its name is always one path segment."""
+    name = F.expr(f"concat('{FOLDER_PREFIX}', replace(url_encode(library_id), '*', '%2A'))")
+    if not shelves:
+        return name
+    return F.concat(F.expr(f"concat('{SHELF_PREFIX}', crc32(library_id) % {shelves}, '/')"), name)
+
+
+def is_library_file() -> Column:
+    """Whether ``folder`` and ``file_name`` are the path of a file in a library's folder."""
+    path, segment = F.concat("folder", F.lit("/"), "file_name"), r"[^/\x00]"
+    shape = rf"\A({SHELF_PREFIX}{segment}*/)?{FOLDER_PREFIX}{segment}*/(?!\.){segment}+\z"
+    fits = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= _MAX_LOCAL_NAME_BYTES)
+    return path.rlike(shape) & ~F.col("file_name").contains("/") & fits
 
 
 def can_hold(spark: SparkSession, root: str) -> Column:
@@ -143,19 +215,29 @@ def can_hold(spark: SparkSession, root: str) -> Column:
     return fits & ~name.contains("\0")
 
 
-def folder_library(folder: Column) -> Column:
-    """The ``library_id`` that a folder's name stands for."""
-    encoded = F.substr(folder, F.lit(len(FOLDER_PREFIX) + 1))
+def folder_library() -> Column:
+    """The ``library_id`` that a ``folder`` stands for."""
+    encoded = F.substr(F.substring_index("folder", "/", -1), F.lit(len(FOLDER_PREFIX) + 1))
     return F.coalesce(F.try_url_decode(encoded), encoded)
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path."""
     parts = urlsplit(quote(uri, safe=":/@"))
     scheme = "s3" if parts.scheme == "s3a" else parts.scheme
     return fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{parts.path}")
 
 
+def _folders_in(files: fs.FileSystem, path: str) -> Iterator[str]:
+    """A mounted disk gives its names one by one. Arrow fetches those of other stores at once."""
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (entry.name for entry in entries if entry.is_dir())
+    else:
+        entries = files.get_file_info(fs.FileSelector(path))
+        yield from (entry.base_name for entry in entries if not entry.is_file)
+
+
 def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, _FILES_PER_BATCH))
 
@@ -167,12 +249,43 @@ def _text_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
         yield path, "".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
 
 
-def _write_file(files: fs.FileSystem, folder: str, name: str, texts: Iterable[str]) -> None:
+def _digested(chunks: Iterable[bytes], digest: hashlib._Hash) -> Iterator[bytes]:
+    for chunk in chunks:
+        digest.update(chunk)
+        yield chunk
+
+
+def _write_file(
+    files: fs.FileSystem, folder: str, name: str, chunks: Iterator[bytes], only_changed: bool
+) -> bool:
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"not a file name: {name!r}")
+    path, draft = f"{folder}/{name}", f"{folder}/.{uuid.uuid4().hex}.tmp"
+    if only_changed and files.get_file_info(path).is_file:
+        if (chunks := _unless_held(files, path, chunks)) is None:
+            return False
     files.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with files.open_output_stream(draft, compression=None) as stream:
-        for text in texts:
-            stream.write(text.encode())
-    files.move(draft, f"{folder}/{name}")
+        for chunk in chunks:
+            stream.write(chunk)
+    files.move(draft, path)
+    return True
+
+
+def _unless_held(
+    files: fs.FileSystem, path: str, chunks: Iterator[bytes]
+) -> Iterator[bytes] | None:
+    """All of ``chunks``, unless they are the file. Those used up in comparing come from there."""
+    with files.open_input_file(path) as old:
+        agreed = 0
+        for chunk in chunks:
+            if old.read(len(chunk)) != chunk:
+                return chain(_first_bytes(files, path, agreed), [chunk], chunks)
+            agreed += len(chunk)
+        return None if agreed == old.size() else _first_bytes(files, path, agreed)
+
+
+def _first_bytes(files: fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+    with files.open_input_file(path) as file:
+        for done in range(0, size, _COPIED_AT_ONCE):
+            yield file.read(min(size - done, _COPIED_AT_ONCE))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +22,28 @@ class SavedViews:
         self._spark, self._root = spark, Folder(spark, location)
 
     def save(self, name: str, sql_text: str) -> None:
-        folder = self._folder(hashlib.sha256(name.encode()).hexdigest())
+        folder = self._folder(_folder_name(name))
         folder.create_text(f"{unique_name()}.json", json.dumps([name, sql_text]))
 
-    def definitions(self) -> DataFrame:
-        """The ``view_name`` and ``sql_text`` of every view, as last saved."""
+    def texts(self, names: Iterable[str] | None = None) -> dict[str, str]:
+        """The SQL, as last saved, of those of ``names`` that there are, or of every view."""
         saved = []
-        for folder in map(self._folder, self._root):
+        for folder in map(self._folder, self._root if names is None else map(_folder_name, names)):
             if versions := [name for name in folder if name.endswith(".json")]:
                 saved.append(json.loads(folder.read_text(max(versions))))
-        return self._spark.createDataFrame(sorted(saved), SCHEMAS["view_definitions"])
+        return dict(sorted(saved))
+
+    def definitions(self) -> DataFrame:
+        """The ``view_name`` and ``sql_text`` of every view."""
+        return self._spark.createDataFrame(self.texts().items(), SCHEMAS["view_definitions"])
+
+    def copy_to(self, other: SavedViews) -> None:
+        for name, sql_text in self.texts().items():
+            other.save(name, sql_text)
 
     def _folder(self, name: str) -> Folder:
         return Folder(self._spark, f"{self._root.uri}/{name}")
+
+
+def _folder_name(view_name: str) -> str:
+    return hashlib.sha256(view_name.encode()).hexdigest()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.functions.periods import PLAY_PERIOD, PLAY_PERIOD_SQL
 from tracklake.model import (
@@ -21,6 +23,7 @@ from tracklake.model import (
 )
 from tracklake.operators.ids import FreeIds, Numbered, free_ids
 from tracklake.operators.importing.snapshots import Delivery, import_marks
+from tracklake.operators.joins import lookup
 from tracklake.operators.staging import widen
 from tracklake.sources.saved_views import SavedViews
 from tracklake.sources.store import (
@@ -35,6 +38,9 @@ from tracklake.sources.store import (
 
 DATA_TABLES = (*NORMALISED_TABLES, "staged_tracks")
 
+# Of more libraries than this, the names are not fetched to be put into a filter.
+MAX_NAMED_LIBRARIES = 2_000
+
 _RUN_SNAPSHOT = "run_id string, library_id string, snapshot_at timestamp_ntz, file_id bigint"
 _ISSUE = "track_key string, persistent_id string, rule string"
 
@@ -44,17 +50,33 @@ _TABLES = (
     TableSpec("track", f"{SCHEMAS['track']}, {TRACK_BOOKKEEPING}", BY_LIBRARY),
     TableSpec("play", f"{SCHEMAS['play']}, seen_at timestamp_ntz", (PLAY_PERIOD, PLAY_PERIOD_SQL)),
     TableSpec("staged_tracks", f"{SCHEMAS['staged_tracks']}, {OTHER_TAGS}", BY_LIBRARY),
-    TableSpec("import_marks", "library_id string, mark timestamp_ntz", BY_LIBRARY),
+    TableSpec("import_marks", "library_id string, mark timestamp_ntz, run_id string", BY_LIBRARY),
     TableSpec("import_log", f"{_RUN_SNAPSHOT}, status string, problem string", BY_LIBRARY),
     TableSpec("import_issues", f"{_RUN_SNAPSHOT}, {_ISSUE}", BY_LIBRARY),
 )
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Some ``libraries``, the ``buckets`` they lie in, and their ``names`` if they are few."""
+
+    libraries: DataFrame
+    buckets: list[int]
+    names: list[str] | None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Their part of ``rows``. As a filter, names reach the scan and let it skip the others."""
+        if self.names is None:
+            return lookup(rows, self.libraries.select("library_id"), "library_id", "left_semi")
+        listed = ", ".join(f"string(X'{name.encode().hex()}')" for name in self.names)
+        return rows.where(f"library_id IN ({listed or 'NULL'})")
+
+
 class Warehouse(TableStore):
     """Opens the warehouse in ``schema``, creating what is absent.
 
     ``track.first_seen_at`` and ``play.seen_at`` name the snapshot that added the row.
-    ``import_marks`` has each library's last imported snapshot time, even if that held no music.
+    ``import_marks`` has the time and run of each library's last import, even one without music.
     ``import_log`` has the status of each snapshot that a run looked at, and ``import_issues`` the
     rows that made one invalid or were dropped from it. ``views`` are the users' saved playlists.
     """
@@ -71,14 +93,22 @@ class Warehouse(TableStore):
         self._id_locks = {column: Lock() for column in ID_HOLDERS}
         self._left_by_first_commit: dict[str, FreeIds] = {}
 
-    def tables(self, buckets: Collection[int] | None = None) -> Tables:
-        """The tables as they are now, whole or in some ``buckets``. Ask again after an import."""
+    def select(self, libraries: DataFrame) -> Selection:
+        """Find out where the ``library_id`` values of ``libraries`` lie."""
+        placed = libraries.selectExpr("library_id", self._partition_sql(BY_LIBRARY)).distinct()
+        first = placed.coalesce(1).head(MAX_NAMED_LIBRARIES + 1)
+        if len(first) > MAX_NAMED_LIBRARIES:
+            return Selection(libraries, self.buckets_of(libraries), None)
+        buckets = dict(sorted(first))
+        return Selection(libraries, sorted(set(buckets.values())), list(buckets))
+
+    def tables(self, selection: Selection | None = None) -> Tables:
+        """The tables as they are now, whole or for a ``selection``. Ask again after an import."""
 
         def load(name: str) -> DataFrame:
-            if name == "view_definitions":
-                return self.views.definitions()
-            stored = self.read(name) if buckets is None else self.read_buckets(name, buckets)
-            return stored.drop(BUCKET)
+            if selection is None:
+                return self.read(name).drop(BUCKET)
+            return selection.of(self.read_buckets(name, selection.buckets).drop(BUCKET))
 
         return Tables(load)
 
@@ -103,7 +133,7 @@ class Warehouse(TableStore):
 
     @contextmanager
     def committing(self, label: str, last: str | None = None) -> Iterator[AddWrites]:
-        is_first = self._is_new
+        is_first = self.is_new
         with super().committing(label, last) as add:
             yield add
         for free in self._left_by_first_commit.values() if is_first else ():
@@ -128,12 +158,16 @@ class Warehouse(TableStore):
         return sql
 
     def staging_writes(
-        self, delivery: Delivery, snapshots: DataFrame, buckets: list[int] | None = None
+        self,
+        delivery: Delivery,
+        snapshots: DataFrame,
+        run_id: str,
+        buckets: list[int] | None = None,
     ) -> list[Write]:
         """The writes that make one delivered snapshot per library its staging and its mark."""
         rows, libraries = delivery.music_of(snapshots), snapshots.select("library_id")
         staged = rows.distinct() if delivery.may_repeat_rows else rows
-        marks = snapshots.selectExpr("library_id", "snapshot_at AS mark")
+        marks = snapshots.withColumns({"mark": F.col("snapshot_at"), "run_id": F.lit(run_id)})
         return [
             Write("staged_tracks", staged, libraries, buckets),
             Write("import_marks", marks, libraries, buckets),
@@ -141,6 +175,8 @@ class Warehouse(TableStore):
 
     def _free_ids(self, column: str) -> FreeIds:
         """The noted range. If the note is missing or was cut short, the tables tell."""
+        if self.is_new and column in self._left_by_first_commit:
+            return self._left_by_first_commit[column]
         try:
             return FreeIds(*json.loads(self._folder.read_text(f"_free_ids/{column}.json")))
         except (Py4JJavaError, json.JSONDecodeError):
@@ -148,7 +184,7 @@ class Warehouse(TableStore):
 
     def _note_free_ids(self, free: FreeIds) -> None:
         # Until its first commit a warehouse may yet start from other tables, with other ids.
-        if self._is_new:
+        if self.is_new:
             self._left_by_first_commit[free.column] = free
         else:
             self._folder.write_text(f"_free_ids/{free.column}.json", json.dumps(free))
