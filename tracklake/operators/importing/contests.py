@@ -3,8 +3,9 @@
 An external id that never shares a natural key with another can neither take over a track nor make
 one clash, so its whole history can be merged at once. Only the few *contested* ids need their
 library's snapshots in order. Where a count shows that their rows fit in a task, one task replays
-them, however many snapshots there are. If they do not, rows that say the same as in the snapshot
-before are folded together first. Only a library with too many even then is replayed by joins.
+them, however many snapshots there are. If they do not, rows that cannot matter or that repeat the
+snapshot before are left out. A library with too many even then is split into its separate contests.
+Only if a single contest overfills a task is the library replayed by joins, snapshot by snapshot.
 """
 
 from __future__ import annotations
@@ -22,9 +23,14 @@ from tracklake.operators.importing.catalogue import (
     shown_albums,
     with_album,
 )
+from tracklake.operators.importing.contests_in_shards import replay_in_shards, with_contests
 from tracklake.operators.importing.contests_in_task import replay_in_tasks
-from tracklake.operators.importing.events import contest_events, fold_unchanged
-from tracklake.operators.importing.matching import NATURAL_KEY, reassign_tracks
+from tracklake.operators.importing.events import (
+    contest_events,
+    fold_unchanged,
+    without_hopeless_ids,
+)
+from tracklake.operators.importing.matching import NATURAL_KEY, contested_key, reassign_tracks
 from tracklake.operators.importing.snapshots import TURN, Admission, import_marks
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, described_tracks
@@ -133,14 +139,22 @@ def _replay(
     """The result of ``replay_in_tasks``, each library taking the cheapest way that it fits."""
 
     def in_tasks(events: DataFrame, *_: DataFrame) -> DataFrame:
-        return replay_in_tasks(events, literal)
+        return replay_in_tasks(events, literal).drop("shard")
+
+    def in_shards(events: DataFrame, *_: DataFrame) -> DataFrame:
+        return replay_in_shards(events, literal, scratch)
 
     def in_joins(_: DataFrame, *tables: DataFrame) -> DataFrame:
         return _replay_in_joins(*tables, literal, scratch)
 
+    def split_first(events: DataFrame, *tables: DataFrame) -> DataFrame:
+        events = scratch.save(with_contests(events, literal, scratch))
+        claims = events.where("kind = 'claim'")
+        return by_library_size([events, *tables], claims, in_shards, in_joins, within=["contest"])
+
     def folded_first(events: DataFrame, *tables: DataFrame) -> DataFrame:
-        folded = scratch.save(fold_unchanged(scratch.save(events)))
-        return by_library_size([folded, *tables], folded, small=in_tasks, large=in_joins)
+        folded = scratch.save(fold_unchanged(scratch.save(without_hopeless_ids(events))))
+        return by_library_size([folded, *tables], folded, small=in_tasks, large=split_first)
 
     events = contest_events(waiting, claims, albums)
     tables = [events, waiting, claims, albums]
@@ -149,7 +163,7 @@ def _replay(
 
 def _contested_ids(held: DataFrame, rows: DataFrame, literal: bool) -> DataFrame:
     """The ``library_id`` and ``id_hash`` of each id that ever shares a key, or is stored twice."""
-    key = ", ".join(NATURAL_KEY[:-1] if literal else NATURAL_KEY)
+    key = ", ".join(contested_key(literal))
     hashes = ("library_id", ID_HASH, f"xxhash64(library_id, {key}) AS key_hash")
     holders = held.selectExpr(*hashes).union(rows.selectExpr(*hashes))
     is_shared = F.expr("min(id_hash) < max(id_hash) AS is_shared")
@@ -163,7 +177,7 @@ def _contested_ids(held: DataFrame, rows: DataFrame, literal: bool) -> DataFrame
 def _replay_in_joins(
     waiting: DataFrame, claims: DataFrame, albums: DataFrame, literal: bool, scratch: Scratch
 ) -> DataFrame:
-    """The result of ``replay_in_tasks``, for libraries that are too large for one task."""
+    """The result of ``replay_in_tasks``, for libraries with a contest too large for one task."""
     waiting = scratch.save(waiting.select(*TURN, "snapshot_at"))
     claims, albums = scratch.save(claims), scratch.save(albums)
     tracks = claims.where("turn = 0").select(*EXTERNAL_ID, *NATURAL_KEY, "track_id")

@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OUTCOME = pa.schema(
     {
         "library_id": pa.string(),
+        "shard": pa.int32(),
         "turn": pa.int64(),
         "last_turn": pa.int64(),
         "status": pa.string(),
@@ -37,6 +38,7 @@ _ROWS_PER_BATCH = 10_000
 
 class _Event(NamedTuple):
     library_id: str
+    shard: int | None
     turn: int
     last_turn: int
     kind: str
@@ -64,18 +66,18 @@ class _Event(NamedTuple):
 
 
 def replay_in_tasks(events: DataFrame, literal: bool) -> DataFrame:
-    """Two kinds of row per ``library_id``.
+    """Two kinds of row per ``library_id`` and ``shard``.
 
     One has the ``turn`` and ``status`` of a waiting snapshot that nothing overtook: ``imported`` or
     ``key_clash``. The others have an ``itunes_id`` and the ``track_id`` that takes its rows from
-    ``turn`` to ``last_turn``.
+    ``turn`` to ``last_turn``. Of a vetoed snapshot, only a clash is reported.
     """
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Event(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
         outcomes = (
-            (library_id, *outcome)
-            for library_id, own in groupby(rows, key=lambda event: event.library_id)
+            (*part, *outcome)
+            for part, own in groupby(rows, key=lambda event: (event.library_id, event.shard))
             for outcome in _Library(literal).replay(own)
         )
         for some in batched(outcomes, _ROWS_PER_BATCH):
@@ -83,8 +85,8 @@ def replay_in_tasks(events: DataFrame, literal: bool) -> DataFrame:
 
     return (
         events.select(*_Event._fields)
-        .repartition("library_id")
-        .sortWithinPartitions("library_id", "turn", "kind")
+        .repartition("library_id", "shard")
+        .sortWithinPartitions("library_id", "shard", "turn", "kind")
         .mapInArrow(replay, from_arrow_schema(_OUTCOME))
     )
 
@@ -104,22 +106,26 @@ class _Library:
         self.new_years: dict[tuple, int] = {}
 
         self.changed_songs: set[tuple] = set()
-        self.clashing: tuple[int, ...] = ()
 
     def replay(self, events: Iterable[_Event]) -> Iterator[tuple]:
         """Events come by turn, and a turn's snapshot comes last."""
-        ending, mark = defaultdict(list), None
+        ending, mark, clashing = defaultdict(list), None, ()
         for event in events:
             if event.turn == 0:
                 self._hold(event.track_id, event)
                 self.changed_songs.add(event.song)
-            elif event.kind != "snapshot":
+            elif event.kind in ("album", "claim"):
                 self._begin(event)
                 ending[event.last_turn].append(event)
             else:
                 if mark is None or event.snapshot_at > mark:
-                    yield from self._import(event.turn)
-                    mark = mark if self.clashing else event.snapshot_at
+                    # A clash tends to last for many snapshots, so its pair is tried first.
+                    clashing = self._clash(clashing) or self._clash(self._changed_tracks())
+                    if clashing:
+                        yield event.turn, event.turn, "key_clash", None, None
+                    elif event.kind != "vetoed":
+                        yield from self._import(event.turn)
+                        mark = event.snapshot_at
                 for ended in ending.pop(event.turn, ()):
                     self._end(ended)
 
@@ -152,11 +158,7 @@ class _Library:
         self.tracks_of_song[row.song].add(track_id)
 
     def _import(self, turn: int) -> Iterator[tuple]:
-        # A clash tends to last for many snapshots, so the pair that clashed is tried first.
-        self.clashing = self._clash(self.clashing) or self._clash(self._changed_tracks())
-        yield turn, turn, "key_clash" if self.clashing else "imported", None, None
-        if self.clashing:
-            return
+        yield turn, turn, "imported", None, None
         self.years.update(self.new_years)
         for track_id, row in self._reassigned().items():
             if row is not self.tracks.get(track_id):

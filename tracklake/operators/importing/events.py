@@ -2,7 +2,8 @@
 
 An event holds from its ``turn`` to its ``last_turn``. Its ``kind`` is a waiting ``snapshot``, an
 ``album`` that is shown with a ``year``, or a ``claim``. Turn 0 is what is stored. Among the claims
-to one natural key, the lowest ``rank`` and then the lowest ``itunes_id`` is the best.
+to one natural key, the lowest ``rank`` and then the lowest ``itunes_id`` is the best. A split
+library has a ``shard`` on each event, and a snapshot that another shard refuses is ``vetoed``.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 from tracklake.operators.importing.matching import NATURAL_KEY
 from tracklake.operators.importing.snapshots import TURN
 from tracklake.operators.joins import lookup
+from tracklake.operators.links import EXTERNAL_ID
 from tracklake.operators.ranking import number_rows
 
 _EVENT = (
     "library_id string, turn bigint, last_turn bigint, kind string, snapshot_at timestamp_ntz, "
     "itunes_id string, artist_name string, album_name string, track_name string, "
-    "track_number int, year int, rank bigint, track_id bigint"
+    "track_number int, year int, rank bigint, track_id bigint, shard int"
 )
 _CONTENT = ["library_id", "kind", "itunes_id", *NATURAL_KEY, "year", "rank"]
 
@@ -38,6 +40,20 @@ def contest_events(waiting: DataFrame, claims: DataFrame, albums: DataFrame) ->
     return reduce(DataFrame.union, events)
 
 
+def without_hopeless_ids(events: DataFrame) -> DataFrame:
+    """Leave out the ids that can never get a track, so that a song held very often costs little.
+
+    Those are not stored, and never the best claim of their natural key and year. A better claim is
+    either free, and then wins, or has a track, which leaves no room for another without a clash.
+    """
+    claims = events.where("kind = 'claim'")
+    rivals = claims.where("turn > 0").groupBy(*TURN, *NATURAL_KEY, "year")
+    best = rivals.agg(F.expr("min(struct(rank, itunes_id)).itunes_id AS itunes_id"))
+    hopeful = best.select(*EXTERNAL_ID).union(claims.where("turn = 0").select(*EXTERNAL_ID))
+    kept = claims.join(hopeful.distinct(), EXTERNAL_ID, "left_semi")
+    return events.where("kind <> 'claim'").unionByName(kept)
+
+
 def fold_unchanged(events: DataFrame) -> DataFrame:
     """Make one event of those that say the same in consecutive waiting snapshots.
 

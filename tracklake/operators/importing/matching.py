@@ -38,6 +38,11 @@ _KEY = ["key_hash", "library_id", "natural_key"]
 _BEST_FIRST = "struct(-cast(sent.play_count AS bigint), sent.itunes_id)"
 
 
+def contested_key(literal: bool) -> tuple[str, ...]:
+    """The columns in which two ids must agree to stand in each other's way."""
+    return NATURAL_KEY[:-1] if literal else NATURAL_KEY
+
+
 def held_tracks(stored: Tables) -> DataFrame:
     return described_tracks(stored).select("library_id", "track_id", *TRACK_VALUES)
 

@@ -39,14 +39,16 @@ def by_library_size(
     sized_by: DataFrame,
     small: Callable[..., DataFrame],
     large: Callable[..., DataFrame],
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Compute one result in two ways, each called with its libraries' share of ``tables``.
 
     ``small`` gets the libraries whose rows in ``sized_by`` are counted to fit in one task, and so
-    may work library by library. ``large`` gets the others, if there are any.
+    may work library by library. ``large`` gets the others, if there are any. Given the columns
+    ``within``, it is enough that each of a library's groups by them fits.
     """
     limit = max_group_rows(sized_by.sparkSession)
-    oversized = sized_by.groupBy("library_id").count().where(f"count > {limit}")
+    oversized = sized_by.groupBy("library_id", *within).count().where(f"count > {limit}")
     if oversized.isEmpty():
         return small(*tables)
     oversized = measured(oversized)
