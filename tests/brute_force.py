@@ -132,6 +132,20 @@ class Library:
         self.years, self.tracks, self.mark = years, tracks, snapshot_at
         return "imported"
 
+    def backfill(self, snapshot_at, rows):
+        """Add a late snapshot's plays, and give each one's external id, instant and track name."""
+        typed = _valid_rows([row for row in rows if is_music(row) and snapshot_at < self.mark])
+        typed = sorted(typed or [], key=lambda row: (-row["play_count"], row["itunes_id"]))
+        held_ids = {track["itunes_id"] for track in self.tracks}
+        for track in self.tracks:
+            offers = [row for row in typed if row["itunes_id"] == track["itunes_id"]] or [
+                r for r in typed if r["itunes_id"] not in held_ids and _key(r) == _key(track)
+            ]
+            played_at = offers[0]["last_played"] if offers else None
+            if played_at and played_at not in dict(track["plays"]):
+                track["plays"].append((played_at, snapshot_at))
+                yield track["itunes_id"], played_at, track["track_name"]
+
 
 def stored_libraries(tables):
     """A ``Library`` by ``library_id`` for the stored tables, given as lists of rows."""

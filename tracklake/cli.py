@@ -9,25 +9,39 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from tracklake.functions.playlist_xml import DEFAULT_XML_OPTIONS, XmlOptions
 from tracklake.model import SCHEMAS
 from tracklake.operators.documents import DEFAULT_FORMAT, FILE_ENDINGS
-from tracklake.operators.importing.snapshots import ImportOrder
+from tracklake.operators.importing.snapshots import Delivery, ImportOrder
 from tracklake.operators.quality import all_breaches
+from tracklake.plans.backfill import backfill_plays
+from tracklake.plans.copies import merge_copies_into
 from tracklake.plans.exports import Export, export_view, offer_saved_view
 from tracklake.plans.imports import ImportRules, import_inbox, import_rows
+from tracklake.plans.migration import migrate_dumps
 from tracklake.plans.refresh import PlaylistList, StandingPlaylists, refresh_playlists
 from tracklake.plans.repair import repair_into
 from tracklake.plans.user_playlists import save_playlists
 from tracklake.session import build_session
 from tracklake.sources.database import Database
+from tracklake.sources.inbox import file_delivery, read_inbox
+from tracklake.sources.notices import announce_unnoticed
+from tracklake.sources.scratch import Scratch
 from tracklake.sources.store import DEFAULT_BUCKETS
 from tracklake.sources.tables import read_tables
 from tracklake.sources.views import define_playlist, expose_tables, offer_playlist
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming.imports import start_import, start_import_and_refresh
+from tracklake.streaming.imports import (
+    ListedInbox,
+    NoticedInbox,
+    start_import,
+    start_import_and_refresh,
+)
 
 _INBOX_HELP = "holds library_id=<id>/<name>.xml"
+_IMPORT_STATE = ("staged_tracks", "import_marks")
 
 
 def adopt(warehouse: Warehouse, args: Namespace) -> None:
@@ -35,14 +49,29 @@ def adopt(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.adopt(read_tables(warehouse.spark, args.data_dir))
 
 
+def migrate(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the CSV dumps of one-library databases, giving their rows new ids."""
+    migrate_dumps(warehouse, args.dumps).counts.groupBy("table_name").sum("stored").show()
+
+
 def run_import(warehouse: Warehouse, args: Namespace) -> None:
     """Import library snapshots, from XML files or from a table of rows."""
     order, rules = ImportOrder(args.order), _rules(args)
     if args.inbox:
         run = import_inbox(warehouse, args.inbox, order, rules)
     else:
-        rows = warehouse.spark.read.schema(SCHEMAS["snapshot_tracks"]).parquet(args.rows)
-        run = import_rows(warehouse, rows, order, rules)
+        run = import_rows(warehouse, _snapshot_rows(warehouse, args), order, rules)
+    run.snapshots().groupBy("status").count().orderBy("status").show()
+
+
+def backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Add the plays of snapshots that came too late to be imported."""
+    with Scratch(warehouse.spark) as scratch:
+        if args.inbox:
+            delivery = file_delivery(read_inbox(warehouse.spark, args.inbox), scratch)
+        else:
+            delivery = Delivery.of_rows(_snapshot_rows(warehouse, args))
+        run = backfill_plays(warehouse, delivery, args.clock)
     run.snapshots().groupBy("status").count().orderBy("status").show()
 
 
@@ -55,7 +84,7 @@ def save_view(warehouse: Warehouse, args: Namespace) -> int:
 
 def list_views(warehouse: Warehouse, args: Namespace) -> None:
     """Print the saved playlist views."""
-    for name, sql_text in warehouse.views.definitions().collect():
+    for name, sql_text in warehouse.views.texts().items():
         print(f"-- {name}\n{sql_text}\n")
 
 
@@ -67,7 +96,7 @@ def export(warehouse: Warehouse, args: Namespace) -> None:
         define_playlist(spark, args.view, args.sql_file.read_text(encoding="utf-8"))
     elif args.url:
         offer_playlist(_database(args).playlist(spark, args.view), args.view)
-    elif not offer_saved_view(tables, args.view) and args.view in _standing(args).titles():
+    elif not offer_saved_view(warehouse, args.view) and args.view in _standing(args).titles():
         _standing(args).offer_views(tables)
     options = XmlOptions(None, args.music_folder, args.library_persistent_id, args.literal)
     _show(export_view(tables, args.view, args.name, args.out, args.format, options))
@@ -76,21 +105,27 @@ def export(warehouse: Warehouse, args: Namespace) -> None:
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Run one whole cycle: an import, and then the playlists of every library."""
     run_import(warehouse, args)
-    _show(refresh_playlists(warehouse.tables(), args.out, _playlists(args)))
+    _show(refresh_playlists(warehouse, args.out, _playlists(args)))
 
 
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Import XML files as they arrive; with --out, refresh the changed libraries' playlists too."""
-    pace = {"files_per_batch": args.files_per_batch, "interval": args.interval}
+    listed = ListedInbox(args.inbox, args.files_per_batch)
+    inbox = NoticedInbox(args.inbox) if args.notices else listed
     if args.out:
         query = start_import_and_refresh(
-            warehouse, args.inbox, args.out, _rules(args), _playlists(args), **pace
+            warehouse, inbox, args.out, _rules(args), _playlists(args), args.interval
         )
     else:
-        query = start_import(warehouse, args.inbox, _rules(args), **pace)
+        query = start_import(warehouse, inbox, _rules(args), interval=args.interval)
     query.awaitTermination()
 
 
+def announce(warehouse: Warehouse, args: Namespace) -> None:
+    """Write arrival notices for the files of an inbox that have none."""
+    print(f"{announce_unnoticed(warehouse.spark, args.inbox)} new notices")
+
+
 def audit(warehouse: Warehouse, args: Namespace) -> int:
     """Write all constraint breaches to a new table, and exit with 1 if there are any."""
     all_breaches(warehouse.tables(), args.clock).write.parquet(args.out)
@@ -103,13 +138,20 @@ def audit(warehouse: Warehouse, args: Namespace) -> int:
 def repair(warehouse: Warehouse, args: Namespace) -> int:
     """Copy the warehouse without its bad and repeated rows. Exit with 1 if breaches remain."""
     target = Warehouse(warehouse.spark, args.to_schema, args.to_location, warehouse.buckets)
-    done = repair_into(target, warehouse.tables(), args.clock, ["staged_tracks", "import_marks"])
-    for name, sql_text in warehouse.views.definitions().collect():
-        target.views.save(name, sql_text)
+    done = repair_into(target, warehouse.tables(), args.clock, _IMPORT_STATE)
+    warehouse.views.copy_to(target.views)
     done.actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
     return 0 if done.breaches.isEmpty() else 1
 
 
+def merge_copies(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy the warehouse, folding libraries that share external ids into one."""
+    target = Warehouse(warehouse.spark, args.to_schema, args.to_location, warehouse.buckets)
+    merger = merge_copies_into(target, warehouse.tables(), _IMPORT_STATE)
+    warehouse.views.copy_to(target.views)
+    merger.heirs.groupBy("merged_library_id", "library_id").count().show()
+
+
 def publish(warehouse: Warehouse, args: Namespace) -> None:
     """Copy artist, album, track and play to a relational database."""
     _database(args).publish(warehouse.tables())
@@ -129,14 +171,18 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job, add_options in (
         ("adopt", adopt, _adopt_options),
+        ("migrate", migrate, _migrate_options),
         ("import", run_import, _import_options),
+        ("backfill", backfill, _backfill_options),
         ("save-view", save_view, _save_view_options),
         ("views", list_views, lambda _: None),
         ("export", export, _export_options),
         ("refresh", refresh, _refresh_options),
         ("watch", watch, _watch_options),
+        ("announce", announce, _inbox_option),
         ("audit", audit, _audit_options),
         ("repair", repair, _repair_options),
+        ("merge-copies", merge_copies, _target_options),
         ("publish", publish, _database_options),
     ):
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -157,10 +203,23 @@ def _adopt_options(command: ArgumentParser) -> None:
     command.add_argument("--data-dir", required=True, help="holds <table>.parquet for each table")
 
 
-def _import_options(command: ArgumentParser) -> None:
+def _migrate_options(command: ArgumentParser) -> None:
+    command.add_argument("--dumps", required=True, help="holds library_id=<id>/<table>.csv")
+
+
+def _snapshot_options(command: ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help=_INBOX_HELP)
     source.add_argument("--rows", help="a Parquet table shaped like snapshot_tracks")
+
+
+def _backfill_options(command: ArgumentParser) -> None:
+    _snapshot_options(command)
+    _clock_option(command)
+
+
+def _import_options(command: ArgumentParser) -> None:
+    _snapshot_options(command)
     orders = [order.value for order in ImportOrder]
     command.add_argument("--order", choices=orders, default=ImportOrder.NEWEST.value)
     _rule_options(command)
@@ -190,10 +249,16 @@ def _refresh_options(command: ArgumentParser) -> None:
     _cycle_options(command)
 
 
-def _watch_options(command: ArgumentParser) -> None:
+def _inbox_option(command: ArgumentParser) -> None:
     command.add_argument("--inbox", required=True, help=_INBOX_HELP)
+
+
+def _watch_options(command: ArgumentParser) -> None:
+    _inbox_option(command)
     command.add_argument("--interval", help="such as '2 hours'; by default, catch up and end")
-    command.add_argument("--files-per-batch", type=int)
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--notices", action="store_true", help="follow notices, and list nothing")
+    source.add_argument("--files-per-batch", type=int)
     _rule_options(command)
     _cycle_options(command, required=False)
 
@@ -203,9 +268,13 @@ def _audit_options(command: ArgumentParser) -> None:
     _clock_option(command)
 
 
-def _repair_options(command: ArgumentParser) -> None:
+def _target_options(command: ArgumentParser) -> None:
     command.add_argument("--to-schema", required=True, help="the new warehouse's Spark schema")
     command.add_argument("--to-location", help="its folder, if not the catalog's default")
+
+
+def _repair_options(command: ArgumentParser) -> None:
+    _target_options(command)
     _clock_option(command)
 
 
@@ -230,6 +299,7 @@ def _cycle_options(command: ArgumentParser, required: bool = True) -> None:
         "--playlist", action="append", default=[], metavar="NAME=VIEW", help="export a saved view"
     )
     command.add_argument("--only-saved", action="store_true", help="leave out the standing ones")
+    command.add_argument("--only-changed", action="store_true", help="leave equal files alone")
 
 
 def _database_options(command: ArgumentParser, required: bool = True) -> None:
@@ -244,6 +314,10 @@ def _database(args: Namespace) -> Database:
     return Database(args.url, args.db_schema, properties)
 
 
+def _snapshot_rows(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return warehouse.spark.read.schema(SCHEMAS["snapshot_tracks"]).parquet(args.rows)
+
+
 def _rules(args: Namespace) -> ImportRules:
     return ImportRules(args.clock, args.literal)
 
@@ -255,7 +329,7 @@ def _standing(args: Namespace) -> StandingPlaylists:
 def _playlists(args: Namespace) -> PlaylistList:
     pairs = (playlist.rpartition("=") for playlist in args.playlist)
     saved = {name or view: view for name, _, view in pairs}
-    return PlaylistList(None if args.only_saved else _standing(args), saved)
+    return PlaylistList(None if args.only_saved else _standing(args), saved, args.only_changed)
 
 
 def _show(done: Export) -> None:
