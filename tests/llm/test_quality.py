@@ -1,3 +1,6 @@
+import math
+import re
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
@@ -7,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import LABELS, documents, prose, results_on_odd_rows, with_clashing_columns
 from tests.support import frame, table_rows
-from tracklake.llm import ragged
+from tracklake.llm import crf, quality, ragged
 from tracklake.llm.crf import ChainModel, fit_chains
 from tracklake.llm.quality import fit_quality, score_quality
 from tracklake.llm.queries import quality_scores
@@ -32,7 +35,9 @@ def model(spark):
     return fit_quality(docs, frame(spark, LABELS, labels))
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("block", [1, 4, 100])
+def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, block):
+    monkeypatch.setattr(crf, "_LINKS_AT_ONCE", block)
     random = np.random.default_rng(1)
     field = ChainModel(random.normal(size=3), random.normal(size=(2, 2)))
     offsets = ragged.offsets_of([1, 7, 2, 10, 4])
@@ -49,6 +54,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
     found = field.forward_backward(features, offsets)
     assert np.allclose(found[0], marginals) and np.allclose(found[1], transitions)
+    assert np.allclose(field.marginals(features, offsets), marginals)
 
 
 def test_a_link_without_evidence_follows_its_neighbours():
@@ -75,6 +81,73 @@ def test_the_end_of_a_text_counts_and_its_neighbours_in_the_batch_do_not(model):
     assert together == pytest.approx([model.score(pa.array([text]))[0][0] for text in texts])
 
 
+def _shape(line, lines):
+    """The measures of a line of ASCII, one by one."""
+    kinds = ["[a-z]", "[A-Z]", "[0-9]", r"\s", "[.?]", "!", "[-,;:'\"()]"]
+    counts = [len(re.findall(kind, f"{line}\n")) for kind in kinds]
+    counts.append(len(line) + 1 - sum(counts))
+    words, length = re.findall("[a-z]+", line.lower()), len("".join(line.split()))
+    outlines = [re.sub("[^a-z]", " ", text.lower()) for text in (line, *lines)]
+    size = max(len(words), 1)
+    return [
+        *(math.sqrt(count / (len(line) + 1)) for count in counts),
+        math.log1p(length),
+        line[:1].isupper(),
+        line.endswith((".", "?")),
+        not words,
+        math.log1p(sum(map(len, words)) / size),
+        sum(len(word) <= 3 for word in words) / size,
+        sum(one == other for one, other in pairwise(words)) / size,
+        (len(words) - len(set(words))) / size,
+        length > 0 and outlines.count(outlines[0]) > 2,
+    ]
+
+
+def test_scores_equal_a_sum_over_all_labellings_of_the_text(spark, model):
+    def brute_force(text):
+        lines = text.split("\n")
+        shapes = [(np.array(_shape(line, lines)) - model.centre) / model.spread for line in lines]
+        padded = [0 * shapes[0], *shapes, 0 * shapes[0]]
+        features = [
+            [*padded[n + 1], *padded[n], *padded[n + 2], n == 0, n == len(lines) - 1, 1]
+            for n in range(len(lines))
+        ]
+        paths = np.array(list(product((0, 1), repeat=len(lines))))
+        steps = model.field.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        chances = np.exp(paths @ np.clip(features @ model.field.weights, -25, 25) + steps)
+        lengths = [len("".join(line.split())) for line in lines]
+        return np.average(chances @ paths / chances.sum(), weights=lengths)
+
+    texts = [f"{prose(n, 5 + n, lines=1 + n % 3)}\n\n{junk(n, 9, 1 + n % 4)}" for n in range(24)]
+    rows = score_quality(documents(spark, texts).coalesce(2), model).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == pytest.approx(list(map(brute_force, texts)), abs=1e-5)
+
+
+def test_pieces_change_no_score(model, monkeypatch):
+    text = pa.array(["\n".join(f"{prose(n % 50, 9)}\n\n{junk(n, 5, 2)}" for n in range(200))])
+    whole = model.score(text)[1].flatten().to_numpy()
+    monkeypatch.setattr(quality, "_PIECE_BYTES", 70)
+    monkeypatch.setattr(crf, "_LINKS_AT_ONCE", 7)
+    assert model.score(text)[1].flatten().to_numpy() == pytest.approx(whole, abs=2e-6)
+
+
+def test_a_text_of_very_many_lines_takes_few_bytes_for_each(model, monkeypatch):
+    monkeypatch.setattr(quality, "_PIECE_BYTES", 10_000)
+    text = pa.array(["a\n" * 500_000])
+    tracemalloc.start()
+    try:
+        assert len(model.score(text)[1].flatten()) == 500_001
+        assert tracemalloc.get_traced_memory()[1] < 40 * 500_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_huge_example_does_not_crowd_out_the_others(spark):
+    docs = documents(spark, ["x" * 10] * 200 + ["x" * 2900] * 3 + ["x" * 900])
+    labels = frame(spark, LABELS, [(key, 1) for key in range(204)])
+    assert len(labelled_sample(docs, labels, lambda examples: examples, 1000, 3000)) == 201
+
+
 def test_odd_rows(spark, model):
     added = ["score", "line_scores"]
     rows = results_on_odd_rows(spark, lambda docs: score_quality(docs, model), added)
@@ -105,10 +178,10 @@ def test_the_sample_is_bounded_repeatable_and_free_of_unusable_labels(spark):
 def test_held_out_documents_are_classified_well(spark, data_dir):
     rows = {row.doc_id: row for row in quality_scores(spark, data_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 3 == 1) for key, row in rows.items())
-    for quality in (0, 1):
+    for wanted in (0, 1):
         right = [
-            rows[label["doc_id"]].predicted == quality
+            rows[label["doc_id"]].predicted == wanted
             for label in table_rows(data_dir, "labels")
-            if rows[label["doc_id"]].held_out and label["quality"] == quality
+            if rows[label["doc_id"]].held_out and label["quality"] == wanted
         ]
         assert np.mean(right) > 0.9

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -12,6 +13,8 @@ from tracklake.llm.training import descend, sigmoid
 # Keeps both labels possible at every link, so that no message underflows to zero.
 _MAX_LOG_ODDS = 25.0
 
+_LINKS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -22,16 +25,40 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each link's probability of label 1, given its whole chain."""
-        return self.forward_backward(features, offsets)[0]
+        return self.smooth(features @ self.weights, offsets)
+
+    def smooth(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Turn the links' own ``scores`` into their marginals, in place and block by block.
+
+        A chain that goes on past a block hands it one message from either side.
+        """
+        steps, neutral = np.exp(self.transitions), np.ones(2)
+        starts = range(0, len(scores), _LINKS_AT_ONCE)
+
+        def block(start: int) -> tuple[np.ndarray, np.ndarray]:
+            own = scores[start : start + _LINKS_AT_ONCE]
+            return _emissions(own), np.clip(offsets - start, 0, len(own))
+
+        arriving, returning = {0: neutral}, neutral
+        for start, following in pairwise(starts):
+            last = _messages(*block(start), steps, arriving[start])[:, -1]
+            arriving[following] = neutral if following in offsets else last @ steps
+        for start in reversed(starts):
+            emissions, chains = block(start)
+            forward = _messages(emissions, chains, steps, arriving[start])
+            backward = _backward_messages(emissions, chains, steps, returning)
+            beliefs = forward * backward / emissions
+            scores[start : start + _LINKS_AT_ONCE] = beliefs[1] / beliefs.sum(0)
+            returning = neutral if start in offsets else steps @ backward[:, 0]
+        return scores
 
     def forward_backward(
         self, features: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The marginals, and how often each transition is expected over all chains."""
-        one = sigmoid(np.clip(features @ self.weights, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-        emissions, steps = np.stack([1 - one, one]), np.exp(self.transitions)
-        forward = _messages(emissions, steps, offsets)
-        backward = _messages(emissions[:, ::-1], steps.T, offsets[-1] - offsets[::-1])[:, ::-1]
+        emissions, steps = _emissions(features @ self.weights), np.exp(self.transitions)
+        forward = _messages(emissions, offsets, steps)
+        backward = _backward_messages(emissions, offsets, steps)
         beliefs = forward * backward / emissions
         later = np.flatnonzero(ragged.places(offsets))
         pairs = forward[:, None, later - 1] * steps[:, :, None] * backward[None, :, later]
@@ -61,14 +88,28 @@ def fit_chains(
     return model
 
 
-def _messages(emissions: np.ndarray, steps: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each link's label distribution given its chain up to and including it.
+def _emissions(scores: np.ndarray) -> np.ndarray:
+    one = sigmoid(np.clip(scores, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+    return np.stack([1 - one, one])
+
+
+def _backward_messages(
+    emissions: np.ndarray, offsets: np.ndarray, steps: np.ndarray, given: np.ndarray | float = 1.0
+) -> np.ndarray:
+    return _messages(emissions[:, ::-1], offsets[-1] - offsets[::-1], steps.T, given)[:, ::-1]
+
+
+def _messages(
+    emissions: np.ndarray, offsets: np.ndarray, steps: np.ndarray, given: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Each link's label distribution from its chain so far, and the message ``given`` to the first.
 
     That is a running product of 2 x 2 matrices. Each pass doubles the stretch that the products
     cover, so a chain of a million links takes twenty passes.
     """
     places = ragged.places(offsets)
     products = np.where(places > 0, steps[:, :, None], 1.0) * emissions
+    products[:, :, 0] *= given
     reach, links = 1, np.flatnonzero(places)
     while len(links):
         earlier, own = products.take(links - reach, axis=2), products.take(links, axis=2)

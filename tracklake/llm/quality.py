@@ -7,10 +7,13 @@ each line's probability of being good, and the document's score is their mean, w
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tracklake.llm import ragged
@@ -31,6 +34,9 @@ _KINDS = _SMALL, _CAPITAL, _DIGIT, _SPACE, _STOP, _EXCLAMATION, _PUNCTUATION, _S
 _SHAPE_SIZE = len(_KINDS) + 9
 _SHORT_WORD = 3
 
+# A piece may be all line feeds, and measuring a line takes some hundred bytes.
+_PIECE_BYTES = MEGABYTE // 4
+
 # How sure of a line's own shape the fit must be to overrule the label of its document.
 _OVERRULE = 0.9
 
@@ -43,10 +49,6 @@ class Lines:
     lengths: np.ndarray
     offsets: np.ndarray
 
-    def weighted_means(self, values: np.ndarray) -> np.ndarray:
-        totals = ragged.sums(self.lengths, self.offsets)
-        return ragged.sums(values * self.lengths, self.offsets) / np.maximum(totals, 1)
-
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -57,10 +59,24 @@ class QualityModel:
     spread: np.ndarray
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        lines = describe_lines(texts)
-        features = _with_neighbours((lines.shapes - self.centre) / self.spread, lines.offsets)
-        good = self.field.marginals(features, lines.offsets)
-        return lines.weighted_means(good).round(9), ragged.to_lists(good.round(6), lines.offsets)
+        """Of a line only its score and its length are kept, so a text may have millions."""
+        offsets = _line_offsets(texts)
+        scores, lengths = np.zeros(offsets[-1] + 2), np.zeros(offsets[-1], np.int32)
+        opens, done = np.zeros(offsets[-1] + 1, bool), 0
+        opens[offsets] = True
+        *of_shapes, of_first, of_last, constant = self.field.weights
+        for piece in describe_lines(texts):
+            start, done = done, done + len(piece.lengths)
+            first, last = opens[start:done], opens[start + 1 : done + 1]
+            shapes = (piece.shapes - self.centre) / self.spread
+            own, to_next, to_previous = np.reshape(of_shapes, (3, -1)) @ shapes.T
+            scores[start + 1 : done + 1] += own + of_first * first + of_last * last + constant
+            scores[start + 2 : done + 2] += to_next * ~last
+            scores[start:done] += to_previous * ~first
+            lengths[start:done] = piece.lengths
+        good = self.field.smooth(scores[1:-1], offsets)
+        means = _weighted_means(good, lengths, offsets).round(9)
+        return means, ragged.to_lists(good.round(6, out=good), offsets)
 
 
 def fit_quality(
@@ -71,16 +87,18 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the field to ``labels``: ``doc_id`` and ``label``, which is 1 for a good document.
 
-    It learns from a sample of at most ``max_documents`` documents and ``max_bytes`` of text. Null
-    and contradictory labels are ignored. With no example, every line is good with probability 0.5.
+    It learns from a sample of at most ``max_documents`` documents and ``max_bytes`` of text, which
+    counts as at least 64 bytes a line. Null and contradictory labels are ignored. With no example,
+    every line is good with probability 0.5.
     """
     schema = "shapes array<float>, lengths array<bigint>"
     sample = labelled_sample(
         docs,
         labels,
-        lambda examples: with_text_results(examples, _lines_as_lists, schema),
+        lambda rows: with_text_results(rows, _lines_as_lists, schema, slice_bytes=_PIECE_BYTES),
         max_documents,
         max_bytes,
+        size=r"greatest(octet_length(text), 64L * regexp_count(text, '\n'))",
     )
     shapes = ragged.from_lists(sample["shapes"])[0].reshape(-1, _SHAPE_SIZE)
     known = shapes if len(shapes) else np.zeros((1, _SHAPE_SIZE), np.float32)
@@ -98,17 +116,29 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     null, empty or blank text scores 0. Texts of any length are scored whole, and each row on its
     own, repeated or not. Other columns are kept, unless they have one of the two names.
     """
-    return with_text_results(docs, model.score, "score double, line_scores array<double>")
+    schema = "score double, line_scores array<double>"
+    return with_text_results(docs, model.score, schema, slice_bytes=_PIECE_BYTES)
 
 
-def describe_lines(texts: pa.Array) -> Lines:
-    """Measure every line. No measure depends on a list of words, so all languages are served."""
-    pieces, hashes = zip(*map(_measure_lines, in_pieces(texts, "\n")))
-    lengths = np.concatenate([piece.lengths for piece in pieces])
-    distinct = np.unique_all(np.concatenate(hashes))
-    repeated = (distinct.counts[distinct.inverse_indices] > 1) & (lengths > 0)
-    shapes = np.column_stack([np.concatenate([piece.shapes for piece in pieces]), repeated])
-    return Lines(shapes, lengths, sum(piece.offsets for piece in pieces))
+def describe_lines(texts: pa.Array) -> Iterator[Lines]:
+    """Measure every line, a long text piece by piece. No measure depends on a list of words."""
+    pieces = list(in_pieces(texts, "\n", _PIECE_BYTES))
+    # A first pass finds the repeated lines. Only a text of several pieces is measured again.
+    measure = lru_cache(maxsize=1)(lambda number: _measure_lines(pieces[number]))
+    hashes = np.concatenate([measure(number)[1] for number in range(len(pieces))])
+    hashes.sort()
+    for lines, own in map(measure, range(len(pieces))):
+        copies = np.searchsorted(hashes, own, "right") - np.searchsorted(hashes, own)
+        shapes = np.column_stack([lines.shapes, (copies > 1) & (lines.lengths > 0)])
+        yield Lines(shapes, lines.lengths, lines.offsets)
+
+
+def _line_offsets(texts: pa.Array) -> np.ndarray:
+    return ragged.offsets_of(pc.count_substring(texts, "\n").to_numpy() + 1)
+
+
+def _weighted_means(values: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return ragged.sums(values * lengths, offsets) / np.maximum(ragged.sums(lengths, offsets), 1)
 
 
 def _measure_lines(texts: pa.Array) -> tuple[Lines, np.ndarray]:
@@ -171,9 +201,10 @@ def _word_measures(letters: np.ndarray, hashes: SpanHasher, bounds: np.ndarray)
 
 
 def _lines_as_lists(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    lines = describe_lines(texts)
-    shapes = ragged.to_lists(lines.shapes.ravel(), lines.offsets * _SHAPE_SIZE)
-    return shapes, ragged.to_lists(lines.lengths, lines.offsets)
+    pieces, offsets = list(describe_lines(texts)), _line_offsets(texts)
+    shapes = np.concatenate([piece.shapes for piece in pieces]).ravel()
+    lengths = np.concatenate([piece.lengths for piece in pieces])
+    return ragged.to_lists(shapes, offsets * _SHAPE_SIZE), ragged.to_lists(lengths, offsets)
 
 
 def _with_neighbours(shapes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -196,4 +227,5 @@ def _line_labels(lines: Lines, document_labels: np.ndarray) -> np.ndarray:
     features = np.hstack([lines.shapes, np.ones((len(inherited), 1), np.float32)])
     good = fit_chains(features, inherited, alone).marginals(features, alone)
     contrary = np.abs(good - inherited) > _OVERRULE
-    return inherited ^ (contrary & (lines.weighted_means(contrary) < 0.5)[document])
+    is_minority = _weighted_means(contrary, lines.lengths, lines.offsets) < 0.5
+    return inherited ^ (contrary & is_minority[document])

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tracklake.llm.texts import clean_text
 from tracklake.sources.scratch import Scratch
 
+# A text of more than this share of a sample's bytes would crowd out too many others.
+_BULKY = 1 / 16
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves remainder ``fold``. False for a null id."""
@@ -25,12 +28,14 @@ def labelled_sample(
     featurise: Callable[[DataFrame], DataFrame],
     max_documents: int,
     max_bytes: int,
+    size: str = "octet_length(text)",
 ) -> pa.Table:
     """The ``label`` and features of at most ``max_documents`` texts of ``max_bytes`` in all.
 
     ``labels`` has ``doc_id`` and ``label``. Only labels 0 and 1 count, and a document that has both
     is no example. Documents are taken whole, in the order of a hash of their id, so the sample does
-    not depend on partitioning. Executors run ``featurise``; no text leaves them.
+    not depend on partitioning. One whose ``size`` no longer fits is passed over, and one that would
+    take much of the room is offered last. Executors run ``featurise``; no text leaves them.
     """
     usable = (
         labels.select("doc_id", F.col("label").cast("int"))
@@ -45,10 +50,10 @@ def labelled_sample(
         examples = scratch.save(
             docs.select("doc_id", clean_text().alias("text"))
             .join(F.broadcast(chosen), "doc_id")
-            .selectExpr("xxhash64(doc_id, text) turn", "octet_length(text) size", "label", "text")
-        ).where(F.col("size") <= max_bytes)
-        last_turn = _last_turn(examples, max_documents, max_bytes)
-        sample = featurise(examples.where(F.col("turn") <= F.lit(last_turn))).drop("text", "size")
+            .selectExpr("xxhash64(doc_id, text) turn", f"{size} AS size", "label", "text")
+        )
+        fitting = F.broadcast(_fitting_turns(examples, max_documents, max_bytes))
+        sample = featurise(examples.join(fitting, "turn", "left_semi")).drop("text", "size")
         return sample.toArrow().sort_by("turn")
 
 
@@ -59,12 +64,15 @@ def _lowest_hashes(rows: DataFrame, count: int) -> DataFrame:
     return rows.where(lot <= share * 2.0**63).orderBy(lot).limit(count)
 
 
-def _last_turn(examples: DataFrame, max_documents: int, max_bytes: int) -> int | None:
-    turns = examples.groupBy("turn").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    first = turns.orderBy("turn").limit(max_documents).toArrow()
-    turn, rows, size = (column.to_numpy() for column in first.columns)
-    fitting = turn[(rows.cumsum() <= max_documents) & (size.cumsum() <= max_bytes)]
-    return int(fitting[-1]) if len(fitting) else None
+def _fitting_turns(examples: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    turns = examples.groupBy("turn").agg(F.count("*"), F.sum("size").alias("size"))
+    offered = turns.orderBy(F.col("size") > _BULKY * max_bytes, "turn").head(max_documents)
+    taken = []
+    for turn, rows, size in offered:
+        if rows <= max_documents and size <= max_bytes:
+            taken.append(turn)
+            max_documents, max_bytes = max_documents - rows, max_bytes - size
+    return examples.sparkSession.createDataFrame(pa.table({"turn": pa.array(taken, pa.int64())}))
 
 
 def descend(
