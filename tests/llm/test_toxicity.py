@@ -1,6 +1,9 @@
 """The insults and group names here are made up for the test."""
 
+import math
+import re
 import zlib
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 
@@ -48,6 +51,31 @@ def test_the_fast_sum_equals_adding_up_every_pair(model):
     assert model.log_odds(rows)[0] == pytest.approx(model.bias + linear + pairs)
 
 
+def test_scores_equal_a_term_by_term_version_in_which_every_term_counts(spark, model):
+    random = np.random.default_rng(0)
+    parameters = {name: getattr(model, name).shape for name in ("weights", "factors")}
+    model = replace(model, **{key: random.normal(0, 0.3, size) for key, size in parameters.items()})
+    telling = model.terms.tolist()
+
+    def brute_force(text):
+        words = re.findall("[a-z]+", text.lower())
+        counts = Counter(term for word in words for term in hashed_terms(pa.array([word]))[0])
+        entries = []
+        for term, count in counts.items():
+            row, value = len(telling) + term % (1 << 15), len(counts) ** -0.5
+            if term in telling:
+                row = telling.index(term)
+                surplus = math.log2(1 + count / (1 + 8 * model.rates[row] * counts.total()))
+                value = max(value, model.scales[row] * surplus)
+            entries.append((model.weights[row] * value, model.factors[row] * value))
+        pairs = sum(one @ other for (_, one), (_, other) in combinations(entries, 2))
+        return 1 / (1 + math.exp(-model.bias[0] - sum(weight for weight, _ in entries) - pairs))
+
+    texts = [*map(_example, range(500, 520)), "Entirely unheard-of words", ""]
+    rows = score_toxicity(documents(spark, texts).coalesce(2), model).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == pytest.approx(list(map(brute_force, texts)), abs=1e-8)
+
+
 def test_pairs_are_learned_that_no_linear_model_can_express():
     """Each insult offends only its own group, so every word is toxic in half its texts."""
     keys = np.arange(800)

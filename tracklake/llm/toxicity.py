@@ -54,9 +54,10 @@ class Features:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the known ``terms`` in order, each with a scale, weight and factor vector.
+    """A weight and a factor vector for each of the telling ``terms``, and for each shared slot.
 
-    ``rates`` are their shares of all the terms in harmless texts.
+    Every other term is hashed to one of those slots. The telling ones have ``scales``, and as
+    ``rates`` their shares of all the terms in harmless texts.
     """
 
     terms: np.ndarray
@@ -76,12 +77,13 @@ class ToxicityModel:
         hold it by chance. So length cannot dilute a term that harmless texts never use.
         """
         columns = np.searchsorted(self.terms, terms)
-        known = np.append(self.terms, -1)[columns] == terms
-        columns, text = columns[known], ragged.owners(offsets)[known]
-        by_chance = self.rates[columns] * ragged.sums(counts, offsets)[text]
-        surplus = np.log2(1 + counts[known] / (1 + by_chance / _HALVING_CHANCE))
-        values = np.maximum(self.scales[columns] * surplus, np.diff(offsets)[text] ** -0.5)
-        return Features(columns, values, ragged.offsets_of(known)[offsets])
+        telling, text = np.append(self.terms, -1)[columns] == terms, ragged.owners(offsets)
+        values, own = 1 / np.sqrt(np.diff(offsets)[text]), columns[telling]
+        by_chance = self.rates[own] * ragged.sums(counts, offsets)[text[telling]]
+        surplus = np.log2(1 + counts[telling] / (1 + by_chance / _HALVING_CHANCE))
+        values[telling] = np.maximum(self.scales[own] * surplus, values[telling])
+        slots = len(self.terms) + terms % (len(self.weights) - len(self.terms))
+        return Features(np.where(telling, columns, slots), values, offsets)
 
     def log_odds(self, rows: Features) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log odds, and the sum of its terms' vectors.
@@ -98,15 +100,16 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rank: int = 8,
-    max_terms: int = 20_000,
+    slots: int = 1 << 15,
     max_documents: int = 20_000,
     max_bytes: int = 32 * MEGABYTE,
 ) -> ToxicityModel:
     """Fit the machine to ``labels``: ``doc_id`` and ``label``, which is 1 for a toxic document.
 
-    It learns from a sample of at most ``max_documents`` documents and ``max_bytes`` of text, and
-    keeps ``max_terms`` terms with vectors of length ``rank``. Null and contradictory labels are
-    ignored. With no example, every text scores 0.5.
+    It learns from a sample of at most ``max_documents`` documents and ``max_bytes`` of text. A term
+    that marks toxic texts gets its own weight and vector of length ``rank``, and all others share
+    ``slots`` of them by hash. Null and contradictory labels are ignored. With no example, every
+    text scores 0.5.
     """
 
     def term_lists(texts: pa.Array) -> list[pa.Array]:
@@ -119,15 +122,15 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, featurise, max_documents, max_bytes)
     terms, offsets = ragged.from_lists(sample["terms"])
     counts, _ = ragged.from_lists(sample["counts"])
-    return fit_machine(terms, counts, offsets, sample["label"].to_numpy(), rank, max_terms)
+    return fit_machine(terms, counts, offsets, sample["label"].to_numpy(), rank, slots)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the text is toxic.
 
-    A null or empty text, like any without a known term, gets the model's base rate. Texts of any
-    length are scored whole, and each row on its own, repeated or not. Other columns are kept,
-    unless one has that name.
+    A null or empty text, like any without a letter, gets the model's base rate. Texts of any length
+    are scored whole, and each row on its own, repeated or not. Other columns are kept, unless one
+    has that name.
     """
     return with_text_results(docs, model.score, "score double")
 
@@ -167,18 +170,18 @@ def fit_machine(
     offsets: np.ndarray,
     labels: np.ndarray,
     rank: int,
-    max_terms: int,
+    slots: int,
 ) -> ToxicityModel:
     """Minimise the logistic loss, with an L2 penalty that fades as the examples grow in number.
 
     Toxic examples are rare, and weigh the square root of the odds against them.
     """
     in_toxic = np.repeat(labels == 1, np.diff(offsets))
-    known, scales, rates = _choose_terms(terms, counts, in_toxic, max_terms)
-    random = np.random.default_rng(0)
-    factors = random.normal(0, 0.01, (len(known), rank))
-    model = ToxicityModel(known, scales, rates, np.zeros(1), np.zeros(len(known)), factors)
-    penalty = np.where(scales > 0, 0.03, 1.0) / max(len(labels), 1)
+    telling, scales, rates = _telling_terms(terms, counts, in_toxic)
+    width, random = len(telling) + slots, np.random.default_rng(0)
+    factors = random.normal(0, 0.01 if len(labels) else 0, (width, rank))
+    model = ToxicityModel(telling, scales, rates, np.zeros(1), np.zeros(width), factors)
+    penalty = np.where(np.arange(width) < len(telling), 0.03, 1.0) / max(len(labels), 1)
     emphasis = np.where(labels, np.sqrt(((1 - labels).sum() + 1) / (labels.sum() + 1)), 1.0)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
@@ -191,7 +194,7 @@ def fit_machine(
         pulls = errors[text] * rows.values
 
         def by_term(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.columns, values, len(known))
+            return np.bincount(rows.columns, values, width)
 
         of_factors = (1 / len(labels) - by_term(pulls * rows.values))[:, None] * factors
         for factor in range(rank):
@@ -203,10 +206,10 @@ def fit_machine(
     return model
 
 
-def _choose_terms(
-    terms: np.ndarray, counts: np.ndarray, in_toxic: np.ndarray, max_terms: int
+def _telling_terms(
+    terms: np.ndarray, counts: np.ndarray, in_toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The telling terms and then the commonest, which may matter in pairs, with scales and rates.
+    """The telling terms in order, with their scales and rates.
 
     A term is telling if toxic texts hold it significantly more often. Its scale grows from 0 to 1
     with that evidence and with the share of its occurrences that are toxic.
@@ -222,6 +225,5 @@ def _choose_terms(
     )
     excess = np.maximum(toxic / total - share, 0) / (1 - share)
     scales = excess * np.sqrt(1 - _SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT))
-    kept = np.sort(np.lexsort((-total, -scales))[:max_terms])
-    kept = kept[total[kept] > 1]
+    kept = (scales > 0) & (total > 1)
     return distinct[kept], scales[kept], harmless[kept] / max(harmless.sum(), 1)
