@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 from tests.support import assert_matches_sql, assert_same_rows, frame
 from tracklake.llm.decontamination import decontaminate, find_contamination
 from tracklake.llm.fm_index import FMIndex, suffix_array
-from tracklake.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
+from tracklake.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap, read_corpus_table
 
 SYMBOLS = st.sampled_from([1, 2, 3, 299])
 
@@ -85,6 +85,19 @@ def test_everything_equals_a_plain_search(spark, sizes):
     assert {(row.n_hit > 0, row.contaminated) for row in rows} == {(0, 0), (1, 0), (1, 1)}
 
 
+def test_many_blocks_take_one_pass_and_are_neither_fetched_nor_copy_the_texts(
+    spark, data_dir, monkeypatch, written_plans, capsys
+):
+    docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    expected = find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    monkeypatch.setattr(type(docs), "toArrow", None)
+    found = find_contamination(docs, benchmark, block_bytes=2000)
+    assert found.orderBy("doc_id").collect() == expected
+    assert len(written_plans) == 1 and "documents" not in written_plans[0]
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_five_percent_condemns_a_document_and_less_is_cut_out(spark):
     item = prose("item", 13, "south")
     texts = [f"{prose(1, 247)} {item}", f"{prose(1, 248)} {item}", item.rpartition(" ")[0], None]

@@ -2,16 +2,15 @@
 
 Each task cuts its documents into shards and builds an FM-index over all words of each shard. Every
 window of the benchmark is searched backwards in it, its occurrences are located, and those that
-touch or overlap are merged into removal spans. Documents are never shuffled.
+touch or overlap are merged into removal spans. Documents are never shuffled or copied.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,74 +19,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm import ragged
-from tracklake.llm.columns import spare_name
 from tracklake.llm.fm_index import FMIndex
-from tracklake.llm.texts import MEGABYTE, clean_text, with_text_results
+from tracklake.llm.item_blocks import blocks_for_tasks
+from tracklake.llm.texts import MEGABYTE, with_text_results
 from tracklake.llm.words import Words
-from tracklake.sources.scratch import measured
 
-# A word that no item has, and the gap between documents, share a symbol that no window holds.
-_OTHER, _FIRST_WORD = 1, 2
+# The symbols of the gap between documents, of a word that the shard lacks, and of its first word.
+_GAP, _ABSENT, _FIRST_WORD = 1, 2, 3
 
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
 _FOUND = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}, cut_text string"
 
 
-@dataclass(frozen=True)
-class Windows:
-    """A block of the benchmark. A window is the ``lengths[i]`` symbols before ``ends[i]``."""
+class Shard:
+    """The FM-index over the words of some texts, whose first symbols are at ``origins``."""
 
-    vocabulary: pa.Array
-    symbols: np.ndarray
-    ends: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: pa.Array
-
-    @classmethod
-    def of(cls, items: pa.Table, window_words: int) -> Windows:
-        words = Words.of(items["text"].combine_chunks())
+    def __init__(self, words: Words) -> None:
         encoded = words.spellings.dictionary_encode()
-        sizes = np.diff(words.offsets)
+        symbols = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _GAP)
+        self.origins = words.offsets + np.arange(len(words.offsets))
+        self._vocabulary = encoded.dictionary
+        self._index = FMIndex(symbols, len(self._vocabulary) + _FIRST_WORD)
+
+    def search(self, items: Words, window_words: int) -> tuple[np.ndarray, ...]:
+        """The starts and ends of all occurrences of the items' windows, and each text and item."""
+        sizes = np.diff(items.offsets)
         lengths = np.minimum(sizes, window_words)
-        counts = np.where(sizes > 0, sizes - lengths + 1, 0)
-        return cls(
-            vocabulary=encoded.dictionary,
-            symbols=encoded.indices.to_numpy() + _FIRST_WORD,
-            ends=ragged.ranges(words.offsets[:-1] + lengths, counts).astype(np.int32),
-            lengths=np.repeat(lengths, counts).astype(np.int32),
-            items=ragged.owners(ragged.offsets_of(counts)).astype(np.int32),
-            item_ids=items["item_id"].combine_chunks(),
-        )
-
-    def find_in(self, texts: pa.Array, earlier_spans: pa.Array) -> tuple:
-        """Index one shard and search it. ``earlier_spans`` are what other blocks found there."""
-        words = Words.of(texts)
-        known = pc.index_in(words.spellings, self.vocabulary).fill_null(_OTHER - _FIRST_WORD)
-        shard = np.insert(known.to_numpy() + _FIRST_WORD, words.offsets[1:], _OTHER)
-        origins = words.offsets + np.arange(len(words.offsets))
-        index = FMIndex(shard, len(self.vocabulary) + _FIRST_WORD)
+        per_item = np.where(sizes > 0, sizes - lengths + 1, 0)
+        window_ends = ragged.ranges(items.offsets[:-1] + lengths, per_item)
+        window_items = ragged.owners(ragged.offsets_of(per_item))
+        lengths = lengths[window_items]
 
-        first_rows, end_rows = index.search(self.symbols, self.ends, self.lengths)
+        first_rows, end_rows = self._index.search(self._symbols_of(items), window_ends, lengths)
         found = np.flatnonzero(first_rows < end_rows)
         # Equal windows have the same rows and length. They are located once, as one phrase.
         _, examples, phrases = np.unique(
-            first_rows[found] << 32 | self.lengths[found], return_index=True, return_inverse=True
+            first_rows[found] << 32 | lengths[found], return_index=True, return_inverse=True
         )
         examples = found[examples]
         counts = (end_rows - first_rows)[examples]
-        starts = index.locate(ragged.ranges(first_rows[examples], counts))
-        ends = starts + np.repeat(self.lengths[examples], counts)
+        starts = self._index.locate(ragged.ranges(first_rows[examples], counts))
+        ends = starts + np.repeat(lengths[examples], counts)
 
-        holders = np.searchsorted(origins, starts, "right") - 1
-        text_phrases = ragged.grouped(holders, ragged.owners(ragged.offsets_of(counts)), len(texts))
-        phrase_items = ragged.grouped(phrases, self.items[found], len(examples))
-        items, item_offsets = _composed(text_phrases, phrase_items)
-        item_ids = ragged.to_lists(self.item_ids.take(items), item_offsets)
+        holders = np.searchsorted(self.origins, starts, "right") - 1
+        occurring = ragged.owners(ragged.offsets_of(counts))
+        text_phrases = ragged.grouped(holders, occurring, len(self.origins) - 1)
+        phrase_items = ragged.grouped(phrases, window_items[found], len(examples))
+        held, offsets = _composed(text_phrases, phrase_items)
+        return starts, ends, ragged.owners(offsets), held
 
-        n_hit, spans, cut_texts = _describe(words, *_merged(starts, ends, earlier_spans, origins))
-        return np.diff(words.offsets), n_hit, item_ids, spans, cut_texts
+    def _symbols_of(self, words: Words) -> np.ndarray:
+        known = pc.index_in(words.spellings, self._vocabulary)
+        return known.fill_null(_ABSENT - _FIRST_WORD).to_numpy() + _FIRST_WORD
 
 
 def find_contamination(
@@ -110,28 +94,15 @@ def find_contamination(
     - ``contaminated``: whether some words, and at least ``min_percent`` of them, are hit.
 
     A null or empty text has no words. Texts of any length are indexed whole, and each row is judged
-    on its own, repeated or not. An empty benchmark hits nothing. The benchmark is measured, and
-    goes to the tasks in blocks of about ``block_bytes``, each of which takes a pass over the
-    documents.
+    on its own, repeated or not. An empty benchmark hits nothing. A shard has ``shard_bytes`` of
+    text and is indexed once, and the benchmark passes through it in blocks of ``block_bytes``.
     """
-    earlier_items = spare_name(docs, "earlier_items")
-    marked = docs.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            marked = measured(marked.drop("cut_text"))
-        marked = with_text_results(
-            marked.withColumn(earlier_items, F.col("item_ids")),
-            Windows.of(items, window_words).find_in,
-            _FOUND,
-            F.col("spans"),
-            slice_bytes=shard_bytes,
-        )
-        item_ids = F.sort_array(F.array_compact(F.array_union(earlier_items, "item_ids")))
-        marked = marked.withColumn("item_ids", item_ids).drop(earlier_items)
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    find = partial(_find, blocks_for_tasks(items, block_bytes), window_words)
+    marked = with_text_results(docs, find, _FOUND, slice_bytes=shard_bytes)
     return marked.withColumns(
         {
+            "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
             "cut_text": F.coalesce("cut_text", "text"),
             "contaminated": F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"),
         }
@@ -150,12 +121,21 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
     return marked.where("NOT contaminated").select(row.alias("row")).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("string"), clean_text().alias("text")).distinct()
-    (size,) = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', *))), 0)").first()
-    count = max(math.ceil(size / block_bytes), 1)
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
+def _find(blocks: Iterable[pa.Table], window_words: int, texts: pa.Array) -> tuple:
+    words = Words.of(texts)
+    shard, pairs = Shard(words), []
+    depth_changes = np.zeros(shard.origins[-1], np.int64)
+    for block in blocks:
+        items = Words.of(block["text"].combine_chunks())
+        starts, ends, holders, held = shard.search(items, window_words)
+        np.add.at(depth_changes, starts, 1)
+        np.add.at(depth_changes, ends, -1)
+        pairs.append(pa.table({"text": holders, "item_id": block["item_id"].take(held)}))
+    found = pa.concat_tables(pairs).sort_by("text")
+    offsets = np.searchsorted(found["text"], np.arange(len(texts) + 1))
+    item_ids = ragged.to_lists(found["item_id"].combine_chunks(), offsets)
+    n_hit, spans, cut_texts = _describe(words, *_merged(depth_changes.cumsum(), shard.origins))
+    return np.diff(words.offsets), n_hit, item_ids, spans, cut_texts
 
 
 def _composed(
@@ -168,17 +148,9 @@ def _composed(
     return ragged.grouped(groups, values[entries], len(outer_offsets) - 1)
 
 
-def _merged(
-    starts: np.ndarray, ends: np.ndarray, earlier: pa.Array, origins: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge ranges of the shard with ``earlier`` spans: first words, end words and offsets."""
-    shift = np.repeat(origins[:-1], earlier.value_lengths().to_numpy())
-    starts = np.append(starts, earlier.flatten().field("first_word").to_numpy() + shift)
-    ends = np.append(ends, earlier.flatten().field("end_word").to_numpy() + shift)
-    starts, ends = np.sort(starts), np.sort(ends)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+def _merged(depths: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of words that lie in any occurrence: first words, end words and offsets."""
+    starts, ends = ragged.nonzero_runs(depths)
     offsets = np.searchsorted(starts, origins)
     shift = origins[ragged.owners(offsets)]
     return starts - shift, ends - shift, offsets

@@ -3,28 +3,51 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.texts import clean_text
+from tracklake.sources.files import open_store
+from tracklake.sources.scratch import measured
 
 
-def in_blocks(items: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The distinct ``item_id`` and ``text``, each with its ``block``, and the number of blocks.
+@dataclass(frozen=True)
+class StoredBlocks:
+    """Blocks that lie in the shared folder, from where a task reads one after the other."""
 
-    The items are measured, so that a block has about ``block_bytes``. It has all rows of an id.
+    uris: tuple[str, ...]
+
+    def __iter__(self) -> Iterator[pa.Table]:
+        for files, path in map(open_store, self.uris):
+            with files.open_input_file(path) as file:
+                yield parquet.ParquetFile(file).read(use_threads=False)
+
+
+def blocks_for_tasks(items: DataFrame, block_bytes: int) -> Iterable[pa.Table]:
+    """The distinct ``item_id`` and ``text`` in blocks of about ``block_bytes``, for any task.
+
+    Items that are measured to make a single block travel with the tasks. More are never fetched.
     """
-    distinct = items.select("item_id", clean_text().alias("text")).distinct()
-    (size,) = distinct.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()
-    count = max(math.ceil((size or 0) / block_bytes), 1)
-    return distinct.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(count))), count
+    distinct, count = _counted(items, block_bytes)
+    if count == 1:
+        return [distinct.toArrow()]
+    return StoredBlocks(tuple(map(unquote, measured(distinct.repartition(count)).inputFiles())))
 
 
 def fetch_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The ``item_id`` and ``text`` of one block after the other. There is always at least one."""
-    blocked, count = in_blocks(items, block_bytes)
+    """Such blocks here, at least one and one at a time, each with all rows of its ids."""
+    distinct, count = _counted(items, block_bytes)
     for block in range(count):
-        yield blocked.where(F.col("block") == block).drop("block").toArrow()
+        yield distinct.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == block).toArrow()
+
+
+def _counted(items: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    distinct = items.select("item_id", clean_text().alias("text")).distinct()
+    (size,) = distinct.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()
+    return distinct, max(math.ceil((size or 0) / block_bytes), 1)

@@ -17,8 +17,6 @@ from tracklake.llm.columns import spare_name
 
 MEGABYTE = 1 << 20
 
-_PIECE_CHARACTERS = 1_000_000
-
 
 def clean_text() -> Column:
     """The ``text`` column with null as empty, and U+FFFD in place of bytes that are not UTF-8."""
@@ -27,25 +25,24 @@ def clean_text() -> Column:
 
 def with_text_results(
     docs: DataFrame,
-    compute: Callable[..., Sequence],
+    compute: Callable[[pa.Array], Sequence],
     schema: str,
-    *inputs: Column,
     slice_bytes: int = MEGABYTE,
     slice_rows: int = 10_000,
 ) -> DataFrame:
     """Add the columns of ``schema`` to every row, in place of any that have their names.
 
-    ``compute`` gets a slice of whole texts, and of each of ``inputs``, as Arrow arrays, and returns
-    one array per column. Its memory follows ``slice_bytes`` or the longest text, whichever is more.
-    Nothing is shuffled, and no other column leaves the JVM.
+    ``compute`` gets a slice of whole texts as an Arrow array, and returns one array per column. Its
+    memory follows ``slice_bytes`` or the longest text, whichever is more. Nothing is shuffled, and
+    no other column leaves the JVM.
     """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def compute_batch(*columns: pa.Array) -> pa.Array:
+    def compute_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(fields))]
-        for rows in text_slices(columns[0], slice_bytes, slice_rows):
-            results = compute(*(column[rows] for column in columns))
+        for rows in text_slices(texts, slice_bytes, slice_rows):
+            results = compute(texts[rows])
             arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
         return pa.concat_arrays(parts)
@@ -54,7 +51,7 @@ def with_text_results(
     function = F.arrow_udf(compute_batch, result_type).asNondeterministic()
     result = spare_name(docs, "result")
     return (
-        docs.withColumn(result, function(clean_text(), *inputs))
+        docs.withColumn(result, function(clean_text()))
         .withColumns({name: F.col(result)[name] for name in result_type.names})
         .drop(result)
     )
@@ -65,7 +62,7 @@ def text_slices(texts: pa.Array, slice_bytes: int, slice_rows: int) -> Iterator[
     return ragged.slices(sizes, slice_bytes)
 
 
-def in_pieces(texts: pa.Array, separator: str) -> Iterator[pa.Array]:
+def in_pieces(texts: pa.Array, separator: str, characters: int = 1_000_000) -> Iterator[pa.Array]:
     """A slice as it is, unless it is one very long text: that comes piece by piece.
 
     The text is parted at occurrences of ``separator``, which belong to neither piece.
@@ -74,7 +71,7 @@ def in_pieces(texts: pa.Array, separator: str) -> Iterator[pa.Array]:
         yield texts
         return
     text, start = texts[0].as_py(), 0
-    while (cut := text.find(separator, start + _PIECE_CHARACTERS)) >= 0:
+    while (cut := text.find(separator, start + characters)) >= 0:
         yield pa.array([text[start:cut]])
         start = cut + len(separator)
     yield pa.array([text[start:]])
