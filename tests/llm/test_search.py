@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import SCHEMAS, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, frame
@@ -38,6 +39,26 @@ def test_huge_vectors_are_scored_exactly_as_far_as_64_bits_reach():
     assert dict(zip(best[1], scores[1])) == {0: 3 * 2**60 + 3, 2: 2**63 - 1, 3: 1 - 2**63}
 
 
+def test_a_huge_finite_vector_takes_part_and_only_a_score_to_return_must_fit(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1e17]), (2, [1.0, 3e38]), (3, [-3e38, 0.0])]
+    vectors = quantise(frame(spark, SCHEMAS["embeddings"], rows))
+    found = top_k_search(vectors.where("vec_id = 0"), vectors, k=2)
+    assert_same_rows(found.collect(), [(0, 1, 1, 2**21), (0, 2, 2, 2**20)])
+    with pytest.raises(PySparkException, match="the score of 0 and 3 is beyond 64 bits"):
+        top_k_search(vectors.where("vec_id = 0"), vectors, k=3).collect()
+
+
+def test_a_bar_from_another_shard_spares_more_and_loses_nothing_above_it():
+    vectors = np.random.default_rng(0).normal(0, 300, (40_000, 4)).astype(np.int64)
+    queries, nobody = vectors[:50], np.full(50, -1)
+    bars = SortedLists(vectors[:20_000]).top_k(queries, nobody, 10)[1].min(1)
+    free, barred = SortedLists(vectors[20_000:]), SortedLists(vectors[20_000:])
+    all_scores, few = free.top_k(queries, nobody, 10)[1], barred.top_k(queries, nobody, 10, bars)[1]
+    for bar, *scores in zip(bars, all_scores, few):
+        assert len({tuple(sorted(side[side >= bar])) for side in scores}) == 1
+    assert barred.scored < free.scored
+
+
 def test_the_bound_spares_most_vectors_in_few_dimensions():
     vectors = np.random.default_rng(0).normal(0, 300, (50_000, 3)).astype(np.int64)
     lists = SortedLists(vectors)
@@ -62,7 +83,7 @@ def test_shards_and_blocks_change_nothing_even_among_many_copies(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf]]
     rows = [(0, [0.5, -0.0001]), (1, [0.25]), (1, [0.25]), (2, []), (None, [1.0])]
     table = frame(spark, SCHEMAS["embeddings"], rows + list(enumerate(unusable, 3)))
     vectors = quantise(with_clashing_columns(table))

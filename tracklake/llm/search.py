@@ -6,6 +6,7 @@ values where the lists stand, so the query stops once its k-th best is above tha
 Lotem and Naor, "Optimal Aggregation Algorithms for Middleware", 2001).
 
 Every block of queries meets every shard in a task of its own, and the shards' winners are merged.
+One shard goes first, and its k-th best scores are the bars that all the others start from.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tracklake.llm import ragged
 from tracklake.operators.ranking import top_rows
+from tracklake.sources.scratch import measured
 
 _MAX_SCORE = 2**63 - 1
 _NO_SCORE = -_MAX_SCORE - 1
-_TILED = ("vec_id", "vector", "shard", "block")
+_TILED = ("vec_id", "vector", "bar", "shard", "block")
 _QUERIES_AT_ONCE = 256
 _VECTORS_AT_ONCE = 4096
 
@@ -38,16 +40,23 @@ class SortedLists:
         self.lists = np.argsort(vectors, axis=0).astype(np.int32)
         self.scored = 0
 
-    def top_k(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top_k(
+        self, queries: np.ndarray, own: np.ndarray, k: int, bars: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and scores of each query's ``k`` best vectors, without its ``own``.
 
         The queries go down the lists together, and all of them score what any of them meets. Ties
-        go to the lower number. Places that stay empty have number -1.
+        go to the lower number. No score below its query's bar counts, and places that stay empty
+        have number -1. A score beyond 64 bits is marked by their end.
         """
         size, dimensions = self.vectors.shape
         best = np.full((len(queries), k), -1)
         scores = np.full((len(queries), k), _NO_SCORE)
         seen, active, depth = np.zeros(size, bool), np.arange(len(queries)), 0
+
+        def to_beat() -> np.ndarray:
+            return np.maximum(scores.min(1), bars)[active]
+
         while len(active):
             asking, deeper = queries[active], max(2 * depth, k)
             from_top = self.lists[::-1][depth:deeper, (asking >= 0).any(0)]
@@ -58,7 +67,7 @@ class SortedLists:
             for start in range(0, len(met), _VECTORS_AT_ONCE):
                 numbers = met[start : start + _VECTORS_AT_ONCE]
                 new = _inner_products(asking, self.vectors[numbers])
-                numbers, new = _contenders(numbers, new, scores[active].min(1))
+                numbers, new = _contenders(numbers, new, to_beat())
                 new[own[active, None] == numbers] = _NO_SCORE
                 kept = _keep_best(best[active], scores[active], numbers, new)
                 best[active], scores[active] = kept
@@ -66,25 +75,31 @@ class SortedLists:
             if seen.all():
                 break
             highest, lowest = self.vectors[self.lists[[-1 - depth, depth]], np.arange(dimensions)]
-            terms = asking.astype(object) * np.where(asking >= 0, highest, lowest)
+            terms = _exact(asking) * _exact(np.where(asking >= 0, highest, lowest))
             bound = np.maximum(terms.sum(1), -_MAX_SCORE)
             # A tie with the bound goes on, because an unseen vector may have a lower number.
-            active = active[scores[active].min(1) <= bound]
+            active = active[to_beat() <= bound]
         return np.where(scores == _NO_SCORE, -1, best), scores
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``: the floor of ``scale`` times each component of ``embedding``.
 
-    A row takes no part if its id or vector is null, or a component is null, not finite or too large
-    for 64 bits once scaled. Of rows with one id, only the greatest vector counts.
+    The whole numbers are held as doubles, so that none is too large. A row takes no part if its id
+    or vector is null, or a component is null or not finite. Of rows with one id, only the greatest
+    vector counts.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     return (
-        embeddings.where(F.isnotnull("vec_id") & F.forall(scaled, lambda x: F.abs(x) < 2.0**63))
+        embeddings.where(F.isnotnull("vec_id") & is_finite)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max("embedding").alias("embedding"))
-        .select("vec_id", F.transform(scaled, lambda part: F.floor(part)).alias("vector"))
+        .select("vec_id", F.transform("embedding", whole).alias("vector"))
     )
 
 
@@ -99,31 +114,42 @@ def top_k_search(
 
     Both tables are as ``quantise`` gives them; other columns are ignored. A query never finds the
     vector with its own id, and gets all others if there are fewer than ``k``. Ties go to the lower
-    ``vec_id``. A shorter vector, even an empty one, is filled up with zeros. A score beyond 64 bits
-    stops at their end. If either table is empty, so is the result. A task holds about
-    ``shard_values`` components of vectors and ``block_values`` of queries, both dealt by id so that
-    copies of a vector spread out.
+    ``vec_id``. A shorter vector, even an empty one, is filled up with zeros. Scores are exact, and
+    one that must be returned but does not fit in 64 bits is an error. If either table is empty, so
+    is the result. A task holds about ``shard_values`` components of vectors and ``block_values`` of
+    queries, both dealt by id so that copies of a vector spread out.
     """
     blocks = _parts(queries, block_values)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(_parts(vectors, shard_values), math.ceil(cores / blocks))
 
-    def tiles(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
+    def tiles(rows: DataFrame, shard: Column, block: Column, tasks: int) -> GroupedData:
         # Fresh names keep the two sides apart when the queries are some of the vectors.
-        tiled = rows.select("vec_id", "vector", shard, block).toDF(*_TILED)
-        return tiled.repartition(shards * blocks, "shard", "block")
+        tiled = rows.select("vec_id", "vector", "bar", shard, block).toDF(*_TILED)
+        return tiled.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard, k)
 
-    finalists = (
-        tiles(queries, _each_of(shards), _one_of(blocks))
-        .groupBy("shard", "block")
-        .cogroup(tiles(vectors, _one_of(shards), _each_of(blocks)).groupBy("shard", "block"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    )
+    def winners(asking: DataFrame, chosen: range) -> DataFrame:
+        held = vectors.where(_one_of(shards).between(chosen[0], chosen[-1])).withColumns(no_bar)
+        tasks = len(chosen) * blocks
+        return (
+            tiles(asking, _each_of(chosen), _one_of(blocks), tasks)
+            .cogroup(tiles(held, _one_of(shards), _each_of(range(blocks)), tasks))
+            .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        )
+
+    queries, no_bar = queries.select("vec_id", "vector"), {"bar": F.lit(None).cast("bigint")}
+    finalists = measured(winners(queries.withColumns(no_bar), range(1)))
+    if shards > 1:
+        bars = finalists.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")))
+        barred = queries.join(bars.toDF("vec_id", "bar"), "vec_id", "left")
+        finalists = finalists.union(winners(barred, range(1, shards)))
     ranked = top_rows(finalists, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    problem = F.format_string("the score of %d and %d is beyond 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < _MAX_SCORE, F.col("score")).otherwise(F.raise_error(problem))
+    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", score.alias("score"))
 
 
 def _parts(rows: DataFrame, values_per_part: int) -> int:
@@ -135,8 +161,8 @@ def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
@@ -147,9 +173,10 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         matrix = _padded(pa.chunked_array(block["vector"].chunks + shard["vector"].chunks))
         queries, lists = matrix[: len(block)], SortedLists(matrix[len(block) :])
         own = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
+        bars = block["bar"].fill_null(_NO_SCORE).to_numpy()
         for start in range(0, len(block), _QUERIES_AT_ONCE):
             rows = slice(start, start + _QUERIES_AT_ONCE)
-            best, scores = lists.top_k(queries[rows], own[rows], k)
+            best, scores = lists.top_k(queries[rows], own[rows], k, bars[rows])
             winners = np.stack([np.repeat(query_ids[rows], k), ids[best.ravel()], scores.ravel()])
             found.append(winners[:, best.ravel() >= 0])
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
@@ -158,7 +185,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
     values, offsets = ragged.from_lists(vectors)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
+    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 
@@ -166,11 +193,19 @@ def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact products. Floating point is much faster, and exact while no sum can reach 2 ** 53."""
     left, right = queries.astype(np.float64), vectors.astype(np.float64)
-    products = left @ right.T
-    if np.abs(left).sum(1).max() * np.abs(right).max() < 2**52:
-        return products.astype(np.int64)
-    saturated = np.where(products > 0, _MAX_SCORE, -_MAX_SCORE)
-    return np.where(np.abs(products) < 2.0**63, queries @ vectors.T, saturated)
+    sums, peaks = np.abs(left).sum(1), np.abs(right).max(1)
+    if sums.max() * peaks.max() < 2**52:
+        return (left @ right.T).astype(np.int64)
+    doubtful = np.outer(sums, peaks) >= 2**52
+    products = np.where(doubtful, 0, left @ right.T).astype(np.int64)
+    for row in np.flatnonzero(doubtful.any(1)):
+        exact = _exact(vectors[doubtful[row]]) @ _exact(queries[row])
+        products[row, doubtful[row]] = exact.clip(-_MAX_SCORE, _MAX_SCORE)
+    return products
+
+
+def _exact(whole_numbers: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(whole_numbers)
 
 
 def _contenders(
