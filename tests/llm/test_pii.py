@@ -1,8 +1,10 @@
 """All numbers, addresses and secrets here are made up for the test."""
 
 import ipaddress
+import random
 import re
-from datetime import date, timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -25,19 +27,24 @@ VALUES = {
     "192.0.2.17": "ip",
     "2001:db8::8a2e:370:7334": "ip",
     "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ip",
-    "February 29, 1984": "date",
-    "3rd of May 1990": "date",
-    "Sep. 21st, 2001": "date",
-    "07-Mar-1975": "date",
-    "1984-02-29": "date",
-    "29.02.1984": "date",
-    "2/9/1984": "date",
-    "25/12/1990": "date",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+442079460958": "phone",
+    "202 555 0143": "phone",
+    "gb82 west 1234 5698 7654 32": "iban",
     "Jo.Doe+7@mail.example.com": "email",
+    "josé@example.com": "email",
+    "x@bücher.example": "email",
+    "Müller.Groß-İ@example.com": "email",
+    "Иван@пример.example": "email",
 }
+
+# Ways to write a day, as formats for strftime.
+DATE_LAYOUTS = """
+    %Y-%m-%d|%Y/%-m/%-d|%d.%m.%Y|%-d.%-m.%Y|%m/%d/%Y|%-m/%-d/%Y|%B %-d, %Y|%b. %d %Y|%d-%b-%Y
+""".strip().split("|")
+DATES = ["February 29, 1984", "3rd of May 1990", "Sep. 21st, 2001", "07-Mar-1975", "1984-02-29"]
+DATES += ["29.02.1984", "2/9/1984", "25/12/1990"]
 HARMLESS = """
     4111111111111112, DE89370400440532013001, 000-12-3456, 256.1.1.1, 1.2.3.4.5, 01.2.3.4,
     2019-02-30, 1492-10-12, Version 2.0, 3.14159265358979, x4111111111111111, 1,000,000, a@b, 1984,
@@ -50,7 +57,17 @@ def _pseudonym(value):
 
 
 def _layout(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
+    return [(c.isdigit(), c.isupper(), c.isascii()) if c.isalnum() else c for c in text]
+
+
+def _day(text):
+    """The day that a date in any layout stands for."""
+    plain = re.sub(r"(?<=\d)(st|nd|rd|th)| of", "", text)
+    orders = ["%m %d %Y"] * ("/" in text) + ["%Y %m %d", "%d %m %Y"]
+    for layout in orders + ["%B %d %Y", "%b %d %Y", "%d %B %Y", "%d %b %Y"]:
+        with suppress(ValueError):
+            return datetime.strptime(" ".join(re.findall(r"\w+", plain)), layout).date()
+    raise ValueError(text)
 
 
 @pytest.mark.parametrize("size", [2, 3, 10, 97, 1000])
@@ -75,8 +92,8 @@ def test_a_value_keeps_its_layout_and_can_be_restored(value, setting):
 
 @pytest.mark.parametrize("separator", [" ", ",", f" {prose(1, 200)} "], ids=len)
 def test_values_side_by_side_are_all_found(separator):
-    for first in VALUES:
-        for second in VALUES:
+    for first in [*VALUES, *DATES]:
+        for second in [*VALUES, *DATES]:
             expected = _pseudonym(first) + separator + _pseudonym(second)
             assert _pseudonym(first + separator + second) == expected
 
@@ -96,12 +113,44 @@ def test_one_value_stays_linked_across_layouts():
     assert _pseudonym("29.02.1984").split(".")[::-1] == _pseudonym("1984-02-29").split("-")
     assert _pseudonym("+1 (202) 555-0143")[-8:] == _pseudonym("202-555-0143")[-8:]
     day = date.fromisoformat(_pseudonym("1984-02-29"))
-    assert _pseudonym("29 Feb 1984") == f"{day:%d %b %Y}"
+    assert _pseudonym("29 Feb 1984") == f"{day:%-d %b %Y}"
+    assert _pseudonym("202 555 0143").split() == _pseudonym("202-555-0143").split("-")
+    assert _pseudonym("de89370400440532013000").upper() == _pseudonym("DE89370400440532013000")
     address = ipaddress.ip_address("2001:db8::a2e:70:7304")
     assert ipaddress.ip_address(_pseudonym(str(address))).exploded == _pseudonym(address.exploded)
     assert _pseudonym("JO@Example.com").lower() == _pseudonym("jo@example.com")
 
 
+def test_every_day_of_a_leap_year_has_one_pseudonym_in_all_layouts():
+    for day in (date(1984, 1, 1) + timedelta(days) for days in range(366)):
+        written = [day.strftime(layout) for layout in DATE_LAYOUTS + ["%d/%m/%Y"] * (day.day > 12)]
+        hidden = list(map(_pseudonym, written))
+        assert len(set(map(_day, hidden))) == 1 and _day(hidden[0]) != day
+        assert {_day(rewrite(text, BACKWARDS)[0]) for text in hidden} == {day}
+
+
+@pytest.mark.parametrize("value", DATES)
+def test_a_date_keeps_its_style_and_is_restored_to_its_day(value):
+    def style(text):
+        return re.sub("[0-9]+", "9", re.sub("[a-z]+", "a", re.sub("[A-Z]", "A", text)))
+
+    hidden, spans = rewrite(f"Très ({value}) {value}.", FORWARDS)
+    assert [hidden[start:end] for _, start, end in spans] == [_pseudonym(value)] * 2
+    assert style(_pseudonym(value)) == style(value)
+    assert _day(rewrite(_pseudonym(value), BACKWARDS)[0]) == _day(value) != _day(_pseudonym(value))
+
+
+def test_all_planted_values_and_nothing_else_are_replaced(spark):
+    chance, texts, expected = random.Random(0), [], []
+    for seed in range(200):
+        values = chance.sample([*VALUES, *DATES], 3)
+        setting = "".join(f"{prose(seed + n, 12)} {{}}{end}" for n, end in enumerate(",\n."))
+        texts.append(setting.format(*values))
+        expected.append((setting.format(*map(_pseudonym, values)), list(map(_pseudonym, values))))
+    rows = pseudonymise(documents(spark, texts), "test").orderBy("doc_id").collect()
+    assert [(r.text, [r.text[s.start : s.end] for s in r.pii_spans]) for r in rows] == expected
+
+
 def test_numbers_that_fail_validation_are_left_alone():
     assert rewrite(HARMLESS, FORWARDS) == (HARMLESS, [])
 

@@ -27,7 +27,7 @@ _REACH_BEFORE, _REACH_AFTER = 64, 540
 
 
 class Span(NamedTuple):
-    """A replaced value: its kind, and its half-open range of characters."""
+    """A replaced value: its kind, and its half-open range of characters in the new text."""
 
     kind: str
     start: int
@@ -38,29 +38,35 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii_spans`` of ``kind``, ``start``, ``end``.
 
     The kinds are ``email``, ``iban``, ``card``, ``ssn``, ``ip``, ``date`` and ``phone``. A number
-    with a wrong check digit, or a day that does not exist, is left alone. A text keeps its length.
-    A null or empty one stays as it is, with no spans. Texts of any length are read whole, and each
-    row on its own, repeated or not. Other columns are kept, unless one is named ``pii_spans``.
-
-    Addresses are IPv4, or public IPv6. Dates are in digits, or have an English month name. As the
-    layout stays, a month that is spelled out still shows the length of its name.
+    with a wrong check digit, or a day that does not exist, is left alone. A null or empty text
+    stays as it is, with no spans. Texts of any length are read whole, and each row on its own,
+    repeated or not. Other columns are kept, unless one is named ``pii_spans``.
+
+    Where values overlap, the kind named first wins, though IPv6 comes second, and within a kind the
+    leftmost. E-mail addresses may have Latin, Greek or Cyrillic letters, and IPv6 addresses must be
+    public. Dates are in digits, or have an English month name, and with slashes the month leads
+    unless the first number is over 12. A day has one pseudonym in all these layouts, so a date may
+    change in length.
     """
     return _rewrite_texts(docs, Permutation.from_secret(secret))
 
 
 def restore(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo ``pseudonymise``, for whoever holds its secret."""
+    """Undo ``pseudonymise``, for whoever holds its secret.
+
+    A date comes back as the same day, though its padding, month name or order may then differ.
+    """
     return _rewrite_texts(docs, Permutation.from_secret(secret, backwards=True))
 
 
 def rewrite(text: str, permute: Permutation) -> tuple[str, list[Span]]:
     """The text with every valid value permuted, and where those lie."""
-    parts, spans, done = [], [], 0
+    parts, spans, done, growth = [], [], 0, 0
     for start, end in _neighbourhoods(text):
         for span, pseudonym in sorted(_values(text, start, end, permute), key=lambda x: x[0].start):
             parts += [text[done : span.start], pseudonym]
-            spans.append(span)
-            done = span.end
+            spans.append(Span(span.kind, span.start + growth, span.start + growth + len(pseudonym)))
+            done, growth = span.end, spans[-1].end - span.end
     return "".join([*parts, text[done:]]), spans
 
 
@@ -97,6 +103,6 @@ def _values(text: str, start: int, end: int, permute: Permutation) -> Iterator[t
             if (clash := taken.find(1, first - start, match.end() - start)) >= 0:
                 match = pattern.match(text, first, start + clash)
             if match and (pseudonym := pseudonym_of(match[0], permute)):
-                position = first + len(pseudonym)
-                taken[first - start : position - start] = b"\x01" * len(pseudonym)
+                position = match.end() if kind == "date" else first + len(pseudonym)
+                taken[first - start : position - start] = b"\x01" * (position - first)
                 yield Span(kind, first, position), pseudonym

@@ -1,7 +1,7 @@
 """The kinds of personal data that get pseudonyms: how each is found, validated and permuted.
 
-Each function gets a match of its pattern. It returns another valid value of the same length and
-layout, or ``None`` if the match is not valid.
+Each function gets a match of its pattern. It returns another valid value in the same layout, or
+``None`` if the match is not valid. Only a date may change in length.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import string
 from collections.abc import Callable, Sequence
 from datetime import date
 from ipaddress import IPv6Address
+from itertools import filterfalse
 from typing import NamedTuple
 
 from tracklake.llm.feistel import Permutation
@@ -30,6 +31,10 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # A value is not part of a longer word, number, decimal or dotted version.
 _BEFORE, _AFTER = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?![0-9A-Za-z]|\.\d)"
 
+# The code points of accented Latin, Greek and Cyrillic letters, and of combining accents.
+_SCRIPTS = (range(0xC0, 0x250), range(0x1E00, 0x1F00), range(0x386, 0x3CF), range(0x400, 0x500))
+_ACCENTS = "\u0300-\u036f"
+
 _DATE_FIELD = re.compile("[0-9]+|[A-Za-z]+")
 
 
@@ -51,23 +56,46 @@ def iban_check(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
+def _has_two_cases(letter: str) -> bool:
+    """Whether a letter and one other character are each other's capital and small form."""
+    other = letter.swapcase()
+    return other != letter and len(other) == 1 and other.swapcase() == letter
+
+
+def _alphabets() -> dict[str, str]:
+    """What each digit or small letter is permuted among. Those like ß, with one case, go apart."""
+    groups = [string.digits, string.ascii_lowercase]
+    for script in _SCRIPTS:
+        letters = [letter for letter in map(chr, script) if letter.isalpha()]
+        paired = [a for a in letters if _has_two_cases(a) and ord(a.swapcase()) in script]
+        single = [letter for letter in letters if not _has_two_cases(letter)]
+        kinds = (filter(str.islower, paired), filter(str.isupper, single))
+        groups += map("".join, (*kinds, filterfalse(str.isupper, single)))
+    return {character: group for group in groups for character in group}
+
+
+_ALPHABETS = _alphabets()
+
+
 def _email(text: str, permute: Permutation) -> str:
-    """The domain stays, and so does the place of every capital, digit and sign."""
+    """The domain stays, and so does the place of every capital, digit, sign and script."""
     name, domain = text.split("@")
-    image = _permute_characters(f"email {domain.lower()}", name.lower(), permute)
+    small = "".join(letter.lower() if _has_two_cases(letter) else letter for letter in name)
+    image = _permute_characters(f"email {domain.lower()}", small, permute)
     return f"{_cased_like(name, image)}@{domain}"
 
 
 def _iban(text: str, permute: Permutation) -> str | None:
     """The country stays. A short word after the last group of four may have been matched too."""
-    compact = text.replace(" ", "")
+    compact = text.replace(" ", "").upper()
     country, check, account = compact[:2], compact[2:4], compact[4:]
     if len(account) < 11:
         return None
     if check != iban_check(country, account):
         return _iban(text.rpartition(" ")[0], permute)
     account = _permute_characters(f"iban {country}", account.lower(), permute).upper()
-    return _refill(text, country + iban_check(country, account) + account)
+    image = _refill(text, country + iban_check(country, account) + account)
+    return image.lower() if text.islower() else image
 
 
 def _card(text: str, permute: Permutation) -> str | None:
@@ -115,21 +143,20 @@ def _ipv6_address(text: str, permute: Permutation) -> str | None:
 
 
 def _date(text: str, permute: Permutation) -> str | None:
-    """Any day from 1900 to 2099 that the same layout can show and that reads back as itself."""
+    """Fields keep their order, unless the day would then be taken for the month."""
     if not (reading := _read_date(text)):
         return None
-    day, order = reading
-    separator = text.strip(string.digits)[0]
-
-    def written(number: int) -> str:
-        other = date.fromordinal(_FIRST_DAY + number)
-        fields = zip(order, text.split(separator))
-        return separator.join(str(getattr(other, name)).zfill(len(old)) for name, old in fields)
+    number, order = reading
+    image, separator = _other_day(number, permute), text.strip(string.digits)[0]
+    if separator == "/" and order[0] == "day" and image.day <= 12:
+        order = ("month", "day", "year")
+    width = min(map(len, text.split(separator)))
+    return separator.join(str(getattr(image, name)).zfill(width) for name in order)
 
-    def fits(number: int) -> bool:
-        return len(written(number)) == len(text) and _read_date(written(number)) == (number, order)
 
-    return written(permute("date", day, _END_DAY - _FIRST_DAY, fits))
+def _other_day(number: int, permute: Permutation) -> date:
+    """A day from 1900 to 2099 has one image among them, however it is written."""
+    return date.fromordinal(_FIRST_DAY + permute("date", number, _END_DAY - _FIRST_DAY))
 
 
 def _read_date(text: str) -> tuple[int, tuple[str, ...]] | None:
@@ -146,20 +173,15 @@ def _read_date(text: str) -> tuple[int, tuple[str, ...]] | None:
 
 
 def _worded_date(text: str, permute: Permutation) -> str | None:
-    """Any day from 1900 to 2099 whose month has a name as long, and whose day as many digits."""
+    """The month's name stays short or long. May counts as short before a full stop or a hyphen."""
     day, year = re.findall(r"\d+", text)
     (month,) = re.findall("[A-Z][a-z]+", text)
-    names = _SHORT_MONTHS if month in _SHORT_MONTHS else _MONTHS
+    names = _MONTHS if month in _MONTHS and not re.search("May[.-]", text) else _SHORT_MONTHS
     if (number := _day_number(int(year), names.index(month) + 1, int(day))) is None:
         return None
-
-    def fits(candidate: int) -> bool:
-        other = date.fromordinal(_FIRST_DAY + candidate)
-        return len(names[other.month - 1]) == len(month) and len(str(other.day)) <= len(day)
-
-    image = date.fromordinal(_FIRST_DAY + permute("date", number, _END_DAY - _FIRST_DAY, fits))
+    image = _other_day(number, permute)
     fields = {
-        day: str(image.day).zfill(len(day)),
+        day: str(image.day).zfill(2 if day.startswith("0") else 1),
         month: names[image.month - 1],
         year: str(image.year),
         _ordinal_ending(int(day)): _ordinal_ending(image.day),
@@ -183,10 +205,18 @@ def _ordinal_ending(day: int) -> str:
 
 
 def _phone(text: str, permute: Permutation) -> str:
-    """The start of the country code stays: its one digit, or the first two."""
+    """The start of the country code stays: its one digit, or the first two.
+
+    So does whether a North American area code and exchange start with 2 to 9, as real ones do.
+    """
     digits = _digits(text)
     kept = (1 if digits[0] in "17" else 2) if text[0] == "+" else len(digits) - 10
-    return _refill(text, digits[:kept] + _permute_characters("phone", digits[kept:], permute))
+    number = digits[kept:]
+    choices = [string.digits] * len(number)
+    for place in (0, 3) if len(number) == 10 else ():
+        choices[place] = "01" if number[place] in "01" else "23456789"
+    image = "".join(_permute_choices("phone", number, choices, permute))
+    return _refill(text, digits[:kept] + image)
 
 
 def _digits(text: str) -> str:
@@ -200,15 +230,13 @@ def _refill(layout: str, characters: str) -> str:
 
 
 def _cased_like(layout: str, characters: Sequence[str]) -> str:
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(layout, characters))
+    capitals = (old.isupper() and _has_two_cases(old) for old in layout)
+    return "".join(new.upper() if capital else new for capital, new in zip(capitals, characters))
 
 
 def _permute_characters(domain: str, text: str, permute: Permutation) -> str:
     """Permute among the texts that have digits, small letters and signs in the same places."""
-    choices = [
-        string.digits if old.isdigit() else string.ascii_lowercase if old.isalpha() else old
-        for old in text
-    ]
+    choices = [_ALPHABETS.get(old, old) for old in text]
     return "".join(_permute_choices(domain, text, choices, permute))
 
 
@@ -230,21 +258,25 @@ def _pattern(body: str, before: str = _BEFORE, after: str = _AFTER) -> re.Patter
     return re.compile(f"{before}(?:{body}){after}", re.ASCII)
 
 
-_EMAIL = r"[0-9A-Za-z][\w.%+-]{0,63}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_SMALL_LETTERS = "".join(filter(str.isalpha, _ALPHABETS))
+_LETTERS = _SMALL_LETTERS + "".join(filter(_has_two_cases, _SMALL_LETTERS)).upper() + _ACCENTS
+_DOMAIN = rf"(?:[0-9{_LETTERS}-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
+_EMAIL = rf"[0-9{_LETTERS}][0-9{_LETTERS}_.%+'-]{{0,63}}@{_DOMAIN}"
 _IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"
 _CARD = r"4\d{12}|\d{14,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
 _DATE = r"\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4}"
 _DAY, _MONTH = r"\d\d?(?:st|nd|rd|th)?", rf"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})\.?"
 _WORDED_DATE = rf"(?:{_DAY}(?: of |[ -]){_MONTH}|{_MONTH} {_DAY}),?[ -]\d{{4}}"
 _PUBLIC_IPV6 = r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}"
-_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_AREA_CODE = r"\(\d{3}\) ?|\d{3}[.-]|[2-9]\d\d (?=[2-9])"
+_NORTH_AMERICAN_PHONE = rf"(?:\+?1[ .-]?)?(?:{_AREA_CODE})\d{{3}}[ .-]\d{{4}}"
 _INTERNATIONAL_PHONE = r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
-    Format("email", _pattern(_EMAIL, r"(?<![0-9A-Za-z])", ""), _email),
+    Format("email", _pattern(_EMAIL, f"(?<![0-9{_LETTERS}])", ""), _email),
     Format("ip", _pattern(_PUBLIC_IPV6), _ipv6_address),
-    Format("iban", _pattern(_IBAN), _iban),
+    Format("iban", _pattern(f"{_IBAN}|{_IBAN.lower()}"), _iban),
     Format("card", _pattern(_CARD, _BEFORE + r"(?<!\+)"), _card),
     Format("ssn", _pattern(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("ip", _pattern(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
