@@ -1,9 +1,11 @@
+import random
 import time
+from collections import defaultdict
 from functools import partial
 
 import pytest
 
-from tests.llm.corpus import VERY_LONG, documents, prose, results_on_odd_rows, with_clashing_columns
+from tests.llm.corpus import VERY_LONG, documents, results_on_odd_rows, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows
 from tracklake.llm.boilerplate import boilerplate_lines, remove_boilerplate
 from tracklake.llm.queries import LINE_DEDUP_SQL, line_dedup
@@ -27,23 +29,33 @@ def test_only_lines_on_enough_sites_go(spark, as_on_a_cluster):
     assert_same_rows(rows, [(case[0], *case[3:]) for case in cases])
 
 
-def test_an_article_on_many_sites_can_be_kept_once(spark, as_on_a_cluster):
-    article, nameless = f"{prose(1, 20, lines=3)}\r\n \t\n\nCookies!\nCookies!", prose(2, 60)
-    # Id, source, text, the text afterwards and the lines removed.
-    cases = [
-        (1, "a", f"Own words\n{article}", "Own words\n \t\n", 5),
-        (2, "b", article, article, 0),
-        (2, "b", article, article, 0),
-        (3, "c", article, " \t\n", 5),
-        (None, "d", article, " \t\n", 5),
-        (4, "a", "Cookies!", "", 1),
-        *((None, source, nameless, nameless, 0) for source in "abc"),
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_everything_equals_counting_sites_line_by_line(spark, as_on_a_cluster, keep_first):
+    chance, sites, holders = random.Random(0), defaultdict(set), defaultdict(list)
+
+    def line():
+        return chance.choice(["{}", " {}\r", "\t"]).format(int(chance.paretovariate(0.5)))
+
+    ids = [*chance.sample(range(-99, 99), 150), None]
+    rows = [(key, [line() for _ in range(8)], chance.choice([*"abcdef", None])) for key in ids]
+    rows += rows[:9]
+    for key, lines, source in rows:
+        for bare in filter(None, map(str.strip, lines)):
+            sites[bare].add(source)
+            holders[bare].append((key is None, key or 0))
+
+    def stays(key, bare):
+        return len(sites[bare]) < 4 or keep_first and min(holders[bare]) == (key is None, key or 0)
+
+    expected = [
+        (key, "\n".join(kept), len(lines) - len(kept))
+        for key, lines, _ in rows
+        for kept in [[line for line in lines if stays(key, line.strip())]]
     ]
-    texts = [(text, None, source) for _, source, text, *_ in cases]
-    docs = with_clashing_columns(documents(spark, texts, [case[0] for case in cases]))
-    cut = remove_boilerplate(docs, min_sites=3, article_bytes=100)
-    rows = cut.select("doc_id", "text", "n_removed").collect()
-    assert_same_rows(rows, [(case[0], *case[3:]) for case in cases])
+    texts = [("\n".join(lines), None, source) for _, lines, source in rows]
+    docs = with_clashing_columns(documents(spark, texts, [row[0] for row in rows]))
+    cut = remove_boilerplate(docs, min_sites=4, keep_first=keep_first)
+    assert_same_rows(cut.select("doc_id", "text", "n_removed").collect(), expected)
 
 
 def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
@@ -65,9 +77,9 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     assert [1400 < row.sites < 2600 for row in found if not row.exact] == [True]
 
 
-@pytest.mark.parametrize("article_bytes", [None, 100])
-def test_odd_rows(spark, article_bytes):
-    operator = partial(remove_boilerplate, article_bytes=article_bytes)
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_odd_rows(spark, keep_first):
+    operator = partial(remove_boilerplate, keep_first=keep_first)
     rows = results_on_odd_rows(spark, operator, ["n_removed"])
     assert [rows[0].text, rows[1].text, rows[6].text] == [None, "", VERY_LONG]
     assert {row.n_removed for row in rows.values()} == {0}

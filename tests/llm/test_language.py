@@ -27,19 +27,21 @@ def model(spark):
     return fit_languages(with_clashing_columns(documents(spark, EXAMPLES + teach_nothing)))
 
 
-def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
-    texts = ["Abc, abc;  ABC d!", "", "ж", "7 up 7", prose(1, 900, "south")]
-
+def _profile(text, dimensions):
     def vector(letter):
         point = np.array([0 if letter == " " else ord(letter)])
-        return 1 - 2 * letter_vectors(point, 100)[0].astype(int)
+        return 1 - 2 * letter_vectors(point, dimensions)[0].astype(int)
+
+    spaced, bundle = re.sub(r"[\W\d]+", " ", f" {text.lower()} "), np.zeros(dimensions)
+    for (a, b, c), count in Counter(zip(spaced, spaced[1:], spaced[2:])).items():
+        bundle += count.bit_length() * np.roll(vector(a), 2) * np.roll(vector(b), 1) * vector(c)
+    return bundle
+
 
+def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
+    texts = ["Abc, abc;  ABC d!", "", "ж", "7 up 7", prose(1, 900, "south")]
     for text, profile in zip(texts, text_profiles(pa.array(texts), 100)):
-        spaced = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
-        expected = np.zeros(100)
-        for (a, b, c), count in Counter(zip(spaced, spaced[1:], spaced[2:])).items():
-            bound = np.roll(vector(a), 2) * np.roll(vector(b), 1) * vector(c)
-            expected += count.bit_length() * bound
+        expected = _profile(text, 100)
         assert np.allclose(profile * np.linalg.norm(expected), expected)
 
 
@@ -52,6 +54,21 @@ def test_new_texts_get_their_language_and_a_foreign_script_only_a_chance_score(m
     assert scores[:-1].min() > model.chance_score > scores[-1]
 
 
+def test_predictions_equal_bundling_and_comparing_text_by_text(spark):
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    prototypes = {
+        name: unit(sum(unit(_profile(text, 256)) for text, label in EXAMPLES if label == name))
+        for name in SYLLABLES
+    }
+    texts = [prose(n, 9, "north") + prose(n, n, [*SYLLABLES][n % 3]) for n in range(20)]
+    model = fit_languages(documents(spark, EXAMPLES), 256)
+    for row in identify_languages(documents(spark, texts), model).collect():
+        cosines = {name: unit(_profile(row.text, 256)) @ own for name, own in prototypes.items()}
+        assert row.score == pytest.approx(cosines[row.lang_pred]) == max(cosines.values())
+
+
 def test_odd_rows(spark, model):
     added = ["lang_pred", "score"]
     rows = results_on_odd_rows(spark, lambda docs: identify_languages(docs, model), added)

@@ -1,6 +1,9 @@
+import random
 import re
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, documents, odd_documents, prose, write_corpus
@@ -40,17 +43,36 @@ def test_every_stage_takes_effect_while_executors_are_lost(spark, tmp_path, losi
     folder = write_corpus(tmp_path, documents=docs, benchmark=[(1, item)])
     rows = corpus_pipeline.run(spark, folder).collect()
 
+    clean[0] = texts[0]
     assert all((row.text, row.n_chars) == (clean[row.doc_id], len(row.text)) for row in rows)
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
     for source, weight in enumerate([5, 2, 1] * 2):
         assert sum(row.source == f"s{source}" for row in rows) == round(30 * weight / 16)
 
 
-def test_an_article_that_every_source_carries_is_not_lost(spark):
-    article = prose("article", 30, lines=4)
-    docs = documents(spark, [(article, "north", f"s{number}") for number in range(8)])
-    kept = corpus_pipeline.remove_shared_lines(spark, docs, "")
-    assert_same_rows(kept.select("doc_id", "text").collect(), [(0, article)])
+@pytest.mark.parametrize("words", [3, 300])
+def test_a_syndicated_article_of_any_length_survives_once(spark, words):
+    article = prose("article", words, lines=2)
+    texts = [f"By reporter {number}\n{article}" for number in range(5)] + [article] * 3
+    docs = documents(spark, [(text, "north", f"s{number}") for number, text in enumerate(texts)])
+    kept = corpus_pipeline.remove_shared_lines(spark, docs, "").select("doc_id", "text").collect()
+    assert_same_rows(kept, [(0, texts[0]), *((n, f"By reporter {n}") for n in range(1, 5))])
+
+
+def test_the_language_stage_drops_gibberish_and_keeps_unlabelled_prose(spark, large_data_dir):
+    chance = random.Random(0)
+
+    def gibberish(words):
+        return " ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(words))
+
+    real = queries.read_corpus_table(spark, large_data_dir, "documents")
+    real = real.withColumn("lang", F.when(F.col("doc_id") % 4 > 0, F.col("lang")))
+    made_up = documents(spark, map(gibberish, [10, 30, 100, 1000, 20_000] * 20), range(-100, 0))
+    docs = real.unionByName(made_up)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").where("lang IS NULL")
+    ids = [row.doc_id for row in kept.select("doc_id").collect()]
+    assert sum(key < 0 for key in ids) <= 5
+    assert sum(key >= 0 for key in ids) >= 0.99 * real.where("lang IS NULL").count()
 
 
 @pytest.mark.parametrize(

@@ -63,7 +63,7 @@ def remove_boilerplate(
     min_sites: int = 5,
     site: str = "source",
     sketch_bits: int = 12,
-    article_bytes: int | None = None,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Cut the lines on ``min_sites`` or more sites out of ``text``, and add ``n_removed``.
 
@@ -72,18 +72,15 @@ def remove_boilerplate(
     as it was, and one made only of boilerplate as empty. Texts and lines may have any length. Other
     columns are kept, unless one is named ``n_removed``.
 
-    An article that many sites carry word for word has only shared lines, and would vanish from them
-    all. Given ``article_bytes``, such a text of at least that size stays whole under its lowest
-    ``doc_id``. A null id is lowest only if the text has no other.
+    An article that many sites carry has only shared lines, and would vanish from them all. With
+    ``keep_first``, each such line stays in its document with the lowest ``doc_id``. A null id is
+    lowest only if the line has no other, and of texts with one id a hash chooses.
 
     Only hashes and positions are shuffled to decide. Texts move at most once, to meet the decision.
     """
     boilerplate = boilerplate_lines(docs, min_sites, site, sketch_bits)
     key, cut = spare_name(docs, "document"), spare_name(docs, "cut")
-    if article_bytes is None:
-        cuts = _cuts(docs, boilerplate, document_key())
-    else:
-        cuts = _cuts_sparing_articles(docs, boilerplate, article_bytes)
+    cuts = _cuts(docs, boilerplate, keep_first)
     affected = F.col(cut).isNotNull()
     return (
         docs.withColumn(key, document_key())
@@ -94,24 +91,16 @@ def remove_boilerplate(
     )
 
 
-def _cuts(docs: DataFrame, boilerplate: DataFrame, owner: Column) -> DataFrame:
-    """Each ``owner`` of boilerplate lines, and their ``positions``."""
-    return measured(
-        lookup(_hashed_lines(docs, owner.alias("owner")), boilerplate, _LINE_HASH, "left_semi")
-        .groupBy("owner")
-        .agg(F.collect_set("position").alias("positions"))
-    )
-
-
-def _cuts_sparing_articles(docs: DataFrame, boilerplate: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``_cuts`` by document key, but for the first copy of each long text that they empty."""
-    is_long = F.octet_length("text") >= min_bytes
-    lines = F.when(is_long, F.regexp_count("text", F.lit(_FILLED_LINE)))
-    owner = F.struct(document_key().alias("key"), "doc_id", lines.alias("lines"))
-    cuts = _cuts(docs, boilerplate, owner).select("owner.*", "positions")
-    first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id"))
-    spared = cuts.where("size(positions) = lines").groupBy("key.text").agg(first.alias("key"))
-    return cuts.join(spared, "key", "left_anti").select("key", "positions")
+def _cuts(docs: DataFrame, boilerplate: DataFrame, keep_first: bool) -> DataFrame:
+    """The key of each document that loses lines, and their positions."""
+    owner = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", document_key().alias("key"))
+    shared = lookup(_hashed_lines(docs, owner.alias("owner")), boilerplate, _LINE_HASH, "left_semi")
+    with Scratch(docs.sparkSession) as scratch:
+        if keep_first:
+            shared = scratch.save(shared)
+            firsts = scratch.save(shared.groupBy(*_LINE_HASH).agg(F.min("owner").alias("first")))
+            shared = lookup(shared, firsts, _LINE_HASH).where("owner <> first")
+        return measured(shared.groupBy("owner.key").agg(F.collect_set("position").alias("lines")))
 
 
 def _without_lines(positions: str) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm import ragged
+from tracklake.llm.columns import spare_name
 from tracklake.llm.texts import (
     MEGABYTE,
     clean_text,
@@ -40,6 +41,9 @@ _LETTER_BITS = 21
 _SLICE = {"slice_bytes": MEGABYTE // 2, "slice_rows": 256}
 _GRAMS_AT_ONCE = 512
 
+# A text's size class is the bit length of its number of distinct trigrams.
+_SIZE_CLASSES = 32
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -65,6 +69,25 @@ class LanguageModel:
         return names, cosines.max(1).clip(0, 1)
 
 
+@dataclass(frozen=True)
+class LanguageGate:
+    """For each of the model's languages and each size class, the cosine that a text must exceed."""
+
+    model: LanguageModel
+    bars: np.ndarray
+
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's nearest language by number, its size class, and its cosine."""
+        distinct, counts = _trigram_counts(texts)
+        prototypes = self.model.prototypes
+        cosines = (_profiles(distinct, counts, prototypes.shape[1]) @ prototypes.T).round(9)
+        return cosines.argmax(1), np.frexp(np.count_nonzero(counts, axis=1))[1], cosines.max(1)
+
+    def admits(self, texts: pa.Array) -> list[np.ndarray]:
+        languages, sizes, cosines = self.measure(texts)
+        return [cosines > self.bars[languages, sizes]]
+
+
 def fit_languages(
     examples: DataFrame,
     dimensions: int = 2048,
@@ -77,17 +100,8 @@ def fit_languages(
     many. Rows with a null ``lang`` or no letter teach nothing. ``max_languages`` bounds the size of
     the model: more distinct labels are a ``ValueError``.
     """
-    labelled = examples.where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).toArrow()
-    if len(sizes) > max_languages:
-        raise ValueError(f"the examples have more than {max_languages} languages")
-    sample = (
-        labelled.select("lang", clean_text().alias("text"), F.xxhash64("doc_id").alias("turn"))
-        .join(F.broadcast(examples.sparkSession.createDataFrame(sizes)), "lang")
-        .where(F.pmod(F.xxhash64("turn", "text"), F.col("count")) < documents_per_language)
-    )
     bundles = (
-        sample.select("lang", "text")
+        _sample(examples, documents_per_language, max_languages)
         .mapInArrow(lambda rows: _bundle(rows, dimensions), "lang string, bundle array<bigint>")
         .select("lang", F.posexplode("bundle").alias("dimension", "value"))
         .groupBy("lang", "dimension")
@@ -109,14 +123,66 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_results(docs, model.identify, "lang_pred string, score double", **_SLICE)
 
 
+def fit_gate(
+    examples: DataFrame,
+    model: LanguageModel,
+    share: float = 0.5,
+    documents_per_language: int = 2000,
+    max_languages: int = 2000,
+) -> LanguageGate:
+    """Set each bar to ``share`` of the median cosine of the examples of its language and size.
+
+    A cosine grows with a text's variety, so no one bar suits all. A size without examples takes the
+    bar of a smaller one, and none is below chance. Examples are sampled as in ``fit_languages``.
+    """
+    bars = np.full((len(model.languages), _SIZE_CLASSES), model.chance_score)
+    if model.languages:
+        sample = _sample(examples, documents_per_language, max_languages)
+        schema = "language int, size int, cosine double"
+        cosines = with_text_results(sample, LanguageGate(model, bars).measure, schema, **_SLICE)
+        medians = cosines.groupBy("language", "size").agg(F.median("cosine"))
+        for language, size, median in medians.collect():
+            bars[language, size] = max(share * median, model.chance_score)
+    return LanguageGate(model, np.maximum.accumulate(bars, axis=1))
+
+
+def drop_unknown_languages(docs: DataFrame, gate: LanguageGate) -> DataFrame:
+    """Keep the rows whose text passes the ``gate``, with all their columns.
+
+    A text that is null or has no letter goes, and if no language is known, only those go. Texts of
+    any length are read whole, and each row on its own, repeated or not.
+    """
+    if not gate.model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    passes = spare_name(docs, "passes")
+    judged = with_text_results(docs, gate.admits, f"{passes} boolean", **_SLICE)
+    return judged.where(passes).drop(passes)
+
+
 def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
     """One row of unit length per text, or of zeros if it has no letter.
 
     A trigram weighs the bit length of its count, so that one repeated word cannot drown the others.
     The sums are whole numbers, and so do not depend on which texts share a slice.
     """
-    distinct, counts = _trigram_counts(texts)
-    negative, total = np.zeros((len(texts), dimensions), np.float32), np.zeros((len(texts), 1))
+    return _profiles(*_trigram_counts(texts), dimensions)
+
+
+def _sample(examples: DataFrame, documents_per_language: int, max_languages: int) -> DataFrame:
+    labelled = examples.where(F.col("lang").isNotNull())
+    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).toArrow()
+    if len(sizes) > max_languages:
+        raise ValueError(f"the examples have more than {max_languages} languages")
+    return (
+        labelled.select("lang", clean_text().alias("text"), F.xxhash64("doc_id").alias("turn"))
+        .join(F.broadcast(examples.sparkSession.createDataFrame(sizes)), "lang")
+        .where(F.pmod(F.xxhash64("turn", "text"), F.col("count")) < documents_per_language)
+        .select("lang", "text")
+    )
+
+
+def _profiles(distinct: np.ndarray, counts: np.ndarray, dimensions: int) -> np.ndarray:
+    negative, total = np.zeros((len(counts), dimensions), np.float32), np.zeros((len(counts), 1))
     vectors = _bind(distinct, dimensions)
     for start in range(0, len(distinct), _GRAMS_AT_ONCE):
         block = slice(start, start + _GRAMS_AT_ONCE)

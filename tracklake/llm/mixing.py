@@ -74,6 +74,7 @@ def plan_mix(
     ``weights`` has ``source`` and ``weight``; a source without a positive weight gives nothing. No
     source gives more than ``max_repeats`` times its words, and the excess is shared among the
     others. Whole documents are taken, so a source misses its target by half a document at most.
+    If taking one more would miss it by just as much as leaving it, it is taken.
     Mixes are nested: a larger budget takes every document at least as often as a smaller one.
 
     Words are runs of anything but ASCII white space; a null or empty text has none. A null source
