@@ -18,7 +18,7 @@ ENTRY = "SELECT library_id, itunes_id, bpm AS row_number FROM track t"
 RANKED = "SELECT library_id, itunes_id, rank() OVER ({} ORDER BY track_id) row_number FROM track"
 UNHEARD = "NOT EXISTS (SELECT 1 FROM play p WHERE p.track_id = t.track_id {})"
 
-# Each view, and the tables in which it compares libraries.
+# Each view, and the tables that it is not shown to read library by library.
 VIEWS = {
     f"{ENTRY} JOIN artist USING (library_id, artist_id)": set(),
     f"{ENTRY} LEFT JOIN album USING (library_id, album_id) WHERE release_year IS NULL": set(),
@@ -32,7 +32,8 @@ VIEWS = {
     f"{ENTRY} UNION ALL SELECT '7', itunes_id, 1 FROM track WHERE loved": {"track"},
     ENTRY.replace("library_id", "if(loved, '7', library_id) AS library_id"): {"track"},
     ENTRY.replace("library_id", "who AS library_id") + ", VALUES '7' AS v(who)": {"track"},
-    f"{ENTRY} WHERE library_id = '7' AND bpm < (SELECT count(*) FROM album)": {"album"},
+    f"{ENTRY} WHERE bpm < (SELECT count(*) FROM album)": {"album"},
+    f"{ENTRY} WHERE library_id = '7' AND bpm < (SELECT count(*) FROM album)": {"album", "track"},
 }
 
 
