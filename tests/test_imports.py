@@ -37,7 +37,7 @@ from tracklake.sources.warehouse import DATA_TABLES
 
 
 @pytest.mark.parametrize("literal", [False, True])
-@pytest.mark.parametrize("rows_per_task", [1000, 25], ids=["in tasks", "partly in joins"])
+@pytest.mark.parametrize("rows_per_task", [1000, 5], ids=["in tasks", "in shards and joins"])
 def test_a_backlog_equals_importing_its_snapshots_one_by_one(
     spark, tmp_path, configure, messy, messy_dir, rows_per_task, literal
 ):

@@ -52,13 +52,13 @@ def _dealt(events: DataFrame) -> DataFrame:
     sizes = claims.groupBy("library_id").agg(F.ceil(F.count("*") / half_a_task).alias("shards"))
     shard = F.expr("int(pmod(xxhash64(contest), shards))")
     claims = lookup(claims, sizes, "library_id").withColumn("shard", shard).drop("shards")
-
-    def for_shards(kind: str, key: list[str]) -> DataFrame:
-        readers = claims.select(*key, "shard").distinct()
-        return lookup(readers, others.where(F.col("kind") == kind), key)
-
-    shared = for_shards("album", ALBUM_KEY).unionByName(for_shards("snapshot", ["library_id"]))
-    return claims.unionByName(shared).drop("contest")
+    # A library without any contest still needs a shard to judge its snapshots.
+    first_shards = others.selectExpr("library_id", "0 AS shard")
+    readers = claims.select("library_id", "shard").union(first_shards).distinct()
+    snapshots = lookup(readers, others.where("kind = 'snapshot'"), "library_id")
+    claimed = claims.select(*ALBUM_KEY, "shard").distinct()
+    albums = lookup(claimed, others.where("kind = 'album'"), ALBUM_KEY)
+    return claims.unionByName(snapshots).unionByName(albums).drop("contest")
 
 
 def _clashes(reports: DataFrame) -> DataFrame:
