@@ -1,12 +1,25 @@
 import plistlib
 
+import pytest
+
 from tests.messy_data import library_xml, track_row
 from tests.support import at
+from tests.warehouses import write_dumps
 from tracklake.cli import main
 from tracklake.sources.folders import unique_name
 
 
-def test_from_library_files_to_playlist_files(spark, tmp_path):
+@pytest.fixture
+def run(spark, tmp_path):
+    def run(*words, **options):
+        options |= {"schema": f"test_{unique_name()}", "location": tmp_path / "warehouse"}
+        flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
+        return main([*words, *flags])
+
+    return run
+
+
+def test_from_library_files_to_playlist_files(spark, tmp_path, run):
     folder = tmp_path / "inbox" / "library_id=me"
     folder.mkdir(parents=True)
     for day in (1, 2):
@@ -15,11 +28,6 @@ def test_from_library_files_to_playlist_files(spark, tmp_path):
         (folder / f"day {day}.xml").write_text(text)
     (tmp_path / "all.sql").write_text("SELECT library_id, itunes_id, 1 AS row_number FROM track")
 
-    def run(job, **options):
-        options |= {"schema": f"test_{unique_name()}", "location": tmp_path / "warehouse"}
-        flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
-        return main([job, *flags])
-
     out = tmp_path / "out"
     assert run("save-view", view="mine", sql_file=tmp_path / "all.sql") == 0
     assert run("save-view", view="mine", sql_file=folder / "day 1.xml") == 1
@@ -39,3 +47,24 @@ def test_from_library_files_to_playlist_files(spark, tmp_path):
     assert files["Winter.m3u8"] == files["January 2019.m3u8"]
     assert files["February 2019.m3u8"] == b"#EXTM3U\n"
     assert plistlib.loads(files["Top 2019.xml"])["Tracks"]["1"]["Persistent ID"] == "A"
+
+
+def test_from_dumps_and_noticed_files_to_one_pooled_history(spark, tmp_path, run):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    (inbox / "library_id=laptop").mkdir(parents=True)
+    for file_id, day in enumerate((2, 1)):
+        row = track_row("A", play_date_utc=f"2019-04-0{day} 08:00:00", location="file:///a.mp3")
+        name = f"{file_id}_{10**15}_{10**15}.xml"
+        (inbox / "library_id=laptop" / name).write_text(library_xml([row], at(f"2019-04-0{day}")))
+    write_dumps(tmp_path, "desktop")
+
+    assert run("migrate", dumps=write_dumps(tmp_path, "laptop")) == 0
+    assert run("announce", inbox=inbox) == 0
+    assert run("watch", "--notices", "--only-changed", inbox=inbox, out=out) == 0
+    assert run("backfill", inbox=inbox) == 0
+    merged = f"test_{unique_name()}"
+    assert run("merge-copies", to_schema=merged, to_location=tmp_path / "merged") == 0
+
+    assert [path.parent.name for path in out.glob("*/Top 500.m3u8")] == ["library_id=laptop"]
+    plays = spark.table(f"{merged}.play").selectExpr("library_id", "day(played_at)").collect()
+    assert sorted(plays) == [("desktop", 1), ("desktop", 2), ("desktop", 10)]

@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.messy_data import drifting_snapshots, track_row
 from tests.support import assert_same_rows, at, frame, write_tables
-from tests.warehouses import assert_same_contents, contents, open_warehouse
+from tests.warehouses import DUMPS, assert_same_contents, contents, open_warehouse, write_dumps
 from tracklake.operators.importing.snapshots import Delivery
 from tracklake.operators.links import described_tracks, track_overview
 from tracklake.plans.backfill import backfill_plays
@@ -110,34 +110,13 @@ def test_copies_of_a_collection_pool_their_songs_and_plays(spark, tmp_path, mess
 
 
 ODD_NAME = ' "Bj\x00örk",\r\n\\N '
-DUMPS = {
-    "artist": 'artist_name,artist_id\n" ""Bj\x00örk"",\r\n\\N ",1\n"",2\n',
-    "album": "album_id,album_name,artist_id,release_year\n1,NULL,1,\n",
-    "track": (
-        "track_id,track_name,length,album_id,artist_id,play_count,last_played,date_added,"
-        "track_number,bpm,loved,itunes_id,unknown\n"
-        "1,Song,9,1,1,3,2019-03-10 02:30:00.000001,,1,,t,A,x\n2,Lost,9,7,2,-1,,,1,,f,B,x\n"
-    ),
-    "play": (
-        "play_id,track_id,played_at\n1,1,2019-03-10 02:30:00.000001\n1,,2019-01-01\n3,3,2019-01-01"
-    ),
-}
-
-
-def _dump(root, library_id, **changed):
-    folder = root / "dumps" / f"library_id={library_id}"
-    folder.mkdir(parents=True)
-    for name, text in (DUMPS | changed).items():
-        if text is not None:
-            (folder / f"{name}.csv").write_bytes(text.encode())
-    return str(root / "dumps")
 
 
 def test_dumps_with_colliding_ids_become_a_warehouse_that_imports_continue(spark, tmp_path):
     warehouse = open_warehouse(spark, tmp_path)
-    migrate_dumps(warehouse, _dump(tmp_path, "007"))
+    migrate_dumps(warehouse, write_dumps(tmp_path, "007"))
     first = contents(warehouse)
-    migration = migrate_dumps(warehouse, _dump(tmp_path, "7"))
+    migration = migrate_dumps(warehouse, write_dumps(tmp_path, "7"))
     second = contents(warehouse)
     for name in DUMPS:
         assert all(row in second[name] for row in first[name])
@@ -160,7 +139,7 @@ def test_dumps_with_colliding_ids_become_a_warehouse_that_imports_continue(spark
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 27])
 def test_a_history_read_in_ranges_has_every_line_once(spark, tmp_path, split_bytes):
-    root = _dump(tmp_path, "L")
+    root = write_dumps(tmp_path, "L")
     plays = read_dumps(list_dumps(spark, root), root, "play", split_bytes)
     assert_same_rows(plays.select("play_id", "track_id").collect(), [(1, 1), (1, None), (3, 3)])
 
@@ -173,7 +152,7 @@ def test_a_history_read_in_ranges_has_every_line_once(spark, tmp_path, split_byt
 def test_a_bad_dump_stops_the_migration_before_any_change(spark, tmp_path, play, message):
     warehouse = open_warehouse(spark, tmp_path)
     with pytest.raises(Exception, match=message):
-        migrate_dumps(warehouse, _dump(tmp_path, "L", play=play))
+        migrate_dumps(warehouse, write_dumps(tmp_path, "L", play=play))
     assert warehouse.is_new
 
 

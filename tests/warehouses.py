@@ -12,6 +12,30 @@ from tracklake.sources.folders import unique_name
 from tracklake.sources.tables import read_tables
 from tracklake.sources.warehouse import DATA_TABLES, Warehouse
 
+# The tables of a one-library database, with odd text and broken links made up for the tests.
+DUMPS = {
+    "artist": 'artist_name,artist_id\n" ""Bj\x00örk"",\r\n\\N ",1\n"",2\n',
+    "album": "album_id,album_name,artist_id,release_year\n1,NULL,1,\n",
+    "track": (
+        "track_id,track_name,length,album_id,artist_id,play_count,last_played,date_added,"
+        "track_number,bpm,loved,itunes_id,unknown\n"
+        "1,Song,9,1,1,3,2019-03-10 02:30:00.000001,,1,,t,A,x\n2,Lost,9,7,2,-1,,,1,,f,B,x\n"
+    ),
+    "play": (
+        "play_id,track_id,played_at\n1,1,2019-03-10 02:30:00.000001\n1,,2019-01-01\n3,3,2019-01-01"
+    ),
+}
+
+
+def write_dumps(root, library_id, **changed):
+    """Give a library the ``DUMPS``, or ``changed`` ones, and return the folder of all dumps."""
+    folder = root / "dumps" / f"library_id={library_id}"
+    folder.mkdir(parents=True)
+    for name, text in (DUMPS | changed).items():
+        if text is not None:
+            (folder / f"{name}.csv").write_bytes(text.encode())
+    return str(root / "dumps")
+
 
 def open_warehouse(spark, folder, stored_dir=None):
     """The warehouse in ``folder`` under a new schema name, as a restarted session would find it."""

@@ -96,7 +96,7 @@ class Warehouse(TableStore):
     def select(self, libraries: DataFrame) -> Selection:
         """Find out where the ``library_id`` values of ``libraries`` lie."""
         placed = libraries.selectExpr("library_id", self._partition_sql(BY_LIBRARY)).distinct()
-        first = placed.coalesce(1).head(MAX_NAMED_LIBRARIES + 1)
+        first = placed.head(MAX_NAMED_LIBRARIES + 1)
         if len(first) > MAX_NAMED_LIBRARIES:
             return Selection(libraries, self.buckets_of(libraries), None)
         buckets = dict(sorted(first))
