@@ -105,6 +105,7 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
     good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
     into_folder = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet"
     in_a_cte = f"WITH t AS (FROM parquet.`{messy_dir}/play.parquet`) FROM t"
+    xsd = "map('mode', 'FAILFAST', 'rowValidation' || 'XSDPath', '/nowhere.xsd')"
     # Hostile and broken definitions, made up for the test.
     views = {
         "track": (f"{good} WHERE false", "empty"),
@@ -126,6 +127,7 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
         "bad_xml": (f"{good} WHERE xpath_boolean(track_name, 'a')", "invalid"),
         "bad_charset": (f"{good} WHERE encode(track_name, track_name) IS NULL", "invalid"),
         "not_parquet": (good.replace("track", f"parquet.`{__file__}`"), "invalid"),
+        "schema_file": (f"{good} WHERE from_xml(track_name, 'a int', {xsd}) IS NULL", "invalid"),
         "too_deep": (good.replace("bpm", "(" * 20_000 + "1" + ")" * 20_000), "invalid"),
         "many_rows": (good.replace("bpm", "(SELECT bpm FROM track)"), "invalid"),
         "other_files": (good.replace("track", f"parquet.`{messy_dir}/track.parquet`"), "invalid"),

@@ -107,4 +107,4 @@ def test_the_plays_read_for_a_library_do_not_grow_with_the_others(spark, tmp_pat
         return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
     configure({"spark.sql.adaptive.enabled": "false"})
-    assert all(300 <= rows_read(libraries) <= 4_000 for libraries in (40, 4_000))
+    assert all(300 <= rows_read(libraries) <= 2_000 for libraries in (40, 4_000))

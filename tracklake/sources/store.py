@@ -41,7 +41,7 @@ _NOTE = "_note.json"
 _LOAD = "load"
 
 # Files are sorted by library, so a reader of a few libraries skips all other row groups and pages.
-_FINE_GRAINED = {"parquet.block.row.count.limit": 250_000, "parquet.page.row.count.limit": 2_000}
+_FINE_GRAINED = {"parquet.block.row.count.limit": 250_000, "parquet.page.row.count.limit": 1_000}
 
 
 @dataclass(frozen=True)

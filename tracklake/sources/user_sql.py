@@ -19,7 +19,14 @@ from tracklake.failures import SPARK_ERRORS, root_message
 from tracklake.model import NORMALISED_TABLES, Tables
 from tracklake.sources.folders import unique_name
 
-_LOCKED_DOWN = {"spark.sql.variable.substitute": "false", "spark.sql.runSQLOnFiles": "false"}
+_LOCKED_DOWN = {
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.debug.maxToStringFields": str(2**31 - 1),
+}
+
+# The option by which the XML functions open a file.
+_FILE_OPTION = "(rowvalidationxsdpath,"
 
 # The plan nodes that give rows without reading anything, and those that run foreign code.
 _STAND_IN = "LogicalRDD"
@@ -82,8 +89,10 @@ class UserQuery:
             if error.getCondition() != "COLUMN_ALREADY_EXISTS":
                 raise
         rows = self._plan()
-        nodes = _PLAN_NODE.findall(rows._jdf.queryExecution().analyzed().toJSON())
-        for package, node, children in nodes:
+        plan = rows._jdf.queryExecution().analyzed()
+        if _FILE_OPTION in plan.toString().lower():
+            raise RefusedQuery("a playlist may not open files")
+        for package, node, children in _PLAN_NODE.findall(plan.toJSON()):
             if node in _FOREIGN_CODE:
                 raise RefusedQuery("a playlist may not call Java methods or scripts")
             is_source = children == "0" and "expressions" not in package
