@@ -62,6 +62,7 @@ def test_from_dumps_and_noticed_files_to_one_pooled_history(spark, tmp_path, run
     assert run("announce", inbox=inbox) == 0
     assert run("watch", "--notices", "--only-changed", inbox=inbox, out=out) == 0
     assert run("backfill", inbox=inbox) == 0
+    assert run("compact", max_small_files=1) == 0
     merged = f"test_{unique_name()}"
     assert run("merge-copies", to_schema=merged, to_location=tmp_path / "merged") == 0
 

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, table_rows
+from tests.support import assert_same_rows, at, frame, table_rows
 from tests.warehouses import open_warehouse
 from tracklake.operators.importing.merge import unrecorded_plays
+from tracklake.plans.compaction import compact
+from tracklake.plans.drills import stop_between_writes
 from tracklake.plans.refresh import PlaylistList, refresh_playlists
 from tracklake.sources import warehouse as warehouse_module
 from tracklake.sources.scratch import Scratch
+from tracklake.sources.store import Write
 from tracklake.sources.tables import read_tables
 from tracklake.sources.user_sql import UserQuery
 
@@ -108,3 +111,19 @@ def test_the_plays_read_for_a_library_do_not_grow_with_the_others(spark, tmp_pat
 
     configure({"spark.sql.adaptive.enabled": "false"})
     assert all(300 <= rows_read(libraries) <= 2_000 for libraries in (40, 4_000))
+
+
+def test_compaction_gathers_only_crowded_partitions_and_changes_no_row(spark, tmp_path):
+    warehouse = open_warehouse(spark, tmp_path)
+    assert compact(warehouse) == {}
+    for number in range(4):
+        months = ["2019-03-01", "2019-02-01"][: 1 + (number == 0)]
+        plays = [(number, name, 1, at(month)) for name in "abc" for month in months]
+        warehouse.commit(str(number), Write("play", frame(spark, "play", plays)))
+    before, february = warehouse.read("play").collect(), set(tmp_path.glob("*/play/*=201902/*"))
+
+    stop_between_writes(warehouse, lambda stopping: compact(stopping, 3), written=())
+    assert compact(warehouse, 3) == {}
+    assert_same_rows(warehouse.read("play").collect(), before)
+    assert len(list(tmp_path.glob("*/play/*=201903/*.parquet"))) == 1
+    assert set(tmp_path.glob("*/play/*=201902/*")) == february

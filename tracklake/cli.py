@@ -17,6 +17,7 @@ from tracklake.operators.documents import DEFAULT_FORMAT, FILE_ENDINGS
 from tracklake.operators.importing.snapshots import Delivery, ImportOrder
 from tracklake.operators.quality import all_breaches
 from tracklake.plans.backfill import backfill_plays
+from tracklake.plans.compaction import DEFAULT_MAX_SMALL_FILES, compact
 from tracklake.plans.copies import merge_copies_into
 from tracklake.plans.exports import Export, export_view, offer_saved_view
 from tracklake.plans.imports import ImportRules, import_inbox, import_rows
@@ -126,6 +127,12 @@ def announce(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{announce_unnoticed(warehouse.spark, args.inbox)} new notices")
 
 
+def run_compaction(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite the partitions in which imports have left many small files."""
+    for table, partitions in compact(warehouse, args.max_small_files).items():
+        print(f"{table}: {len(partitions)} partitions rewritten")
+
+
 def audit(warehouse: Warehouse, args: Namespace) -> int:
     """Write all constraint breaches to a new table, and exit with 1 if there are any."""
     all_breaches(warehouse.tables(), args.clock).write.parquet(args.out)
@@ -180,6 +187,7 @@ def _parser() -> ArgumentParser:
         ("refresh", refresh, _refresh_options),
         ("watch", watch, _watch_options),
         ("announce", announce, _inbox_option),
+        ("compact", run_compaction, _compact_options),
         ("audit", audit, _audit_options),
         ("repair", repair, _repair_options),
         ("merge-copies", merge_copies, _target_options),
@@ -263,6 +271,10 @@ def _watch_options(command: ArgumentParser) -> None:
     _cycle_options(command, required=False)
 
 
+def _compact_options(command: ArgumentParser) -> None:
+    command.add_argument("--max-small-files", type=int, default=DEFAULT_MAX_SMALL_FILES)
+
+
 def _audit_options(command: ArgumentParser) -> None:
     command.add_argument("--out", required=True, help="a new folder for the report")
     _clock_option(command)

@@ -16,10 +16,10 @@ class _StoppingWarehouse(Warehouse):
         self._written = written
         super().__init__(warehouse.spark, warehouse.schema, warehouse.location)
 
-    def publish(self, name: str, commit: str, buckets: Collection[int]) -> None:
+    def publish(self, name: str, commit: str, partitions: Collection[int]) -> None:
         if name not in self._written:
             raise _Stopped(name)
-        super().publish(name, commit, buckets)
+        super().publish(name, commit, partitions)
 
 
 def stop_between_writes(

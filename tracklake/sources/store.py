@@ -59,13 +59,15 @@ class Write:
 
     Stored rows that match a row of ``replacing`` in all its columns are dropped. Those columns must
     include ``library_id``, and the table must be partitioned ``BY_LIBRARY``. A caller that knows
-    all the ``buckets`` that the write touches saves some jobs by naming them.
+    all the ``buckets`` that the write touches saves some jobs by naming them. The rows may instead
+    take the place of some ``whole_partitions``.
     """
 
     table: str
     rows: DataFrame
     replacing: DataFrame | None = None
     buckets: list[int] | None = None
+    whole_partitions: Sequence[int] = ()
 
 
 AddWrites = Callable[..., None]
@@ -95,7 +97,7 @@ class TableStore:
     ) -> None:
         self.spark = spark
         self.schema = schema
-        self._specs = {spec.name: spec for spec in tables}
+        self.specs = {spec.name: spec for spec in tables}
         self._folder = self._create_schema(location)
         self.location = self._folder.uri
         self.buckets = self._claim_folder(buckets)
@@ -116,7 +118,7 @@ class TableStore:
     def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
         """The rows in ``buckets``. A table that is not stored by bucket gives all its rows."""
         stored = self.read(name)
-        if self.is_new or self._specs[name].partition != BY_LIBRARY:
+        if self.is_new or self.specs[name].partition != BY_LIBRARY:
             return stored
         return stored.where(F.col(BUCKET).isin(*buckets))
 
@@ -185,16 +187,16 @@ class TableStore:
             self._apply(note)
         return [note["label"] for note in notes]
 
-    def publish(self, name: str, commit: str, buckets: Collection[int]) -> None:
-        """Move the files that ``commit`` saved into the table, in place of those in ``buckets``.
+    def publish(self, name: str, commit: str, partitions: Collection[int]) -> None:
+        """Move the files that ``commit`` saved into the table, in place of those in ``partitions``.
 
         They take the commit's name, by which a second attempt tells them from the old ones.
         """
         saved, live = f"{self._pending.uri}/{commit}/{name}", f"{self.location}/{name}"
-        if self._specs[name].partition is None:
+        if self.specs[name].partition is None:
             Folder(self.spark, saved).move_parts(live, prefix=commit)
             return
-        replaced = {f"{BUCKET}={bucket}" for bucket in buckets}
+        replaced = {f"{self.specs[name].partition[0]}={number}" for number in partitions}
         filled = {entry for entry in Folder(self.spark, saved) if "=" in entry}
 
         def swap(partition: str) -> None:
@@ -222,9 +224,9 @@ class TableStore:
         return [note for note in notes if not self.is_committed(note["label"])]
 
     def _save(self, write: Write, pending: Folder) -> list[int]:
-        """Save the files that the write brings, and return the buckets whose files they replace."""
-        name, partition = write.table, self._specs[write.table].partition
-        rows, replaced = self._shaped(name, write.rows), []
+        """Save the files that the write brings, and return the partitions that they replace."""
+        name, partition = write.table, self.specs[write.table].partition
+        rows, replaced = self._shaped(name, write.rows), list(write.whole_partitions)
         if self.is_new:
             rows = self._merged(write, self.read(name))
         elif write.replacing is not None:
@@ -255,7 +257,7 @@ class TableStore:
 
     def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those that it lacks are null."""
-        partition = self._specs[name].partition
+        partition = self.specs[name].partition
         if partition:
             rows = rows.withColumn(partition[0], F.expr(self._partition_sql(partition)))
         return rows.to(self.spark.table(self._table(name)).schema)
@@ -281,11 +283,11 @@ class TableStore:
 
     def _claim_folder(self, buckets: int) -> int:
         """Mark the folder as a store's, unless the names are taken, and return its bucket count."""
-        partitions = {name: list(spec.partition or ()) for name, spec in self._specs.items()}
+        partitions = {name: list(spec.partition or ()) for name, spec in self.specs.items()}
         if not self._folder.holds(_LAYOUT):
             taken = [
                 name
-                for name in self._specs
+                for name in self.specs
                 if self._folder.holds(name) or self.spark.catalog.tableExists(self._table(name))
             ]
             if taken:
