@@ -154,8 +154,3 @@ def test_a_bad_dump_stops_the_migration_before_any_change(spark, tmp_path, play,
     with pytest.raises(Exception, match=message):
         migrate_dumps(warehouse, write_dumps(tmp_path, "L", play=play))
     assert warehouse.is_new
-
-
-@pytest.mark.parametrize("query", [backfill_late_plays, merge_library_copies])
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_tables(tmp_path)).collect() == []

@@ -16,7 +16,8 @@ _LEFT_OUT = {
 _NEW_IDS = {"merge_artists": "artist_id", "merge_albums": "album_id", "append_plays": "play_id"}
 
 # Imports take a while however small their input is, and have further tests of their own.
-_SLOW_MODULES = ("imports", "streams")
+_SLOW_MODULES = ("imports", "streams", "consolidation")
+_SLOW_QUERIES = ("scheduled_refresh", "refresh_changed_playlists")
 
 
 def _cases():
@@ -33,7 +34,7 @@ CASES = list(_cases())
 QUICK_CASES = [
     case
     for case in CASES
-    if not case.values[0].__module__.endswith(_SLOW_MODULES) and case.id != "scheduled_refresh"
+    if not case.values[0].__module__.endswith(_SLOW_MODULES) and case.id not in _SLOW_QUERIES
 ]
 
 

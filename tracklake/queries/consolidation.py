@@ -12,6 +12,8 @@ from tracklake.operators.links import TRACK_LINK
 from tracklake.plans.backfill import backfill_plays
 from tracklake.plans.copies import merge_copies_into
 from tracklake.plans.imports import import_rows
+from tracklake.queries.import_sql import KEY_SQL, imported_sql
+from tracklake.queries.staging import TYPE_TRACKS_SQL, VALIDATE_SNAPSHOTS_SQL
 from tracklake.queries.workspace import CLOCK, RULES, new_warehouse, working_copy
 from tracklake.sources.tables import read_table, read_tables, table_path
 
@@ -28,6 +30,32 @@ def backfill_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BACKFILL_LATE_PLAYS_SQL = f"""
+WITH {imported_sql()},
+    late AS (
+        SELECT t.* FROM ({TYPE_TRACKS_SQL}) t
+        ANTI JOIN ({VALIDATE_SNAPSHOTS_SQL}) USING (library_id, snapshot_at)
+        JOIN (SELECT library_id, max(mark) AS mark FROM (FROM marks UNION ALL FROM imported)
+              GROUP BY library_id) USING (library_id)
+        WHERE snapshot_at < mark),
+    best_free AS (
+        FROM late ANTI JOIN tracks USING (library_id, itunes_id)
+        QUALIFY row_number() OVER (
+            PARTITION BY snapshot_at, {KEY_SQL} ORDER BY play_count DESC, itunes_id) = 1),
+    shown AS (
+        SELECT library_id, itunes_id, s.last_played AS played_at, t.track_name, snapshot_at
+        FROM tracks t JOIN late s USING (library_id, itunes_id)
+        UNION ALL
+        FROM (SELECT library_id, t.itunes_id, s.last_played, track_name, snapshot_at
+              FROM tracks t JOIN best_free s USING ({KEY_SQL}))
+        ANTI JOIN late USING (library_id, itunes_id, snapshot_at))
+SELECT library_id, itunes_id, played_at, track_name, min(snapshot_at) AS seen_at
+FROM shown ANTI JOIN plays USING (library_id, itunes_id, played_at)
+WHERE played_at IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def merge_library_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge copies of a collection. Per former track: the one kept for its song, and its plays."""
     warehouse = new_warehouse(spark, table_path(data_dir, "track"))
@@ -36,3 +64,36 @@ def merge_library_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(heirs, plays, ["kept_id", MERGED], "left").select(
         *TRACK_LINK, MERGED, "kept_id", F.expr("coalesce(plays, 0) AS plays")
     )
+
+
+MERGE_LIBRARY_COPIES_SQL = """
+WITH RECURSIVE
+    links AS (
+        SELECT DISTINCT a.library_id AS other, b.library_id AS further
+        FROM track a JOIN track b USING (itunes_id) WHERE a.library_id <> b.library_id),
+    reached(library_id, other) AS (
+        FROM links UNION SELECT library_id, further FROM reached JOIN links USING (other)),
+    members AS (
+        SELECT *, if(artist_name IS NULL OR album_name IS NULL, NULL,
+                     [track_name, album_name, artist_name, track_number::VARCHAR]) AS natural_key
+        FROM track
+        JOIN (SELECT library_id, min(other) AS merged_library_id FROM reached GROUP BY library_id)
+            USING (library_id)
+        LEFT JOIN artist USING (library_id, artist_id)
+        LEFT JOIN album USING (library_id, album_id, artist_id)),
+    keyed AS (
+        SELECT merged_library_id, track_id, unnest([[itunes_id], natural_key]) AS key FROM members),
+    twins AS (
+        SELECT DISTINCT a.track_id AS other, b.track_id AS further
+        FROM keyed a JOIN keyed b USING (merged_library_id, key)),
+    songs(track_id, other) AS (
+        FROM twins UNION SELECT track_id, further FROM songs JOIN twins USING (other))
+SELECT own.track_id, own.library_id, own.merged_library_id,
+       first(kin.track_id ORDER BY kin.play_count DESC, kin.itunes_id, kin.track_id) AS kept_id,
+       count(DISTINCT played_at) AS plays
+FROM members own
+JOIN songs USING (track_id)
+JOIN members kin ON kin.track_id = other
+LEFT JOIN play ON play.library_id = kin.library_id AND play.track_id = kin.track_id
+GROUP BY ALL
+"""

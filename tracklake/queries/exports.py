@@ -11,9 +11,10 @@ from tracklake.functions.playlist_xml import (
     XmlOptions,
 )
 from tracklake.operators import documents
-from tracklake.operators.importing.snapshots import Delivery
+from tracklake.operators.importing.snapshots import Delivery, ImportOrder
 from tracklake.plans.exports import Export, export_requests, export_view
-from tracklake.plans.refresh import run_cycle
+from tracklake.plans.imports import import_delivery
+from tracklake.plans.refresh import PlaylistList, refresh_playlists, run_cycle
 from tracklake.plans.user_playlists import export_definitions
 from tracklake.queries.charts import (
     MONTHLY_CHART_SQL,
@@ -196,6 +197,35 @@ FROM ({m3u_sql("requests", "listings", "staging")})
 """
 
 
+def refresh_changed_playlists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """A routine cycle after a full export: which files of the libraries that import must change.
+
+    Only those libraries are read, and only files whose ``digest`` differs are ``rewritten``.
+    """
+    warehouse, folder = working_copy(spark, data_dir), _folder(spark, out_dir)
+    refresh_playlists(warehouse, folder)
+    delivery = Delivery.of_rows(read_table(spark, data_dir, "snapshot_tracks"))
+    run = import_delivery(warehouse, delivery, ImportOrder.NEWEST, RULES)
+    changed = run.changed_libraries(delivery.snapshots)
+    export = refresh_playlists(warehouse, folder, PlaylistList(only_changed=True), changed)
+    return export.manifest.select(
+        "library_id", "playlist_name", "status", "entries", "digest", "rewritten"
+    )
+
+
+REFRESH_CHANGED_PLAYLISTS_SQL = f"""
+SELECT library_id, playlist_name, if(later.document IS NULL, 'failed', 'written') AS status,
+       later.entries, sha256(later.document) AS digest,
+       later.document <> coalesce(earlier.document, '') AS rewritten
+FROM (WITH {imported_sql()}, {for_every_library_sql("imported", _STANDING_PLAYLISTS_SQL)}
+      {m3u_sql("requests", "listings", "staging")}) later
+LEFT JOIN (WITH snapshot_tracks AS (FROM main.snapshot_tracks LIMIT 0)
+           FROM ({SCHEDULED_REFRESH_SQL})) earlier USING (library_id, playlist_name)
+"""
+
+
 def skipped_playlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playlist entries that an M3U export leaves out, and why."""
     tables = read_tables(spark, data_dir)
