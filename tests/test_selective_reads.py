@@ -59,6 +59,22 @@ def test_a_view_needs_other_libraries_only_where_it_compares_them(spark, data_di
         assert not UserQuery(view["sql_text"], tables).tables_across_libraries()
 
 
+@pytest.mark.parametrize(
+    "sql_text",
+    [
+        f"WITH e AS ({ENTRY} WHERE rand() < 2) SELECT a.* FROM e a JOIN e b USING (itunes_id)",
+        f"{ENTRY}, LATERAL (SELECT count(*) FROM track o WHERE o.itunes_id = t.itunes_id) n(n) "
+        "WHERE n > 1",
+        f"WITH RECURSIVE e AS ({ENTRY} UNION ALL SELECT t.library_id, e.itunes_id, row_number + 99 "
+        "FROM e JOIN track t USING (itunes_id) WHERE row_number < 130) SELECT * FROM e",
+        f"{ENTRY} WHERE itunes_id IN (SELECT itunes_id FROM track GROUP BY 1 HAVING count(*) > 9)",
+    ],
+    ids=["shared", "lateral", "recursive", "popular"],
+)
+def test_a_comparison_of_libraries_is_seen_however_it_is_written(spark, data_dir, sql_text):
+    assert "track" in UserQuery(sql_text, read_tables(spark, data_dir)).tables_across_libraries()
+
+
 def test_refreshing_one_library_reads_no_other_bucket(spark, tmp_path, warehouse, written_plans):
     separable = [str(number) for number, compared in enumerate(VIEWS.values()) if not compared]
     wanted = PlaylistList(saved={name: name for name in separable})

@@ -71,13 +71,16 @@ class UserQuery:
 
         Spark's optimizer is asked. It moves a filter on the result's ``library_id`` down to a scan
         only if the rows that this drops cannot matter. The filter holds for every real id, so that
-        it prunes no part of the plan.
+        it prunes no part of the plan. Without an answer, all tables count.
         """
         marker = secrets.randbits(62) + 2**62
-        probe = self._trial.where(F.xxhash64(F.col("library_id").cast("string")) != marker)
         optimizer = self._sandbox._jsparkSession.sessionState().optimizer()
-        # Subqueries turn into joins last of all, so filters reach them only in a second go.
-        plan = optimizer.execute(probe._jdf.queryExecution().optimizedPlan())
+        try:
+            probe = self._trial.where(F.xxhash64(F.col("library_id").cast("string")) != marker)
+            # Subqueries turn into joins last of all, so filters reach them only in a second go.
+            plan = optimizer.execute(probe._jdf.queryExecution().optimizedPlan())
+        except SPARK_ERRORS:
+            return set(NORMALISED_TABLES)
         arrived = re.compile(rf"NOT \(xxhash64\(library_id#\d+, 42\) = {marker}\)", re.IGNORECASE)
         return {table for table, tests in _scans(plan) if not any(map(arrived.fullmatch, tests))}
 
