@@ -248,18 +248,29 @@ def _matched(routed: DataFrame, steps: _Pass, shards: int, shard_bytes: int) ->
         .groupBy("home")
         .agg(F.expr(f"int(ceil(sum(length(data)) / {shard_bytes})) AS parts"))
     )
-    own = "array(int(pmod(xxhash64(start, version, doc_id), parts)))"
-    dealt = lookup(routed, sizes, "home").selectExpr(
-        *routed.columns, f"explode(if(at_home, sequence(0, parts - 1), {own})) AS part"
+    sized = lookup(routed, sizes, "home")
+    own = "int(pmod(xxhash64(start, version, doc_id), parts)) AS part"
+    once = sized.where("NOT at_home OR parts = 1").selectExpr(*routed.columns, own)
+    # Copies are made in two steps with a shuffle between, so that no one task writes them all.
+    copied = (
+        sized.where("at_home AND parts > 1")
+        .selectExpr("*", "int(sqrt(parts)) AS stride")
+        .selectExpr("*", "explode(sequence(0, stride - 1)) AS first")
+        .repartition(_tasks(routed, shards), "doc_id", "start", "first")
+        .selectExpr(*routed.columns, "explode(sequence(first, parts - 1, stride)) AS part")
     )
-    tasks = _spread(dealt, shards, "home", "part")
+    tasks = _spread(once.union(copied), shards, "home", "part")
     return tasks.applyInArrow(lambda rows: steps.match(rows), _MATCHED)
 
 
 def _spread(rows: DataFrame, shards: int, *keys: str) -> GroupedData:
-    """Group by ``keys``. Spark would size the tasks by bytes, which say little of the work here."""
+    return rows.repartition(_tasks(rows, shards), *keys).groupBy(*keys)
+
+
+def _tasks(rows: DataFrame, shards: int) -> int:
+    """Spark would size the tasks by their bytes, which say little of the work here."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(math.ceil(shards / _SHARDS_PER_TASK), cores), *keys).groupBy(*keys)
+    return max(math.ceil(shards / _SHARDS_PER_TASK), cores)
 
 
 def _merged(marks: DataFrame) -> DataFrame:
