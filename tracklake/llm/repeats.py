@@ -224,7 +224,7 @@ def _long_matches(passages: DataFrame, width: int, shard_bytes: int, scratch: Sc
         shards = max(shards, passages.sparkSession.sparkContext.defaultParallelism)
         steps = _Pass(width, whole_windows, math.ceil(shards / _SHARDS_PER_BUCKET))
         routed = scratch.save(_routed(passages, steps, shards))
-        matched = scratch.save(_matched(routed, steps, shards, shard_bytes))
+        matched = scratch.save(_matched(routed, steps, shards, shard_bytes, scratch))
         marks = marks.union(matched.where("end IS NOT NULL"))
         passages, whole_windows = matched.where("end IS NULL").select(*passages.columns), True
     return marks
@@ -241,9 +241,11 @@ def _routed(passages: DataFrame, steps: _Pass, shards: int) -> DataFrame:
     return answered.applyInArrow(lambda rows, answers: steps.route(rows, answers), _ROUTED)
 
 
-def _matched(routed: DataFrame, steps: _Pass, shards: int, shard_bytes: int) -> DataFrame:
+def _matched(
+    routed: DataFrame, steps: _Pass, shards: int, shard_bytes: int, scratch: Scratch
+) -> DataFrame:
     """A home with many visitors is indexed in several tasks, which each stream a part of them."""
-    sizes = (
+    sizes = scratch.save(
         routed.where("NOT at_home")
         .groupBy("home")
         .agg(F.expr(f"int(ceil(sum(length(data)) / {shard_bytes})) AS parts"))
