@@ -9,8 +9,15 @@ from tracklake.llm.quality import describe_lines
 from tracklake.llm.toxicity import hashed_terms
 
 TEXTS = [f"{prose(1, lines=5)}\n\n{'12 ' * 30}é\n" * 2, "1 \n" * 20]
+
+
+def _lines(text):
+    shapes, lengths, offsets = zip(*(vars(piece).values() for piece in describe_lines(text)))
+    return np.concatenate(shapes), np.concatenate(lengths), sum(offsets)
+
+
 FEATURES = {
-    "lines": lambda text: vars(describe_lines(text)).values(),
+    "lines": _lines,
     "terms": hashed_terms,
     "profile": lambda text: [text_profiles(text, 256)],
 }

@@ -17,6 +17,8 @@ from tracklake.llm.columns import spare_name
 
 MEGABYTE = 1 << 20
 
+_PIECE_CHARACTERS = 1_000_000
+
 
 def clean_text() -> Column:
     """The ``text`` column with null as empty, and U+FFFD in place of bytes that are not UTF-8."""
@@ -62,16 +64,17 @@ def text_slices(texts: pa.Array, slice_bytes: int, slice_rows: int) -> Iterator[
     return ragged.slices(sizes, slice_bytes)
 
 
-def in_pieces(texts: pa.Array, separator: str, characters: int = 1_000_000) -> Iterator[pa.Array]:
+def in_pieces(texts: pa.Array, separator: str, characters: int = MEGABYTE) -> Iterator[pa.Array]:
     """A slice as it is, unless it is one very long text: that comes piece by piece.
 
-    The text is parted at occurrences of ``separator``, which belong to neither piece.
+    The text is parted at occurrences of ``separator``, which belong to neither piece. A caller with
+    costly measures may ask for pieces of fewer ``characters``.
     """
     if len(texts) > 1:
         yield texts
         return
     text, start = texts[0].as_py(), 0
-    while (cut := text.find(separator, start + characters)) >= 0:
+    while (cut := text.find(separator, start + min(characters, _PIECE_CHARACTERS))) >= 0:
         yield pa.array([text[start:cut]])
         start = cut + len(separator)
     yield pa.array([text[start:]])
