@@ -1,11 +1,13 @@
 """Charts and user-defined playlists on hand-worked cases."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, at, frame, run_sql, table_rows, write_tables
 from tracklake.failures import SPARK_ERRORS
 from tracklake.model import Tables
 from tracklake.operators import charts
+from tracklake.plans import user_playlists
 from tracklake.plans.user_playlists import VIEW_SECONDS_SETTING, register_playlists
 from tracklake.queries.charts import monthly_chart
 from tracklake.queries.export_sql import for_every_library_sql, m3u_sql
@@ -14,6 +16,35 @@ from tracklake.queries.playlists import define_playlist_views
 from tracklake.sources.tables import read_tables
 from tracklake.sources.views import define_playlist, read_playlist
 
+BY_TEMPO = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
+
+# A hostile definition, made up for the test. No JVM can hold its text.
+GREEDY = f"{BY_TEMPO} WHERE track_name = repeat('x', {2**31 - 1})"
+
+# How Spark words the failures of a cluster; the details are made up for the tests.
+LOST = "Job aborted due to stage failure: ExecutorLostFailure (executor 3 exited)"
+UNFETCHED = "Job aborted due to stage failure: org.apache.spark.shuffle.FetchFailedException"
+
+
+@pytest.fixture
+def register_failing(spark, messy_dir, monkeypatch):
+    """Register sound views whose first runs fail with the given messages, and give each status."""
+    register = user_playlists._register
+
+    def statuses(**messages):
+        def failing(tables, name, sql_text):
+            if messages[name]:
+                error = spark._jvm.org.apache.spark.SparkException(messages[name].pop(0))
+                raise Py4JJavaError(name, error)
+            return register(tables, name, sql_text)
+
+        monkeypatch.setattr(user_playlists, "_register", failing)
+        definitions = frame(spark, "view_definitions", [(name, BY_TEMPO) for name in messages])
+        views = user_playlists.try_definitions(read_tables(spark, messy_dir), definitions)
+        return {view.name: view.status for view in views}
+
+    return statuses
+
 
 def test_a_track_cut_by_its_album_still_uses_an_artist_slot(spark):
     # Track: artist, album, plays in December, and the verdict.
@@ -173,6 +204,29 @@ def test_a_view_that_never_ends_is_cancelled_alone(spark, configure, messy_dir):
     }
 
 
+def test_a_view_that_runs_out_of_memory_stops_no_other(spark, messy_dir):
+    definitions = frame(spark, "view_definitions", [("good", BY_TEMPO), ("greedy", GREEDY)])
+    rows = register_playlists(read_tables(spark, messy_dir), definitions).collect()
+    assert {(row.view_name, row.status) for row in rows} == {("good", "ok"), ("greedy", "invalid")}
+
+
+def test_a_view_that_ends_executors_is_told_from_those_that_it_takes_down(register_failing):
+    statuses = register_failing(greedy=[LOST, LOST], beside=[LOST], after=[UNFETCHED], spared=[])
+    assert statuses == {"greedy": "invalid", "beside": "ok", "after": "ok", "spared": "ok"}
+
+
+@pytest.mark.parametrize("messages", [[UNFETCHED], [LOST, UNFETCHED]], ids=["first", "alone"])
+def test_a_failing_shuffle_is_not_blamed_on_the_view(register_failing, messages):
+    with pytest.raises(SPARK_ERRORS, match="FetchFailed"):
+        register_failing(sound=list(messages))
+
+
+def test_no_view_is_blamed_while_an_ordinary_job_fails_too(register_failing, monkeypatch):
+    monkeypatch.setattr(user_playlists, "_scan_shuffle_and_write", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        register_failing(sound=[LOST, LOST])
+
+
 def test_an_unusable_text_leaves_the_old_view_in_place(spark, messy, messy_dir):
     good = "SELECT library_id, itunes_id, bpm AS row_number FROM track"
     for text in (good, "SELECT 1", f"{good} WHERE 1 div (length - length) = 1"):

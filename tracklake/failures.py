@@ -28,6 +28,9 @@ _INFRASTRUCTURE = (
     "org.apache.spark.shuffle.",
 )
 
+# What Spark says when it gives up a job whose tasks end their executors, or send back too much.
+_GIVEN_UP = ("ExecutorLostFailure", "spark.driver.maxResultSize")
+
 
 def is_cluster_failure(error: Exception) -> bool:
     """Whether the same query might well succeed on a healthy cluster.
@@ -51,6 +54,14 @@ def is_cluster_failure(error: Exception) -> bool:
     return False
 
 
+def is_exhaustion(error: Exception) -> bool:
+    """Whether memory may have run out, which a greedy query can cause on a healthy cluster."""
+    names = (cause.getClass().getName() for cause in _java_causes(error))
+    if any(name.endswith("OutOfMemoryError") for name in names):
+        return True
+    return any(sign in root_message(error) for sign in _GIVEN_UP)
+
+
 def root_message(error: Exception) -> str:
     """The first line of what the innermost cause says."""
     causes = _java_causes(error)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklake.failures import SPARK_ERRORS, is_cluster_failure, root_message
+from tracklake.failures import SPARK_ERRORS, is_cluster_failure, is_exhaustion, root_message
 from tracklake.model import Tables
 from tracklake.operators.documents import DEFAULT_FORMAT
 from tracklake.plans.exports import Export, export_for_libraries
 from tracklake.session import OutOfTime, in_parallel, time_limit
 from tracklake.sources.folders import unique_name
-from tracklake.sources.scratch import leaving_nothing, measured
+from tracklake.sources.scratch import Scratch, leaving_nothing, measured
 from tracklake.sources.user_sql import RefusedQuery, UserQuery
 from tracklake.sources.views import (
     NotAPlaylist,
@@ -105,10 +105,9 @@ def try_definitions(tables: Tables, definitions: DataFrame) -> list[View]:
 
     Definitions are program text that Spark has to plan, so they are fetched; no entry is.
     """
-    spark = definitions.sparkSession
     expose_tables(tables)
     texts = definitions.select("view_name", "sql_text").collect()
-    return _judge_all(spark, texts, partial(_register, tables))
+    return _judge_all(tables, texts, partial(_register, tables))
 
 
 def run_saved_views(
@@ -128,7 +127,7 @@ def run_saved_views(
         tables = Tables(lambda name: everyone[name] if name in whole else own[name])
         return measured(selection.of(as_playlist(query.over(tables))))
 
-    return _judge_all(warehouse.spark, warehouse.views.texts(set(names)).items(), entries)
+    return _judge_all(own, warehouse.views.texts(set(names)).items(), entries)
 
 
 def view_rows(spark: SparkSession, views: Sequence[View]) -> DataFrame:
@@ -160,23 +159,52 @@ def _register(tables: Tables, name: str, sql_text: str) -> DataFrame:
 
 
 def _judge_all(
-    spark: SparkSession, texts: Iterable[tuple[str, str]], run: Callable[[str, str], DataFrame]
+    tables: Tables, texts: Collection[tuple[str, str]], run: Callable[[str, str], DataFrame]
 ) -> list[View]:
-    """``run`` each name and text. Only a failure of the cluster gets past its own view."""
+    """``run`` each name and text. Only a failure of the cluster gets past its own view.
+
+    A view that exhausts memory takes down the tasks beside it, so then no error shows whose fault
+    it is. All views that failed with it are run again, one at a time. One that exhausts memory even
+    alone is to blame, provided that the cluster can still do an ordinary job on ``tables``.
+    """
+    spark = tables.track.sparkSession
     seconds = float(spark.conf.get(VIEW_SECONDS_SETTING, "0"))
 
-    def judge(name: str, sql_text: str) -> View:
+    def judge(name: str, sql_text: str) -> View | Exception:
         try:
             with time_limit(spark, seconds):
                 entries = run(name, sql_text)
+            if entries.isEmpty():
+                return View(name, sql_text, "empty")
+            return View(name, sql_text, "ok", entries)
         except (NotAPlaylist, RefusedQuery, OutOfTime, *SPARK_ERRORS) as error:
-            if is_cluster_failure(error):
-                raise
-            log.warning("playlist %r is unusable: %s", name, root_message(error))
-            status = "missing_column" if isinstance(error, NotAPlaylist) else "invalid"
-            return View(name, sql_text, status, error=root_message(error))
-        if entries.isEmpty():
-            return View(name, sql_text, "empty")
-        return View(name, sql_text, "ok", entries)
-
-    return in_parallel(spark, *(partial(judge, name, sql_text) for name, sql_text in texts))
+            return error if is_cluster_failure(error) else _unusable(name, sql_text, error)
+
+    def judge_alone(name: str, sql_text: str) -> View:
+        outcome = judge(name, sql_text)
+        if isinstance(outcome, View):
+            return outcome
+        if not is_exhaustion(outcome):
+            raise outcome
+        _scan_shuffle_and_write(tables)
+        return _unusable(name, sql_text, outcome)
+
+    outcomes = in_parallel(spark, *(partial(judge, *text) for text in texts))
+    failures = [outcome for outcome in outcomes if not isinstance(outcome, View)]
+    if failures and not any(map(is_exhaustion, failures)):
+        raise failures[0]
+    return [
+        outcome if isinstance(outcome, View) else judge_alone(*text)
+        for outcome, text in zip(outcomes, texts)
+    ]
+
+
+def _unusable(name: str, sql_text: str, error: Exception) -> View:
+    log.warning("playlist %r is unusable: %s", name, root_message(error))
+    status = "missing_column" if isinstance(error, NotAPlaylist) else "invalid"
+    return View(name, sql_text, status, error=root_message(error))
+
+
+def _scan_shuffle_and_write(tables: Tables) -> None:
+    with Scratch(tables.track.sparkSession) as scratch:
+        scratch.save(tables.track.groupBy("library_id").count())
