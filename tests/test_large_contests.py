@@ -77,6 +77,21 @@ def test_a_clash_is_withdrawn_if_another_contest_refuses_its_cause(
     assert statuses == ["imported", "key_clash"] * 2 + ["imported"] and len(passes) > 2
 
 
+@pytest.mark.parametrize("literal", [False, True])
+def test_one_long_contest_is_streamed_in_a_single_pass(spark, tmp_path, configure, passes, literal):
+    chance = random.Random(1)
+    rows = [
+        track_row(f"P{copy}", track_id=str(copy), play_count=str(chance.randrange(10**6)))
+        | {"library_id": "L", "snapshot_at": taken, "received_at": taken}
+        | {"play_date_utc": str(taken - timedelta(seconds=copy))}
+        for taken in (STAGED_AT + timedelta(hours=poll) for poll in range(300))
+        for copy in chance.sample(range(40), 20)
+    ]
+    configure({MAX_GROUP_ROWS_SETTING: 250})
+    assert set(_import_as_brute_force(spark, tmp_path, rows, literal)) == {"imported"}
+    assert len(passes) == 1 and max(passes[0]) > 10 * 250
+
+
 def test_a_song_held_very_often_sends_only_its_best_copies(spark, tmp_path, configure, passes):
     chance = random.Random(0)
     rows = [

@@ -5,7 +5,8 @@ one clash, so its whole history can be merged at once. Only the few *contested*
 library's snapshots in order. Where a count shows that their rows fit in a task, one task replays
 them, however many snapshots there are. If they do not, rows that cannot matter or that repeat the
 snapshot before are left out. A library with too many even then is split into its separate contests.
-Only if a single contest overfills a task is the library replayed by joins, snapshot by snapshot.
+A task streams a contest's snapshots, and keeps only its ids and their keys. Only if those alone
+overfill a task, so that each snapshot is worth a job, is the library replayed by joins.
 """
 
 from __future__ import annotations
@@ -150,7 +151,8 @@ def _replay(
     def split_first(events: DataFrame, *tables: DataFrame) -> DataFrame:
         events = scratch.save(with_contests(events, literal, scratch))
         claims = events.where("kind = 'claim'")
-        return by_library_size([events, *tables], claims, in_shards, in_joins, within=["contest"])
+        held = claims.select("contest", *EXTERNAL_ID, *NATURAL_KEY).distinct()
+        return by_library_size([events, *tables], held, in_shards, in_joins, within=["contest"])
 
     def folded_first(events: DataFrame, *tables: DataFrame) -> DataFrame:
         folded = scratch.save(fold_unchanged(scratch.save(without_hopeless_ids(events))))
