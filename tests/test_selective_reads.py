@@ -10,6 +10,7 @@ from tests.warehouses import open_warehouse
 from tracklake.operators.importing.merge import unrecorded_plays
 from tracklake.plans.compaction import compact
 from tracklake.plans.drills import stop_between_writes
+from tracklake.plans.exports import exported_playlists
 from tracklake.plans.refresh import PlaylistList, refresh_playlists
 from tracklake.sources import warehouse as warehouse_module
 from tracklake.sources.scratch import Scratch
@@ -52,6 +53,21 @@ def _libraries(spark, *names):
     return frame(spark, "library_id string", zip(names))
 
 
+def _plays(spark, libraries, each=300):
+    return spark.range(each * libraries).selectExpr(
+        "id AS play_id",
+        f"string(id % {libraries}) AS library_id",
+        "id AS track_id",
+        "timestamp_ntz'2019-03-01' AS played_at",
+    )
+
+
+def _plays_read(collected):
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [n for n in map(leaves.apply, range(leaves.size())) if "play" in n.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def test_a_view_needs_other_libraries_only_where_it_compares_them(spark, data_dir):
     tables = read_tables(spark, data_dir)
     assert {text: UserQuery(text, tables).tables_across_libraries() for text in VIEWS} == VIEWS
@@ -110,25 +126,32 @@ def test_a_refresh_of_some_libraries_gives_them_what_a_full_one_does(
 def test_the_plays_read_for_a_library_do_not_grow_with_the_others(spark, tmp_path, configure):
     def rows_read(libraries):
         warehouse = open_warehouse(spark, tmp_path / str(libraries))
-        plays = spark.range(300 * libraries).selectExpr(
-            "id AS play_id",
-            f"string(id % {libraries}) AS library_id",
-            "id AS track_id",
-            "timestamp_ntz'2019-03-01' AS played_at",
-        )
+        plays = _plays(spark, libraries)
         warehouse.load({"play": plays})
         own = warehouse.tables(warehouse.select(_libraries(spark, "17"))).play
         seen = plays.where("play_id IN (17, 18)").withColumn("library_id", F.lit("17"))
         new = unrecorded_plays(spark.createDataFrame(seen.toArrow(), seen.schema), own)
         assert [play.track_id for play in new.collect()] == [18]
-        leaves = new._jdf.queryExecution().executedPlan().collectLeaves()
-        scans = [n for n in map(leaves.apply, range(leaves.size())) if "play" in n.nodeName()]
-        return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+        return _plays_read(new)
 
     configure({"spark.sql.adaptive.enabled": "false"})
     assert all(300 <= rows_read(libraries) <= 2_000 for libraries in (40, 4_000))
 
 
+def test_scattered_libraries_read_only_their_own_pages(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    warehouse = open_warehouse(spark, tmp_path)
+    warehouse.load({"play": _plays(spark, 10_000)})
+    read = {}
+    for count in (20, 250):
+        names = map(str, range(0, 10_000, 10_000 // count))
+        own = warehouse.tables(warehouse.select(_libraries(spark, *names))).play
+        total = own.agg(F.count("track_id"))
+        assert total.collect() == [(300 * count,)]
+        read[count] = _plays_read(total)
+    assert all(rows <= 2_000 * count for count, rows in read.items()), read
+
+
 def test_compaction_gathers_only_crowded_partitions_and_changes_no_row(spark, tmp_path):
     warehouse = open_warehouse(spark, tmp_path)
     assert compact(warehouse) == {}
@@ -143,3 +166,34 @@ def test_compaction_gathers_only_crowded_partitions_and_changes_no_row(spark, tm
     assert_same_rows(warehouse.read("play").collect(), before)
     assert len(list(tmp_path.glob("*/play/*=201903/*.parquet"))) == 1
     assert set(tmp_path.glob("*/play/*=201902/*")) == february
+
+
+def test_compaction_leaves_large_files_alone_even_if_it_is_stopped(spark, tmp_path):
+    warehouse, small_bytes = open_warehouse(spark, tmp_path), 10_000
+    warehouse.load({"play": _plays(spark, 100)})
+    large = set(tmp_path.glob("*/play/*/*.parquet"))
+    assert min(path.stat().st_size for path in large) > small_bytes
+    for number in range(1, 4):
+        play = frame(spark, "play", [(-number, "17", 1, at("2019-03-02"))])
+        warehouse.commit(str(number), Write("play", play))
+    before = warehouse.read("play").collect()
+
+    stop_between_writes(warehouse, lambda stopping: compact(stopping, 2, small_bytes), written=())
+    warehouse.finish_interrupted()
+    files = set(tmp_path.glob("*/play/*/*.parquet"))
+    assert large < files and len(files) == len(large) + 1
+    assert_same_rows(warehouse.read("play").collect(), before)
+
+
+def test_exports_are_read_back_by_their_manifests(spark, tmp_path, warehouse, written_plans):
+    out, libraries = tmp_path / "out", _libraries(spark, "lib3", "Zoë's 100%+")
+    wanted = PlaylistList(None, {"A/B": "0", "Lost": "0", "Unsaved": "none"})
+    export = refresh_playlists(warehouse, str(out), wanted, libraries, Scratch(spark))
+    for path in out.glob("*/Lost.m3u8"):
+        path.unlink()
+    columns = ["library_id", "playlist_name", "document"]
+    held = Scratch(spark).save(exported_playlists(spark, str(out))).select(*columns)
+    assert "list_files" not in written_plans[-1] and held.count() == 6
+    expected = export.documents().where("playlist_name = 'A/B'").select(*columns).dropna().collect()
+    assert expected
+    assert_same_rows(held.dropna().collect(), expected)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from tracklake.sources.warehouse import Warehouse
 
@@ -16,10 +16,10 @@ class _StoppingWarehouse(Warehouse):
         self._written = written
         super().__init__(warehouse.spark, warehouse.schema, warehouse.location)
 
-    def publish(self, name: str, commit: str, partitions: Collection[int]) -> None:
+    def publish(self, name: str, commit: str, partitions: Sequence[int], below: int | None) -> None:
         if name not in self._written:
             raise _Stopped(name)
-        super().publish(name, commit, partitions)
+        super().publish(name, commit, partitions, below)
 
 
 def stop_between_writes(

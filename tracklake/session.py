@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Of a longer list of libraries, Parquet compares its pages only with the lowest and highest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # The play feeds keep a state row per play, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -56,9 +56,15 @@ class Folder:
         if not self._files.rename(*paths):
             raise OSError(f"could not create {target.uri}/{new_name}")
 
-    def move_parts(self, target: str, prefix: str = "", sparing: str | tuple[()] = ()) -> None:
-        """Move the Parquet files that do not start with ``sparing``, and ``prefix`` their names."""
+    def move_parts(
+        self, target: str, prefix: str = "", sparing: str | tuple[()] = (), below: int | None = None
+    ) -> None:
+        """Move the Parquet files that do not start with ``sparing``, and ``prefix`` their names.
+
+        Given ``below``, only files of fewer bytes are moved.
+        """
         parts = [n for n in self if n.endswith(".parquet") and not n.startswith(sparing)]
+        parts = [name for name in parts if below is None or self.size_in_bytes(name) < below]
         if parts:
             folder = Folder(self._spark, target)
             folder.create()

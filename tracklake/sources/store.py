@@ -60,14 +60,15 @@ class Write:
     Stored rows that match a row of ``replacing`` in all its columns are dropped. Those columns must
     include ``library_id``, and the table must be partitioned ``BY_LIBRARY``. A caller that knows
     all the ``buckets`` that the write touches saves some jobs by naming them. The rows may instead
-    take the place of some ``whole_partitions``.
+    take the place of the files of some ``partitions`` that are ``below`` a size in bytes.
     """
 
     table: str
     rows: DataFrame
     replacing: DataFrame | None = None
     buckets: list[int] | None = None
-    whole_partitions: Sequence[int] = ()
+    partitions: Sequence[int] = ()
+    below: int | None = None
 
 
 AddWrites = Callable[..., None]
@@ -159,10 +160,12 @@ class TableStore:
             raise RuntimeError(f"schema {self.schema} has a commit that must be finished first")
         pending = OwnFolder(self.spark, self._pending.uri, "commit")
         replaced: dict[str, list[int]] = {}
+        sizes: dict[str, int | None] = {}
 
         def add(*writes: Write) -> None:
             buckets = in_parallel(self.spark, *(partial(self._save, w, pending) for w in writes))
-            replaced.update(zip((write.table for write in writes), buckets))
+            for write, partitions in zip(writes, buckets):
+                replaced[write.table], sizes[write.table] = partitions, write.below
 
         try:
             yield add
@@ -171,7 +174,7 @@ class TableStore:
         except BaseException:
             pending.remove()
             raise
-        note = {"label": label, "folder": pending.name, "buckets": replaced, "last": last}
+        note = dict(label=label, folder=pending.name, buckets=replaced, below=sizes, last=last)
         pending.create_text(_NOTE, json.dumps(note))
         self._apply(note)
         pending.remove()
@@ -187,7 +190,7 @@ class TableStore:
             self._apply(note)
         return [note["label"] for note in notes]
 
-    def publish(self, name: str, commit: str, partitions: Collection[int]) -> None:
+    def publish(self, name: str, commit: str, partitions: Sequence[int], below: int | None) -> None:
         """Move the files that ``commit`` saved into the table, in place of those in ``partitions``.
 
         They take the commit's name, by which a second attempt tells them from the old ones.
@@ -202,7 +205,8 @@ class TableStore:
         def swap(partition: str) -> None:
             if partition in replaced:
                 kept = f"{self.location}/_replaced/{commit}/{name}/{partition}"
-                Folder(self.spark, f"{live}/{partition}").move_parts(kept, sparing=commit)
+                old = Folder(self.spark, f"{live}/{partition}")
+                old.move_parts(kept, sparing=commit, below=below)
             Folder(self.spark, f"{saved}/{partition}").move_parts(f"{live}/{partition}", commit)
 
         in_parallel(self.spark, *(partial(swap, partition) for partition in filled | replaced))
@@ -226,7 +230,7 @@ class TableStore:
     def _save(self, write: Write, pending: Folder) -> list[int]:
         """Save the files that the write brings, and return the partitions that they replace."""
         name, partition = write.table, self.specs[write.table].partition
-        rows, replaced = self._shaped(name, write.rows), list(write.whole_partitions)
+        rows, replaced = self._shaped(name, write.rows), list(write.partitions)
         if self.is_new:
             rows = self._merged(write, self.read(name))
         elif write.replacing is not None:
@@ -241,8 +245,9 @@ class TableStore:
         return replaced
 
     def _apply(self, note: dict) -> None:
+        sizes = note.get("below", {})
         jobs = {
-            name: partial(self.publish, name, note["folder"], buckets or ())
+            name: partial(self.publish, name, note["folder"], buckets or (), sizes.get(name))
             for name, buckets in note["buckets"].items()
         }
         for group in (jobs.keys() - {note["last"]}, jobs.keys() & {note["last"]}):
