@@ -7,9 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracklake.plans.compaction import DEFAULT_MAX_SMALL_FILES, compact
 from tracklake.sources.scratch import Scratch
 from tracklake.sources.store import TableStore, Write
 
+# After so many batches a stream gathers its small files. With 0 it never does.
+COMPACT_EVERY_SETTING = "spark.tracklake.compactEvery"
+
 
 def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"2 hours"``; without one, catch up and then end."""
@@ -26,12 +30,16 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and a commit label, which is the same if the batch is redone.
 
-    The checkpoint lies inside the store, so that batch numbers and commits stay together.
+    The checkpoint lies inside the store, so that batch numbers and commits stay together. A stream
+    is its store's only writer, so it has to compact it too, or each batch would open more files.
     """
+    every = int(store.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_MAX_SMALL_FILES)))
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         store.finish_interrupted()
         handle(batch, f"{name}_{number:010d}")
+        if every and (number + 1) % every == 0:
+            compact(store, max_small_files=every)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     return start(writer, f"{store.location}/_checkpoints/{name}", interval)
