@@ -129,6 +129,17 @@ def test_a_split_character_goes_with_its_span(spark):
     assert [row.text for row in cut] == [f"{shared}é", "Kept: , and so on", None]
 
 
+def test_only_split_characters_go_and_never_a_replacement_character(spark):
+    # A character, one that ends in the same bytes, and one that starts with the same.
+    characters, texts, expected = ["éĩè", "€ガ₭", "🎶\U0002f3b6🎵"], [], []
+    for original, before, after in characters:
+        shared = prose(original, 20)
+        texts += [f"{original}{shared}{original}", f"\ufffd{before}{shared}{after}\ufffd"]
+        expected += [texts[-2], "\ufffd\ufffd"]
+    cut = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in cut] == expected
+
+
 def test_odd_rows(spark):
     added = ["spans", "n_removed", "kept_bytes", "source_id"]
     rows = results_on_odd_rows(spark, find_repeats, added)

@@ -23,8 +23,6 @@ _LINE_HASH = ["hash_high", "hash_low"]
 # An estimate decides only if it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
 
-_FILLED_LINE = r"[^ \t\r\n][^\n]*"
-
 
 def boilerplate_lines(
     docs: DataFrame, min_sites: int, site: str = "source", sketch_bits: int = 12

@@ -43,6 +43,11 @@ _DENSER = 16
 # An anchor with this many holders may hide a window that only the later ones share.
 _CROWD = 3
 
+# In UTF-8: the rest of a character at the start of some bytes, or its beginning at their end.
+_SPLIT_CHARACTER = (
+    r"\A[\x80-\xBF]+|([\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+)
+
 _HELD = "bucket int, shard int, keys array<int>, docs array<bigint>, holders array<tinyint>"
 _HOMES = "shard int, keys array<long>, docs array<long>, homes array<int>, crowded array<boolean>"
 _ROUTED = f"{PASSAGE}, home int, at_home boolean, crowded boolean"
@@ -81,7 +86,7 @@ def remove_repeats(
     """
     row = F.struct("*").withField("text", F.lit(""))
     marked = _with_spans(docs.select(row.alias("row"), "doc_id", "text"), min_bytes, shard_bytes)
-    parts = F.transform(_kept_parts(), lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    parts = F.transform(_kept_parts(), _whole_characters)
     text = F.when(F.size("spans") > 0, F.array_join(parts, "")).otherwise(F.col("text"))
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -302,6 +307,13 @@ def _kept_parts() -> Column:
     return F.transform(F.array(clean_text().cast("binary")), parts)[0]
 
 
+def _whole_characters(part: Column) -> Column:
+    """Latin-1 has a character for each byte, and so lets a pattern match bytes."""
+    single_bytes = F.decode(part.cast("binary"), "ISO-8859-1")
+    trimmed = F.regexp_replace(single_bytes, _SPLIT_CHARACTER, "")
+    return F.encode(trimmed, "ISO-8859-1").cast("string")
+
+
 def _dealt(name: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each distinct address, with the values of ``columns`` that go there as lists."""
     order = np.argsort(addresses, kind="stable")
