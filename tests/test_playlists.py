@@ -137,6 +137,7 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
     into_folder = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet"
     in_a_cte = f"WITH t AS (FROM parquet.`{messy_dir}/play.parquet`) FROM t"
     xsd = "map('mode', 'FAILFAST', 'rowValidation' || 'XSDPath', '/nowhere.xsd')"
+    doctype = """'<!DOCTYPE a SYSTEM "file:///nowhere.dtd"><a>' || bpm || '</a>'"""
     # Hostile and broken definitions, made up for the test.
     views = {
         "track": (f"{good} WHERE false", "empty"),
@@ -159,6 +160,8 @@ def test_a_bad_view_is_reported_and_harms_no_other(spark, tmp_path, messy_dir):
         "bad_charset": (f"{good} WHERE encode(track_name, track_name) IS NULL", "invalid"),
         "not_parquet": (good.replace("track", f"parquet.`{__file__}`"), "invalid"),
         "schema_file": (f"{good} WHERE from_xml(track_name, 'a int', {xsd}) IS NULL", "invalid"),
+        "fetched_doctype": (f"{good} WHERE xpath_int({doctype}, 'a') > 0", "invalid"),
+        "ignored_doctype": (f"{good} WHERE from_xml({doctype}, 'b int').b IS NULL", "ok"),
         "too_deep": (good.replace("bpm", "(" * 20_000 + "1" + ")" * 20_000), "invalid"),
         "many_rows": (good.replace("bpm", "(SELECT bpm FROM track)"), "invalid"),
         "other_files": (good.replace("track", f"parquet.`{messy_dir}/track.parquet`"), "invalid"),

@@ -28,6 +28,9 @@ _LOCKED_DOWN = {
 # The option by which the XML functions open a file.
 _FILE_OPTION = "(rowvalidationxsdpath,"
 
+# The plan nodes of the xpath functions, whose parser fetches any file or URL that a DOCTYPE names.
+_XPATH = "XPath"
+
 # The plan nodes that give rows without reading anything, and those that run foreign code.
 _STAND_IN = "LogicalRDD"
 _SELF_CONTAINED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
@@ -98,6 +101,8 @@ class UserQuery:
         for package, node, children in _PLAN_NODE.findall(plan.toJSON()):
             if node in _FOREIGN_CODE:
                 raise RefusedQuery("a playlist may not call Java methods or scripts")
+            if node.startswith(_XPATH):
+                raise RefusedQuery("a playlist may not call xpath functions, which can open files")
             is_source = children == "0" and "expressions" not in package
             if is_source and node not in {_STAND_IN, *_SELF_CONTAINED}:
                 raise RefusedQuery(f"a playlist may read only {', '.join(NORMALISED_TABLES)}")
