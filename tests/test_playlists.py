@@ -24,6 +24,7 @@ GREEDY = f"{BY_TEMPO} WHERE track_name = repeat('x', {2**31 - 1})"
 # How Spark words the failures of a cluster; the details are made up for the tests.
 LOST = "Job aborted due to stage failure: ExecutorLostFailure (executor 3 exited)"
 UNFETCHED = "Job aborted due to stage failure: org.apache.spark.shuffle.FetchFailedException"
+UNCLEAR = "key not found"
 
 
 @pytest.fixture
@@ -34,8 +35,10 @@ def register_failing(spark, messy_dir, monkeypatch):
     def statuses(**messages):
         def failing(tables, name, sql_text):
             if messages[name]:
-                error = spark._jvm.org.apache.spark.SparkException(messages[name].pop(0))
-                raise Py4JJavaError(name, error)
+                text, jvm = messages[name].pop(0), spark._jvm
+                if text == UNCLEAR:
+                    raise Py4JJavaError(name, jvm.java.util.NoSuchElementException(text))
+                raise Py4JJavaError(name, jvm.org.apache.spark.SparkException(text))
             return register(tables, name, sql_text)
 
         monkeypatch.setattr(user_playlists, "_register", failing)
@@ -224,6 +227,11 @@ def test_a_failing_shuffle_is_not_blamed_on_the_view(register_failing, messages)
         register_failing(sound=list(messages))
 
 
+def test_an_error_that_blames_nobody_counts_only_if_it_comes_again(register_failing):
+    statuses = register_failing(once=[UNCLEAR], again=[UNCLEAR, UNCLEAR])
+    assert statuses == {"once": "ok", "again": "invalid"}
+
+
 def test_no_view_is_blamed_while_an_ordinary_job_fails_too(register_failing, monkeypatch):
     monkeypatch.setattr(user_playlists, "_scan_shuffle_and_write", lambda _: 1 / 0)
     with pytest.raises(ZeroDivisionError):

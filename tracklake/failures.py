@@ -39,7 +39,7 @@ def is_cluster_failure(error: Exception) -> bool:
     """
     causes = _java_causes(error)
     for cause in causes:
-        if "getSqlState" in dir(cause) and (cause.getSqlState() or "").startswith(_OWN_FAULT):
+        if _blames_query(cause):
             return False
         name = cause.getClass().getName()
         if name.startswith(_INFRASTRUCTURE):
@@ -54,6 +54,11 @@ def is_cluster_failure(error: Exception) -> bool:
     return False
 
 
+def is_own_fault(error: Exception) -> bool:
+    """Whether Spark blames the statement or its data. Some errors blame neither side."""
+    return any(map(_blames_query, _java_causes(error))) and not is_cluster_failure(error)
+
+
 def is_exhaustion(error: Exception) -> bool:
     """Whether memory may have run out, which a greedy query can cause on a healthy cluster."""
     names = (cause.getClass().getName() for cause in _java_causes(error))
@@ -69,6 +74,10 @@ def root_message(error: Exception) -> str:
     return text.strip().partition("\n")[0] or type(error).__name__
 
 
+def _blames_query(cause: JavaObject) -> bool:
+    return "getSqlState" in dir(cause) and (cause.getSqlState() or "").startswith(_OWN_FAULT)
+
+
 def _java_causes(error: Exception) -> list[JavaObject]:
     cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
     causes = []

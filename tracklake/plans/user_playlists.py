@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklake.failures import SPARK_ERRORS, is_cluster_failure, is_exhaustion, root_message
+from tracklake.failures import (
+    SPARK_ERRORS,
+    is_cluster_failure,
+    is_exhaustion,
+    is_own_fault,
+    root_message,
+)
 from tracklake.model import Tables
 from tracklake.operators.documents import DEFAULT_FORMAT
 from tracklake.plans.exports import Export, export_for_libraries
@@ -165,7 +171,8 @@ def _judge_all(
 
     A view that exhausts memory takes down the tasks beside it, so then no error shows whose fault
     it is. All views that failed with it are run again, one at a time. One that exhausts memory even
-    alone is to blame, provided that the cluster can still do an ordinary job on ``tables``.
+    alone is to blame, provided that the cluster can still do an ordinary job on ``tables``. An error
+    that blames neither the view nor the cluster also counts only if it comes again.
     """
     spark = tables.track.sparkSession
     seconds = float(spark.conf.get(VIEW_SECONDS_SETTING, "0"))
@@ -178,27 +185,36 @@ def _judge_all(
                 return View(name, sql_text, "empty")
             return View(name, sql_text, "ok", entries)
         except (NotAPlaylist, RefusedQuery, OutOfTime, *SPARK_ERRORS) as error:
-            return error if is_cluster_failure(error) else _unusable(name, sql_text, error)
+            return _unusable(name, sql_text, error) if _is_conclusive(error) else error
 
-    def judge_alone(name: str, sql_text: str) -> View:
+    def judge_alone(name: str, sql_text: str, first: Exception) -> View:
+        log.warning("playlist %r is run again, alone, after: %s", name, root_message(first))
         outcome = judge(name, sql_text)
         if isinstance(outcome, View):
             return outcome
-        if not is_exhaustion(outcome):
+        if is_exhaustion(outcome):
+            _scan_shuffle_and_write(tables)
+        elif is_cluster_failure(outcome):
             raise outcome
-        _scan_shuffle_and_write(tables)
         return _unusable(name, sql_text, outcome)
 
     outcomes = in_parallel(spark, *(partial(judge, *text) for text in texts))
-    failures = [outcome for outcome in outcomes if not isinstance(outcome, View)]
+    errors = (outcome for outcome in outcomes if not isinstance(outcome, View))
+    failures = list(filter(is_cluster_failure, errors))
     if failures and not any(map(is_exhaustion, failures)):
         raise failures[0]
     return [
-        outcome if isinstance(outcome, View) else judge_alone(*text)
+        outcome if isinstance(outcome, View) else judge_alone(*text, outcome)
         for outcome, text in zip(outcomes, texts)
     ]
 
 
+def _is_conclusive(error: Exception) -> bool:
+    """Whether a second run would be sure to fail as well."""
+    cause = error.__cause__ if isinstance(error, RefusedQuery) else error
+    return not isinstance(cause, SPARK_ERRORS) or is_own_fault(cause)
+
+
 def _unusable(name: str, sql_text: str, error: Exception) -> View:
     log.warning("playlist %r is unusable: %s", name, root_message(error))
     status = "missing_column" if isinstance(error, NotAPlaylist) else "invalid"
