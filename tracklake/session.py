@@ -56,7 +56,9 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     All of them have ended by the time this returns or raises.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        inheriting = map(inheritable_thread_target(spark), jobs)
+        # Each call copies the local properties once. Spark keeps the running query's id there, so
+        # jobs that shared a copy would clear each other's.
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
         running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
 
