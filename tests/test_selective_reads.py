@@ -17,6 +17,7 @@ from tracklake.sources.scratch import Scratch
 from tracklake.sources.store import Write
 from tracklake.sources.tables import read_tables
 from tracklake.sources.user_sql import UserQuery
+from tracklake.sources.warehouse import Selection
 
 ENTRY = "SELECT library_id, itunes_id, bpm AS row_number FROM track t"
 RANKED = "SELECT library_id, itunes_id, rank() OVER ({} ORDER BY track_id) row_number FROM track"
@@ -143,7 +144,8 @@ def test_scattered_libraries_read_only_their_own_pages(spark, tmp_path, configur
     warehouse = open_warehouse(spark, tmp_path)
     warehouse.load({"play": _plays(spark, 10_000)})
     read = {}
-    for count in (20, 250):
+    for list_length, count in [(256, 20), (256, 250), (256, 625), (10, 80)]:
+        configure({"spark.sql.parquet.pushdown.inFilterThreshold": list_length})
         names = map(str, range(0, 10_000, 10_000 // count))
         own = warehouse.tables(warehouse.select(_libraries(spark, *names))).play
         total = own.agg(F.count("track_id"))
@@ -152,6 +154,18 @@ def test_scattered_libraries_read_only_their_own_pages(spark, tmp_path, configur
     assert all(rows <= 2_000 * count for count, rows in read.items()), read
 
 
+@pytest.mark.parametrize("list_length", [0, 1, 2, 256])
+def test_a_selection_gives_the_same_rows_however_its_names_are_listed(
+    spark, configure, list_length
+):
+    configure({"spark.sql.parquet.pushdown.inFilterThreshold": list_length})
+    names = ["", "Zoë's 100%+", "${env:HOME}", "a\\", *"bcdefgh"]
+    rows = _libraries(spark, *names, "other", None)
+    for chosen in ([], names[:5], names):
+        selection = Selection(_libraries(spark, *chosen), [0], chosen)
+        assert sorted(row.library_id for row in selection.of(rows).collect()) == sorted(chosen)
+
+
 def test_compaction_gathers_only_crowded_partitions_and_changes_no_row(spark, tmp_path):
     warehouse = open_warehouse(spark, tmp_path)
     assert compact(warehouse) == {}

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 from threading import Lock
 
 from py4j.protocol import Py4JJavaError
@@ -41,6 +42,11 @@ DATA_TABLES = (*NORMALISED_TABLES, "staged_tracks")
 # Of more libraries than this, the names are not fetched to be put into a filter.
 MAX_NAMED_LIBRARIES = 2_000
 
+# Of a list longer than this setting, Parquet compares its pages only with the lowest and highest
+# name. So a filter has several lists, but few, as Spark generates code for each.
+_LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_MAX_LISTS = 8
+
 _RUN_SNAPSHOT = "run_id string, library_id string, snapshot_at timestamp_ntz, file_id bigint"
 _ISSUE = "track_key string, persistent_id string, rule string"
 
@@ -68,8 +74,10 @@ class Selection:
         """Their part of ``rows``. As a filter, names reach the scan and let it skip the others."""
         if self.names is None:
             return lookup(rows, self.libraries.select("library_id"), "library_id", "left_semi")
-        listed = ", ".join(f"string(X'{name.encode().hex()}')" for name in self.names)
-        return rows.where(f"library_id IN ({listed or 'NULL'})")
+        length = int(rows.sparkSession.conf.get(_LIST_LENGTH_SETTING))
+        is_split = length < len(self.names) <= length * _MAX_LISTS
+        lists = batched(self.names, length) if is_split else [self.names]
+        return rows.where(" OR ".join(map(_is_listed, lists)))
 
 
 class Warehouse(TableStore):
@@ -188,3 +196,8 @@ class Warehouse(TableStore):
             self._left_by_first_commit[free.column] = free
         else:
             self._folder.write_text(f"_free_ids/{free.column}.json", json.dumps(free))
+
+
+def _is_listed(names: Iterable[str]) -> str:
+    listed = ", ".join(f"string(X'{name.encode().hex()}')" for name in names)
+    return f"library_id IN ({listed or 'NULL'})"
