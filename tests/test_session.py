@@ -1,8 +1,30 @@
+import json
+import os
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
 from threading import Barrier
 
 from tracklake.session import in_parallel
 
+# Each task of the greedy view asks for 1.5 GB at once, of a heap of 1 GB.
+GREEDY_JOB = """
+import json, sys
+from tracklake.plans.user_playlists import try_definitions
+from tracklake.session import build_session
+from tracklake.sources.tables import read_tables
+
+data_dir, shared = sys.argv[1:]
+spark = build_session({"spark.driver.memory": "1g", "spark.checkpoint.dir": shared})
+view = "SELECT library_id, itunes_id, {} AS row_number FROM track".format
+huge = "length(repeat(repeat('x', 15), int(100000000 + length % 2)))"
+texts = [("greedy", view(huge)), ("good", view("bpm"))]
+definitions = spark.createDataFrame(texts, "view_name string, sql_text string")
+views = try_definitions(read_tables(spark, data_dir), definitions)
+print(json.dumps({view.name: [view.status, view.error] for view in views}))
+"""
+
 
 def test_parallel_jobs_inherit_local_properties_but_do_not_share_them(spark):
     context, all_have_set = spark.sparkContext, Barrier(3, timeout=60)
@@ -18,3 +40,17 @@ def test_parallel_jobs_inherit_local_properties_but_do_not_share_them(spark):
     finally:
         context.setLocalProperty("test.inherited", None)
     assert seen == [("parent", name) for name in "abc"]
+
+
+def test_a_local_session_outlives_a_view_whose_tasks_exhaust_the_heap(tmp_path, data_dir):
+    job = subprocess.run(
+        [sys.executable, "-c", GREEDY_JOB, data_dir, tmp_path / "shared"],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": str(Path(__file__).resolve().parents[1])},
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert job.returncode == 0, job.stderr[-2000:]
+    outcomes = json.loads(job.stdout.splitlines()[-1])
+    assert outcomes == {"greedy": ["invalid", "Java heap space"], "good": ["ok", None]}

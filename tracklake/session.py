@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,16 +28,22 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# Spark ends an executor whose task runs out of memory. In a local session that is the whole job,
+# so there only the task fails, and one greedy playlist view cannot stop the others.
+LOCAL_SETTINGS = {"spark.executor.killOnFatalError.depth": "0"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, and ``settings`` on top of them."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    if _is_local_master(_master_for(chosen)):
+        chosen = LOCAL_SETTINGS | chosen
     return SparkSession.builder.appName("tracklake").config(map=chosen).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in one process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -93,3 +99,13 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     finally:
         ended.set()
         context.removeJobTag(tag)
+
+
+def _master_for(settings: Mapping[str, str]) -> str:
+    """Only the JVM knows a master from ``spark-submit`` or Spark's defaults, so this starts it."""
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    return settings.get("spark.master") or SparkConf().get("spark.master", "local")
+
+
+def _is_local_master(master: str) -> bool:
+    return master.split("[")[0] == "local"
