@@ -181,3 +181,15 @@ def test_literal_compilation_takes_any_text_for_true(spark, messy, messy_dir):
         ("false", "true"),
         ("true", "true"),
     }
+
+
+def test_a_write_that_fails_leaves_the_old_file_and_no_draft(tmp_path):
+    def cut_off():
+        yield b"half of the new text"
+        raise ConnectionError
+
+    (tmp_path / "Mix.m3u8").write_text("old")
+    store, folder = files.open_store(f"file:{tmp_path}")
+    with pytest.raises(ConnectionError):
+        files._write_file(store, folder, "Mix.m3u8", cut_off(), only_changed=False)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"Mix.m3u8": "old"}

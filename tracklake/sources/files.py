@@ -14,6 +14,7 @@ import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import batched, chain, groupby, pairwise
 from urllib.parse import quote, unquote, urlsplit
 
@@ -265,10 +266,15 @@ def _write_file(
         if (chunks := _unless_held(files, path, chunks)) is None:
             return False
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as stream:
-        for chunk in chunks:
-            stream.write(chunk)
-    files.move(draft, path)
+    try:
+        with files.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        files.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
     return True
 
 
