@@ -71,6 +71,33 @@ def test_shapley_values_need_no_list_of_the_orders(spark):
         audit.steps()
 
 
+def test_chosen_orders_of_many_filters_are_listed(spark):
+    audit = audit_filters(spark.range(10), {str(limit): F.col("id") > limit for limit in range(9)})
+    steps = audit.steps("", ["736", "0", "736"]).select("filter_order", "step", "kept", "removed")
+    expected = [("736", 1, 8, 2), ("736", 2, 4, 4), ("736", 3, 4, 0), ("0", 1, 1, 9)]
+    assert_same_rows(steps.collect(), expected)
+    for order in ("77", "7x", ""):
+        with pytest.raises(ValueError, match="at most once"):
+            audit.steps(orders=[order])
+
+
+def test_the_cheapest_order_equals_trying_every_order(spark):
+    divisors = {"e": 2, "d": 3, "c": 4, "b": 6, "a": 7}
+    failures = {name: F.col("id") % divisor == 0 for name, divisor in divisors.items()}
+    audit = audit_filters(spark.range(200), failures, F.col("id") % 5)
+
+    def work(order, costs):
+        left, total = range(200), 0
+        for name in order:
+            left, total = [n for n in left if n % divisors[name]], total + costs[name] * len(left)
+        return total, order
+
+    for prices in ([1, 1, 1, 1, 1], [9, 5, 2, 1, 3], [0, 0, 0, 0, 0]):
+        costs = dict(zip(divisors, prices))
+        assert audit.cheapest_order(costs) == min(work(o, costs) for o in permutations(divisors))
+    assert audit_filters(spark.range(0), failures).cheapest_order(divisors) == (0, tuple("abcde"))
+
+
 def test_odd_rows(spark):
     rows = text_measures(odd_documents(spark)).collect()
     assert all(row[name] == "mine" for row in rows for name in set(CLASHING_NAMES) - {"n_words"})

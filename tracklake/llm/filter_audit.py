@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import permutations
+from math import factorial
 from operator import add
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tracklake.sources.scratch import measured
 
 # These bound the lattice and the table of orders, which go to every task.
 MAX_FILTERS = 10
-MAX_ORDERED_FILTERS = 7
+MAX_LISTED_ORDERS = factorial(7)
 
 
 @dataclass(frozen=True)
@@ -52,28 +53,56 @@ class FilterAudit:
             F.expr(f"{total} AS shapley"), F.expr(f"{total} / sum(orders) AS share")
         )
 
-    def steps(self, separator: str = " > ") -> DataFrame:
-        """Each ``step`` of every ``filter_order``, with the counts of its edge and ``shapley``."""
-        if len(self.filters) > MAX_ORDERED_FILTERS:
-            raise ValueError(f"the orders of over {MAX_ORDERED_FILTERS} filters cannot be listed")
+    def steps(self, separator: str = " > ", orders: Sequence[Sequence[str]] = ()) -> DataFrame:
+        """Each ``step`` of each ``filter_order``, with the counts of its edge and ``shapley``.
+
+        All orders are listed, unless some ``orders`` are given. Those may leave filters out.
+        """
+        if (len(orders) or factorial(len(self.filters))) > MAX_LISTED_ORDERS:
+            raise ValueError(f"over {MAX_LISTED_ORDERS} orders cannot be listed; name fewer")
+        bits = self._bits()
+        if not all(0 < len(order) == len(bits.keys() & order) for order in orders):
+            raise ValueError(f"an order names some of {self.filters}, each at most once")
         walks = [
             {
-                "filter_order": separator.join(self.filters[number] for number in order),
+                "filter_order": separator.join(order),
                 "step": done + 1,
-                "state": sum(1 << number for number in order[:done]),
-                "filter": self.filters[order[done]],
+                "state": sum(bits[earlier] for earlier in order[:done]),
+                "filter": name,
             }
-            for order in permutations(range(len(self.filters)))
-            for done in range(len(order))
+            for order in dict.fromkeys(map(tuple, orders or permutations(self.filters)))
+            for done, name in enumerate(order)
         ]
-        orders = self.edges.sparkSession.createDataFrame(pa.Table.from_pylist(walks))
+        listed = self.edges.sparkSession.createDataFrame(pa.Table.from_pylist(walks))
         counts = ("kept", "removed", "redundant", "unique_fails", *self.losses, "shapley")
         return (
             self.edges.join(self.shapley(), ["part", "filter"])
-            .join(F.broadcast(orders), ["state", "filter"])
+            .join(F.broadcast(listed), ["state", "filter"])
             .select("part", "filter_order", F.col("step").cast("int"), *counts, "filter")
         )
 
+    def cheapest_order(self, costs: Mapping[str, float]) -> tuple[float, tuple[str, ...]]:
+        """The least work that applies all filters to all parts, and the first order that needs it.
+
+        A filter takes its entry in ``costs`` for each document that reaches it. That order is the
+        shortest path through the lattice, so only one count per edge is fetched. Ties go by name.
+        """
+        totals = self.edges.groupBy("state", "filter").agg(F.expr("sum(kept + removed)"))
+        arriving = {(state, name): count for state, name, count in totals.collect()}
+        bits, best = self._bits(), [(0, ())]
+
+        def through(tail: int, name: str) -> tuple[float, tuple[str, ...]]:
+            work, order = best[tail]
+            return work + costs[name] * arriving.get((tail, name), 0), (*order, name)
+
+        for state in range(1, 1 << len(bits)):
+            ways = (through(state ^ bit, name) for name, bit in bits.items() if state & bit)
+            best.append(min(ways))
+        return best[-1]
+
+    def _bits(self) -> dict[str, int]:
+        return {name: 1 << number for number, name in enumerate(self.filters)}
+
 
 def audit_filters(
     docs: DataFrame,
