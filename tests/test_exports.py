@@ -10,7 +10,7 @@ import pytest
 from tests.messy_data import track_row
 from tests.support import assert_same_rows, at, frame, run_sql
 from tracklake.functions.m3u import percent_decoded
-from tracklake.functions.playlist_xml import XmlOptions
+from tracklake.functions.playlist_xml import EXPORT_TIME, XmlOptions, opening
 from tracklake.plans.exports import export_requests
 from tracklake.queries.exports import XML_TRACK_RECORDS_SQL, xml_track_records
 from tracklake.sources import files
@@ -83,6 +83,42 @@ def test_unchanged_files_are_left_alone_only_on_request(spark, tmp_path, configu
     assert rewritten() == set(names)
 
 
+def test_an_xml_file_keeps_the_date_of_its_last_change(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    path = tmp_path / "library_id=L" / "Mix.xml"
+
+    def export(day, last_title):
+        tracks = [track_row(f"P{n}", track_id=str(n)) for n in range(5)]
+        tracks.append(track_row("P5", last_title, track_id="5"))
+        options = {"options": XmlOptions(at(f"2019-05-0{day}")), "only_changed": True}
+        (row,) = _export(spark, tmp_path, tracks, file_format="XML", **options).manifest.collect()
+        assert row.digest == hashlib.sha256(path.read_bytes()).hexdigest()
+        parsed = plistlib.loads(path.read_bytes())
+        return row.rewritten, parsed["Date"].day, parsed["Tracks"]["5"]["Name"]
+
+    assert export(1, "Old") == (True, 1, "Old")
+    assert export(2, "Old") == (False, 1, "Old")
+    assert export(3, "New") == (True, 3, "New")
+
+
+def test_only_a_sound_date_in_the_header_may_differ_wherever_the_text_is_cut(tmp_path):
+    old_head, head = (opening(XmlOptions(at(f"2019-05-0{day}"))).encode() for day in (1, 2))
+    body, path = b"<date>2001-01-01T00:00:00Z</date>", tmp_path / "Mix.xml"
+    store, folder = files.open_store(f"file:{tmp_path}")
+    same = old_head + body
+    # Deliberately damaged files, made up for the test.
+    damaged = [same[:place] + b"\0" + same[place + 1 :] for place in range(len(same))]
+    damaged += [b"", old_head, same[:-1], same + b"x", same.replace(b"2001", b"2002")]
+    for held in [same, *damaged]:
+        for cuts in ((0, 0), (0, 9), (7, 20), (len(body), len(body))):
+            path.write_bytes(held)
+            chunks = iter([head + body[: cuts[0]], body[slice(*cuts)], body[cuts[1] :]])
+            facts = files._write_file(store, folder, path.name, chunks, True, EXPORT_TIME)
+            text = same if held == same else head + body
+            assert path.read_bytes() == text
+            assert facts == {"digest": hashlib.sha256(text).hexdigest(), "rewritten": held != same}
+
+
 def test_xml_documents_parse_back_to_their_values(exported, messy_dir):
     records = defaultdict(list)
     values = run_sql(messy_dir, f"{XML_TRACK_RECORDS_SQL} ORDER BY position").fetchall()

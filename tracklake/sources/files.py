@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -147,6 +148,7 @@ def write_library_files(
     order: Sequence[str] = (),
     only_changed: bool = False,
     shelves: int = 0,
+    stamp: re.Pattern[bytes] | None = None,
 ) -> DataFrame:
     """Write the ``text`` of ``pieces`` to ``<root>/<library folder>/<file_name>`` as UTF-8.
 
@@ -154,6 +156,7 @@ def write_library_files(
     written under a hidden name and then renamed, which replaces the file of an earlier run or a
     retried task in one step. With ``only_changed``, a file that already has the text is left alone.
     The file itself is compared, so one that was edited or lost meanwhile is still put right.
+    Where ``stamp`` matches the start of its first piece, the group of that pattern may differ.
 
     Returns each file's ``library_id``, ``folder``, ``file_name``, SHA-256 ``digest`` and whether it
     was ``rewritten``, saved in ``scratch``. A retried task does not count what it wrote before.
@@ -164,10 +167,9 @@ def write_library_files(
         files, base = open_store(root)
 
         def write_one(path: str, runs: Iterable[tuple[str, str]]) -> dict:
-            (folder, _, name), digest = path.partition("\0"), hashlib.sha256()
-            chunks = _digested((text.encode() for _, text in runs), digest)
-            rewritten = _write_file(files, f"{base}/{folder}", name, chunks, only_changed)
-            facts = {"digest": digest.hexdigest(), "rewritten": rewritten}
+            folder, _, name = path.partition("\0")
+            chunks = (text.encode() for _, text in runs)
+            facts = _write_file(files, f"{base}/{folder}", name, chunks, only_changed, stamp)
             return {"folder": folder, "file_name": name} | facts
 
         runs = (run for batch in batches for run in _text_by_path(batch))
@@ -250,48 +252,68 @@ def _text_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
         yield path, "".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
 
 
-def _digested(chunks: Iterable[bytes], digest: hashlib._Hash) -> Iterator[bytes]:
-    for chunk in chunks:
-        digest.update(chunk)
-        yield chunk
-
-
 def _write_file(
-    files: fs.FileSystem, folder: str, name: str, chunks: Iterator[bytes], only_changed: bool
-) -> bool:
+    files: fs.FileSystem,
+    folder: str,
+    name: str,
+    chunks: Iterator[bytes],
+    only_changed: bool,
+    stamp: re.Pattern[bytes] | None = None,
+) -> dict:
+    """The ``digest`` of the file as it is afterwards, and whether it was ``rewritten``."""
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"not a file name: {name!r}")
     path, draft = f"{folder}/{name}", f"{folder}/.{uuid.uuid4().hex}.tmp"
+    held, written = hashlib.sha256(), hashlib.sha256()
     if only_changed and files.get_file_info(path).is_file:
-        if (chunks := _unless_held(files, path, chunks)) is None:
-            return False
+        if (chunks := _unless_held(files, path, chunks, stamp, held)) is None:
+            return {"digest": held.hexdigest(), "rewritten": False}
     files.create_dir(folder)
     try:
         with files.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
+                written.update(chunk)
                 stream.write(chunk)
         files.move(draft, path)
     except BaseException:
         with suppress(OSError):
             files.delete_file(draft)
         raise
-    return True
+    return {"digest": written.hexdigest(), "rewritten": True}
 
 
 def _unless_held(
-    files: fs.FileSystem, path: str, chunks: Iterator[bytes]
+    files: fs.FileSystem,
+    path: str,
+    chunks: Iterator[bytes],
+    stamp: re.Pattern[bytes] | None,
+    digest: hashlib._Hash,
 ) -> Iterator[bytes] | None:
-    """All of ``chunks``, unless they are the file. Those used up in comparing come from there."""
+    """All of ``chunks``, unless they are the file. Those used up in comparing come from there.
+
+    Only the first is kept, so that a file which changes further on still gets the new stamp.
+    """
+    first, agreed = next(chunks, b""), 0
     with files.open_input_file(path) as old:
-        agreed = 0
-        for chunk in chunks:
-            if old.read(len(chunk)) != chunk:
-                return chain(_first_bytes(files, path, agreed), [chunk], chunks)
+        for number, chunk in enumerate(chain([first], chunks)):
+            digest.update(held := old.read(len(chunk)))
+            if number == 0 and _restamped(held, first, stamp) != first:
+                return chain([first], chunks)
+            if number > 0 and held != chunk:
+                return chain(_continued(first, files, path, agreed), [chunk], chunks)
             agreed += len(chunk)
-        return None if agreed == old.size() else _first_bytes(files, path, agreed)
+        return None if agreed == old.size() else _continued(first, files, path, agreed)
+
+
+def _restamped(held: bytes, new: bytes, stamp: re.Pattern[bytes] | None) -> bytes:
+    found = stamp and stamp.match(held)
+    start, end = found.span(1) if found else (0, 0)
+    return held[:start] + new[start:end] + held[end:]
 
 
-def _first_bytes(files: fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+def _continued(first: bytes, files: fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+    """The first ``size`` bytes of a file, with ``first`` in place of their start."""
+    yield first
     with files.open_input_file(path) as file:
-        for done in range(0, size, _COPIED_AT_ONCE):
-            yield file.read(min(size - done, _COPIED_AT_ONCE))
+        for done in range(len(first), size, _COPIED_AT_ONCE):
+            yield file.read_at(min(size - done, _COPIED_AT_ONCE), done)
