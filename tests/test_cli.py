@@ -49,6 +49,27 @@ def test_from_library_files_to_playlist_files(spark, tmp_path, run):
     assert plistlib.loads(files["Top 2019.xml"])["Tracks"]["1"]["Persistent ID"] == "A"
 
 
+def test_an_xml_cycle_keeps_the_files_of_unchanged_and_dropped_views(spark, tmp_path, run):
+    inbox, out, sql_file = tmp_path / "inbox", tmp_path / "out", tmp_path / "all.sql"
+    (inbox / "library_id=me").mkdir(parents=True)
+    (inbox / "library_id=me" / "a.xml").write_text(library_xml([track_row("A")]))
+    sql_file.write_text("SELECT library_id, itunes_id, 1 AS row_number FROM track")
+    file, xml = out / "library_id=me" / "Mix.xml", {"format": "XML", "music_folder": "file:///m/"}
+
+    assert run("save-view", view="mine", sql_file=sql_file) == 0
+    assert run("refresh", "--only-saved", inbox=inbox, out=out, playlist="Mix=mine", **xml) == 0
+    inode, parsed = file.stat().st_ino, plistlib.loads(file.read_bytes())
+    assert (parsed["Music Folder"], parsed["Tracks"]["1"]["Persistent ID"]) == ("file:///m/", "A")
+    assert run("export", "--only-changed", view="mine", name="Mix", out=out, **xml) == 0
+    assert [run("drop-view", view="mine") for _ in range(2)] == [0, 1]
+    assert run("refresh", "--only-saved", inbox=inbox, out=out, playlist="Mix=mine", **xml) == 0
+
+    manifests = spark.read.parquet(str(out / "reports" / "manifest")).orderBy("export_id")
+    outcomes = manifests.select("status", "rewritten").collect()
+    assert outcomes == [("written", True), ("written", False), ("unknown_view", None)]
+    assert file.stat().st_ino == inode
+
+
 def test_from_dumps_and_noticed_files_to_one_pooled_history(spark, tmp_path, run):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     (inbox / "library_id=laptop").mkdir(parents=True)

@@ -12,6 +12,7 @@ from tracklake.queries.export_sql import for_every_library_sql, m3u_sql
 from tracklake.queries.imports import APPEND_PLAYS_WITHOUT_IDS_SQL
 from tracklake.queries.saved_playlists import refresh_user_playlists, save_playlist_views
 from tracklake.queries.workspace import RULES, working_copy
+from tracklake.sources.saved_views import SavedViews
 from tracklake.sources.tables import read_table
 from tracklake.sources.warehouse import DATA_TABLES
 
@@ -71,6 +72,16 @@ def test_only_a_usable_text_replaces_a_saved_view(spark, tmp_path):
     )
 
 
+def test_a_dropped_view_is_gone_for_later_sessions_until_it_is_saved_again(spark, tmp_path):
+    views, later = (SavedViews(session, str(tmp_path)) for session in (spark, spark.newSession()))
+    for name in ("mix", "MIX"):
+        views.save(name, EVERYTHING)
+    assert [views.drop(name) for name in ("mix", "mix", "never")] == [True, False, False]
+    assert later.texts() == {"MIX": EVERYTHING} and later.texts(["mix"]) == {}
+    views.save("mix", f"{EVERYTHING} WHERE loved")
+    assert later.texts(["mix"]) == {"mix": f"{EVERYTHING} WHERE loved"}
+
+
 def test_cycles_survive_a_view_that_breaks_and_leave_no_intermediate_files(
     spark, tmp_path, configure
 ):

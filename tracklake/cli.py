@@ -83,6 +83,14 @@ def save_view(warehouse: Warehouse, args: Namespace) -> int:
     return 1 if save_playlists(warehouse, definitions) else 0
 
 
+def drop_view(warehouse: Warehouse, args: Namespace) -> int:
+    """Withdraw a saved playlist view; its files stay. Exit with 1 if there is none."""
+    if warehouse.views.drop(args.view):
+        return 0
+    print(f"no view is saved as {args.view!r}")
+    return 1
+
+
 def list_views(warehouse: Warehouse, args: Namespace) -> None:
     """Print the saved playlist views."""
     for name, sql_text in warehouse.views.texts().items():
@@ -99,8 +107,8 @@ def export(warehouse: Warehouse, args: Namespace) -> None:
         offer_playlist(_database(args).playlist(spark, args.view), args.view)
     elif not offer_saved_view(warehouse, args.view) and args.view in _standing(args).titles():
         _standing(args).offer_views(tables)
-    options = XmlOptions(None, args.music_folder, args.library_persistent_id, args.literal)
-    _show(export_view(tables, args.view, args.name, args.out, args.format, options))
+    file = (args.name, args.out, args.format, _xml_options(args))
+    _show(export_view(tables, args.view, *file, only_changed=args.only_changed))
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
@@ -182,6 +190,7 @@ def _parser() -> ArgumentParser:
         ("import", run_import, _import_options),
         ("backfill", backfill, _backfill_options),
         ("save-view", save_view, _save_view_options),
+        ("drop-view", drop_view, _view_option),
         ("views", list_views, lambda _: None),
         ("export", export, _export_options),
         ("refresh", refresh, _refresh_options),
@@ -233,20 +242,19 @@ def _import_options(command: ArgumentParser) -> None:
     _rule_options(command)
 
 
-def _save_view_options(command: ArgumentParser) -> None:
+def _view_option(command: ArgumentParser) -> None:
     command.add_argument("--view", required=True)
+
+
+def _save_view_options(command: ArgumentParser) -> None:
+    _view_option(command)
     command.add_argument("--sql-file", required=True, type=Path, help="the query of the view")
 
 
 def _export_options(command: ArgumentParser) -> None:
     command.add_argument("--view", default="year_2019")
     command.add_argument("--name", default="Top 2019", help="title and file name")
-    command.add_argument("--format", choices=list(FILE_ENDINGS), default=DEFAULT_FORMAT)
     command.add_argument("--sql-file", type=Path, help="a query that defines the view")
-    command.add_argument("--music-folder", default=DEFAULT_XML_OPTIONS.music_folder)
-    command.add_argument(
-        "--library-persistent-id", default=DEFAULT_XML_OPTIONS.library_persistent_id
-    )
     command.add_argument("--literal", action="store_true", help="any compilation text is true")
     _playlist_options(command)
     _database_options(command, required=False)
@@ -291,7 +299,8 @@ def _repair_options(command: ArgumentParser) -> None:
 
 
 def _rule_options(command: ArgumentParser) -> None:
-    command.add_argument("--literal", action="store_true", help="use the wider existence tests")
+    literal = "use the wider existence tests; in XML playlists, any compilation text is true"
+    command.add_argument("--literal", action="store_true", help=literal)
     _clock_option(command)
 
 
@@ -303,6 +312,12 @@ def _playlist_options(command: ArgumentParser, required: bool = True) -> None:
     command.add_argument("--out", required=required, help="the folder for playlist files")
     command.add_argument("--year", type=int, default=StandingPlaylists.year)
     command.add_argument("--months", type=int, nargs="*", default=StandingPlaylists.months)
+    command.add_argument("--format", choices=list(FILE_ENDINGS), default=DEFAULT_FORMAT)
+    command.add_argument("--music-folder", default=DEFAULT_XML_OPTIONS.music_folder)
+    command.add_argument(
+        "--library-persistent-id", default=DEFAULT_XML_OPTIONS.library_persistent_id
+    )
+    command.add_argument("--only-changed", action="store_true", help="leave equal files alone")
 
 
 def _cycle_options(command: ArgumentParser, required: bool = True) -> None:
@@ -311,7 +326,6 @@ def _cycle_options(command: ArgumentParser, required: bool = True) -> None:
         "--playlist", action="append", default=[], metavar="NAME=VIEW", help="export a saved view"
     )
     command.add_argument("--only-saved", action="store_true", help="leave out the standing ones")
-    command.add_argument("--only-changed", action="store_true", help="leave equal files alone")
 
 
 def _database_options(command: ArgumentParser, required: bool = True) -> None:
@@ -341,7 +355,12 @@ def _standing(args: Namespace) -> StandingPlaylists:
 def _playlists(args: Namespace) -> PlaylistList:
     pairs = (playlist.rpartition("=") for playlist in args.playlist)
     saved = {name or view: view for name, _, view in pairs}
-    return PlaylistList(None if args.only_saved else _standing(args), saved, args.only_changed)
+    standing = None if args.only_saved else _standing(args)
+    return PlaylistList(standing, saved, args.only_changed, args.format, _xml_options(args))
+
+
+def _xml_options(args: Namespace) -> XmlOptions:
+    return XmlOptions(None, args.music_folder, args.library_persistent_id, args.literal)
 
 
 def _show(done: Export) -> None:

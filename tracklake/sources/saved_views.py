@@ -13,7 +13,7 @@ from tracklake.sources.folders import Folder, unique_name
 
 
 class SavedViews:
-    """A folder per view, in which the newest file has its SQL.
+    """A folder per view, in which the newest file has its SQL, or none if it was dropped.
 
     Saving is one atomic file, apart from the tables' commits, so it may happen during an import.
     """
@@ -22,8 +22,14 @@ class SavedViews:
         self._spark, self._root = spark, Folder(spark, location)
 
     def save(self, name: str, sql_text: str) -> None:
-        folder = self._folder(_folder_name(name))
-        folder.create_text(f"{unique_name()}.json", json.dumps([name, sql_text]))
+        self._add_version(name, sql_text)
+
+    def drop(self, name: str) -> bool:
+        """Withdraw a view until it is saved again, and say whether there was one."""
+        is_saved = bool(self.texts([name]))
+        if is_saved:
+            self._add_version(name, None)
+        return is_saved
 
     def texts(self, names: Iterable[str] | None = None) -> dict[str, str]:
         """The SQL, as last saved, of those of ``names`` that there are, or of every view."""
@@ -31,7 +37,7 @@ class SavedViews:
         for folder in map(self._folder, self._root if names is None else map(_folder_name, names)):
             if versions := [name for name in folder if name.endswith(".json")]:
                 saved.append(json.loads(folder.read_text(max(versions))))
-        return dict(sorted(saved))
+        return dict(sorted((name, text) for name, text in saved if text is not None))
 
     def definitions(self) -> DataFrame:
         """The ``view_name`` and ``sql_text`` of every view."""
@@ -41,6 +47,10 @@ class SavedViews:
         for name, sql_text in self.texts().items():
             other.save(name, sql_text)
 
+    def _add_version(self, name: str, sql_text: str | None) -> None:
+        folder = self._folder(_folder_name(name))
+        folder.create_text(f"{unique_name()}.json", json.dumps([name, sql_text]))
+
     def _folder(self, name: str) -> Folder:
         return Folder(self._spark, f"{self._root.uri}/{name}")
 
