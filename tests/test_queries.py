@@ -17,7 +17,7 @@ _NEW_IDS = {"merge_artists": "artist_id", "merge_albums": "album_id", "append_pl
 
 # Imports take a while however small their input is, and have further tests of their own.
 _SLOW_MODULES = ("imports", "streams", "consolidation")
-_SLOW_QUERIES = ("scheduled_refresh", "refresh_changed_playlists")
+_SLOW_QUERIES = ("scheduled_refresh", "refresh_changed_playlists", "export_changed_playlists")
 
 
 def _cases():

@@ -46,8 +46,21 @@ def m3u_sql(requests: str, playlists: str, staged: str = "staged_tracks") -> str
         GROUP BY library_id, view_name) USING (library_id, view_name)"""
 
 
-def xml_sql(requests: str, playlists: str) -> str:
-    """SQL that adds ``charted``, ``entries``, ``track_ids`` and ``renders`` to ``requests``."""
+def _record_value_sql(key: str) -> str:
+    if key == "Kind":
+        return "'MPEG audio file'"
+    if key == "Compilation":
+        return "if(compilation = 'true', 'true', 'false')"
+    column = f'"{key.lower().replace(" ", "_")}"'
+    return f"regexp_replace({column}, {ILLEGAL_SQL}, '?', 'g')" if key in FREE_TEXT_KEYS else column
+
+
+RECORD_SQL = rf"""[regexp_replace(text, '\r\n?', chr(10), 'g')
+    FOR text IN [{", ".join(map(_record_value_sql, RECORD_KEYS))}]]"""
+
+
+def xml_sql(requests: str, playlists: str, staged: str = "staged_tracks") -> str:
+    """SQL that adds ``charted``, ``entries``, ``track_ids``, ``records`` and ``renders``."""
     uncleaned = ", ".join(
         key.lower().replace(" ", "_")
         for key in RECORD_KEYS
@@ -55,7 +68,7 @@ def xml_sql(requests: str, playlists: str) -> str:
     )
     return f"""
     SELECT r.*, coalesce(listed, 0) AS charted, coalesce(n, 0) AS entries,
-           coalesce(ids, '') AS track_ids,
+           coalesce(ids, '') AS track_ids, coalesce(listing, []) AS records,
            NOT (coalesce(broken, false) OR regexp_matches(playlist_name, {ILLEGAL_SQL})) AS renders
     FROM {requests} r
     LEFT JOIN (SELECT library_id, view_name, count(*) AS listed FROM {playlists} GROUP BY ALL)
@@ -63,10 +76,11 @@ def xml_sql(requests: str, playlists: str) -> str:
     LEFT JOIN (
         SELECT library_id, view_name, count(*) AS n,
                string_agg(track_id, ',' {_ENTRY_ORDER_SQL}) AS ids,
+               list({RECORD_SQL} {_ENTRY_ORDER_SQL}) AS listing,
                bool_or({integer_sql("track_id", "BIGINT")} IS NULL
                        OR regexp_matches(concat({uncleaned}), {ILLEGAL_SQL})) AS broken
         FROM (FROM {playlists}
-              JOIN (SELECT *, persistent_id AS itunes_id FROM staged_tracks)
+              JOIN (SELECT *, persistent_id AS itunes_id FROM {staged})
                   USING (library_id, itunes_id)
               QUALIFY row_number() OVER (PARTITION BY library_id, view_name, track_id
                                          {_ENTRY_ORDER_SQL}) = 1)

@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions.playlist_xml import (
-    DEFAULT_XML_OPTIONS,
-    FREE_TEXT_KEYS,
-    RECORD_KEYS,
-    XmlOptions,
-)
+from tracklake.functions.playlist_xml import DEFAULT_XML_OPTIONS, RECORD_KEYS, XmlOptions
 from tracklake.operators import documents
 from tracklake.operators.importing.snapshots import Delivery, ImportOrder
 from tracklake.plans.exports import Export, export_requests, export_view
-from tracklake.plans.imports import import_delivery
+from tracklake.plans.imports import import_delivery, import_rows
 from tracklake.plans.refresh import PlaylistList, refresh_playlists, run_cycle
 from tracklake.plans.user_playlists import export_definitions
 from tracklake.queries.charts import (
@@ -23,7 +18,7 @@ from tracklake.queries.charts import (
     monthly_chart,
     yearly_chart,
 )
-from tracklake.queries.export_sql import ILLEGAL_SQL, for_every_library_sql, m3u_sql, xml_sql
+from tracklake.queries.export_sql import RECORD_SQL, for_every_library_sql, m3u_sql, xml_sql
 from tracklake.queries.import_sql import imported_sql
 from tracklake.queries.playlists import middle_played_sql, most_played_sql
 from tracklake.queries.workspace import RULES, working_copy
@@ -62,31 +57,64 @@ def export_playlists(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-_M3U_REQUESTS_SQL = m3u_sql(
-    "(FROM export_requests WHERE coalesce(file_format, 'M3U') = 'M3U')", "playlist_rows"
-)
-_XML_REQUESTS_SQL = xml_sql("(FROM export_requests WHERE file_format = 'XML')", "playlist_rows")
-
-EXPORT_PLAYLISTS_SQL = rf"""
-WITH rendered AS (
-    SELECT request_id, '.m3u8' AS ending, entries
-    FROM ({_M3U_REQUESTS_SQL}) WHERE document IS NOT NULL
-    UNION ALL
-    SELECT request_id, '.xml', entries FROM ({_XML_REQUESTS_SQL}) WHERE renders),
-on_a_local_disk AS (
-    SELECT request_id, ending, entries,
-           replace(replace(replace(playlist_name, '%', '%25'), '/', '%2F'), '\', '%5C') || ending
-               AS file_name
-    FROM export_requests JOIN rendered USING (request_id)
-    WHERE strlen(file_name) <= 255 AND NOT contains(file_name, chr(0)))
-SELECT request_id, library_id, coalesce(file_format, 'M3U') AS file_format,
-       CASE WHEN file_format NOT IN ('M3U', 'XML') THEN 'unsupported_format'
-            WHEN ending IS NULL THEN 'failed'
-            WHEN request_id < max(request_id) OVER (PARTITION BY library_id, playlist_name, ending)
-            THEN 'superseded'
-            ELSE 'written' END AS status,
-       file_name, entries
-FROM export_requests LEFT JOIN on_a_local_disk USING (request_id)
+_M3U_REQUESTS = "(FROM export_requests WHERE coalesce(file_format, 'M3U') = 'M3U')"
+_XML_REQUESTS = "(FROM export_requests WHERE file_format = 'XML')"
+
+
+def _manifest_sql(staged: str) -> str:
+    """The manifest of an export from ``staged``, with a ``content`` that stands for each file's."""
+    return rf"""
+    WITH rendered AS (
+        SELECT request_id, '.m3u8' AS ending, entries, document AS content
+        FROM ({m3u_sql(_M3U_REQUESTS, "playlist_rows", staged)}) WHERE document IS NOT NULL
+        UNION ALL
+        SELECT request_id, '.xml', entries, records::VARCHAR
+        FROM ({xml_sql(_XML_REQUESTS, "playlist_rows", staged)}) WHERE renders),
+    on_a_local_disk AS (
+        SELECT request_id, ending, entries, content,
+               replace(replace(replace(playlist_name, '%', '%25'), '/', '%2F'), '\', '%5C')
+                   || ending AS file_name
+        FROM export_requests JOIN rendered USING (request_id)
+        WHERE strlen(file_name) <= 255 AND NOT contains(file_name, chr(0)))
+    SELECT request_id, library_id, coalesce(file_format, 'M3U') AS file_format,
+           CASE WHEN file_format NOT IN ('M3U', 'XML') THEN 'unsupported_format'
+                WHEN ending IS NULL THEN 'failed'
+                WHEN request_id < max(request_id) OVER (
+                    PARTITION BY library_id, playlist_name, ending) THEN 'superseded'
+                ELSE 'written' END AS status,
+           file_name, entries, content
+    FROM export_requests LEFT JOIN on_a_local_disk USING (request_id)"""
+
+
+EXPORT_PLAYLISTS_SQL = f"SELECT * EXCLUDE (content) FROM ({_manifest_sql('staged_tracks')})"
+
+
+def export_changed_playlists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Serve every request, import, and serve them again: the manifest of the second export.
+
+    Only the M3U and XML files that the import has changed are ``rewritten``.
+    """
+    tables, folder = read_tables(spark, data_dir), _folder(spark, out_dir)
+    wanted = (tables["export_requests"], tables["playlist_rows"])
+    export_requests(*wanted, tables.staged_tracks, folder)
+    warehouse = working_copy(spark, data_dir)
+    import_rows(warehouse, tables["snapshot_tracks"], ImportOrder.NEWEST, RULES)
+    export = export_requests(*wanted, warehouse.tables().staged_tracks, folder, only_changed=True)
+    return export.manifest.select(
+        "request_id", "library_id", "file_format", "status", "file_name", "entries", "rewritten"
+    )
+
+
+EXPORT_CHANGED_PLAYLISTS_SQL = f"""
+WITH {imported_sql()}
+SELECT later.* EXCLUDE (content),
+       if(later.status = 'written', later.content IS DISTINCT FROM earlier.content, NULL)
+           AS rewritten
+FROM ({_manifest_sql("staging")}) later
+LEFT JOIN (FROM ({_manifest_sql("staged_tracks")}) WHERE status = 'written') earlier
+    USING (library_id, file_name)
 """
 
 
@@ -99,7 +127,8 @@ def export_m3u(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 EXPORT_M3U_SQL = f"""
-SELECT request_id, library_id, playlist_name, entries, document FROM ({_M3U_REQUESTS_SQL})
+SELECT request_id, library_id, playlist_name, entries, document
+FROM ({m3u_sql(_M3U_REQUESTS, "playlist_rows")})
 """
 
 
@@ -117,7 +146,8 @@ def export_xml(
 
 
 EXPORT_XML_WITHOUT_DOCUMENT_SQL = f"""
-SELECT request_id, library_id, playlist_name, entries, track_ids FROM ({_XML_REQUESTS_SQL})
+SELECT request_id, library_id, playlist_name, entries, track_ids
+FROM ({xml_sql(_XML_REQUESTS, "playlist_rows")})
 """
 
 
@@ -249,23 +279,13 @@ def xml_track_records(
     return documents.track_records(playlists, tables.staged_tracks, literal_compilation)
 
 
-def _record_value_sql(key: str) -> str:
-    if key == "Kind":
-        return "'MPEG audio file'"
-    if key == "Compilation":
-        return "if(compilation = 'true', 'true', 'false')"
-    column = f'"{key.lower().replace(" ", "_")}"'
-    return f"regexp_replace({column}, {ILLEGAL_SQL}, '?', 'g')" if key in FREE_TEXT_KEYS else column
-
-
-XML_TRACK_RECORDS_SQL = rf"""
+XML_TRACK_RECORDS_SQL = f"""
 SELECT library_id, track_id, position::INT AS position, tag_name,
-       if(tag_name = 'Compilation', 'boolean', 'string') AS tag_type,
-       regexp_replace(text, '\r\n?', chr(10), 'g') AS tag_value
+       if(tag_name = 'Compilation', 'boolean', 'string') AS tag_type, tag_value
 FROM (SELECT library_id, track_id, unnest(range(1, {len(RECORD_KEYS) + 1})) AS position,
              unnest({list(RECORD_KEYS)}) AS tag_name,
-             unnest([{", ".join(map(_record_value_sql, RECORD_KEYS))}]) AS text
+             unnest({RECORD_SQL}) AS tag_value
       FROM staged_tracks s
       SEMI JOIN playlist_rows p ON p.library_id = s.library_id AND p.itunes_id = s.persistent_id)
-WHERE text IS NOT NULL
+WHERE tag_value IS NOT NULL
 """
