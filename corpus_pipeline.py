@@ -32,7 +32,7 @@ from tracklake.sources.scratch import Scratch, leaving_nothing
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language half as much as its own texts of their size do.
 
-    The languages are learned from the documents that have a ``lang``; one without is judged by its
+    The languages are learned from all documents that have a ``lang``; one without is judged by its
     text like any other. A text that is null or has no letter goes. If no language can be learned,
     only those go. Repeated rows stay or go together.
     """

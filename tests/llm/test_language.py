@@ -15,7 +15,13 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tests.support import table_rows
-from tracklake.llm.language import fit_languages, identify_languages, letter_vectors, text_profiles
+from tracklake.llm.language import (
+    fit_gate,
+    fit_languages,
+    identify_languages,
+    letter_vectors,
+    text_profiles,
+)
 from tracklake.llm.queries import document_languages
 
 EXAMPLES = [(prose(seed, 50, language), language) for seed in range(30) for language in SYLLABLES]
@@ -105,3 +111,19 @@ def test_held_out_documents_are_identified_well(spark, data_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in table_rows(data_dir, "documents")}
     rows = document_languages(spark, data_dir).where("held_out").collect()
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows]) > 0.98
+
+
+def test_prototypes_and_bars_come_from_every_example(spark):
+    texts = [prose(seed, 4 + seed % 9, "north") for seed in range(7000)]
+    docs = documents(spark, [(text, "north") for text in texts])
+    model = fit_languages(docs, 512)
+    bundle = text_profiles(pa.array(texts), 512).sum(0)
+    assert np.allclose(model.prototypes[0], bundle / np.linalg.norm(bundle), atol=1e-7)
+
+    gate = fit_gate(docs, model, share=1)
+    _, sizes, cosines = gate.measure(pa.array(texts))
+    bars = np.full(gate.bars.shape[1], model.chance_score)
+    for size in set(sizes):
+        bars[size] = max(np.median(cosines[sizes == size]), model.chance_score)
+    assert bars.max() > model.chance_score
+    assert gate.bars[0] == pytest.approx(np.maximum.accumulate(bars), abs=1e-9)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm import ragged
@@ -31,6 +31,7 @@ from tracklake.llm.texts import (
     text_slices,
     with_text_results,
 )
+from tracklake.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -44,6 +45,9 @@ _GRAMS_AT_ONCE = 512
 # A text's size class is the bit length of its number of distinct trigrams.
 _SIZE_CLASSES = 32
 
+# Cosines have nine decimals, so a bin holds at most 100,000 different ones.
+_BINS_PER_UNIT = 10_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -91,17 +95,17 @@ class LanguageGate:
 def fit_languages(
     examples: DataFrame,
     dimensions: int = 2048,
-    documents_per_language: int = 5000,
+    documents_per_language: int | None = None,
     max_languages: int = 2000,
 ) -> LanguageModel:
     """Bundle a prototype for each ``lang`` of ``examples``, on the executors.
 
-    A language with more than ``documents_per_language`` examples is sampled by hash to about that
+    Every example counts, unless ``documents_per_language`` asks for a sample by hash of about that
     many. Rows with a null ``lang`` or no letter teach nothing. ``max_languages`` bounds the size of
     the model: more distinct labels are a ``ValueError``.
     """
     bundles = (
-        _sample(examples, documents_per_language, max_languages)
+        _labelled(examples, documents_per_language, max_languages)
         .mapInArrow(lambda rows: _bundle(rows, dimensions), "lang string, bundle array<bigint>")
         .select("lang", F.posexplode("bundle").alias("dimension", "value"))
         .groupBy("lang", "dimension")
@@ -123,25 +127,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_results(docs, model.identify, "lang_pred string, score double", **_SLICE)
 
 
-def fit_gate(
-    examples: DataFrame,
-    model: LanguageModel,
-    share: float = 0.5,
-    documents_per_language: int = 2000,
-    max_languages: int = 2000,
-) -> LanguageGate:
+def fit_gate(examples: DataFrame, model: LanguageModel, share: float = 0.5) -> LanguageGate:
     """Set each bar to ``share`` of the median cosine of the examples of its language and size.
 
     A cosine grows with a text's variety, so no one bar suits all. A size without examples takes the
-    bar of a smaller one, and none is below chance. Examples are sampled as in ``fit_languages``.
+    bar of a smaller one, and none is below chance. Medians are exact, of all rows with a ``lang``.
     """
     bars = np.full((len(model.languages), _SIZE_CLASSES), model.chance_score)
     if model.languages:
-        sample = _sample(examples, documents_per_language, max_languages)
+        texts = examples.where(F.col("lang").isNotNull()).select("text")
         schema = "language int, size int, cosine double"
-        cosines = with_text_results(sample, LanguageGate(model, bars).measure, schema, **_SLICE)
-        medians = cosines.groupBy("language", "size").agg(F.median("cosine"))
-        for language, size, median in medians.collect():
+        cosines = with_text_results(texts, LanguageGate(model, bars).measure, schema, **_SLICE)
+        with Scratch(examples.sparkSession) as scratch:
+            medians = _median_cosines(scratch.save(cosines.drop("text"))).collect()
+        for language, size, median in medians:
             bars[language, size] = max(share * median, model.chance_score)
     return LanguageGate(model, np.maximum.accumulate(bars, axis=1))
 
@@ -168,11 +167,44 @@ def text_profiles(texts: pa.Array, dimensions: int) -> np.ndarray:
     return _profiles(*_trigram_counts(texts), dimensions)
 
 
-def _sample(examples: DataFrame, documents_per_language: int, max_languages: int) -> DataFrame:
+def _median_cosines(cosines: DataFrame) -> DataFrame:
+    """The median of each ``language`` and ``size``, found by counting, so that no task holds all.
+
+    One histogram tells the bins that the middle rows lie in, and a second one their values.
+    """
+    group = ["language", "size"]
+    whole = Window.partitionBy(*group)
+    holds_middle = "earlier <= total div 2 AND earlier + count > (total - 1) div 2"
+    binned = cosines.withColumn("bin", F.floor(F.col("cosine") * _BINS_PER_UNIT))
+    middle_bins = (
+        binned.groupBy(*group, "bin")
+        .count()
+        .withColumn("total", F.sum("count").over(whole))
+        .withColumn("earlier", F.sum("count").over(whole.orderBy("bin")) - F.col("count"))
+        .where(holds_middle)
+        .drop("count")
+    )
+    in_bin = F.sum("count").over(Window.partitionBy(*group, "bin").orderBy("cosine"))
+    return (
+        binned.join(F.broadcast(middle_bins), [*group, "bin"])
+        .groupBy(*middle_bins.columns, "cosine")
+        .count()
+        .withColumn("earlier", F.col("earlier") + in_bin - F.col("count"))
+        .where(holds_middle)
+        .groupBy(*group)
+        .agg(F.avg("cosine"))
+    )
+
+
+def _labelled(
+    examples: DataFrame, documents_per_language: int | None, max_languages: int
+) -> DataFrame:
     labelled = examples.where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().limit(max_languages + 1).toArrow()
     if len(sizes) > max_languages:
         raise ValueError(f"the examples have more than {max_languages} languages")
+    if documents_per_language is None:
+        return labelled.select("lang", clean_text().alias("text"))
     return (
         labelled.select("lang", clean_text().alias("text"), F.xxhash64("doc_id").alias("turn"))
         .join(F.broadcast(examples.sparkSession.createDataFrame(sizes)), "lang")
