@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, bag, frame, run_sql, write_tables
 from tracklake.model import Tables
+from tracklake.models import recommend as recommender
 from tracklake.models.loved import loved_probabilities
 from tracklake.models.recommend import recommend_unheard
 from tracklake.models.replays import replay_probabilities
@@ -102,6 +103,24 @@ def test_scoring_artists_in_blocks_gives_the_same_recommendations(spark, data_di
     assert [row.score for row in in_blocks] == pytest.approx([row.score for row in whole], abs=1e-5)
 
 
+def test_the_long_tail_of_a_block_is_skipped_and_no_winner_lost(monkeypatch):
+    random, searched, highest = np.random.default_rng(0), [], recommender._highest
+    libraries = random.normal(size=(50, 8))
+    artists = random.normal(size=(20_000, 8)) / np.linspace(1, 30, 20_000)[:, None]
+    scores = libraries @ artists.T
+    heard = np.nonzero(random.random(scores.shape) < 0.3)
+    scores[heard] = -np.inf
+
+    def counting(strip, size):
+        searched.append(strip.size)
+        return highest(strip, size)
+
+    monkeypatch.setattr(recommender, "_highest", counting)
+    *found, _ = recommender._search_strips(libraries, artists, heard, np.full(50, -np.inf), 10)
+    assert_same_rows(zip(*found), zip(*highest(scores, 10)))
+    assert sum(searched) < scores.size / 5
+
+
 def test_loved_predictions_beat_the_play_counter(spark, data_dir):
     tracks = read_tables(spark, data_dir).track.select("library_id", "itunes_id", "play_count")
     rows = predictions.predict_loved(spark, data_dir).join(tracks, tracks.columns[:2]).toPandas()

@@ -3,7 +3,8 @@
 A score is the dot product of a library's and an artist's factors, so it cannot exceed the product
 of their norms. Artists are therefore cut into blocks of bounded size, longest factors first. Every
 library meets the first block, and then only the blocks that could still reach its list. The lists
-are exact, and most libraries never meet the long tail.
+are exact, and most libraries never meet the long tail. Within a block, the same bound lets a
+library stop after any strip of artists.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from tracklake.sources.scratch import Scratch, checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LISTENS_PER_ALS_BLOCK = 2_000_000
-_SCORES_AT_ONCE = 4_000_000
+_ARTISTS_PER_STRIP = 512
+_LIBRARIES_AT_ONCE = 1024
 _SCORED = "library_id string, artist_name string, score double"
 
 
@@ -44,7 +46,7 @@ def recommend_unheard(
     rank: int = 32,
     artists_per_block: int = 50_000,
     listens_per_part: int = 500_000,
-    libraries_per_block: int = 50_000,
+    libraries_per_block: int = 10_000,
 ) -> DataFrame:
     """Each library's ``size`` best artists among those that only others played before a time."""
     played = tables.play.where(F.col("played_at") < time_literal(learn_before))
@@ -133,14 +135,16 @@ def _best_unheard(
     groups = libraries.count() // libraries_per_block + 1
     libraries = libraries.selectExpr("*", f"pmod(xxhash64(library_id), {groups}) AS library_group")
 
-    def score(meetings: DataFrame) -> DataFrame:
-        return _score(meetings.join(heard, ["library_id", "block"], "left"), artists, size)
+    def score(meetings: DataFrame, blocks: int) -> DataFrame:
+        meetings = meetings.join(heard, ["library_id", "block"], "left")
+        return _score(meetings, artists, size, groups * blocks)
 
-    first = scratch.save(score(libraries.selectExpr("*", "0L AS block")))
+    first = scratch.save(score(libraries.selectExpr("*", "0L AS block", "double(NULL) AS bar"), 1))
     bar = F.expr(f"if(count(*) = {size}, min(score), NULL) AS bar")
     bars = first.groupBy("library_id").agg(bar)
     tops = artists.where("block > 0").groupBy("block").agg(F.expr("max(norm) AS norm"))
-    tops = F.lit([norm for _, norm in sorted(tops.collect())]).cast("array<double>")
+    norms = [norm for _, norm in sorted(tops.collect())]
+    tops = F.lit(norms).cast("array<double>")
     in_reach = F.filter(tops, lambda top: F.isnull("bar") | (F.col("bar") <= F.col("norm") * top))
     further = (
         libraries.join(bars, "library_id", "left")
@@ -148,18 +152,19 @@ def _best_unheard(
         .where("last_block > 0")
         .selectExpr("*", "explode(sequence(1L, last_block)) AS block")
     )
-    return first.union(score(scratch.save(further)))
+    return first.union(score(scratch.save(further), len(norms)))
 
 
-def _score(meetings: DataFrame, artists: DataFrame, size: int) -> DataFrame:
+def _score(meetings: DataFrame, artists: DataFrame, size: int, most_tiles: int) -> DataFrame:
     """Each library's best artists of each ``block`` that it meets, but for those it has ``heard``.
 
-    A block of artists is sent once to each group of libraries of which any meets it.
+    A block of artists is sent once to each group of libraries of which any meets it. Scores below
+    a library's ``bar`` are left out.
     """
     tile = ["block", "library_group"]
     offers = lookup(artists, meetings.select(*tile).distinct(), "block")
     # A tile is few bytes but much work, so its bytes must not decide the number of tasks.
-    tasks = shuffle_partitions(meetings.sparkSession)
+    tasks = max(shuffle_partitions(meetings.sparkSession), most_tiles)
 
     def tiles(rows: DataFrame, *columns: str) -> GroupedData:
         # Fresh aliases keep the two sides apart, which both stem from the meetings.
@@ -167,24 +172,26 @@ def _score(meetings: DataFrame, artists: DataFrame, size: int) -> DataFrame:
         return own.repartition(tasks, *tile).groupBy(*tile)
 
     def score_tile(libraries: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("artist_name")
-        factors, places = _matrix(block).T, block["place"].combine_chunks()
+        strips = pc.divide(pc.subtract(block["place"], pc.min(block["place"])), _ARTISTS_PER_STRIP)
+        order = [("strip", "ascending"), ("artist_name", "ascending")]
+        block = block.append_column("strip", strips).sort_by(order)
+        factors, places = _matrix(block), block["place"].combine_chunks()
         winners = []
-        for some in libraries.to_batches(_SCORES_AT_ONCE // len(block) + 1):
-            scores, heard = _matrix(some) @ factors, some["heard"]
-            listeners = np.repeat(np.arange(len(some)), heard.value_lengths().fill_null(0))
-            scores[listeners, pc.index_in(heard.flatten(), places).to_numpy()] = -np.inf
-            library, artist = _highest(scores, size)
+        for some in libraries.to_batches(_LIBRARIES_AT_ONCE):
+            listeners = np.repeat(np.arange(len(some)), some["heard"].value_lengths().fill_null(0))
+            heard = listeners, pc.index_in(some["heard"].flatten(), places).to_numpy()
+            bars = some["bar"].fill_null(-np.inf).to_numpy()
+            library, artist, score = _search_strips(_matrix(some), factors, heard, bars, size)
             columns = {
                 "library_id": some["library_id"].take(library),
                 "artist_name": block["artist_name"].take(artist),
-                "score": scores[library, artist],
+                "score": score,
             }
             winners.append(pa.table(columns))
         return pa.concat_tables(winners)
 
     return (
-        tiles(meetings, "library_id", "factors", "heard")
+        tiles(meetings, "library_id", "factors", "heard", "bar")
         .cogroup(tiles(offers, "artist_name", "factors", "place"))
         .applyInArrow(score_tile, _SCORED)
     )
@@ -194,6 +201,41 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["factors"]).to_numpy().reshape(len(rows), -1)
 
 
+def _search_strips(
+    libraries: np.ndarray,
+    artists: np.ndarray,
+    heard: tuple[np.ndarray, np.ndarray],
+    bars: np.ndarray,
+    size: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The library, artist and score of each unheard pair that is among its library's best.
+
+    A library's bar rises to its ``size``-th best score so far. A strip is multiplied only with the
+    libraries whose bar it could reach, and searched only for those whose bar it does reach.
+    """
+    # The margin keeps rounding from hiding a tie.
+    reach = np.linalg.norm(libraries, axis=1) * (1 + 1e-9)
+    best, found = np.repeat(bars[:, None], size, axis=1), []
+    listeners, heard_artists = heard
+    for start in range(0, len(artists), _ARTISTS_PER_STRIP):
+        strip = artists[start : start + _ARTISTS_PER_STRIP]
+        in_reach = reach * np.linalg.norm(strip, axis=1).max() >= best[:, 0]
+        rows = np.flatnonzero(in_reach)
+        scores = libraries[rows] @ strip.T
+        known = (start <= heard_artists) & (heard_artists < start + len(strip))
+        known &= in_reach[listeners]
+        scores[np.searchsorted(rows, listeners[known]), heard_artists[known] - start] = -np.inf
+
+        reached = scores.max(1) >= best[rows, 0]
+        rows, scores = rows[reached], scores[reached]
+        row, column = _highest(scores, size)
+        found.append((rows[row], start + column, scores[row, column]))
+        best[rows] = np.partition(np.hstack([best[rows], scores]), -size, axis=1)[:, -size:]
+    library, artist, score = map(np.concatenate, zip(*found))
+    kept = score >= best[library, 0]
+    return library[kept], artist[kept], score[kept]
+
+
 def _highest(scores: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's ``size`` highest finite scores lie; of equal ones, the first."""
     size = min(size, scores.shape[1])
