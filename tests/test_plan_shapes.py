@@ -90,3 +90,12 @@ def test_a_chart_reads_only_its_period_and_columns(spark, tmp_path, messy_dir, p
     assert re.search(r"PartitionFilters: \[.*play_period#\d+ IN \(201900,201901\)", scan)
     assert "GreaterThanOrEqual(played_at" in scan and "LessThan(played_at" in scan
     assert "play_id" not in scan
+
+
+def test_sliding_charts_keep_no_table_of_windows_and_add_tasks_as_plays_grow(
+    spark, monkeypatch, messy, messy_dir, plan_of
+):
+    monkeypatch.setattr("tracklake.operators.charts._PLAYS_PER_TASK", 5)
+    plan = plan_of(charts.rolling_charts(spark, messy_dir))
+    assert not re.search(r"Aggregate\(keys=\[[^]]*chart_date", plan)
+    assert f", {len(messy['play']) // 5}), REPARTITION_BY_NUM" in plan

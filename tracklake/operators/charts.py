@@ -22,12 +22,15 @@ from tracklake.operators.joins import lookup
 from tracklake.operators.links import ARTIST_LINK, TRACK_LINK, linked_tracks
 from tracklake.operators.ranking import Order, number_rows, top_rows
 from tracklake.operators.skew import has_hot_group
+from tracklake.session import shuffle_partitions
 from tracklake.sources.scratch import measured
 
 MONTH = ("year", "month")
 CHART_COLUMNS = ("row_number", "itunes_id", "count", "track_name")
 MONTHLY_ENTRY = ["library_id", *MONTH, "itunes_id"]
 
+_PLAYS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class ChartRules:
@@ -135,11 +138,15 @@ def year_and_month_charts(
 
 
 def sliding_charts(tables: Tables, weeks: int = 4, rules: ChartRules = DEFAULT_RULES) -> DataFrame:
-    """For every Monday, ``chart_date``, each library's chart of the ``weeks`` weeks before it."""
-    next_monday = F.next_day(F.to_date("played_at"), "Mon")
+    """For every Monday, ``chart_date``, each library's chart of the ``weeks`` weeks before it.
+
+    Each track's weekly counts are read once in order, so no task holds a table of its windows. The
+    plays are counted first, to give a longer history more tasks.
+    """
+    spark, next_monday = tables.play.sparkSession, F.next_day(F.to_date("played_at"), "Mon")
+    tasks = max(shuffle_partitions(spark), tables.play.count() // _PLAYS_PER_TASK)
     weekly = play_counts(tables.play.withColumn("week_end", next_monday), ["week_end"])
-    mondays = F.array(*(F.date_add("week_end", 7 * later) for later in range(weeks)))
-    counts = _summed_over(weekly, "chart_date", mondays)
+    counts = _sliding_counts(weekly.repartition(tasks, *TRACK_LINK), weeks)
     return rank_chart(with_chart_tracks(counts, tables), ["chart_date"], rules)
 
 
@@ -204,6 +211,28 @@ def chart_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _sliding_counts(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Each track's ``count`` in the ``weeks`` weeks up to every ``chart_date`` that has any.
+
+    A week stands for the charts until the track's next played week, and adds the earlier weeks that
+    are still in them.
+    """
+    history = Window.partitionBy(*TRACK_LINK).orderBy("week_end")
+    neighbours = {"until_next": F.datediff(F.lead("week_end").over(history), "week_end")}
+    total = F.col("count")
+    for back in range(1, weeks):
+        neighbours[f"age_{back}"] = F.datediff("week_end", F.lag("week_end", back).over(history))
+        neighbours[f"count_{back}"] = F.lag("count", back).over(history)
+        total += F.expr(f"if(age_{back} + later < {7 * weeks}, count_{back}, 0)")
+    return (
+        weekly.withColumns(neighbours)
+        .withColumn("later", F.explode(F.lit(list(range(0, 7 * weeks, 7)))))
+        .where("until_next IS NULL OR later < until_next")
+        .withColumns({"chart_date": F.date_add("week_end", "later"), "count": total})
+        .select(*TRACK_LINK, "chart_date", "count")
+    )
+
+
 def _summed_over(counts: DataFrame, period: str, periods: Column) -> DataFrame:
     """Add each count to all the ``periods`` that it lies in.
 
