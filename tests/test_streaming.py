@@ -203,3 +203,19 @@ def test_batches_and_modification_times_do_not_change_the_import(
     (playlist,) = out_dir.glob("*/Heard.m3u8")
     assert playlist.read_text() == "#EXTM3U\n" + "#EXTINF:1,Song - Ana\n/4\n" * 4
     assert sum(whole_listings) == 2 <= len(whole_listings)
+
+
+def test_daily_totals_hold_no_listens_in_the_executors_and_still_count_each_once(spark, tmp_path):
+    add_rows(tmp_path, "track", [{"track_id": 1, "library_id": "a", "length": 10}])
+    tracks = read_tables(spark, str(tmp_path)).track
+    store = TableStore(spark, f"s_{unique_name()}", live_tables.DAILY_TABLES, f"{tmp_path}/store")
+    for hours in (["08", "08"], ["08", "09"]):
+        times = [at(f"2019-01-31 {hour}:00") for hour in hours]
+        plays = [{"track_id": 1, "library_id": "a", "played_at": time} for time in times]
+        add_rows(tmp_path, "play", plays)
+        stream = stream_table(spark, str(tmp_path), "play")
+        query = live_tables.start_daily_listening(stream, tracks, store)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    totals = store.read("daily_listening").drop(BUCKET).collect()
+    assert_same_rows(totals, [("a", at("2019-01-31").date(), 2, 1, 20)])

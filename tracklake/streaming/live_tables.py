@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklake.functions.periods import PLAY_PERIOD, PLAY_PERIOD_SQL, partitions_of_months
 from tracklake.model import KNOWN_COLUMNS, SCHEMAS, Tables
 from tracklake.operators import charts, listening
 from tracklake.operators.charts import MONTH, ChartRules
@@ -110,6 +111,11 @@ DAILY_TABLES = (
         "library_id string, play_day date, listens bigint, tracks bigint, listened_ms bigint",
         BY_LIBRARY,
     ),
+    TableSpec(
+        "listens",
+        "track_id bigint, library_id string, played_at timestamp_ntz",
+        (PLAY_PERIOD, PLAY_PERIOD_SQL),
+    ),
 )
 
 
@@ -118,38 +124,33 @@ def start_daily_listening(
 ) -> StreamingQuery:
     """Keep ``daily_listening`` up to date. Plays of one track at one instant are one listen.
 
-    The stream's state only tells which plays are new listens, and which are their track's first of
-    the day. Each batch adds those to the totals in the table.
+    No play is too late, so every listen must be remembered for good. They are kept in the table
+    ``listens`` rather than in the executors' memory, and a batch recounts the days that it touches.
     """
-    day = ["library_id", "play_day"]
-    heard = plays.where("track_id IS NOT NULL").selectExpr(
-        "track_id", "library_id", "cast(played_at AS date) AS play_day", "played_at"
-    )
-    listens = heard.dropDuplicates().selectExpr("track_id", *day, "true AS is_listen")
-    first_of_day = heard.drop("played_at").dropDuplicates().selectExpr("*", "false AS is_listen")
-
-    def writes_for(news: DataFrame, scratch: Scratch) -> list[Write]:
-        added = scratch.save(
-            scratch.save(news)
-            .join(tracks, TRACK_LINK)
+    day, listen = ["library_id", "play_day"], [*TRACK_LINK, "played_at"]
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*listen, "cast(played_at AS date) AS play_day")
+
+    def writes_for(batch: DataFrame, scratch: Scratch) -> list[Write]:
+        days = scratch.save(dated(batch).select(*day).distinct())
+        months = days.select(F.year("play_day"), F.month("play_day")).dropna().distinct().collect()
+        stored = dated(partitions_of_months(store.read("listens"), months))
+        known = lookup(stored, days, day, "left_semi").select(*listen)
+        news = scratch.save(batch.distinct().join(known, listen, "left_anti"))
+        totals = (
+            lookup(dated(news.union(known)), tracks.select(*TRACK_LINK, "length"), TRACK_LINK)
             .groupBy(*day)
             .agg(
-                F.expr("count_if(is_listen) AS listens"),
-                F.expr("count_if(NOT is_listen) AS tracks"),
-                F.expr("sum(if(is_listen, length, 0)) AS listened_ms"),
+                F.expr("count(*) AS listens"),
+                F.expr("count(DISTINCT track_id) AS tracks"),
+                F.expr("coalesce(sum(length), 0) AS listened_ms"),
             )
         )
-        days = added.select(*day)
-        totals = (
-            store.read_matching("daily_listening", days)
-            .select(*added.columns)
-            .union(added)
-            .groupBy(*day)
-            .agg(*(F.sum(total).alias(total) for total in ("listens", "tracks", "listened_ms")))
-        )
-        return [Write("daily_listening", totals, replacing=days)]
+        return [Write("listens", news), Write("daily_listening", totals, replacing=days)]
 
-    return start_upkeep(listens.union(first_of_day), store, "daily", writes_for, interval)
+    heard = plays.where("track_id IS NOT NULL").select(*listen)
+    return start_upkeep(heard, store, "daily", writes_for, interval)
 
 
 SESSION_TABLES = (
