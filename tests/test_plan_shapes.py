@@ -99,3 +99,10 @@ def test_sliding_charts_keep_no_table_of_windows_and_add_tasks_as_plays_grow(
     plan = plan_of(charts.rolling_charts(spark, messy_dir))
     assert not re.search(r"Aggregate\(keys=\[[^]]*chart_date", plan)
     assert f", {len(messy['play']) // 5}), REPARTITION_BY_NUM" in plan
+
+
+def test_playlist_texts_meet_only_the_requests_that_get_no_file(spark, written_plans, messy_dir):
+    exports.export_playlists(spark, messy_dir)
+    (writing,) = (plan for plan in written_plans if "MapInArrow write" in plan)
+    assert "LeftAnti" in writing and "Inner" not in writing
+    assert writing.count("Exchange hashpartitioning") == 1
