@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.session import is_local
 from tracklake.sources.folders import Folder, OwnFolder, unique_name
 
+# Names, paths and playlist texts take far less room in it than in Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 _ENCLOSING_JOB: ContextVar[Scratch | None] = ContextVar("enclosing_job", default=None)
 
 
@@ -114,5 +117,5 @@ class Series:
 
 def write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return them as ``spark`` reads them back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)

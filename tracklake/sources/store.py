@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.joins import lookup
 from tracklake.session import in_parallel
 from tracklake.sources.folders import Folder, OwnFolder
+from tracklake.sources.scratch import PARQUET_CODEC
 
 BUCKET = "library_bucket"
 BY_LIBRARY = (BUCKET, "pmod(xxhash64(library_id), {buckets})")
@@ -240,7 +241,7 @@ class TableStore:
             if self.buckets > 1 and (self.is_new or len(write.buckets or ()) != 1):
                 rows = _clustered(rows, partition[0])
             rows = rows.sortWithinPartitions(partition[0], "library_id")
-        writer = rows.write.options(**_FINE_GRAINED)
+        writer = rows.write.options(compression=PARQUET_CODEC, **_FINE_GRAINED)
         writer.parquet(f"{pending.uri}/{name}", partitionBy=partition and partition[0])
         return replaced
 
