@@ -58,6 +58,18 @@ def test_top_rows_are_exact_below_and_above_the_built_in_limit(lopsided, limit):
     assert_same_rows(top.collect(), plain.where(f"n <= {limit}").collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_a_join_and_shuffles_no_hash(as_on_a_cluster, capsys, lopsided, how):
+    keys = ["score", "key"]
+    totals = lopsided.where("id < 300").groupBy(*keys).count()
+    joined, plain = lookup(lopsided, totals, keys, how), lopsided.join(totals, keys, how)
+    joined.explain()
+    projections = [line for line in capsys.readouterr().out.splitlines() if "Project" in line]
+    assert projections and not any("xxhash64" in line for line in projections)
+    assert joined.columns == plain.columns
+    assert_same_rows(joined.collect(), plain.collect())
+
+
 def test_joining_totals_back_splits_a_hot_key(configure, lopsided):
     configure(
         {

@@ -16,9 +16,13 @@ def lookup(
     Spark broadcasts ``table`` if it finds it small enough, and otherwise splits a hot key's rows
     over many tasks. But it does not split them if a grouping before or after the join shares its
     partitioning, which is just what joining totals back to their rows does. So the join gets a
-    partitioning of its own, through one more key.
+    partitioning of its own, through one more key. That is a hash, which would not compress, so it
+    stands only in the condition and is never shuffled. ``how`` is an inner or any left join.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    own_key = {"_key": F.xxhash64(*keys)}
-    joined = rows.withColumns(own_key).join(table.withColumns(own_key), ["_key", *keys], how)
-    return joined.drop("_key")
+    keys = [f"`{key}`" for key in ([on] if isinstance(on, str) else on)]
+    theirs = [f"_key_{number}" for number in range(len(keys))]
+    others = f"* EXCEPT ({', '.join(keys)})"
+    renamed = table.selectExpr(*(f"{key} AS {name}" for key, name in zip(keys, theirs)), others)
+    equal = [F.col(key) == F.col(name) for key, name in zip(keys, theirs)]
+    own_key = F.xxhash64(*keys) == F.xxhash64(*theirs)
+    return rows.selectExpr(*keys, others).join(renamed, [own_key, *equal], how).drop(*theirs)
