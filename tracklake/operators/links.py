@@ -32,9 +32,19 @@ def credited_tracks(tables: Tables) -> DataFrame:
 
 
 def described_tracks(tables: Tables) -> DataFrame:
-    """Every track with its artist's and album's columns, which are null where a link dangles."""
-    with_artist = tables.track.join(tables.artist, ARTIST_LINK, "left")
-    return with_artist.join(tables.album, ALBUM_LINK, "left")
+    """Every track with its artist's and album's columns, which are null where a link dangles.
+
+    Both are looked up for the distinct links first, so that the wide tracks are shuffled only once.
+    """
+    links = tables.track.select(*ALBUM_LINK).distinct()
+    names = links.join(tables.artist, ARTIST_LINK, "left").join(tables.album, ALBUM_LINK, "left")
+    theirs = {key: f"_{key}" for key in ALBUM_LINK}
+    same_link = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
+    return (
+        tables.track.selectExpr(*ALBUM_LINK, f"* EXCEPT ({', '.join(ALBUM_LINK)})")
+        .join(names.withColumnsRenamed(theirs), same_link, "left")
+        .drop(*theirs.values())
+    )
 
 
 def with_play_totals(tracks: DataFrame, plays: DataFrame) -> DataFrame:
