@@ -40,14 +40,16 @@ _TRACK_DETAILS = (
 )
 
 
-def with_stored_id(rows: DataFrame, before: DataFrame, column: str) -> DataFrame:
+def with_stored_id(rows: DataFrame, before: DataFrame, column: str, *scope: str) -> DataFrame:
     """Add ``stored_id``: the row's id if the table ``before`` had it, and null for a new row."""
-    return rows.join(before.selectExpr(column, f"{column} AS stored_id"), column, "left")
+    link = [column, *scope]
+    return rows.join(before.selectExpr(*link, f"{column} AS stored_id"), link, "left")
 
 
 def imported_tracks(after: Tables, before: Tables) -> DataFrame:
     """Every track after an import, with its names, its play count and the id it had before."""
-    return with_stored_id(track_overview(after), before.track, "track_id").select(
+    # Joined by their whole link, the tracks stay where the join to their plays has put them.
+    return with_stored_id(track_overview(after), before.track, *TRACK_LINK).select(
         "library_id", "itunes_id", "track_id", "stored_id", *_TRACK_DETAILS
     )
 

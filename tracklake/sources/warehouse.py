@@ -22,10 +22,11 @@ from tracklake.model import (
     TRACK_BOOKKEEPING,
     Tables,
 )
+from tracklake.operators.distinct import distinct_rows
 from tracklake.operators.ids import FreeIds, Numbered, free_ids
 from tracklake.operators.importing.snapshots import Delivery, import_marks
 from tracklake.operators.joins import lookup
-from tracklake.operators.staging import widen
+from tracklake.operators.staging import SNAPSHOT_ROW, widen
 from tracklake.sources.saved_views import SavedViews
 from tracklake.sources.store import (
     BUCKET,
@@ -174,7 +175,7 @@ class Warehouse(TableStore):
     ) -> list[Write]:
         """The writes that make one delivered snapshot per library its staging and its mark."""
         rows, libraries = delivery.music_of(snapshots), snapshots.select("library_id")
-        staged = rows.distinct() if delivery.may_repeat_rows else rows
+        staged = distinct_rows(rows, SNAPSHOT_ROW) if delivery.may_repeat_rows else rows
         marks = snapshots.withColumns({"mark": F.col("snapshot_at"), "run_id": F.lit(run_id)})
         return [
             Write("staged_tracks", staged, libraries, buckets),
