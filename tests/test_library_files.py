@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from datetime import datetime
 
 import pytest
@@ -7,6 +8,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, table_rows
 from tracklake.plans.inspect_files import unnest_inbox
 from tracklake.queries.staging import library_file_intake
+from tracklake.sources.plist import _file_rows
 
 
 def _plist(tracks, header=""):
@@ -103,3 +105,16 @@ def test_intake_compares_each_file_with_all_that_came_before(
         library_file_intake(spark, folder).collect(),
         [(file_id, *values) for file_id, values in expected.items()],
     )
+
+
+def test_a_large_file_is_parsed_in_less_memory_than_its_text():
+    tags = "".join(f"<key>Tag {n}</key><string>value {n}</string>" for n in range(20))
+    content = _plist("".join(_track(tags, key) for key in range(3000))).encode()
+    file = dict.fromkeys(["file_id", "library_id", "received_at", "modified_at"])
+    tracemalloc.start()
+    try:
+        rows = sum(1 for _ in _file_rows(file | {"content": content}))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows == 3001 and peak < len(content)
