@@ -134,8 +134,8 @@ def with_content(listed: DataFrame, root: str) -> DataFrame:
             path, content = f"{base}/{file['folder'][0]}/{file['file_name'][0]}", None
             if file["size"][0].is_valid:
                 with files.open_input_stream(path, compression=None) as stream:
-                    content = stream.read()
-            yield file.append_column("content", pa.array([content], pa.binary()))
+                    content = pa.py_buffer(stream.read())
+            yield file.append_column("content", _one_value(content))
 
     spread = listed.repartition(shuffle_partitions(spark), *FILE_PATH)
     return spread.mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
@@ -166,9 +166,9 @@ def write_library_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = open_store(root)
 
-        def write_one(path: str, runs: Iterable[tuple[str, str]]) -> dict:
+        def write_one(path: str, runs: Iterable[tuple[str, bytes]]) -> dict:
             folder, _, name = path.partition("\0")
-            chunks = (text.encode() for _, text in runs)
+            chunks = (text for _, text in runs)
             facts = _write_file(files, f"{base}/{folder}", name, chunks, only_changed, stamp)
             return {"folder": folder, "file_name": name} | facts
 
@@ -245,11 +245,20 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, _FILES_PER_BATCH))
 
 
-def _text_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
-    runs = compute.run_end_encode(batch["path"])
+def _text_by_path(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The text stays in UTF-8: as a Python string, one emoji would make it four times as large."""
+    runs, texts = compute.run_end_encode(batch["path"]), batch["text"].cast(pa.large_binary())
     bounds = pairwise([0, *runs.run_ends.to_pylist()])
     for path, (start, end) in zip(runs.values.to_pylist(), bounds):
-        yield path, "".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
+        yield path, b"".join(texts[start:end].to_numpy(zero_copy_only=False))
+
+
+def _one_value(content: pa.Buffer | None) -> pa.Array:
+    """A binary array of just ``content``, which is not copied."""
+    if content is None:
+        return pa.nulls(1, pa.binary())
+    _, offsets = pa.array([0, content.size], pa.int32()).buffers()
+    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])
 
 
 def _write_file(
