@@ -34,7 +34,7 @@ from tracklake.operators.importing.events import (
 from tracklake.operators.importing.matching import NATURAL_KEY, contested_key, reassign_tracks
 from tracklake.operators.importing.snapshots import TURN, Admission, import_marks
 from tracklake.operators.joins import lookup
-from tracklake.operators.links import EXTERNAL_ID, described_tracks
+from tracklake.operators.links import EXTERNAL_ID, with_names
 from tracklake.operators.skew import by_library_size
 from tracklake.session import in_parallel
 from tracklake.sources.scratch import Scratch
@@ -98,10 +98,9 @@ def settle_contests(
 ) -> Settlement:
     """Decide which snapshots are imported, and which track each contested id belongs to when."""
     tracks = stored.within(admission.candidates()).track
-    senders = Tables.of(track=tracks, artist=stored.artist, album=stored.album)
 
     def find_contested() -> tuple[DataFrame, DataFrame | None]:
-        held = scratch.save(described_tracks(senders).drop("release_year"))
+        held = scratch.save(with_names(tracks, stored).drop("release_year"))
         ids = scratch.save(_contested_ids(held, admission.rows, literal))
         return held, None if ids.isEmpty() else ids
 

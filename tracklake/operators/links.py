@@ -31,13 +31,17 @@ def credited_tracks(tables: Tables) -> DataFrame:
     return tables.track.join(tables.artist, ARTIST_LINK)
 
 
+def with_names(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the artist's and album's columns. ``rows`` are read once, but may be shuffled twice."""
+    return rows.join(tables.artist, ARTIST_LINK, "left").join(tables.album, ALBUM_LINK, "left")
+
+
 def described_tracks(tables: Tables) -> DataFrame:
     """Every track with its artist's and album's columns, which are null where a link dangles.
 
     Both are looked up for the distinct links first, so that the wide tracks are shuffled only once.
     """
-    links = tables.track.select(*ALBUM_LINK).distinct()
-    names = links.join(tables.artist, ARTIST_LINK, "left").join(tables.album, ALBUM_LINK, "left")
+    names = with_names(tables.track.select(*ALBUM_LINK).distinct(), tables)
     theirs = {key: f"_{key}" for key in ALBUM_LINK}
     same_link = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
     return (
