@@ -27,3 +27,11 @@ def test_content_that_was_read_is_passed_on_without_a_copy():
     assert files._one_value(content).buffers()[2].address == content.address
     values = [files._one_value(value)[0].as_py() for value in (content, pa.py_buffer(b""), None)]
     assert values == [b"text", b"", None]
+
+
+def test_small_files_travel_together_and_a_large_one_is_not_copied():
+    contents = [b"a", None, b"b", b"x" * 2_000_000, b"c", b"d"]
+    batches = [pa.record_batch({"content": pa.array([one], pa.binary())}) for one in contents]
+    sent = list(files.gathered(batches))
+    assert [value for batch in sent for value in batch["content"].to_pylist()] == contents
+    assert list(map(len, sent)) == [3, 1, 2] and sent[1] is batches[3]

@@ -8,6 +8,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, table_rows
 from tracklake.plans.inspect_files import unnest_inbox
 from tracklake.queries.staging import library_file_intake
+from tracklake.sources import plist
 from tracklake.sources.plist import _file_rows
 
 
@@ -118,3 +119,29 @@ def test_a_large_file_is_parsed_in_less_memory_than_its_text():
     finally:
         tracemalloc.stop()
     assert rows == 3001 and peak < len(content)
+
+
+def _parsed(text):
+    file = dict.fromkeys(["file_id", "library_id", "received_at", "modified_at"])
+    return list(_file_rows(file | {"content": text.encode()}))
+
+
+def test_only_unusual_tracks_are_read_value_by_value(monkeypatch):
+    plain = (
+        "<key>Name</key><string>Sö &amp;lt; &#38;</string>\n<key>Year</key><integer>-7</integer>"
+        "<key>Loved</key><true/><key>Date Added</key><date>2019-03-10T02:30:00Z</date>"
+    )
+    tracks = _track(plain) + _track("<key>BPM</key><real>92.5</real>", "2") + _track(plain, "3")
+    expected = _parsed(_plist(f"{tracks}<!-- {_track(NAME, '4')} -->"))
+    assert expected[1]["tag_values"] == ["Sö &lt; &", "-7", "true", "2019-03-10 02:30:00"]
+
+    converted, convert = [], plist._text
+    monkeypatch.setattr(plist, "_text", lambda value: converted.append(value) or convert(value))
+    assert _parsed(_plist(tracks)) == expected
+    assert converted == [92.5]
+
+
+def test_a_text_that_looks_like_a_track_stays_text():
+    quoted = f"<key>Name</key><string><![CDATA[{_track(NAME)}]]></string>"
+    _, track = _parsed(_plist(_track(quoted)))
+    assert track["tag_values"] == [_track(NAME)]
