@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import lookup
 from tracklake.operators.skew import has_hot_group, salt
 from tracklake.session import shuffle_partitions
-from tracklake.sources.scratch import checkpoint
+from tracklake.sources.scratch import Scratch, checkpoint
 
 # Slices are dealt to tasks by hash, which is only even if there are several for each.
 _SLICES_PER_TASK = 8
@@ -109,5 +110,25 @@ def number_all_rows(rows: DataFrame, order: Order, name: str = "row_number") ->
     return number_rows(rows.withColumn("_table", F.lit(0)), ["_table"], order, name).drop("_table")
 
 
+def rank_index(values: DataFrame, keys: Sequence[str], column: str, scratch: Scratch) -> DataFrame:
+    """What ``as_ranks`` needs to rank each group's distinct values of an integer ``column``.
+
+    A row stands for 64 neighbouring integers. It has a bit for each that occurs, and the count of
+    all lower ones. So there are never more rows than values, and far fewer if those lie close.
+    """
+    bits = F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS _bits")
+    words = values.dropna(subset=[*keys, column]).withColumn("_word", F.shiftright(column, 6))
+    words = scratch.save(words.groupBy("_word", *keys).agg(bits))
+    return scratch.save(fold_earlier(words, keys, ["_word"], "_lower", F.sum, F.bit_count("_bits")))
+
+
+def as_ranks(rows: DataFrame, keys: Sequence[str], column: str, index: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` with its rank, from 1, in its ``rank_index``."""
+    words = rows.withColumn("_word", F.shiftright(column, 6))
+    rank = F.expr(f"coalesce(_lower, 0) + bit_count(shiftleft(_bits, 63 - int({column} & 63)))")
+    indexed = lookup(words, index, ["_word", *keys], "left")
+    return indexed.withColumn(column, rank).select(*rows.columns)
+
+
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

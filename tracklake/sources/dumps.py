@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tracklake.model import NORMALISED_TABLES, SCHEMAS
 from tracklake.session import shuffle_partitions
-from tracklake.sources.files import list_library_files, open_store
+from tracklake.sources.files import gathered, list_library_files, open_store
 from tracklake.sources.folders import Folder
 
 # Executors then need no copy of this package.
@@ -62,11 +62,12 @@ def read_dumps(
                     raise ValueError(f"cannot read {path}: {error}") from error
 
     starts = f"sequence(0, greatest(size - 1, 0), {split_bytes})" if is_split else "array(0)"
+    as_read = ", ".join(f"{name} string" for name in [*columns, "library_id"])
     return (
         dumps.where(F.col("table_name") == table)
         .selectExpr("library_id", "folder", f"explode({starts}) AS start")
         .repartition(shuffle_partitions(spark), "folder", "start")
-        .mapInArrow(read, ", ".join(f"{name} string" for name in [*columns, "library_id"]))
+        .mapInArrow(lambda batches: gathered(read(batches)), as_read)
         .select(*(_typed(field.name, field.dataType.simpleString()) for field in schema))
     )
 
