@@ -111,8 +111,10 @@ def resume_stopped_import(spark: SparkSession, data_dir: str) -> DataFrame:
     reopened = Warehouse(spark, stopped.schema, stopped.location)
     job(reopened)
     after = reopened.tables()
+    # Gathered by track, the plays are counted and meet their track in one shuffle.
     return (
-        after.play.groupBy(*TRACK_LINK, "played_at")
+        after.play.repartition(*TRACK_LINK)
+        .groupBy(*TRACK_LINK, "played_at")
         .agg(F.expr("count(*) AS copies"), F.expr("every(seen_at IS NOT NULL) AS is_new"))
         .join(after.track, TRACK_LINK)
         .select("library_id", "itunes_id", "played_at", "copies", "is_new")
