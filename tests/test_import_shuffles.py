@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_same_rows, at, write_tables
-from tracklake.operators.importing import contests
-from tracklake.queries.imports import import_snapshot_literal
+from tracklake.operators.importing import contests, merge
+from tracklake.queries.imports import import_snapshot_literal, replay_play_history
 
 PLAYED = at("2019-02-01")
 
@@ -35,3 +35,16 @@ def test_uncontested_tracks_meet_their_names_as_hashes(spark, monkeypatch, two_l
     found = tracks.select("library_id", "album_name", "plays").collect()
     assert_same_rows(found, [("a", "Two", 2), ("b", "One", 1)])
     assert joined and not joined & {"track_name", "itunes_id", "last_played"}
+
+
+def test_a_first_import_searches_only_its_own_libraries_plays(spark, monkeypatch, two_libraries):
+    searched, unrecorded_plays = [], merge.unrecorded_plays
+
+    def recording(seen, stored_plays, *rules):
+        searched.extend(play.library_id for play in stored_plays.collect())
+        return unrecorded_plays(seen, stored_plays, *rules)
+
+    monkeypatch.setattr(merge, "unrecorded_plays", recording)
+    added = replay_play_history(spark, two_libraries).select("library_id", "played_at")
+    assert added.collect() == [("a", PLAYED)]
+    assert searched == ["a"]
