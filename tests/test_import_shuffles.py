@@ -48,3 +48,11 @@ def test_a_first_import_searches_only_its_own_libraries_plays(spark, monkeypatch
     added = replay_play_history(spark, two_libraries).select("library_id", "played_at")
     assert added.collect() == [("a", PLAYED)]
     assert searched == ["a"]
+
+
+def test_rows_meet_their_albums_and_tracks_in_one_shuffle(spark, written_plans, two_libraries):
+    added = replay_play_history(spark, two_libraries).select("stored_id", "played_at")
+    assert added.collect() == [(0, PLAYED)]
+    (merging,) = (plan for plan in written_plans if "AS shows_play" in plan)
+    assert not any("Join" in step and "album_name" in step for step in merging.splitlines())
+    assert merging.count("Exchange hashpartitioning(library_id") == 1

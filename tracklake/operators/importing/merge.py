@@ -22,6 +22,8 @@ from tracklake.operators.importing.contests import ID_HASH, Settlement
 from tracklake.operators.importing.snapshots import SNAPSHOT, TURN
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import EXTERNAL_ID, TRACK_LINK
+from tracklake.operators.skew import by_library_size
+from tracklake.session import shuffle_partitions
 from tracklake.sources.scratch import Scratch
 
 _PLAY = (*TRACK_LINK, "played_at")
@@ -30,6 +32,7 @@ _SIGHTING = (
     "turn bigint, snapshot_at timestamp_ntz, file_id bigint, track_key string, "
     "fits_album boolean, is_stored boolean"
 )
+_SIGHTINGS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -115,12 +118,53 @@ def unrecorded_plays(
 
 
 def _uncontested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
-    sightings = _sightings(settlement.held, settlement.sent, settlement.imported(), albums)
-    sightings = sightings.selectExpr("*", ID_HASH)
-    if settlement.contests:
-        sightings = sightings.join(settlement.contests.ids, "id_hash", "left_anti")
-    # With the hash among its keys, the window can share the join's shuffle.
-    return _traces(sightings, ["id_hash", *EXTERNAL_ID], F.col("fits_album")).drop("id_hash")
+    """A library that fits in a task is shuffled once, for both its albums and its ids."""
+    imported, contests = settlement.imported(), settlement.contests
+    everything = settlement.held.select("library_id").union(settlement.sent.select("library_id"))
+    size, track = everything.count(), ["id_hash", *EXTERNAL_ID]
+
+    def in_one_task(held: DataFrame, sent: DataFrame, own_albums: DataFrame) -> DataFrame:
+        held, sent = _held_sightings(held, imported), _sent_sightings(sent, imported)
+        rows = held.unionByName(sent, allowMissingColumns=True)
+        if contests:
+            vetoes = contests.claims.selectExpr(*EXTERNAL_ID, "-1L AS turn")
+            rows = rows.unionByName(vetoes, allowMissingColumns=True)
+        tasks = max(shuffle_partitions(rows.sparkSession), size // _SIGHTINGS_PER_TASK)
+        rows = _gathered_with_albums(rows, own_albums, tasks).selectExpr(*held.columns, ID_HASH)
+        first_turn = F.first("turn").over(Window.partitionBy(*track).orderBy("turn"))
+        rows = rows.withColumn("vetoed", first_turn < 0).where("NOT vetoed") if contests else rows
+        return _traces(rows.drop("vetoed"), track, F.col("fits_album")).drop("id_hash")
+
+    def in_joins(held: DataFrame, sent: DataFrame, own_albums: DataFrame) -> DataFrame:
+        sightings = _sightings(held, sent, imported, own_albums).selectExpr("*", ID_HASH)
+        if contests:
+            sightings = sightings.join(contests.ids, "id_hash", "left_anti")
+        # With the hash among its keys, the window can share the join's shuffle.
+        return _traces(sightings, track, F.col("fits_album")).drop("id_hash")
+
+    tables = [settlement.held, settlement.sent, albums]
+    return by_library_size(tables, everything, small=in_one_task, large=in_joins)
+
+
+def _gathered_with_albums(rows: DataFrame, albums: DataFrame, tasks: int) -> DataFrame:
+    """Gather ``rows`` by library, and do ``catalogue.with_album`` there for those of snapshots."""
+    offers = albums.selectExpr(
+        *catalogue.ALBUM_KEY, "struct(album_id, artist_id, release_year) AS album"
+    )
+    namesakes = Window.partitionBy(F.xxhash64(*catalogue.ALBUM_KEY), *catalogue.ALBUM_KEY)
+    return (
+        rows.unionByName(offers, allowMissingColumns=True)
+        .repartition(tasks, "library_id")
+        .withColumn("album", F.first("album", True).over(namesakes))
+        .where("turn <= 0 OR turn > 0 AND album IS NOT NULL")
+        .withColumns(
+            {
+                "album_id": F.expr("if(turn > 0, album.album_id, album_id)"),
+                "artist_id": F.expr("if(turn > 0, album.artist_id, artist_id)"),
+                "fits_album": F.expr("if(turn > 0, year <=> album.release_year, fits_album)"),
+            }
+        )
+    )
 
 
 def _contested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
@@ -136,14 +180,24 @@ def _contested_traces(settlement: Settlement, albums: DataFrame) -> DataFrame:
 def _sightings(
     stored_tracks: DataFrame, rows: DataFrame, imported: DataFrame, albums: DataFrame
 ) -> DataFrame:
-    """The sightings in importing libraries. A stored track is sighted at the first import."""
+    """The sightings in importing libraries."""
+    held = _held_sightings(stored_tracks, imported)
+    sent = catalogue.with_album(_sent_sightings(rows, imported), albums)
+    return held.union(sent.to(StructType.fromDDL(_SIGHTING)))
+
+
+def _held_sightings(stored_tracks: DataFrame, imported: DataFrame) -> DataFrame:
+    """A stored track is sighted at its library's first import."""
     first_imports = imported.where("turn = first_turn").selectExpr(
         "library_id", "snapshot_at", "0L AS turn", "true AS fits_album", "true AS is_stored"
     )
     held = lookup(stored_tracks.drop("snapshot_at", "turn"), first_imports, "library_id")
-    sent = catalogue.with_album(lookup(rows, imported, TURN, "left_semi"), albums)
-    schema = StructType.fromDDL(_SIGHTING)
-    return held.to(schema).union(sent.withColumn("first_seen_at", F.col("snapshot_at")).to(schema))
+    return held.to(StructType.fromDDL(_SIGHTING))
+
+
+def _sent_sightings(rows: DataFrame, imported: DataFrame) -> DataFrame:
+    sent = lookup(rows, imported, TURN, "left_semi")
+    return sent.withColumn("first_seen_at", F.col("snapshot_at"))
 
 
 def _traces(sightings: DataFrame, track: list[str], may_found: Column) -> DataFrame:
