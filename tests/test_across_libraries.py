@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, at, frame
 from tracklake.model import Tables
 from tracklake.operators import related
+from tracklake.operators.graphs import linked_groups
 from tracklake.operators.recordings import match_recordings
 from tracklake.operators.related import artist_neighbours
 from tracklake.operators.similarity import alike_libraries
@@ -151,3 +152,18 @@ def test_the_recording_chart_pools_spellings_but_not_namesakes(spark, monkeypatc
         across_libraries.global_recording_chart(spark, "").collect(),
         [(2019, 1, 1, "Ana", "Song", 0, 2, 3), (2019, 1, 2, "Ana", "Song", 3, 1, 1)],
     )
+
+
+def test_equal_tracks_are_matched_once_but_all_count(spark, monkeypatch):
+    titles = ["Yesterdai"] + ["Yesterday"] * 50
+    tracks = [(f"L{key}", "Ana", "One", title, 1, 200_000) for key, title in enumerate(titles)]
+    linked = set()
+
+    def recording(keyed, *rest):
+        linked.update(row.track_id for row in keyed.collect())
+        return linked_groups(keyed, *rest)
+
+    monkeypatch.setattr("tracklake.operators.recordings.linked_groups", recording)
+    rows = match_recordings(_tables(spark, tracks)).collect()
+    assert [row[-4:] for row in rows] == [(0, "Ana", "Yesterday", 51)] * 51
+    assert linked == {0, 1}

@@ -21,6 +21,9 @@ _NOTES = (
     rf"(?={_RELEASE})(?<=\s-\s.{{0,80}}){_RELEASE}",
     rf"\s{_GUEST}[^(\[-]*",
 )
+# No note can do without one of these, and most names have none.
+_SIGN_OF_NOTE = r"[)\]-]|f(?:ea)?t"
+_ARTICLES = (r"^\s*the\s", r",\s*the\s*$")
 _ACCENT = r"\p{InCombiningDiacriticalMarks}"
 
 
@@ -40,6 +43,8 @@ def match_key(name: Column | str) -> Column:
     A name that has nothing else, such as one made of symbols, is its own key.
     """
     plain = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), _ACCENT, "")
-    bare = F.regexp_replace(plain, "|".join((*_NOTES, r"^\s*the\s", r",\s*the\s*$")), "")
+    bare = F.when(
+        plain.rlike(_SIGN_OF_NOTE), F.regexp_replace(plain, "|".join((*_NOTES, *_ARTICLES)), "")
+    ).otherwise(F.regexp_replace(plain, "|".join(_ARTICLES), ""))
     key = F.regexp_replace(F.regexp_replace(bare, r"[&+]", "and"), r"[^\p{L}\p{M}\p{N}]", "")
     return F.coalesce(F.nullif(key, F.lit("")), name)

@@ -20,10 +20,14 @@ from tracklake.operators.graphs import fingerprint, linked_groups
 from tracklake.operators.joins import lookup
 from tracklake.operators.links import TRACK_LINK, described_tracks
 from tracklake.operators.ranking import first_rows
-from tracklake.sources.scratch import Scratch, checkpoint
+from tracklake.sources.scratch import Scratch, measured
 
 _MAX_TYPOS = 3
 
+_TAKE = ["artist", "title", "length"]
+_CLUES = [*_TAKE, "album", "track_number"]
+_CAN_MATCH = "(artist <> '' AND title <> '' AND length IS NOT NULL) IS TRUE"
+
 
 def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
     """Every track with its ``recording_id``, which is the lowest ``track_id`` of the recording.
@@ -39,17 +43,9 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
             album=tables.album.withColumn("album", match_key("album_name")),
             track=tables.track.withColumn("title", match_key("track_name")),
         )
-        clues = ("artist", "album", "title", "track_number", "length")
-        folded = scratch.save(described_tracks(folded).select(*track, *clues))
-        keys = (
-            _length_keys(folded, tolerance_ms)
-            .union(_spelling_keys(folded, "title", same="artist"))
-            .union(_spelling_keys(folded, "artist", same="title"))
-        )
-        roots = linked_groups(scratch.save(keys), "track_id", scratch)
-        matched = checkpoint(
-            folded.join(roots, "track_id").selectExpr(*track, "root AS recording_id")
-        )
+        folded = scratch.save(described_tracks(folded).select(*track, *_CLUES))
+        rooted = _with_roots(folded, tolerance_ms, scratch)
+        matched = measured(rooted.selectExpr(*track, "root AS recording_id"))
 
     spellings = matched.groupBy("recording_id", "artist_name", "track_name").count()
     usual = first_rows(
@@ -61,32 +57,59 @@ def match_recordings(tables: Tables, tolerance_ms: int = 2000) -> DataFrame:
     )
 
 
+def _with_roots(tracks: DataFrame, tolerance_ms: int, scratch: Scratch) -> DataFrame:
+    """Add ``root``, the lowest ``track_id`` of its recording, to each track that has an id.
+
+    Tracks that agree in all clues are one *edition*, which is matched once, under its lowest id. An
+    id that is stored twice takes part as well, as it ties its rows together.
+    """
+    named, nameless = tracks.where(_CAN_MATCH), tracks.where(f"NOT ({_CAN_MATCH})")
+    facts = F.expr("min(track_id) AS track_id"), F.expr("count(*) AS copies")
+    editions = scratch.save(named.groupBy(*_CLUES).agg(*facts))
+    repeated = scratch.save(tracks.groupBy("track_id").count().where("count > 1"))
+    keys = (
+        _length_keys(editions, tolerance_ms)
+        .union(_length_keys(named.join(repeated, "track_id", "left_semi"), tolerance_ms))
+        .union(_spelling_keys(editions, "title", same="artist"))
+        .union(_spelling_keys(editions, "artist", same="title"))
+    )
+    roots = scratch.save(linked_groups(scratch.save(keys), "track_id", scratch))
+    takes = editions.groupBy(*_TAKE).agg(facts[0]).join(roots, "track_id").drop("track_id")
+    return (
+        lookup(named, takes, _TAKE)
+        .unionByName(nameless.join(roots, "track_id", "left"))
+        .where("track_id IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "track_id"))
+    )
+
+
 def _length_keys(tracks: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Keys that the tracks of one artist, title and nearly one length share. Null without names."""
+    """Keys that the tracks of one artist, title and nearly one length share."""
     # Two grids, half a cell apart: lengths within the tolerance share a cell in one of them.
     cells = F.col("length") / (2 * tolerance_ms)
     keys = [
-        F.when(
-            F.expr("artist <> '' AND title <> '' AND length IS NOT NULL"),
-            fingerprint(F.lit(shift), "artist", "title", F.floor(cells + shift)),
-        )
-        for shift in (0.0, 0.5)
+        fingerprint(F.lit(shift), "artist", "title", F.floor(cells + shift)) for shift in (0.0, 0.5)
     ]
     return tracks.select("track_id", F.explode(F.array(*keys)).alias("key"))
 
 
-def _spelling_keys(tracks: DataFrame, name: str, same: str) -> DataFrame:
-    """A key for the tracks at one place of an album whose ``name`` is near the commonest one there.
+def _spelling_keys(editions: DataFrame, name: str, same: str) -> DataFrame:
+    """A key for the commonest ``name`` at one place of an album, and the others that are near it.
 
     Names that differ in a number, or in more than a third of their letters, are not near.
     """
     place = [same, "album", "track_number", "length"]
-    placed = tracks.where("artist <> '' AND title <> '' AND album <> '' AND length > 0")
-    usual = first_rows(placed.groupBy(*place, name).count(), place, [F.desc("count"), name])
+    placed = editions.where("album <> '' AND length > 0 AND track_number IS NOT NULL").select(
+        "track_id", name, "copies", fingerprint(F.lit(name), *place).alias("key")
+    )
+    placed, key = placed.select("track_id", name, "copies", "key.*"), ["high", "low"]
+    usual = first_rows(placed, key, [F.desc("copies"), name])
     allowed = f"least(greatest(length({name}), length(usual)) div 3, {_MAX_TYPOS})"
+    is_near = F.expr(f"levenshtein({name}, usual, {_MAX_TYPOS}) BETWEEN 0 AND {allowed}") & (
+        F.regexp_replace(name, r"\D+", "") == F.regexp_replace("usual", r"\D+", "")
+    )
     return (
-        lookup(placed, usual.selectExpr(*place, f"{name} AS usual"), place)
-        .where(f"levenshtein({name}, usual, {_MAX_TYPOS}) BETWEEN 0 AND {allowed}")
-        .where(F.regexp_replace(name, r"\D", "") == F.regexp_replace("usual", r"\D", ""))
-        .select("track_id", fingerprint(F.lit(name), *place).alias("key"))
+        lookup(placed, usual.selectExpr(*key, f"{name} AS usual", "track_id AS usual_id"), key)
+        .where(F.when(F.col(name) != F.col("usual"), is_near))
+        .selectExpr("explode(array(track_id, usual_id)) AS track_id", "struct(high, low) AS key")
     )
